@@ -86,6 +86,7 @@ def _to_geocentric(grid: LambertGrid, x: str, y: str) -> list[dict[str, str]]:
         e2 / 2 + 5 * e2**2 / 24 + e2**3 / 12 + 13 * e2**4 / 360,
         7 * e2**2 / 48 + 29 * e2**3 / 240 + 811 * e2**4 / 11520,
         7 * e2**3 / 120 + 81 * e2**4 / 1120,
+        4279 * e2**4 / 161280,
     )
     flattening = " + ".join(f"{_double(term)} * sin({2 * k} * _chi)" for k, term in enumerate(series, 1))
     dx, dy, dz = map(_double, grid.shift_to_wgs84)

@@ -30,5 +30,7 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
         # Lets a file of a few megabytes be read by all cores.
         "spark.sql.files.openCostInBytes": "128k",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=768m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return build_session({**local, **(settings or {})})
