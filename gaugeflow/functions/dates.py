@@ -23,7 +23,10 @@ def parse_day(text: Column) -> Column:
 
 def format_day(day: Column | str, separator: str) -> Column:
     """Day, month and year in digits: series files separate them by `/`, the dataset by `-`."""
-    return F.date_format(day, separator.join(["dd", "MM", "yyyy"]))
+    parts = (F.dayofmonth(day), 2), (F.month(day), 2), (F.year(day), 4)
+    dd, mm, yyyy = (F.lpad(number.cast("string"), digits, "0") for number, digits in parts)
+    # `date_format` would go by way of a timestamp and its time zone, which is several times slower.
+    return F.concat(dd, F.lit(separator), mm, F.lit(separator), yyyy)
 
 
 def time_offset(day: Column | str, epoch: date) -> Column:

@@ -1,92 +1,103 @@
-"""Plane geometry on columns. A point is a pair of columns; a segment or a box is a pair of points."""
+"""Plane geometry. A point is a pair of SQL expressions, such as ("lon", "lat").
 
-import math
+The formulas are written as SQL text, which reads like the mathematics and reaches Spark in one piece.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gaugeflow.config import Bounds
 
-Point = tuple[Column, Column]
+Point = tuple[str, str]
 
-# Cell numbers stop here, well inside the range of a long, so a neighbouring cell never overflows.
-_OUTERMOST_CELL = 2.0**60
+# Cell numbers stop here, well inside the range of a long.
+_OUTERMOST_CELL = 1e18
 _Z_ORDER_SIDE = 2**31
 
 
-def point(x: str, y: str) -> Point:
-    return F.col(x), F.col(y)
-
-
 def is_outside(lon: Column, lat: Column, bounds: Bounds) -> Column:
     """Whether a coordinate breaks its bound. A null coordinate breaks none; the other still may."""
     outside = (lon < bounds.west) | (lon > bounds.east) | (lat < bounds.south) | (lat > bounds.north)
     return F.coalesce(outside, F.lit(False))
 
 
-def _length(dx: Column, dy: Column) -> Column:
+def _vector(start: Point, end: Point) -> Point:
+    return f"({end[0]} - {start[0]})", f"({end[1]} - {start[1]})"
+
+
+def _dot(u: Point, v: Point) -> str:
+    return f"({u[0]} * {v[0]} + {u[1]} * {v[1]})"
+
+
+def _cross(u: Point, v: Point) -> str:
+    """Positive if v points to the left of u, negative to its right, 0 along it."""
+    return f"({u[0]} * {v[1]} - {u[1]} * {v[0]})"
+
+
+def _length(v: Point) -> str:
     """Exact squares keep ties between whole-metre positions; `hypot` steps in where they overflow."""
-    squared = dx * dx + dy * dy
-    return F.when(squared < math.inf, F.sqrt(squared)).otherwise(F.hypot(dx, dy))
+    return f"if({_dot(v, v)} < double('inf'), sqrt({_dot(v, v)}), hypot({v[0]}, {v[1]}))"
 
 
 def distance(a: Point, b: Point) -> Column:
-    return _length(a[0] - b[0], a[1] - b[1])
+    return F.expr(_length(_vector(a, b)))
 
 
 def box_distance(p: Point, low: Point, high: Point) -> Column:
     """The distance to an axis-parallel box, 0 inside it."""
-    return _length(*(F.greatest(low[axis] - p[axis], p[axis] - high[axis], F.lit(0.0)) for axis in (0, 1)))
-
-
-def _side(p: Point, start: Point, end: Point) -> Column:
-    """Positive to the left of the line from start to end, negative to its right, 0 on it."""
-    return (end[0] - start[0]) * (p[1] - start[1]) - (end[1] - start[1]) * (p[0] - start[0])
+    dx, dy = (f"greatest({below}, {above}, 0D)" for below, above in zip(_vector(p, low), _vector(high, p)))
+    return F.expr(_length((dx, dy)))
 
 
 def segment_distance(p: Point, start: Point, end: Point) -> Column:
     """The distance to the nearest point of a segment, which may have no length."""
-    dx, dy = end[0] - start[0], end[1] - start[1]
-    along, squared_length = (p[0] - start[0]) * dx + (p[1] - start[1]) * dy, dx * dx + dy * dy
-    return (
-        F.when(along <= 0, distance(p, start))
-        .when(along >= squared_length, distance(p, end))
-        .otherwise(F.try_divide(F.abs(_side(p, start, end)), F.sqrt(squared_length)))
+    segment, to_point = _vector(start, end), _vector(start, p)
+    return F.expr(
+        f"""CASE WHEN {_dot(segment, to_point)} <= 0 THEN {_length(to_point)}
+                 WHEN {_dot(segment, to_point)} >= {_dot(segment, segment)} THEN {_length(_vector(end, p))}
+                 ELSE try_divide(abs({_cross(segment, to_point)}), sqrt({_dot(segment, segment)})) END"""
     )
 
 
-def is_on_segment(p: Point, lower: Point, upper: Point) -> Column:
-    """Whether the point lies on a segment that is given from its lower end to its upper end."""
-    in_box = p[1].between(lower[1], upper[1]) & ((p[0] - lower[0]) * (p[0] - upper[0]) <= 0)
-    return in_box & (_side(p, lower, upper) == 0)
+def is_on_segment(p: Point, start: Point, end: Point) -> Column:
+    on_line = f"{_cross(_vector(start, end), _vector(start, p))} = 0"
+    return F.expr(f"{on_line} AND {_dot(_vector(p, start), _vector(p, end))} <= 0")
 
 
 def ray_crosses(p: Point, lower: Point, upper: Point) -> Column:
     """Whether the ray eastward from the point crosses a segment. Only its lower end belongs to it."""
-    return (lower[1] <= p[1]) & (p[1] < upper[1]) & (_side(p, lower, upper) > 0)
+    to_the_west = f"{_cross(_vector(lower, upper), _vector(lower, p))} > 0"
+    return F.expr(f"{lower[1]} <= {p[1]} AND {p[1]} < {upper[1]} AND {to_the_west}")
+
+
+def _cell(coordinate: str, size: str | float) -> str:
+    return f"floor(greatest(least(({coordinate}) / double({size}), {_OUTERMOST_CELL}), -{_OUTERMOST_CELL}))"
 
 
-def cell_of(coordinate: Column, size: Column | float) -> Column:
+def cell_of(coordinate: str, size: str | float) -> Column:
     """The number of the grid cell along one axis. It never falls as the coordinate rises."""
-    return F.floor(F.greatest(F.least(coordinate / size, F.lit(_OUTERMOST_CELL)), F.lit(-_OUTERMOST_CELL)))
+    return F.expr(_cell(coordinate, size))
 
 
-def cells_between(low: Column, high: Column, size: Column | float) -> Column:
-    """The numbers of the cells that an interval touches."""
-    return F.sequence(cell_of(low, size), cell_of(high, size))
+def cells_of_box(low: Point, high: Point, size: str | float) -> list[Column]:
+    """Two generators that repeat a row for every cell, `cell_x` and `cell_y`, that a box touches."""
+    return [
+        F.expr(f"explode(sequence({_cell(first, size)}, {_cell(last, size)})) AS cell_{axis}")
+        for axis, first, last in zip("xy", low, high)
+    ]
+
+
+def box_around(p: Point, reach: str | float) -> tuple[Point, Point]:
+    return (f"{p[0]} - {reach}", f"{p[1]} - {reach}"), (f"{p[0]} + {reach}", f"{p[1]} + {reach}")
 
 
 def z_order(p: Point) -> Column:
     """A sort key that tends to keep close points together, whether metres or microns apart."""
 
-    def interleave(x: Column, y: Column) -> Column:
+    def spaced_bits(number: str) -> str:
         # Reading binary digits in base 4 puts a zero bit between every two of them.
-        wide_x, wide_y = (F.conv(F.bin(bits), 4, 10).cast("long") for bits in (x, y))
-        return 2 * wide_x + wide_y
-
-    def within_side(value: Column) -> Column:
-        return F.greatest(F.least(value, F.lit(_Z_ORDER_SIDE - 1.0)), F.lit(0.0)).cast("long")
+        return f"bigint(conv(bin(bigint(greatest(least({number}, {_Z_ORDER_SIDE - 1}), 0))), 4, 10))"
 
-    whole = interleave(*(within_side(value + _Z_ORDER_SIDE / 2) for value in p))
-    fraction = interleave(*(within_side(F.pmod(value, F.lit(1.0)) * _Z_ORDER_SIDE) for value in p))
-    return F.struct(whole.alias("whole"), fraction.alias("fraction"))
+    whole_x, whole_y = (spaced_bits(f"{value} + {_Z_ORDER_SIDE // 2}") for value in p)
+    rest_x, rest_y = (spaced_bits(f"pmod({value}, 1) * {_Z_ORDER_SIDE}") for value in p)
+    return F.expr(f"struct(2 * {whole_x} + {whole_y}, 2 * {rest_x} + {rest_y})")

@@ -51,17 +51,17 @@ STATION_COLUMNS = [
 def prepare_region_layer(spark: SparkSession, vertices_path: str, folder: str) -> Release:
     """Turn a vertex table into a stored region layer, which other jobs accept in its place.
 
-    Publishes the `polygons` and their `edges`.
+    Publishes the `polygons` and, as `arcs`, their geometry.
     """
     layer = prepare_regions(read_table(spark, vertices_path, schemas.REGION_VERTICES))
-    return publish(spark, folder, polygons=layer.polygons, edges=layer.edges)
+    return publish(spark, folder, polygons=layer.polygons, arcs=layer.arcs)
 
 
 def read_region_layer(spark: SparkSession, path: str) -> RegionLayer:
     """The layer from a folder of `prepare_region_layer` or from a vertex table, which must have rows."""
     prepared = find_release(spark, path)
     if prepared is not None:
-        return RegionLayer(prepared.read("edges"))
+        return RegionLayer(prepared.read("arcs"))
     return prepare_regions(require_table(spark, path, schemas.REGION_VERTICES, allow_empty=False))
 
 

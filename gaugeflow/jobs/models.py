@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeflow.execution import materialize
 from gaugeflow.models import forecast, gap_filling, homogenization, ungauged
 from gaugeflow.models.homogenization import BreakRule
 from gaugeflow.operators.readings import calendar_years, current_years
@@ -31,9 +32,12 @@ def fill_series_gaps(spark: SparkSession, readings_path: str, folder: str) -> Re
 
     Publishes the `model`, its `estimates` and the `filled` series.
     """
-    result = gap_filling.fill_series_gaps(_read_years(spark, readings_path))
-    model = result.model.as_table(spark)
-    return publish(spark, folder, model=model, estimates=result.estimates, filled=result.filled)
+    years = materialize(_read_years(spark, readings_path))
+    model, estimates = gap_filling.fill_series_gaps(years)
+    with publishing(spark, folder) as release:
+        release.write_all(model=model.as_table(spark), estimates=estimates)
+        release.write("filled", gap_filling.filled_series(years, release.read("estimates")))
+    return release
 
 
 def forecast_discharge(
@@ -55,7 +59,8 @@ def homogenize_series(
 
     Publishes the `breaks` found and the corrected `series`.
     """
-    entries, years = read_table(spark, stations_path, GAUGE_STATIONS), _read_years(spark, readings_path)
+    entries = read_table(spark, stations_path, GAUGE_STATIONS)
+    years = materialize(_read_years(spark, readings_path))
     with publishing(spark, folder) as release:
         breaks = release.write("breaks", homogenization.detect_breaks(entries, years, rule))
         release.write("series", homogenization.homogenize_series(years, breaks))

@@ -11,9 +11,10 @@ from gaugeflow.execution import materialize, side_by_side
 from gaugeflow.jobs.crawl import quarantine_pages
 from gaugeflow.operators import pages, readings
 from gaugeflow.operators.readings import READING_KEY
+from gaugeflow.relational.skew import broadcast_if_small
 from gaugeflow.schemas import DISCHARGE, GAUGE_READINGS, LONG, TIMESTAMP, record
 from gaugeflow.sources.keyed_table import KeyedTable
-from gaugeflow.sources.releases import Release, publish
+from gaugeflow.sources.releases import Release, publish, publishing
 from gaugeflow.sources.tables import read_pages, read_table
 
 _CURRENT_READINGS = StructType([*DISCHARGE, *record(reading_id=LONG, fetched_at=TIMESTAMP)])
@@ -24,18 +25,20 @@ def validate_readings(
 ) -> Release:
     """Judge every row of the reading log.
 
-    Publishes the good readings as `clean`, those off the 15th, off the calendar or negative as
-    `quarantine`, and the counts per station and verdict as `report`.
+    Publishes the good readings as `clean`; those off the 15th, off the calendar or negative as
+    `quarantine`; the repeated, superseded and missing ones as `unused`; and the counts as `report`.
     """
-    judged = materialize(readings.judge_readings(read_table(spark, readings_path, GAUGE_READINGS), calendar))
-    rows = judged.select(*READING_KEY, "discharge", "reading_id", "verdict")
-    return publish(
-        spark,
-        folder,
-        clean=rows.where("verdict = 'good'").drop("verdict"),
-        quarantine=rows.where("verdict IN ('off_day', 'off_calendar', 'negative')").hint("rebalance"),
-        report=readings.count_verdicts(judged),
-    )
+    judged = readings.judge_readings(read_table(spark, readings_path, GAUGE_READINGS), calendar)
+    verdict = F.col("verdict")
+    with publishing(spark, folder) as release:
+        stored = release.write_split(
+            judged,
+            clean=verdict == "good",
+            quarantine=verdict.isin("off_day", "off_calendar", "negative"),
+            unused=F.lit(True),
+        )
+        release.write("report", readings.count_verdicts(stored))
+    return release
 
 
 def current_readings_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -70,7 +73,7 @@ def upsert_readings(spark: SparkSession, readings_path: str, folder: str, batch_
     applied = table.applied_batches()
     pending = [name for name in batches if name not in applied]
     for name in pending:
-        table.merge(readings.current_readings(batches[name]), batch=name, unique=True)
+        table.merge(readings.current_readings(batches[name]), batch=name)
     return len(pending)
 
 
@@ -92,16 +95,18 @@ def merge_crawled_series(
     def start_table() -> None:
         if readings_path is not None and not table.exists():
             years = readings.current_years(read_table(spark, readings_path, GAUGE_READINGS))
-            table.merge(readings.logged_readings(years), unique=True)
+            table.merge(readings.logged_readings(years))
 
     def read_grids() -> DataFrame:
         parsed = materialize(pages.parse_pages(read_pages(spark, pages_path), "grid"))
         quarantine_pages(parsed, folder)
-        return pages.unpivot_months(pages.latest_pages(parsed, "grid"))
+        return materialize(pages.latest_pages(parsed, "grid"))
 
-    _, incoming = side_by_side(spark, start_table, read_grids)
-    compared = materialize(readings.compare_readings(table.read(), incoming))
+    _, grids = side_by_side(spark, start_table, read_grids)
+    crawled = broadcast_if_small(grids.selectExpr("page_key AS station_id"), grids.count())
+    affected = table.read().join(crawled, "station_id", "left_semi")
+    compared = materialize(readings.compare_readings(affected, pages.unpivot_months(grids)))
     changes = compared.where("change != 'same'")
     if not changes.isEmpty():
-        table.merge(changes, unique=True)
+        table.merge(changes)
     return publish(spark, f"{folder}/changes", report=readings.count_changes(table.read(), compared))

@@ -1,7 +1,5 @@
 """Estimating the missing months inside each station's record."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,35 +7,12 @@ from gaugeflow.config import DEFAULTS, Calendar
 from gaugeflow.execution import materialize
 from gaugeflow.models import anomalies
 from gaugeflow.models.linear import LinearModel, fit_least_squares
+from gaugeflow.operators.series import monthly_values
 
 # The network's anomaly is drawn towards zero as if this many more stations had reported a normal month.
 _QUIET_STATIONS = 3
 
 
-@dataclass(frozen=True)
-class GapFilling:
-    """`months` has a row for every month from each station's first value to its last."""
-
-    model: LinearModel
-    months: DataFrame
-
-    @property
-    def estimates(self) -> DataFrame:
-        """The estimates for the gaps and, with the `observed` value beside them, for the held-out months."""
-        estimated = self.months.where("is_modelled AND (observed IS NULL OR is_held_out)")
-        return estimated.select("station_id", "obs_date", "observed", "estimate")
-
-    @property
-    def filled(self) -> DataFrame:
-        """Every measured value, held out or not, and a flagged estimate for each gap that has one."""
-        return self.months.where("is_modelled OR observed IS NOT NULL").selectExpr(
-            "station_id",
-            "obs_date",
-            "coalesce(observed, estimate) AS discharge",
-            "observed IS NULL AS is_estimate",
-        )
-
-
 def _network_anomalies(months: DataFrame) -> DataFrame:
     """Per month the total and count of all stations' anomalies, and their mean in the months around it."""
     anomaly = anomalies.anomaly_at(0)
@@ -57,11 +32,12 @@ def _network_anomalies(months: DataFrame) -> DataFrame:
 
 def fill_series_gaps(
     years: DataFrame, hold_out_every: int | None = 10, min_values: int = 3, calendar: Calendar = DEFAULTS.calendar
-) -> GapFilling:
+) -> tuple[LinearModel, DataFrame]:
     """Learn a month's anomaly from the station's months around it and from the rest of the network.
 
     One value in `hold_out_every`, staggered between stations, is hidden from everything the model sees,
     so that its error can be measured. A station needs `min_values` others in every month of the year.
+    Returns the model and its `estimate` for every gap and, beside the `observed` value, every hidden month.
     """
 
     def is_held_out(month_no: Column) -> Column:
@@ -93,9 +69,15 @@ def fill_series_gaps(
         "network": (F.col("network_total") - F.coalesce(own, F.lit(0.0))) / (n_others + _QUIET_STATIONS),
         "network_around": F.col("network_around"),
     }
-    flags = {"is_modelled": F.col("fewest_values") >= min_values, "is_held_out": is_held_out(F.col("month_no"))}
-    examples = months.join(network, "month_no").withColumns(features | flags | {"anomaly": own})
-    training = examples.where("is_modelled AND anomaly IS NOT NULL")
-    model = fit_least_squares(training, list(features), "anomaly")
+    modelled = months.where(F.col("fewest_values") >= min_values)
+    examples = modelled.join(network, "month_no").withColumns(features | {"anomaly": own})
+    model = fit_least_squares(examples.where("anomaly IS NOT NULL"), list(features), "anomaly")
     estimate = anomalies.to_discharge(model.predict()).alias("estimate")
-    return GapFilling(model, examples.select("station_id", "obs_date", "observed", estimate, *flags))
+    return model, examples.where("anomaly IS NULL").select("station_id", "obs_date", "observed", estimate)
+
+
+def filled_series(years: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Every non-negative measured value, held out or not, and a flagged estimate for each gap."""
+    measured = monthly_values(years).where("discharge >= 0")
+    gaps = estimates.where("observed IS NULL").selectExpr("station_id", "obs_date", "estimate", "true")
+    return measured.selectExpr("station_id", "obs_date", "discharge", "false AS is_estimate").union(gaps)

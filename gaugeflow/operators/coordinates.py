@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.config import DEFAULTS, Bounds
-from gaugeflow.functions.geometry import distance, is_outside, point
+from gaugeflow.functions.geometry import distance, is_outside
 from gaugeflow.functions.numbers import is_finite
 from gaugeflow.functions.projection import LAMBERT_93, with_lon_lat
 from gaugeflow.operators.screening import is_out_of_bounds
@@ -73,7 +73,7 @@ def suggest_coordinate_fixes(entries: DataFrame, bounds: Bounds = DEFAULTS.bound
     fix_rank = F.row_number().over(Window.partitionBy(*ENTRY_KEY).orderBy("distance_m", "new_x", "new_y"))
     return (
         large_basins.join(plausible, _basin_centres(entries, large_basins))
-        .withColumn("distance_m", distance(point("new_x", "new_y"), point("centre_x", "centre_y")))
+        .withColumn("distance_m", distance(("new_x", "new_y"), ("centre_x", "centre_y")))
         .withColumn("fix_rank", fix_rank)
         .select(*ENTRY_KEY, "station_id", "fix_rank", "new_x", "new_y", "new_lon", "new_lat", "distance_m")
     )

@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from gaugeflow.execution import materialize
 from gaugeflow.functions.dates import month_date
+from gaugeflow.functions.geometry import cell_of
 from gaugeflow.operators.catalog import station_positions
 from gaugeflow.operators.neighbours import close_pairs, drop_isolated
 from gaugeflow.operators.series import shared_months, station_series
 from gaugeflow.relational.graphs import connected_components
 from gaugeflow.relational.skew import HotKeys, broadcast_if_small, lookup_join
 
+# Links are chained district by district first, and few chains cross the border of a square this wide.
+_DISTRICT_METRES = 50_000
+
 
 @dataclass(frozen=True)
 class DuplicateRule:
@@ -35,21 +39,26 @@ def _close_series(entries: DataFrame, years: DataFrame, radius: float) -> DataFr
 
 
 def _correlate(pairs: DataFrame) -> DataFrame:
-    pair = ["station_a", "station_b", "distance_m", "n_a", "n_b"]
-    months = shared_months(pairs).selectExpr(
-        "a.station_id", "b.station_id", "distance_m", "a.n_values", "b.n_values", "value_a", "value_b"
-    )
+    """Reduce `close_pairs` of series to their names, lengths and likeness, and the `district` they lie in."""
+    pair = {
+        "station_a": F.col("a.station_id"),
+        "station_b": F.col("b.station_id"),
+        "distance_m": F.col("distance_m"),
+        "n_a": F.col("a.n_values"),
+        "n_b": F.col("b.n_values"),
+        "district": F.hash(cell_of("a.x", _DISTRICT_METRES), cell_of("a.y", _DISTRICT_METRES)),
+    }
     # `corr` raises on a constant series, where this gives null.
-    correlation = F.try_divide(F.covar_pop("value_a", "value_b"), F.stddev_pop("value_a") * F.stddev_pop("value_b"))
-    return months.toDF(*pair, "value_a", "value_b").groupBy(*pair).agg(
-        F.count("value_a").cast("int").alias("n_shared"),
-        F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation).alias("correlation"),
+    r = "try_divide(covar_pop(value_a, value_b), stddev_pop(value_a) * stddev_pop(value_b))"
+    months = shared_months(pairs.withColumns(pair))
+    return months.groupBy(*pair).agg(
+        F.expr("int(count(value_a)) AS n_shared"), F.expr(f"signum({r}) * least(abs({r}), 1) AS correlation")
     )
 
 
 def near_duplicate_stations(entries: DataFrame, years: DataFrame, radius_m: float = DuplicateRule.radius_m) -> DataFrame:
     """Every pair of stations within `radius_m`, with Pearson's correlation over the months they share."""
-    return _correlate(close_pairs(materialize(_close_series(entries, years, radius_m)), radius_m))
+    return _correlate(close_pairs(materialize(_close_series(entries, years, radius_m)), radius_m)).drop("district")
 
 
 @dataclass(frozen=True)
@@ -100,7 +109,8 @@ def keep_longest_record(entries: DataFrame, years: DataFrame, rule: DuplicateRul
 def _grouped_series(entries: DataFrame, years: DataFrame, rule: DuplicateRule) -> DataFrame:
     """The series of all linked stations with their `group_id`, `group_size` and the group's `kept_id`."""
     links = _link_duplicates(entries, years, rule)
-    components = connected_components(links.pairs.select("station_a", "station_b")).toDF("twin_of", "group_id")
+    edges = links.pairs.hint("rebalance", "district").select("station_a", "station_b")
+    components = connected_components(edges).toDF("twin_of", "group_id")
     labelled = links.large_piles.join(links.members, components, "left")
     members = materialize(labelled.withColumn("group_id", F.coalesce("group_id", "twin_of")))
     groups = members.groupBy("group_id").agg(

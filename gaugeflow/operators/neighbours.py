@@ -2,36 +2,35 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.execution import materialize
-from gaugeflow.functions.geometry import cell_of, cells_between, distance, point, z_order
+from gaugeflow.functions.geometry import box_around, cell_of, cells_of_box, distance, z_order
 from gaugeflow.relational.rows import union_all
 from gaugeflow.relational.skew import HotKeys, lookup_join, pair_join
 
+_XY = ("x", "y")
 _CELL = ["cell_x", "cell_y"]
 
 # Widens a search box so that no point at the very limit is lost to floating-point error.
 _SLACK = 1 + 1e-9
 
 
-def _in_own_cell(points: DataFrame, size: Column | float) -> DataFrame:
-    return points.withColumns({"cell_x": cell_of(F.col("x"), size), "cell_y": cell_of(F.col("y"), size)})
+def _in_own_cell(points: DataFrame, size: str | float) -> DataFrame:
+    return points.withColumns({"cell_x": cell_of("x", size), "cell_y": cell_of("y", size)})
 
 
-def _in_cells_within(points: DataFrame, reach: Column | float, size: Column | float) -> DataFrame:
+def _in_cells_within(points: DataFrame, reach: str | float, size: str | float) -> DataFrame:
     """Repeat each point for every cell that may hold something within `reach` of it."""
-    for axis in ("x", "y"):
-        cells = cells_between(F.col(axis) - reach * _SLACK, F.col(axis) + reach * _SLACK, size)
-        points = points.withColumn(f"cell_{axis}", F.explode(cells))
-    return points
+    return points.select("*", *cells_of_box(*box_around(_XY, f"{reach} * {_SLACK}D"), size))
 
 
 def drop_isolated(points: DataFrame, radius: float) -> DataFrame:
     """Drop stations that clearly have no other within `radius`, by counting cells and forming no pairs."""
-    at_home = (F.col("cell_x") == cell_of(F.col("x"), radius)) & (F.col("cell_y") == cell_of(F.col("y"), radius))
-    cells = _in_cells_within(points, radius, radius).groupBy(*_CELL).agg(
+    at_home = (F.col("cell_x") == cell_of("x", radius)) & (F.col("cell_y") == cell_of("y", radius))
+    in_reach = _in_cells_within(points, radius, radius)
+    cells = in_reach.groupBy(*_CELL).agg(
         F.count("*").alias("n_in_reach"), F.max(F.when(at_home, F.col("station_id"))).alias("station_id")
     )
     return points.join(cells.where("n_in_reach = 1").select("station_id"), "station_id", "left_anti")
@@ -44,10 +43,11 @@ def close_pairs(points: DataFrame, radius: float) -> DataFrame:
     row = F.struct(*points.columns)
     one = _in_own_cell(points, size).select(*_CELL, row.alias("a"))
     other = _in_cells_within(points, radius, size).select(*_CELL, row.alias("b"))
-    pairs = pair_join(one, other.hint("merge"), _CELL).select(
-        "a", "b", distance(point("a.x", "a.y"), point("b.x", "b.y")).alias("distance_m")
+    return (
+        pair_join(one, other.hint("merge"), _CELL)
+        .select("a", "b", distance(("a.x", "a.y"), ("b.x", "b.y")).alias("distance_m"))
+        .where(f"a.station_id < b.station_id AND distance_m <= {radius}")
     )
-    return pairs.where((F.col("a.station_id") < F.col("b.station_id")) & (F.col("distance_m") <= radius))
 
 
 def _sites_with_reach(points: DataFrame, k: int) -> DataFrame:
@@ -56,18 +56,17 @@ def _sites_with_reach(points: DataFrame, k: int) -> DataFrame:
     Ties go to the smaller id, so no further station of a pile can be anyone's neighbour. The reach
     comes from the sites next to it along the Z-order curve, and is null if there are too few.
     """
-    in_pile = F.row_number().over(Window.partitionBy("x", "y").orderBy("station_id"))
-    firsts = points.withColumn("in_pile", in_pile).where(F.col("in_pile") <= k + 1)
-    sites = firsts.groupBy("x", "y").agg(F.collect_list("station_id").alias("ids"))
-    on_curve = sites.withColumn("z", z_order(point("x", "y"))).repartitionByRange("z")
-    curve = Window.partitionBy("stretch").orderBy("z", "x", "y")
+    in_pile = F.row_number().over(Window.partitionBy(*_XY).orderBy("station_id"))
+    firsts = points.withColumn("in_pile", in_pile).where(f"in_pile <= {k + 1}")
+    sites = firsts.groupBy(*_XY).agg(F.collect_list("station_id").alias("ids"))
+    on_curve = sites.withColumn("z", z_order(_XY)).repartitionByRange("z")
     steps = [step for step in range(-k, k + 1) if step]
-    nearby = F.array(*(F.lead(F.struct("x", "y"), step).over(curve) for step in steps))
-    gaps = F.transform("nearby", lambda site: distance(point("x", "y"), (site["x"], site["y"])))
+    nearby = ", ".join(f"lead((x, y), {step}) OVER (PARTITION BY stretch ORDER BY z, x, y)" for step in steps)
+    gaps = F.array(*(distance(_XY, (f"nearby[{i}].x", f"nearby[{i}].y")) for i in range(len(steps))))
     return (
         on_curve.withColumn("stretch", F.spark_partition_id())
-        .withColumn("nearby", nearby)
-        .select("x", "y", "ids", F.array_sort(gaps)[k - 1].alias("reach"))
+        .selectExpr("*", f"array({nearby}) AS nearby")
+        .select(*_XY, "ids", F.array_sort(gaps)[k - 1].alias("reach"))
     )
 
 
@@ -77,30 +76,29 @@ def nearest_stations(points: DataFrame, k: int = 3) -> DataFrame:
     Each site searches the grid whose cells, a power of four wide, suit its own reach. Crowded areas
     thus use fine cells and lonely outliers coarse ones, and a cell is searched by few sites.
     """
-    points = materialize(points.select("station_id", "x", "y"))
-    reach = F.col("reach")
-    grid = F.when(reach < 1e300, F.pow(4, F.ceil(F.log(4.0, F.greatest(reach, F.lit(1e-9))))))
-    sites = materialize(_sites_with_reach(points, k).withColumn("grid", F.coalesce(grid, F.lit(math.inf))))
-    # There are only some five hundred powers of four that a double can hold.
-    grids = [row.grid for row in sites.select("grid").distinct().collect()]
-    searches = _in_cells_within(sites.drop("ids"), F.when(grid.isNotNull(), reach).otherwise(0.0), F.col("grid"))
-    targets = _in_own_cell(sites.withColumn("grid", F.explode(F.lit(grids or [math.inf]))), F.col("grid"))
+    points = materialize(points.select("station_id", *_XY))
+    grid = "if(reach < 1e300, pow(4, ceil(log(4, greatest(reach, 1e-9)))), double('inf')) AS grid"
+    sites = materialize(_sites_with_reach(points, k).selectExpr("*", grid))
+    # There are only some five hundred such powers of four.
+    grids = [row.grid for row in sites.select("grid").distinct().collect()] or [math.inf]
+    searches = _in_cells_within(sites.drop("ids"), "if(reach < 1e300, reach, 0)", "grid")
+    targets = _in_own_cell(sites.withColumn("grid", F.explode(F.lit(grids))), "grid")
     others = targets.selectExpr("grid", *_CELL, "x AS other_x", "y AS other_y", "ids")
-    nearness = Window.partitionBy("x", "y").orderBy("distance_m", "neighbour_id")
+    nearness = Window.partitionBy(*_XY).orderBy("distance_m", "neighbour_id")
     nearest = (
-        pair_join(searches, others, ["grid", *_CELL])
-        .withColumn("distance_m", distance(point("x", "y"), point("other_x", "other_y")))
-        .where(reach.isNull() | (F.col("distance_m") <= reach))
+        pair_join(searches, others.hint("merge"), ["grid", *_CELL])
+        .withColumn("distance_m", distance(_XY, ("other_x", "other_y")))
+        .where("reach IS NULL OR distance_m <= reach")
         .withColumn("neighbour_id", F.explode("ids"))
         .withColumn("place", F.row_number().over(nearness))
-        .where(F.col("place") <= k + 1)
-        .groupBy("x", "y")
-        .agg(F.sort_array(F.collect_list(F.struct("distance_m", "neighbour_id"))).alias("nearest"))
+        .where(f"place <= {k + 1}")
+        .groupBy(*_XY)
+        .agg(F.expr("sort_array(collect_list((distance_m, neighbour_id))) AS nearest"))
     )
-    not_itself = F.filter("nearest", lambda other: other["neighbour_id"] != F.col("station_id"))
+    not_itself = f"slice(filter(nearest, other -> other.neighbour_id != station_id), 1, {k})"
     return (
-        lookup_join(points, nearest, ["x", "y"])
-        .select("station_id", F.posexplode(F.slice(not_itself, 1, k)).alias("index", "other"))
+        lookup_join(points, nearest, list(_XY))
+        .selectExpr("station_id", f"posexplode({not_itself}) AS (index, other)")
         .selectExpr("station_id", "index + 1 AS neighbour_rank", "other.neighbour_id", "other.distance_m")
     )
 
@@ -114,27 +112,23 @@ def thin_station_network(points: DataFrame, radius: float = 2000.0) -> DataFrame
     linear in the stations however they cluster.
     """
     size = 0.7 * radius
-    rank = F.struct((-F.col("n_values")).alias("shortness"), "station_id")
-    stations = materialize(_in_own_cell(points, size).withColumn("rank", rank))
+    stations = materialize(_in_own_cell(points, size).selectExpr("*", "(-n_values, station_id) AS rank"))
     crowded = HotKeys.of(stations, _CELL)
+    same_cell = F.expr(" AND ".join(f"{key} = near_{key}" for key in crowded.salted_keys))
+    is_close = same_cell & (distance(_XY, ("near_x", "near_y")) <= radius)
 
     def near(rows: DataFrame, centres: DataFrame, how: str = "inner") -> DataFrame:
-        around = _in_cells_within(centres.select("centre", "centre.x", "centre.y"), radius, size)
-        keys = crowded.salted_keys
-        around = crowded.replicate(around).select("centre", *(F.col(key).alias(f"near_{key}") for key in keys))
-        close = distance(point("x", "y"), point("centre.x", "centre.y")) <= radius
-        same_cell = [F.col(key) == F.col(f"near_{key}") for key in keys]
-        return crowded.scatter(rows).join(around, [*same_cell, close], how)
+        around = crowded.replicate(_in_cells_within(centres, radius, size))
+        return crowded.scatter(rows).join(around.toDF(*(f"near_{name}" for name in around.columns)), is_close, how)
 
     undecided, selected = stations, []
     while not selected or not undecided.isEmpty():
-        contenders = undecided.groupBy(*_CELL).agg(F.min(F.struct("rank", "x", "y")).alias("centre"))
-        best_nearby = near(undecided, contenders).groupBy("centre").agg(F.min("rank").alias("best"))
-        selected.append(materialize(best_nearby.where("best = centre.rank").select("centre")))
+        contenders = undecided.groupBy(*_CELL).agg(F.min("rank"), *(F.min_by(axis, "rank") for axis in _XY))
+        contests = near(undecided, contenders.drop(*_CELL).toDF("rank", *_XY)).groupBy("near_rank", "near_x", "near_y")
+        winners = contests.agg(F.min("rank").alias("rank")).where("rank = near_rank")
+        selected.append(materialize(winners.selectExpr("rank", "near_x AS x", "near_y AS y")))
         undecided = materialize(near(undecided, selected[-1], "left_anti").select(*stations.columns))
-    covered = near(stations, union_all(*selected)).groupBy("station_id", "n_values").agg(
-        F.min("centre.rank")["station_id"].alias("cover")
-    )
-    return covered.selectExpr(
+    covered = near(stations, union_all(*selected)).groupBy("station_id", "n_values")
+    return covered.agg(F.expr("min(near_rank).station_id AS cover")).selectExpr(
         "station_id", "n_values", "cover = station_id AS is_selected", "nullif(cover, station_id) AS covered_by"
     )

@@ -4,6 +4,8 @@
 is ever shuffled. The other operators take its result.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,26 +28,36 @@ _LAYOUTS = {
 _UNAVAILABLE = "non disponible"
 
 
+@cache
+def _fault() -> Column:
+    """What makes a page unreadable whatever its layout."""
+    kind, html = F.col("kind"), F.col("html")
+    return (
+        F.when(html.isNull() | (html == ""), "empty")
+        .when(~html.contains("</html>"), "cut")
+        .when(~kind.isin(*_LAYOUTS) | (F.col("page_key").isNull() & (kind != "search")), "bad_key")
+    )
+
+
+@cache
+def _content(kind: str) -> Column:
+    """Kept because the expression is large, and a stream would build it again for every batch."""
+    return F.when((F.col("kind") == kind) & _fault().isNull(), _LAYOUTS[kind](F.col("html")))
+
+
 def parse_pages(pages: DataFrame, *kinds: str) -> DataFrame:
     """Judge and read the pages of the given kinds, or all pages if no kind is given.
 
     Each kind gets a column with its content. An unreadable page has a `reason` in place of content,
     and only such a page keeps its `html`.
     """
-    kind, html = F.col("kind"), F.col("html")
     if kinds:
-        pages = pages.where(kind.isin(*kinds))
+        pages = pages.where(F.col("kind").isin(*kinds))
     kinds = kinds or tuple(_LAYOUTS)
-    fault = (
-        F.when(html.isNull() | (html == ""), "empty")
-        .when(~html.contains("</html>"), "cut")
-        .when(~kind.isin(*_LAYOUTS) | (F.col("page_key").isNull() & (kind != "search")), "bad_key")
-    )
-    contents = {name: F.when((kind == name) & fault.isNull(), _LAYOUTS[name](html)) for name in kinds}
-    unreadable = F.expr(" AND ".join(f"{name} IS NULL" for name in kinds))
-    return evaluate_once(pages, **contents).withColumns(
-        {"reason": F.when(unreadable, F.coalesce(fault, F.lit("layout"))), "html": F.when(unreadable, html)}
-    )
+    unreadable = F.expr(" AND ".join(f"{kind} IS NULL" for kind in kinds))
+    verdict = {"reason": F.coalesce(_fault(), F.lit("layout")), "html": F.col("html")}
+    read = evaluate_once(pages, **{kind: _content(kind) for kind in kinds})
+    return read.withColumns({name: F.when(unreadable, column) for name, column in verdict.items()})
 
 
 def readable_pages(parsed: DataFrame, kind: str) -> DataFrame:

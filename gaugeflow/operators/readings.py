@@ -6,15 +6,16 @@ shuffle. That moves a twelfth of the rows, and a station that was downloaded ove
 reduced on the spot and spread over its years.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.config import DEFAULTS, MID_MONTH, Calendar
+from gaugeflow.execution import materialize
 from gaugeflow.functions.dates import format_day
 from gaugeflow.functions.numbers import finite, is_finite
 from gaugeflow.relational.ordering import with_adjacent
 from gaugeflow.relational.rows import keep_last
-from gaugeflow.relational.skew import HotKeys
+from gaugeflow.relational.skew import HotKeys, lookup_join
 
 READING_KEY = ["station_id", "obs_date"]
 
@@ -125,35 +126,42 @@ def reading_revisions(log: DataFrame) -> DataFrame:
 
 
 def judge_readings(log: DataFrame, calendar: Calendar = DEFAULTS.calendar) -> DataFrame:
-    """Each current reading with its `verdict` and the `n_repeats` and `n_superseded` rows behind it."""
-    current = log.groupBy(*READING_KEY).agg(
-        F.max_by(finite("discharge"), "reading_id").alias("discharge"),
-        F.max("reading_id").alias("reading_id"),
-        (F.count("*") - F.count_distinct("reading_id")).alias("n_repeats"),
-        (F.count_distinct("reading_id") - 1).alias("n_superseded"),
+    """The rows of the log with their `verdict`. A row stands for `n_rows` exact copies of itself."""
+    hot = HotKeys.of(log, ["station_id"])
+    ordinary, crowded = hot.split(log.select(*READING_KEY, finite("discharge").alias("discharge"), "reading_id"))
+    history = Window.partitionBy(*READING_KEY).orderBy("reading_id")
+    rows = ordinary.repartition("station_id").withColumns(
+        {"n_rows": F.lit(1).cast("long"), "next_id": F.lead("reading_id").over(history)}
     )
+    if crowded is not None:
+        rows = rows.unionByName(_with_next_id_in_hot_stations(crowded))
     verdict = (
-        F.when(F.dayofmonth("obs_date") != MID_MONTH, "off_day")
+        F.when(F.col("next_id") == F.col("reading_id"), "repeat")
+        .when(F.col("next_id") > F.col("reading_id"), "superseded")
+        .when(F.dayofmonth("obs_date") != MID_MONTH, "off_day")
         .when(~F.year("obs_date").between(calendar.first_year, calendar.last_year), "off_calendar")
         .when(F.col("discharge").isNull(), "missing")
         .when(F.col("discharge") < 0, "negative")
         .otherwise("good")
     )
-    return current.withColumn("verdict", verdict)
+    return rows.withColumn("verdict", verdict).drop("next_id")
+
+
+def _with_next_id_in_hot_stations(log: DataFrame) -> DataFrame:
+    """The same by aggregates, which cost more than a window but need no task to see a whole history."""
+    copies = materialize(log.groupBy(*log.columns).count())
+    current = copies.groupBy(*READING_KEY).agg(F.max("reading_id").alias("current_id"))
+    original_and_repeats = "stack(2, 1L, nullif(current_id, reading_id), count - 1, reading_id)"
+    rows = lookup_join(copies, current, READING_KEY)
+    return rows.selectExpr(*log.columns, f"{original_and_repeats} AS (n_rows, next_id)").where("n_rows > 0")
 
 
 def count_verdicts(judged: DataFrame) -> DataFrame:
     """Per station and verdict the number of log rows and their date range. Every row is counted once."""
-    verdicts = "stack(3, verdict, 1L, 'repeat', n_repeats, 'superseded', n_superseded) AS (verdict, n_rows)"
-    return (
-        judged.selectExpr(*READING_KEY, verdicts)
-        .where("n_rows > 0")
-        .groupBy("station_id", "verdict")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.min("obs_date").alias("first_date"),
-            F.max("obs_date").alias("last_date"),
-        )
+    return judged.groupBy("station_id", "verdict").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.min("obs_date").alias("first_date"),
+        F.max("obs_date").alias("last_date"),
     )
 
 
@@ -166,7 +174,7 @@ def compare_readings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .when(F.col("discharge").isNull(), "blanked")
         .otherwise("revised")
     )
-    return incoming.join(before, READING_KEY, "left").select(*READING_KEY, "discharge", change.alias("change"))
+    return incoming.join(before.hint("merge"), READING_KEY, "left").select(*READING_KEY, "discharge", change.alias("change"))
 
 
 def count_changes(merged: DataFrame, compared: DataFrame) -> DataFrame:

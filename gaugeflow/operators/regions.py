@@ -1,22 +1,23 @@
 """Spatial joins between catalog entries and the polygons of the hydrological region layer.
 
-Positions are planar points in degrees. Every step is an equi-join on grid cells or edge numbers, and a
-point only meets the outlines near it. The points are partitioned once, by entry and not by place, so a
-crowded spot makes no hot partition. While the layer is small enough to broadcast, which is checked,
-they are not shuffled again; a larger layer is joined by shuffles.
+Positions are planar points in degrees. Outlines are cut into *arcs* of a few edges, every step is an
+equi-join on grid cells or arcs, and a point only meets the arcs near it. The points are partitioned
+once, by entry and not by place, so a crowded spot makes no hot partition. While the layer is small
+enough to broadcast, which is checked, they are not shuffled again; a larger one is joined by shuffles.
 """
 
 import math
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.execution import materialize, spread
 from gaugeflow.functions import geometry
 from gaugeflow.functions.codes import region_code
-from gaugeflow.functions.geometry import cell_of, cells_between, point
+from gaugeflow.functions.geometry import Point
 from gaugeflow.functions.numbers import is_finite
 from gaugeflow.relational.skew import broadcast_if_small
 from gaugeflow.schemas import ENTRY_KEY
@@ -26,117 +27,119 @@ _TIE = 1e-9
 
 # The cell sizes of a stack of grids, in degrees. The last grid is a single cell.
 _GRIDS = (0.125, 0.5, 2.0, 8.0, 32.0, 128.0, math.inf)
-_CELL = ["grid", "all_finer", "cell_x", "cell_y"]
-_MOST_CELLS_PER_BOX = 4 * (len(_GRIDS) + 1)
+_CELL = ["grid", "cell_x", "cell_y"]
+_MOST_CELLS_PER_ARC = 4 * (len(_GRIDS) + 1)
 
-# An arc is a stretch of consecutive edges with a bounding box of its own.
 _EDGES_PER_ARC = 16
 _RING = ["poly_id", "piece_no", "ring_no"]
-_ARC = ["poly_id", "piece_no", "arc_no"]
-_POINT = [*ENTRY_KEY, "lon", "lat"]
+_ARC = [*_RING, "arc_no"]
+
+_POSITION, _LANDMARK = ("lon", "lat"), ("mark_lon", "mark_lat")
+_SOUTH_WEST, _NORTH_EAST = ("min_lon", "min_lat"), ("max_lon", "max_lat")
+_EDGE = ("x1", "y1"), ("x2", "y2")
+_POINT = [*ENTRY_KEY, *_POSITION]
 
 
 @dataclass(frozen=True)
 class RegionLayer:
-    """The layer as stored `edges`, each from its lower end (x1, y1) to its upper end (x2, y2)."""
+    """The layer as stored `arcs`, each with its polygon's codes, its bounding box and its `edges`."""
 
-    edges: DataFrame
+    arcs: DataFrame
 
-    @cached_property
+    @property
     def polygons(self) -> DataFrame:
         """One row per polygon with its codes, outline statistics and bounding box."""
-        first_vertex = F.struct("piece_no", "ring_no", "edge_no")
-        region, subregion = F.min_by("wmo_reg", first_vertex), F.min_by("wmo_subreg", first_vertex)
-        length = geometry.distance(point("x1", "y1"), point("x2", "y2"))
-        return self.edges.groupBy("poly_id").agg(
-            region.alias("wmo_reg"),
-            subregion.alias("wmo_subreg"),
-            region_code(region, subregion).alias("region_code"),
-            F.count_distinct("piece_no").cast("int").alias("n_pieces"),
-            F.expr("int(count_if(ring_no != 0 AND edge_no = 0))").alias("n_holes"),
-            F.expr("int(count_if(x1 != x2 OR y1 != y2))").alias("n_edges"),
-            F.sum(F.when(F.col("ring_no") == 0, length).otherwise(0.0)).alias("exterior_length"),
-            *_bounding_box(),
+        edges = self.arcs.selectExpr("*", "posexplode(edges) AS (edge_no, edge)").select("*", "edge.*")
+        length = F.when(F.col("ring_no") == 0, geometry.distance(*_EDGE)).otherwise(0.0)
+        code = region_code(F.col("wmo_reg"), F.col("wmo_subreg")).alias("region_code")
+        return edges.groupBy("poly_id", "wmo_reg", "wmo_subreg", code).agg(
+            F.expr("int(count(DISTINCT piece_no)) AS n_pieces"),
+            F.expr("int(count_if(ring_no != 0 AND arc_no = 0 AND edge_no = 0)) AS n_holes"),
+            F.expr("int(count_if(x1 != x2 OR y1 != y2)) AS n_edges"),
+            F.sum(length).alias("exterior_length"),
+            *(F.min(name).alias(name) for name in _SOUTH_WEST),
+            *(F.max(name).alias(name) for name in _NORTH_EAST),
         )
 
     @cached_property
-    def _most_index_rows(self) -> int:
-        """A bound on every table derived below: a polygon has an arc, and an edge averages three bands."""
-        n_arcs = F.count_if(F.col("edge_no") % _EDGES_PER_ARC == 0)
-        return max(self.edges.agg(3 * F.count("*"), _MOST_CELLS_PER_BOX * n_arcs).first())
+    def _n_arcs(self) -> int:
+        return self.arcs.count()
 
     def lookup(self, derived: DataFrame) -> DataFrame:
-        """A table derived from the layer, broadcast if the layer is small enough."""
-        return broadcast_if_small(derived, self._most_index_rows)
+        """A table of at most a few rows per arc, broadcast if the layer is small enough."""
+        return broadcast_if_small(derived, self._n_arcs * _MOST_CELLS_PER_ARC)
+
+    def edges_of(self, with_arcs: DataFrame) -> DataFrame:
+        """Repeat points that were joined to arcs for each edge of the arc."""
+        edges = self.lookup(self.arcs.select(*_ARC, "edges"))
+        return with_arcs.join(edges, _ARC).selectExpr(*_POINT, "poly_id", "inline(edges)")
 
 
 def prepare_regions(vertices: DataFrame) -> RegionLayer:
-    """Join consecutive vertices into edges, closing every ring.
+    """Join consecutive vertices into edges, closing every ring, and gather the edges into arcs.
 
-    Edges point upward whatever the direction of their ring, so that two polygons compute exactly the
-    same thing for a border they share.
+    An edge runs from its lower end (x1, y1) to its upper end (x2, y2) whatever the direction of its
+    ring, so that two polygons compute exactly the same thing for a border they share.
     """
-    ring = Window.partitionBy(*_RING).orderBy("seq")
-    vertex = F.struct("lat", "lon")
-    linked = vertices.repartition("poly_id").withColumns(
-        {
-            "edge_no": F.row_number().over(ring) - 1,
-            "next": F.coalesce(F.lead(vertex).over(ring), F.first(vertex).over(ring)),
-        }
+    along_ring = f"OVER (PARTITION BY {', '.join(_RING)} ORDER BY seq)"
+    linked = spread(vertices, "poly_id").selectExpr(
+        "*",
+        f"(row_number() {along_ring} - 1) DIV {_EDGES_PER_ARC} AS arc_no",
+        "struct(lat, lon) AS here",
+        f"coalesce(lead(struct(lat, lon)) {along_ring}, first(struct(lat, lon)) {along_ring}) AS next",
     )
-    lower, upper = F.least(vertex, "next"), F.greatest(vertex, "next")
-    edges = linked.select(
-        *_RING,
-        "edge_no",
-        F.floor(F.col("edge_no") / _EDGES_PER_ARC).alias("arc_no"),
-        "wmo_reg",
-        "wmo_subreg",
-        lower["lon"].alias("x1"),
-        lower["lat"].alias("y1"),
-        upper["lon"].alias("x2"),
-        upper["lat"].alias("y2"),
+    edges = linked.selectExpr("*", "least(here, next) AS low", "greatest(here, next) AS high")
+    arcs = edges.groupBy(*_ARC).agg(
+        F.expr("min_by(struct(wmo_reg, wmo_subreg, lon, lat), seq) AS start"),
+        F.expr("min(least(low.lon, high.lon)) AS min_lon"),
+        F.expr("min(low.lat) AS min_lat"),
+        F.expr("max(greatest(low.lon, high.lon)) AS max_lon"),
+        F.expr("max(high.lat) AS max_lat"),
+        F.expr("collect_list(struct(low.lon AS x1, low.lat AS y1, high.lon AS x2, high.lat AS y2)) AS edges"),
     )
-    mean_rise = F.avg(F.col("y2") - F.col("y1")).over(Window.partitionBy("poly_id"))
-    return RegionLayer(materialize(edges.withColumn("band_height", mean_rise)))
-
-
-def _bounding_box() -> list[Column]:
-    corners = "min(least(x1, x2)) min_lon", "min(y1) min_lat", "max(greatest(x1, x2)) max_lon", "max(y2) max_lat"
-    return [F.expr(corner) for corner in corners]
+    along_polygon = "OVER (PARTITION BY poly_id ORDER BY piece_no, ring_no, arc_no)"
+    described = arcs.selectExpr(
+        *_ARC,
+        f"first(start.wmo_reg) {along_polygon} AS wmo_reg",
+        f"first(start.wmo_subreg) {along_polygon} AS wmo_subreg",
+        f"row_number() {along_polygon} = 1 AS is_first_arc",
+        f"min(min_lon) OVER (PARTITION BY {', '.join(_RING)}) AS ring_min_lon",
+        "start.lon AS mark_lon",
+        "start.lat AS mark_lat",
+        *_SOUTH_WEST,
+        *_NORTH_EAST,
+        "edges",
+    )
+    return RegionLayer(materialize(described.hint("rebalance")))
 
 
-def _in_cells(rows: DataFrame, low: geometry.Point, high: geometry.Point) -> DataFrame:
+def _in_cells(rows: DataFrame, low: Point, high: Point) -> DataFrame:
     """Repeat rows for the cells that their box touches, in every grid whose cells are larger than it.
 
     `is_finest` marks the first of these grids. A box touches at most four cells in each.
     """
-    extent = F.greatest(high[0] - low[0], high[1] - low[1])
-    grids = ", ".join(f"struct(double('{size}'), double('{finer}'))" for finer, size in zip((-1, *_GRIDS), _GRIDS))
-    return (
-        rows.selectExpr("*", f"inline(array({grids})) AS (grid, finer_grid)")
-        .where(F.col("grid") > extent)
-        .withColumn("is_finest", F.col("finer_grid") <= extent)
-        .withColumn("cell_x", F.explode(cells_between(low[0], high[0], F.col("grid"))))
-        .withColumn("cell_y", F.explode(cells_between(low[1], high[1], F.col("grid"))))
-        .drop("finer_grid")
-    )
+    extent = f"greatest(({high[0]}) - ({low[0]}), ({high[1]}) - ({low[1]}))"
+    grids = ", ".join(f"(double('{size}'), double('{finer}'))" for finer, size in pairwise((-1, *_GRIDS)))
+    in_grids = rows.selectExpr("*", f"inline(array({grids})) AS (grid, finer)").where(f"grid > {extent}")
+    is_finest = F.expr(f"finer <= {extent} AS is_finest")
+    return in_grids.select("*", is_finest, *geometry.cells_of_box(low, high, "grid")).drop("finer")
 
 
 def _index_boxes(boxes: DataFrame) -> DataFrame:
-    """File boxes under their cells: as one of `all_finer` boxes in each grid, and apart in their finest."""
-    cells = _in_cells(boxes, point("min_lon", "min_lat"), point("max_lon", "max_lat"))
-    return cells.withColumn("all_finer", F.explode(F.lit([True, False]))).where("all_finer OR is_finest").drop("is_finest")
+    """File boxes under their cells: among `all_finer` boxes in each grid, and apart in their finest."""
+    cells = _in_cells(boxes, _SOUTH_WEST, _NORTH_EAST).selectExpr("*", "explode(array(true, false)) all_finer")
+    return cells.where("all_finer OR is_finest")
 
 
-def _boxes_within(points: DataFrame, index: DataFrame, reach: Column) -> DataFrame:
+def _boxes_within(points: DataFrame, index: DataFrame, reach: str) -> DataFrame:
     """Join points to the indexed boxes within `reach`. A box may match several times unless that is 0.
 
     The grid that suits the reach gives all smaller boxes, and each coarser grid the boxes of its size.
     """
-    lon, lat = position = point("lon", "lat")
-    probes = _in_cells(points, (lon - reach, lat - reach), (lon + reach, lat + reach))
-    gap = geometry.box_distance(position, point("min_lon", "min_lat"), point("max_lon", "max_lat"))
-    return probes.withColumnRenamed("is_finest", "all_finer").join(index, _CELL).where(gap <= reach)
+    probes = _in_cells(points, *geometry.box_around(_POSITION, reach))
+    gap = geometry.box_distance(_POSITION, _SOUTH_WEST, _NORTH_EAST)
+    matches = probes.withColumnRenamed("is_finest", "all_finer").join(index, [*_CELL, "all_finer"])
+    return matches.where(gap <= F.expr(reach))
 
 
 def _points(entries: DataFrame) -> DataFrame:
@@ -146,24 +149,16 @@ def _points(entries: DataFrame) -> DataFrame:
 def join_point_in_polygon(entries: DataFrame, layer: RegionLayer) -> DataFrame:
     """(basin_code, row_pos, poly_id) for every polygon that contains an entry. Holes and borders do not.
 
-    A point is inside if a ray from it crosses an odd number of edges. Each polygon is cut into
-    horizontal bands as high as its mean edge, and the ray is tested against one band's edges only.
+    A point is inside if the ray eastward from it crosses an odd number of edges. So an arc concerns
+    only the points in its shadow, the strip from the arc back to the western end of its ring.
     """
-    edges = layer.edges.where("band_height > 0")
-    height = F.col("band_height")
-    boxes = _index_boxes(edges.groupBy("poly_id", "band_height").agg(*_bounding_box()))
-    bands = edges.select(
-        "poly_id", F.explode(cells_between(F.col("y1"), F.col("y2"), height)).alias("band"), "x1", "y1", "x2", "y2"
-    )
-    test = point("lon", "lat"), point("x1", "y1"), point("x2", "y2")
+    shadows = _index_boxes(layer.arcs.selectExpr(*_ARC, "ring_min_lon AS min_lon", "min_lat", *_NORTH_EAST))
     return (
-        _boxes_within(_points(entries), layer.lookup(boxes), F.lit(0.0))
-        .withColumn("band", cell_of(F.col("lat"), height))
-        .join(layer.lookup(bands), ["poly_id", "band"])
+        layer.edges_of(_boxes_within(_points(entries), layer.lookup(shadows), "0"))
         .groupBy(*ENTRY_KEY, "poly_id")
         .agg(
-            F.count_if(geometry.ray_crosses(*test)).alias("crossings"),
-            F.bool_or(geometry.is_on_segment(*test)).alias("on_border"),
+            F.count_if(geometry.ray_crosses(_POSITION, *_EDGE)).alias("crossings"),
+            F.bool_or(geometry.is_on_segment(_POSITION, *_EDGE)).alias("on_border"),
         )
         .where("crossings % 2 = 1 AND NOT on_border")
         .select(*ENTRY_KEY, "poly_id")
@@ -176,37 +171,29 @@ def join_nearest_polygon(entries: DataFrame, layer: RegionLayer) -> DataFrame:
     Any vertex bounds that distance from above. One vertex from each of the point's cells gives a first
     bound, one from each arc within it a tight one, and only the arcs within that are measured.
     """
-    outlines = layer.edges.where("ring_no = 0")
-    westmost = F.min("x1").alias("x1"), F.min_by("y1", "x1").alias("y1")
-    arcs = _index_boxes(outlines.groupBy(*_ARC).agg(*_bounding_box(), *westmost))
-    landmarks = arcs.groupBy("grid", "cell_x", "cell_y").agg(*westmost)
-    position, vertex = point("lon", "lat"), point("x1", "y1")
-
-    def arcs_in_reach(with_vertices: DataFrame) -> DataFrame:
-        bound = F.min(geometry.distance(position, vertex)) * (1 + _TIE) + 2 * _TIE
-        bounded = with_vertices.groupBy(*_POINT).agg(bound.alias("reach"))
-        return _boxes_within(bounded, layer.lookup(arcs), F.col("reach"))
-
-    rough = _in_cells(_points(entries), position, position).join(
-        layer.lookup(landmarks), ["grid", "cell_x", "cell_y"]
-    )
-    by_polygon = (
-        arcs_in_reach(arcs_in_reach(rough))
-        .select(*_POINT, *_ARC)
-        .join(layer.lookup(outlines.select(*_ARC, "x1", "y1", "x2", "y2")), _ARC)
-        .groupBy(*ENTRY_KEY, "poly_id")
-        .agg(F.min(geometry.segment_distance(position, vertex, point("x2", "y2"))).alias("gap"))
+    outlines = _index_boxes(layer.arcs.where("ring_no = 0").drop("edges"))
+    landmarks = outlines.groupBy(*_CELL).agg(
+        F.min("mark_lon").alias("mark_lon"), F.min_by("mark_lat", "mark_lon").alias("mark_lat")
     )
+    reach = (F.min(geometry.distance(_POSITION, _LANDMARK)) * (1 + _TIE) + 2 * _TIE).alias("reach")
+
+    def arcs_in_reach(with_landmarks: DataFrame) -> DataFrame:
+        return _boxes_within(with_landmarks.groupBy(*_POINT).agg(reach), layer.lookup(outlines), "reach")
+
+    rough = _in_cells(_points(entries), _POSITION, _POSITION).join(layer.lookup(landmarks), _CELL)
     return (
-        by_polygon.withColumn("distance_deg", F.min("gap").over(Window.partitionBy(*ENTRY_KEY)))
-        .where(F.col("gap") <= F.col("distance_deg") + _TIE)
+        layer.edges_of(arcs_in_reach(arcs_in_reach(rough)))
+        .groupBy(*ENTRY_KEY, "poly_id")
+        .agg(F.min(geometry.segment_distance(_POSITION, *_EDGE)).alias("gap"))
+        .withColumn("distance_deg", F.min("gap").over(Window.partitionBy(*ENTRY_KEY)))
+        .where(f"gap <= distance_deg + {_TIE}")
         .groupBy(*ENTRY_KEY)
         .agg(F.min("poly_id").alias("poly_id"), F.min("distance_deg").alias("distance_deg"))
     )
 
 
 def stations_in_polygons(entries: DataFrame, layer: RegionLayer) -> DataFrame:
-    """`join_point_in_polygon` with the number of polygons per entry, which shows where the layer overlaps."""
+    """`join_point_in_polygon` with the number of polygons per entry, which shows where they overlap."""
     entry = Window.partitionBy(*ENTRY_KEY)
     return join_point_in_polygon(entries, layer).withColumns(
         {
@@ -224,15 +211,14 @@ def assign_region(entries: DataFrame, layer: RegionLayer) -> DataFrame:
     first = join_point_in_polygon(entries, layer).groupBy(*ENTRY_KEY).agg(F.min("poly_id").alias("container"))
     placed = materialize(entries.join(first, ENTRY_KEY, "left"))
     nearest = join_nearest_polygon(placed.where("container IS NULL"), layer)
-    inside = F.col("container").isNotNull()
     matched = placed.join(nearest, ENTRY_KEY, "left").withColumns(
         {
-            "match_kind": F.when(inside, "inside").when(F.col("poly_id").isNotNull(), "nearest").otherwise("none"),
+            "match_kind": F.expr("nvl2(container, 'inside', nvl2(poly_id, 'nearest', 'none'))"),
             "poly_id": F.coalesce("container", "poly_id"),
-            "distance_deg": F.when(inside, 0.0).otherwise(F.col("distance_deg")),
+            "distance_deg": F.expr("nvl2(container, 0D, distance_deg)"),
         }
     )
-    codes = layer.lookup(layer.polygons.select("poly_id", "wmo_reg", "wmo_subreg"))
+    codes = layer.lookup(layer.arcs.where("is_first_arc").select("poly_id", "wmo_reg", "wmo_subreg"))
     return matched.join(codes, "poly_id", "left").select(
         *entries.columns, "match_kind", "poly_id", "wmo_reg", "wmo_subreg", "distance_deg"
     )

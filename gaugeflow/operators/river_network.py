@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.config import DEFAULTS, Bounds
 from gaugeflow.execution import materialize
-from gaugeflow.functions.geometry import distance, point
+from gaugeflow.functions.geometry import distance
 from gaugeflow.functions.text import dataset_label, null_if_empty
 from gaugeflow.operators.catalog import first_entries
 from gaugeflow.operators.neighbours import nearest_stations
@@ -41,7 +41,7 @@ def _same_river_links(gauges: DataFrame) -> DataFrame:
     named = gauges.where("river IS NOT NULL")
     order = ["area", "station_id"]
     ordered = with_adjacent(named, _RIVER, order, HotKeys.of(named, _RIVER), [*order, "x", "y"], step=1)
-    metres = distance(point("x", "y"), point("adjacent.x", "adjacent.y"))
+    metres = distance(("x", "y"), ("adjacent.x", "adjacent.y"))
     plausible = F.col("adjacent").isNotNull() & _may_lie_in_catchment(metres, F.col("adjacent.area"))
     return ordered.where(plausible).selectExpr(
         "station_id", "adjacent.station_id AS downstream_id", "'same_river' AS link_kind", "area"

@@ -46,13 +46,13 @@ def station_series(years: DataFrame) -> DataFrame:
         skipped = year["obs_year"] - F.get("years", index - 1)["obs_year"] - 1
         return F.when(skipped > 0, F.concat(_gap(12 * skipped), year["discharges"])).otherwise(year["discharges"])
 
-    months_or_infinity = [F.expr(f"coalesce(discharges[{index}], double('inf'))") for index in range(12)]
+    months_or_infinity = ", ".join(f"coalesce(discharges[{index}], double('inf'))" for index in range(12))
     gathered = years.repartition("station_id").groupBy("station_id").agg(
         (12 * F.min("obs_year")).alias("first_month"),
         F.sort_array(F.collect_list(F.struct("obs_year", "discharges"))).alias("years"),
         F.sum(F.size(F.array_compact("discharges"))).cast("int").alias("n_values"),
         # A hash passes over nulls, so infinity, which no value is, keeps the place of a gap.
-        set_fingerprint("obs_year", *months_or_infinity).alias("content"),
+        set_fingerprint("obs_year", F.expr(f"struct({months_or_infinity})")).alias("content"),
     )
     series = F.flatten(F.transform("years", padded))
     return gathered.select("station_id", "first_month", series.alias("series"), "n_values", "content")

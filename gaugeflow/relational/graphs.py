@@ -1,5 +1,8 @@
 """Graph algorithms as loops of joins. The passes grow with the logarithm of the longest chain."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +14,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For edges in two columns, each `node` with the smallest node of its `component`.
 
     Alternates the two star operations of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014), until every component is a star. The number of edges never grows.
+    Beyond" (2014), until every component is a star. The number of edges never grows. Each task first
+    turns its own edges into stars, so the more a component's edges lie together, the fewer passes follow.
     """
-    ends = edges.columns
-    edges = materialize(
-        edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high != low")
-    )
+    ends = edges.toDF("high", "low")
+    edges = materialize(ends.mapInArrow(_stars_of_batches, ends.schema))
     while True:
         all_stars, max_degree = _shape(edges)
         if all_stars:
@@ -25,6 +27,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize_as_table(_contract(edges, max_degree > rows_per_task(edges.sparkSession)))
 
 
+def _stars_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the edges of each batch by one from every node to the smallest it reaches in that batch."""
+    for batch in batches:
+        parents = {}
+
+        def root(node):
+            while node in parents:
+                parents[node] = parents.get(parents[node], parents[node])
+                node = parents[node]
+            return node
+
+        for ends in zip(*batch.to_pydict().values()):
+            low, high = sorted(map(root, ends))
+            if low != high:
+                parents[high] = low
+        yield pa.record_batch([list(parents), list(map(root, parents))], batch.schema)
+
+
 def _shape(edges: DataFrame) -> tuple[bool, int]:
     """Whether every node that has a smaller neighbour has no other, and the highest degree."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))

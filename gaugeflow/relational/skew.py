@@ -24,10 +24,14 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get("gaugeflow.rowsPerTask", "500000"))
 
 
+def fits_broadcast(spark: SparkSession, n_rows: int) -> bool:
+    """Whether this many narrow rows may be sent to every executor."""
+    return n_rows <= int(spark.conf.get("gaugeflow.maxBroadcastRows", "1000000"))
+
+
 def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
-    """Broadcast narrow rows that are known to number `at_most`, unless that is too many."""
-    limit = int(rows.sparkSession.conf.get("gaugeflow.maxBroadcastRows", "1000000"))
-    return F.broadcast(rows) if at_most <= limit else rows
+    """Broadcast narrow rows that are known to number `at_most`; if that is too many, join by shuffle."""
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, at_most) else rows.hint("merge")
 
 
 def _unless_empty(hot: DataFrame) -> DataFrame | None:

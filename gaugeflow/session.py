@@ -10,10 +10,22 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Most jobs start with the same stages, whose compiled code is worth keeping and sharing.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A throughput collector, and room for the many classes that Spark generates.
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:NewSize=1g",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=768m",
+)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on whatever master `spark-submit` or the Spark defaults name."""
@@ -30,7 +42,7 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
         # Lets a file of a few megabytes be read by all cores.
         "spark.sql.files.openCostInBytes": "128k",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=768m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
+        "spark.buffer.pageSize": "2m",
     }
     return build_session({**local, **(settings or {})})

@@ -2,8 +2,8 @@
 
 Plain Parquet cannot be updated in place, and rewriting a large table for every batch would make small
 batches as costly as large ones. A merge therefore publishes only its own rows, as one more part, and
-reading takes the winning row of each key. Whenever newer parts have outgrown an older one, the next
-merge folds them together, which keeps the number of parts logarithmic.
+reading takes the winning row of each key. Once a few newer parts have outgrown an older one, the
+merge also folds them together, which keeps the number of parts logarithmic.
 """
 
 from dataclasses import dataclass
@@ -14,8 +14,10 @@ from pyspark.sql.types import StructType
 
 from gaugeflow.execution import materialize
 from gaugeflow.relational.rows import empty_table, keep_last, union_all
-from gaugeflow.sources import filesystem
-from gaugeflow.sources.releases import find_release, publishing
+from gaugeflow.relational.skew import fits_broadcast, rows_per_task
+from gaugeflow.sources.releases import Release, find_release, publishing
+
+_FOLD_AT_LEAST = 4
 
 
 @dataclass(frozen=True)
@@ -30,10 +32,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later merges do not change the returned rows."""
-        parts = [self._read_part(part) for part in self._notes()["parts"]]
-        if not parts:
-            return empty_table(self.spark, self.schema)
-        return parts[0] if len(parts) == 1 else self._winners(parts)
+        return self._read_parts(self._notes()["parts"])
 
     def exists(self) -> bool:
         return bool(self._notes()["parts"])
@@ -41,22 +40,17 @@ class KeyedTable:
     def applied_batches(self) -> set[str]:
         return set(self._notes()["batches"])
 
-    def merge(self, rows: DataFrame, batch: str | None = None, unique: bool = False) -> None:
-        """Merge rows in one atomic step and record the name of their `batch`, if they have one.
-
-        `unique` promises that no key occurs twice in `rows`, which saves a shuffle.
-        """
+    def merge(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Merge rows, one per key, in one atomic step. The name of their `batch` is recorded with them."""
         notes = self._notes()
-        sizes = [part["bytes"] for part in notes["parts"]]
-        outgrown = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(sizes))
-        folded = [self._read_part(part) for part in notes["parts"][outgrown:]]
-        rows = rows.to(self.schema)
         with publishing(self.spark, self.folder) as release:
-            release.write("part", rows if unique and not folded else self._winners([*folded, rows]))
-            size = filesystem.size_in_bytes(self.spark, release.path("part"))
-            new_part = {"path": f"{release.directory}/part", "bytes": size}
-            release.notes["parts"] = [*notes["parts"][:outgrown], new_part]
-            release.notes["batches"] = notes["batches"] + ([batch] if batch else [])
+            parts = [*notes["parts"], self._write_part(release, "batch", rows)]
+            sizes = [part["rows"] for part in parts]
+            outgrown = (i for i in range(len(parts) - _FOLD_AT_LEAST + 1) if sizes[i] <= sum(sizes[i + 1 :]))
+            first = next(outgrown, None)
+            if first is not None:
+                parts[first:] = [self._write_part(release, "folded", self._read_parts(parts[first:]))]
+            release.notes.update(parts=parts, batches=notes["batches"] + ([batch] if batch else []))
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows, one per key, whose key is not stored yet. Without any, write nothing."""
@@ -64,15 +58,34 @@ class KeyedTable:
             rows = materialize(rows.join(self.read().select(*self.keys), self.keys, "left_anti"))
             if rows.isEmpty():
                 return
-        self.merge(rows, unique=True)
+        self.merge(rows)
 
     def _notes(self) -> dict[str, list]:
         release = find_release(self.spark, self.folder)
         return release.notes if release else {"parts": [], "batches": []}
 
-    def _read_part(self, part: dict) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{part['path']}")
-
-    def _winners(self, parts: list[DataFrame]) -> DataFrame:
-        numbered = (part.withColumn("_merge_no", F.lit(number)) for number, part in enumerate(parts))
-        return keep_last(union_all(*numbered), self.keys, self.order or "_merge_no").select(*self.schema.names)
+    def _write_part(self, release: Release, name: str, rows: DataFrame) -> dict:
+        stored = release.write(name, rows.to(self.schema))
+        n_rows, n_leading_keys = stored.agg(F.count("*"), F.approx_count_distinct(self.keys[0])).first()
+        path = release.path(name).removeprefix(f"{self.folder}/")
+        # Twice the estimate lies twenty standard errors above it.
+        return {"path": path, "rows": n_rows, "most_leading_keys": min(n_rows, 2 * n_leading_keys)}
+
+    def _read_parts(self, parts: list[dict]) -> DataFrame:
+        stored = [self.spark.read.schema(self.schema).parquet(f"{self.folder}/{part['path']}") for part in parts]
+        if len(stored) < 2:
+            return stored[0] if stored else empty_table(self.spark, self.schema)
+        rows = union_all(*(part.withColumn("_part", F.lit(number)) for number, part in enumerate(stored)))
+
+        def winners(rivals: DataFrame) -> DataFrame:
+            return keep_last(rivals, self.keys, self.order or "_part").select(*self.schema.names)
+
+        is_large = sum(part["rows"] for part in parts) > rows_per_task(self.spark)
+        if not (is_large and fits_broadcast(self.spark, sum(part["most_leading_keys"] for part in parts[1:]))):
+            return winners(rows)
+        # Only a leading key, such as a station, that occurs in several parts has rows to be shuffled.
+        key = self.keys[0]
+        spans = rows.groupBy(key).agg((F.min("_part") < F.max("_part")).alias("is_contested"))
+        contested = F.broadcast(spans.where("is_contested").select(key))
+        settled = rows.join(contested, key, "left_anti").select(*self.schema.names)
+        return settled.union(winners(rows.join(contested, key, "left_semi")))

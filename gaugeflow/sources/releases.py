@@ -2,7 +2,7 @@
 
 A job writes its Parquet tables into a directory of its own and then adds one small manifest:
 
-    <folder>/release-<id>/<table>/part-*.parquet
+    <folder>/release-<id>/table=<name>/part-*.parquet
     <folder>/manifests/000001.json
 
 Readers follow the highest manifest. A stopped job therefore publishes nothing, a rerun replaces the
@@ -18,10 +18,12 @@ from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeflow.execution import side_by_side
+from gaugeflow.relational.rows import union_all
 from gaugeflow.sources import filesystem
 from gaugeflow.sources.tables import InputError
 
@@ -38,17 +40,30 @@ class Release:
     notes: dict[str, Any] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
-        return f"{self.folder}/{self.directory}/{table}"
+        return f"{self.folder}/{self.directory}/table={table}"
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(StructType.fromJson(self.schemas[table])).parquet(self.path(table))
 
-    def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Store a table in an unpublished release and return it as stored."""
-        rows.write.parquet(self.path(table), partitionBy=partition_by, compression="zstd")
+        rows.write.parquet(self.path(table), compression="zstd")
         self.schemas[table] = rows.schema.jsonValue()
         return self.read(table)
 
+    def write_split(self, rows: DataFrame, **tables: Column) -> DataFrame:
+        """Store each row in the first of the tables whose condition it meets, all in one pass.
+
+        Every row must meet some condition. Returns all the rows as stored.
+        """
+        table = F.coalesce(*(F.when(condition, name) for name, condition in tables.items()))
+        writer = rows.withColumn("table", table).write.mode("append").partitionBy("table")
+        writer.parquet(f"{self.folder}/{self.directory}", compression="zstd")
+        for name in tables:
+            filesystem.make_folder(self.spark, self.path(name))
+            self.schemas[name] = rows.schema.jsonValue()
+        return union_all(*map(self.read, tables))
+
     def write_all(self, **tables: DataFrame) -> None:
         side_by_side(self.spark, *(partial(self.write, name, rows) for name, rows in tables.items()))
 

@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from gaugeflow.execution import materialize, side_by_side
-from gaugeflow.jobs.crawl import quarantine_pages
+from gaugeflow.jobs.crawl import page_quarantine
 from gaugeflow.operators import pages
 from gaugeflow.operators.readings import READING_KEY
+from gaugeflow.relational.rows import keep_last
 from gaugeflow.schemas import DISCHARGE, DOUBLE, GAUGE_STATIONS, LONG, PORTAL_PAGES, TEXT, TIMESTAMP, record
 from gaugeflow.sources.keyed_table import KeyedTable
 from gaugeflow.streaming.runner import Pace, for_each_batch, read_landing
@@ -43,9 +44,9 @@ def apply_catalog_pages(batch: DataFrame, folder: str) -> None:
     parsed = materialize(pages.parse_pages(batch, "listing", "sheet"))
     side_by_side(
         spark,
-        lambda: listings.merge(pages.latest_pages(parsed, "listing"), unique=True),
-        lambda: sheets.merge(pages.extract_station_sheets(parsed), unique=True),
-        lambda: quarantine_pages(parsed, folder),
+        lambda: listings.merge(pages.latest_pages(parsed, "listing")),
+        lambda: sheets.merge(pages.extract_station_sheets(parsed)),
+        lambda: page_quarantine(spark, folder).merge(pages.unreadable_pages(parsed)),
     )
     basins = pages.keys_with_page(parsed, "listing", "basin_code", "new_listing")
     stations = pages.keys_with_page(parsed, "sheet", "station_id", "new_sheet")
@@ -58,7 +59,7 @@ def apply_catalog_pages(batch: DataFrame, folder: str) -> None:
     current = pages.join_station_sheet(affected, sheets.read()).withColumn("withdrawn", F.lit(False))
     listed_before = read_catalog(spark, folder).join(basins, "basin_code", "left_semi").select(*_ENTRY)
     changes = current.join(listed_before, _ENTRY, "full").fillna({"withdrawn": True})
-    _entries_table(spark, folder).merge(changes, unique=True)
+    _entries_table(spark, folder).merge(changes)
 
 
 def stream_catalog(spark: SparkSession, landing: str, folder: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -76,10 +77,11 @@ def apply_grid_pages(batch: DataFrame, folder: str) -> None:
     """Upsert the months on a batch's readable grids and quarantine the unreadable ones."""
     spark = batch.sparkSession
     parsed = materialize(pages.parse_pages(batch, "grid"))
+    months = pages.unpivot_months(pages.readable_pages(parsed, "grid"))
     side_by_side(
         spark,
-        lambda: series_table(spark, folder).merge(pages.unpivot_months(pages.readable_pages(parsed, "grid"))),
-        lambda: quarantine_pages(parsed, folder),
+        lambda: series_table(spark, folder).merge(keep_last(months, READING_KEY, "page_id")),
+        lambda: page_quarantine(spark, folder).merge(pages.unreadable_pages(parsed)),
     )
 
 
@@ -119,7 +121,7 @@ def fetch_health(parsed: DataFrame) -> DataFrame:
 
 
 def _store_health(changed_hours: DataFrame, folder: str) -> None:
-    health_table(changed_hours.sparkSession, folder).merge(changed_hours, unique=True)
+    health_table(changed_hours.sparkSession, folder).merge(changed_hours)
 
 
 def stream_fetch_health(

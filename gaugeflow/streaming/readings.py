@@ -30,7 +30,7 @@ def _update_status(changed_years: DataFrame, folder: str) -> None:
     spark = changed_years.sparkSession
     years = KeyedTable(spark, f"{folder}/years", _YEAR_STATUS, ["station_id", "obs_year", "obs_day"])
     changed = materialize(with_year_summary(changed_years).to(_YEAR_STATUS))
-    years.merge(changed, unique=True)
+    years.merge(changed)
     stations = broadcast_if_small(changed.select("station_id").distinct(), changed.count())
     of_changed_stations = years.read().join(stations, "station_id", "left_semi")
     status = of_changed_stations.groupBy("station_id").agg(
@@ -39,7 +39,7 @@ def _update_status(changed_years: DataFrame, folder: str) -> None:
         F.max_by("last_discharge", "last_valid").alias("last_discharge"),
         F.max("last_fetched_at").alias("last_fetched_at"),
     )
-    status_table(spark, folder).merge(status, unique=True)
+    status_table(spark, folder).merge(status)
 
 
 def stream_station_status(
@@ -66,7 +66,7 @@ def stream_series_files(
     outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     lines = archive.series_lines(files).withColumn("outcome", outcome)
     writer = lines.writeStream.format("parquet").partitionBy("outcome").option("path", f"{folder}/lines")
-    return start(writer, folder, pace)
+    return start(spark, writer, folder, pace)
 
 
 def _read_lines(spark: SparkSession, folder: str, outcome: str) -> DataFrame:
