@@ -112,7 +112,7 @@ def paragraph_texts(markup: Column) -> Column:
 
 
 def decode_entities(text: Column) -> Column:
-    """Replace named and numeric character references, with the decoder that ships with Spark."""
+    """Replace named and numeric entities, with the decoder that ships with Spark."""
     numeric_apostrophes = F.replace(text, F.lit("&apos;"), F.lit("&#39;"))
     decoder = F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4")
     return F.coalesce(F.when(text.contains("&"), F.try_reflect(*decoder, numeric_apostrophes)), text)

@@ -57,10 +57,11 @@ def _split_points(values: np.ndarray, shortest: int, min_t: float) -> list[int]:
         return []
     centred, before = values - values.mean(), np.arange(shortest, n - shortest + 1)
     explained = np.cumsum(centred)[before - 1] ** 2 * n / (before * (n - before))
-    noise = max(centred @ centred - explained.max(), 1e-6) / (n - 2)
+    split = int(before[explained.argmax()])
+    # Noise is taken from year-to-year changes, so that further steps cannot hide this one.
+    noise = max(np.mean(np.delete(np.diff(values), split - 1) ** 2) / 2, 1e-6)
     if explained.max() < min_t**2 * noise:
         return []
-    split = int(before[explained.argmax()])
     later = _split_points(values[split:], shortest, min_t)
     return [*_split_points(values[:split], shortest, min_t), split, *(split + index for index in later)]
 

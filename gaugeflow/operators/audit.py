@@ -70,7 +70,8 @@ def overlapping_basin_files(entries: DataFrame) -> DataFrame:
         .groupBy("basins")
         .agg(F.min("station_id").alias("station_id"), F.count("*").alias("weight"))
     )
-    shared = materialize(members.join(representatives, "station_id").join(members.groupBy("basin_code").count(), "basin_code"))
+    sizes = members.groupBy("basin_code").count()
+    shared = materialize(members.join(representatives, "station_id").join(sizes, "basin_code"))
     one = shared.selectExpr("station_id", "basin_code AS basin_a", "count AS n_a", "weight")
     other = shared.selectExpr("station_id", "basin_code AS basin_b", "count AS n_b")
     all_of_a, all_of_b = F.col("n_shared") == F.col("n_a"), F.col("n_shared") == F.col("n_b")

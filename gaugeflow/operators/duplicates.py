@@ -56,7 +56,9 @@ def _correlate(pairs: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicate_stations(entries: DataFrame, years: DataFrame, radius_m: float = DuplicateRule.radius_m) -> DataFrame:
+def near_duplicate_stations(
+    entries: DataFrame, years: DataFrame, radius_m: float = DuplicateRule.radius_m
+) -> DataFrame:
     """Every pair of stations within `radius_m`, with Pearson's correlation over the months they share."""
     return _correlate(close_pairs(materialize(_close_series(entries, years, radius_m)), radius_m)).drop("district")
 

@@ -52,8 +52,9 @@ def calendar_years(years: DataFrame, calendar: Calendar = DEFAULTS.calendar) ->
     A station has at most one for each year of the calendar, however often it was downloaded. That
     bound is what makes per-station windows and arrays over these rows safe.
     """
-    with_values = years.where(_is_on(calendar) & F.array_max("discharges").isNotNull())
-    return with_values.select("station_id", "obs_year", "discharges")
+    # Unlike a filter, a generator lets Spark move a later choice of stations down to the scan of the log.
+    unless_empty = "explode(if(array_max(discharges) IS NULL, NULL, array(discharges))) AS discharges"
+    return years.where(_is_on(calendar)).selectExpr("station_id", "obs_year", unless_empty)
 
 
 def _date_at(index: Column) -> Column:
@@ -174,7 +175,8 @@ def compare_readings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .when(F.col("discharge").isNull(), "blanked")
         .otherwise("revised")
     )
-    return incoming.join(before.hint("merge"), READING_KEY, "left").select(*READING_KEY, "discharge", change.alias("change"))
+    paired = incoming.join(before.hint("merge"), READING_KEY, "left")
+    return paired.select(*READING_KEY, "discharge", change.alias("change"))
 
 
 def count_changes(merged: DataFrame, compared: DataFrame) -> DataFrame:

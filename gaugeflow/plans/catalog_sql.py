@@ -38,7 +38,8 @@ FROM (SELECT DISTINCT station_id FROM denied_stations) LEFT JOIN gauge_stations
 GROUP BY ALL
 """
 
-_CONTENTS = "contents AS (SELECT basin_code, list_sort(list(DISTINCT station_id)) AS ids FROM gauge_stations GROUP BY 1)"
+_CONTENTS = """
+contents AS (SELECT basin_code, list_sort(list(DISTINCT station_id)) AS ids FROM gauge_stations GROUP BY ALL)"""
 
 IDENTICAL_BASIN_FILES = f"""
 WITH {_CONTENTS}

@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if all_stars:
             leaves = edges.selectExpr("high AS node", "low AS component")
             return leaves.union(edges.select("low", "low").distinct())
-        edges = materialize_as_table(_contract(edges, max_degree > rows_per_task(edges.sparkSession)))
+        edges = materialize_as_table(_pull_together(edges, max_degree > rows_per_task(edges.sparkSession)))
 
 
 def _stars_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,7 +53,7 @@ def _shape(edges: DataFrame) -> tuple[bool, int]:
     return unsettled == 0, max_degree or 0
 
 
-def _contract(edges: DataFrame, has_hubs: bool) -> DataFrame:
+def _pull_together(edges: DataFrame, has_hubs: bool) -> DataFrame:
     def with_smallest_neighbour(of_edges: DataFrame, end: str) -> DataFrame:
         smallest = of_edges.groupBy("high").agg(F.min("low")).toDF(end, "smallest")
         hubs = HotKeys.of(of_edges, [end]) if has_hubs else HotKeys([end])

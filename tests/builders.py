@@ -71,7 +71,8 @@ def river_flows(n_stations: int, n_years: int, seed: int = 0) -> np.ndarray:
     random, n_months = np.random.default_rng(seed), 12 * n_years
     weather = np.convolve(random.normal(0, 0.25, n_months), 0.7 ** np.arange(24))[:n_months]
     season = 0.8 * np.cos(2 * np.pi * np.arange(n_months) / 12)
-    return np.exp(random.uniform(2, 4, (n_stations, 1)) + season + weather + random.normal(0, 0.12, (n_stations, n_months)))
+    size, noise = random.uniform(2, 4, (n_stations, 1)), random.normal(0, 0.12, (n_stations, n_months))
+    return np.exp(size + season + weather + noise)
 
 
 def ring(poly_id: int, corners, piece_no: int = 0, ring_no: int = 0, codes=(6, 19)) -> list[dict]:
@@ -90,12 +91,14 @@ def page(kind: str, page_key: str | None, html: str | None, page_id: int | None
 
 def document(content: str) -> str:
     footer = '<div id="foot"><p>a<br>b<br>c</p><table><tr><th>end</th></tr></table></div>'
-    return f'<html><body><div><div id="menu">m</div><div class="c" id="content">{content}</div>{footer}</div></body></html>'
+    body = f'<div><div id="menu">m</div><div class="c" id="content">{content}</div>{footer}</div>'
+    return f"<html><body>{body}</body></html>"
 
 
 def search_html(**basins: str) -> str:
     options = "".join(f'<option value="{code}">{name}</option>' for code, name in basins.items())
-    return document(f'<form><select name="bassin_hydrographique"><option value="">All</option>{options}</select></form>')
+    select = f'<select name="bassin_hydrographique"><option value="">All</option>{options}</select>'
+    return document(f"<form>{select}</form>")
 
 
 def listing_html(*stations: str | tuple[str, str, str]) -> str:

@@ -20,7 +20,9 @@ FILES = {
     "META/BASSIN_B.csv": f'{HEADER}\nS1;;{REST}\nS1;5" pipe;{REST}\nS3;x;{REST}"cut',
     "META/BASSIN_C.csv": "",
     "META/BASSIN_D.csv.tmp": f"{HEADER}\nS9;x;{REST}\n",
-    "OUTPUT/S1.csv": ";0\r\n15/02/1990;2\r\n15/01/1990;1\r\n\r\n15/02/1990;\r\n31/02/1990;3\r\n15/03/1990;4;x\r\n01/04/1700;-5",
+    "OUTPUT/S1.csv": (
+        ";0\r\n15/02/1990;2\r\n15/01/1990;1\r\n\r\n15/02/1990;\r\n31/02/1990;3\r\n15/03/1990;4;x\r\n01/04/1700;-5"
+    ),
     "OUTPUT/S2.csv": ";0\n",
     "OUTPUT/S3.csv": ";0\n15/01/1990;12,4\n",
     "OUTPUT/S4.csv": ";0\n1990-01-15;1\n",

@@ -25,7 +25,8 @@ def test_the_catalog_job_builds_only_unfinished_basins_and_a_restart_writes_noth
         ("Alps", 1, "Le Ru à Évry", None, "disponible"),
     ]
     assert [(out / f"META/BASSIN_{code}.csv").read_text().count("\n") for code in "BC"] == [1, 0]
-    assert tuples(crawl.page_quarantine(spark, str(out)).read(), "page_key", "html", "reason") == [("D", "<html>", "cut")]
+    quarantined = crawl.page_quarantine(spark, str(out)).read()
+    assert tuples(quarantined, "page_key", "html", "reason") == [("D", "<html>", "cut")]
     before = files_in(out)
     assert crawl.build_catalog(spark, source, str(out)) == 0
     assert files_in(out) == before

@@ -32,9 +32,10 @@ def lookups(tmp_path_factory) -> dict[str, str]:
         variable("hydrographs", "float32", ["time", "stations"], units="m3 s-1"),
         variable("crs.name", "char", []),
     ]
+    denials = [{"station_id": "DENIED"}, {"station_id": "kept"}]
     positioned = [{**row, "var_pos": position} for position, row in enumerate(template)]
     return {
-        "denied_path": store(folder / "denied", schemas.DENIED_STATIONS, [{"station_id": s} for s in ("DENIED", "kept")]),
+        "denied_path": store(folder / "denied", schemas.DENIED_STATIONS, denials),
         "regions_path": store(folder / "regions", schemas.REGION_VERTICES, rectangle(0, 0, 40, 4, 50)),
         "template_path": store(folder / "template", schemas.TEMPLATE_VARIABLES, positioned[::-1]),
     }
@@ -171,7 +172,8 @@ def test_a_full_run_resumes_after_a_stop_in_any_stage(spark, lookups, tmp_path,
     release = run("build_catalog", "build_discharge")
     stations = dataset.read_station_overview(release)
     assert tuples(stations, "station_id", "number", "discharge_sum") == [("WHOLE", 6199998, 1.1 + 2.2)]
-    assert tuples(release.read("excluded"), "station_id", "reason") == [("NO GRID", "no_data"), ("NO SHEET", "small_area")]
+    reasons = dict(tuples(release.read("excluded"), "station_id", "reason"))
+    assert reasons == {"NO GRID": "no_data", "NO SHEET": "small_area"}
     before = files_in(out)
     assert run("build_catalog", "build_discharge", "publish_from_archive").number == 1
     assert files_in(out) == before

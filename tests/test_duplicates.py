@@ -8,7 +8,7 @@ FLOW = [float(n % 7) for n in range(30)]
 
 
 def test_pairs_stay_without_shared_months_and_flat_series_have_no_correlation(spark):
-    entries = table(spark, GAUGE_STATIONS, [entry(code) for code in "ABCD"] + [entry("A", "Z", x=0.0), entry("E", x=None)])
+    entries = table(spark, GAUGE_STATIONS, [*map(entry, "ABCD"), entry("A", "Z", x=0.0), entry("E", x=None)])
     years = year_rows(spark, {"A": FLOW, "B": [None, *(-2 * value for value in FLOW[1:5])], "C": [0.1] * 9, "E": FLOW})
     assert tuples(duplicates.near_duplicate_stations(entries, years).where("station_a = 'A'")) == [
         ("A", "B", 0, 30, 4, 4, pytest.approx(-1)),

@@ -18,7 +18,8 @@ def test_active_stations_are_counted_within_five_percent(spark, data_dir):
 def test_basin_quantiles_are_within_one_percent_in_rank(spark, data_dir):
     exact = run_sql(data_dir, hydrology_sql.BASIN_SPECIFIC_DISCHARGES).to_pandas().set_index("basin_code").numbers
     estimated = tuples(hydrology.approx_basin_quantiles(spark, data_dir))
-    assert [row[:3] for row in estimated] == sorted((b, pct, len(exact[b])) for b in exact.index for pct in (10, 50, 90))
+    counts = sorted((basin, pct, len(numbers)) for basin, numbers in exact.items() for pct in (10, 50, 90))
+    assert [row[:3] for row in estimated] == counts
     for basin, pct, _, estimate in estimated:
         assert 100 * np.mean(exact[basin] <= estimate) >= pct - 1
         assert 100 * np.mean(exact[basin] < estimate) <= pct + 1

@@ -23,7 +23,8 @@ def test_upserts_resume_after_a_stop_and_pick_up_late_rows(spark, tmp_path, monk
     out, merge = str(tmp_path / "out"), KeyedTable.merge
 
     def upsert() -> int:
-        return readings.upsert_readings(spark, store(tmp_path / f"log{len(log)}", GAUGE_READINGS, log), out, batch_days=1)
+        source = store(tmp_path / f"log{len(log)}", GAUGE_READINGS, log)
+        return readings.upsert_readings(spark, source, out, batch_days=1)
 
     def stored() -> list[tuple]:
         return tuples(readings.current_readings_table(spark, out).read(), "obs_date", "discharge", "reading_id")
@@ -58,9 +59,11 @@ def test_merging_the_same_grids_again_leaves_the_series_alone(spark, tmp_path):
     log = store(tmp_path / "log", GAUGE_READINGS, series("S", [1.0, 2.0, 3.0, None, 5.0]))
     pages = [page("grid", "S", grid_html((1990, [1, "-", 4, "-"]), (1991, [7]))), page("grid", "S", "")]
     source, out = store(tmp_path / "pages", PORTAL_PAGES, pages), tmp_path / "out"
-    assert tuples(readings.merge_crawled_series(spark, source, str(out), log).read("report")) == [("S", 1, 1, 2, 1, 1, 17)]
+    report = readings.merge_crawled_series(spark, source, str(out), log).read("report")
+    assert tuples(report) == [("S", 1, 1, 2, 1, 1, 17)]
     before = files_in(out / "series")
-    assert tuples(readings.merge_crawled_series(spark, source, str(out), log).read("report")) == [("S", 0, 1, 5, 0, 0, 17)]
+    report = readings.merge_crawled_series(spark, source, str(out), log).read("report")
+    assert tuples(report) == [("S", 0, 1, 5, 0, 0, 17)]
     assert files_in(out / "series") == before
     assert tuples(page_quarantine(spark, str(out)).read(), "reason") == [("empty",)]
 
@@ -81,7 +84,8 @@ def test_a_refresh_replaces_only_crawled_basins_and_repeating_it_publishes_nothi
 
 def test_losing_duplicates_join_the_deny_list_once(spark, tmp_path):
     flows = [float(n % 5) for n in range(20)]
-    stations = store(tmp_path / "stations", GAUGE_STATIONS, [entry("A"), entry("B", x=600100.0), entry("C", x=600200.0)])
+    entries = [entry("A"), entry("B", x=600100.0), entry("C", x=600200.0)]
+    stations = store(tmp_path / "stations", GAUGE_STATIONS, entries)
     log = store(tmp_path / "log", GAUGE_READINGS, series("A", flows[:15]) + series("B", flows) + series("C", flows))
     by_hand = [{"station_id": "C", "reason": "weir removed"}, {"station_id": "C"}, {"station_id": " x"}]
     denied = store(tmp_path / "denied", DENIED_STATIONS, by_hand)

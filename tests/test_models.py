@@ -100,7 +100,7 @@ def test_regimes_are_tight_converged_and_the_same_for_shuffled_input(spark, data
 
 
 def test_four_distinct_profiles_give_four_regimes_however_unevenly_they_occur(spark):
-    shapes = {f"peak {peak} copy {n}": peak for peak, copies in {0: 40, 3: 1, 6: 1, 9: 1}.items() for n in range(copies)}
+    shapes = {f"S{n}": peak for n, peak in enumerate([0] * 40 + [3, 6, 9])}
     flows = {name: [9.0 if offset % 12 == peak else 1.0 for offset in range(60)] for name, peak in shapes.items()}
     result = regimes.cluster_flow_regimes(year_rows(spark, flows | {"dry": [0.0] * 60, "short": [1.0] * 59}))
     assert dict(tuples(result, "station_id", "cluster_id")) == {name: peak // 3 for name, peak in shapes.items()}
@@ -125,7 +125,8 @@ def test_series_that_never_vary_have_no_modes_and_one_series_has_one(spark):
 
 def test_catchments_at_one_altitude_do_not_determine_the_ungauged_model(spark):
     entries = table(spark, GAUGE_STATIONS, [entry(f"S{n}", area=10.0**n, altitude=0.1) for n in range(4)])
-    model, estimates = ungauged.estimate_ungauged_flow(entries, year_rows(spark, {f"S{n}": [n + 1.0] * 60 for n in range(3)}))
+    years = year_rows(spark, {f"S{n}": [n + 1.0] * 60 for n in range(3)})
+    model, estimates = ungauged.estimate_ungauged_flow(entries, years)
     assert not model.is_unique
     assert tuples(estimates, "in_training", "estimated_median") == [(False, None)] + [(True, None)] * 3
 

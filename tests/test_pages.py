@@ -40,10 +40,9 @@ def test_each_unreadable_page_gets_the_first_reason_that_applies(spark):
 
 
 def test_a_basin_keeps_its_latest_label_even_if_it_is_no_longer_offered(spark):
-    later = search_html(A="first").replace(
-        "</select>", '<option data-value="X" title="a > b" value="A"> <i>last</i> &amp;</option><option>no</option></select>'
-    )
-    parsed = parse(spark, [page("search", None, search_html(A="old", B="gone"), 1), page("search", None, later, 2)], "search")
+    more = '<option data-value="X" title="a > b" value="A"> <i>last</i> &amp;</option><option>no</option>'
+    earlier, later = search_html(A="old", B="gone"), search_html(A="first").replace("</select>", f"{more}</select>")
+    parsed = parse(spark, [page("search", None, earlier, 1), page("search", None, later, 2)], "search")
     assert tuples(pages.extract_basins(parsed)) == [("A", " <i>last</i> &amp;", 2), ("B", "gone", 1)]
 
 
@@ -63,7 +62,8 @@ def test_a_repeated_station_keeps_its_first_place_and_its_last_text(spark):
 
 
 def test_sheets_are_decoded_and_never_filled_from_older_pages(spark):
-    nested = sheet_html().replace("<p><b>Code", "<div><p>deep</p></div><ul><li><p>listed</p></li></ul><p><b><b>x</b>Code")
+    not_children = "<div><p>deep</p></div><ul><li><p>listed</p></li></ul>"
+    nested = sheet_html().replace("<p><b>Code", f"{not_children}<p><b><b>x</b>Code")
     fetches = [
         page("sheet", "S1", sheet_html()),
         page("sheet", "S1", sheet_html("&#54;1", "n/a", "L&#039;&Eacute;a&apos;u &amp;lt; : \n", "m", "2.5 km&sup2;")),
@@ -78,7 +78,8 @@ def test_sheets_are_decoded_and_never_filled_from_older_pages(spark):
 
 
 def test_a_later_row_replaces_only_the_months_that_it_shows(spark):
-    parsed = parse(spark, [page("grid", "S", grid_html((1990, [1, 2, "-3.5"]), (1989, ["1,5"]), (1990, [7, "-"])))], "grid")
+    html = grid_html((1990, [1, 2, "-3.5"]), (1989, ["1,5"]), (1990, [7, "-"]))
+    parsed = parse(spark, [page("grid", "S", html)], "grid")
     assert tuples(pages.unpivot_months(pages.latest_pages(parsed, "grid")), "obs_date", "discharge") == [
         (date(1989, 1, 15), None),
         (date(1990, 1, 15), 7),

@@ -34,8 +34,8 @@ def test_borders_holes_overlaps_and_ties(spark):
     }
     entries = table(spark, GAUGE_STATIONS, [entry(name, lon=case[0], lat=case[1]) for name, case in cases.items()])
     located = regions.assign_region(entries, regions.prepare_regions(table(spark, REGION_VERTICES, vertices)))
-    found = {name: tuple(match) for name, *match in tuples(located, "station_id", "match_kind", "poly_id", "distance_deg")}
-    assert found == {name: case[2:] for name, case in cases.items()}
+    expected = sorted((name, *case[2:]) for name, case in cases.items())
+    assert tuples(located, "station_id", "match_kind", "poly_id", "distance_deg") == expected
 
 
 @pytest.mark.parametrize("name", ["stations_in_polygons", "nearest_polygon"])

@@ -18,7 +18,8 @@ def test_gauges_are_linked_along_rivers_and_at_confluences_and_their_water_is_ba
         gauge("NO AREA", "La Sèvre", None, 10, 300),
     ]
     flows = {"SOURCE": [1.0] * 5, "MISPLACED": [2.0] * 24, "TRIBUTARY": [3.0] * 12, "MIDDLE": [6.0] * 24}
-    network = infer_river_network(table(spark, GAUGE_STATIONS, entries), year_rows(spark, flows | {"MOUTH": [4.0] * 24}))
+    flows["MOUTH"] = [4.0] * 24
+    network = infer_river_network(table(spark, GAUGE_STATIONS, entries), year_rows(spark, flows))
     columns = "station_id", "downstream_id", "link_kind", "outlet_id", "n_upstream", "mean_inflow", "balance"
     assert tuples(network, *columns) == [
         ("MIDDLE", "MOUTH", "same_river", "MOUTH", 3, 5, "consistent"),
