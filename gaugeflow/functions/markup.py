@@ -1,8 +1,8 @@
 """Picking elements out of portal pages.
 
 The portal writes lower-case tags with double-quoted attributes, leaves `br` and `input` unclosed and
-never nests tables. That is not XML, so Spark's `xpath` cannot read it. Every repetition in these
-patterns is possessive: matching never backtracks and needs no stack, however long the page.
+never nests tables. That is not XML, so Spark's `xpath` cannot read it. These patterns never backtrack
+into a repetition, so matching needs no stack, however long the page.
 """
 
 from pyspark.sql import Column
@@ -32,13 +32,21 @@ def _attribute(name: str, value: str) -> str:
     return rf'(?:\s++(?!{name}=)[^\s=>]++(?:="[^"]*+")?+)*+\s++{name}="{value}"'
 
 
-def _inside_div() -> str:
-    inside = _up_to("div")
+def _inside_div(stop_at: str = "div") -> str:
+    """Markup up to the end of the current `div`, or up to another tag of `stop_at`, past nested `div`s."""
+    inside = _up_to(stop_at)
     for _ in range(_MAX_NESTING):
-        inside = rf"(?:[^<]++|<(?!/?div{_NAME_END})|{_start('div')}{inside}</div>)*+"
+        inside = rf"(?:[^<]++|<(?!/?(?:{stop_at}){_NAME_END})|{_start('div')}{inside}</div>)*+"
     return inside
 
 
+def _into_div(div_id: str, path: tuple[int, ...]) -> str:
+    """From the `div` with this id to the inside of a descendant. Each step picks a child `div`, from 0."""
+    opening = _up_to("div") + _start("div") + _REST_OF_TAG
+    steps = (f"(?:{opening}{_inside_div()}</div>){{{n}}}{opening}" if n else opening for n in path)
+    return f"<div{_attribute('id', div_id)}{_REST_OF_TAG}{''.join(steps)}"
+
+
 def _any_element() -> str:
     element = _VOID_TAG
     for _ in range(_MAX_NESTING):
@@ -52,13 +60,15 @@ def _first(markup: Column, pattern: str) -> Column:
 
 
 def div_by_id(markup: Column, div_id: str, *path: int) -> Column:
-    """The inside of the `div` with this id, or of the `div` reached by `path`.
+    """The inside of the `div` with this id, or of the one that a `path` of child numbers leads to."""
+    return _first(markup, rf"{_into_div(div_id, path)}({_inside_div()})(?:</div>|\z)")
+
 
-    Each step of the path picks a child `div`, counted from 0.
-    """
-    inside, opening = _inside_div(), _up_to("div") + _start("div") + _REST_OF_TAG
-    steps = "".join(f"(?:{opening}{inside}</div>){{{n}}}{opening}" if n else opening for n in path)
-    return _first(markup, rf"<div{_attribute('id', div_id)}{_REST_OF_TAG}{steps}({inside})(?:</div>|\z)")
+def table_in_div(markup: Column, div_id: str, *path: int) -> Column:
+    """The inside of the first table in `div_by_id`. Only the way there is matched tag by tag."""
+    before_table = f"(?:{_inside_div('div|table')}(?:{_start('div')}|(?=<table)))++"
+    rest = _first(markup, f"{_into_div(div_id, path)}{before_table}{_start('table')}((?s:.*))")
+    return F.substring_index(rest, "</table>", 1)
 
 
 def select_by_name(markup: Column, name: str) -> Column:
@@ -104,11 +114,12 @@ def strip_tags(markup: Column) -> Column:
 def paragraph_texts(markup: Column) -> Column:
     """The text nodes that lie directly inside the top-level `p` elements of the markup."""
     element = _any_element()
-    children = F.regexp_extract_all(markup, F.lit(element), 0)
-    paragraphs = F.filter(children, lambda child: child.rlike(r"\A" + _start("p")))
-    insides = F.transform(paragraphs, lambda child: F.regexp_replace(child, rf"\A<p{_REST_OF_TAG}|</p>\z", ""))
-    texts = F.flatten(F.transform(insides, lambda inside: F.split(inside, element)))
-    return F.array_remove(texts, "")
+
+    def outermost(within: Column, wanted: str) -> Column:
+        return F.array_remove(F.regexp_extract_all(within, F.lit(f"{wanted}|{element}|<[^>]*+>"), 1), "")
+
+    paragraphs = outermost(markup, f"{_start('p')}{_REST_OF_TAG}({_up_to('p')})")
+    return F.flatten(F.transform(paragraphs, lambda paragraph: outermost(paragraph, "([^<]++)")))
 
 
 def decode_entities(text: Column) -> Column:

@@ -63,7 +63,7 @@ def build_catalog(spark: SparkSession, pages_path: str, folder: str) -> int:
 def read_labelled_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The entries that `build_catalog` wrote, with the label of their basin."""
     labels = _basin_labels(spark, folder).read()
-    entries = join_basin_name(archive.scan_station_catalog(spark, folder), labels)
+    entries = join_basin_name(materialize(archive.scan_station_catalog(spark, folder)), labels)
     return entries.select(*GAUGE_STATIONS.names[:3], "basin_name", *GAUGE_STATIONS.names[3:])
 
 

@@ -25,6 +25,7 @@ from gaugeflow.operators.catalog import fill_sentinels, project_station
 from gaugeflow.operators.readings import calendar_years, current_years, station_record_summary
 from gaugeflow.operators.regions import RegionLayer, assign_region, prepare_regions
 from gaugeflow.relational.rows import small_table
+from gaugeflow.relational.skew import lookup_join
 from gaugeflow.schemas import ENTRY_KEY, GAUGE_READINGS, GAUGE_STATIONS
 from gaugeflow.sources import archive
 from gaugeflow.sources.releases import Release, find_release, open_release, publish, publishing
@@ -114,7 +115,8 @@ def _station_table(
     kept: DataFrame, layer: RegionLayer, config: DatasetConfig, published: DataFrame | None
 ) -> DataFrame:
     if published is not None:
-        kept = kept.join(published, [*ENTRY_KEY, "station_id"], "left_anti")
+        # Not by row_pos, which shifts when a basin is crawled again.
+        kept = kept.join(published, ["basin_code", "station_id"], "left_anti")
     located = assign_region(kept, layer)
     numbered = project_station(numbering.number_stations(materialize(located), published), config)
     stations = numbered.select(*STATION_COLUMNS, *ENTRY_KEY, "region_code", "first_release")
@@ -139,7 +141,7 @@ def write_dataset(
     kept = screening.kept_entries(classified).withColumn("first_release", F.lit(release.number))
     if published is not None:
         last_updates = records.select("station_id", "last_update")
-        published = published.drop("last_update").join(last_updates, "station_id", "left")
+        published = lookup_join(published.drop("last_update"), last_updates, ["station_id"], "left")
 
     def write_station_axis() -> None:
         stations = release.write("stations", _station_table(kept, lookups.layer, config, published))

@@ -1,12 +1,14 @@
-"""Audits of the catalog: repeated station codes, copied basin files and series without an entry."""
+"""Audits of the catalog: repeated station codes, copied basin files, and sources that disagree."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.execution import materialize
+from gaugeflow.operators.catalog import with_finite_numbers
 from gaugeflow.relational.ordering import cut_into_slices, with_overall_position
-from gaugeflow.relational.rows import set_fingerprint
+from gaugeflow.relational.rows import set_fingerprint, union_all
 from gaugeflow.relational.skew import lookup_join, pair_join
+from gaugeflow.schemas import CATALOG_RECORD, DISCHARGE
 
 
 def _basin_codes() -> Column:
@@ -36,12 +38,22 @@ def duplicate_keys(entries: DataFrame) -> DataFrame:
 
 def locate_stations(wanted: DataFrame, entries: DataFrame) -> DataFrame:
     """For each distinct wanted station_id, its number of entries and the basins that hold them."""
-    found = wanted.select("station_id").distinct().join(key_multiplicity(entries), "station_id", "left")
+    codes = wanted.select("station_id").distinct()
+    found = codes.join(key_multiplicity(lookup_join(entries, codes, ["station_id"], "left_semi")), "station_id", "left")
     return found.selectExpr(
         "station_id", "coalesce(occurrences, 0) AS n_entries", "coalesce(basin_codes, array()) AS basin_codes"
     )
 
 
+def conflicting_entries(entries: DataFrame) -> DataFrame:
+    """The stations whose entries disagree, with the `conflicting_fields`. A missing value differs from any."""
+    fields = CATALOG_RECORD.names[1:]
+    names_if_differing = ", ".join(f"if(min(struct({f})) != max(struct({f})), '{f}', NULL)" for f in fields)
+    stations = with_finite_numbers(entries).groupBy("station_id")
+    conflicts = F.expr(f"array_compact(array({names_if_differing}))").alias("conflicting_fields")
+    return stations.agg(F.count("*").alias("n_entries"), conflicts).where("size(conflicting_fields) > 0")
+
+
 def _memberships(entries: DataFrame) -> DataFrame:
     return entries.select("basin_code", "station_id").distinct()
 
@@ -98,3 +110,24 @@ def reconcile_catalog_and_series(entries: DataFrame, records: DataFrame) -> Data
     )
     both = listed.join(records.select("station_id", "n_dates", "n_valid"), "station_id", "full")
     return both.fillna(0).withColumn("status", status)
+
+
+def reconcile_series_sources(**sources: DataFrame) -> DataFrame:
+    """Compare copies of the readings that each have one row per station and date.
+
+    Per station: the dates in each source, those that several have, and those on which they disagree.
+    A missing value disagrees with any other value, but a date that a source lacks with none.
+    """
+    rows = union_all(*(table.select(*DISCHARGE.names, F.lit(name).alias("source")) for name, table in sources.items()))
+    counts = [f"n_in_{name}" for name in sources]
+    dates = rows.groupBy("station_id", "obs_date").agg(
+        *(F.count_if(F.col("source") == name).alias(count) for name, count in zip(sources, counts)),
+        F.expr("count(*) > 1 AS is_compared"),
+        F.expr("min(discharge) < max(discharge) OR count(discharge) BETWEEN 1 AND count(*) - 1 AS is_conflict"),
+    )
+    return dates.groupBy("station_id").agg(
+        *(F.sum(count).alias(count) for count in counts),
+        F.count_if("is_compared").alias("n_compared"),
+        F.count_if("is_conflict").alias("n_conflicts"),
+        F.min(F.when(F.col("is_conflict"), F.col("obs_date"))).alias("first_conflict"),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugeflow.config import DEFAULTS, NUMBER_FILL, TEXT_FILL, DatasetConfig
 from gaugeflow.functions.numbers import finite
 from gaugeflow.functions.text import dataset_label, extract_locality, fixed_width, null_if_empty
+from gaugeflow.relational.rows import union_all
 from gaugeflow.relational.skew import lookup_join
 from gaugeflow.schemas import ENTRY_KEY
 
@@ -31,7 +32,13 @@ def station_positions(entries: DataFrame) -> DataFrame:
 
 def join_basin_name(entries: DataFrame, basins: DataFrame) -> DataFrame:
     """Add the label of each entry's basin, null if it has none."""
-    return entries.join(basins.select("basin_code", "basin_name"), "basin_code", "left")
+    return lookup_join(entries, basins.select("basin_code", "basin_name"), ["basin_code"], "left")
+
+
+def union_catalogs(**catalogs: DataFrame) -> DataFrame:
+    """Stack catalogs, keeping duplicates, with the name of each as `source`."""
+    named = (entries.select(F.lit(source).alias("source"), "*") for source, entries in catalogs.items())
+    return with_finite_numbers(union_all(*named))
 
 
 def normalize_station_names(entries: DataFrame) -> DataFrame:

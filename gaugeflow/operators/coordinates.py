@@ -7,14 +7,19 @@ from gaugeflow.config import DEFAULTS, Bounds
 from gaugeflow.functions.geometry import distance, is_outside
 from gaugeflow.functions.numbers import is_finite
 from gaugeflow.functions.projection import LAMBERT_93, with_lon_lat
+from gaugeflow.operators.catalog import with_finite_numbers
 from gaugeflow.operators.screening import is_out_of_bounds
 from gaugeflow.relational.ordering import exact_median
 from gaugeflow.relational.skew import HotKeys
 from gaugeflow.schemas import ENTRY_KEY
 
-# The part of the Lambert-93 plane, in metres, that holds France.
-_LAMBERT_93_X = (0, 1_300_000)
-_LAMBERT_93_Y = (6_000_000, 7_200_000)
+# The ranges of x and y, in metres, that hold France in each grid.
+_FRANCE_IN_LAMBERT_II = (0, 1_300_000), (1_600_000, 2_800_000)
+_FRANCE_IN_LAMBERT_93 = (0, 1_300_000), (6_000_000, 7_200_000)
+
+
+def _lies_in(ranges: tuple[tuple[int, int], ...], x: str = "x", y: str = "y") -> Column:
+    return F.col(x).between(*ranges[0]) & F.col(y).between(*ranges[1])
 
 
 def _coordinates(entries: DataFrame) -> DataFrame:
@@ -81,6 +86,25 @@ def suggest_coordinate_fixes(entries: DataFrame, bounds: Bounds = DEFAULTS.bound
 
 def relocate_other_projection(entries: DataFrame) -> DataFrame:
     """Where entries lie whose x and y only make sense as Lambert-93 metres."""
-    in_other_grid = entries.where(F.col("x").between(*_LAMBERT_93_X) & F.col("y").between(*_LAMBERT_93_Y))
-    positions = in_other_grid.select(*ENTRY_KEY, "station_id", "x", "y")
+    positions = entries.where(_lies_in(_FRANCE_IN_LAMBERT_93)).select(*ENTRY_KEY, "station_id", "x", "y")
     return with_lon_lat(positions, LAMBERT_93, target=("new_lon", "new_lat"))
+
+
+def diagnose_positions(entries: DataFrame, tolerance_deg: float = 1e-3, bounds: Bounds = DEFAULTS.bounds) -> DataFrame:
+    """The entries whose grid position and degrees do not tell the same plausible place, and the `fault`.
+
+    The bounds are generous, so an entry often `passes_screening` anyway and gets a wrong region.
+    """
+    positions = with_finite_numbers(entries.select(*ENTRY_KEY, "station_id", "x", "y", "lon", "lat"))
+    from_grid = ("grid_lon", "grid_lat")
+    fault = (
+        F.when(F.col("x").isNull() | F.col("y").isNull(), "x_y_missing")
+        .when(_lies_in(_FRANCE_IN_LAMBERT_93), "other_grid")
+        .when(_lies_in(_FRANCE_IN_LAMBERT_II, "y", "x"), "x_y_swapped")
+        .when(~_lies_in(_FRANCE_IN_LAMBERT_II), "off_grid")
+        .when(F.col("lon").isNull() | F.col("lat").isNull(), "lon_lat_missing")
+        .when(distance(("lat", "lon"), from_grid) <= tolerance_deg, "lon_lat_swapped")
+        .when(distance(("lon", "lat"), from_grid) > tolerance_deg, "lon_lat_elsewhere")
+    )
+    verdict = {"fault": fault, "passes_screening": ~is_out_of_bounds(bounds)}
+    return with_lon_lat(positions, target=from_grid).withColumns(verdict).where("fault IS NOT NULL").drop(*from_grid)

@@ -1,9 +1,10 @@
 """Spatial joins between catalog entries and the polygons of the hydrological region layer.
 
-Positions are planar points in degrees. Outlines are cut into *arcs* of a few edges, every step is an
-equi-join on grid cells or arcs, and a point only meets the arcs near it. The points are partitioned
-once, by entry and not by place, so a crowded spot makes no hot partition. While the layer is small
-enough to broadcast, which is checked, they are not shuffled again; a larger one is joined by shuffles.
+Positions are planar points, `lon` and `lat`, in degrees. Outlines are cut into *arcs* of a few edges,
+every step is an equi-join on grid cells or arcs, and a position only meets the arcs near it. Each
+distinct position is worked out once, and positions are partitioned by hash and not by place, so a
+crowded area makes no hot partition. While the layer is small enough to broadcast, which is checked,
+a search does not shuffle them again; a larger layer is joined by shuffles.
 """
 
 import math
@@ -19,8 +20,7 @@ from gaugeflow.functions import geometry
 from gaugeflow.functions.codes import region_code
 from gaugeflow.functions.geometry import Point
 from gaugeflow.functions.numbers import is_finite
-from gaugeflow.relational.skew import broadcast_if_small
-from gaugeflow.schemas import ENTRY_KEY
+from gaugeflow.relational.skew import broadcast_if_small, lookup_join
 
 # Polygons whose distances differ by no more than this many degrees are equally near.
 _TIE = 1e-9
@@ -37,7 +37,6 @@ _ARC = [*_RING, "arc_no"]
 _POSITION, _LANDMARK = ("lon", "lat"), ("mark_lon", "mark_lat")
 _SOUTH_WEST, _NORTH_EAST = ("min_lon", "min_lat"), ("max_lon", "max_lat")
 _EDGE = ("x1", "y1"), ("x2", "y2")
-_POINT = [*ENTRY_KEY, *_POSITION]
 
 
 @dataclass(frozen=True)
@@ -72,7 +71,7 @@ class RegionLayer:
     def edges_of(self, with_arcs: DataFrame) -> DataFrame:
         """Repeat points that were joined to arcs for each edge of the arc."""
         edges = self.lookup(self.arcs.select(*_ARC, "edges"))
-        return with_arcs.join(edges, _ARC).selectExpr(*_POINT, "poly_id", "inline(edges)")
+        return with_arcs.join(edges, _ARC).selectExpr(*_POSITION, "poly_id", "inline(edges)")
 
 
 def prepare_regions(vertices: DataFrame) -> RegionLayer:
@@ -142,31 +141,36 @@ def _boxes_within(points: DataFrame, index: DataFrame, reach: str) -> DataFrame:
     return matches.where(gap <= F.expr(reach))
 
 
-def _points(entries: DataFrame) -> DataFrame:
-    return spread(entries.where(is_finite("lon") & is_finite("lat")).select(*_POINT), *ENTRY_KEY)
+def _positions(entries: DataFrame) -> DataFrame:
+    return entries.where(is_finite("lon") & is_finite("lat")).select(*_POSITION).distinct()
 
 
-def join_point_in_polygon(entries: DataFrame, layer: RegionLayer) -> DataFrame:
-    """(basin_code, row_pos, poly_id) for every polygon that contains an entry. Holes and borders do not.
+def _attach(entries: DataFrame, by_position: DataFrame, how: str = "inner") -> DataFrame:
+    found = [name for name in by_position.columns if name not in _POSITION]
+    return lookup_join(entries, by_position, list(_POSITION), how).select(*entries.columns, *found)
+
+
+def _containing(positions: DataFrame, layer: RegionLayer) -> DataFrame:
+    """The `poly_id` of every polygon that contains each position.
 
     A point is inside if the ray eastward from it crosses an odd number of edges. So an arc concerns
     only the points in its shadow, the strip from the arc back to the western end of its ring.
     """
     shadows = _index_boxes(layer.arcs.selectExpr(*_ARC, "ring_min_lon AS min_lon", "min_lat", *_NORTH_EAST))
     return (
-        layer.edges_of(_boxes_within(_points(entries), layer.lookup(shadows), "0"))
-        .groupBy(*ENTRY_KEY, "poly_id")
+        layer.edges_of(_boxes_within(spread(positions, *_POSITION), layer.lookup(shadows), "0"))
+        .groupBy(*_POSITION, "poly_id")
         .agg(
             F.count_if(geometry.ray_crosses(_POSITION, *_EDGE)).alias("crossings"),
             F.bool_or(geometry.is_on_segment(_POSITION, *_EDGE)).alias("on_border"),
         )
         .where("crossings % 2 = 1 AND NOT on_border")
-        .select(*ENTRY_KEY, "poly_id")
+        .select(*_POSITION, "poly_id")
     )
 
 
-def join_nearest_polygon(entries: DataFrame, layer: RegionLayer) -> DataFrame:
-    """(basin_code, row_pos, poly_id, distance_deg) of each entry's nearest exterior ring, however far.
+def _nearest(positions: DataFrame, layer: RegionLayer) -> DataFrame:
+    """The `poly_id` of the exterior ring that is nearest to each position, and its `distance_deg`.
 
     Any vertex bounds that distance from above. One vertex from each of the point's cells gives a first
     bound, one from each arc within it a tight one, and only the arcs within that are measured.
@@ -178,29 +182,39 @@ def join_nearest_polygon(entries: DataFrame, layer: RegionLayer) -> DataFrame:
     reach = (F.min(geometry.distance(_POSITION, _LANDMARK)) * (1 + _TIE) + 2 * _TIE).alias("reach")
 
     def arcs_in_reach(with_landmarks: DataFrame) -> DataFrame:
-        return _boxes_within(with_landmarks.groupBy(*_POINT).agg(reach), layer.lookup(outlines), "reach")
+        return _boxes_within(with_landmarks.groupBy(*_POSITION).agg(reach), layer.lookup(outlines), "reach")
 
-    rough = _in_cells(_points(entries), _POSITION, _POSITION).join(layer.lookup(landmarks), _CELL)
+    rough = _in_cells(spread(positions, *_POSITION), _POSITION, _POSITION).join(layer.lookup(landmarks), _CELL)
     return (
         layer.edges_of(arcs_in_reach(arcs_in_reach(rough)))
-        .groupBy(*ENTRY_KEY, "poly_id")
+        .groupBy(*_POSITION, "poly_id")
         .agg(F.min(geometry.segment_distance(_POSITION, *_EDGE)).alias("gap"))
-        .withColumn("distance_deg", F.min("gap").over(Window.partitionBy(*ENTRY_KEY)))
+        .withColumn("distance_deg", F.min("gap").over(Window.partitionBy(*_POSITION)))
         .where(f"gap <= distance_deg + {_TIE}")
-        .groupBy(*ENTRY_KEY)
+        .groupBy(*_POSITION)
         .agg(F.min("poly_id").alias("poly_id"), F.min("distance_deg").alias("distance_deg"))
     )
 
 
-def stations_in_polygons(entries: DataFrame, layer: RegionLayer) -> DataFrame:
-    """`join_point_in_polygon` with the number of polygons per entry, which shows where they overlap."""
-    entry = Window.partitionBy(*ENTRY_KEY)
-    return join_point_in_polygon(entries, layer).withColumns(
-        {
-            "n_containing": F.count("*").over(entry).cast("int"),
-            "is_first": F.col("poly_id") == F.min("poly_id").over(entry),
-        }
-    )
+def join_point_in_polygon(entries: DataFrame, layer: RegionLayer) -> DataFrame:
+    """Repeat each entry for every polygon that contains it; holes and borders do not count.
+
+    Adds `poly_id`, `n_containing`, which shows where polygons overlap, and `is_first` for the lowest.
+    """
+    same_position = Window.partitionBy(*_POSITION)
+    overlap = {
+        "n_containing": F.count("*").over(same_position).cast("int"),
+        "is_first": F.col("poly_id") == F.min("poly_id").over(same_position),
+    }
+    return _attach(entries, _containing(_positions(entries), layer).withColumns(overlap))
+
+
+def join_nearest_polygon(entries: DataFrame, layer: RegionLayer) -> DataFrame:
+    """The entries that have a position, with the `poly_id` and `distance_deg` of the nearest exterior ring.
+
+    There is no cut-off, and of equally near polygons the lowest wins.
+    """
+    return _attach(entries, _nearest(_positions(entries), layer))
 
 
 def assign_region(entries: DataFrame, layer: RegionLayer) -> DataFrame:
@@ -208,17 +222,14 @@ def assign_region(entries: DataFrame, layer: RegionLayer) -> DataFrame:
 
     `match_kind` is inside, nearest, or none for an entry without a position.
     """
-    first = join_point_in_polygon(entries, layer).groupBy(*ENTRY_KEY).agg(F.min("poly_id").alias("container"))
-    placed = materialize(entries.join(first, ENTRY_KEY, "left"))
-    nearest = join_nearest_polygon(placed.where("container IS NULL"), layer)
-    matched = placed.join(nearest, ENTRY_KEY, "left").withColumns(
-        {
-            "match_kind": F.expr("nvl2(container, 'inside', nvl2(poly_id, 'nearest', 'none'))"),
-            "poly_id": F.coalesce("container", "poly_id"),
-            "distance_deg": F.expr("nvl2(container, 0D, distance_deg)"),
-        }
+    positions = _positions(entries)
+    inside = materialize(_containing(positions, layer).groupBy(*_POSITION).agg(F.min("poly_id").alias("poly_id")))
+    outside = _nearest(positions.join(inside, list(_POSITION), "left_anti"), layer)
+    matches = inside.selectExpr("*", "0D AS distance_deg", "'inside' AS match_kind").unionByName(
+        outside.selectExpr("*", "'nearest' AS match_kind")
     )
     codes = layer.lookup(layer.arcs.where("is_first_arc").select("poly_id", "wmo_reg", "wmo_subreg"))
-    return matched.join(codes, "poly_id", "left").select(
-        *entries.columns, "match_kind", "poly_id", "wmo_reg", "wmo_subreg", "distance_deg"
+    regions = matches.join(codes, "poly_id").select(
+        *_POSITION, "match_kind", "poly_id", "wmo_reg", "wmo_subreg", "distance_deg"
     )
+    return _attach(entries, regions, "left").fillna({"match_kind": "none"})

@@ -71,9 +71,8 @@ def approx_basin_quantiles(
     The rank of an estimate is off by at most 0.05 percent of the basin's values.
     """
     stations = filter_min_area(first_entries(entries, "basin_code", "area"), min_area)
-    # Some hundred shares per basin keep a sketch well fed without sending a large basin to one task.
-    in_shares = years.join(stations, "station_id").repartition("basin_code", F.pmod(F.hash("station_id"), 256))
-    sketches = _specific_values(in_shares).groupBy("basin_code").agg(
+    values = _specific_values(years.join(stations, "station_id"))
+    sketches = values.groupBy("basin_code").agg(
         F.count("*").alias("n_values"),
         F.percentile_approx("specific", [percent / 100 for percent in percents], 2000).alias("estimates"),
     )

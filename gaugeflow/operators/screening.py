@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugeflow.config import DEFAULTS, Bounds, DatasetConfig
 from gaugeflow.functions.geometry import is_outside
 from gaugeflow.functions.numbers import finite, is_finite
-from gaugeflow.operators.catalog import join_basin_name, with_finite_numbers
+from gaugeflow.operators.catalog import with_finite_numbers
 from gaugeflow.relational.skew import HotKeys, lookup_join
 from gaugeflow.schemas import ENTRY_KEY
 
@@ -92,4 +92,5 @@ def count_retained(classified: DataFrame, basins: DataFrame) -> DataFrame:
         F.count_distinct(F.when(status == "kept", F.col("station_id"))).alias("n_kept_stations"),
     )
     basin_code = F.coalesce("basin_code", F.lit("ALL")).alias("basin_code")
-    return join_basin_name(counts, basins).select("is_total", basin_code, "basin_name", *counts.columns[2:])
+    labelled = counts.join(basins.select("basin_code", "basin_name"), "basin_code", "left")
+    return labelled.select("is_total", basin_code, "basin_name", *counts.columns[2:])

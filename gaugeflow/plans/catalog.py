@@ -43,6 +43,11 @@ def locate_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.locate_stations(inputs.denied, inputs.stations)
 
 
+def conflicting_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations whose entries in different basin files disagree, and on which fields."""
+    return audit.conflicting_entries(Inputs(spark, data_dir).stations)
+
+
 def identical_basin_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of basins that list exactly the same stations."""
     return audit.identical_basin_files(Inputs(spark, data_dir).stations)

@@ -38,6 +38,18 @@ FROM (SELECT DISTINCT station_id FROM denied_stations) LEFT JOIN gauge_stations
 GROUP BY ALL
 """
 
+_CONFLICTS = ", ".join(
+    f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END"
+    for name in ("name", "lon", "lat", "x", "y", "river", "altitude", "area", "country", "dispo")
+)
+
+CONFLICTING_ENTRIES = f"""
+WITH {ENTRIES}
+SELECT station_id, count(*) AS n_entries,
+       list_filter([{_CONFLICTS}], lambda field: field IS NOT NULL) AS conflicting_fields
+FROM entries GROUP BY station_id HAVING len(conflicting_fields) > 0
+"""
+
 _CONTENTS = """
 contents AS (SELECT basin_code, list_sort(list(DISTINCT station_id)) AS ids FROM gauge_stations GROUP BY ALL)"""
 

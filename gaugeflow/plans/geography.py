@@ -1,5 +1,7 @@
 """Queries on where stations lie."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.execution import materialize, scratch_folder
@@ -10,12 +12,9 @@ from gaugeflow.plans.inputs import Inputs
 from gaugeflow.schemas import ENTRY_KEY
 
 
-def _points(inputs: Inputs) -> DataFrame:
-    return inputs.stations.select(*ENTRY_KEY, "station_id", "lon", "lat")
-
-
-def _with_station_id(inputs: Inputs, matches: DataFrame) -> DataFrame:
-    return inputs.stations.select(*ENTRY_KEY, "station_id").join(matches, ENTRY_KEY)
+def _matched(inputs: Inputs, join: Callable[[DataFrame, regions.RegionLayer], DataFrame]) -> DataFrame:
+    points = inputs.stations.select(*ENTRY_KEY, "station_id", "lon", "lat")
+    return join(points, regions.prepare_regions(inputs.vertices)).drop("lon", "lat")
 
 
 def prepare_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,22 +25,17 @@ def prepare_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stations_in_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every polygon that contains each entry."""
-    inputs = Inputs(spark, data_dir)
-    layer = regions.prepare_regions(inputs.vertices)
-    return _with_station_id(inputs, regions.stations_in_polygons(_points(inputs), layer))
+    return _matched(Inputs(spark, data_dir), regions.join_point_in_polygon)
 
 
 def nearest_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region outline nearest to each entry, and its distance."""
-    inputs = Inputs(spark, data_dir)
-    layer = regions.prepare_regions(inputs.vertices)
-    return _with_station_id(inputs, regions.join_nearest_polygon(_points(inputs), layer))
+    return _matched(Inputs(spark, data_dir), regions.join_nearest_polygon)
 
 
 def assign_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's one hydrological region: the first that contains it, else the nearest."""
-    inputs = Inputs(spark, data_dir)
-    return regions.assign_region(_points(inputs), regions.prepare_regions(inputs.vertices)).drop("lon", "lat")
+    return _matched(Inputs(spark, data_dir), regions.assign_region)
 
 
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +69,8 @@ def infer_river_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gauge's next gauge downstream, the gauges above it, and its water balance."""
     inputs = Inputs(spark, data_dir)
     return river_network.infer_river_network(inputs.stations, materialize(inputs.years))
+
+
+def diagnose_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries whose grid position and degrees are missing, swapped or at odds with each other."""
+    return coordinates.diagnose_positions(Inputs(spark, data_dir).stations)

@@ -86,3 +86,17 @@ WITH misread AS (
 {degrees("misread", LAMBERT_93)}
 SELECT misread.*, lon AS new_lon, lat AS new_lat FROM misread JOIN degrees USING (x, y)
 """
+
+DIAGNOSE_POSITIONS = f"""
+WITH {ENTRIES}, {degrees("entries")}
+SELECT basin_code, row_pos, station_id, x, y, lon, lat,
+       CASE WHEN x + y IS NULL THEN 'x_y_missing'
+            WHEN x BETWEEN 0 AND 1300000 AND y BETWEEN 6000000 AND 7200000 THEN 'other_grid'
+            WHEN y BETWEEN 0 AND 1300000 AND x BETWEEN 1600000 AND 2800000 THEN 'x_y_swapped'
+            WHEN NOT (x BETWEEN 0 AND 1300000 AND y BETWEEN 1600000 AND 2800000) THEN 'off_grid'
+            WHEN lon + lat IS NULL THEN 'lon_lat_missing'
+            WHEN sqrt((lat - east) ** 2 + (lon - north) ** 2) <= 0.001 THEN 'lon_lat_swapped'
+            WHEN sqrt((lon - east) ** 2 + (lat - north) ** 2) > 0.001 THEN 'lon_lat_elsewhere' END AS fault,
+       NOT {OUT_OF_BOUNDS} AS passes_screening
+FROM entries LEFT JOIN degrees AS converted(x, y, east, north) USING (x, y) WHERE fault IS NOT NULL
+"""

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.execution import scratch_folder
 from gaugeflow.jobs import readings as reading_jobs
-from gaugeflow.operators import readings, series_checks
+from gaugeflow.operators import audit, pages, readings, series_checks
 from gaugeflow.plans.inputs import Inputs
+from gaugeflow.sources import archive
 
 
 def station_record_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,16 @@ def merge_crawled_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return release.read("report")
 
 
+def reconcile_series_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, how far the reading log, the series files and the grid pages agree."""
+    inputs = Inputs(spark, data_dir)
+    return audit.reconcile_series_sources(
+        log=readings.logged_readings(readings.current_years(inputs.readings)),
+        files=archive.accepted_readings(archive.series_lines(inputs.archive)),
+        pages=pages.unpivot_months(pages.latest_pages(inputs.parsed("grid"), "grid")),
+    )
+
+
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of missing months inside each station's record."""
     return series_checks.series_gaps(Inputs(spark, data_dir).years)

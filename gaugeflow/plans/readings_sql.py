@@ -1,6 +1,6 @@
 """The queries on the reading log in DuckDB's SQL."""
 
-from gaugeflow.plans.shared_sql import PAGES, READINGS, finite
+from gaugeflow.plans.shared_sql import FILES, PAGES, READINGS, finite
 
 STATION_RECORD_SUMMARY = f"""
 WITH {READINGS}
@@ -53,6 +53,23 @@ SELECT station_id, count_if(change = 'inserted')::INT AS n_inserted,
 FROM merged GROUP BY ALL
 """
 
+RECONCILE_SERIES_SOURCES = f"""
+WITH {READINGS}, {FILES}, {PAGES},
+dates AS (
+    SELECT station_id, obs_date, list(source) AS sources, count(DISTINCT [discharge]) > 1 AS is_conflict
+    FROM (
+        SELECT *, 'log' AS source FROM readings
+        UNION ALL BY NAME SELECT *, 'files' AS source FROM file_readings
+        UNION ALL BY NAME SELECT *, 'pages' AS source FROM crawled_readings
+    ) GROUP BY ALL
+)
+SELECT station_id, count(*) FILTER ('log' IN sources) AS n_in_log,
+       count(*) FILTER ('files' IN sources) AS n_in_files, count(*) FILTER ('pages' IN sources) AS n_in_pages,
+       count(*) FILTER (len(sources) > 1) AS n_compared, count(*) FILTER (is_conflict) AS n_conflicts,
+       min(obs_date) FILTER (is_conflict) AS first_conflict
+FROM dates GROUP BY ALL
+"""
+
 SERIES_GAPS = f"""
 WITH {READINGS}
 SELECT station_id, (obs_date + INTERVAL 1 MONTH)::DATE AS gap_start,

@@ -6,7 +6,7 @@ instead: every slice numbers its own rows and adds the sizes of the slices befor
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.execution import materialize
@@ -36,20 +36,17 @@ def with_overall_position(sliced: DataFrame, order: list[str], name: str, start:
     return _numbered(sliced, broadcast_if_small(offsets, len(sizes)), [], order, name)
 
 
+def _slice_offsets(sliced: DataFrame, keys: list[str], *extras: Column) -> DataFrame:
+    """Per group and slice the rows `_before` it and the `group_size`. A window sees one row per slice."""
+    group = Window.partitionBy(*keys)
+    sizes = sliced.groupBy(SLICE, *keys).agg(F.count("*").alias("_size"), *extras)
+    before = F.sum("_size").over(group.orderBy(SLICE)) - F.col("_size")
+    return sizes.withColumns({"_before": before, "group_size": F.sum("_size").over(group)}).drop("_size")
+
+
 def with_group_position(sliced: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Add `position`, from 0, and `group_size` to sliced rows. Both are null where a key is."""
-    group = Window.partitionBy(*keys)
-    offsets = (
-        sliced.groupBy(SLICE, *keys)
-        .count()
-        .select(
-            SLICE,
-            *keys,
-            (F.sum("count").over(group.orderBy(SLICE)) - F.col("count")).alias("_before"),
-            F.sum("count").over(group).alias("group_size"),
-        )
-    )
-    return _numbered(sliced, offsets, keys, order, "position")
+    return _numbered(sliced, _slice_offsets(sliced, keys), keys, order, "position")
 
 
 def _rank_by_window(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -59,10 +56,6 @@ def _rank_by_window(rows: DataFrame, keys: list[str], order: list[str]) -> DataF
     return rows.withColumns({"position": position, "group_size": F.count("*").over(whole_group)})
 
 
-def _rank_by_slices(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    return with_group_position(cut_into_slices(rows.distinct(), [*keys, *order]), keys, order).drop(SLICE)
-
-
 def rank_in_groups(rows: DataFrame, keys: list[str], order: list[str], hot: HotKeys) -> DataFrame:
     """Add `position` and `group_size`, by a window for ordinary groups and by slices for `hot` ones.
 
@@ -70,26 +63,35 @@ def rank_in_groups(rows: DataFrame, keys: list[str], order: list[str], hot: HotK
     """
     ordinary, crowded = hot.split(rows)
     ranked = _rank_by_window(ordinary, keys, order)
-    return ranked if crowded is None else ranked.unionByName(_rank_by_slices(crowded, keys, order))
+    if crowded is None:
+        return ranked
+    sliced = cut_into_slices(crowded, [*keys, *order])
+    return ranked.unionByName(with_group_position(sliced, keys, order).drop(SLICE))
 
 
 def with_adjacent(
     rows: DataFrame, keys: list[str], order: list[str], hot: HotKeys, columns: list[str], step: int
 ) -> DataFrame:
-    """`rank_in_groups`, plus `adjacent`: the `columns` of the row `step` places on, null if there is none.
+    """`rank_in_groups`, plus `adjacent`: the `columns` of the row before (`step` -1) or after (+1), if any.
 
     Exact copies of a row cannot be told apart by any range, so in hot groups they are merged first.
     """
     ordinary, crowded = hot.split(rows)
-    adjacent = F.lead(F.struct(*columns), step).over(Window.partitionBy(*keys).orderBy(*order))
-    result = _rank_by_window(ordinary, keys, order).withColumn("adjacent", adjacent)
+    carried, group = F.struct(*columns), Window.partitionBy(*keys)
+    result = _rank_by_window(ordinary, keys, order).withColumn(
+        "adjacent", F.lead(carried, step).over(group.orderBy(*order))
+    )
     if crowded is None:
         return result
-    ranked = materialize(_rank_by_slices(crowded, keys, order))
-    shifted = ranked.select(
-        *keys, (F.col("position") - step).alias("position"), F.struct(*columns).alias("adjacent")
+    sliced = cut_into_slices(crowded.distinct(), [*keys, *order])
+    facing_row = (F.max_by if step < 0 else F.min_by)(carried, F.struct(*order)).alias("_facing")
+    offsets = _slice_offsets(sliced, keys, facing_row).withColumn(
+        "_facing", F.lead("_facing", step).over(group.orderBy(SLICE))
     )
-    return result.unionByName(ranked.join(shifted, [*keys, "position"], "left"))
+    in_slice = F.lead(carried, step).over(Window.partitionBy(SLICE, *keys).orderBy(*order))
+    numbered = _numbered(sliced.withColumn("adjacent", in_slice), offsets, keys, order, "position")
+    stitched = numbered.withColumn("adjacent", F.coalesce("adjacent", "_facing"))
+    return result.unionByName(stitched.drop("_facing", SLICE))
 
 
 def exact_median(rows: DataFrame, keys: list[str], value: str, row_id: str, hot: HotKeys) -> DataFrame:

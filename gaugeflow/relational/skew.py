@@ -61,13 +61,13 @@ class HotKeys:
     def of(cls, rows: DataFrame, keys: list[str]) -> "HotKeys":
         limit = rows_per_task(rows.sparkSession)
         salts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("_n_salts"))
-        return cls(keys, _unless_empty(salts.where("_n_salts > 1")))
+        return cls(keys, _unless_empty(salts.where("_n_salts > 1").select(F.struct(*keys).alias("_hot"), "_n_salts")))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of ordinary keys, and those of hot keys if there are any."""
         if self.table is None:
             return rows, None
-        return rows.join(self.table, self.keys, "left_anti"), rows.join(self.table, self.keys, "left_semi")
+        return self._matched(rows, "left_anti"), self._matched(rows, "left_semi")
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts."""
@@ -89,7 +89,11 @@ class HotKeys:
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
         if self.table is None:
             return rows
-        return rows.join(self.table, self.keys, "left").select(*rows.columns, salt.alias(SALT))
+        return self._matched(rows, "left").select(*rows.columns, salt.alias(SALT))
+
+    def _matched(self, rows: DataFrame, how: str) -> DataFrame:
+        # Inside a struct null equals null, so the rows that lack a key are spread out like any others.
+        return rows.join(self.table, F.struct(*self.keys) == F.col("_hot"), how)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

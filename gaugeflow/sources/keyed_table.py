@@ -66,10 +66,11 @@ class KeyedTable:
 
     def _write_part(self, release: Release, name: str, rows: DataFrame) -> dict:
         stored = release.write(name, rows.to(self.schema))
-        n_rows, n_leading_keys = stored.agg(F.count("*"), F.approx_count_distinct(self.keys[0])).first()
+        most_leading_keys = n_rows = stored.count()
+        if n_rows > rows_per_task(self.spark):
+            most_leading_keys = stored.select(self.keys[0]).distinct().count()
         path = release.path(name).removeprefix(f"{self.folder}/")
-        # Twice the estimate lies twenty standard errors above it.
-        return {"path": path, "rows": n_rows, "most_leading_keys": min(n_rows, 2 * n_leading_keys)}
+        return {"path": path, "rows": n_rows, "most_leading_keys": most_leading_keys}
 
     def _read_parts(self, parts: list[dict]) -> DataFrame:
         stored = [self.spark.read.schema(self.schema).parquet(f"{self.folder}/{part['path']}") for part in parts]

@@ -12,7 +12,7 @@ from gaugeflow.relational.skew import broadcast_if_small
 from gaugeflow.schemas import DATE, DISCHARGE, DOUBLE, GAUGE_READINGS, INT, LONG, TEXT, TIMESTAMP, record
 from gaugeflow.sources import archive
 from gaugeflow.sources.keyed_table import KeyedTable
-from gaugeflow.streaming.runner import Pace, for_each_batch, read_landing, start
+from gaugeflow.streaming.runner import Pace, for_each_batch, read_landing, session_for_small_files, start
 
 _STATUS = record(
     station_id=TEXT, n_valid=LONG, last_valid=DATE, last_discharge=DOUBLE, last_fetched_at=TIMESTAMP
@@ -62,11 +62,11 @@ def stream_series_files(
 
     Accepted and rejected lines are two partitions of one file sink, so one commit covers both.
     """
-    files = archive.stream_files(spark, archive_folder, SERIES_FILES, **pace.source_options)
+    files = archive.stream_files(session_for_small_files(spark), archive_folder, SERIES_FILES, **pace.source_options)
     outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     lines = archive.series_lines(files).withColumn("outcome", outcome)
     writer = lines.writeStream.format("parquet").partitionBy("outcome").option("path", f"{folder}/lines")
-    return start(spark, writer, folder, pace)
+    return start(writer, folder, pace)
 
 
 def _read_lines(spark: SparkSession, folder: str, outcome: str) -> DataFrame:

@@ -35,18 +35,20 @@ def read_landing(spark: SparkSession, landing: str, schema: StructType, pace: Pa
     return spark.readStream.schema(schema).options(**pace.source_options).parquet(landing)
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> StreamingQuery:
+def session_for_small_files(spark: SparkSession) -> SparkSession:
+    """A copy of the session that looks up a batch's files with one task per core, not one per file."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
+    for setting, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(setting):
+            session.conf.set(setting, value)
+    return session
+
+
+def start(writer: DataStreamWriter, folder: str, pace: Pace) -> StreamingQuery:
     """Start a stream with its checkpoint in the output folder."""
     trigger = {"availableNow": True} if pace.every is None else {"processingTime": pace.every}
-    # Spark would look up the files of each batch with one task apiece. A stream copies the session's
-    # settings as it starts, so this one is changed for that moment only.
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    configured = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
-    finally:
-        spark.conf.set(setting, configured)
+    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
 def for_each_batch(
@@ -54,7 +56,7 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Call `apply(batch, folder)` on new or updated rows. After a stop it may get the last batch again."""
     writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch, folder))
-    return start(rows.sparkSession, writer, folder, pace)
+    return start(writer, folder, pace)
 
 
 def deliver_rows(rows: DataFrame, landing: str) -> None:

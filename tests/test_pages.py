@@ -26,6 +26,7 @@ def test_each_unreadable_page_gets_the_first_reason_that_applies(spark):
         (page("sheet", "S", sheet_html().replace("Localisation", "Carte")), "layout"),
         (page("grid", "S", document("<div></div><div></div><div></div>")), "layout"),
         (page("grid", "S", document("<div></div><div></div>")), "layout"),
+        (page("grid", "S", document("<div></div><div></div><div><div></div></div><table></table>")), "layout"),
         (page("grid", "S", grid_html((999, [1]))), "layout"),
         (page("grid", "S", grid_html((1990, [1] * 13))), "layout"),
         (page("grid", "S", grid_html((1990, [1])).replace('<input type="hidden" value="0">', "", 1)), "layout"),
@@ -33,6 +34,7 @@ def test_each_unreadable_page_gets_the_first_reason_that_applies(spark):
         (page("listing", "A", listing_html()), None),
         (page("sheet", "S", sheet_html(x="-", area="?")), None),
         (page("grid", "S", grid_html()), None),
+        (page("grid", "S", document("<div></div><div></div><div><div></div><div><table></table></div></div>")), None),
         (page("grid", "S", grid_html((1990, []))), None),
     ]
     parsed = parse(spark, [fetch for fetch, _ in cases])

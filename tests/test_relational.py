@@ -38,7 +38,9 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(strained, skewed, how):
     assert tuples(lookup_join(skewed, lookup, ["key"], how)) == tuples(skewed.join(lookup, "key", how))
 
 
-def test_salting_breaks_up_the_hot_key(skewed):
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_salting_breaks_up_the_hot_key(skewed, hot_key):
+    skewed = skewed.replace(0, hot_key, ["key"])
     hot = HotKeys.of(skewed, ["key"])
     assert max(Counter(tuples(hot.scatter(skewed), *hot.salted_keys)).values()) < 20
 
