@@ -93,7 +93,7 @@ def relocate_other_projection(entries: DataFrame) -> DataFrame:
 def diagnose_positions(entries: DataFrame, tolerance_deg: float = 1e-3, bounds: Bounds = DEFAULTS.bounds) -> DataFrame:
     """The entries whose grid position and degrees do not tell the same plausible place, and the `fault`.
 
-    The bounds are generous, so an entry often `passes_screening` anyway and gets a wrong region.
+    The bounds are generous: an entry that `passes_screening` anyway may be published in a wrong region.
     """
     positions = with_finite_numbers(entries.select(*ENTRY_KEY, "station_id", "x", "y", "lon", "lat"))
     from_grid = ("grid_lon", "grid_lat")

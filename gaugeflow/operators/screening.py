@@ -85,12 +85,15 @@ def excluded_entries(classified: DataFrame) -> DataFrame:
 def count_retained(classified: DataFrame, basins: DataFrame) -> DataFrame:
     """Entries by status for each basin, with its label from `basins`, and for all basins together."""
     status = F.col("status")
-    counts = classified.rollup("basin_code").agg(
+    # A blank row, which counts for nothing, gives even an empty catalog its total.
+    with_blank = classified.unionByName(classified.sparkSession.range(1), allowMissingColumns=True)
+    counts = with_blank.rollup("basin_code").agg(
         (F.grouping("basin_code") == 1).alias("is_total"),
-        F.count("*").alias("n_entries"),
+        F.count(status).alias("n_entries"),
         *(F.count_if(status == name).alias(f"n_{name}") for name in STATUSES),
         F.count_distinct(F.when(status == "kept", F.col("station_id"))).alias("n_kept_stations"),
     )
     basin_code = F.coalesce("basin_code", F.lit("ALL")).alias("basin_code")
-    labelled = counts.join(basins.select("basin_code", "basin_name"), "basin_code", "left")
+    labels = basins.select("basin_code", "basin_name")
+    labelled = counts.where("is_total OR n_entries > 0").join(labels, "basin_code", "left")
     return labelled.select("is_total", basin_code, "basin_name", *counts.columns[2:])

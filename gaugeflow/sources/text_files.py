@@ -15,11 +15,13 @@ from operator import itemgetter
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BinaryType
 
 from gaugeflow.execution import spread
+from gaugeflow.functions.arrays import skip
 from gaugeflow.relational.rows import empty_table
 from gaugeflow.schemas import LONG, TEXT, TIMESTAMP, record
 from gaugeflow.sources import filesystem
@@ -36,27 +38,27 @@ def _open_folder(qualified: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", qualified))
 
 
-def _as_text(files: DataFrame, directory: str) -> DataFrame:
+def _load(reader: DataFrameReader | DataStreamReader, qualified: str, directory: str, glob: str) -> DataFrame:
+    # Looking into subdirectories keeps Spark from taking them for partitions.
+    options = {"pathGlobFilter": glob, "recursiveFileLookup": "true"}
+    files = reader.load(f"{qualified}/{directory}", "binaryFile", _BINARY_FILE, **options)
     return files.select(
-        F.concat(F.lit(f"{directory}/"), F.substring_index("path", "/", -1)).alias("file_path"),
+        F.array_join(skip(F.split("path", "/"), qualified.rstrip("/").count("/") + 1), "/").alias("file_path"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
     )
 
 
 def read_text_files(spark: SparkSession, folder: str, directory: str, glob: str) -> DataFrame:
-    """The non-empty files in one directory of the folder. The directory need not exist."""
-    path = f"{folder}/{directory}"
-    if not filesystem.exists(spark, path):
+    """The non-empty files under one directory of the folder. The directory need not exist."""
+    if not filesystem.exists(spark, f"{folder}/{directory}"):
         return empty_table(spark, _FILE_TEXTS)
-    return _as_text(spark.read.load(path, "binaryFile", _BINARY_FILE, pathGlobFilter=glob), directory)
+    return _load(spark.read, filesystem.qualify(spark, folder), directory, glob)
 
 
 def stream_text_files(spark: SparkSession, folder: str, directory: str, glob: str, **options: str) -> DataFrame:
     """The files of `read_text_files` as they appear."""
-    path = f"{folder}/{directory}"
-    filesystem.make_folder(spark, path)
-    files = spark.readStream.load(path, "binaryFile", _BINARY_FILE, pathGlobFilter=glob, **options)
-    return _as_text(files, directory)
+    filesystem.make_folder(spark, f"{folder}/{directory}")
+    return _load(spark.readStream.options(**options), filesystem.qualify(spark, folder), directory, glob)
 
 
 def list_files(spark: SparkSession, folder: str, directory: str) -> DataFrame:

@@ -26,6 +26,8 @@ FILES = {
     "OUTPUT/S2.csv": ";0\n",
     "OUTPUT/S3.csv": ";0\n15/01/1990;12,4\n",
     "OUTPUT/S4.csv": ";0\n1990-01-15;1\n",
+    "OUTPUT/old/S6.csv": ";0\n15/01/1990;1\n",
+    "OUTPUT/run=2/S7.csv": ";0\n15/01/1990;1\n",
     "OUTPUT/S5.csv.tmp": ";0\n15/01/1990;1\n",
 }
 
