@@ -71,6 +71,7 @@ LAMBERT_II_EXTENDED = LambertGrid(
     CLARKE_1880_IGN, 2.33722917, 46.8, (46.8, 46.8), 600_000.0, 2_200_000.0, 0.99987742, (-168.0, -60.0, 320.0)
 )
 LAMBERT_93 = LambertGrid(GRS80, 3.0, 46.5, (44.0, 49.0), 700_000.0, 6_600_000.0)
+GRIDS_BY_EPSG = {27572: LAMBERT_II_EXTENDED, 2154: LAMBERT_93}
 
 
 def _double(value: float) -> str:

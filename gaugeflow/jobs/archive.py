@@ -18,7 +18,8 @@ def unpack_archive(spark: SparkSession, packed_path: str, folder: str) -> int:
 
     Returns the number of files written.
     """
-    filesystem.make_folder(spark, folder)
+    for family in (CATALOG_FILES, SERIES_FILES):
+        filesystem.make_folder(spark, f"{folder}/{family.directory}")
     return text_files.unpack_files(read_table(spark, packed_path, ARCHIVE_FILES), folder)
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gaugeflow.config import COUNTRY
 from gaugeflow.execution import materialize, side_by_side
 from gaugeflow.functions.paths import CATALOG_FILES, SERIES_FILES
+from gaugeflow.functions.projection import GRIDS_BY_EPSG
 from gaugeflow.operators import crawl, pages
 from gaugeflow.operators.catalog import join_basin_name
 from gaugeflow.relational.skew import broadcast_if_small
@@ -18,7 +20,7 @@ from gaugeflow.schemas import GAUGE_STATIONS, PORTAL_PAGES, TEXT, record
 from gaugeflow.sources import archive, filesystem
 from gaugeflow.sources.keyed_table import KeyedTable
 from gaugeflow.sources.releases import Release, publishing
-from gaugeflow.sources.tables import read_pages, read_table
+from gaugeflow.sources.tables import InputError, read_pages, read_table
 
 _QUARANTINE = StructType([*PORTAL_PAGES, *record(reason=TEXT)])
 _BASINS = record(basin_code=TEXT, basin_name=TEXT)
@@ -42,11 +44,14 @@ def parse_catalog_pages(spark: SparkSession, pages_path: str) -> DataFrame:
     return materialize(pages.parse_pages(read_pages(spark, pages_path), "search", "listing", "sheet"))
 
 
-def build_catalog(spark: SparkSession, pages_path: str, folder: str) -> int:
+def build_catalog(spark: SparkSession, pages_path: str, folder: str, epsg: int = 27572, country: str = COUNTRY) -> int:
     """Write the catalog file of each offered basin that has a readable listing and no file yet.
 
-    A listing without stations gives a file without records. Returns the number of files written.
+    `epsg` names the grid of the sheets' coordinates. A listing without stations gives a file without
+    records. Returns the number of files written.
     """
+    if epsg not in GRIDS_BY_EPSG:
+        raise InputError(f"EPSG:{epsg} is not one of the known grids {sorted(GRIDS_BY_EPSG)}")
     parsed = parse_catalog_pages(spark, pages_path)
     finished = archive.finished_codes(spark, folder, CATALOG_FILES).toDF("page_key")
     labels = pages.extract_basins(parsed).selectExpr("basin_code", "nullif(basin_name, '') AS basin_name")
@@ -56,7 +61,8 @@ def build_catalog(spark: SparkSession, pages_path: str, folder: str) -> int:
         lambda: _basin_labels(spark, folder).insert_new(labels),
         lambda: quarantine_pages(parsed, folder),
     )
-    entries = pages.join_station_sheet(pages.listed_stations(listings), pages.extract_station_sheets(parsed))
+    sheets = pages.extract_station_sheets(parsed)
+    entries = pages.join_station_sheet(pages.listed_stations(listings), sheets, GRIDS_BY_EPSG[epsg], country)
     return archive.write_station_catalog(listings.selectExpr("page_key AS basin_code"), entries, folder)
 
 

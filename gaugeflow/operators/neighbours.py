@@ -2,36 +2,39 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.execution import materialize
 from gaugeflow.functions.geometry import box_around, cell_of, cells_of_box, distance, z_order
-from gaugeflow.relational.rows import union_all
-from gaugeflow.relational.skew import HotKeys, lookup_join, pair_join
+from gaugeflow.relational.skew import lookup_join, pair_join
 
-_XY = ("x", "y")
-_CELL = ["cell_x", "cell_y"]
+XY = ("x", "y")
+CELL = ["cell_x", "cell_y"]
 
 # Widens a search box so that no point at the very limit is lost to floating-point error.
 _SLACK = 1 + 1e-9
 
 
-def _in_own_cell(points: DataFrame, size: str | float) -> DataFrame:
+def in_own_cell(points: DataFrame, size: str | float) -> DataFrame:
     return points.withColumns({"cell_x": cell_of("x", size), "cell_y": cell_of("y", size)})
 
 
-def _in_cells_within(points: DataFrame, reach: str | float, size: str | float) -> DataFrame:
+def in_cells_within(points: DataFrame, reach: str | float, size: str | float) -> DataFrame:
     """Repeat each point for every cell that may hold something within `reach` of it."""
-    return points.select("*", *cells_of_box(*box_around(_XY, f"{reach} * {_SLACK}D"), size))
+    return points.select("*", *cells_of_box(*box_around(XY, f"{reach} * {_SLACK}D"), size))
+
+
+def is_own_cell(size: float) -> Column:
+    """Whether a row of `in_cells_within` stands for the cell that the point itself lies in."""
+    return (F.col("cell_x") == cell_of("x", size)) & (F.col("cell_y") == cell_of("y", size))
 
 
 def drop_isolated(points: DataFrame, radius: float) -> DataFrame:
     """Drop stations that clearly have no other within `radius`, by counting cells and forming no pairs."""
-    at_home = (F.col("cell_x") == cell_of("x", radius)) & (F.col("cell_y") == cell_of("y", radius))
-    in_reach = _in_cells_within(points, radius, radius)
-    cells = in_reach.groupBy(*_CELL).agg(
-        F.count("*").alias("n_in_reach"), F.max(F.when(at_home, F.col("station_id"))).alias("station_id")
+    in_reach = in_cells_within(points, radius, radius)
+    cells = in_reach.groupBy(*CELL).agg(
+        F.count("*").alias("n_in_reach"), F.max(F.when(is_own_cell(radius), F.col("station_id"))).alias("station_id")
     )
     return points.join(cells.where("n_in_reach = 1").select("station_id"), "station_id", "left_anti")
 
@@ -41,10 +44,10 @@ def close_pairs(points: DataFrame, radius: float) -> DataFrame:
     # With cells this wide a row, which may carry a whole series, is sent to two cells on average.
     size = 4 * radius
     row = F.struct(*points.columns)
-    one = _in_own_cell(points, size).select(*_CELL, row.alias("a"))
-    other = _in_cells_within(points, radius, size).select(*_CELL, row.alias("b"))
+    one = in_own_cell(points, size).select(*CELL, row.alias("a"))
+    other = in_cells_within(points, radius, size).select(*CELL, row.alias("b"))
     return (
-        pair_join(one, other.hint("merge"), _CELL)
+        pair_join(one, other.hint("merge"), CELL)
         .select("a", "b", distance(("a.x", "a.y"), ("b.x", "b.y")).alias("distance_m"))
         .where(f"a.station_id < b.station_id AND distance_m <= {radius}")
     )
@@ -56,17 +59,17 @@ def _sites_with_reach(points: DataFrame, k: int) -> DataFrame:
     Ties go to the smaller id, so no further station of a pile can be anyone's neighbour. The reach
     comes from the sites next to it along the Z-order curve, and is null if there are too few.
     """
-    in_pile = F.row_number().over(Window.partitionBy(*_XY).orderBy("station_id"))
+    in_pile = F.row_number().over(Window.partitionBy(*XY).orderBy("station_id"))
     firsts = points.withColumn("in_pile", in_pile).where(f"in_pile <= {k + 1}")
-    sites = firsts.groupBy(*_XY).agg(F.collect_list("station_id").alias("ids"))
-    on_curve = sites.withColumn("z", z_order(_XY)).repartitionByRange("z")
+    sites = firsts.groupBy(*XY).agg(F.collect_list("station_id").alias("ids"))
+    on_curve = sites.withColumn("z", z_order(XY)).repartitionByRange("z")
     steps = [step for step in range(-k, k + 1) if step]
     nearby = ", ".join(f"lead((x, y), {step}) OVER (PARTITION BY stretch ORDER BY z, x, y)" for step in steps)
-    gaps = F.array(*(distance(_XY, (f"nearby[{i}].x", f"nearby[{i}].y")) for i in range(len(steps))))
+    gaps = F.array(*(distance(XY, (f"nearby[{i}].x", f"nearby[{i}].y")) for i in range(len(steps))))
     return (
         on_curve.withColumn("stretch", F.spark_partition_id())
         .selectExpr("*", f"array({nearby}) AS nearby")
-        .select(*_XY, "ids", F.array_sort(gaps)[k - 1].alias("reach"))
+        .select(*XY, "ids", F.array_sort(gaps)[k - 1].alias("reach"))
     )
 
 
@@ -76,59 +79,28 @@ def nearest_stations(points: DataFrame, k: int = 3) -> DataFrame:
     Each site searches the grid whose cells, a power of four wide, suit its own reach. Crowded areas
     thus use fine cells and lonely outliers coarse ones, and a cell is searched by few sites.
     """
-    points = materialize(points.select("station_id", *_XY))
+    points = materialize(points.select("station_id", *XY))
     grid = "if(reach < 1e300, pow(4, ceil(log(4, greatest(reach, 1e-9)))), double('inf')) AS grid"
     sites = materialize(_sites_with_reach(points, k).selectExpr("*", grid))
     # There are only some five hundred such powers of four.
     grids = [row.grid for row in sites.select("grid").distinct().collect()] or [math.inf]
-    searches = _in_cells_within(sites.drop("ids"), "if(reach < 1e300, reach, 0)", "grid")
-    targets = _in_own_cell(sites.withColumn("grid", F.explode(F.lit(grids))), "grid")
-    others = targets.selectExpr("grid", *_CELL, "x AS other_x", "y AS other_y", "ids")
-    nearness = Window.partitionBy(*_XY).orderBy("distance_m", "neighbour_id")
+    searches = in_cells_within(sites.drop("ids"), "if(reach < 1e300, reach, 0)", "grid")
+    targets = in_own_cell(sites.withColumn("grid", F.explode(F.lit(grids))), "grid")
+    others = targets.selectExpr("grid", *CELL, "x AS other_x", "y AS other_y", "ids")
+    nearness = Window.partitionBy(*XY).orderBy("distance_m", "neighbour_id")
     nearest = (
-        pair_join(searches, others.hint("merge"), ["grid", *_CELL])
-        .withColumn("distance_m", distance(_XY, ("other_x", "other_y")))
+        pair_join(searches, others.hint("merge"), ["grid", *CELL])
+        .withColumn("distance_m", distance(XY, ("other_x", "other_y")))
         .where("reach IS NULL OR distance_m <= reach")
         .withColumn("neighbour_id", F.explode("ids"))
         .withColumn("place", F.row_number().over(nearness))
         .where(f"place <= {k + 1}")
-        .groupBy(*_XY)
+        .groupBy(*XY)
         .agg(F.expr("sort_array(collect_list((distance_m, neighbour_id))) AS nearest"))
     )
     not_itself = f"slice(filter(nearest, other -> other.neighbour_id != station_id), 1, {k})"
     return (
-        lookup_join(points, nearest, list(_XY))
+        lookup_join(points, nearest, list(XY))
         .selectExpr("station_id", f"posexplode({not_itself}) AS (index, other)")
         .selectExpr("station_id", "index + 1 AS neighbour_rank", "other.neighbour_id", "other.distance_m")
     )
-
-
-def thin_station_network(points: DataFrame, radius: float = 2000.0) -> DataFrame:
-    """Select stations greedily, by most `n_values` and then smallest id, so that no two are close.
-
-    Cells are so small that all their stations are close, so only the best undecided one of a cell can
-    be selected next. Each pass selects those that no undecided station nearby outranks, and retires
-    everything near them. A station meets at most one contender per surrounding cell, so a pass is
-    linear in the stations however they cluster.
-    """
-    size = 0.7 * radius
-    stations = materialize(_in_own_cell(points, size).selectExpr("*", "(-n_values, station_id) AS rank"))
-    crowded = HotKeys.of(stations, _CELL)
-    same_cell = F.expr(" AND ".join(f"{key} = near_{key}" for key in crowded.salted_keys))
-    is_close = same_cell & (distance(_XY, ("near_x", "near_y")) <= radius)
-
-    def near(rows: DataFrame, centres: DataFrame, how: str = "inner") -> DataFrame:
-        around = crowded.replicate(_in_cells_within(centres, radius, size))
-        return crowded.scatter(rows).join(around.toDF(*(f"near_{name}" for name in around.columns)), is_close, how)
-
-    undecided, selected = stations, []
-    while not selected or not undecided.isEmpty():
-        contenders = undecided.groupBy(*_CELL).agg(F.min("rank"), *(F.min_by(axis, "rank") for axis in _XY))
-        contests = near(undecided, contenders.drop(*_CELL).toDF("rank", *_XY)).groupBy("near_rank", "near_x", "near_y")
-        winners = contests.agg(F.min("rank").alias("rank")).where("rank = near_rank")
-        selected.append(materialize(winners.selectExpr("rank", "near_x AS x", "near_y AS y")))
-        undecided = materialize(near(undecided, selected[-1], "left_anti").select(*stations.columns))
-    covered = near(stations, union_all(*selected)).groupBy("station_id", "n_values")
-    return covered.agg(F.expr("min(near_rank).station_id AS cover")).selectExpr(
-        "station_id", "n_values", "cover = station_id AS is_selected", "nullif(cover, station_id) AS covered_by"
-    )

@@ -124,10 +124,12 @@ def reproject_stations(sheets: DataFrame, grid: LambertGrid = LAMBERT_II_EXTENDE
     return with_lon_lat(sheets, grid)
 
 
-def join_station_sheet(listed: DataFrame, sheets: DataFrame) -> DataFrame:
+def join_station_sheet(
+    listed: DataFrame, sheets: DataFrame, grid: LambertGrid = LAMBERT_II_EXTENDED, country: str = COUNTRY
+) -> DataFrame:
     """Catalog entries: listed stations with the fields of their sheet, which are null without one."""
-    entries = listed.join(reproject_stations(sheets), "station_id", "left")
-    return entries.withColumn("country", F.lit(COUNTRY)).select(*GAUGE_STATIONS.names)
+    entries = listed.join(reproject_stations(sheets, grid), "station_id", "left")
+    return entries.withColumn("country", F.lit(country)).select(*GAUGE_STATIONS.names)
 
 
 def offered_listings(parsed: DataFrame) -> DataFrame:

@@ -142,7 +142,7 @@ def _boxes_within(points: DataFrame, index: DataFrame, reach: str) -> DataFrame:
 
 
 def _positions(entries: DataFrame) -> DataFrame:
-    return entries.where(is_finite("lon") & is_finite("lat")).select(*_POSITION).distinct()
+    return spread(entries.where(is_finite("lon") & is_finite("lat")).select(*_POSITION).distinct(), *_POSITION)
 
 
 def _attach(entries: DataFrame, by_position: DataFrame, how: str = "inner") -> DataFrame:
@@ -158,7 +158,7 @@ def _containing(positions: DataFrame, layer: RegionLayer) -> DataFrame:
     """
     shadows = _index_boxes(layer.arcs.selectExpr(*_ARC, "ring_min_lon AS min_lon", "min_lat", *_NORTH_EAST))
     return (
-        layer.edges_of(_boxes_within(spread(positions, *_POSITION), layer.lookup(shadows), "0"))
+        layer.edges_of(_boxes_within(positions, layer.lookup(shadows), "0"))
         .groupBy(*_POSITION, "poly_id")
         .agg(
             F.count_if(geometry.ray_crosses(_POSITION, *_EDGE)).alias("crossings"),
@@ -184,7 +184,7 @@ def _nearest(positions: DataFrame, layer: RegionLayer) -> DataFrame:
     def arcs_in_reach(with_landmarks: DataFrame) -> DataFrame:
         return _boxes_within(with_landmarks.groupBy(*_POSITION).agg(reach), layer.lookup(outlines), "reach")
 
-    rough = _in_cells(spread(positions, *_POSITION), _POSITION, _POSITION).join(layer.lookup(landmarks), _CELL)
+    rough = _in_cells(positions, _POSITION, _POSITION).join(layer.lookup(landmarks), _CELL)
     return (
         layer.edges_of(arcs_in_reach(arcs_in_reach(rough)))
         .groupBy(*_POSITION, "poly_id")
@@ -223,11 +223,11 @@ def assign_region(entries: DataFrame, layer: RegionLayer) -> DataFrame:
     `match_kind` is inside, nearest, or none for an entry without a position.
     """
     positions = _positions(entries)
-    inside = materialize(_containing(positions, layer).groupBy(*_POSITION).agg(F.min("poly_id").alias("poly_id")))
-    outside = _nearest(positions.join(inside, list(_POSITION), "left_anti"), layer)
-    matches = inside.selectExpr("*", "0D AS distance_deg", "'inside' AS match_kind").unionByName(
-        outside.selectExpr("*", "'nearest' AS match_kind")
-    )
+    first = _containing(positions, layer).groupBy(*_POSITION).agg(F.min("poly_id").alias("poly_id"))
+    placed = materialize(positions.join(first, list(_POSITION), "left"))
+    inside = placed.where("poly_id IS NOT NULL").selectExpr("*", "0D AS distance_deg", "'inside' AS match_kind")
+    outside = _nearest(spread(placed.where("poly_id IS NULL").drop("poly_id"), *_POSITION), layer)
+    matches = inside.unionByName(outside.selectExpr("*", "'nearest' AS match_kind"))
     codes = layer.lookup(layer.arcs.where("is_first_arc").select("poly_id", "wmo_reg", "wmo_subreg"))
     regions = matches.join(codes, "poly_id").select(
         *_POSITION, "match_kind", "poly_id", "wmo_reg", "wmo_subreg", "distance_deg"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugeflow.config import DEFAULTS, Calendar
 from gaugeflow.functions.dates import month_date, time_offset
 from gaugeflow.relational.rows import set_fingerprint
-from gaugeflow.relational.skew import HotKeys
+from gaugeflow.relational.skew import lookup_join
 
 
 def monthly_values(years: DataFrame) -> DataFrame:
@@ -59,16 +59,17 @@ def station_series(years: DataFrame) -> DataFrame:
 
 
 def shared_months(pairs: DataFrame) -> DataFrame:
-    """For structs `a` and `b` of `station_series` columns, `value_a` and `value_b` of each month of `a`.
+    """For structs `a` and `b` of `station_series` columns, `value_a` and `value_b` of each shared month.
 
-    Both are null unless both stations have a value, and every pair has at least one row. The rows of
-    a pair follow each other, so an aggregate over them needs next to no shuffle.
+    Every pair has at least one row, in which both may be null. The rows of a pair follow each other,
+    so an aggregate over them needs next to no shuffle.
     """
     months = pairs.select("*", F.posexplode_outer("a.series").alias("offset", "value_a"))
     value_a = F.col("value_a")
     value_b = F.get("b.series", F.col("offset") + F.col("a.first_month") - F.col("b.first_month"))
     both = value_a.isNotNull() & value_b.isNotNull()
-    return months.withColumns({"value_a": F.when(both, value_a), "value_b": F.when(both, value_b)})
+    kept = months.where(both | F.expr("coalesce(offset, 0) = 0"))
+    return kept.withColumns({"value_a": F.when(both, value_a), "value_b": F.when(both, value_b)})
 
 
 def hydrograph(calendar: Calendar = DEFAULTS.calendar, fill: float | None = None) -> Column:
@@ -84,7 +85,7 @@ def hydrograph(calendar: Calendar = DEFAULTS.calendar, fill: float | None = None
 def join_series(entries: DataFrame, years: DataFrame) -> DataFrame:
     """Add the columns of `station_series` to stored entries; they are null for a station without values."""
     # Spark takes an array for a few bytes, so without the hint it would broadcast far too many series.
-    return HotKeys.of(entries, ["station_id"]).join(entries, station_series(years).hint("merge"), "left")
+    return lookup_join(entries, station_series(years).hint("merge"), ["station_id"], "left")
 
 
 def hydrograph_matrix(

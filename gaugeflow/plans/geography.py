@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.execution import materialize, scratch_folder
 from gaugeflow.jobs.dataset import prepare_region_layer
-from gaugeflow.operators import coordinates, neighbours, regions, river_network
+from gaugeflow.operators import coordinates, neighbours, regions, river_network, thinning
 from gaugeflow.operators.catalog import station_positions
 from gaugeflow.plans.inputs import Inputs
 from gaugeflow.schemas import ENTRY_KEY
@@ -47,7 +47,7 @@ def thin_station_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """A selection of the kept stations that are more than 2 km apart, preferring long records."""
     inputs = Inputs(spark, data_dir)
     with_data = inputs.records.where("n_valid > 0").selectExpr("station_id", "int(n_on_calendar) AS n_values")
-    return neighbours.thin_station_network(station_positions(inputs.eligible).join(with_data, "station_id"))
+    return thinning.thin_station_network(station_positions(inputs.eligible).join(with_data, "station_id"))
 
 
 def coordinate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Stored portal pages. A source too small to be split by its bytes is dealt out to all cores."""
     pages = read_table(spark, path, schemas.PORTAL_PAGES)
     cores = spark.sparkContext.defaultParallelism
-    if filesystem.size_in_bytes(spark, path) < cores * _PAGE_BYTES_PER_CORE:
+    if filesystem.exists(spark, path) and filesystem.size_in_bytes(spark, path) < cores * _PAGE_BYTES_PER_CORE:
         return pages.repartition(cores, "page_id")
     return pages
 

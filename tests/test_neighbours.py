@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from gaugeflow.operators import neighbours
+from gaugeflow.operators import neighbours, thinning
 from gaugeflow.plans import geography
 from gaugeflow.plans.shared_sql import SCREENED
 from gaugeflow.relational.rows import small_table
@@ -58,9 +58,10 @@ def test_close_pairs_include_those_exactly_at_the_radius(strained):
     assert tuples(pairs, "a.station_id", "b.station_id", "distance_m") == expected
 
 
-def test_thinning_matches_the_greedy_choice_on_piles_and_on_a_chain_of_falling_rank(strained):
+def test_thinning_matches_the_greedy_choice_on_piles_and_on_long_chains_of_falling_rank(strained):
     points = awkward_points() + [(f"T{n}", 1e5 + 2000.0 * n, 0.0, 100 - n) for n in range(7)]
-    thinned = neighbours.thin_station_network(small_table(strained, points, POINTS))
+    points += [(f"U{n:04}", 3.5e5 + 100.0 * n, 5e4, 12) for n in range(3000)]
+    thinned = thinning.thin_station_network(small_table(strained, points, POINTS))
     assert tuples(thinned) == greedy_selection(points, 2000)
 
 
