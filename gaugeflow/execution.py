@@ -39,11 +39,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet, from which Spark learns the true size of the rows.
+def materialize_joined(rows: DataFrame) -> DataFrame:
+    """`materialize` for the result of a join: as a Parquet table, from which Spark learns its true size.
 
-    A checkpoint keeps the size estimate of its plan. In a loop of self-joins that estimate squares
-    on every pass, until working it out takes longer than the pass itself.
+    A checkpoint keeps the estimate of its plan, which for a join is the product of both sides. Further
+    joins would be planned for that absurd size, and in a loop it squares on every pass.
     """
     path = scratch_folder(rows.sparkSession, "step")
     rows.write.parquet(path)

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.execution import materialize, side_by_side
+from gaugeflow.execution import materialize_joined, side_by_side
 from gaugeflow.jobs.crawl import parse_catalog_pages, quarantine_pages
 from gaugeflow.operators import catalog, duplicates, pages
 from gaugeflow.operators.duplicates import DuplicateRule
@@ -31,7 +31,7 @@ def refresh_catalog(
     stored, parsed = side_by_side(spark, open_catalog, lambda: parse_catalog_pages(spark, pages_path))
     crawled, _ = side_by_side(
         spark,
-        lambda: materialize(pages.extract_catalog(parsed).replace("", None, ["name", "dispo"])),
+        lambda: materialize_joined(pages.extract_catalog(parsed).replace("", None, ["name", "dispo"])),
         lambda: quarantine_pages(parsed, folder),
     )
     old = stored.read("catalog")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow import schemas
 from gaugeflow.config import DEFAULTS, NUMBER_FILL, SERIES_FILL, TEXT_FILL, DatasetConfig
-from gaugeflow.execution import materialize, side_by_side
+from gaugeflow.execution import materialize, materialize_joined, side_by_side
 from gaugeflow.functions.arrays import array_sum
 from gaugeflow.functions.numbers import widen
 from gaugeflow.functions.paths import CATALOG_FILES, SERIES_FILES
@@ -118,7 +118,7 @@ def _station_table(
         # Not by row_pos, which shifts when a basin is crawled again.
         kept = kept.join(published, ["basin_code", "station_id"], "left_anti")
     located = assign_region(kept, layer)
-    numbered = project_station(numbering.number_stations(materialize(located), published), config)
+    numbered = project_station(numbering.number_stations(materialize_joined(located), published), config)
     stations = numbered.select(*STATION_COLUMNS, *ENTRY_KEY, "region_code", "first_release")
     return stations if published is None else stations.unionByName(published)
 
@@ -137,7 +137,7 @@ def write_dataset(
     """
     spark, calendar = release.spark, config.calendar
     records = station_record_summary(years)
-    classified = materialize(screening.classify_stations(entries, records, lookups.denied, config))
+    classified = materialize_joined(screening.classify_stations(entries, records, lookups.denied, config))
     kept = screening.kept_entries(classified).withColumn("first_release", F.lit(release.number))
     if published is not None:
         last_updates = records.select("station_id", "last_update")
@@ -305,10 +305,10 @@ def number_stations(
         records = station_record_summary(current_years(read_table(spark, readings_path, GAUGE_READINGS)))
         denied = read_table(spark, denied_path, schemas.DENIED_STATIONS)
         kept = screening.kept_entries(screening.classify_stations(entries, records, denied, config))
-        return materialize(kept.select(*ENTRY_KEY, "station_id", "lon", "lat"))
+        return materialize_joined(kept.select(*ENTRY_KEY, "station_id", "lon", "lat"))
 
     points, layer = side_by_side(spark, screen, lambda: read_region_layer(spark, regions_path))
-    numbered = numbering.number_stations(materialize(assign_region(points, layer)))
+    numbered = numbering.number_stations(materialize_joined(assign_region(points, layer)))
     columns = [*ENTRY_KEY, "station_id", "station_index", "region_code", "wmo_reg", "wmo_subreg", "number"]
     with publishing(spark, folder) as release:
         numbers = release.write("numbers", numbered.select(*columns))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.execution import materialize, spread
+from gaugeflow.execution import materialize, materialize_joined, spread
 from gaugeflow.functions.arrays import array_median, array_sum
 from gaugeflow.models.anomalies import bounded
 from gaugeflow.operators.catalog import station_positions
@@ -88,7 +88,7 @@ def _pairwise_steps(entries: DataFrame, years: DataFrame, rule: BreakRule) -> Da
     """Per station its `steps` against all neighbours, and the `spans` of years in which each could see one."""
     yearly = materialize(_yearly_anomalies(years, rule))
     candidates = station_positions(entries).join(yearly, "station_id", "left_semi")
-    neighbours = materialize(nearest_stations(candidates, rule.n_neighbours))
+    neighbours = materialize_joined(nearest_stations(candidates, rule.n_neighbours))
     others = lookup_join(neighbours, yearly.toDF("neighbour_id", "other").hint("merge"), ["neighbour_id"])
     pairs = spread(others, "station_id").join(yearly.hint("merge"), "station_id")
     ratios = F.transform_values("yearly", lambda year, anomaly: anomaly - F.try_element_at("other", year))

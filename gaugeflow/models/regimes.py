@@ -25,7 +25,7 @@ def cluster_flow_regimes(years: DataFrame, n_regimes: int = 4, seed: int = 1) ->
 
     Seeding samples within partitions, so the rows are put in a fixed order to make reruns agree.
     """
-    profiles = materialize(spread(flow_profiles(years), "station_id").sortWithinPartitions("station_id"))
+    profiles = materialize(spread(flow_profiles(years), F.hash("station_id")).sortWithinPartitions("station_id"))
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))

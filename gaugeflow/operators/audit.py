@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.execution import materialize
+from gaugeflow.execution import materialize, materialize_joined
 from gaugeflow.operators.catalog import with_finite_numbers
 from gaugeflow.relational.ordering import cut_into_slices, with_overall_position
 from gaugeflow.relational.rows import set_fingerprint, union_all
@@ -83,7 +83,7 @@ def overlapping_basin_files(entries: DataFrame) -> DataFrame:
         .agg(F.min("station_id").alias("station_id"), F.count("*").alias("weight"))
     )
     sizes = members.groupBy("basin_code").count()
-    shared = materialize(members.join(representatives, "station_id").join(sizes, "basin_code"))
+    shared = materialize_joined(members.join(representatives, "station_id").join(sizes, "basin_code"))
     one = shared.selectExpr("station_id", "basin_code AS basin_a", "count AS n_a", "weight")
     other = shared.selectExpr("station_id", "basin_code AS basin_b", "count AS n_b")
     all_of_a, all_of_b = F.col("n_shared") == F.col("n_a"), F.col("n_shared") == F.col("n_b")

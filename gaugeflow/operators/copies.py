@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.execution import materialize
+from gaugeflow.execution import materialize, materialize_joined
 from gaugeflow.operators.series import shared_months, station_series
 from gaugeflow.relational.skew import lookup_join, pair_join
 
@@ -82,11 +82,11 @@ def similar_series_search(years: DataFrame, threshold: float = 0.7, min_values:
     of at most 0.0002, and every pair returned is measured exactly.
     """
     series = materialize(station_series(years).where(F.col("n_values") >= min_values))
-    members = materialize(_with_copy_groups(series.select("station_id", "content", "n_values")))
+    members = materialize_joined(_with_copy_groups(series.select("station_id", "content", "n_values")))
     firsts = members.where("station_id = group_id")
     within_groups = firsts.where("n_stations > 1").selectExpr("group_id", "group_id", "n_values", "1D")
     distinct_series = series.join(firsts, "station_id", "left_semi")
-    pairs = materialize(_similar_groups(distinct_series, threshold).union(within_groups))
+    pairs = materialize_joined(_similar_groups(distinct_series, threshold).union(within_groups))
     for side in ("a", "b"):
         stations = members.select("group_id", "station_id").toDF(f"group_{side}", side)
         pairs = pair_join(pairs, stations, [f"group_{side}"])

@@ -4,19 +4,21 @@ The operators take catalog entries and the rows of `calendar_years`. Only statio
 nearby have their series assembled.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.execution import materialize
+from gaugeflow.execution import materialize, materialize_joined
 from gaugeflow.functions.dates import month_date
 from gaugeflow.functions.geometry import cell_of
+from gaugeflow.operators import neighbours
 from gaugeflow.operators.catalog import station_positions
-from gaugeflow.operators.neighbours import close_pairs, drop_isolated
-from gaugeflow.operators.series import shared_months, station_series
+from gaugeflow.operators.neighbours import CELL
+from gaugeflow.operators.series import record_rank, shared_months, station_series
 from gaugeflow.relational.graphs import connected_components
-from gaugeflow.relational.skew import HotKeys, broadcast_if_small, lookup_join
+from gaugeflow.relational.skew import broadcast_if_small, lookup_join, rows_per_task
 
 # Links are chained district by district first, and few chains cross the border of a square this wide.
 _DISTRICT_METRES = 50_000
@@ -32,26 +34,18 @@ class DuplicateRule:
 
 
 def _close_series(entries: DataFrame, years: DataFrame, radius: float) -> DataFrame:
-    points = materialize(drop_isolated(station_positions(entries), radius))
+    points = materialize(neighbours.drop_isolated(station_positions(entries), radius))
     wanted = broadcast_if_small(points.select("station_id"), points.count())
     series = station_series(years.join(wanted, "station_id", "left_semi"))
     return points.join(series.hint("merge"), "station_id", "left").fillna({"n_values": 0})
 
 
-def _correlate(pairs: DataFrame) -> DataFrame:
-    """Reduce `close_pairs` of series to their names, lengths and likeness, and the `district` they lie in."""
-    pair = {
-        "station_a": F.col("a.station_id"),
-        "station_b": F.col("b.station_id"),
-        "distance_m": F.col("distance_m"),
-        "n_a": F.col("a.n_values"),
-        "n_b": F.col("b.n_values"),
-        "district": F.hash(cell_of("a.x", _DISTRICT_METRES), cell_of("a.y", _DISTRICT_METRES)),
-    }
+def _correlate(pairs: DataFrame, **about_pair: Column) -> DataFrame:
+    """Reduce pairs of series to columns that identify them, their `n_shared` months and their `correlation`."""
     # `corr` raises on a constant series, where this gives null.
     r = "try_divide(covar_pop(value_a, value_b), stddev_pop(value_a) * stddev_pop(value_b))"
-    months = shared_months(pairs.withColumns(pair))
-    return months.groupBy(*pair).agg(
+    months = shared_months(pairs.withColumns(about_pair))
+    return months.groupBy(*about_pair).agg(
         F.expr("int(count(value_a)) AS n_shared"), F.expr(f"signum({r}) * least(abs({r}), 1) AS correlation")
     )
 
@@ -60,65 +54,93 @@ def near_duplicate_stations(
     entries: DataFrame, years: DataFrame, radius_m: float = DuplicateRule.radius_m
 ) -> DataFrame:
     """Every pair of stations within `radius_m`, with Pearson's correlation over the months they share."""
-    return _correlate(close_pairs(materialize(_close_series(entries, years, radius_m)), radius_m)).drop("district")
+    stations = materialize_joined(_close_series(entries, years, radius_m).drop("content"))
+    return _correlate(
+        neighbours.close_pairs(stations, radius_m),
+        station_a=F.col("a.station_id"),
+        station_b=F.col("b.station_id"),
+        distance_m=F.col("distance_m"),
+        n_a=F.col("a.n_values"),
+        n_b=F.col("b.n_values"),
+    )
 
 
-@dataclass(frozen=True)
-class _Links:
-    """Duplicate links between `twin_of` stations, and the `members` that each of them stands for."""
+def _comparable_series(entries: DataFrame, years: DataFrame, rule: DuplicateRule) -> DataFrame:
+    """The stations that could have a duplicate, with their series and `rank`."""
+    can_correlate = (F.col("n_values") >= rule.min_shared_months) & (F.array_min("series") < F.array_max("series"))
+    stations = _close_series(entries, years, rule.radius_m).where(can_correlate)
+    return materialize_joined(stations.withColumn("rank", record_rank()))
+
+
+def _duplicates_among(pairs: DataFrame, rule: DuplicateRule) -> DataFrame:
+    """The close pairs that are duplicates, as links: the ranks of the `loser` and the `winner`, and a `district`."""
+    correlated = _correlate(
+        pairs,
+        loser=F.greatest("a.rank", "b.rank"),
+        winner=F.least("a.rank", "b.rank"),
+        district=_district("a.x", "a.y"),
+    )
+    similar = (F.col("n_shared") >= rule.min_shared_months) & (F.col("correlation") >= rule.min_correlation)
+    return correlated.where(similar).select("loser", "winner", "district")
+
 
-    members: DataFrame
-    pairs: DataFrame
-    large_piles: HotKeys
+def _district(x: str, y: str) -> Column:
+    return F.hash(cell_of(x, _DISTRICT_METRES), cell_of(y, _DISTRICT_METRES))
 
 
-def _link_duplicates(entries: DataFrame, years: DataFrame, rule: DuplicateRule) -> _Links:
-    """Stations with the same position and series are duplicates of each other and of the same others.
+def _with_leader(stations: DataFrame, rule: DuplicateRule) -> DataFrame:
+    """Add the rank of a `leader`: the station itself, or the best of its duplicates that is cheap to find.
 
-    Only the first of such twins is compared, so a pile of copies causes no pairs at all.
+    Those are the best station of each cell nearby, and the first with the very same series in its own cell.
     """
-    can_correlate = (F.col("n_values") >= rule.min_shared_months) & (F.array_min("series") < F.array_max("series"))
-    comparable = _close_series(entries, years, rule.radius_m).where(can_correlate)
-    stations = materialize(comparable.withColumn("pile", F.struct("x", "y", "content")))
-    firsts = stations.groupBy("pile").agg(F.min("station_id").alias("station_id"))
-    pairs = _correlate(close_pairs(stations.join(firsts, "station_id", "left_semi").drop("pile"), rule.radius_m))
-    similar = (F.col("n_shared") >= rule.min_shared_months) & (F.col("correlation") >= rule.min_correlation)
-    members = materialize(lookup_join(stations, firsts.toDF("pile", "twin_of"), ["pile"]).drop("pile"))
-    return _Links(members, pairs.where(similar), HotKeys.of(members, ["twin_of"]))
+    in_cells = neighbours.in_tight_cell(stations, rule.radius_m)
+    best_of_cells = in_cells.groupBy(*CELL).agg(F.min("rank")["station_id"].alias("station_id"))
+    with_best = neighbours.close_join(stations, stations.join(best_of_cells, "station_id", "left_semi"), rule.radius_m)
+    rivals = _duplicates_among(with_best, rule).groupBy("loser.station_id").agg(F.min("winner").alias("rival"))
+    twins = in_cells.groupBy(*CELL, "content").agg(F.min("rank").alias("twin"))
+    led = lookup_join(in_cells, twins, [*CELL, "content"]).join(rivals, "station_id", "left")
+    return materialize_joined(led.select(*stations.columns, F.least("twin", "rival").alias("leader")))
+
 
+def _links(stations: DataFrame, rule: DuplicateRule) -> DataFrame:
+    """Enough links to connect all duplicates and to show every station the best one that beats it.
 
-def _rank(n_values: str, station_id: str) -> Column:
-    """Sorts the station with the most values first, and among equals the smallest id."""
-    return F.struct((-F.col(n_values)).alias("shortness"), F.col(station_id).alias("station_id"))
+    Where a cell is crowded, the followers of one leader are not compared with each other, since the
+    leader connects and beats them all. A pile of copies thus costs a link per station, not per pair.
+    """
+    crowd_size = math.isqrt(rows_per_task(stations.sparkSession))
+    cell_sizes = neighbours.in_tight_cell(stations, rule.radius_m).groupBy(*CELL).count()
+    if cell_sizes.where(F.col("count") > crowd_size).isEmpty():
+        return _duplicates_among(neighbours.close_pairs(stations, rule.radius_m), rule)
+    led = _with_leader(stations, rule)
+    crowds = led.groupBy("leader").agg(F.when(F.count("*") > crowd_size, F.col("leader.station_id")).alias("crowd"))
+    others = neighbours.close_pairs(lookup_join(led, crowds, ["leader"]), rule.radius_m, except_within="crowd")
+    to_leaders = led.where("leader != rank").select("rank", "leader", _district("x", "y"))
+    return _duplicates_among(others, rule).union(to_leaders)
 
 
 def keep_longest_record(entries: DataFrame, years: DataFrame, rule: DuplicateRule = DuplicateRule()) -> DataFrame:
     """Each station that has a duplicate with a better record, and the best of those as `kept_id`."""
-    links = _link_duplicates(entries, years, rule)
-    winner = F.least(_rank("n_a", "station_a"), _rank("n_b", "station_b"))
-    sides = links.pairs.select(F.explode(F.array("station_a", "station_b")).alias("twin_of"), winner.alias("winner"))
-    rivals = sides.groupBy("twin_of").agg(F.min("winner").alias("rival"))
-    best = F.least("rival", _rank("n_values", "twin_of"))
-    return (
-        links.large_piles.join(links.members.select("station_id", "twin_of", "n_values"), rivals, "left")
-        .where(best["station_id"] != F.col("station_id"))
-        .select(
-            "station_id", best["station_id"].alias("kept_id"), "n_values", (-best["shortness"]).alias("kept_n_values")
-        )
+    links = _links(_comparable_series(entries, years, rule), rule)
+    losers = links.groupBy("loser").agg(F.min("winner").alias("kept"))
+    return losers.selectExpr(
+        "loser.station_id",
+        "kept.station_id AS kept_id",
+        "-loser.shortness AS n_values",
+        "-kept.shortness AS kept_n_values",
     )
 
 
 def _grouped_series(entries: DataFrame, years: DataFrame, rule: DuplicateRule) -> DataFrame:
     """The series of all linked stations with their `group_id`, `group_size` and the group's `kept_id`."""
-    links = _link_duplicates(entries, years, rule)
-    edges = links.pairs.hint("rebalance", "district").select("station_a", "station_b")
-    components = connected_components(edges).toDF("twin_of", "group_id")
-    labelled = links.large_piles.join(links.members, components, "left")
-    members = materialize(labelled.withColumn("group_id", F.coalesce("group_id", "twin_of")))
+    stations = _comparable_series(entries, years, rule)
+    edges = _links(stations, rule).hint("rebalance", "district").select("loser.station_id", "winner.station_id")
+    components = connected_components(edges).toDF("station_id", "group_id")
+    members = materialize_joined(stations.join(components, "station_id"))
     groups = members.groupBy("group_id").agg(
-        F.count("*").alias("group_size"), F.min(_rank("n_values", "station_id"))["station_id"].alias("kept_id")
+        F.count("*").alias("group_size"), F.min("rank")["station_id"].alias("kept_id")
     )
-    return lookup_join(members, groups.where("group_size > 1"), ["group_id"])
+    return lookup_join(members, groups, ["group_id"])
 
 
 def duplicate_station_groups(entries: DataFrame, years: DataFrame, rule: DuplicateRule = DuplicateRule()) -> DataFrame:
@@ -134,6 +156,6 @@ def splice_duplicate_series(entries: DataFrame, years: DataFrame, rule: Duplicat
     best = (
         values.where("discharge IS NOT NULL")
         .groupBy("kept_id", month_date(F.col("first_month") + F.col("offset")).alias("obs_date"))
-        .agg(F.min(F.struct(_rank("n_values", "station_id").alias("source"), "discharge")).alias("best"))
+        .agg(F.min(F.struct("rank", "discharge")).alias("best"))
     )
-    return best.selectExpr("kept_id AS station_id", "obs_date", "best.discharge", "best.source.station_id AS source_id")
+    return best.selectExpr("kept_id AS station_id", "obs_date", "best.discharge", "best.rank.station_id AS source_id")

@@ -20,6 +20,15 @@ def in_own_cell(points: DataFrame, size: str | float) -> DataFrame:
     return points.withColumns({"cell_x": cell_of("x", size), "cell_y": cell_of("y", size)})
 
 
+def tight_cell_size(radius: float) -> float:
+    """The side of a cell so small that all its points are within `radius` of each other."""
+    return 0.7 * radius
+
+
+def in_tight_cell(points: DataFrame, radius: float) -> DataFrame:
+    return in_own_cell(points, tight_cell_size(radius))
+
+
 def in_cells_within(points: DataFrame, reach: str | float, size: str | float) -> DataFrame:
     """Repeat each point for every cell that may hold something within `reach` of it."""
     return points.select("*", *cells_of_box(*box_around(XY, f"{reach} * {_SLACK}D"), size))
@@ -39,20 +48,31 @@ def drop_isolated(points: DataFrame, radius: float) -> DataFrame:
     return points.join(cells.where("n_in_reach = 1").select("station_id"), "station_id", "left_anti")
 
 
-def close_pairs(points: DataFrame, radius: float) -> DataFrame:
-    """The pairs at most `radius` apart: structs `a` and `b` of their rows, in id order, and `distance_m`."""
+def close_join(points: DataFrame, others: DataFrame, radius: float, except_within: str | None = None) -> DataFrame:
+    """Each point with the others at most `radius` away: structs `a` and `b` of their rows, and `distance_m`.
+
+    Rows with the same non-null value in the column `except_within` are never even brought together.
+    """
     # With cells this wide a row, which may carry a whole series, is sent to two cells on average.
-    size = 4 * radius
-    row = F.struct(*points.columns)
-    one = in_own_cell(points, size).select(*CELL, row.alias("a"))
-    other = in_cells_within(points, radius, size).select(*CELL, row.alias("b"))
-    return (
-        pair_join(one, other.hint("merge"), CELL)
-        .select("a", "b", distance(("a.x", "a.y"), ("b.x", "b.y")).alias("distance_m"))
-        .where(f"a.station_id < b.station_id AND distance_m <= {radius}")
+    size, keys = 4 * radius, CELL
+    one = in_own_cell(points, size).select(*CELL, F.struct(*points.columns).alias("a"))
+    other = in_cells_within(others, radius, size).select(*CELL, F.struct(*others.columns).alias("b"))
+    if except_within is not None:
+        one, keys = one.withColumn("part", F.struct(f"a.{except_within}")), [*CELL, "part"]
+        other = lookup_join(other, one.select(*keys).distinct(), CELL).where(
+            f"(part.{except_within} = b.{except_within}) IS NOT TRUE"
+        )
+    pairs = pair_join(one, other.hint("merge"), keys)
+    return pairs.select("a", "b", distance(("a.x", "a.y"), ("b.x", "b.y")).alias("distance_m")).where(
+        F.col("distance_m") <= radius
     )
 
 
+def close_pairs(points: DataFrame, radius: float, except_within: str | None = None) -> DataFrame:
+    """`close_join` of the points with themselves, giving each pair once, in id order."""
+    return close_join(points, points, radius, except_within).where("a.station_id < b.station_id")
+
+
 def _sites_with_reach(points: DataFrame, k: int) -> DataFrame:
     """Each occupied position with its first k + 1 `ids` and a `reach` within which k other sites lie.
 

@@ -15,7 +15,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.execution import materialize, spread
+from gaugeflow.execution import materialize, materialize_joined, spread
 from gaugeflow.functions import geometry
 from gaugeflow.functions.codes import region_code
 from gaugeflow.functions.geometry import Point
@@ -38,6 +38,9 @@ _POSITION, _LANDMARK = ("lon", "lat"), ("mark_lon", "mark_lat")
 _SOUTH_WEST, _NORTH_EAST = ("min_lon", "min_lat"), ("max_lon", "max_lat")
 _EDGE = ("x1", "y1"), ("x2", "y2")
 
+# A position with its hash. Spark reuses a partitioning by a whole number, but not always one by doubles.
+_SPOT = ["spot", *_POSITION]
+
 
 @dataclass(frozen=True)
 class RegionLayer:
@@ -71,7 +74,7 @@ class RegionLayer:
     def edges_of(self, with_arcs: DataFrame) -> DataFrame:
         """Repeat points that were joined to arcs for each edge of the arc."""
         edges = self.lookup(self.arcs.select(*_ARC, "edges"))
-        return with_arcs.join(edges, _ARC).selectExpr(*_POSITION, "poly_id", "inline(edges)")
+        return with_arcs.join(edges, _ARC).selectExpr(*_SPOT, "poly_id", "inline(edges)")
 
 
 def prepare_regions(vertices: DataFrame) -> RegionLayer:
@@ -142,11 +145,12 @@ def _boxes_within(points: DataFrame, index: DataFrame, reach: str) -> DataFrame:
 
 
 def _positions(entries: DataFrame) -> DataFrame:
-    return spread(entries.where(is_finite("lon") & is_finite("lat")).select(*_POSITION).distinct(), *_POSITION)
+    distinct = entries.where(is_finite("lon") & is_finite("lat")).select(*_POSITION).distinct()
+    return spread(distinct.withColumn("spot", F.hash(*_POSITION)), "spot")
 
 
 def _attach(entries: DataFrame, by_position: DataFrame, how: str = "inner") -> DataFrame:
-    found = [name for name in by_position.columns if name not in _POSITION]
+    found = [name for name in by_position.columns if name not in _SPOT]
     return lookup_join(entries, by_position, list(_POSITION), how).select(*entries.columns, *found)
 
 
@@ -159,13 +163,13 @@ def _containing(positions: DataFrame, layer: RegionLayer) -> DataFrame:
     shadows = _index_boxes(layer.arcs.selectExpr(*_ARC, "ring_min_lon AS min_lon", "min_lat", *_NORTH_EAST))
     return (
         layer.edges_of(_boxes_within(positions, layer.lookup(shadows), "0"))
-        .groupBy(*_POSITION, "poly_id")
+        .groupBy(*_SPOT, "poly_id")
         .agg(
             F.count_if(geometry.ray_crosses(_POSITION, *_EDGE)).alias("crossings"),
             F.bool_or(geometry.is_on_segment(_POSITION, *_EDGE)).alias("on_border"),
         )
         .where("crossings % 2 = 1 AND NOT on_border")
-        .select(*_POSITION, "poly_id")
+        .select(*_SPOT, "poly_id")
     )
 
 
@@ -182,16 +186,16 @@ def _nearest(positions: DataFrame, layer: RegionLayer) -> DataFrame:
     reach = (F.min(geometry.distance(_POSITION, _LANDMARK)) * (1 + _TIE) + 2 * _TIE).alias("reach")
 
     def arcs_in_reach(with_landmarks: DataFrame) -> DataFrame:
-        return _boxes_within(with_landmarks.groupBy(*_POSITION).agg(reach), layer.lookup(outlines), "reach")
+        return _boxes_within(with_landmarks.groupBy(*_SPOT).agg(reach), layer.lookup(outlines), "reach")
 
     rough = _in_cells(positions, _POSITION, _POSITION).join(layer.lookup(landmarks), _CELL)
     return (
         layer.edges_of(arcs_in_reach(arcs_in_reach(rough)))
-        .groupBy(*_POSITION, "poly_id")
+        .groupBy(*_SPOT, "poly_id")
         .agg(F.min(geometry.segment_distance(_POSITION, *_EDGE)).alias("gap"))
-        .withColumn("distance_deg", F.min("gap").over(Window.partitionBy(*_POSITION)))
+        .withColumn("distance_deg", F.min("gap").over(Window.partitionBy(*_SPOT)))
         .where(f"gap <= distance_deg + {_TIE}")
-        .groupBy(*_POSITION)
+        .groupBy(*_SPOT)
         .agg(F.min("poly_id").alias("poly_id"), F.min("distance_deg").alias("distance_deg"))
     )
 
@@ -201,7 +205,7 @@ def join_point_in_polygon(entries: DataFrame, layer: RegionLayer) -> DataFrame:
 
     Adds `poly_id`, `n_containing`, which shows where polygons overlap, and `is_first` for the lowest.
     """
-    same_position = Window.partitionBy(*_POSITION)
+    same_position = Window.partitionBy(*_SPOT)
     overlap = {
         "n_containing": F.count("*").over(same_position).cast("int"),
         "is_first": F.col("poly_id") == F.min("poly_id").over(same_position),
@@ -223,10 +227,10 @@ def assign_region(entries: DataFrame, layer: RegionLayer) -> DataFrame:
     `match_kind` is inside, nearest, or none for an entry without a position.
     """
     positions = _positions(entries)
-    first = _containing(positions, layer).groupBy(*_POSITION).agg(F.min("poly_id").alias("poly_id"))
-    placed = materialize(positions.join(first, list(_POSITION), "left"))
+    first = _containing(positions, layer).groupBy(*_SPOT).agg(F.min("poly_id").alias("poly_id"))
+    placed = materialize_joined(positions.join(first, _SPOT, "left"))
     inside = placed.where("poly_id IS NOT NULL").selectExpr("*", "0D AS distance_deg", "'inside' AS match_kind")
-    outside = _nearest(spread(placed.where("poly_id IS NULL").drop("poly_id"), *_POSITION), layer)
+    outside = _nearest(spread(placed.where("poly_id IS NULL").drop("poly_id"), "spot"), layer)
     matches = inside.unionByName(outside.selectExpr("*", "'nearest' AS match_kind"))
     codes = layer.lookup(layer.arcs.where("is_first_arc").select("poly_id", "wmo_reg", "wmo_subreg"))
     regions = matches.join(codes, "poly_id").select(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.config import DEFAULTS, Bounds
-from gaugeflow.execution import materialize
+from gaugeflow.execution import materialize, materialize_joined
 from gaugeflow.functions.geometry import distance
 from gaugeflow.functions.text import dataset_label, null_if_empty
 from gaugeflow.operators.catalog import first_entries
@@ -110,7 +110,7 @@ def infer_river_network(
     """
     gauges = materialize(_gauges(entries, bounds))
     along_rivers = materialize(_same_river_links(gauges))
-    links = materialize(along_rivers.drop("area").unionByName(_confluence_links(gauges, along_rivers)))
+    links = materialize_joined(along_rivers.drop("area").unionByName(_confluence_links(gauges, along_rivers)))
     linked = gauges.select("station_id", *_RIVER, "area").join(links, "station_id", "left")
     places = accumulate_forest(linked.selectExpr("station_id AS node", "downstream_id AS parent")).selectExpr(
         "node AS station_id", "root AS outlet_id", "depth AS n_downstream", "n_descendants AS n_upstream"

@@ -58,6 +58,11 @@ def station_series(years: DataFrame) -> DataFrame:
     return gathered.select("station_id", "first_month", series.alias("series"), "n_values", "content")
 
 
+def record_rank() -> Column:
+    """Sorts the station with the most `n_values` first, and among equals the smallest id."""
+    return F.struct((-F.col("n_values")).alias("shortness"), "station_id")
+
+
 def shared_months(pairs: DataFrame) -> DataFrame:
     """For structs `a` and `b` of `station_series` columns, `value_a` and `value_b` of each shared month.
 

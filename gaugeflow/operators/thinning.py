@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.execution import materialize
+from gaugeflow.execution import materialize, materialize_joined
 from gaugeflow.functions.geometry import distance
-from gaugeflow.operators.neighbours import CELL, XY, in_cells_within, in_own_cell, is_own_cell
+from gaugeflow.operators.neighbours import CELL, XY, in_cells_within, in_tight_cell, is_own_cell, tight_cell_size
+from gaugeflow.operators.series import record_rank
 from gaugeflow.relational.rows import union_all
 from gaugeflow.relational.skew import HotKeys
 
@@ -30,17 +31,12 @@ def _near(rows: DataFrame, centres: DataFrame, radius: float, crowded: HotKeys,
 
     A cell holds at most one centre, so a row meets a few at most.
     """
-    around = crowded.replicate(in_cells_within(centres, radius, _cell_size(radius)))
+    around = crowded.replicate(in_cells_within(centres, radius, tight_cell_size(radius)))
     same_cell = F.expr(" AND ".join(f"{key} = near_{key}" for key in crowded.salted_keys))
     is_close = same_cell & (distance(XY, ("near_x", "near_y")) <= radius)
     return crowded.scatter(rows).join(around.toDF(*(f"near_{name}" for name in around.columns)), is_close, how)
 
 
-def _cell_size(radius: float) -> float:
-    """So small that all stations of a cell are close to each other."""
-    return 0.7 * radius
-
-
 def _locally_best(undecided: DataFrame, radius: float, crowded: HotKeys) -> DataFrame:
     """The stations that no undecided station nearby outranks. Only the best of a cell can be one."""
     contenders = undecided.groupBy(*CELL).agg(F.min("rank"), *(F.min_by(axis, "rank") for axis in XY))
@@ -81,8 +77,7 @@ def thin_station_network(points: DataFrame, radius: float = 2000.0) -> DataFrame
 
     More values rank higher, then the smaller station_id.
     """
-    rank = "struct(-n_values AS shortness, station_id) AS rank"
-    stations = materialize(in_own_cell(points, _cell_size(radius)).selectExpr("*", rank))
+    stations = materialize_joined(in_tight_cell(points, radius).withColumn("rank", record_rank()))
     crowded = HotKeys.of(stations, CELL)
     undecided, selected = stations, []
     while not selected or not undecided.isEmpty():

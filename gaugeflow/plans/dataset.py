@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow.execution import materialize, scratch_folder
+from gaugeflow.execution import materialize, materialize_joined, scratch_folder
 from gaugeflow.jobs import dataset, full_run
 from gaugeflow.operators import screening, series
 from gaugeflow.operators.numbering import index_stations
@@ -90,7 +90,7 @@ def export_with_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
 def hydrograph_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time-by-station matrix, as one dense vector per position on the station axis."""
     kept, years = _kept_with_years(Inputs(spark, data_dir))
-    matrix = series.hydrograph_matrix(materialize(index_stations(kept)), years)
+    matrix = series.hydrograph_matrix(materialize_joined(index_stations(kept)), years)
     return matrix.select("station_index", "station_id", "hydrograph")
 
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.execution import materialize, materialize_as_table
+from gaugeflow.execution import materialize_joined
 from gaugeflow.relational.skew import HotKeys, rows_per_task
 
 
@@ -18,13 +18,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     turns its own edges into stars, so the more a component's edges lie together, the fewer passes follow.
     """
     ends = edges.toDF("high", "low")
-    edges = materialize(ends.mapInArrow(_stars_of_batches, ends.schema))
+    edges = materialize_joined(ends.mapInArrow(_stars_of_batches, ends.schema))
     while True:
         all_stars, max_degree = _shape(edges)
         if all_stars:
             leaves = edges.selectExpr("high AS node", "low AS component")
             return leaves.union(edges.select("low", "low").distinct())
-        edges = materialize_as_table(_pull_together(edges, max_degree > rows_per_task(edges.sparkSession)))
+        edges = materialize_joined(_pull_together(edges, max_degree > rows_per_task(edges.sparkSession)))
 
 
 def _stars_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +70,7 @@ def accumulate_forest(nodes: DataFrame) -> DataFrame:
     By pointer doubling: on pass k a node hands what it has counted to its ancestor 2**k steps up, and
     takes over that ancestor's pointer.
     """
-    state = materialize_as_table(
+    state = materialize_joined(
         nodes.selectExpr(
             "node",
             "parent AS ancestor",
@@ -93,4 +93,4 @@ def accumulate_forest(nodes: DataFrame) -> DataFrame:
         handed_up = climbing.groupBy("ancestor").agg(F.sum(F.col("n_descendants") + 1)).toDF("node", "received")
         moved = jumped.unionByName(state.where("ancestor IS NULL")).join(handed_up, "node", "left")
         counted = moved.withColumn("n_descendants", F.expr("n_descendants + coalesce(received, 0)"))
-        state = materialize_as_table(counted.drop("received"))
+        state = materialize_joined(counted.drop("received"))

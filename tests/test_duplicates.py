@@ -1,8 +1,11 @@
+import numpy as np
 import pytest
 
 from gaugeflow.operators import copies, duplicates
-from gaugeflow.schemas import GAUGE_STATIONS
-from tests.builders import entry, month, table, tuples, year_rows
+from gaugeflow.plans.registry import named_queries, sql_statements
+from gaugeflow.schemas import DENIED_STATIONS, GAUGE_READINGS, GAUGE_STATIONS
+from tests.builders import entry, month, river_flows, series, store, table, tuples, year_rows
+from tests.tables import assert_same_table, run_sql
 
 FLOW = [float(n % 7) for n in range(30)]
 
@@ -28,6 +31,21 @@ def test_a_chain_and_a_pile_of_twins_form_one_group_that_is_spliced_by_rank(spar
     assert tuples(spliced) == [("B", month(1990, n), chain[source][n], source) for n, source in enumerate(sources)]
 
 
+@pytest.mark.parametrize("name", ["keep_longest_record", "duplicate_station_groups"])
+def test_crowds_of_copies_give_the_result_of_comparing_all_pairs(strained, tmp_path, name):
+    draw, flows = np.random.default_rng(4), river_flows(3, 4) ** np.array([[1], [-1], [8]])
+    entries, log = [entry("STRAY", x=0.0, y=0.0)], series("STRAY", draw.random(60))
+    for n in range(60):
+        copy = flows[n % 3] if n < 20 else flows[n % 3][: draw.integers(10, 48)] * (1 + n / 100)
+        entries.append(entry(f"S{n:02}", x=draw.normal(0, 5 + 6 * n), y=draw.normal(0, 5)))
+        log += series(f"S{n:02}", copy)
+    store(tmp_path / "gauge_stations.parquet", GAUGE_STATIONS, entries)
+    store(tmp_path / "gauge_readings.parquet", GAUGE_READINGS, log)
+    store(tmp_path / "denied_stations.parquet", DENIED_STATIONS, [{"station_id": "S07"}])
+    result = named_queries()[name](strained, str(tmp_path)).toArrow()
+    assert_same_table(result, run_sql(tmp_path, sql_statements()[name]))
+
+
 def test_series_are_identical_only_if_their_gaps_fall_on_the_same_months(spark):
     flows = {"A": [*FLOW[:13], None, 5.0], "B": [-0.0, *FLOW[1:13], float("nan"), 5.0] + [None] * 30}
     flows |= {"moved gap": [*FLOW[:13], 5.0, None], "a year late": [None] * 12 + flows["A"]}

@@ -11,11 +11,10 @@ from tests.tables import assert_same_table, run_sql
 
 QUERIES, STATEMENTS = named_queries(), sql_statements()
 
-# Between them these take every path that a query has for hot keys and for sides too large to broadcast.
+# These take paths for hot keys, and for sides too large to broadcast, that no smaller test reaches.
 STRAINED_QUERIES = [
     "coordinate_outliers",
     "identical_series",
-    "keep_longest_record",
     "number_stations",
     "overlapping_basin_files",
     "reading_revisions",
