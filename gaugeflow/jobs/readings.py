@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from gaugeflow.config import DEFAULTS, Calendar
 from gaugeflow.execution import materialize, side_by_side
 from gaugeflow.jobs.crawl import quarantine_pages
-from gaugeflow.operators import pages, readings
+from gaugeflow.operators import log_checks, pages, readings
 from gaugeflow.operators.readings import READING_KEY
 from gaugeflow.relational.skew import broadcast_if_small
 from gaugeflow.schemas import DISCHARGE, GAUGE_READINGS, LONG, TIMESTAMP, record
@@ -28,7 +28,7 @@ def validate_readings(
     Publishes the good readings as `clean`; those off the 15th, off the calendar or negative as
     `quarantine`; the repeated, superseded and missing ones as `unused`; and the counts as `report`.
     """
-    judged = readings.judge_readings(read_table(spark, readings_path, GAUGE_READINGS), calendar)
+    judged = log_checks.judge_readings(read_table(spark, readings_path, GAUGE_READINGS), calendar)
     verdict = F.col("verdict")
     with publishing(spark, folder) as release:
         stored = release.write_split(
@@ -37,7 +37,7 @@ def validate_readings(
             quarantine=verdict.isin("off_day", "off_calendar", "negative"),
             unused=F.lit(True),
         )
-        release.write("report", readings.count_verdicts(stored))
+        release.write("report", log_checks.count_verdicts(stored))
     return release
 
 

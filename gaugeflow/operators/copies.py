@@ -48,8 +48,8 @@ def _band_keys(tokens: Column, n_bands: int) -> Column:
     return bands(tokens)
 
 
-def _similar_groups(series: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of distinct series that share a MinHash band and prove similar on their real values."""
+def _shared_buckets(series: DataFrame, threshold: float) -> DataFrame:
+    """Each series once for every MinHash `bucket` that it shares, with the buckets of its `earlier` bands."""
     hit_rate = min(threshold**_HASHES_PER_BAND, 1 - _MISS_RATE)
     n_bands = math.ceil(math.log(_MISS_RATE) / math.log(1 - hit_rate))
 
@@ -57,22 +57,28 @@ def _similar_groups(series: DataFrame, threshold: float) -> DataFrame:
         return F.when(discharge.isNotNull(), F.xxhash64(F.col("first_month") + offset, discharge))
 
     keys = _band_keys(F.array_compact(F.transform("series", token)), n_bands)
-    buckets = materialize(series.select("station_id", F.explode(keys).alias("bucket")))
-    candidates = (
-        pair_join(buckets.toDF("group_a", "bucket"), buckets.toDF("group_b", "bucket"), ["bucket"])
-        .where("group_a < group_b")
-        .select("group_a", "group_b")
-        .distinct()
+    signatures = materialize(series.select("station_id", keys.alias("keys")))
+    buckets = signatures.select("*", F.posexplode("keys").alias("band", "bucket"))
+    shared = lookup_join(buckets, buckets.groupBy("bucket").count().where("count > 1"), ["bucket"], "left_semi")
+    member = "struct(station_id, first_month, series, n_values, slice(keys, 1, band) AS earlier) AS member"
+    return shared.join(series.hint("merge"), "station_id").selectExpr("bucket", member)
+
+
+def _similar_groups(series: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of distinct series that prove similar. A pair is measured once, in the first bucket it shares."""
+    buckets = materialize_joined(_shared_buckets(series, threshold))
+    met = pair_join(buckets.toDF("bucket", "a"), buckets.toDF("bucket", "b").hint("merge"), ["bucket"])
+    candidates = met.where("a.station_id < b.station_id AND NOT arrays_overlap(a.earlier, b.earlier)").selectExpr(
+        "a", "b", "a.station_id AS group_a", "b.station_id AS group_b", "a.n_values + b.n_values AS n_together"
     )
-    for side in ("a", "b"):
-        values = series.select("station_id", F.struct("first_month", "series", "n_values")).toDF(f"group_{side}", side)
-        candidates = candidates.join(values.hint("merge"), f"group_{side}")
-    n_equal = F.count_if(F.col("value_a") == F.col("value_b"))
-    n_either = F.first(F.col("a.n_values") + F.col("b.n_values")) - n_equal
-    compared = shared_months(candidates).groupBy("group_a", "group_b").agg(
-        n_equal.cast("int").alias("n_equal"), (n_equal / n_either).alias("similarity")
+    return (
+        shared_months(candidates)
+        .where("value_a = value_b")
+        .groupBy("group_a", "group_b", "n_together")
+        .agg(F.count("*").cast("int").alias("n_equal"))
+        .selectExpr("group_a", "group_b", "n_equal", "n_equal / (n_together - n_equal) AS similarity")
+        .where(F.col("similarity") >= threshold)
     )
-    return compared.where(F.col("similarity") >= threshold)
 
 
 def similar_series_search(years: DataFrame, threshold: float = 0.7, min_values: int = 12) -> DataFrame:

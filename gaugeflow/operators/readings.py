@@ -2,20 +2,17 @@
 
 Most work starts from *year rows*: one row per station, year and day of the month, with the twelve
 current discharges in an array. Every task folds its share of the log into such rows before the
-shuffle. That moves a twelfth of the rows, and a station that was downloaded over and over is both
-reduced on the spot and spread over its years.
+shuffle. As a download's months lie together, that moves a twelfth of the rows, and a station that was
+downloaded over and over is both reduced on the spot and spread over its years.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.config import DEFAULTS, MID_MONTH, Calendar
-from gaugeflow.execution import materialize
 from gaugeflow.functions.dates import format_day
-from gaugeflow.functions.numbers import finite, is_finite
-from gaugeflow.relational.ordering import with_adjacent
+from gaugeflow.functions.numbers import finite
 from gaugeflow.relational.rows import keep_last
-from gaugeflow.relational.skew import HotKeys, lookup_join
 
 READING_KEY = ["station_id", "obs_date"]
 
@@ -31,8 +28,14 @@ def current_years(log: DataFrame, *extras: Column, order: str = "reading_id") ->
     A month that is missing or was never logged is null in `discharges`; bit `month - 1` of `logged`
     tells the two apart. `extras` are further aggregates over the log rows of a year.
     """
-    parts = {"obs_year": F.year, "obs_month": F.month, "obs_day": F.dayofmonth}
-    dated = log.withColumns({"discharge": finite("discharge")} | {k: part("obs_date") for k, part in parts.items()})
+    dated = log.withColumns(
+        {
+            "discharge": finite("discharge"),
+            "obs_year": F.year("obs_date"),
+            "obs_month": F.month("obs_date"),
+            "obs_day": F.dayofmonth("obs_date"),
+        }
+    )
     months = ", ".join(f"max_by(discharge, {order}) FILTER (WHERE obs_month = {month})" for month in range(1, 13))
     return dated.groupBy("station_id", "obs_year", "obs_day").agg(
         F.expr(f"array({months})").alias("discharges"),
@@ -106,66 +109,6 @@ def station_record_summary(years: DataFrame, calendar: Calendar = DEFAULTS.calen
     return summary.withColumn("last_update", format_day("last_valid", "-"))
 
 
-def reading_revisions(log: DataFrame) -> DataFrame:
-    """The readings that differ from the one logged just before them for the same station and date.
-
-    Copies of a row follow each other and do not differ, so they need no removal.
-    """
-    cleaned = log.withColumn("discharge", finite("discharge"))
-    hot = HotKeys.of(log, ["station_id"])
-    paired = with_adjacent(cleaned, READING_KEY, ["reading_id"], hot, ["reading_id", "discharge"], step=-1)
-    old, new = F.col("adjacent.discharge"), F.col("discharge")
-    return paired.where(F.col("adjacent").isNotNull() & ~new.eqNullSafe(old)).select(
-        "reading_id",
-        *READING_KEY,
-        F.col("adjacent.reading_id").alias("previous_id"),
-        old.alias("old_discharge"),
-        new.alias("new_discharge"),
-        F.when(old.isNull(), "filled").when(new.isNull(), "blanked").otherwise("revised").alias("change_kind"),
-        "fetched_at",
-    )
-
-
-def judge_readings(log: DataFrame, calendar: Calendar = DEFAULTS.calendar) -> DataFrame:
-    """The rows of the log with their `verdict`. A row stands for `n_rows` exact copies of itself."""
-    hot = HotKeys.of(log, ["station_id"])
-    ordinary, crowded = hot.split(log.select(*READING_KEY, finite("discharge").alias("discharge"), "reading_id"))
-    history = Window.partitionBy(*READING_KEY).orderBy("reading_id")
-    rows = ordinary.repartition("station_id").withColumns(
-        {"n_rows": F.lit(1).cast("long"), "next_id": F.lead("reading_id").over(history)}
-    )
-    if crowded is not None:
-        rows = rows.unionByName(_with_next_id_in_hot_stations(crowded))
-    verdict = (
-        F.when(F.col("next_id") == F.col("reading_id"), "repeat")
-        .when(F.col("next_id") > F.col("reading_id"), "superseded")
-        .when(F.dayofmonth("obs_date") != MID_MONTH, "off_day")
-        .when(~F.year("obs_date").between(calendar.first_year, calendar.last_year), "off_calendar")
-        .when(F.col("discharge").isNull(), "missing")
-        .when(F.col("discharge") < 0, "negative")
-        .otherwise("good")
-    )
-    return rows.withColumn("verdict", verdict).drop("next_id")
-
-
-def _with_next_id_in_hot_stations(log: DataFrame) -> DataFrame:
-    """The same by aggregates, which cost more than a window but need no task to see a whole history."""
-    copies = materialize(log.groupBy(*log.columns).count())
-    current = copies.groupBy(*READING_KEY).agg(F.max("reading_id").alias("current_id"))
-    original_and_repeats = "stack(2, 1L, nullif(current_id, reading_id), count - 1, reading_id)"
-    rows = lookup_join(copies, current, READING_KEY)
-    return rows.selectExpr(*log.columns, f"{original_and_repeats} AS (n_rows, next_id)").where("n_rows > 0")
-
-
-def count_verdicts(judged: DataFrame) -> DataFrame:
-    """Per station and verdict the number of log rows and their date range. Every row is counted once."""
-    return judged.groupBy("station_id", "verdict").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.min("obs_date").alias("first_date"),
-        F.max("obs_date").alias("last_date"),
-    )
-
-
 def compare_readings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Each incoming reading with the `change` it makes: inserted, same, blanked or revised."""
     before = stored.select(*READING_KEY, F.struct("discharge").alias("before"))
@@ -188,20 +131,3 @@ def count_changes(merged: DataFrame, compared: DataFrame) -> DataFrame:
     inserted, *others = (F.count_if(F.col("change") == kind).cast("int").alias(f"n_{kind}") for kind in kinds)
     untouched = (F.count_if(F.col("change").isNull()) - F.count("change")).cast("int").alias("n_untouched")
     return rows.groupBy("station_id").agg(inserted, untouched, *others, F.sum("discharge").alias("discharge_sum"))
-
-
-def approx_active_stations(log: DataFrame) -> DataFrame:
-    """Rows with a discharge, and an estimate of their distinct stations, per year, per decade and overall.
-
-    The log is sketched once, by year, and the longer periods are unions of those sketches. Their
-    standard error is below one percent.
-    """
-    by_year = log.where(is_finite("discharge")).groupBy(F.year("obs_date").alias("obs_year")).agg(
-        F.count("*").alias("n_rows"), F.hll_sketch_agg(F.xxhash64("station_id"), 14).alias("sketch")
-    )
-    periods = "stack(3, 'year', obs_year, 'decade', obs_year - pmod(obs_year, 10), 'all', 0)"
-    return (
-        by_year.selectExpr(f"{periods} AS (period_kind, period_start)", "n_rows", "sketch")
-        .groupBy("period_kind", "period_start")
-        .agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_stations"))
-    )

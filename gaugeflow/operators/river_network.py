@@ -19,7 +19,6 @@ from gaugeflow.relational.ordering import with_adjacent
 from gaugeflow.relational.skew import HotKeys
 
 _RIVER = ["basin_code", "river"]
-_CONFLUENCE_NEIGHBOURS = 8
 
 
 def _gauges(entries: DataFrame, bounds: Bounds) -> DataFrame:
@@ -48,7 +47,7 @@ def _same_river_links(gauges: DataFrame) -> DataFrame:
     )
 
 
-def _confluence_links(gauges: DataFrame, along_rivers: DataFrame) -> DataFrame:
+def _confluence_links(gauges: DataFrame, along_rivers: DataFrame, n_neighbours: int) -> DataFrame:
     """From the last gauge of a river to a neighbouring gauge of the basin that could receive its water.
 
     That gauge lies no higher, and drains enough area beyond the gauge above it to hold the tributary.
@@ -58,7 +57,7 @@ def _confluence_links(gauges: DataFrame, along_rivers: DataFrame) -> DataFrame:
         "station_id AS neighbour_id",
         "struct(basin_code, area, altitude, area - coalesce(area_above, 0) AS room) AS main",
     )
-    neighbours = nearest_stations(gauges.dropna(subset=["x", "y"]), _CONFLUENCE_NEIGHBOURS)
+    neighbours = nearest_stations(gauges.dropna(subset=["x", "y"]), n_neighbours)
     return (
         gauges.join(along_rivers, "station_id", "left_anti")
         .join(neighbours, "station_id")
@@ -101,16 +100,21 @@ def infer_river_network(
     bounds: Bounds = DEFAULTS.bounds,
     tolerated_loss: float = 0.1,
     min_months: int = 12,
+    n_neighbours: int = 8,
 ) -> DataFrame:
     """One row per station with a drained area: its link downstream, its place in the network, its balance.
 
+    The catalog does not say where rivers meet, so a `confluence` link is a guess. It is made only to one
+    of the station's `n_neighbours` nearest gauges; with more in between, nothing points to that one.
+
     `balance` is `headwater` without a gauge upstream, `unchecked` with too few common months, `losing`
     if clearly less water passes than the gauges directly above deliver, and otherwise `consistent`. A
     losing gauge points to a withdrawal, a wrong rating curve or a wrong area in the catalog.
     """
     gauges = materialize(_gauges(entries, bounds))
     along_rivers = materialize(_same_river_links(gauges))
-    links = materialize_joined(along_rivers.drop("area").unionByName(_confluence_links(gauges, along_rivers)))
+    confluences = _confluence_links(gauges, along_rivers, n_neighbours)
+    links = materialize_joined(along_rivers.drop("area").unionByName(confluences))
     linked = gauges.select("station_id", *_RIVER, "area").join(links, "station_id", "left")
     places = accumulate_forest(linked.selectExpr("station_id AS node", "downstream_id AS parent")).selectExpr(
         "node AS station_id", "root AS outlet_id", "depth AS n_downstream", "n_descendants AS n_upstream"

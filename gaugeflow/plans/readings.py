@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.execution import scratch_folder
 from gaugeflow.jobs import readings as reading_jobs
-from gaugeflow.operators import audit, pages, readings, series_checks
+from gaugeflow.operators import audit, log_checks, pages, readings, series_checks
 from gaugeflow.plans.inputs import Inputs
 from gaugeflow.sources import archive
 
@@ -16,12 +16,12 @@ def station_record_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly values that a later download changed, blanked or filled."""
-    return readings.reading_revisions(Inputs(spark, data_dir).readings)
+    return log_checks.reading_revisions(Inputs(spark, data_dir).readings)
 
 
 def approx_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the stations that reported in each year, each decade and overall."""
-    return readings.approx_active_stations(Inputs(spark, data_dir).readings)
+    return log_checks.approx_active_stations(Inputs(spark, data_dir).readings)
 
 
 def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
