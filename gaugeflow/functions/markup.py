@@ -48,6 +48,7 @@ def _into_div(div_id: str, path: tuple[int, ...]) -> str:
 
 
 def _any_element() -> str:
+    """One whole element of any tag, with everything inside it."""
     element = _VOID_TAG
     for _ in range(_MAX_NESTING):
         element = rf"{_VOID_TAG}|<[a-z]{_REST_OF_TAG}(?:[^<]++|{element})*+</\w++>"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.codes import region_code, split_region_code, station_number
 from gaugeflow.relational.ordering import SLICE, cut_into_slices, with_group_position, with_overall_position
+from gaugeflow.relational.skew import lookup_join
 from gaugeflow.schemas import ENTRY_KEY
 
 
@@ -19,15 +20,14 @@ def number_stations(located: DataFrame, published: DataFrame | None = None) -> D
     An entry without a region gets an index but no number. With `published`, the station table of an
     earlier release, the index and each region's countdown go on from where that release stopped.
     """
-    code = region_code(F.col("wmo_reg"), F.col("wmo_subreg"))
-    sliced = cut_into_slices(located.withColumn("region_code", code), ENTRY_KEY)
-    first_index = 0 if published is None else published.count()
-    indexed = with_overall_position(sliced, ENTRY_KEY, "station_index", first_index)
-    ranked = with_group_position(indexed, ["region_code"], ENTRY_KEY)
-    position = F.col("position")
+    coded = located.withColumn("region_code", region_code(F.col("wmo_reg"), F.col("wmo_subreg")))
+    first_index, position = 0, F.col("position")
     if published is not None:
-        ranked = ranked.join(published.groupBy("region_code").agg(F.count("*").alias("used")), "region_code", "left")
-        position += F.coalesce("used", F.lit(0))
+        used = published.groupBy("region_code").agg(F.count("*").alias("used"))
+        coded = lookup_join(coded, used, ["region_code"], "left")
+        first_index, position = published.count(), position + F.coalesce("used", F.lit(0))
+    indexed = with_overall_position(cut_into_slices(coded, ENTRY_KEY), ENTRY_KEY, "station_index", first_index)
+    ranked = with_group_position(indexed, ["region_code"], ENTRY_KEY)
     region, subregion = split_region_code(F.col("region_code"))
     numbered = ranked.withColumns(
         {"wmo_reg": region, "wmo_subreg": subregion, "number": station_number(F.col("region_code"), position)}

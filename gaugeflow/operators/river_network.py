@@ -16,7 +16,7 @@ from gaugeflow.operators.neighbours import nearest_stations
 from gaugeflow.operators.screening import filter_min_area, is_out_of_bounds
 from gaugeflow.relational.graphs import accumulate_forest
 from gaugeflow.relational.ordering import with_adjacent
-from gaugeflow.relational.skew import HotKeys
+from gaugeflow.relational.skew import HotKeys, lookup_join
 
 _RIVER = ["basin_code", "river"]
 
@@ -58,10 +58,9 @@ def _confluence_links(gauges: DataFrame, along_rivers: DataFrame, n_neighbours:
         "struct(basin_code, area, altitude, area - coalesce(area_above, 0) AS room) AS main",
     )
     neighbours = nearest_stations(gauges.dropna(subset=["x", "y"]), n_neighbours)
+    river_ends = gauges.join(along_rivers, "station_id", "left_anti")
     return (
-        gauges.join(along_rivers, "station_id", "left_anti")
-        .join(neighbours, "station_id")
-        .join(receivers, "neighbour_id")
+        lookup_join(materialize_joined(river_ends.join(neighbours, "station_id")), receivers, ["neighbour_id"])
         .where("main.basin_code = basin_code AND main.room > area AND main.altitude <= altitude")
         .where(_may_lie_in_catchment(F.col("distance_m"), F.col("main.area")))
         .groupBy("station_id")

@@ -8,10 +8,18 @@ from gaugeflow.session import local_session
 
 pytest.register_assert_rewrite("tests.tables")
 
+# On tables this small the time goes into starting tasks and compiling code, not into running it.
+SMALL_TABLE_SETTINGS = {
+    "spark.sql.shuffle.partitions": "2",
+    "spark.default.parallelism": "2",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = local_session(os.cpu_count(), settings={"spark.sql.shuffle.partitions": "4"})
+    session = local_session(os.cpu_count(), settings=SMALL_TABLE_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -31,6 +39,7 @@ def small_data_dir() -> str:
 def strained(spark: SparkSession) -> SparkSession:
     """A session in which small tables behave like huge ones: keys are hot and nothing is broadcast."""
     session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "4")
     session.conf.set("gaugeflow.rowsPerTask", "9")
     session.conf.set("gaugeflow.maxBroadcastRows", "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
