@@ -1,19 +1,23 @@
 """Intermediate results, partition counts and side-by-side actions.
 
 Everything that a job keeps between its steps lies in the shared folder that the session names in
-`spark.checkpoint.dir`, so losing an executor never loses it.
+`spark.checkpoint.dir`, so losing an executor never loses it. The tables of one Spark application lie
+together in a folder with its id, which can be expired as a whole once the application has ended.
 """
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.sources import filesystem
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a one-machine session may leave it unset."""
@@ -30,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,7 +49,17 @@ def materialize_joined(rows: DataFrame) -> DataFrame:
     A checkpoint keeps the estimate of its plan, which for a join is the product of both sides. Further
     joins would be planned for that absurd size, and in a loop it squares on every pass.
     """
-    path = scratch_folder(rows.sparkSession, "step")
+    return _written(rows, scratch_folder(rows.sparkSession, "steps/step"))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize_joined` for a table too large to leave behind. It can be read only inside the block."""
+    with filesystem.new_subfolder(rows.sparkSession, scratch_folder(rows.sparkSession, "steps/temporary")) as path:
+        yield _written(rows, path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -7,24 +7,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.execution import materialize_joined
-from gaugeflow.relational.skew import HotKeys, rows_per_task
+from gaugeflow.relational.skew import HotKeys, broadcast_if_small, rows_per_task
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, jvm_only: bool = False) -> DataFrame:
     """For edges in two columns, each `node` with the smallest node of its `component`.
 
     Alternates the two star operations of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014), until every component is a star. The number of edges never grows. Each task first
     turns its own edges into stars, so the more a component's edges lie together, the fewer passes follow.
+    `jvm_only` leaves out that first step, the only one that needs Python workers.
     """
     ends = edges.toDF("high", "low")
-    edges = materialize_joined(ends.mapInArrow(_stars_of_batches, ends.schema))
+    if jvm_only:
+        edges = ends.where("high != low").selectExpr("greatest(high, low) AS high", "least(high, low) AS low")
+    else:
+        edges = ends.mapInArrow(_stars_of_batches, ends.schema)
+    edges = materialize_joined(edges)
     while True:
-        all_stars, max_degree = _shape(edges)
+        all_stars, max_degree, n_nodes = _shape(edges)
         if all_stars:
             leaves = edges.selectExpr("high AS node", "low AS component")
             return leaves.union(edges.select("low", "low").distinct())
-        edges = materialize_joined(_pull_together(edges, max_degree > rows_per_task(edges.sparkSession)))
+        edges = materialize_joined(_pull_together(edges, n_nodes, max_degree > rows_per_task(edges.sparkSession)))
 
 
 def _stars_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,19 +50,19 @@ def _stars_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch([list(parents), list(map(root, parents))], batch.schema)
 
 
-def _shape(edges: DataFrame) -> tuple[bool, int]:
-    """Whether every node that has a smaller neighbour has no other, and the highest degree."""
+def _shape(edges: DataFrame) -> tuple[bool, int, int]:
+    """Whether every node that has a smaller neighbour has no other, the highest degree and the node count."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     nodes = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("is_high").alias("is_high"))
-    unsettled, max_degree = nodes.agg(F.expr("count_if(is_high = 1 AND degree > 1)"), F.max("degree")).first()
-    return unsettled == 0, max_degree or 0
+    shape = nodes.selectExpr("count_if(is_high = 1 AND degree > 1) = 0", "coalesce(max(degree), 0)", "count(*)")
+    return tuple(shape.first())
 
 
-def _pull_together(edges: DataFrame, has_hubs: bool) -> DataFrame:
+def _pull_together(edges: DataFrame, n_nodes: int, has_hubs: bool) -> DataFrame:
     def with_smallest_neighbour(of_edges: DataFrame, end: str) -> DataFrame:
         smallest = of_edges.groupBy("high").agg(F.min("low")).toDF(end, "smallest")
         hubs = HotKeys.of(of_edges, [end]) if has_hubs else HotKeys([end])
-        return hubs.join(of_edges, smallest, "left")
+        return hubs.join(of_edges, broadcast_if_small(smallest, n_nodes), "left")
 
     lowered = with_smallest_neighbour(edges, "low").select("high", F.coalesce("smallest", "low").alias("low"))
     hooked = with_smallest_neighbour(lowered.distinct(), "high")

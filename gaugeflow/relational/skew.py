@@ -69,9 +69,9 @@ class HotKeys:
             return rows, None
         return self._matched(rows, "left_anti"), self._matched(rows, "left_semi")
 
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Give each row one of its key's salts."""
-        return self._salted(rows, _one_of("_n_salts", rows.columns))
+    def scatter(self, rows: DataFrame, by: list[str] | None = None) -> DataFrame:
+        """Give each row one of its key's salts, chosen `by` some of its columns or by all."""
+        return self._salted(rows, _one_of("_n_salts", by or rows.columns))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every salt of its key."""
@@ -82,9 +82,9 @@ class HotKeys:
         """The columns on which scattered and replicated rows meet."""
         return self.keys if self.table is None else [*self.keys, SALT]
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", by: list[str] | None = None) -> DataFrame:
         """Join the skewed `rows` to a table with few rows per key: inner, left, semi or anti."""
-        return self.scatter(rows).join(self.replicate(lookup), self.salted_keys, how).drop(SALT)
+        return self.scatter(rows, by).join(self.replicate(lookup), self.salted_keys, how).drop(SALT)
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
         if self.table is None:
@@ -96,9 +96,21 @@ class HotKeys:
         return rows.join(self.table, F.struct(*self.keys) == F.col("_hot"), how)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """`HotKeys.join` in one call. `rows` is read twice, so it should be stored or cheap."""
-    return HotKeys.of(rows, keys).join(rows, lookup, how)
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    at_most: int | None = None,
+    salt_by: list[str] | None = None,
+) -> DataFrame:
+    """`HotKeys.join` in one call. `rows` is read twice, so it should be stored or cheap.
+
+    A lookup known to have `at_most` so many narrow rows is broadcast if that fits, and nothing is counted.
+    """
+    if at_most is not None and fits_broadcast(rows.sparkSession, at_most):
+        return rows.join(F.broadcast(lookup), keys, how)
+    return HotKeys.of(rows, keys).join(rows, lookup, how, salt_by)
 
 
 def pair_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,7 +1,11 @@
 """The few file operations that jobs need, on any file system that the session can reach."""
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +21,13 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def open_in_task(qualified: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of a `qualify`d path and the path within it, for code that has no session."""
+    if qualified.startswith("file:"):
+        return fs.LocalFileSystem(), qualified.removeprefix("file:")
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", qualified))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)
@@ -27,6 +38,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+@contextmanager
+def new_subfolder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A path under a freshly drawn name, which is removed with all that the block has written there."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        system, location = _resolve(spark, path)
+        system.delete(location, True)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     system, location = _resolve(spark, path)
     return system.getContentSummary(location).getLength()

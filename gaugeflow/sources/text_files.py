@@ -5,7 +5,6 @@ listing are done by tasks through Arrow's file systems. Paths in tables are rela
 """
 
 import posixpath
-import re
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -32,12 +31,6 @@ _FILE_SIZES = record(file_path=TEXT, n_bytes=LONG)
 _COMPARE_BYTES = 1 << 20
 
 
-def _open_folder(qualified: str) -> tuple[fs.FileSystem, str]:
-    if qualified.startswith("file:"):
-        return fs.LocalFileSystem(), qualified.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", qualified))
-
-
 def _load(reader: DataFrameReader | DataStreamReader, qualified: str, directory: str, glob: str) -> DataFrame:
     # Looking into subdirectories keeps Spark from taking them for partitions.
     options = {"pathGlobFilter": glob, "recursiveFileLookup": "true"}
@@ -68,7 +61,7 @@ def list_files(spark: SparkSession, folder: str, directory: str) -> DataFrame:
     qualified = filesystem.qualify(spark, folder)
 
     def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open_folder(qualified)
+        system, root = filesystem.open_in_task(qualified)
         files = [info for info in system.get_file_info(fs.FileSelector(f"{root}/{directory}")) if info.is_file]
         paths = pa.array([f"{directory}/{info.base_name}" for info in files], pa.string())
         sizes = pa.array([info.size for info in files], pa.int64())
@@ -116,7 +109,7 @@ def write_text_files(pieces: DataFrame, folder: str) -> int:
     qualified = filesystem.qualify(pieces.sparkSession, folder)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open_folder(qualified)
+        system, root = filesystem.open_in_task(qualified)
         outcomes, directories = Counter(), set()
         for file_path, runs in groupby(_runs_of_text(batches), key=itemgetter(0)):
             if {"", ".", ".."} & set(file_path.split("/")):
