@@ -87,13 +87,13 @@ def _type_of(part: dict) -> str:
 class _TurnVisitor:
     """Flattens one turn. Each control string is one token; the tokens of its `texts` are left to be counted."""
 
-    def __init__(self, role: str, parts: list[dict], chat_format: ChatFormat) -> None:
+    def __init__(self, role: str, parts: list[dict | None], chat_format: ChatFormat) -> None:
         self._format, self._is_learned = chat_format, role in chat_format.learned_roles
         self._pieces, self._length = [], 0
         self.texts, self.loss_spans, self.attachments = [escape(role)], [], []
         self.n_other_tokens = len((_TURN, _CONTENT, _END_TURN))
         self._write(_TURN + self.texts[0] + _CONTENT)
-        for part_type, run in groupby(parts, _type_of):
+        for part_type, run in groupby(filter(None, parts), _type_of):
             if part_type == "text":
                 # As one text, since neighbouring parts could spell a control string between them.
                 run = [{"text": "".join(part["text"] or "" for part in run)}]
@@ -148,7 +148,7 @@ def format_turns(turns: DataFrame, vocabulary: Vocabulary, chat_format: ChatForm
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents = zip(batch["role"].to_pylist(), batch["parts"].to_pylist())
-            visited = [_TurnVisitor(role or "", list(filter(None, parts or [])), chat_format) for role, parts in contents]
+            visited = [_TurnVisitor(role or "", parts or [], chat_format) for role, parts in contents]
             counts = _token_counts(encoder.get(), [text for turn in visited for text in turn.texts])
             columns = [
                 [turn.formatted for turn in visited],

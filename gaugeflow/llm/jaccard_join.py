@@ -106,7 +106,8 @@ def _with_representatives(documents: DataFrame, similarity: ShingleSimilarity) -
     grouped = store(groups.join(texts.select("node", "first_id", "address"), "node"))
     firsts = grouped.groupBy("component").agg(F.min_by(own, F.struct(F.isnull("first_id"), own)).alias("first"))
     linked = lookup_join(grouped, store(firsts), ["component"]).select("node", "first")
-    by_text = store(texts.join(linked, "node", "left").select("address", "size", F.coalesce("first", own).alias("first")))
+    first = F.coalesce("first", own).alias("first")
+    by_text = store(texts.join(linked, "node", "left").select("address", "size", first))
     rows = store(documents.select(_document_key().alias("document"))).select("document", "document.address")
     representative = F.when(F.col("size") > 0, F.col("first")).otherwise(F.col("document"))
     return lookup_join(rows, by_text, ["address"]).select("document", "size", representative.alias("representative"))

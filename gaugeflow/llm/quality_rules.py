@@ -79,8 +79,8 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        gains = F.transform(starts, lambda start, index: F.least(F.get(starts, index + 1) - start, F.lit(_WINDOW_WORDS)))
-        return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
+        gaps = F.transform(starts, lambda start, index: F.get(starts, index + 1) - start)
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(_WINDOW_WORDS)))
 
     def count(windows: Column) -> Column:
         entries = F.transform(windows, lambda hashed, start: F.struct(hashed.alias("hash"), start.alias("start")))
@@ -154,9 +154,8 @@ def adaptive_limits(sketches: DataFrame, rules: QualityRules = QualityRules()) -
         low = quantile(0.5) - margin(0.25) if signal.may_be_too_low else F.lit(0.0)
         return F.struct(low.alias("low"), (quantile(0.5) + margin(0.75)).alias("high")).alias(signal.name)
 
-    of_scopes = store(
-        ranked.groupBy("scope").agg(F.max("total").alias("total"), F.struct(*map(fences, rules.signals)).alias("limits"))
-    )
+    limits = F.struct(*map(fences, rules.signals)).alias("limits")
+    of_scopes = store(ranked.groupBy("scope").agg(F.max("total").alias("total"), limits))
     choices = sketches.select("lang", "source").distinct().select("*", scopes)
     return (
         lookup_join(choices, of_scopes, ["scope"], at_most=of_scopes.count())

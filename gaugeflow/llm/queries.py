@@ -71,8 +71,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(documents: DataFrame) -> DataFrame:
     """The pieces of `pack_documents` for sequences of 4,096 tokens, with a checksum of each."""
     pieces = pack_documents(documents, Vocabulary.from_file(WORD_VOCABULARY), SEQUENCE_END_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key", "ids")
+    of_document = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
+    return pieces.select(*of_document, "sequence_id", "offset", "curve_key", "ids")
 
 
 def curve_packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,9 +99,11 @@ def log_likelihood_ratios(texts: DataFrame, order: int) -> DataFrame:
     suffixes = suffixes.withColumn("ngram", F.right("window", "n"))
     models = store(_smoothed_models(suffixes.groupBy("ngram").agg(*(F.sum(name).alias(name) for name in _VERDICTS))))
 
+    def mixed(shorter: Column, level: Column) -> Column:
+        return level["own"] + level["passed"] * shorter
+
     def log_probability(verdict: str) -> Column:
-        levels = F.col("levels")[verdict]
-        return F.ln(F.aggregate(levels, F.lit(_UNINFORMED), lambda below, level: level["own"] + level["passed"] * below))
+        return F.ln(F.aggregate(F.col("levels")[verdict], F.lit(_UNINFORMED), mixed))
 
     ratios = store(
         lookup_join(suffixes.drop(*_VERDICTS), models, ["ngram"], at_most=models.count())

@@ -24,7 +24,8 @@ def test_the_automaton_finds_what_comparing_all_windows_finds(items, text, max_w
         windows = [item[start : start + length] for start in range(len(item) - length + 1) if length]
         starts = (start for start in range(len(text)) if text[start : start + length] in windows)
         expected |= {(start, start + length, str(number)) for start in starts}
-    automaton = SuffixAutomaton([(str(number), " ".join(item)) for number, item in enumerate(items)], max_words, coverage)
+    named = [(str(number), " ".join(item)) for number, item in enumerate(items)]
+    automaton = SuffixAutomaton(named, max_words, coverage)
     found = automaton.find_windows(automaton.codes.get(word.encode(), -1) for word in text)
     assert {(start, end, item_id) for start, end, item_ids in found for item_id in item_ids} == expected
 

@@ -45,7 +45,8 @@ def test_groups_are_those_of_comparing_all_pairs(strained, corpus):
 
 
 def test_the_join_lists_every_link_between_different_texts(spark, corpus):
-    distinct = sorted((doc_id, text) for text, doc_id in {text: doc_id for doc_id, text in sorted(corpus)[::-1]}.items())
+    first_ids = {text: doc_id for doc_id, text in sorted(corpus, reverse=True)}
+    distinct = sorted((doc_id, text) for text, doc_id in first_ids.items())
     linked = links([shingles(text, 3) for _, text in distinct], 60)
     expected = Counter((distinct[one][0], distinct[other][0], *sizes) for (one, other), sizes in linked.items())
     pairs = similar_pairs(documents(spark, corpus), ShingleSimilarity(3, 60, block_bytes=4000))

@@ -51,7 +51,8 @@ def mean_log_probability(text: str, training: list[str], order: int) -> float:
 
 def test_ratios_are_those_of_plain_witten_bell_models(strained):
     allowed, blocked = words("allowed", 30, "abcd😀"), words("blocked", 20, "cdef")
-    texts = [*((text, "allow") for text in allowed), *((text, "block") for text in blocked), ("abzzfe", None), ("", None)]
+    texts = [(text, "allow") for text in allowed] + [(text, "block") for text in blocked]
+    texts += [("abzzfe", None), ("", None)]
     rows = [(number, *text) for number, text in enumerate(texts)]
     table = small_table(strained, rows, record(address_no=LONG, text=TEXT, trains=TEXT))
     expected = {
@@ -65,7 +66,8 @@ def test_the_longest_fitting_rule_decides_and_odd_urls_get_a_verdict(spark):
     rows = [*enumerate([*RULED, *UNRULED]), (None, "http://example.com/EN/"), (None, "http://example.com/EN/")]
     pages = small_table(spark, rows, PAGES).withColumns({"host": F.lit(1), "row": F.lit(2), "trains": F.lit(3)})
     judged = judge_urls(pages, spark.sql(URL_RULES)).collect()
-    assert Counter((row.page_id, row.url, row.row, row.trains) for row in judged) == Counter((*row, 2, 3) for row in rows)
+    assert Counter((row.page_id, row.url) for row in judged) == Counter(rows)
+    assert {(row.row, row.trains) for row in judged} == {(2, 3)}
     for row in judged:
         by_model = "allow" if row.p_allow is None or row.p_allow >= 0.5 else "block"
         expected = RULED.get(row.url) or (*UNRULED[row.url], None, by_model)
