@@ -98,5 +98,5 @@ def grid_rows(html: Column) -> Column:
     def checked(row: Column) -> Column:
         return F.when(row["obs_year"].isNotNull() & (F.array_size(row["discharges"]) <= 12), row)
 
-    table = markup.table_in_div(html, _CONTENT_ID, _RESULT_DIV)
+    table = markup.first_table(markup.div_by_id(html, _CONTENT_ID, _RESULT_DIV))
     return _unless_broken(F.transform(_data_rows(table, _GRID_HEADER_ROWS), year))

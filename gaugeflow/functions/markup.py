@@ -2,20 +2,21 @@
 
 The portal writes lower-case tags with double-quoted attributes, leaves `br` and `input` unclosed and
 never nests tables. That is not XML, so Spark's `xpath` cannot read it. These patterns never backtrack
-into a repetition, so matching needs no stack, however long the page.
+into a repetition, and nesting is followed by a running depth, so a page may be of any length and depth.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.arrays import skip
-
-# Elements nested deeper than this inside a picked one do not match, so their page is rejected.
-_MAX_NESTING = 16
+from gaugeflow.functions.arrays import bind, skip
 
 _NAME_END = r"(?=[\s/>])"
 _REST_OF_TAG = r'(?:[^>"]++|"[^"]*+")*+>'
-_VOID_TAG = rf"<(?:br|input|img|hr|wbr){_NAME_END}{_REST_OF_TAG}"
+
+# The elements of HTML that have no closing tag.
+_VOID_ELEMENTS = ("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr")
 
 
 def _start(tag: str) -> str:
@@ -32,44 +33,61 @@ def _attribute(name: str, value: str) -> str:
     return rf'(?:\s++(?!{name}=)[^\s=>]++(?:="[^"]*+")?+)*+\s++{name}="{value}"'
 
 
-def _inside_div(stop_at: str = "div") -> str:
-    """Markup up to the end of the current `div`, or up to another tag of `stop_at`, past nested `div`s."""
-    inside = _up_to(stop_at)
-    for _ in range(_MAX_NESTING):
-        inside = rf"(?:[^<]++|<(?!/?(?:{stop_at}){_NAME_END})|{_start('div')}{inside}</div>)*+"
-    return inside
+def _first(markup: Column, pattern: str) -> Column:
+    """Group 1 of the first match; null, not empty, if there is none."""
+    return F.get(F.regexp_extract_all(markup, F.lit(pattern), 1), 0)
 
 
-def _into_div(div_id: str, path: tuple[int, ...]) -> str:
-    """From the `div` with this id to the inside of a descendant. Each step picks a child `div`, from 0."""
-    opening = _up_to("div") + _start("div") + _REST_OF_TAG
-    steps = (f"(?:{opening}{_inside_div()}</div>){{{n}}}{opening}" if n else opening for n in path)
-    return f"<div{_attribute('id', div_id)}{_REST_OF_TAG}{''.join(steps)}"
+def mute_comments(markup: Column) -> Column:
+    """Empty the comments that hold markup, so that none of it is taken for part of the page."""
+    muted = F.regexp_replace(markup, r"<!--(?![^<>]*+(?<=--)>)(?s:.*?)(?:-->|\z)", "<!---->")
+    return F.when(markup.contains("<!--"), muted).otherwise(markup)
 
 
-def _any_element() -> str:
-    """One whole element of any tag, with everything inside it."""
-    element = _VOID_TAG
-    for _ in range(_MAX_NESTING):
-        element = rf"{_VOID_TAG}|<[a-z]{_REST_OF_TAG}(?:[^<]++|{element})*+</\w++>"
-    return f"(?>{element})"
+def _pieces_before(pieces: Column, child: int | None) -> Column:
+    """How many pieces lie before a `child` of the `div` that the first one opens, or else before its end.
 
+    Each piece runs from the name of an opening or closing `div` tag to the next such tag.
+    """
 
-def _first(markup: Column, pattern: str) -> Column:
-    """Group 1 of the first match; null, not empty, if there is none."""
-    return F.get(F.regexp_extract_all(markup, F.lit(pattern), 1), 0)
+    def advance(walk: Column, opens: Column) -> Column:
+        is_outermost = walk["depth"] == 0
+        has_arrived = walk["has_arrived"] | (is_outermost & (~opens | walk["children"].eqNullSafe(child)))
+        return F.struct(
+            (walk["passed"] + (~has_arrived).cast("int")).alias("passed"),
+            (walk["depth"] + F.when(opens, 1).otherwise(-1)).alias("depth"),
+            (walk["children"] + is_outermost.cast("int")).alias("children"),
+            has_arrived.alias("has_arrived"),
+        )
+
+    start = F.expr("struct(1 AS passed, 0 AS depth, 0 AS children, false AS has_arrived)")
+    return F.aggregate(F.transform(skip(pieces, 1), lambda piece: piece.startswith("div")), start, advance)["passed"]
+
+
+def _from_child(pieces: Column, child: int) -> Column:
+    rest = bind(pieces, lambda known: skip(known, _pieces_before(known, child)))
+    return bind(rest, lambda known: F.when(F.get(known, 0).startswith("div"), known))
 
 
 def div_by_id(markup: Column, div_id: str, *path: int) -> Column:
     """The inside of the `div` with this id, or of the one that a `path` of child numbers leads to."""
-    return _first(markup, rf"{_into_div(div_id, path)}({_inside_div()})(?:</div>|\z)")
 
+    def from_opening(pieces: Column) -> Column:
+        has_id = F.transform(pieces, lambda piece: piece.rlike(rf"\Adiv{_attribute('id', div_id)}"))
+        return skip(pieces, F.nullifzero(F.array_position(has_id, True)).cast("int") - 1)
 
-def table_in_div(markup: Column, div_id: str, *path: int) -> Column:
-    """The inside of the first table in `div_by_id`. Only the way there is matched tag by tag."""
-    before_table = f"(?:{_inside_div('div|table')}(?:{_start('div')}|(?=<table)))++"
-    rest = _first(markup, f"{_into_div(div_id, path)}{before_table}{_start('table')}((?s:.*))")
-    return F.substring_index(rest, "</table>", 1)
+    def inside(pieces: Column) -> Column:
+        opening_text = F.regexp_replace(pieces[0], rf"\A{_REST_OF_TAG}", "")
+        others = F.slice(pieces, 2, _pieces_before(pieces, None) - 1)
+        return F.array_join(F.array_prepend(others, opening_text), "<")
+
+    pieces = bind(skip(F.split(markup, f"<(?=/?div{_NAME_END})"), 1), from_opening)
+    return bind(reduce(_from_child, path, pieces), inside)
+
+
+def first_table(markup: Column) -> Column:
+    """The first table in the markup, from its attributes up to its end."""
+    return F.substring_index(F.get(F.split(markup, _start("table"), 2), 1), "</table>", 1)
 
 
 def select_by_name(markup: Column, name: str) -> Column:
@@ -109,18 +127,34 @@ def nth_input(item: Column, index: int) -> Column:
 
 
 def strip_tags(markup: Column) -> Column:
-    return F.regexp_replace(markup, f"</?[a-z]{_REST_OF_TAG}", "")
+    return F.regexp_replace(markup, f"</?[a-z]{_REST_OF_TAG}|<!--[^>]*+>", "")
 
 
 def paragraph_texts(markup: Column) -> Column:
     """The text nodes that lie directly inside the top-level `p` elements of the markup."""
-    element = _any_element()
-
-    def outermost(within: Column, wanted: str) -> Column:
-        return F.array_remove(F.regexp_extract_all(within, F.lit(f"{wanted}|{element}|<[^>]*+>"), 1), "")
 
-    paragraphs = outermost(markup, f"{_start('p')}{_REST_OF_TAG}({_up_to('p')})")
-    return F.flatten(F.transform(paragraphs, lambda paragraph: outermost(paragraph, "([^<]++)")))
+    def classified(token: Column) -> Column:
+        name = F.regexp_extract(token, r"\A</?([a-z][\w:-]*+)", 1)
+        is_paired = (name != "") & ~name.isin(*_VOID_ELEMENTS) & ~token.endswith("/>")
+        step = F.when(~is_paired, 0).when(token.startswith("</"), -1).otherwise(1)
+        return F.struct(name.alias("name"), step.alias("step"), F.when(~token.startswith("<"), token).alias("text"))
+
+    def advance(walk: Column, token: Column) -> Column:
+        """Any other element is passed over by counting its own tags, so an unclosed one within it does no harm."""
+        is_passing, step = walk["depth"] > 0, token["step"]
+        bounds_paragraph = (token["name"] == "p") & (walk["in_paragraph"] | ~is_passing)
+        is_wanted = walk["in_paragraph"] & ~is_passing & token["text"].isNotNull()
+        return (
+            F.when(bounds_paragraph, walk.withField("in_paragraph", step > 0).withField("depth", F.lit(0)))
+            .when(is_passing & (token["name"] == walk["passed"]), walk.withField("depth", walk["depth"] + step))
+            .when(~is_passing & (step > 0), walk.withField("passed", token["name"]).withField("depth", F.lit(1)))
+            .when(is_wanted, walk.withField("texts", F.concat(walk["texts"], F.array(token["text"]))))
+            .otherwise(walk)
+        )
+
+    tokens = F.regexp_extract_all(markup, F.lit(f"</?[a-z]{_REST_OF_TAG}|<[^<>]*+>|[^<]++"), 0)
+    start = F.expr("struct(false AS in_paragraph, '' AS passed, 0 AS depth, cast(array() AS array<string>) AS texts)")
+    return F.aggregate(F.transform(tokens, classified), start, advance)["texts"]
 
 
 def decode_entities(text: Column) -> Column:

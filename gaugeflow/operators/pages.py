@@ -13,6 +13,7 @@ from gaugeflow.config import COUNTRY, MID_MONTH
 from gaugeflow.execution import evaluate_once
 from gaugeflow.functions import layouts
 from gaugeflow.functions.arrays import last_per_key
+from gaugeflow.functions.markup import mute_comments
 from gaugeflow.functions.projection import LAMBERT_II_EXTENDED, LambertGrid, with_lon_lat
 from gaugeflow.relational.rows import keep_last
 from gaugeflow.schemas import GAUGE_STATIONS
@@ -42,7 +43,7 @@ def _fault() -> Column:
 @cache
 def _content(kind: str) -> Column:
     """Kept because the expression is large, and a stream would build it again for every batch."""
-    return F.when((F.col("kind") == kind) & _fault().isNull(), _LAYOUTS[kind](F.col("html")))
+    return F.when((F.col("kind") == kind) & _fault().isNull(), _LAYOUTS[kind](mute_comments(F.col("html"))))
 
 
 def parse_pages(pages: DataFrame, *kinds: str) -> DataFrame:
@@ -94,14 +95,19 @@ def filter_available(stations: DataFrame) -> DataFrame:
     return stations.where(~F.col("dispo").eqNullSafe(_UNAVAILABLE))
 
 
+def listing_rows(listings: DataFrame) -> DataFrame:
+    """Every row of the listing pages, with its `place` on the page."""
+    shown = listings.select(F.col("page_key").alias("basin_code"), F.posexplode("listing").alias("place", "row"))
+    return shown.select("basin_code", "place", "row.*")
+
+
 def listed_stations(listings: DataFrame) -> DataFrame:
     """The available stations of one listing per basin, numbered in page order.
 
     A station shown twice keeps its first place and its last text. The window covers one page.
     """
-    shown = listings.select(F.col("page_key").alias("basin_code"), F.posexplode("listing").alias("place", "row"))
     stations = (
-        filter_available(shown.select("basin_code", "place", "row.*"))
+        filter_available(listing_rows(listings))
         .groupBy("basin_code", "station_id")
         .agg(F.min("place").alias("place"), F.max_by(F.struct("name", "dispo"), "place").alias("last"))
     )

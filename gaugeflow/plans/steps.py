@@ -10,8 +10,9 @@ from gaugeflow.sources import archive
 
 
 def filter_available(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries that the portal does not mark as having no discharge."""
-    return pages.filter_available(Inputs(spark, data_dir).stations).select(*ENTRY_KEY, "station_id", "dispo")
+    """The rows of each basin's latest listing that the portal does not mark as having no discharge."""
+    listings = pages.latest_pages(Inputs(spark, data_dir).parsed("listing"), "listing")
+    return pages.filter_available(pages.listing_rows(listings)).drop("name")
 
 
 def filter_min_area(spark: SparkSession, data_dir: str) -> DataFrame:

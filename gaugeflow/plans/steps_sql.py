@@ -2,8 +2,12 @@
 
 from gaugeflow.plans.shared_sql import ENTRIES, FILES, PAGES, READINGS
 
-FILTER_AVAILABLE = """
-SELECT basin_code, row_pos, station_id, dispo FROM gauge_stations WHERE dispo IS DISTINCT FROM 'non disponible'
+FILTER_AVAILABLE = f"""
+WITH {PAGES},
+latest AS (FROM listings QUALIFY page_id = max(page_id) OVER (PARTITION BY page_key))
+SELECT page_key AS basin_code, (tr_no - 1)::INT AS place, tr.code AS station_id, tr.cells[5] AS dispo
+FROM (SELECT page_key, unnest(shown) AS tr, generate_subscripts(shown, 1) AS tr_no FROM latest)
+WHERE tr.cells[5] != 'non disponible'
 """
 
 FILTER_MIN_AREA = f"WITH {ENTRIES} SELECT basin_code, row_pos, station_id, area FROM entries WHERE area > 100"

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from gaugeflow.operators import crawl, pages
 from gaugeflow.schemas import PORTAL_PAGES
 from tests.builders import document, grid_html, listing_html, page, search_html, sheet_html, table, tuples
@@ -79,6 +81,25 @@ def test_sheets_are_decoded_and_never_filled_from_older_pages(spark):
     ]
 
 
+@pytest.mark.parametrize("depth", [17, 200, 5000])
+def test_deep_nesting_and_commented_out_markup_change_nothing(spark, depth):
+    def nested(tag: str) -> str:
+        return f"<{tag}>7" * depth + f"</{tag}>" * depth
+
+    plain = {"listing": listing_html("S1", "S2"), "sheet": sheet_html(), "grid": grid_html((1990, [1, 2]))}
+    edits = [
+        ("", ""),
+        ("<div></div>", nested("div")),
+        ("<form>", f"{nested('div')}<form>"),
+        ("km²</p>", f"km²{nested('b')}</p>"),
+        ("<p><b>Code", "<ul><li>unclosed<li>items</ul><p><b>Code"),
+        ('id="content">', 'id="content"><!-- <div> --><!-- plain -->'),
+        ("</tr>", "</tr><!-- <tr><td>old</td></tr>\n</table></div> -->"),
+    ]
+    parsed = parse(spark, [page(kind, "K", html.replace(*edit)) for kind, html in plain.items() for edit in edits])
+    assert tuples(parsed.groupBy("reason", *plain).count(), "reason", "count") == [(None, len(edits))] * 3
+
+
 def test_a_later_row_replaces_only_the_months_that_it_shows(spark):
     html = grid_html((1990, [1, 2, "-3.5"]), (1989, ["1,5"]), (1990, [7, "-"]))
     parsed = parse(spark, [page("grid", "S", html)], "grid")
