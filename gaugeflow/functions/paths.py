@@ -5,10 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that would lead a file out of its folder or that Spark cannot open, and first characters
-# that would hide it, with what stands for them in a name.
-_ESCAPES = (("/", "/", "%2F"), (":", ":", "%3A"), (r"\A\.", ".", "%2E"), (r"\A_", "_", "%5F"))
-_LOOKS_ESCAPED = "%(?=2F|3A|2E|5F|25)"
+# The most that common file systems allow.
+_LONGEST_NAME_BYTES = 255
 
 
 @dataclass(frozen=True)
@@ -21,18 +19,14 @@ class FileFamily:
     header: str
 
     def path_of(self, code: Column) -> Column:
-        name = F.regexp_replace(F.concat(F.lit(self.prefix), code, F.lit(".csv")), _LOOKS_ESCAPED, "%25")
-        for pattern, _, escape in _ESCAPES:
-            name = F.regexp_replace(name, pattern, escape)
-        return F.concat(F.lit(f"{self.directory}/"), name)
+        """The relative path with the code exactly as it is, or null if no file can have that name."""
+        name = F.concat(F.lit(self.prefix), code, F.lit(".csv"))
+        is_possible = ~name.rlike(r"[/\x00]") & (F.octet_length(name) <= _LONGEST_NAME_BYTES)
+        return F.when(is_possible, F.concat(F.lit(f"{self.directory}/"), name))
 
     def key_from_path(self, path: Column) -> Column:
         """The code in a relative path, or null if the path is not one of this family."""
-        name = F.regexp_extract(path, rf"\A{self.directory}/([^/]+)\z", 1)
-        for _, character, escape in _ESCAPES:
-            name = F.replace(name, F.lit(escape), F.lit(character))
-        name = F.replace(name, F.lit("%25"), F.lit("%"))
-        return F.get(F.regexp_extract_all(name, F.lit(rf"(?s)\A{self.prefix}(.*)\.csv\z"), 1), 0)
+        return F.get(F.regexp_extract_all(path, F.lit(rf"\A{self.directory}/{self.prefix}([^/]*)\.csv\z"), 1), 0)
 
 
 CATALOG_FILES = FileFamily("META", "BASSIN_", "basin_code", ";name;lon;lat;x;y;river;altitude;area;country;dispo")

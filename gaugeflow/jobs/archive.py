@@ -29,8 +29,7 @@ def load_catalog_files(spark: SparkSession, archive_folder: str, folder: str) ->
     Publishes the `catalog` and, as `quarantine`, the rejected records with file and position.
     """
     require_path(spark, archive_folder)
-    files = archive.read_files(spark, archive_folder, CATALOG_FILES).hint("rebalance", "file_path")
-    records = materialize(archive.catalog_records(files))
+    records = materialize(archive.read_catalog_records(spark, archive_folder))
     accepted, rejected = archive.accepted_entries(records), archive.rejected_records(records)
     return publish(spark, folder, catalog=accepted, quarantine=rejected)
 
@@ -41,8 +40,7 @@ def load_series_files(spark: SparkSession, archive_folder: str, folder: str) ->
     Publishes the `readings` and, as `quarantine`, the rejected lines with file and line number.
     """
     require_path(spark, archive_folder)
-    files = archive.read_files(spark, archive_folder, SERIES_FILES).hint("rebalance", "file_path")
-    lines = materialize(archive.series_lines(files))
+    lines = materialize(archive.series_lines(archive.read_files(spark, archive_folder, SERIES_FILES)))
     accepted, rejected = archive.accepted_readings(lines), archive.rejected_lines(lines)
     return publish(spark, folder, readings=accepted, quarantine=rejected)
 

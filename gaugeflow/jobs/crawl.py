@@ -15,7 +15,6 @@ from gaugeflow.functions.paths import CATALOG_FILES, SERIES_FILES
 from gaugeflow.functions.projection import GRIDS_BY_EPSG
 from gaugeflow.operators import crawl, pages
 from gaugeflow.operators.catalog import join_basin_name
-from gaugeflow.relational.skew import broadcast_if_small
 from gaugeflow.schemas import GAUGE_STATIONS, PORTAL_PAGES, TEXT, record
 from gaugeflow.sources import archive, filesystem
 from gaugeflow.sources.keyed_table import KeyedTable
@@ -83,22 +82,23 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 def build_discharge(spark: SparkSession, catalog_path: str, pages_path: str, folder: str) -> int:
     """Write the series file of each catalogued station that has a readable grid and no file yet.
 
-    The pages of finished stations are not even parsed, and a grid without rows gives a file without
-    readings. Returns the number of files written.
+    Every unreadable grid is quarantined, also that of a finished station. A grid without rows gives a file
+    without readings. Returns the number of files written.
     """
-    grids = read_pages(spark, pages_path).where("kind = 'grid'")
-    if filesystem.exists(spark, f"{folder}/{SERIES_FILES.directory}"):
-        finished = materialize(archive.finished_codes(spark, folder, SERIES_FILES).toDF("page_key"))
-        grids = grids.join(broadcast_if_small(finished, finished.count()), "page_key", "left_anti")
-    parsed = materialize(pages.parse_pages(grids, "grid"))
-    catalogued = read_catalog(spark, catalog_path).selectExpr("station_id AS page_key").distinct()
-    latest, _ = side_by_side(
-        spark,
-        lambda: materialize(pages.latest_pages(parsed, "grid").join(catalogued, "page_key", "left_semi")),
-        lambda: quarantine_pages(parsed, folder),
+    parsed = materialize(pages.parse_pages(read_pages(spark, pages_path), "grid"))
+    catalogued = read_catalog(spark, catalog_path).select("station_id").distinct()
+    wanted = catalogued.join(archive.finished_codes(spark, folder, SERIES_FILES), "station_id", "left_anti")
+    n_written, _ = side_by_side(
+        spark, lambda: write_series_of(wanted, parsed, folder), lambda: quarantine_pages(parsed, folder)
     )
-    readings = pages.grid_readings("grid").alias("readings")
-    series = latest.select(F.col("page_key").alias("station_id"), readings)
+    return n_written
+
+
+def write_series_of(stations: DataFrame, parsed: DataFrame, folder: str) -> int:
+    """Write the series file of each of the stations that has a readable grid among the stored `parsed` pages."""
+    grids = pages.latest_pages(parsed, "grid").withColumnRenamed("page_key", "station_id")
+    latest = materialize(grids.join(stations, "station_id", "left_semi"))
+    series = latest.select("station_id", pages.grid_readings("grid").alias("readings"))
     return archive.write_discharge(series.select("station_id"), series, folder)
 
 

@@ -1,5 +1,6 @@
 """Jobs that validate the reading log and keep stored tables of current readings."""
 
+import hashlib
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,11 @@ from gaugeflow.execution import materialize, side_by_side
 from gaugeflow.jobs.crawl import quarantine_pages
 from gaugeflow.operators import log_checks, pages, readings
 from gaugeflow.operators.readings import READING_KEY
-from gaugeflow.relational.skew import broadcast_if_small
 from gaugeflow.schemas import DISCHARGE, GAUGE_READINGS, LONG, TIMESTAMP, record
+from gaugeflow.sources import filesystem
 from gaugeflow.sources.keyed_table import KeyedTable
 from gaugeflow.sources.releases import Release, publish, publishing
-from gaugeflow.sources.tables import read_pages, read_table
+from gaugeflow.sources.tables import read_pages, read_table, require_path
 
 _CURRENT_READINGS = StructType([*DISCHARGE, *record(reading_id=LONG, fetched_at=TIMESTAMP)])
 
@@ -43,7 +44,7 @@ def validate_readings(
 
 def current_readings_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table of `upsert_readings`. The highest reading_id wins, whichever batch brings it."""
-    return KeyedTable(spark, folder, _CURRENT_READINGS, READING_KEY, order="reading_id")
+    return KeyedTable(spark, folder, _CURRENT_READINGS, READING_KEY, order="reading_id", bucketed=True)
 
 
 def download_batches(log: DataFrame, length: timedelta) -> dict[str, DataFrame]:
@@ -65,21 +66,27 @@ def download_batches(log: DataFrame, length: timedelta) -> dict[str, DataFrame]:
 def upsert_readings(spark: SparkSession, readings_path: str, folder: str, batch_days: int = 21) -> int:
     """Merge the log into the stored current readings, one period of fetch time after another.
 
-    Every batch is published on its own, and a restart goes on with those not yet applied. Returns the
-    number of batches merged.
+    Every batch is published on its own, and a restart goes on with those not yet applied. A log that was
+    merged to its end and whose files have not changed since is not read. Returns the number of batches merged.
     """
+    require_path(spark, readings_path)
+    state_of_log = repr(filesystem.signature(spark, readings_path))
+    marker = f"{folder}/merged/{hashlib.sha256(state_of_log.encode()).hexdigest()[:16]}.done"
+    if filesystem.exists(spark, marker):
+        return 0
     table = current_readings_table(spark, folder)
     batches = download_batches(read_table(spark, readings_path, GAUGE_READINGS), timedelta(days=batch_days))
     applied = table.applied_batches()
     pending = [name for name in batches if name not in applied]
     for name in pending:
         table.merge(readings.current_readings(batches[name]), batch=name)
+    filesystem.create_small_file(spark, marker, state_of_log)
     return len(pending)
 
 
 def merged_series_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table of `merge_crawled_series`. The latest merge wins."""
-    return KeyedTable(spark, f"{folder}/series", DISCHARGE, READING_KEY)
+    return KeyedTable(spark, f"{folder}/series", DISCHARGE, READING_KEY, bucketed=True)
 
 
 def merge_crawled_series(
@@ -103,8 +110,7 @@ def merge_crawled_series(
         return materialize(pages.latest_pages(parsed, "grid"))
 
     _, grids = side_by_side(spark, start_table, read_grids)
-    crawled = broadcast_if_small(grids.selectExpr("page_key AS station_id"), grids.count())
-    affected = table.read().join(crawled, "station_id", "left_semi")
+    affected = table.read_only(grids.select("page_key"))
     compared = materialize(readings.compare_readings(affected, pages.unpivot_months(grids)))
     changes = compared.where("change != 'same'")
     if not changes.isEmpty():

@@ -9,7 +9,6 @@ from gaugeflow.jobs import archive as archive_jobs
 from gaugeflow.jobs import crawl as crawl_jobs
 from gaugeflow.operators import crawl
 from gaugeflow.plans.inputs import Inputs
-from gaugeflow.relational.rows import union_all
 from gaugeflow.sources import archive
 
 
@@ -96,5 +95,4 @@ def export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """An inventory of the archive that exporting the catalog and the current readings gives."""
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "export")
     archive_jobs.export_archive(spark, inputs.stations_path, inputs.readings_path, folder)
-    written = (archive.read_files(spark, folder, family) for family in (CATALOG_FILES, SERIES_FILES))
-    return crawl.file_inventory(union_all(*written))
+    return crawl.file_inventory(archive.read_archive(spark, folder))

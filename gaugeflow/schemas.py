@@ -28,6 +28,8 @@ PORTAL_PAGES = record(page_id=LONG, kind=TEXT, page_key=TEXT, fetched_at=TIMESTA
 
 ARCHIVE_FILES = record(file_path=TEXT, modified_at=TIMESTAMP, file_text=TEXT)
 
+UNNAMED_CODES = record(directory=TEXT, code=TEXT)
+
 # The fields of a basin file, in file order.
 CATALOG_RECORD = record(
     station_id=TEXT,

@@ -5,22 +5,26 @@
 
 The parsers take a table of (file_path, file_text), so they serve a folder, a stream of files and a
 packed archive alike. They work file by file and shuffle nothing.
+
+A name holds its code exactly. A code that no file can be named after, such as one with a `/`, gets no
+file and is listed in the table `<folder>/unnamed`.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.execution import evaluate_once
+from gaugeflow.execution import evaluate_once, side_by_side, spread
 from gaugeflow.functions import delimited
 from gaugeflow.functions.arrays import bind, last_per_key, skip
 from gaugeflow.functions.dates import format_day, parse_day
 from gaugeflow.functions.numbers import finite, parse_numeral
 from gaugeflow.functions.paths import CATALOG_FILES, SERIES_FILES, FileFamily
 from gaugeflow.functions.text import null_if_empty
-from gaugeflow.schemas import CATALOG_RECORD, DOUBLE, GAUGE_STATIONS
+from gaugeflow.schemas import CATALOG_RECORD, DOUBLE, GAUGE_STATIONS, UNNAMED_CODES
 from gaugeflow.sources import filesystem, text_files
-
-_CSV_GLOB = "*csv"
+from gaugeflow.sources.keyed_table import KeyedTable
 
 
 def files_of(files: DataFrame, family: FileFamily) -> DataFrame:
@@ -29,27 +33,23 @@ def files_of(files: DataFrame, family: FileFamily) -> DataFrame:
     return keyed.where(F.col("file_path").startswith(family.directory) & F.col(family.key).isNotNull())
 
 
-def read_files(spark: SparkSession, folder: str, family: FileFamily) -> DataFrame:
-    return text_files.read_text_files(spark, folder, family.directory, _CSV_GLOB)
+def list_family(spark: SparkSession, folder: str, family: FileFamily) -> DataFrame:
+    """Path, size and code of the files of one family."""
+    return files_of(text_files.list_files(spark, folder, family.directory), family)
 
 
-def stream_files(spark: SparkSession, folder: str, family: FileFamily, **options: str) -> DataFrame:
-    return text_files.stream_text_files(spark, folder, family.directory, _CSV_GLOB, **options)
+def read_files(spark: SparkSession, folder: str, family: FileFamily) -> DataFrame:
+    return text_files.read_text_files(list_family(spark, folder, family), folder)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every catalog and series file of a folder, the empty ones included."""
-
-    def whole_family(family: FileFamily) -> DataFrame:
-        empty = text_files.list_files(spark, folder, family.directory).where("n_bytes = 0")
-        return read_files(spark, folder, family).unionByName(empty.selectExpr("file_path", "'' AS file_text"))
-
-    return whole_family(CATALOG_FILES).unionByName(whole_family(SERIES_FILES))
+    return read_files(spark, folder, CATALOG_FILES).union(read_files(spark, folder, SERIES_FILES))
 
 
 def finished_codes(spark: SparkSession, folder: str, family: FileFamily) -> DataFrame:
     """The basins or stations that have a file, whatever it holds."""
-    return files_of(text_files.list_files(spark, folder, family.directory), family).select(family.key)
+    return list_family(spark, folder, family).select(family.key)
 
 
 def _catalog_texts(file_text: Column | str) -> Column:
@@ -66,8 +66,24 @@ def _catalog_fault(record: Column, fields: Column) -> Column:
 
 def catalog_records(files: DataFrame) -> DataFrame:
     """Every record of the catalog files, typed, with its `row_pos` and the `reason` to reject it, if any."""
-    records = files_of(files, CATALOG_FILES).select(
-        "file_path", "basin_code", F.posexplode(_catalog_texts("file_text")).alias("row_pos", "record")
+    return _typed_records(files.withColumn("position", F.lit(0)))
+
+
+def read_catalog_records(spark: SparkSession, folder: str, part_bytes: int = 2 << 20) -> DataFrame:
+    """The `catalog_records` of a folder. A large basin's file is only skimmed by one task, and typed by many."""
+    cut = partial(delimited.cut_at_records, part_bytes=part_bytes)
+    parts = text_files.read_text_files(list_family(spark, folder, CATALOG_FILES), folder, cut)
+    return _typed_records(spread(parts, "file_path", "position"))
+
+
+def _typed_records(parts: DataFrame) -> DataFrame:
+    """The `position` of a part counts the records before it. The very first is the header."""
+    texts = F.posexplode(delimited.split_records("file_text")).alias("index", "record")
+    records = (
+        files_of(parts, CATALOG_FILES)
+        .select("file_path", "basin_code", "position", texts)
+        .withColumn("row_pos", F.col("position") + F.col("index") - 1)
+        .where("row_pos >= 0")
     )
     record, fields = F.col("record"), F.col("fields")
     typed = [
@@ -163,7 +179,7 @@ def keyed_numbers(file_path: str, file_text: str) -> Column:
 
 def scan_station_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The entries in the catalog files of a folder."""
-    return accepted_entries(catalog_records(read_files(spark, folder, CATALOG_FILES)))
+    return accepted_entries(read_catalog_records(spark, folder))
 
 
 def scan_discharge(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,11 +187,24 @@ def scan_discharge(spark: SparkSession, folder: str) -> DataFrame:
     return accepted_readings(series_lines(read_files(spark, folder, SERIES_FILES)))
 
 
+def unnamed_codes(spark: SparkSession, folder: str) -> KeyedTable:
+    """The codes that were to get a file in some `directory` of the folder, but cannot be part of a file name."""
+    return KeyedTable(spark, f"{folder}/unnamed", UNNAMED_CODES, UNNAMED_CODES.names)
+
+
 def _write_family(family: FileFamily, codes: DataFrame, pieces: DataFrame, folder: str) -> int:
-    filesystem.make_folder(codes.sparkSession, f"{folder}/{family.directory}")
+    spark, path = codes.sparkSession, family.path_of(F.col(family.key))
+
+    def set_aside_unnamed() -> None:
+        unnamed = codes.where(path.isNull()).select(F.lit(family.directory), family.key).toDF(*UNNAMED_CODES.names)
+        if not unnamed.isEmpty():
+            unnamed_codes(spark, folder).insert_new(unnamed)
+
+    filesystem.make_folder(spark, f"{folder}/{family.directory}")
     headers = codes.select(family.key, F.lit(None).alias("position"), F.lit(f"{family.header}\n").alias("text"))
-    named = pieces.unionByName(headers).withColumn("file_path", family.path_of(F.col(family.key)))
-    return text_files.write_text_files(named.drop(family.key), folder)
+    named = evaluate_once(pieces.unionByName(headers), file_path=path).where("file_path IS NOT NULL").drop(family.key)
+    n_written, _ = side_by_side(spark, partial(text_files.write_text_files, named, folder), set_aside_unnamed)
+    return n_written
 
 
 def write_station_catalog(basins: DataFrame, entries: DataFrame, folder: str) -> int:

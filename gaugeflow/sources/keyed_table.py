@@ -4,20 +4,26 @@ Plain Parquet cannot be updated in place, and rewriting a large table for every
 batches as costly as large ones. A merge therefore publishes only its own rows, as one more part, and
 reading takes the winning row of each key. Once a few newer parts have outgrown an older one, the
 merge also folds them together, which keeps the number of parts logarithmic.
+
+A bucketed table partitions each part by a hash of its leading key. Reading a few keys then opens only their
+buckets, and a bucket that just one part has needs no shuffle. The session setting `gaugeflow.tableBuckets`
+gives the number of buckets when such a table is first written.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeflow.execution import materialize
 from gaugeflow.relational.rows import empty_table, keep_last, union_all
-from gaugeflow.relational.skew import fits_broadcast, rows_per_task
+from gaugeflow.relational.skew import broadcast_if_small, fits_broadcast, rows_per_task
 from gaugeflow.sources.releases import Release, find_release, publishing
 
 _FOLD_AT_LEAST = 4
+_BUCKET = "key_bucket"
 
 
 @dataclass(frozen=True)
@@ -29,11 +35,20 @@ class KeyedTable:
     schema: StructType
     keys: list[str]
     order: str | None = None
+    bucketed: bool = False
 
     def read(self) -> DataFrame:
         """The table as it is now. Later merges do not change the returned rows."""
         return self._read_parts(self._notes()["parts"])
 
+    def read_only(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose leading key is in the one column of `wanted`, which should be stored or cheap."""
+        notes, key = self._notes(), self.keys[0]
+        wanted = wanted.toDF(key).distinct()
+        by_bucket = dict(wanted.groupBy(self._bucket(notes["n_buckets"])).count().collect())
+        parts = [part | {"buckets": sorted(by_bucket.keys() & part["buckets"])} for part in notes["parts"]]
+        return self._read_parts(parts).join(broadcast_if_small(wanted, sum(by_bucket.values())), key, "left_semi")
+
     def exists(self) -> bool:
         return bool(self._notes()["parts"])
 
@@ -44,6 +59,7 @@ class KeyedTable:
         """Merge rows, one per key, in one atomic step. The name of their `batch` is recorded with them."""
         notes = self._notes()
         with publishing(self.spark, self.folder) as release:
+            release.notes.update(n_buckets=notes["n_buckets"])
             parts = [*notes["parts"], self._write_part(release, "batch", rows)]
             sizes = [part["rows"] for part in parts]
             outgrown = (i for i in range(len(parts) - _FOLD_AT_LEAST + 1) if sizes[i] <= sum(sizes[i + 1 :]))
@@ -60,33 +76,43 @@ class KeyedTable:
                 return
         self.merge(rows)
 
-    def _notes(self) -> dict[str, list]:
+    def _notes(self) -> dict:
         release = find_release(self.spark, self.folder)
-        return release.notes if release else {"parts": [], "batches": []}
+        n_buckets = int(self.spark.conf.get("gaugeflow.tableBuckets", "16")) if self.bucketed else 1
+        return release.notes if release else {"parts": [], "batches": [], "n_buckets": n_buckets}
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.hash(self.keys[0]), F.lit(n_buckets))
 
     def _write_part(self, release: Release, name: str, rows: DataFrame) -> dict:
-        stored = release.write(name, rows.to(self.schema))
-        most_leading_keys = n_rows = stored.count()
-        if n_rows > rows_per_task(self.spark):
-            most_leading_keys = stored.select(self.keys[0]).distinct().count()
+        n_buckets = release.notes["n_buckets"]
+        rows = rows.to(self.schema).withColumn(_BUCKET, self._bucket(n_buckets))
+        stored = release.write(name, rows.hint("rebalance", _BUCKET) if n_buckets > 1 else rows, _BUCKET)
+        sizes = dict(stored.groupBy(_BUCKET).count().collect())
         path = release.path(name).removeprefix(f"{self.folder}/")
-        return {"path": path, "rows": n_rows, "most_leading_keys": most_leading_keys}
+        return {"path": path, "rows": sum(sizes.values()), "buckets": sorted(sizes)}
+
+    def _scan(self, parts: list[dict], buckets: set[int]) -> list[DataFrame]:
+        """Of each part that has some of the buckets their rows, with the number of the `_part`."""
+        reader, scans = self.spark.read.schema(self.schema), []
+        for number, part in enumerate(parts):
+            paths = [f"{self.folder}/{part['path']}/{_BUCKET}={bucket}" for bucket in buckets & set(part["buckets"])]
+            if paths:
+                scans.append(reader.parquet(*paths).withColumn("_part", F.lit(number)))
+        return scans
 
     def _read_parts(self, parts: list[dict]) -> DataFrame:
-        stored = [self.spark.read.schema(self.schema).parquet(f"{self.folder}/{part['path']}") for part in parts]
-        if len(stored) < 2:
-            return stored[0] if stored else empty_table(self.spark, self.schema)
-        rows = union_all(*(part.withColumn("_part", F.lit(number)) for number, part in enumerate(stored)))
-
-        def winners(rivals: DataFrame) -> DataFrame:
-            return keep_last(rivals, self.keys, self.order or "_part").select(*self.schema.names)
-
-        is_large = sum(part["rows"] for part in parts) > rows_per_task(self.spark)
-        if not (is_large and fits_broadcast(self.spark, sum(part["most_leading_keys"] for part in parts[1:]))):
-            return winners(rows)
-        # Only a leading key, such as a station, that occurs in several parts has rows to be shuffled.
-        key = self.keys[0]
-        spans = rows.groupBy(key).agg((F.min("_part") < F.max("_part")).alias("is_contested"))
-        contested = F.broadcast(spans.where("is_contested").select(key))
-        settled = rows.join(contested, key, "left_anti").select(*self.schema.names)
-        return settled.union(winners(rows.join(contested, key, "left_semi")))
+        parts = [part for part in parts if part["buckets"]]
+        n_parts_with = Counter(bucket for part in parts for bucket in part["buckets"])
+        contested = {bucket for bucket, count in n_parts_with.items() if count > 1}
+        settled, rivals = self._scan(parts, n_parts_with.keys() - contested), self._scan(parts, contested)
+        if rivals:
+            n_newer = sum(part["rows"] for part in parts[1:])
+            if parts[0]["rows"] > rows_per_task(self.spark) + 4 * n_newer and fits_broadcast(self.spark, n_newer):
+                # Of a far larger old part, only the leading keys that newer parts have too are shuffled.
+                oldest, key = rivals.pop(0), self.keys[0]
+                touched = F.broadcast(union_all(*rivals).select(key).distinct())
+                settled.append(oldest.join(touched, key, "left_anti"))
+                rivals.append(oldest.join(touched, key, "left_semi"))
+            settled.append(keep_last(union_all(*rivals), self.keys, self.order or "_part"))
+        return union_all(*settled).select(*self.schema.names) if settled else empty_table(self.spark, self.schema)

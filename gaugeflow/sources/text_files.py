@@ -1,73 +1,107 @@
 """Folders of text files with exact names, as tables of (file_path, file_text).
 
-Spark's own sinks choose their file names and its sources pass over empty files, so writing and
-listing are done by tasks through Arrow's file systems. Paths in tables are relative to the folder.
+Spark's own sinks choose their file names. Its sources list on the driver, and pass over files that are empty
+or whose names start with `_` or `.`. So tasks list, read and write these files through Arrow's file systems.
+Paths in tables are relative to the folder.
 """
 
+import os
 import posixpath
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import BinaryType
 
 from gaugeflow.execution import spread
-from gaugeflow.functions.arrays import skip
 from gaugeflow.relational.rows import empty_table
-from gaugeflow.schemas import LONG, TEXT, TIMESTAMP, record
+from gaugeflow.schemas import LONG, TEXT, record
 from gaugeflow.sources import filesystem
 
-_BINARY_FILE = record(path=TEXT, modificationTime=TIMESTAMP, length=LONG, content=BinaryType())
-_FILE_TEXTS = record(file_path=TEXT, file_text=TEXT)
-_FILE_SIZES = record(file_path=TEXT, n_bytes=LONG)
-_COMPARE_BYTES = 1 << 20
+# Cuts an open file into parts, each with a number that tells where in the file it begins.
+Cutter = Callable[[pa.NativeFile], Iterator[tuple[int, bytes]]]
+FileContents = Iterator[tuple[str, Iterable[bytes | pa.Buffer]]]
 
+FILE_SIZES = record(file_path=TEXT, n_bytes=LONG)
 
-def _load(reader: DataFrameReader | DataStreamReader, qualified: str, directory: str, glob: str) -> DataFrame:
-    # Looking into subdirectories keeps Spark from taking them for partitions.
-    options = {"pathGlobFilter": glob, "recursiveFileLookup": "true"}
-    files = reader.load(f"{qualified}/{directory}", "binaryFile", _BINARY_FILE, **options)
-    return files.select(
-        F.array_join(skip(F.split("path", "/"), qualified.rstrip("/").count("/") + 1), "/").alias("file_path"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
-    )
+_BLOCK_BYTES = 1 << 20
+_BATCH_BYTES = 16 << 20
+_BATCH_ROWS = 10_000
 
 
-def read_text_files(spark: SparkSession, folder: str, directory: str, glob: str) -> DataFrame:
-    """The non-empty files under one directory of the folder. The directory need not exist."""
-    if not filesystem.exists(spark, f"{folder}/{directory}"):
-        return empty_table(spark, _FILE_TEXTS)
-    return _load(spark.read, filesystem.qualify(spark, folder), directory, glob)
+def _inside(root: str, file_path: str) -> str:
+    if {"", ".", ".."} & set(file_path.split("/")):
+        raise ValueError(f"{file_path!r} is not a plain path inside the folder")
+    return f"{root}/{file_path}"
+
+
+def _paths_in(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+    return chain.from_iterable(batch["file_path"].to_pylist() for batch in batches)
 
 
-def stream_text_files(spark: SparkSession, folder: str, directory: str, glob: str, **options: str) -> DataFrame:
-    """The files of `read_text_files` as they appear."""
-    filesystem.make_folder(spark, f"{folder}/{directory}")
-    return _load(spark.readStream.options(**options), filesystem.qualify(spark, folder), directory, glob)
+def _names_and_sizes(system: fs.FileSystem, directory: str) -> Iterator[tuple[str, int]]:
+    """A mounted directory is walked entry by entry. Arrow's other file systems answer only as a whole."""
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(directory) as entries:
+            yield from ((entry.name, entry.stat().st_size) for entry in entries if entry.is_file())
+    else:
+        infos = system.get_file_info(fs.FileSelector(directory))
+        yield from ((info.base_name, info.size) for info in infos if info.is_file)
 
 
 def list_files(spark: SparkSession, folder: str, directory: str) -> DataFrame:
-    """Path and size of every file in one directory of the folder, empty ones too. None is opened."""
+    """Path and size of every file in one directory of the folder, which need not exist. None is opened."""
     if not filesystem.exists(spark, f"{folder}/{directory}"):
-        return empty_table(spark, _FILE_SIZES)
+        return empty_table(spark, FILE_SIZES)
     qualified = filesystem.qualify(spark, folder)
 
     def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = filesystem.open_in_task(qualified)
-        files = [info for info in system.get_file_info(fs.FileSelector(f"{root}/{directory}")) if info.is_file]
-        paths = pa.array([f"{directory}/{info.base_name}" for info in files], pa.string())
-        sizes = pa.array([info.size for info in files], pa.int64())
-        yield from pa.table([paths, sizes], _FILE_SIZES.names).to_batches(max_chunksize=100_000)
+        files = _names_and_sizes(system, f"{root}/{directory}")
+        while batch := list(islice(files, _BATCH_ROWS)):
+            names, sizes = zip(*batch)
+            yield pa.record_batch([[f"{directory}/{name}" for name in names], sizes], FILE_SIZES.names)
+
+    return spark.range(0, 1, numPartitions=1).mapInArrow(listing, FILE_SIZES)
+
 
-    return spark.range(0, 1, numPartitions=1).mapInArrow(listing, _FILE_SIZES)
+def _whole(file: pa.NativeFile) -> Iterator[tuple[int, bytes]]:
+    yield 0, file.read()
+
+
+def read_text_files(paths: DataFrame, folder: str, cut: Cutter = _whole) -> DataFrame:
+    """The `file_text` of each `file_path` of a table or stream, or of its parts with their `position`.
+
+    The paths are dealt out to all tasks first.
+    """
+    qualified = filesystem.qualify(paths.sparkSession, folder)
+
+    def as_batch(parts: list[tuple[str, int, bytes]]) -> pa.RecordBatch:
+        return pa.record_batch(list(zip(*parts)), ["file_path", "position", "content"])
+
+    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = filesystem.open_in_task(qualified)
+        parts, n_bytes = [], 0
+        for file_path in _paths_in(batches):
+            with system.open_input_file(_inside(root, file_path)) as file:
+                for position, content in cut(file):
+                    parts.append((file_path, position, content))
+                    n_bytes += len(content)
+                    if n_bytes >= _BATCH_BYTES or len(parts) >= _BATCH_ROWS:
+                        yield as_batch(parts)
+                        parts, n_bytes = [], 0
+        if parts:
+            yield as_batch(parts)
+
+    dealt = spread(paths.select("file_path"), "file_path")
+    parts = dealt.mapInArrow(read_partition, "file_path string, position long, content binary")
+    return parts.select("file_path", "position", F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"))
 
 
 def _runs_of_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
@@ -81,11 +115,11 @@ def _runs_of_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.B
 
 def _same_content(system: fs.FileSystem, path: str, other_path: str) -> bool:
     with system.open_input_file(path) as one, system.open_input_file(other_path) as other:
-        blocks = range(0, max(one.size(), other.size()), _COMPARE_BYTES)
-        return all(one.read(_COMPARE_BYTES) == other.read(_COMPARE_BYTES) for _ in blocks)
+        blocks = range(0, max(one.size(), other.size()), _BLOCK_BYTES)
+        return all(one.read(_BLOCK_BYTES) == other.read(_BLOCK_BYTES) for _ in blocks)
 
 
-def _write_file(system: fs.FileSystem, path: str, blocks: Iterable[pa.Buffer]) -> str:
+def _write_file(system: fs.FileSystem, path: str, blocks: Iterable[bytes | pa.Buffer]) -> str:
     """Write under a hidden name of this attempt's own and give the final name only to a whole file."""
     draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.tmp"
     with system.open_output_stream(draft, compression=None) as stream:
@@ -99,36 +133,56 @@ def _write_file(system: fs.FileSystem, path: str, blocks: Iterable[pa.Buffer]) -
     return outcome
 
 
-def write_text_files(pieces: DataFrame, folder: str) -> int:
-    """Write rows of (file_path, position, text) as UTF-8 files and return how many are new.
-
-    A file is the text of its pieces in order of position. The pieces are made all over the cluster,
-    sorted with spilling and streamed out, so no file is ever held in memory. An existing file is never
-    replaced: a rerun or a retried task finds it unchanged, and other content is an error.
-    """
-    qualified = filesystem.qualify(pieces.sparkSession, folder)
+def _write_all(rows: DataFrame, contents: Callable[[Iterator[pa.RecordBatch]], FileContents], folder: str) -> int:
+    qualified = filesystem.qualify(rows.sparkSession, folder)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = filesystem.open_in_task(qualified)
         outcomes, directories = Counter(), set()
-        for file_path, runs in groupby(_runs_of_text(batches), key=itemgetter(0)):
-            if {"", ".", ".."} & set(file_path.split("/")):
-                raise ValueError(f"{file_path!r} is not a plain path inside the folder")
-            path = f"{root}/{file_path}"
+        for file_path, blocks in contents(batches):
+            path = _inside(root, file_path)
             if posixpath.dirname(path) not in directories:
                 directories.add(posixpath.dirname(path))
                 system.create_dir(posixpath.dirname(path))
-            outcomes[_write_file(system, path, map(itemgetter(1), runs))] += 1
+            outcomes[_write_file(system, path, blocks)] += 1
         yield pa.record_batch({name: [outcomes[name]] for name in ("written", "conflicting")})
 
-    in_order = spread(pieces, "file_path").sortWithinPartitions("file_path", "position")
-    counts = in_order.select("file_path", "text").mapInArrow(write_partition, "written long, conflicting long")
+    counts = rows.mapInArrow(write_partition, "written long, conflicting long")
     written, conflicting = counts.agg(F.sum("written"), F.sum("conflicting")).first()
     if conflicting:
         raise FileExistsError(f"{conflicting} files in {folder} exist with other content and were left alone")
     return written or 0
 
 
+def write_text_files(pieces: DataFrame, folder: str) -> int:
+    """Write rows of (file_path, position, text) as UTF-8 files and return how many are new.
+
+    A file is the text of its pieces in order of position. The pieces are made all over the cluster,
+    sorted with spilling and streamed out, so no file is ever held in memory. An existing file is never
+    replaced: a rerun or a retried task finds it unchanged, and other content is an error.
+    """
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> FileContents:
+        for file_path, runs in groupby(_runs_of_text(batches), key=itemgetter(0)):
+            yield file_path, map(itemgetter(1), runs)
+
+    in_order = spread(pieces, "file_path").sortWithinPartitions("file_path", "position")
+    return _write_all(in_order.select("file_path", "text"), contents, folder)
+
+
+def copy_files(paths: DataFrame, source_folder: str, folder: str) -> int:
+    """Copy each distinct `file_path` byte for byte, with the guarantees of `write_text_files`."""
+    source = filesystem.qualify(paths.sparkSession, source_folder)
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> FileContents:
+        system, root = filesystem.open_in_task(source)
+        for file_path in _paths_in(batches):
+            with system.open_input_file(_inside(root, file_path)) as file:
+                yield file_path, (file.read(_BLOCK_BYTES) for _ in range(0, file.size(), _BLOCK_BYTES))
+
+    return _write_all(spread(paths.select("file_path"), "file_path"), contents, folder)
+
+
 def unpack_files(files: DataFrame, folder: str) -> int:
     """Restore a folder from its packed form, a table of (file_path, file_text)."""
     return write_text_files(files.selectExpr("file_path", "0 AS position", "file_text AS text"), folder)

@@ -24,11 +24,11 @@ _SHEETS = record(station_id=TEXT, page_id=LONG, x=DOUBLE, y=DOUBLE, river=TEXT,
 _ENTRIES = StructType([*GAUGE_STATIONS, *record(withdrawn=BooleanType())])
 _SERIES = StructType([*DISCHARGE, *record(page_id=LONG)])
 _HEALTH = record(window_start=TIMESTAMP, kind=TEXT, n_fetches=LONG, n_unreadable=LONG, n_keys=LONG)
-_ENTRY = ["basin_code", "station_id"]
+_ENTRY = ["station_id", "basin_code"]
 
 
 def _entries_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/catalog", _ENTRIES, _ENTRY)
+    return KeyedTable(spark, f"{folder}/catalog", _ENTRIES, _ENTRY, bucketed=True)
 
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,8 +39,8 @@ def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def apply_catalog_pages(batch: DataFrame, folder: str) -> None:
     """Store a batch's listings and sheets, then rewrite the entries that they bear on and no others."""
     spark = batch.sparkSession
-    listings = KeyedTable(spark, f"{folder}/listings", _LISTINGS, ["page_key"], order="page_id")
-    sheets = KeyedTable(spark, f"{folder}/sheets", _SHEETS, ["station_id"], order="page_id")
+    listings = KeyedTable(spark, f"{folder}/listings", _LISTINGS, ["page_key"], order="page_id", bucketed=True)
+    sheets = KeyedTable(spark, f"{folder}/sheets", _SHEETS, ["station_id"], order="page_id", bucketed=True)
     parsed = materialize(pages.parse_pages(batch, "listing", "sheet"))
     side_by_side(
         spark,
@@ -48,18 +48,17 @@ def apply_catalog_pages(batch: DataFrame, folder: str) -> None:
         lambda: sheets.merge(pages.extract_station_sheets(parsed)),
         lambda: page_quarantine(spark, folder).merge(pages.unreadable_pages(parsed)),
     )
-    basins = pages.keys_with_page(parsed, "listing", "basin_code", "new_listing")
-    stations = pages.keys_with_page(parsed, "sheet", "station_id", "new_sheet")
-    affected = (
-        pages.listed_stations(listings.read())
-        .join(basins, "basin_code", "left")
-        .join(stations, "station_id", "left")
-        .where("new_listing OR new_sheet")
-    )
-    current = pages.join_station_sheet(affected, sheets.read()).withColumn("withdrawn", F.lit(False))
-    listed_before = read_catalog(spark, folder).join(basins, "basin_code", "left_semi").select(*_ENTRY)
-    changes = current.join(listed_before, _ENTRY, "full").fillna({"withdrawn": True})
-    _entries_table(spark, folder).merge(changes)
+    basins, stations = (pages.readable_pages(parsed, kind).select("page_key") for kind in ("listing", "sheet"))
+    entries, new_basins = _entries_table(spark, folder), basins.toDF("basin_code").distinct()
+    relisted = pages.listed_stations(listings.read_only(basins))
+    with_new_sheet = entries.read_only(stations).where("NOT withdrawn").join(new_basins, "basin_code", "left_anti")
+    affected = materialize(relisted.union(with_new_sheet.select(*relisted.columns)))
+    changes = pages.join_station_sheet(affected, sheets.read_only(affected.select("station_id")))
+    changes = changes.withColumn("withdrawn", F.lit(False))
+    if not basins.isEmpty():
+        listed_before = read_catalog(spark, folder).join(new_basins, "basin_code", "left_semi").select(*_ENTRY)
+        changes = changes.join(listed_before, _ENTRY, "full").fillna({"withdrawn": True})
+    entries.merge(changes)
 
 
 def stream_catalog(spark: SparkSession, landing: str, folder: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -70,7 +69,7 @@ def stream_catalog(spark: SparkSession, landing: str, folder: str, pace: Pace =
 
 def series_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The readings that `stream_discharge_pages` keeps, each from the latest page that shows its month."""
-    return KeyedTable(spark, f"{folder}/series", _SERIES, READING_KEY, order="page_id")
+    return KeyedTable(spark, f"{folder}/series", _SERIES, READING_KEY, order="page_id", bucketed=True)
 
 
 def apply_grid_pages(batch: DataFrame, folder: str) -> None:

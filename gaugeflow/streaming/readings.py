@@ -8,11 +8,12 @@ from pyspark.sql.types import StructType
 from gaugeflow.execution import materialize
 from gaugeflow.functions.paths import SERIES_FILES
 from gaugeflow.operators.readings import current_years, with_year_summary
-from gaugeflow.relational.skew import broadcast_if_small
 from gaugeflow.schemas import DATE, DISCHARGE, DOUBLE, GAUGE_READINGS, INT, LONG, TEXT, TIMESTAMP, record
-from gaugeflow.sources import archive
+from gaugeflow.sources import archive, filesystem
 from gaugeflow.sources.keyed_table import KeyedTable
-from gaugeflow.streaming.runner import Pace, for_each_batch, read_landing, session_for_small_files, start
+from gaugeflow.sources.tables import read_table
+from gaugeflow.sources.text_files import FILE_SIZES, read_text_files
+from gaugeflow.streaming.runner import Pace, deliver_rows, for_each_batch, read_landing, repeat, start
 
 _STATUS = record(
     station_id=TEXT, n_valid=LONG, last_valid=DATE, last_discharge=DOUBLE, last_fetched_at=TIMESTAMP
@@ -28,12 +29,10 @@ def status_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def _update_status(changed_years: DataFrame, folder: str) -> None:
     spark = changed_years.sparkSession
-    years = KeyedTable(spark, f"{folder}/years", _YEAR_STATUS, ["station_id", "obs_year", "obs_day"])
+    years = KeyedTable(spark, f"{folder}/years", _YEAR_STATUS, ["station_id", "obs_year", "obs_day"], bucketed=True)
     changed = materialize(with_year_summary(changed_years).to(_YEAR_STATUS))
     years.merge(changed)
-    stations = broadcast_if_small(changed.select("station_id").distinct(), changed.count())
-    of_changed_stations = years.read().join(stations, "station_id", "left_semi")
-    status = of_changed_stations.groupBy("station_id").agg(
+    status = years.read_only(changed.select("station_id")).groupBy("station_id").agg(
         F.sum("n_valid").alias("n_valid"),
         F.max("last_valid").alias("last_valid"),
         F.max_by("last_discharge", "last_valid").alias("last_discharge"),
@@ -60,13 +59,31 @@ def stream_series_files(
 ) -> StreamingQuery:
     """Ingest each series file of an archive folder exactly once, as it appears.
 
-    Accepted and rejected lines are two partitions of one file sink, so one commit covers both.
+    New files are first noted in the table `arrivals`, which the stream reads; the files themselves are opened
+    in tasks. Accepted and rejected lines are two partitions of one file sink, so one commit covers both.
     """
-    files = archive.stream_files(session_for_small_files(spark), archive_folder, SERIES_FILES, **pace.source_options)
+    arrivals = f"{folder}/arrivals"
     outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
-    lines = archive.series_lines(files).withColumn("outcome", outcome)
-    writer = lines.writeStream.format("parquet").partitionBy("outcome").option("path", f"{folder}/lines")
-    return start(writer, folder, pace)
+
+    def run_once() -> StreamingQuery:
+        _note_arrivals(spark, archive_folder, arrivals, pace.batch_bytes)
+        paths = spark.readStream.schema(FILE_SIZES).option("maxFilesPerTrigger", 1).parquet(arrivals)
+        lines = archive.series_lines(read_text_files(paths, archive_folder)).withColumn("outcome", outcome)
+        writer = lines.writeStream.format("parquet").partitionBy("outcome").option("path", f"{folder}/lines")
+        return start(writer, folder, Pace())
+
+    for directory in (arrivals, f"{archive_folder}/{SERIES_FILES.directory}"):
+        filesystem.make_folder(spark, directory)
+    return repeat(spark, run_once, folder, pace)
+
+
+def _note_arrivals(spark: SparkSession, archive_folder: str, arrivals: str, batch_bytes: int) -> None:
+    """Add the series files that are not in `arrivals` yet, as one Parquet file for about every `batch_bytes`."""
+    present = archive.list_family(spark, archive_folder, SERIES_FILES).where("n_bytes > 0").select(*FILE_SIZES.names)
+    new = materialize(present.join(read_table(spark, arrivals, FILE_SIZES), "file_path", "left_anti"))
+    n_files, n_bytes = new.agg(F.count("*"), F.sum("n_bytes")).first()
+    if n_files:
+        deliver_rows(new.repartitionByRange(min(n_files, -(-n_bytes // batch_bytes)), "file_path"), arrivals)
 
 
 def _read_lines(spark: SparkSession, folder: str, outcome: str) -> DataFrame:

@@ -35,16 +35,6 @@ def read_landing(spark: SparkSession, landing: str, schema: StructType, pace: Pa
     return spark.readStream.schema(schema).options(**pace.source_options).parquet(landing)
 
 
-def session_for_small_files(spark: SparkSession) -> SparkSession:
-    """A copy of the session that looks up a batch's files with one task per core, not one per file."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
-    for setting, value in spark.conf.getAll.items():
-        if session.conf.isModifiable(setting):
-            session.conf.set(setting, value)
-    return session
-
-
 def start(writer: DataStreamWriter, folder: str, pace: Pace) -> StreamingQuery:
     """Start a stream with its checkpoint in the output folder."""
     trigger = {"availableNow": True} if pace.every is None else {"processingTime": pace.every}
@@ -59,6 +49,14 @@ def for_each_batch(
     return start(writer, folder, pace)
 
 
+def repeat(spark: SparkSession, run_once: Callable[[], StreamingQuery], folder: str, pace: Pace) -> StreamingQuery:
+    """Start a stream that handles what has arrived and stops: once, or again at `every` interval of the pace."""
+    if pace.every is None:
+        return run_once()
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return for_each_batch(ticks, lambda *_: run_once().awaitTermination(), f"{folder}/ticks", pace)
+
+
 def deliver_rows(rows: DataFrame, landing: str) -> None:
     """Add rows to a Parquet landing folder."""
     rows.write.mode("append").parquet(landing)

@@ -1,16 +1,25 @@
 """The CSV archive. The files, damaged ones included, are made up for these tests."""
 
+import io
 import math
+import random
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from gaugeflow.functions.delimited import cut_at_records, split_records
 from gaugeflow.jobs import archive as jobs
-from gaugeflow.schemas import GAUGE_READINGS, GAUGE_STATIONS
+from gaugeflow.jobs.crawl import build_discharge
+from gaugeflow.operators.crawl import pending_work
+from gaugeflow.operators.pages import parse_pages
+from gaugeflow.relational.rows import small_table
+from gaugeflow.schemas import GAUGE_READINGS, GAUGE_STATIONS, INT, PORTAL_PAGES, TEXT, record
 from gaugeflow.sources import archive
 from gaugeflow.sources.tables import InputError
-from tests.builders import entry, files_in, reading, store, tuples
+from gaugeflow.streaming.readings import read_ingested_readings, stream_series_files
+from tests.builders import entry, files_in, grid_html, page, reading, store, table, tuples
 
 HEADER = ";name;lon;lat;x;y;river;altitude;area;country;dispo"
 REST = "2.5;46.5;1;2;Le Ru;nan;12,5;FR;"
@@ -99,15 +108,15 @@ def test_a_mistyped_folder_is_an_error_and_not_an_empty_catalog(spark, tmp_path)
 def test_an_export_reads_back_exactly_and_a_rerun_changes_nothing(spark, tmp_path):
     entries = [
         entry("S1", "A", 0, name=' "Quoted"; \r\nand é\t', area=1e-7),
-        entry("../_odd:/code", "A", 1, lon=0.1 + 0.2, area=None),
-        entry("_hidden", "B/C", 0, river="\n"),
+        entry(".._odd:%2Fcode", "A", 1, lon=0.1 + 0.2, area=None),
+        entry("_hidden", "B%25", 0, river="\n"),
     ]
     log = [
         reading("S1", date(1990, 2, 15), 1.0),
         reading("S1", date(1990, 2, 15), math.nan),
         reading("S1", date(1990, 2, 1), 0.5),
         reading("S1", date(1805, 1, 15), -3.61),
-        reading("../_odd:/code", date(2000, 1, 15), 7.0),
+        reading(".._odd:%2Fcode", date(2000, 1, 15), 7.0),
         reading("uncatalogued", date(2000, 1, 15), 7.0),
     ]
     inputs = store(tmp_path / "stations", GAUGE_STATIONS, entries), store(tmp_path / "log", GAUGE_READINGS, log)
@@ -116,7 +125,49 @@ def test_an_export_reads_back_exactly_and_a_rerun_changes_nothing(spark, tmp_pat
     assert (out / "OUTPUT/S1.csv").read_text() == ";0\n15/01/1805;-3.61\n01/02/1990;0.5\n15/02/1990;\n"
     read_back = archive.scan_station_catalog(spark, str(out)).orderBy("basin_code", "row_pos")
     assert [row.asDict() for row in read_back.collect()] == entries
-    assert set(tuples(archive.scan_discharge(spark, str(out)), "station_id")) == {("S1",), ("../_odd:/code",)}
+    assert set(tuples(archive.scan_discharge(spark, str(out)), "station_id")) == {("S1",), (".._odd:%2Fcode",)}
     before = files_in(out)
     assert jobs.export_archive(spark, *inputs, str(out)) == 0
     assert files_in(out) == before
+
+
+def test_awkward_codes_pass_unchanged_through_every_job_and_impossible_ones_are_set_aside(spark, tmp_path):
+    codes, day, out = [".K3", "K%254", "K:2", "_K2"], date(1990, 1, 15), tmp_path / "out/archive"
+    stations = store(tmp_path / "stations", GAUGE_STATIONS, [entry(code, "A%25") for code in [*codes, "../../up"]])
+    log = store(tmp_path / "log", GAUGE_READINGS, [reading(code, day, 1.0) for code in [*codes, "../../up"]])
+    jobs.export_archive(spark, stations, log, str(out))
+    written = {str(path.relative_to(out)) for path in tmp_path.rglob("*.csv")}
+    assert written == {"META/BASSIN_A%25.csv", *(f"OUTPUT/{code}.csv" for code in codes)}
+    assert tuples(archive.unnamed_codes(spark, str(out)).read()) == [("OUTPUT", "../../up")]
+
+    readings = [(code, day, 1.0) for code in codes]
+    assert tuples(jobs.load_series_files(spark, str(out), str(tmp_path / "loaded")).read("readings")) == readings
+    stream_series_files(spark, str(out), str(tmp_path / "streamed")).awaitTermination()
+    assert tuples(read_ingested_readings(spark, str(tmp_path / "streamed")).drop("source_file")) == readings
+
+    grids = [page("grid", code, grid_html((2000, [2]))) for code in codes]
+    pending = pending_work(parse_pages(table(spark, PORTAL_PAGES, grids)), archive.read_archive(spark, str(out)))
+    assert tuples(pending) == [("station", "../../up", False)]
+    assert build_discharge(spark, str(out), store(tmp_path / "pages", PORTAL_PAGES, grids), str(out)) == 0
+
+
+def test_a_large_basin_is_typed_in_several_partitions_with_the_same_positions(strained, tmp_path):
+    (tmp_path / "META").mkdir()
+    records = "".join(f'S{number};"two\nlines";{REST}\n' + "\r\n" * (number % 3) for number in range(2000))
+    (tmp_path / "META/BASSIN_A.csv").write_text(f"{HEADER}\n{records}")
+    typed = archive.read_catalog_records(strained, str(tmp_path), part_bytes=1000)
+    rows = tuples(typed, "row_pos", "station_id", "name", F.spark_partition_id())
+    assert [row[:3] for row in rows] == [(number, f"S{number}", "two\nlines") for number in range(2000)]
+    assert len({row[3] for row in rows}) == 4
+
+
+def test_any_text_has_the_same_records_whole_and_in_parts(spark):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices('a;""\n\n\r', k=draw.randrange(40))) for _ in range(1500)]
+
+    def records(parts_of) -> list[tuple]:
+        rows = [(text_no, *part) for text_no, text in enumerate(texts) for part in parts_of(text)]
+        parts = small_table(spark, rows, record(text_no=INT, before=INT, part=TEXT))
+        return tuples(parts.select("*", F.posexplode(split_records("part"))), "text_no", F.expr("before + pos"), "col")
+
+    assert records(lambda text: cut_at_records(io.BytesIO(text.encode()), 3)) == records(lambda text: [(0, text)])

@@ -43,7 +43,7 @@ def test_the_series_job_adds_stations_whose_page_came_later_and_never_refreshes_
     ]
     out = tmp_path / "out"
     assert crawl.build_discharge(spark, catalog, store(tmp_path / "first", PORTAL_PAGES, pages), str(out)) == 2
-    pages += [page("grid", code, grid_html((2000, [4]))) for code in ("S1", "S2", "S3")]
+    pages += [page("grid", code, grid_html((2000, [4]))) for code in ("S1", "S2", "S3")] + [page("grid", "S1", "<")]
     source = store(tmp_path / "second", PORTAL_PAGES, pages)
     assert crawl.build_discharge(spark, catalog, source, str(out)) == 1
     assert {path.name: path.read_text() for path in (out / "OUTPUT").iterdir()} == {
@@ -51,7 +51,8 @@ def test_the_series_job_adds_stations_whose_page_came_later_and_never_refreshes_
         "S2.csv": ";0\n",
         "S3.csv": ";0\n15/01/2000;4.0\n",
     }
-    assert tuples(crawl.page_quarantine(spark, str(out)).read(), "page_key", "reason") == [("S3", "empty")]
+    quarantined = crawl.page_quarantine(spark, str(out)).read()
+    assert tuples(quarantined, "page_key", "reason") == [("S1", "cut"), ("S3", "empty")]
     before = files_in(out)
     assert crawl.build_discharge(spark, catalog, source, str(out)) == 0
     assert files_in(out) == before

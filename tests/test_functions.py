@@ -136,12 +136,10 @@ def test_only_exact_file_names_carry_a_code(spark):
     assert_maps(spark, CATALOG_FILES.key_from_path, {"META/BASSIN_K 1.csv": "K 1"} | dict.fromkeys(others))
 
 
-def test_any_code_gets_a_visible_name_inside_its_directory(spark):
-    odd = ["K1", "../up", "a/b", "_x", ".x", "c:d", "50%", "%2F", "%25", "%", ""]
-    paths = apply(spark, SERIES_FILES.path_of, odd)
-    assert paths[0] == "OUTPUT/K1.csv"
-    assert all(path.count("/") == 1 and path[len("OUTPUT/")] not in "._" for path in paths)
-    assert apply(spark, SERIES_FILES.key_from_path, paths) == odd
+def test_a_code_is_used_as_it_is_or_gets_no_file(spark):
+    names = {code: f"OUTPUT/{code}.csv" for code in ["K1", "_x", ".x", "..", "c:d", "50%", "%2F", "%25", "a\nb", ""]}
+    assert_maps(spark, SERIES_FILES.path_of, names | dict.fromkeys(["../up", "a/b", "nul\0", "é" * 126]))
+    assert apply(spark, SERIES_FILES.key_from_path, list(names.values())) == list(names)
 
 
 def test_impossible_settings_are_refused():

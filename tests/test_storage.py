@@ -51,7 +51,7 @@ def test_a_split_write_gives_every_table_even_without_rows(spark, tmp_path):
 def test_merges_give_one_winner_per_key_before_and_after_folding(spark, tmp_path, order):
     session = spark.newSession()
     session.conf.set("gaugeflow.rowsPerTask", "5")
-    stored, expected = KeyedTable(session, str(tmp_path), VALUES, ["station", "month"], order), {}
+    stored, expected = KeyedTable(session, str(tmp_path), VALUES, ["station", "month"], order, bucketed=True), {}
     assert tuples(stored.read()) == []
     for version in (3, 5, 1, 4, 2):
         rows = [("A", 1, version, None if version == 5 else 1.0), (f"B{version}", 1, version, 2.0)]
@@ -59,7 +59,25 @@ def test_merges_give_one_winner_per_key_before_and_after_folding(spark, tmp_path
         expected |= {row[0]: row for row in rows if order is None or version >= expected.get(row[0], row)[2]}
         assert tuples(stored.read()) == sorted(expected.values())
     assert len(stored.applied_batches()) == 5
-    assert len({path.rsplit("/", 1)[0] for path in stored.read().inputFiles()}) == 2
+    assert len({path.rsplit("/", 2)[0] for path in stored.read().inputFiles()}) == 2
+
+
+def test_a_batch_of_one_station_writes_and_reads_only_its_own_bucket(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("gaugeflow.rowsPerTask", "5")
+    stored = KeyedTable(session, str(tmp_path), VALUES, ["station", "month"], "version", bucketed=True)
+    old = [(f"S{number:03}", month, 1, 1.0) for number in range(200) for month in (1, 2)]
+    stored.merge(small_table(session, old, VALUES))
+    before = set(tmp_path.rglob("*.parquet"))
+    batch = small_table(session, [("S000", 1, 2, None), ("S000", 2, 0, 9.0)], VALUES)
+    stored.merge(batch)
+    [new_file] = set(tmp_path.rglob("*.parquet")) - before
+
+    own = stored.read_only(batch.select("station"))
+    assert tuples(own) == [("S000", 1, 2, None), old[1]]
+    assert {path.split("/")[-2] for path in own.inputFiles()} == {new_file.parent.name}
+    assert len({path.parent.name for path in before}) == 16
+    assert tuples(stored.read()) == [("S000", 1, 2, None), *old[1:]]
 
 
 def test_a_merge_that_fails_leaves_the_table_readable(spark, tmp_path):
@@ -110,6 +128,6 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "hdfs://shared/work/1234")
+    context = SimpleNamespace(master="yarn", applicationId="app-7", getCheckpointDir=lambda: "hdfs://shared/work/1234")
     cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs://shared/work/"})
-    assert execution.scratch_folder(cluster, "step").startswith("hdfs://shared/work/step-")
+    assert execution.scratch_folder(cluster, "step").startswith("hdfs://shared/work/app-7/step-")

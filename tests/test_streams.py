@@ -1,5 +1,6 @@
 """Streams that are stopped between deliveries, with late, repeated and made-up damaged input."""
 
+import time
 from datetime import date, timedelta
 
 import pytest
@@ -101,3 +102,21 @@ def test_each_series_file_is_ingested_once_over_several_runs(spark, tmp_path, ou
         ("OUTPUT/S3.csv", 3),
     ]
     assert tuples(readings.read_quarantined_lines(spark, out)) == [("OUTPUT/S1.csv", 3, "field_count", "bad")]
+
+
+def test_a_running_stream_picks_up_files_that_appear_later(spark, tmp_path, out):
+    stream = readings.stream_series_files(spark, str(tmp_path), out, Pace(every="100 milliseconds"))
+
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while not (tmp_path / f"out/checkpoint/commits/{number}").exists():
+            assert not stream.awaitTermination(0.1) and time.monotonic() < deadline
+
+    try:
+        for number in range(2):
+            (tmp_path / "draft").write_text(f";0\n15/01/1990;{number}\n")
+            (tmp_path / "draft").rename(tmp_path / f"OUTPUT/S{number}.csv")
+            wait_for_batch(number)
+    finally:
+        stream.stop()
+    assert tuples(readings.read_ingested_readings(spark, out), "station_id", "discharge") == [("S0", 0), ("S1", 1)]
