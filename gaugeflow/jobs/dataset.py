@@ -18,8 +18,8 @@ from gaugeflow import schemas
 from gaugeflow.config import DEFAULTS, NUMBER_FILL, SERIES_FILL, TEXT_FILL, DatasetConfig
 from gaugeflow.execution import materialize, materialize_joined, side_by_side
 from gaugeflow.functions.arrays import array_sum
-from gaugeflow.functions.numbers import widen
-from gaugeflow.functions.paths import CATALOG_FILES, SERIES_FILES
+from gaugeflow.functions.numbers import is_finite, widen
+from gaugeflow.functions.paths import SERIES_FILES
 from gaugeflow.operators import numbering, screening, series, template
 from gaugeflow.operators.catalog import fill_sentinels, project_station
 from gaugeflow.operators.readings import calendar_years, current_years, station_record_summary
@@ -137,7 +137,9 @@ def write_dataset(
     """
     spark, calendar = release.spark, config.calendar
     records = station_record_summary(years)
-    classified = materialize_joined(screening.classify_stations(entries, records, lookups.denied, config))
+    # One count, which bounds every later table of entries, spares the joins their own.
+    at_most = entries.count() + (0 if published is None else published.count())
+    classified = materialize_joined(screening.classify_stations(entries, records, lookups.denied, config, at_most))
     kept = screening.kept_entries(classified).withColumn("first_release", F.lit(release.number))
     if published is not None:
         last_updates = records.select("station_id", "last_update")
@@ -145,7 +147,7 @@ def write_dataset(
 
     def write_station_axis() -> None:
         stations = release.write("stations", _station_table(kept, lookups.layer, config, published))
-        matrix = series.hydrograph_matrix(stations, calendar_years(years, calendar), calendar)
+        matrix = series.hydrograph_matrix(stations, calendar_years(years, calendar), calendar, at_most=at_most)
         release.write_all(
             variables=template.conform_to_template(
                 matrix, ["station_index"], lookups.along(template.STATIONS), template.STATION_VARIABLES
@@ -234,13 +236,10 @@ def publish_from_archive(
     spark: SparkSession, archive_folder: str, lookups: Lookups, folder: str, config: DatasetConfig
 ) -> Release:
     """Publish the dataset of an archive, with its `rejected_records` and `rejected_lines` beside it."""
-    catalog_files, series_files = (
-        archive.read_files(spark, archive_folder, family) for family in (CATALOG_FILES, SERIES_FILES)
-    )
     records, lines = side_by_side(
         spark,
-        lambda: materialize(archive.catalog_records(catalog_files)),
-        lambda: materialize(archive.series_lines(series_files)),
+        lambda: materialize(archive.read_catalog_records(spark, archive_folder)),
+        lambda: materialize(archive.series_lines(archive.read_files(spark, archive_folder, SERIES_FILES))),
     )
     years = materialize(current_years(lines.where("reason IS NULL"), order="line_no"))
     with publishing(spark, folder) as release:
@@ -272,12 +271,11 @@ def build_dataset_from_files(
 
 
 def read_station_overview(release: Release) -> DataFrame:
-    """The published stations with the count and sum of the values in their stored hydrograph."""
-    values = release.read("variables").select("station_index", F.explode("hydrographs").alias("value"))
-    totals = values.dropna().groupBy("station_index").agg(
-        F.count("*").cast("int").alias("n_months"), F.sum(widen(F.col("value"))).alias("discharge_sum")
-    )
-    return release.read("stations").join(totals, "station_index", "left").fillna({"n_months": 0})
+    """The published stations with the count and sum of the finite values in their stored hydrograph."""
+    measured = release.read("variables").select("station_index", F.filter("hydrographs", is_finite).alias("values"))
+    total = F.when(F.size("values") > 0, array_sum(F.transform("values", widen)))
+    totals = measured.select("station_index", F.size("values").alias("n_months"), total.alias("discharge_sum"))
+    return release.read("stations").join(totals, "station_index")
 
 
 def describe_dataset(release: Release) -> DataFrame:

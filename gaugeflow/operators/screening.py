@@ -52,14 +52,18 @@ def stations_with_data(entries: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def classify_stations(
-    entries: DataFrame, records: DataFrame, denied: DataFrame, config: DatasetConfig = DEFAULTS
+    entries: DataFrame,
+    records: DataFrame,
+    denied: DataFrame,
+    config: DatasetConfig = DEFAULTS,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Add to every entry its `status`, the first of STATUSES that applies, `n_valid` and `last_update`.
 
-    `records` is the result of `station_record_summary`.
+    `records` is the result of `station_record_summary`, and `at_most` a bound on the entries, if one is known.
     """
     denials = denied.select("station_id", F.lit(True).alias("is_denied")).distinct()
-    hot = HotKeys.of(entries, ["station_id"])
+    hot = HotKeys.of(entries, ["station_id"], at_most)
     with_record = hot.join(entries, records.select("station_id", "n_valid", "last_update"), "left")
     status = (
         F.when(~F.coalesce(_drains_more_than(config.min_area), F.lit(False)), "small_area")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugeflow.config import DEFAULTS, Calendar
 from gaugeflow.functions.dates import month_date, time_offset
 from gaugeflow.relational.rows import set_fingerprint
-from gaugeflow.relational.skew import lookup_join
+from gaugeflow.relational.skew import HotKeys, fits_broadcast
 
 
 def monthly_values(years: DataFrame) -> DataFrame:
@@ -87,22 +87,32 @@ def hydrograph(calendar: Calendar = DEFAULTS.calendar, fill: float | None = None
     return F.coalesce(F.concat(_gap(before, fill), series, _gap(after, fill)), _gap(F.lit(calendar.n_months), fill))
 
 
-def join_series(entries: DataFrame, years: DataFrame) -> DataFrame:
-    """Add the columns of `station_series` to stored entries; they are null for a station without values."""
+def join_series(entries: DataFrame, years: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Add the columns of `station_series` to stored entries; they are null for a station without values.
+
+    Only the entries' stations are assembled. Known to be few (`at_most`), they are picked before any shuffle.
+    """
+    wanted = entries.select("station_id")
+    is_few = at_most is not None and fits_broadcast(entries.sparkSession, at_most)
+    own_years = years.join(F.broadcast(wanted) if is_few else wanted.distinct(), "station_id", "left_semi")
     # Spark takes an array for a few bytes, so without the hint it would broadcast far too many series.
-    return lookup_join(entries, station_series(years).hint("merge"), ["station_id"], "left")
+    return HotKeys.of(entries, ["station_id"], at_most).join(entries, station_series(own_years).hint("merge"), "left")
 
 
 def hydrograph_matrix(
-    entries: DataFrame, years: DataFrame, calendar: Calendar = DEFAULTS.calendar, fill: float | None = None
+    entries: DataFrame,
+    years: DataFrame,
+    calendar: Calendar = DEFAULTS.calendar,
+    fill: float | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Add to each entry its station's dense `hydrograph`, with `fill` for the months without a value."""
-    return join_series(entries, years).select(*entries.columns, hydrograph(calendar, fill).alias("hydrograph"))
+    return join_series(entries, years, at_most).select(*entries.columns, hydrograph(calendar, fill).alias("hydrograph"))
 
 
 def reindex_monthly(stations: DataFrame, years: DataFrame, calendar: Calendar = DEFAULTS.calendar) -> DataFrame:
-    """One row for each of the distinct `stations` and each month of the calendar. Gaps stay null."""
-    dense = stations.join(station_series(years).hint("merge"), "station_id", "left")
+    """One row for each of the stored, distinct `stations` and each month of the calendar. Gaps stay null."""
+    dense = join_series(stations, years, stations.count())
     months = dense.select("station_id", F.posexplode(hydrograph(calendar)).alias("time_index", "discharge"))
     obs_date = month_date(F.col("time_index") + calendar.first_month)
     return months.select("station_id", "time_index", obs_date.alias("obs_date"), "discharge")

@@ -90,14 +90,15 @@ def export_with_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
 def hydrograph_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time-by-station matrix, as one dense vector per position on the station axis."""
     kept, years = _kept_with_years(Inputs(spark, data_dir))
-    matrix = series.hydrograph_matrix(materialize_joined(index_stations(kept)), years)
+    indexed = materialize_joined(index_stations(kept))
+    matrix = series.hydrograph_matrix(indexed, years, at_most=indexed.count())
     return matrix.select("station_index", "station_id", "hydrograph")
 
 
 def align_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series of every kept station on the common calendar, in long form with explicit gaps."""
     kept, years = _kept_with_years(Inputs(spark, data_dir))
-    return series.reindex_monthly(kept.select("station_id").distinct(), years)
+    return series.reindex_monthly(materialize(kept.select("station_id").distinct()), years)
 
 
 def time_axis_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

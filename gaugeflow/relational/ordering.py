@@ -74,11 +74,11 @@ def with_adjacent(
 ) -> DataFrame:
     """`rank_in_groups`, plus `adjacent`: the `columns` of the row before (`step` -1) or after (+1), if any.
 
-    Exact copies of a row cannot be told apart by any range, so in hot groups they are merged first.
+    Exact copies of a row cannot be told apart by any range, so in all groups they count as one row.
     """
     ordinary, crowded = hot.split(rows)
     carried, group = F.struct(*columns), Window.partitionBy(*keys)
-    result = _rank_by_window(ordinary, keys, order).withColumn(
+    result = _rank_by_window(ordinary.repartition(*keys).distinct(), keys, order).withColumn(
         "adjacent", F.lead(carried, step).over(group.orderBy(*order))
     )
     if crowded is None:

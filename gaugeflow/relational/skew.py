@@ -58,8 +58,11 @@ class HotKeys:
     table: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: list[str]) -> "HotKeys":
+    def of(cls, rows: DataFrame, keys: list[str], at_most: int | None = None) -> "HotKeys":
+        """Count the keys, unless the rows are known to number `at_most` what one task can handle."""
         limit = rows_per_task(rows.sparkSession)
+        if at_most is not None and at_most <= limit:
+            return cls(keys)
         salts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("_n_salts"))
         return cls(keys, _unless_empty(salts.where("_n_salts > 1").select(F.struct(*keys).alias("_hot"), "_n_salts")))
 

@@ -61,7 +61,8 @@ def test_overall_positions_have_no_gaps_across_slices(skewed):
 
 @pytest.mark.parametrize("step", [-1, 1])
 def test_adjacent_rows_are_found_across_slices(skewed, step):
-    paired = ordering.with_adjacent(skewed, ["key"], ["id"], HotKeys.of(skewed, ["key"]), ["id"], step)
+    with_copies = skewed.union(skewed.where("id % 5 = 0"))
+    paired = ordering.with_adjacent(with_copies, ["key"], ["id"], HotKeys.of(skewed, ["key"]), ["id"], step)
     expected = []
     for key, row_id, _ in ROWS:
         group = dict(enumerate(other for other_key, other, _ in ROWS if other_key == key))
