@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow.execution import materialize
+from gaugeflow.execution import materialize, materialize_joined
 from gaugeflow.models import forecast, gap_filling, homogenization, ungauged
 from gaugeflow.models.homogenization import BreakRule
 from gaugeflow.operators.readings import calendar_years, current_years
@@ -61,7 +61,8 @@ def homogenize_series(
     """
     entries = read_table(spark, stations_path, GAUGE_STATIONS)
     years = materialize(_read_years(spark, readings_path))
+    comparisons = materialize_joined(homogenization.compare_with_neighbours(entries, years, rule))
     with publishing(spark, folder) as release:
-        breaks = release.write("breaks", homogenization.detect_breaks(entries, years, rule))
-        release.write("series", homogenization.homogenize_series(years, breaks))
+        breaks = release.write("breaks", homogenization.detect_breaks(comparisons, rule))
+        release.write("series", homogenization.homogenize_series(years, comparisons, breaks, rule))
     return release

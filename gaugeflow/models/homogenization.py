@@ -3,6 +3,9 @@
 Weather moves neighbouring rivers together, so it cancels in the log ratio of two stations, and a step
 in that ratio is a fault of one of them. A step that a station shows against most of its neighbours is
 its own. This is the pairwise approach of Menne and Williams (2009), on yearly means.
+
+Records begin and end at different times, so a station has neighbours for each of its years: the nearest
+stations whose own record could show a step in that year.
 """
 
 from dataclasses import dataclass
@@ -13,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.execution import materialize, materialize_joined, spread
-from gaugeflow.functions.arrays import array_median, array_sum
+from gaugeflow.functions.arrays import array_median, array_sum, bind
 from gaugeflow.models.anomalies import bounded
 from gaugeflow.operators.catalog import station_positions
 from gaugeflow.operators.neighbours import nearest_stations
@@ -33,17 +36,25 @@ class BreakRule:
 
 
 def _yearly_anomalies(years: DataFrame, rule: BreakRule) -> DataFrame:
-    """Per station with enough years a map from year to the mean log departure from its monthly normals."""
-    log = F.ln("discharge")
+    """Per station with enough years a map from year to the mean log departure from its monthly normals.
+
+    A spike is cut back towards the median of its own year, so the level of a year is never limited.
+    """
+    log, n_months = F.ln("discharge"), F.size("departures")
     departure = log - F.avg(log).over(Window.partitionBy("station_id", "month_of_year"))
     in_order = F.sort_array(F.collect_list(F.struct("obs_year", "anomaly")))
+    level = bind(
+        array_median("departures"),
+        lambda median: median + array_sum(F.transform("departures", lambda one: bounded(one - median))) / n_months,
+    )
     return (
         values_by_station(years)
         .where("discharge > 0")
         .withColumn("departure", departure)
         .groupBy("station_id", "obs_year")
-        .agg(F.avg(bounded(F.col("departure"))).alias("anomaly"), F.count("*").alias("n_months"))
-        .where(F.col("n_months") >= rule.min_months_per_year)
+        .agg(F.collect_list("departure").alias("departures"))
+        .where(n_months >= rule.min_months_per_year)
+        .withColumn("anomaly", level)
         .groupBy("station_id")
         .agg(F.map_from_entries(in_order).alias("yearly"))
         .where(F.size("yearly") >= 3 * rule.min_segment_years)
@@ -58,8 +69,9 @@ def _split_points(values: np.ndarray, shortest: int, min_t: float) -> list[int]:
     centred, before = values - values.mean(), np.arange(shortest, n - shortest + 1)
     explained = np.cumsum(centred)[before - 1] ** 2 * n / (before * (n - before))
     split = int(before[explained.argmax()])
-    # Noise is taken from year-to-year changes, so that further steps cannot hide this one.
-    noise = max(np.mean(np.delete(np.diff(values), split - 1) ** 2) / 2, 1e-6)
+    # Noise is taken from year-to-year changes, the largest of them damped, so that further steps cannot hide this one.
+    changes = np.abs(np.delete(np.diff(values), split - 1))
+    noise = max(np.mean(np.minimum(changes, 6 * np.median(changes)) ** 2) / 2, 1e-6)
     if explained.max() < min_t**2 * noise:
         return []
     later = _split_points(values[split:], shortest, min_t)
@@ -74,7 +86,7 @@ def _steps(ratios: Column, rule: BreakRule) -> Column:
         splits = _split_points(values, shortest, min_t)
         if not splits:
             return []
-        return list(zip(splits, np.diff([part.mean() for part in np.split(values, splits)])))
+        return list(zip(splits, np.diff([np.median(part) for part in np.split(values, splits)])))
 
     @F.arrow_udf("array<struct<index: int, height: double>>")
     def steps(series: pa.Array) -> pa.Array:
@@ -84,11 +96,19 @@ def _steps(ratios: Column, rule: BreakRule) -> Column:
     return steps(ratios)
 
 
-def _pairwise_steps(entries: DataFrame, years: DataFrame, rule: BreakRule) -> DataFrame:
+def _neighbours_in_time(entries: DataFrame, yearly: DataFrame, rule: BreakRule) -> DataFrame:
+    """The distinct pairs of a station and one that is among its nearest in some year."""
+    shortest = rule.min_segment_years
+    inner_years = F.slice(F.map_keys("yearly"), shortest + 1, F.size("yearly") - 2 * shortest + 1)
+    candidates = yearly.select("station_id", inner_years.alias("years")).join(station_positions(entries), "station_id")
+    nearest = nearest_stations(candidates.withColumn("year", F.explode("years")), rule.n_neighbours, ("year",))
+    return nearest.select("station_id", "neighbour_id").distinct()
+
+
+def compare_with_neighbours(entries: DataFrame, years: DataFrame, rule: BreakRule = BreakRule()) -> DataFrame:
     """Per station its `steps` against all neighbours, and the `spans` of years in which each could see one."""
     yearly = materialize(_yearly_anomalies(years, rule))
-    candidates = station_positions(entries).join(yearly, "station_id", "left_semi")
-    neighbours = materialize_joined(nearest_stations(candidates, rule.n_neighbours))
+    neighbours = materialize_joined(_neighbours_in_time(entries, yearly, rule))
     others = lookup_join(neighbours, yearly.toDF("neighbour_id", "other").hint("merge"), ["neighbour_id"])
     pairs = spread(others, "station_id").join(yearly.hint("merge"), "station_id")
     ratios = F.transform_values("yearly", lambda year, anomaly: anomaly - F.try_element_at("other", year))
@@ -100,7 +120,8 @@ def _pairwise_steps(entries: DataFrame, years: DataFrame, rule: BreakRule) -> Da
 
     first, last = F.get(shared_years, shortest), F.try_element_at(shared_years, F.lit(-shortest))
     return (
-        shared.withColumn("steps", _steps(F.map_values("ratios"), rule))
+        shared.where(F.size("ratios") >= 2 * shortest)
+        .withColumn("steps", _steps(F.map_values("ratios"), rule))
         .groupBy("station_id")
         .agg(
             F.flatten(F.collect_list(F.transform("steps", dated))).alias("steps"),
@@ -109,7 +130,13 @@ def _pairwise_steps(entries: DataFrame, years: DataFrame, rule: BreakRule) -> Da
     )
 
 
-def detect_breaks(entries: DataFrame, years: DataFrame, rule: BreakRule = BreakRule()) -> DataFrame:
+def _n_compared(year: Column) -> Column:
+    """How many neighbours could have seen a step within a year of this one."""
+    spans = F.coalesce("spans", F.array())
+    return F.size(F.filter(spans, lambda span: year.between(span["first"] - 1, span["last"] + 1)))
+
+
+def detect_breaks(comparisons: DataFrame, rule: BreakRule = BreakRule()) -> DataFrame:
     """Each station's own breaks: the first year after it, the `ratio` of after to before, and the evidence.
 
     A witness is a neighbour against which the station steps the same way within a year. At least half
@@ -117,15 +144,14 @@ def detect_breaks(entries: DataFrame, years: DataFrame, rule: BreakRule = BreakR
     """
     year, height = F.col("year"), F.col("height")
     alike = F.filter("steps", lambda step: (F.abs(step["year"] - year) <= 1) & (step["height"] * height > 0))
-    in_sight = F.filter("spans", lambda span: year.between(span["first"] - 1, span["last"] + 1))
-    steps = _pairwise_steps(entries, years, rule).select("*", F.inline("steps"))
+    steps = comparisons.select("*", F.inline("steps"))
     proposals = steps.select(
         "station_id",
         year.alias("break_year"),
         F.exp(array_median(alike["height"])).alias("ratio"),
         F.size(alike).alias("n_witnesses"),
         F.size(F.filter(alike, lambda step: step["year"] == year)).alias("n_exact"),
-        F.size(in_sight).alias("n_compared"),
+        _n_compared(year).alias("n_compared"),
     )
     quorum = F.greatest(F.lit(rule.min_witnesses), F.col("n_compared") / 2)
     strength = F.struct("n_witnesses", "n_exact", "break_year", "ratio")
@@ -139,15 +165,28 @@ def detect_breaks(entries: DataFrame, years: DataFrame, rule: BreakRule = BreakR
     )
 
 
-def homogenize_series(years: DataFrame, breaks: DataFrame) -> DataFrame:
-    """Every value with the `factor` that brings it to the level of its station's latest segment."""
+def homogenize_series(
+    years: DataFrame, comparisons: DataFrame, breaks: DataFrame, rule: BreakRule = BreakRule()
+) -> DataFrame:
+    """Every value with the `factor` that brings it to the level of its station's latest segment.
+
+    `n_compared` counts the neighbours that could have shown a break in the value's year. A station's `status` is
+    `corrected`, or `unchecked` if none of its years had enough of them, or else `clean`.
+    """
     of_station = breaks.groupBy("station_id").agg(
         F.sort_array(F.collect_list(F.struct("break_year", F.ln("ratio").alias("height")))).alias("breaks")
     )
     later = F.filter(F.coalesce("breaks", F.array()), lambda found: found["break_year"] > F.col("obs_year"))
-    scaled = years.join(of_station, "station_id", "left").withColumns(
-        {"n_later_breaks": F.size(later), "factor": F.exp(array_sum(later["height"]))}
-    )
-    return monthly_values(scaled).selectExpr(
-        "station_id", "obs_date", "discharge", "n_later_breaks", "factor", "discharge * factor AS homogenized"
+    has_quorum = F.exists("spans", lambda span: _n_compared(span["first"] - 1) >= rule.min_witnesses)
+    status = F.when(F.col("breaks").isNotNull(), "corrected").when(has_quorum, "clean")
+    findings = comparisons.drop("steps").join(of_station, "station_id", "left").withColumn("status", status)
+    scaled = years.join(findings.hint("merge"), "station_id", "left").withColumns(
+        {
+            "n_later_breaks": F.size(later),
+            "factor": F.exp(array_sum(later["height"])),
+            "n_compared": _n_compared(F.col("obs_year")),
+            "status": F.coalesce("status", F.lit("unchecked")),
+        }
     )
+    corrections = ["n_later_breaks", "factor", "discharge * factor AS homogenized", "n_compared", "status"]
+    return monthly_values(scaled).selectExpr("station_id", "obs_date", "discharge", *corrections)

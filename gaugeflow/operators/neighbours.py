@@ -73,54 +73,56 @@ def close_pairs(points: DataFrame, radius: float, except_within: str | None = No
     return close_join(points, points, radius, except_within).where("a.station_id < b.station_id")
 
 
-def _sites_with_reach(points: DataFrame, k: int) -> DataFrame:
+def _sites_with_reach(points: DataFrame, k: int, within: tuple[str, ...]) -> DataFrame:
     """Each occupied position with its first k + 1 `ids` and a `reach` within which k other sites lie.
 
     Ties go to the smaller id, so no further station of a pile can be anyone's neighbour. The reach
     comes from the sites next to it along the Z-order curve, and is null if there are too few.
     """
-    in_pile = F.row_number().over(Window.partitionBy(*XY).orderBy("station_id"))
+    in_pile = F.row_number().over(Window.partitionBy(*within, *XY).orderBy("station_id"))
     firsts = points.withColumn("in_pile", in_pile).where(f"in_pile <= {k + 1}")
-    sites = firsts.groupBy(*XY).agg(F.collect_list("station_id").alias("ids"))
-    on_curve = sites.withColumn("z", z_order(XY)).repartitionByRange("z")
+    sites = firsts.groupBy(*within, *XY).agg(F.collect_list("station_id").alias("ids"))
+    on_curve = sites.withColumn("z", z_order(XY)).repartitionByRange(*within, "z")
+    along_curve = f"PARTITION BY {', '.join(['stretch', *within])} ORDER BY z, x, y"
     steps = [step for step in range(-k, k + 1) if step]
-    nearby = ", ".join(f"lead((x, y), {step}) OVER (PARTITION BY stretch ORDER BY z, x, y)" for step in steps)
+    nearby = ", ".join(f"lead((x, y), {step}) OVER ({along_curve})" for step in steps)
     gaps = F.array(*(distance(XY, (f"nearby[{i}].x", f"nearby[{i}].y")) for i in range(len(steps))))
     return (
         on_curve.withColumn("stretch", F.spark_partition_id())
         .selectExpr("*", f"array({nearby}) AS nearby")
-        .select(*XY, "ids", F.array_sort(gaps)[k - 1].alias("reach"))
+        .select(*within, *XY, "ids", F.array_sort(gaps)[k - 1].alias("reach"))
     )
 
 
-def nearest_stations(points: DataFrame, k: int = 3) -> DataFrame:
+def nearest_stations(points: DataFrame, k: int = 3, within: tuple[str, ...] = ()) -> DataFrame:
     """The exact k nearest other stations of each station, however far away; ties go to the smaller id.
 
     Each site searches the grid whose cells, a power of four wide, suit its own reach. Crowded areas
     thus use fine cells and lonely outliers coarse ones, and a cell is searched by few sites.
+    With `within`, a station has a row for each group of those columns, and neighbours in each.
     """
-    points = materialize(points.select("station_id", *XY))
+    points = materialize(points.select("station_id", *within, *XY))
     grid = "if(reach < 1e300, pow(4, ceil(log(4, greatest(reach, 1e-9)))), double('inf')) AS grid"
-    sites = materialize(_sites_with_reach(points, k).selectExpr("*", grid))
+    sites = materialize(_sites_with_reach(points, k, within).selectExpr("*", grid))
     # There are only some five hundred such powers of four.
     grids = [row.grid for row in sites.select("grid").distinct().collect()] or [math.inf]
     searches = in_cells_within(sites.drop("ids"), "if(reach < 1e300, reach, 0)", "grid")
     targets = in_own_cell(sites.withColumn("grid", F.explode(F.lit(grids))), "grid")
-    others = targets.selectExpr("grid", *CELL, "x AS other_x", "y AS other_y", "ids")
-    nearness = Window.partitionBy(*XY).orderBy("distance_m", "neighbour_id")
+    others = targets.selectExpr(*within, "grid", *CELL, "x AS other_x", "y AS other_y", "ids")
+    nearness = Window.partitionBy(*within, *XY).orderBy("distance_m", "neighbour_id")
     nearest = (
-        pair_join(searches, others.hint("merge"), ["grid", *CELL])
+        pair_join(searches, others.hint("merge"), [*within, "grid", *CELL])
         .withColumn("distance_m", distance(XY, ("other_x", "other_y")))
         .where("reach IS NULL OR distance_m <= reach")
         .withColumn("neighbour_id", F.explode("ids"))
         .withColumn("place", F.row_number().over(nearness))
         .where(f"place <= {k + 1}")
-        .groupBy(*XY)
+        .groupBy(*within, *XY)
         .agg(F.expr("sort_array(collect_list((distance_m, neighbour_id))) AS nearest"))
     )
     not_itself = f"slice(filter(nearest, other -> other.neighbour_id != station_id), 1, {k})"
     return (
-        lookup_join(points, nearest, list(XY))
-        .selectExpr("station_id", f"posexplode({not_itself}) AS (index, other)")
-        .selectExpr("station_id", "index + 1 AS neighbour_rank", "other.neighbour_id", "other.distance_m")
+        lookup_join(points, nearest, [*within, *XY])
+        .selectExpr("station_id", *within, f"posexplode({not_itself}) AS (index, other)")
+        .selectExpr("station_id", *within, "index + 1 AS neighbour_rank", "other.neighbour_id", "other.distance_m")
     )

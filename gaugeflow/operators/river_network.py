@@ -12,13 +12,14 @@ from gaugeflow.execution import materialize, materialize_joined
 from gaugeflow.functions.geometry import distance
 from gaugeflow.functions.text import dataset_label, null_if_empty
 from gaugeflow.operators.catalog import first_entries
-from gaugeflow.operators.neighbours import nearest_stations
+from gaugeflow.operators.neighbours import CELL, XY, in_cells_within, in_own_cell
 from gaugeflow.operators.screening import filter_min_area, is_out_of_bounds
 from gaugeflow.relational.graphs import accumulate_forest
 from gaugeflow.relational.ordering import with_adjacent
-from gaugeflow.relational.skew import HotKeys, lookup_join
+from gaugeflow.relational.skew import HotKeys, pair_join
 
 _RIVER = ["basin_code", "river"]
+_NEARBY_METRES = 2048.0
 
 
 def _gauges(entries: DataFrame, bounds: Bounds) -> DataFrame:
@@ -29,10 +30,9 @@ def _gauges(entries: DataFrame, bounds: Bounds) -> DataFrame:
     return filter_min_area(cleaned, 0.0).drop("lon", "lat")
 
 
-def _may_lie_in_catchment(metres: Column, area: Column) -> Column:
-    """Whether a distance is within twice the stream length that Hack's law gives an area, or is unknown."""
-    longest_km = F.greatest(2 * 1.4 * F.pow(area, 0.6), F.lit(20.0))
-    return F.coalesce(metres / 1000 <= longest_km, F.lit(True))
+def _catchment_reach(area: str) -> Column:
+    """How many metres away a gauge upstream can be: twice the stream length that Hack's law gives an area."""
+    return 1000 * F.greatest(2 * 1.4 * F.pow(area, 0.6), F.lit(20.0))
 
 
 def _same_river_links(gauges: DataFrame) -> DataFrame:
@@ -41,34 +41,47 @@ def _same_river_links(gauges: DataFrame) -> DataFrame:
     order = ["area", "station_id"]
     ordered = with_adjacent(named, _RIVER, order, HotKeys.of(named, _RIVER), [*order, "x", "y"], step=1)
     metres = distance(("x", "y"), ("adjacent.x", "adjacent.y"))
-    plausible = F.col("adjacent").isNotNull() & _may_lie_in_catchment(metres, F.col("adjacent.area"))
+    plausible = F.col("adjacent").isNotNull() & (metres.isNull() | (metres <= _catchment_reach("adjacent.area")))
     return ordered.where(plausible).selectExpr(
         "station_id", "adjacent.station_id AS downstream_id", "'same_river' AS link_kind", "area"
     )
 
 
-def _confluence_links(gauges: DataFrame, along_rivers: DataFrame, n_neighbours: int) -> DataFrame:
-    """From the last gauge of a river to a neighbouring gauge of the basin that could receive its water.
-
-    That gauge lies no higher, and drains enough area beyond the gauge above it to hold the tributary.
-    """
-    gauged_above = along_rivers.selectExpr("downstream_id AS station_id", "area AS area_above")
-    receivers = gauges.join(gauged_above, "station_id", "left").selectExpr(
-        "station_id AS neighbour_id",
-        "struct(basin_code, area, altitude, area - coalesce(area_above, 0) AS room) AS main",
-    )
-    neighbours = nearest_stations(gauges.dropna(subset=["x", "y"]), n_neighbours)
-    river_ends = gauges.join(along_rivers, "station_id", "left_anti")
+def _nearest_receivers(river_ends: DataFrame, receivers: DataFrame) -> DataFrame:
+    """Each receiver meets the river ends of its basin on the grid whose cells, a power of two wide, suit its reach."""
+    receivers = receivers.withColumn("grid", F.pow(2.0, F.ceil(F.log2("reach"))))
+    # There are only about a thousand such powers of two.
+    grids = [row.grid for row in receivers.select("grid").distinct().collect()] or [_NEARBY_METRES]
+    cell = ["basin_code", "grid", *CELL]
+    ends = in_own_cell(river_ends.withColumn("grid", F.explode(F.lit(grids))), "grid")
+    mains = in_cells_within(receivers, "reach", "grid").select(*cell, F.struct(*receivers.columns).alias("main"))
+    metres = distance(XY, ("main.x", "main.y"))
     return (
-        lookup_join(materialize_joined(river_ends.join(neighbours, "station_id")), receivers, ["neighbour_id"])
-        .where("main.basin_code = basin_code AND main.room > area AND main.altitude <= altitude")
-        .where(_may_lie_in_catchment(F.col("distance_m"), F.col("main.area")))
+        pair_join(ends, mains.hint("merge"), cell)
+        .where("main.room > area AND main.altitude <= altitude")
+        .where(metres <= F.col("main.reach"))
         .groupBy("station_id")
-        .agg(F.min_by("neighbour_id", "neighbour_rank").alias("downstream_id"))
-        .withColumn("link_kind", F.lit("confluence"))
+        .agg(F.min(F.struct(metres, "main.station_id"))["station_id"].alias("downstream_id"))
     )
 
 
+def _confluence_links(gauges: DataFrame, along_rivers: DataFrame) -> DataFrame:
+    """From the last gauge of a river to the nearest gauge of the basin that could receive its water.
+
+    That gauge lies no higher, has the river within the reach of its catchment, and drains enough area beyond
+    the gauge above it to hold the tributary. Where gauges are dense, a first search nearby settles most rivers.
+    """
+    placed = gauges.dropna(subset=[*XY, "altitude"]).drop("river")
+    gauged_above = along_rivers.selectExpr("downstream_id AS station_id", "area AS area_above")
+    capacity = {"room": F.expr("area - coalesce(area_above, 0)"), "reach": _catchment_reach("area")}
+    receivers = materialize_joined(placed.join(gauged_above, "station_id", "left").withColumns(capacity))
+    river_ends = materialize(placed.join(along_rivers, "station_id", "left_anti"))
+    short_reach = F.least("reach", F.lit(_NEARBY_METRES))
+    nearby = materialize_joined(_nearest_receivers(river_ends, receivers.withColumn("reach", short_reach)))
+    further = _nearest_receivers(materialize(river_ends.join(nearby, "station_id", "left_anti")), receivers)
+    return nearby.union(further).withColumn("link_kind", F.lit("confluence"))
+
+
 def water_balance(links: DataFrame, years: DataFrame) -> DataFrame:
     """Per gauge with others directly above it, its mean flow and theirs over the months all reported."""
     totals = ", ".join(f"struct(sum(discharges[{i}]) AS inflow, count(discharges[{i}]) AS n)" for i in range(12))
@@ -99,12 +112,11 @@ def infer_river_network(
     bounds: Bounds = DEFAULTS.bounds,
     tolerated_loss: float = 0.1,
     min_months: int = 12,
-    n_neighbours: int = 8,
 ) -> DataFrame:
     """One row per station with a drained area: its link downstream, its place in the network, its balance.
 
-    The catalog does not say where rivers meet, so a `confluence` link is a guess. It is made only to one
-    of the station's `n_neighbours` nearest gauges; with more in between, nothing points to that one.
+    The catalog does not say where rivers meet, so a `confluence` link is a guess: the nearest gauge that
+    could receive the river, however many others lie closer.
 
     `balance` is `headwater` without a gauge upstream, `unchecked` with too few common months, `losing`
     if clearly less water passes than the gauges directly above deliver, and otherwise `consistent`. A
@@ -112,7 +124,7 @@ def infer_river_network(
     """
     gauges = materialize(_gauges(entries, bounds))
     along_rivers = materialize(_same_river_links(gauges))
-    confluences = _confluence_links(gauges, along_rivers, n_neighbours)
+    confluences = _confluence_links(gauges, along_rivers)
     links = materialize_joined(along_rivers.drop("area").unionByName(confluences))
     linked = gauges.select("station_id", *_RIVER, "area").join(links, "station_id", "left")
     places = accumulate_forest(linked.selectExpr("station_id AS node", "downstream_id AS parent")).selectExpr(

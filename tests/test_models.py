@@ -10,7 +10,7 @@ from gaugeflow.plans.inputs import Inputs
 from gaugeflow.plans.shared_sql import READINGS
 from gaugeflow.schemas import GAUGE_STATIONS
 from tests.builders import entry, month, river_flows, table, tuples, year_rows
-from tests.tables import run_sql
+from tests.tables import assert_same_table, run_sql
 
 KEY = ["station_id", "obs_date"]
 
@@ -140,7 +140,35 @@ def test_planted_breaks_are_corrected_and_a_change_of_climate_is_not(spark):
     names = [f"S{n:02}" for n in range(12)]
     entries = table(spark, GAUGE_STATIONS, [entry(name, x=6e5 + 1000 * n) for n, name in enumerate(names[:-1])])
     years = year_rows(spark, dict(zip(names, faulty)))
-    breaks = homogenization.detect_breaks(entries, years).cache()
+    comparisons = homogenization.compare_with_neighbours(entries, years).cache()
+    breaks = homogenization.detect_breaks(comparisons)
     assert tuples(breaks, "station_id", "break_year") == [("S00", 2000), ("S01", 1998), ("S01", 2010)]
-    corrected = [row[2] for row in tuples(homogenization.homogenize_series(years, breaks), *KEY, "homogenized")]
+    homogenized = homogenization.homogenize_series(years, comparisons, breaks)
+    corrected = [row[2] for row in tuples(homogenized, *KEY, "homogenized")]
     np.testing.assert_allclose(np.reshape(corrected, truth.shape), truth, rtol=0.05)
+
+
+def test_unit_errors_are_corrected_in_full_by_neighbours_behind_many_from_another_time(spark):
+    truth = river_flows(10, 30)
+    faulty = truth.copy()
+    faulty[0, 12 * 10 : 12 * 15] *= 10
+    faulty[1, 12 * 18 : 12 * 23] *= 1000
+    names, closed = [f"S{n}" for n in range(10)], [f"CLOSED{n}" for n in range(20)]
+    entries = [entry(name, x=6e5 + 5000 * n) for n, name in enumerate(names[:-1])]
+    entries += [entry(name, x=6e5 + 10 * n) for n, name in enumerate([*closed, "ALONE"])]
+    years = year_rows(spark, dict(zip(names, faulty))).union(year_rows(spark, {"ALONE": truth[0]}, 1900))
+    years = years.union(year_rows(spark, dict(zip(closed, river_flows(20, 10, seed=1))), 1850))
+    comparisons = homogenization.compare_with_neighbours(table(spark, GAUGE_STATIONS, entries), years).cache()
+    homogenized = homogenization.homogenize_series(years, comparisons, homogenization.detect_breaks(comparisons))
+    corrected = [row[2] for row in tuples(homogenized.where("station_id IN ('S0', 'S1')"), *KEY, "homogenized")]
+    np.testing.assert_allclose(np.reshape(corrected, (2, -1)), truth[:2], rtol=0.05)
+    status = dict(tuples(homogenized.select("station_id", "status").distinct()))
+    assert [status[name] for name in ("S0", "S5", "S9", "ALONE")] == ["corrected", "clean", "unchecked", "unchecked"]
+
+
+def test_homogenizing_the_given_readings_keeps_every_value_and_scales_only_corrected_stations(spark, data_dir):
+    result = models.homogenize_series(spark, data_dir).toArrow()
+    given = run_sql(data_dir, f"WITH {READINGS} SELECT station_id, obs_date, discharge FROM monthly")
+    assert_same_table(result.select(given.column_names), given)
+    by_status = result.to_pandas().groupby("status").factor.nunique()
+    assert by_status["corrected"] > 1 == by_status["clean"] == by_status["unchecked"]

@@ -1,4 +1,9 @@
+import math
+
+from gaugeflow.operators.catalog import first_entries
 from gaugeflow.operators.river_network import infer_river_network
+from gaugeflow.plans import geography
+from gaugeflow.plans.inputs import Inputs
 from gaugeflow.schemas import GAUGE_STATIONS
 from tests.builders import entry, table, tuples, year_rows
 
@@ -30,3 +35,29 @@ def test_gauges_are_linked_along_rivers_and_at_confluences_and_their_water_is_ba
         ("SOURCE", "MISPLACED", "same_river", "MOUTH", 0, None, "headwater"),
         ("TRIBUTARY", "MIDDLE", "confluence", "MOUTH", 0, None, "headwater"),
     ]
+
+
+def test_a_receiver_is_found_behind_any_number_of_unfit_gauges(strained):
+    unfit = [{"basin_code": "B", "area": 900.0}, {"area": 10.0}, {"area": 900.0, "altitude": 999.0}]
+    entries = [entry(f"UNFIT{n}", river=None, x=6e5 + 100 * n, **unfit[n % 3]) for n in range(21)]
+    entries += [entry("TRIBUTARY"), entry("MAIN", river="Le Fleuve", area=900.0, x=6e5 + 90_000)]
+    network = infer_river_network(table(strained, GAUGE_STATIONS, entries), year_rows(strained, {}))
+    assert tuples(network.where("station_id = 'TRIBUTARY'"), "downstream_id", "link_kind") == [("MAIN", "confluence")]
+
+
+def test_the_confluences_of_the_given_catalog_are_those_of_trying_every_gauge(spark, data_dir):
+    places = first_entries(Inputs(spark, data_dir).stations, "x", "y", "altitude", "lon", "lat")
+    in_bounds = places.where("(lon < -9 OR lon > 13 OR lat < 3 OR lat > 54) IS NOT TRUE").drop("lon", "lat").dropna()
+    gauges = geography.infer_river_network(spark, data_dir).join(in_bounds, "station_id", "left").collect()
+    above = {gauge.downstream_id: gauge.area for gauge in gauges if gauge.link_kind == "same_river"}
+    placed = [gauge for gauge in gauges if gauge.x is not None]
+    for end in (gauge for gauge in placed if gauge.link_kind != "same_river"):
+        receivers = [
+            (metres, main.station_id)
+            for main in placed
+            if main.basin_code == end.basin_code and main.altitude <= end.altitude
+            if main.area - above.get(main.station_id, 0) > end.area
+            if (metres := math.dist((end.x, end.y), (main.x, main.y))) <= max(2800 * main.area**0.6, 20_000)
+        ]
+        assert end.downstream_id == min(receivers, default=(None, None))[1]
+    assert any(gauge.link_kind == "confluence" for gauge in gauges)
