@@ -7,7 +7,7 @@ back from geocentric coordinates follows Bowring (1976).
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.execution import evaluate_once
@@ -127,3 +127,24 @@ def with_lon_lat(
     run = f"_off_axis - {_double(e2 * major)} * pow(cos(_beta), 3)"
     degrees = F.expr("degrees(atan2(_gy, _gx))"), F.expr(f"degrees(atan2({rise}, {run}))")
     return evaluate_once(staged, **dict(zip(target, degrees))).select(*rows.columns, *target)
+
+
+def with_grid_position(
+    rows: DataFrame, source: tuple[str, str], target: tuple[str, str], grid: LambertGrid = LAMBERT_II_EXTENDED
+) -> DataFrame:
+    """Add the position on `grid` that `with_lon_lat` takes to the given WGS84 degrees, to a centimetre.
+
+    The datum shift hardly changes over its own length. So the degrees are projected as if there were none,
+    and then again less the error that this shows.
+    """
+    n, e = grid.cone_constant, math.sqrt(grid.ellipsoid.e2)
+    pole_northing = grid.false_northing + grid.distance_to_pole(grid.origin_lat)
+
+    def projected(lon: Column, lat: Column) -> dict[str, Column]:
+        sine, angle = F.sin(F.radians(lat)), n * F.radians(lon - grid.origin_lon)
+        radius = grid.distance_to_pole(0.0) * F.exp(-n * (F.atanh(sine) - e * F.atanh(e * sine)))
+        return dict(zip(target, (grid.false_easting + radius * F.sin(angle), pole_northing - radius * F.cos(angle))))
+
+    lon, lat = map(F.col, source)
+    tried = with_lon_lat(rows.withColumns(projected(lon, lat)), grid, target, ("_lon", "_lat"))
+    return tried.withColumns(projected(2 * lon - F.col("_lon"), 2 * lat - F.col("_lat"))).drop("_lon", "_lat")

@@ -1,4 +1,4 @@
-"""Finding wrong station coordinates and proposing repairs. Nothing here changes the catalog."""
+"""Finding wrong station coordinates, proposing repairs, and applying those that are unambiguous."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugeflow.config import DEFAULTS, Bounds
 from gaugeflow.functions.geometry import distance, is_outside
 from gaugeflow.functions.numbers import is_finite
-from gaugeflow.functions.projection import LAMBERT_93, with_lon_lat
+from gaugeflow.functions.projection import LAMBERT_93, with_grid_position, with_lon_lat
 from gaugeflow.operators.catalog import with_finite_numbers
 from gaugeflow.operators.screening import is_out_of_bounds
 from gaugeflow.relational.ordering import exact_median
@@ -90,6 +90,32 @@ def relocate_other_projection(entries: DataFrame) -> DataFrame:
     return with_lon_lat(positions, LAMBERT_93, target=("new_lon", "new_lat"))
 
 
+def repair_positions(entries: DataFrame, proposals: DataFrame, bounds: Bounds = DEFAULTS.bounds) -> DataFrame:
+    """All entries, those in the wrong grid moved into the right one, with a `position_flag`.
+
+    The flag is the first of `relocated`, `proposal` (it has `proposals`, none of which is applied),
+    `out_of_bounds`, `missing` and `unchanged`. A relocated entry keeps what it had in `old_x` and its like.
+    """
+    moves = with_grid_position(relocate_other_projection(entries), ("new_lon", "new_lat"), ("new_x", "new_y"))
+    proposed = proposals.select(*ENTRY_KEY, F.lit(True).alias("is_proposed")).distinct()
+    coordinates, is_moved = ("lon", "lat", "x", "y"), F.col("new_x").isNotNull()
+    flag = (
+        F.when(is_moved, "relocated")
+        .when(F.col("is_proposed"), "proposal")
+        .when(is_out_of_bounds(bounds), "out_of_bounds")
+        .when(F.col("lon").isNull() | F.col("lat").isNull(), "missing")
+        .otherwise("unchanged")
+    )
+    notes = {"position_flag": flag} | {f"old_{name}": F.when(is_moved, F.col(name)) for name in coordinates}
+    return (
+        with_finite_numbers(entries)
+        .join(moves.drop("station_id", "x", "y"), ENTRY_KEY, "left")
+        .join(proposed, ENTRY_KEY, "left")
+        .withColumns(notes | {name: F.coalesce(f"new_{name}", name) for name in coordinates})
+        .select(*entries.columns, *notes)
+    )
+
+
 def diagnose_positions(entries: DataFrame, tolerance_deg: float = 1e-3, bounds: Bounds = DEFAULTS.bounds) -> DataFrame:
     """The entries whose grid position and degrees do not tell the same plausible place, and the `fault`.
 

@@ -7,6 +7,7 @@ from gaugeflow.execution import materialize, scratch_folder
 from gaugeflow.functions.paths import CATALOG_FILES, SERIES_FILES, FileFamily
 from gaugeflow.jobs import archive as archive_jobs
 from gaugeflow.jobs import crawl as crawl_jobs
+from gaugeflow.jobs import repairs
 from gaugeflow.operators import crawl
 from gaugeflow.plans.inputs import Inputs
 from gaugeflow.sources import archive
@@ -96,3 +97,9 @@ def export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "export")
     archive_jobs.export_archive(spark, inputs.stations_path, inputs.readings_path, folder)
     return crawl.file_inventory(archive.read_archive(spark, folder))
+
+
+def redo_damaged_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each file when the archive was repaired into a new folder: copied, rebuilt or pending."""
+    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "repaired")
+    return repairs.redo_damaged_files(spark, unpacked_archive(spark, inputs), inputs.pages_path, folder).read("report")

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.execution import materialize, scratch_folder
+from gaugeflow.jobs import repairs
 from gaugeflow.jobs.dataset import prepare_region_layer
 from gaugeflow.operators import coordinates, neighbours, regions, river_network, thinning
 from gaugeflow.operators.catalog import station_positions
@@ -74,3 +75,10 @@ def infer_river_network(spark: SparkSession, data_dir: str) -> DataFrame:
 def diagnose_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries whose grid position and degrees are missing, swapped or at odds with each other."""
     return coordinates.diagnose_positions(Inputs(spark, data_dir).stations)
+
+
+def repair_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog with wrong-grid positions repaired and flagged, and each entry's screening before and after."""
+    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "catalog")
+    paths = inputs.stations_path, inputs.readings_path, inputs.denied_path
+    return repairs.repair_catalog(spark, *paths, folder).read("catalog")
