@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow.operators import hydrology, runoff
+from gaugeflow.operators import extremes, hydrology, runoff
 from gaugeflow.operators.regions import prepare_regions
 from gaugeflow.plans.inputs import Inputs
 
@@ -53,3 +53,14 @@ def approx_basin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each basin's low, middle and high specific discharge."""
     inputs = Inputs(spark, data_dir)
     return runoff.approx_basin_quantiles(inputs.stations, inputs.years)
+
+
+def flow_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's lowest and highest monthly flow to expect once in 2 to 50 years."""
+    return extremes.flow_return_levels(Inputs(spark, data_dir).years)
+
+
+def track_regional_droughts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The droughts on the half-degree grid, each with its start, end, extent and peak."""
+    inputs = Inputs(spark, data_dir)
+    return extremes.track_regional_droughts(inputs.eligible, inputs.years)
