@@ -11,7 +11,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeflow.jobs import archive, catalog, crawl, dataset, full_run, models, readings
+from gaugeflow.jobs import archive, catalog, crawl, dataset, full_run, models, readings, release_changes, repairs
 from gaugeflow.plans.registry import named_queries
 from gaugeflow.session import build_session, local_session
 from gaugeflow.sources.releases import Release, open_release
@@ -51,6 +51,7 @@ _COMMANDS = (
     dataset.build_dataset,
     dataset.build_dataset_from_files,
     dataset.extend_dataset,
+    release_changes.compare_releases,
     dataset.number_stations,
     dataset.prepare_region_layer,
     dataset.export_with_sentinels,
@@ -60,6 +61,8 @@ _COMMANDS = (
     archive.find_damaged_files,
     archive.export_archive,
     archive.unpack_archive,
+    repairs.redo_damaged_files,
+    repairs.repair_catalog,
     catalog.refresh_catalog,
     catalog.deny_duplicates,
     readings.validate_readings,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.execution import materialize, materialize_joined, scratch_folder
 from gaugeflow.jobs import dataset, full_run
+from gaugeflow.jobs.release_changes import compare_releases
 from gaugeflow.operators import screening, series
 from gaugeflow.operators.numbering import index_stations
 from gaugeflow.operators.readings import calendar_years, current_years, station_record_summary
@@ -66,11 +67,21 @@ def conform_to_template(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.describe_dataset(_publish(spark, data_dir))
 
 
-def extend_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stations after a second release added to those of a first, without renumbering them."""
+def _second_release(spark: SparkSession, data_dir: str) -> Release:
     paths, folder = _table_paths(Inputs(spark, data_dir)), scratch_folder(spark, "dataset")
     dataset.extend_dataset(spark, *paths, folder, release_no=1, fetched_before=FIRST_RELEASE_CUTOFF)
-    stations = dataset.read_station_overview(dataset.extend_dataset(spark, *paths, folder, release_no=2))
+    return dataset.extend_dataset(spark, *paths, folder, release_no=2)
+
+
+def release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations that the second release adds, and the months that it adds, revises or blanks."""
+    releases = _second_release(spark, data_dir).folder
+    return compare_releases(spark, releases, 1, 2, scratch_folder(spark, "changes")).read("changes")
+
+
+def extend_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations after a second release added to those of a first, without renumbering them."""
+    stations = dataset.read_station_overview(_second_release(spark, data_dir))
     return stations.select(*ENTRY_KEY, "station_id", "first_release", "station_index", "number", "n_months")
 
 

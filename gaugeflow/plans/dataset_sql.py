@@ -123,3 +123,19 @@ SELECT time_index, obs_date, (obs_date - DATE '1807-01-15')::BIGINT * 86400 AS t
        count(discharge) AS n_reporting, count(*) FILTER (obs_date BETWEEN opened AND closed) AS n_open
 FROM calendar LEFT JOIN (FROM aligned JOIN spans USING (station_id)) USING (time_index, obs_date) GROUP BY ALL
 """
+
+RELEASE_CHANGES = f"""
+WITH early_log AS (FROM gauge_readings WHERE fetched_at < TIMESTAMPTZ '2021-03-22 00:00:00+00'),
+{current("early_readings", "early_log")}, {current("all_readings")},
+published AS ({EXTEND_DATASET})
+SELECT station_index, datediff('month', DATE '1807-01-15', obs_date)::INT AS time_index, station_id, number,
+       CASE WHEN old_discharge IS NULL THEN 'month_added' WHEN new_discharge IS NULL THEN 'month_blanked'
+            ELSE 'month_revised' END AS change_kind, obs_date, old_discharge, new_discharge
+FROM (
+    SELECT published.*, obs_date, if(first_release = 1, e.discharge, NULL) AS old_discharge,
+           a.discharge AS new_discharge
+    FROM published JOIN all_readings a USING (station_id) LEFT JOIN early_readings e USING (station_id, obs_date)
+) WHERE {ON_CALENDAR} AND old_discharge IS DISTINCT FROM new_discharge
+UNION ALL
+SELECT station_index, -1, station_id, number, 'station_added', NULL, NULL, NULL FROM published WHERE first_release = 2
+"""

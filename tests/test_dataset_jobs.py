@@ -7,6 +7,7 @@ import pytest
 
 from gaugeflow import Bounds, Calendar, DatasetConfig, schemas
 from gaugeflow.jobs import dataset, full_run
+from gaugeflow.jobs.release_changes import compare_releases
 from gaugeflow.sources.releases import find_release
 from gaugeflow.sources.tables import InputError
 from tests import builders
@@ -177,3 +178,53 @@ def test_a_full_run_resumes_after_a_stop_in_any_stage(spark, lookups, tmp_path,
     before = files_in(out)
     assert run("build_catalog", "build_discharge", "publish_from_archive").number == 1
     assert files_in(out) == before
+
+
+def test_a_dataset_from_files_keeps_its_rejects_and_does_not_count_a_value_that_overflows(spark, lookups, tmp_path):
+    files = {
+        "META/BASSIN_A.csv": "header\nS;name;2.5;46.5;1;2;river;3;150;FR;\nshort;record\n",
+        "OUTPUT/S.csv": ";0\n15/01/1990;1e39\n15/02/1990;1\n30/02/1990;2\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text(text)
+    release = dataset.build_dataset_from_files(spark, str(tmp_path), **lookups, folder=f"{tmp_path}/out", config=CONFIG)
+    assert tuples(dataset.read_station_overview(release), "n_months", "discharge_sum") == [(1, 1.0)]
+    assert tuples(release.read("rejected_records")) == [("META/BASSIN_A.csv", 1, "field_count", "short;record")]
+    assert tuples(release.read("rejected_lines")) == [("OUTPUT/S.csv", 4, "bad_date", "30/02/1990;2")]
+
+
+def test_an_export_has_the_fill_values_that_it_declares(spark, tmp_path):
+    entries = [entry("S", name="", river=None, area=-3.0, altitude=math.nan)]
+    stations = store(tmp_path / "stations", schemas.GAUGE_STATIONS, entries)
+    log = store(tmp_path / "log", schemas.GAUGE_READINGS, series("S", [None, 0.0]))
+    release = dataset.export_with_sentinels(spark, stations, log, str(tmp_path / "out"), CONFIG)
+    exported = tuples(release.read("entries"), "name", "river", "area", "altitude", "lat", "hydrograph")
+    assert exported == [("XXX", "XXX", -999, -999, 46.5, [1e20, 0.0] + [1e20] * 22)]
+    declared = tuples(release.read("attributes"), "text_fill_value", "number_fill_value", "series_fill_value")
+    assert declared == [("XXX", "-999.0", "1e+20")]
+
+
+def test_the_changes_between_two_releases_are_read_from_what_they_stored(spark, lookups, tmp_path):
+    log = [*series("OLD", [1.0, 2.0, None, 4.0]), *series("OLD", [None, 2.5, 3.0, 9.0], day=8)]
+    log += [reading("OLD", date(1990, 4, 15), 4.0, day=9), *series("NEW", [0.1], 1991, day=9)]
+    paths = (
+        store(tmp_path / "stations", schemas.GAUGE_STATIONS, [entry("NEW", "A"), entry("OLD", "B")]),
+        store(tmp_path / "log", schemas.GAUGE_READINGS, log),
+        lookups["denied_path"],
+        lookups["regions_path"],
+        str(tmp_path / "dataset"),
+    )
+    dataset.extend_dataset(spark, *paths, release_no=1, fetched_before=NOON + timedelta(days=1), config=CONFIG)
+    dataset.extend_dataset(spark, *paths, release_no=2, template_path=lookups["template_path"], config=CONFIG)
+    before = files_in(tmp_path / "dataset")
+    assert tuples(compare_releases(spark, paths[-1], 1, 2, str(tmp_path / "out")).read("changes")) == [
+        (0, 0, "OLD", 6199998, "month_blanked", date(1990, 1, 15), 1, None),
+        (0, 1, "OLD", 6199998, "month_revised", date(1990, 2, 15), 2, 2.5),
+        (0, 2, "OLD", 6199998, "month_added", date(1990, 3, 15), None, 3),
+        (1, -1, "NEW", 6199997, "station_added", None, None, None),
+        (1, 12, "NEW", 6199997, "month_added", date(1991, 1, 15), None, 0.1),
+    ]
+    assert files_in(tmp_path / "dataset") == before
+    with pytest.raises(InputError, match="does not extend"):
+        compare_releases(spark, paths[-1], 2, 1, str(tmp_path / "out"))
