@@ -6,6 +6,8 @@ those of the whole text; a tokenizer for which that does not hold is given whole
 """
 
 import os
+import re
+import struct
 from dataclasses import dataclass
 from itertools import islice
 from pathlib import Path
@@ -19,9 +21,11 @@ from gaugeflow.llm.batches import PerWorker, binary_column, byte_table, flat_val
 
 TOKEN_ID = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 300_000
+_REMEMBERED_WORDS = 800_000
 _LONGEST_REMEMBERED = 48
-_WORDS_PER_CALL = 2048
+
+# The letters of the Latin, Greek and Cyrillic alphabets lie below this code point.
+_END_OF_ALPHABETS = 0x530
 
 # Every kind of place at which texts are cut, in several surroundings.
 _CUTTING_PROBE = "It's 3.14, no?  Café au\u00a0 lait.\n\nA, b...\n  c;\r\nd\te \n1,000 (x).y 水 z\n"
@@ -54,8 +58,12 @@ class Encoder:
         self._tokenizer.encode_special_tokens = special_as_text
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        self._model = self._tokenizer.model
         self._known: dict[bytes, bytes] = {}
         self._ends_space = _space_endings()
+        self._spellings = _letter_spellings(self._tokenizer)
+        letters = "".join(map(chr, self._spellings)).strip()
+        self._plain_word = re.compile(f" ?[{letters}]+" if letters else "(?!)")
         probe = pa.array([_CUTTING_PROBE])
         self._by_word = np.array_equal(self._encode(probe, True)[0], self._encode(probe, False)[0])
 
@@ -74,7 +82,7 @@ class Encoder:
             is_cut[self._word_ends(content)] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_column(content, cuts).dictionary_encode()
-        encoded = pa.array(self._ids_of(words.dictionary.to_pylist()), pa.large_binary())
+        encoded = pa.array(self._ids_of(words.dictionary.to_numpy(False).tolist()), pa.large_binary())
         ids, word_bounds = flat_values(encoded.take(words.indices), TOKEN_ID)
         return ids, word_bounds[np.searchsorted(cuts, text_bounds)]
 
@@ -87,20 +95,47 @@ class Encoder:
         return places[np.where(content[places] <= ord(" "), ~after_space, after_letter)]
 
     def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        ids = list(map(self._known.get, words))
-        unknown = [index for index, found in enumerate(ids) if found is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            indexes = unknown[first : first + _WORDS_PER_CALL]
-            texts = [words[index].decode(errors="replace") for index in indexes]
-            for index, encoding in zip(indexes, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                ids[index] = np.array(encoding.ids, TOKEN_ID).tobytes()
-                if len(words[index]) <= _LONGEST_REMEMBERED:
-                    self._known[words[index]] = ids[index]
+        ids = [known or self._learn(word) for word, known in zip(words, map(self._known.get, words))]
         if len(self._known) > _REMEMBERED_WORDS:
             # The words that were met first tend to be the frequent ones.
             self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 3 // 4))
         return ids
 
+    def _learn(self, word: bytes) -> bytes:
+        """A word of plain letters goes straight to the model, which takes a third of the library's time."""
+        text = word.decode(errors="replace")
+        if self._plain_word.fullmatch(text):
+            ids = [token.id for token in self._model.tokenize(text.translate(self._spellings))]
+        else:
+            ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(word) <= _LONGEST_REMEMBERED:
+            self._known[word] = packed
+        return packed
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model gets for a leading blank and for each letter that the steps before it map on its own.
+
+    The tokenizer is asked. There are none if it splits words of letters, or has added tokens that are such words.
+    """
+
+    def prepared(text: str) -> list[str]:
+        normalised = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer is not None else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
+
+    added = (token.content.strip() for token in tokenizer.get_added_tokens_decoder().values())
+    if tokenizer.pre_tokenizer is None or any(content.isalpha() or not content for content in added):
+        return {}
+    letters = filter(str.isalpha, map(chr, range(_END_OF_ALPHABETS)))
+    spellings = {ord(character): "".join(prepared(character)) for character in (" ", *letters)}
+
+    def is_regular(letter: str) -> bool:
+        words = (f" {letter}a{letter}{letter}A{letter}", f"{letter}a{letter}")
+        return all(prepared(word) == [word.translate(spellings)] for word in words)
+
+    return {code: spelled for code, spelled in spellings.items() if code == ord(" ") or is_regular(chr(code))}
+
 
 def _space_endings() -> np.ndarray:
     """For any two bytes of UTF-8, whether they may be the end of a white-space character."""

@@ -32,6 +32,7 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(request, vocabulary, s
         assert encoded(encoder, texts) == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
     check(pq.read_table(f"{small_data_dir}/documents.parquet")["text"].to_pylist())
+    check([f"{letter}b {letter} B{letter} É{letter}σ{letter}." for letter in map(chr, range(1, 0x600))])
     texts = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1)
     settings(max_examples=200, deadline=None, database=None)(given(texts)(check))()
 
