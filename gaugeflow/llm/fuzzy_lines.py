@@ -14,17 +14,20 @@ from pyspark.sql import functions as F
 
 from gaugeflow.execution import evaluate_once
 from gaugeflow.llm.linking import linked_groups
-from gaugeflow.llm.steps import store, unwrapped, whole_text, wrapped
-from gaugeflow.relational.skew import lookup_join
+from gaugeflow.llm.steps import setting, store, unwrapped, whole_text, wrapped
+from gaugeflow.relational.skew import broadcast_if_small, lookup_join
 
-_WORD = r"[\p{L}\p{N}\p{M}]+"
+_WORD = r"(?U)\w+"
+_LETTER_OR_DIGIT = r"[\p{L}\p{Nd}]"
 
 # One long holds four 16-bit counters, each of which sums the weight of the words that have one bit set.
-# A stretch has so few words that its counters stay below the majority bit.
+# A stretch has so few words that its counters stay below the majority bit. Updating a sum costs more than a
+# word's vote, so words vote in bundles.
 _COUNTER_ONES = 0x0001_0001_0001_0001
 _MAJORITY_BIT = 14
 _HEAVIEST_WORD = 8
-_WORDS_PER_STRETCH = (1 << _MAJORITY_BIT) // _HEAVIEST_WORD - 1
+_WORDS_PER_BUNDLE = 6
+_BUNDLES_PER_STRETCH = ((1 << _MAJORITY_BIT) - 1) // (_HEAVIEST_WORD * _WORDS_PER_BUNDLE)
 
 
 @dataclass(frozen=True)
@@ -55,46 +58,54 @@ def _document_key() -> Column:
 
 
 def _occurrences(documents: DataFrame) -> DataFrame:
-    lines = F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line")
-    with_words = documents.select(_document_key().alias("document"), lines).where(F.col("line").rlike(_WORD))
-    return with_words.withColumn("node", F.xxhash64("line"))
+    # In a step of its own: beside the generator, the whole text would be hashed again for every line.
+    keyed = documents.select(_document_key().alias("document"), whole_text().alias("text"))
+    lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.where(F.col("line").rlike(_LETTER_OR_DIGIT)).withColumn("node", F.xxhash64("line"))
 
 
 def simhash_blocks(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """For distinct rows of (node, line), the line's `size` in words and the `blocks` of its SimHash.
+    """Rows with a unique `node`, with the `size` in words and the SimHash `blocks` in place of their `line`.
 
     Each distinct word votes with its length, so that short common words do not draw unrelated lines together.
     A line of thousands of distinct words is hashed in stretches, whose signatures are combined.
     """
-    blocks, shifts = range(similarity.blocks), range(similarity.block_bits // 4)
-    words = evaluate_once(lines, words=similarity.words("line")).select(
-        "node", F.size("words").alias("size"), F.posexplode(F.array_distinct("words")).alias("place", "word")
+    blocks, shifts, seats = range(similarity.blocks), range(similarity.block_bits // 4), range(_WORDS_PER_BUNDLE)
+    key = [*lines.drop("line").columns, "size"]
+    words = evaluate_once(lines, words=similarity.words("line"))
+    bundles = evaluate_once(words, size=F.size("words"), voters=F.array_distinct("words")).selectExpr(
+        *key, "voters", f"posexplode(sequence(0, size(voters) - 1, {_WORDS_PER_BUNDLE})) AS (bundle, place)"
     )
-    votes = words.selectExpr(
-        "node",
-        "size",
-        f"place div {_WORDS_PER_STRETCH} AS stretch",
-        f"bigint(least(octet_length(word), {_HEAVIEST_WORD})) AS weight",
-        *(f"xxhash64({block}, word) AS hash_{block}" for block in blocks),
+    voters = bundles.selectExpr("*", *(f"get(voters, place + {seat}) AS word_{seat}" for seat in seats)).selectExpr(
+        *key,
+        f"bundle div {_BUNDLES_PER_STRETCH} AS stretch",
+        *(f"bigint(least(nvl(octet_length(word_{seat}), 0), {_HEAVIEST_WORD})) AS weight_{seat}" for seat in seats),
+        *(f"xxhash64(word_{seat}) AS hash_{seat}" for seat in seats),
     )
-    counters = [
-        F.expr(f"sum((shiftright(hash_{block}, {shift}) & {_COUNTER_ONES}L) * weight) AS votes_{block}_{shift}")
-        for block in blocks
-        for shift in shifts
-    ]
+    votes = voters.selectExpr(
+        "*", *(f"xxhash64({block}, hash_{seat}) AS hash_{seat}_{block}" for seat in seats for block in blocks)
+    )
+
+    def counter(block: int, shift: int) -> Column:
+        cast = (f"(shiftright(hash_{seat}_{block}, {shift}) & {_COUNTER_ONES}L) * weight_{seat}" for seat in seats)
+        return F.expr(f"sum({' + '.join(cast)}) AS votes_{block}_{shift}")
+
+    weight = f"sum({' + '.join(f'weight_{seat}' for seat in seats)})"
     # Added to a counter, this carries into its majority bit just if it holds more than half of the weight.
-    bias = F.expr(f"({(1 << _MAJORITY_BIT) - 1} - sum(weight) div 2) * {_COUNTER_ONES}L AS bias")
+    bias = F.expr(f"({(1 << _MAJORITY_BIT) - 1} - {weight} div 2) * {_COUNTER_ONES}L AS bias")
 
     def majorities(block: int) -> Column:
         carried = (f"shiftright(votes_{block}_{shift} + bias, {_MAJORITY_BIT}) & {_COUNTER_ONES}L" for shift in shifts)
         return F.expr(" | ".join(f"shiftleft({bits}, {shift})" for shift, bits in enumerate(carried)))
 
-    return (
-        votes.groupBy("node", "size", "stretch")
-        .agg(bias, *counters)
-        .groupBy("node", "size")
-        .agg(F.array(*(F.bit_xor(majorities(block)) for block in blocks)).alias("blocks"))
-    )
+    # No counter can overflow, so the many additions need not be checked.
+    with setting(lines.sparkSession, "spark.sql.ansi.enabled", "false"):
+        return (
+            votes.groupBy(*key, "stretch")
+            .agg(bias, *(counter(block, shift) for block in blocks for shift in shifts))
+            .groupBy(*key)
+            .agg(F.array(*(F.bit_xor(majorities(block)) for block in blocks)).alias("blocks"))
+        )
 
 
 def _spelled(words: Column) -> Column:
@@ -110,9 +121,12 @@ def _similar(spellings: DataFrame, min_percent: int, candidates: DataFrame) -> D
     return pairs.where((F.col("spelling") == F.col("other")) | close)
 
 
-def _line_groups(occurrences: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    lines = occurrences.select("node", "line")
-    signatures = store(simhash_blocks(lines.dropDuplicates(["node"]), similarity))
+def _first_occurrences(occurrences: DataFrame) -> DataFrame:
+    first = F.min(F.struct("document.*", "line_no")).alias("first")
+    return occurrences.groupBy("node").agg(first, F.first("line").alias("line")).select("node", "first.*", "line")
+
+
+def _line_groups(signatures: DataFrame, occurrences: DataFrame, similarity: LineSimilarity) -> DataFrame:
     in_buckets = signatures.select("node", "size", F.posexplode("blocks")).select(
         F.xxhash64("pos", "col").alias("bucket"), "node", "size"
     )
@@ -135,20 +149,21 @@ def remove_repeated_lines(documents: DataFrame, similarity: LineSimilarity = Lin
     Rows with the same id and text are one document and get the same result. No rows give no rows.
     """
     occurrences = _occurrences(documents)
-    groups = _line_groups(occurrences, similarity)
+    signatures = store(simhash_blocks(_first_occurrences(occurrences), similarity))
+    groups, place = _line_groups(signatures, occurrences, similarity), ["doc_id", "content", "line_no"]
+    grouped = store(signatures.select("node", *place).join(broadcast_if_small(groups, groups.count()), "node", "left"))
+    leading = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min(F.struct(*place)).alias("first"))
     kept = (
-        occurrences.groupBy("node")
-        .agg(F.min(F.struct("document", "line_no")).alias("first"))
-        .join(groups, "node", "left")
-        .groupBy(F.coalesce("component", "node"))
-        .agg(F.min("first").alias("first"))
-        .groupBy("first.document")
-        .agg(F.collect_list("first.line_no").alias("firsts"))
+        grouped.where("component IS NULL")
+        .select(*place)
+        .union(leading.select("first.*"))
+        .groupBy(F.struct("doc_id", "content").alias("document"))
+        .agg(F.collect_list("line_no").alias("firsts"))
     )
     rows = wrapped(documents, document=_document_key()).join(kept, "document", "left")
     text, firsts = F.col("row.text").cast("string"), F.coalesce("firsts", F.array())
     rows = evaluate_once(rows, lines=F.split(F.coalesce(text, F.lit("")), "\n"))
-    wordless = F.array_compact(F.transform("lines", lambda line, line_no: F.when(~line.rlike(_WORD), line_no)))
+    wordless = F.array_compact(F.transform("lines", lambda line, line_no: F.when(~line.rlike(_LETTER_OR_DIGIT), line_no)))
     rows = evaluate_once(rows, staying=F.sort_array(F.concat(firsts, wordless)))
     reduced = F.array_join(F.transform("staying", lambda line_no: F.get("lines", line_no)), "\n")
     n_removed = (F.size("lines") - F.size("staying")).cast("long")

@@ -24,7 +24,7 @@ def edit_distance(one: list[str], other: list[str]) -> int:
 def test_the_signature_is_the_weighted_majority_of_word_hashes(spark):
     line = f"{prose('votes', 300)} a a a extraordinarily"
     distinct = small_table(spark, [[word] for word in set(line.split())], record(word=TEXT))
-    hashes = distinct.select("word", F.xxhash64(F.lit(1), "word")).collect()
+    hashes = distinct.select("word", F.xxhash64(F.lit(1), F.xxhash64("word"))).collect()
     bits = [16 * counter + shift for counter in range(4) for shift in range(2)]
     votes = {bit: sum(min(len(word), 8) * (1 if hashed >> bit & 1 else -1) for word, hashed in hashes) for bit in bits}
     signature = simhash_blocks(small_table(spark, [(0, line)], LINES), LineSimilarity(blocks=2, block_bits=8)).first()
