@@ -5,6 +5,7 @@ texts are cut into words, and only words that the worker does not remember go to
 those of the whole text; a tokenizer for which that does not hold is given whole texts.
 """
 
+import json
 import os
 import re
 import struct
@@ -44,7 +45,10 @@ class Vocabulary:
         return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8"), special_as_text)
 
     def largest_id(self) -> int:
-        return max(Tokenizer.from_str(self.definition).get_vocab().values())
+        parsed = json.loads(self.definition)
+        tokens = parsed["model"]["vocab"]
+        ids = tokens.values() if isinstance(tokens, dict) else range(len(tokens))
+        return max([*ids, *(added["id"] for added in parsed["added_tokens"])])
 
     def on_workers(self, spark: SparkSession) -> PerWorker["Encoder"]:
         return PerWorker(spark, Encoder, self.definition, self.special_as_text)
