@@ -163,8 +163,8 @@ def remove_repeated_lines(documents: DataFrame, similarity: LineSimilarity = Lin
     rows = wrapped(documents, document=_document_key()).join(kept, "document", "left")
     text, firsts = F.col("row.text").cast("string"), F.coalesce("firsts", F.array())
     rows = evaluate_once(rows, lines=F.split(F.coalesce(text, F.lit("")), "\n"))
-    wordless = F.array_compact(F.transform("lines", lambda line, line_no: F.when(~line.rlike(_LETTER_OR_DIGIT), line_no)))
-    rows = evaluate_once(rows, staying=F.sort_array(F.concat(firsts, wordless)))
+    wordless = F.transform("lines", lambda line, line_no: F.when(~line.rlike(_LETTER_OR_DIGIT), line_no))
+    rows = evaluate_once(rows, staying=F.sort_array(F.concat(firsts, F.array_compact(wordless))))
     reduced = F.array_join(F.transform("staying", lambda line_no: F.get("lines", line_no)), "\n")
     n_removed = (F.size("lines") - F.size("staying")).cast("long")
     return unwrapped(
