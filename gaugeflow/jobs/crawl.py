@@ -6,7 +6,6 @@ Beside the archive the folder holds two tables: `basins`, their labels, and `qua
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeflow.config import COUNTRY
