@@ -16,6 +16,24 @@ T = TypeVar("T")
 _PORTION_SIZE = 1 << 20
 _PORTION_ROWS = 512
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python two portions at a time, unless it names a size of its own.
+
+    A default batch of whole documents is tens of megabytes, and every task holds several copies of it outside the
+    heap. The setting stays in place, because Spark reads it only when a plan runs.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(2 * _PORTION_SIZE))
+
+
+def _release_unused_memory() -> None:
+    """Workers outlive jobs, and their allocators keep what an earlier job freed until asked to hand it back."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
 
 class PerWorker(Generic[T]):
     """An object that each Python worker builds once from broadcast arguments and keeps between tasks."""
@@ -27,6 +45,7 @@ class PerWorker(Generic[T]):
     def get(self) -> T:
         held = self._shared.value
         if "built" not in held:
+            _release_unused_memory()
             held["built"] = self._build(*held["arguments"])
         return held["built"]
 
@@ -61,6 +80,7 @@ def portions_of(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.R
     """The batches cut into `portions` by the bytes of one string or binary column."""
     for batch in batches:
         yield from (batch[rows] for rows in portions(flat_values(batch[column])[1]))
+    _release_unused_memory()
 
 
 def flat_values(column: pa.Array | pa.ChunkedArray, dtype: DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:

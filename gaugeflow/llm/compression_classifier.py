@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.batches import PerWorker
+from gaugeflow.llm.batches import PerWorker, limit_arrow_batches
 from gaugeflow.llm.calibration import Calibration, fit_calibration
 from gaugeflow.llm.steps import ids_and_texts, store, unwrapped, whole_text, wrapped
 from gaugeflow.relational.skew import broadcast_if_small
@@ -87,6 +87,7 @@ def _compressors(models: Sequence[Dictionaries]) -> list[list[zstandard.ZstdComp
 
 def _compressed_sizes(spark: SparkSession, models: Sequence[Dictionaries], model_no: Column, text: Column) -> Column:
     """The size of a text `raw`, and compressed with the `bad` and the `good` dictionary of one of the models."""
+    limit_arrow_batches(spark)
     compressors = PerWorker(spark, _compressors, models)
 
     def sizes_of(number: int, content: bytes) -> tuple[int, ...]:

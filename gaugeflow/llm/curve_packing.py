@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.batches import binary_column, bounds_of, flat_values, portions_of, row_of_each
+from gaugeflow.llm.batches import binary_column, bounds_of, flat_values, limit_arrow_batches, portions_of, row_of_each
 from gaugeflow.llm.hilbert import hilbert_keys
 from gaugeflow.llm.steps import ids_and_texts, store, with_running_total
 from gaugeflow.llm.tokenization import TOKEN_ID, Vocabulary
@@ -71,6 +71,7 @@ def pack_documents(
     """
     if not 0 <= end_id < 1 << 32 or sequence_tokens < 1:
         raise ValueError("The end id must fit 32 bits, and a sequence must hold at least one id")
+    limit_arrow_batches(documents.sparkSession)
     encoder = vocabulary.on_workers(documents.sparkSession)
     stored_type = np.min_scalar_type(max(vocabulary.largest_id(), end_id)).newbyteorder("<")
 

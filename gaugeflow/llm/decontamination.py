@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
-from gaugeflow.llm.batches import PerWorker, flat_values, portions, row_of_each, run_bounds
+from gaugeflow.llm.batches import PerWorker, flat_values, limit_arrow_batches, portions, row_of_each, run_bounds
 from gaugeflow.llm.steps import store, unwrapped, whole_text, with_running_total, wrapped
 from gaugeflow.llm.suffix_automaton import SuffixAutomaton
 from gaugeflow.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
@@ -134,6 +134,7 @@ def decontaminate(
     get the same result. An item without words matches nothing, items with one id count as one, and a null id is
     reported as the empty string. An empty benchmark leaves all rows clean.
     """
+    limit_arrow_batches(documents.sparkSession)
     text = F.col("row.text").cast("string")
     rows = wrapped(documents, found=F.lit(None).cast(_FOUND))
     for number, items in enumerate(_shards(benchmark, limits.shard_bytes)):
