@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
+from gaugeflow.execution import evaluate_once
 from gaugeflow.llm.batches import PerWorker, flat_values, limit_arrow_batches, portions, row_of_each, run_bounds
 from gaugeflow.llm.steps import store, unwrapped, whole_text, with_running_total, wrapped
 from gaugeflow.llm.suffix_automaton import SuffixAutomaton
@@ -139,7 +140,8 @@ def decontaminate(
     rows = wrapped(documents, found=F.lit(None).cast(_FOUND))
     for number, items in enumerate(_shards(benchmark, limits.shard_bytes)):
         automaton = PerWorker(documents.sparkSession, SuffixAutomaton, items, limits.window_words, limits.item_coverage)
-        rows = (store(rows) if number else rows).withColumn("found", _found_with(automaton, text, F.col("found")))
+        earlier = (store(rows) if number else rows).withColumnRenamed("found", "earlier")
+        rows = evaluate_once(earlier, found=_found_with(automaton, text, F.col("earlier"))).drop("earlier")
     n_hit = F.col("found.n_hit")
     return unwrapped(
         rows,

@@ -1,8 +1,11 @@
 import random
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -62,3 +65,12 @@ def test_each_stage_removes_its_own_kind_of_document_and_nothing_else(spark, tmp
 
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(tmp_path, [], [], [])).isEmpty()
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_low_quality, corpus_pipeline.drop_benchmark_text])
+def test_filtering_on_a_verdict_does_not_compute_it_twice(spark, tmp_path, stage):
+    data_dir = write_inputs(tmp_path, [(1, good(1)), (2, "$$$")], [(1, 1), (2, 0)], [(1, good("item", 14))])
+    kept = stage(spark, read_input(spark, data_dir, "documents"), data_dir)
+    with redirect_stdout(StringIO()) as plan:
+        kept.explain()
+    assert plan.getvalue().count("ArrowEvalPython") == 1
