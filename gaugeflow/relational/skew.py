@@ -63,7 +63,12 @@ class HotKeys:
         limit = rows_per_task(rows.sparkSession)
         if at_most is not None and at_most <= limit:
             return cls(keys)
-        salts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("_n_salts"))
+        return cls.by_weight(rows, keys, F.lit(1), limit)
+
+    @classmethod
+    def by_weight(cls, rows: DataFrame, keys: list[str], weight: Column, limit: int) -> "HotKeys":
+        """The keys whose rows together weigh more than `limit`, for rows of very uneven size."""
+        salts = rows.groupBy(*keys).agg(F.ceil(F.sum(weight) / limit).alias("_n_salts"))
         return cls(keys, _unless_empty(salts.where("_n_salts > 1").select(F.struct(*keys).alias("_hot"), "_n_salts")))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:

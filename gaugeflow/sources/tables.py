@@ -6,8 +6,8 @@ from pyspark.sql.types import StructType
 from gaugeflow import schemas
 from gaugeflow.sources import filesystem
 
-# Markup compresses some twentyfold, so this much of a page file already keeps a core busy.
-_PAGE_BYTES_PER_CORE = 4 << 20
+# Parsing or tokenizing this much compressed text already keeps a core busy for seconds.
+_TEXT_BYTES_PER_CORE = 4 << 20
 
 
 class InputError(ValueError):
@@ -18,13 +18,17 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Stored portal pages. A source too small to be split by its bytes is dealt out to all cores."""
-    pages = read_table(spark, path, schemas.PORTAL_PAGES)
+def on_all_cores(texts: DataFrame, path: str, key: str) -> DataFrame:
+    """The table at `path`, dealt out by `key` if it has too few bytes and files to give every core a part."""
+    spark = texts.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if filesystem.exists(spark, path) and filesystem.size_in_bytes(spark, path) < cores * _PAGE_BYTES_PER_CORE:
-        return pages.repartition(cores, "page_id")
-    return pages
+    is_small = filesystem.exists(spark, path) and filesystem.size_in_bytes(spark, path) < cores * _TEXT_BYTES_PER_CORE
+    return texts.repartition(cores, key) if is_small and len(texts.inputFiles()) < cores else texts
+
+
+def read_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Stored portal pages, in enough partitions for parsing them."""
+    return on_all_cores(read_table(spark, path, schemas.PORTAL_PAGES), path, "page_id")
 
 
 def require_path(spark: SparkSession, path: str) -> None:
