@@ -1,9 +1,12 @@
 """Removing lines that repeat across a corpus, exactly or nearly, with DataFrame operations alone.
 
 A line is normalised to its lower-case words. Its SimHash is cut into blocks; by the pigeonhole principle two
-signatures that differ in fewer bits than there are blocks agree on a whole block. Lines that agree on any block
-are linked if their edit similarity, counted in words, is high enough, and each connected group keeps its first
-occurrence. Copies of a line are merged before any of this, within each task first.
+signatures that differ in fewer bits than there are blocks agree on a whole block. In a short line one word turns
+far more bits than that, so each block also leaves out another part of the line: whichever part has a word replaced,
+one block has not seen it.
+
+Lines that agree on any block are linked if their edit similarity, counted in words, is high enough, and each
+connected group keeps its first occurrence. Copies of a line are merged before any of this, within each task first.
 """
 
 from dataclasses import dataclass
@@ -68,7 +71,8 @@ def simhash_blocks(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Rows with a unique `node`, with the `size` in words and the SimHash `blocks` in place of their `line`.
 
     Each distinct word votes with its length, so that short common words do not draw unrelated lines together.
-    A line of thousands of distinct words is hashed in stretches, whose signatures are combined.
+    These voters are cut into as many even parts as there are blocks, and each part abstains from one block, unless
+    they are too few to allow an edit. A line of thousands is hashed in stretches, whose signatures are combined.
     """
     blocks, shifts, seats = range(similarity.blocks), range(similarity.block_bits // 4), range(_WORDS_PER_BUNDLE)
     key = [*lines.drop("line").columns, "size"]
@@ -76,33 +80,43 @@ def simhash_blocks(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     bundles = evaluate_once(words, size=F.size("words"), voters=F.array_distinct("words")).selectExpr(
         *key, "voters", f"posexplode(sequence(0, size(voters) - 1, {_WORDS_PER_BUNDLE})) AS (bundle, place)"
     )
+    allows_edit = f"size(voters) * {100 - similarity.min_percent}L >= 100"
+
+    def part(seat: int) -> str:
+        return f"if({allows_edit}, (place + {seat}) * {similarity.blocks}L div size(voters), NULL)"
+
     voters = bundles.selectExpr("*", *(f"get(voters, place + {seat}) AS word_{seat}" for seat in seats)).selectExpr(
         *key,
         f"bundle div {_BUNDLES_PER_STRETCH} AS stretch",
         *(f"bigint(least(nvl(octet_length(word_{seat}), 0), {_HEAVIEST_WORD})) AS weight_{seat}" for seat in seats),
         *(f"xxhash64(word_{seat}) AS hash_{seat}" for seat in seats),
+        *(f"coalesce({part(seat)}, -1) AS part_{seat}" for seat in seats),
     )
-    votes = voters.selectExpr(
-        "*", *(f"xxhash64({block}, hash_{seat}) AS hash_{seat}_{block}" for seat in seats for block in blocks)
-    )
+
+    def ballot(seat: int, block: int) -> str:
+        return f"if(part_{seat} = {block}, 0, xxhash64(hash_{seat} ^ {block})) AS hash_{seat}_{block}"
+
+    votes = voters.selectExpr("*", *(ballot(seat, block) for seat in seats for block in blocks))
 
     def counter(block: int, shift: int) -> Column:
         cast = (f"(shiftright(hash_{seat}_{block}, {shift}) & {_COUNTER_ONES}L) * weight_{seat}" for seat in seats)
         return F.expr(f"sum({' + '.join(cast)}) AS votes_{block}_{shift}")
 
-    weight = f"sum({' + '.join(f'weight_{seat}' for seat in seats)})"
-    # Added to a counter, this carries into its majority bit just if it holds more than half of the weight.
-    bias = F.expr(f"({(1 << _MAJORITY_BIT) - 1} - {weight} div 2) * {_COUNTER_ONES}L AS bias")
+    def bias(block: int) -> Column:
+        """Added to a counter, this carries into its majority bit just if it holds more than half of the weight."""
+        weight = " + ".join(f"if(part_{seat} = {block}, 0, weight_{seat})" for seat in seats)
+        return F.expr(f"({(1 << _MAJORITY_BIT) - 1} - sum({weight}) div 2) * {_COUNTER_ONES}L AS bias_{block}")
 
     def majorities(block: int) -> Column:
-        carried = (f"shiftright(votes_{block}_{shift} + bias, {_MAJORITY_BIT}) & {_COUNTER_ONES}L" for shift in shifts)
+        biased = (f"votes_{block}_{shift} + bias_{block}" for shift in shifts)
+        carried = (f"shiftright({counters}, {_MAJORITY_BIT}) & {_COUNTER_ONES}L" for counters in biased)
         return F.expr(" | ".join(f"shiftleft({bits}, {shift})" for shift, bits in enumerate(carried)))
 
     # No counter can overflow, so the many additions need not be checked.
     with setting(lines.sparkSession, "spark.sql.ansi.enabled", "false"):
         return (
             votes.groupBy(*key, "stretch")
-            .agg(bias, *(counter(block, shift) for block in blocks for shift in shifts))
+            .agg(*map(bias, blocks), *(counter(block, shift) for block in blocks for shift in shifts))
             .groupBy(*key)
             .agg(F.array(*(F.bit_xor(majorities(block)) for block in blocks)).alias("blocks"))
         )

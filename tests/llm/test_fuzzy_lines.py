@@ -21,10 +21,11 @@ def edit_distance(one: list[str], other: list[str]) -> int:
     return row[-1]
 
 
-def test_the_signature_is_the_weighted_majority_of_word_hashes(spark):
+def test_a_block_is_the_weighted_majority_of_the_words_outside_its_part(spark):
     line = f"{prose('votes', 300)} a a a extraordinarily"
-    distinct = small_table(spark, [[word] for word in set(line.split())], record(word=TEXT))
-    hashes = distinct.select("word", F.xxhash64(F.lit(1), F.xxhash64("word"))).collect()
+    distinct = list(dict.fromkeys(line.split()))
+    first_half = small_table(spark, [[word] for word in distinct[: (len(distinct) + 1) // 2]], record(word=TEXT))
+    hashes = first_half.select("word", F.xxhash64(F.xxhash64("word").bitwiseXOR(1))).collect()
     bits = [16 * counter + shift for counter in range(4) for shift in range(2)]
     votes = {bit: sum(min(len(word), 8) * (1 if hashed >> bit & 1 else -1) for word, hashed in hashes) for bit in bits}
     signature = simhash_blocks(small_table(spark, [(0, line)], LINES), LineSimilarity(blocks=2, block_bits=8)).first()
@@ -82,5 +83,14 @@ def test_long_lines_with_a_changed_word_are_mostly_found(spark):
     assert len(removed) >= 90
 
 
+def test_a_replaced_word_is_found_at_every_place_of_lines_that_allow_an_edit(spark):
+    originals = [words(f"line of {size}", size) for size in (*range(1, 20), 33, 50)]
+    variants = [[*line[:place], "changed", *line[place + 1 :]] for line in originals for place in range(len(line))]
+    lines = originals + variants
+    cleaned = remove_repeated_lines(documents(spark, enumerate(map(" ".join, lines))))
+    removed = {row.doc_id for row in cleaned.where("n_removed = 1").collect()}
+    assert removed == {number for number in range(len(originals), len(lines)) if len(lines[number]) >= 5}
+
+
 def test_no_documents_give_no_rows(no_documents):
     assert remove_repeated_lines(no_documents).isEmpty()
