@@ -16,14 +16,15 @@ from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from gaugeflow.llm.batches import flat_values, portions
-from gaugeflow.llm.steps import store, with_running_total
+from gaugeflow.llm.steps import store, sum_before, with_running_total
 from gaugeflow.llm.tokenization import Encoder, Vocabulary
+from gaugeflow.relational.skew import HotKeys
 from gaugeflow.schemas import DOUBLE, INT, LONG, TEXT, record
 
 PART = record(type=TEXT, text=TEXT, uri=TEXT, width=INT, height=INT, seconds=DOUBLE, pages=INT)
@@ -161,21 +162,8 @@ def format_turns(turns: DataFrame, vocabulary: Vocabulary, chat_format: ChatForm
     return turns.select(*TURNS.names).to(TURNS).mapInArrow(visit, _FORMATTED_TURNS)
 
 
-def format_conversations(
-    turns: DataFrame, vocabulary: Vocabulary, chat_format: ChatFormat = ChatFormat(), segment_chars: int = 1 << 20
-) -> DataFrame:
-    """Per conversation its `formatted` text, `n_turns`, expanded `n_tokens`, `loss_spans` and `attachments`.
-
-    Spans count code points from the start of the conversation. A row has the turns that begin within the same
-    `segment_chars`, and tells where it begins in `start`; so a conversation of any length is shared among tasks.
-
-    Turns are ordered by `turn`, nulls last, and ties by their formatted text; repeated rows all appear. A null
-    role, text, part or list of parts is empty, and rows without a conv_id form one conversation. A part of unknown
-    type is a document if it has a uri and text otherwise. Other columns are ignored, and no rows give no rows.
-    """
-    formatted = format_turns(turns, vocabulary, chat_format)
-    sized = store(formatted.withColumns({"n_chars": F.length("formatted"), "is_unnumbered": F.isnull("turn")}))
-    placed = with_running_total(sized, ["conv_id"], ["is_unnumbered", "turn", "formatted"], "n_chars", "start")
+def _segments(placed: DataFrame, segment_chars: int) -> DataFrame:
+    """Join the formatted turns whose `start` in their conversation lies within the same `segment_chars`."""
 
     def shifted(spans: str) -> Column:
         def shift(span: Column) -> Column:
@@ -197,3 +185,32 @@ def format_conversations(
         F.flatten("turns.loss_spans").alias("loss_spans"),
         F.flatten("turns.attachments").alias("attachments"),
     )
+
+
+def format_conversations(
+    turns: DataFrame, vocabulary: Vocabulary, chat_format: ChatFormat = ChatFormat(), segment_chars: int = 1 << 20
+) -> DataFrame:
+    """Per conversation its `formatted` text, `n_turns`, expanded `n_tokens`, `loss_spans` and `attachments`.
+
+    Spans count code points from the start of the conversation. A row has the turns that begin within the same
+    `segment_chars`, and tells where it begins in `start`; so a conversation of any length is shared among tasks.
+    Only such long ones are stored and range-sorted. The others are shuffled once, with the same result.
+
+    Turns are ordered by `turn`, nulls last, and ties by their formatted text; repeated rows all appear. A null
+    role, text, part or list of parts is empty, and rows without a conv_id form one conversation. A part of unknown
+    type is a document if it has a uri and text otherwise. Other columns are ignored, and no rows give no rows.
+    """
+
+    def sized(rows: DataFrame) -> DataFrame:
+        formatted = format_turns(rows, vocabulary, chat_format)
+        return formatted.withColumns({"n_chars": F.length("formatted"), "is_unnumbered": F.isnull("turn")})
+
+    turns, order = turns.select(*TURNS.names).to(TURNS), ["is_unnumbered", "turn", "formatted"]
+    rough_chars = F.length(F.concat_ws("", "role", "parts.text", "parts.uri")) + len(_TURN + _CONTENT + _END_TURN)
+    of_short, of_long = HotKeys.by_weight(turns, ["conv_id"], rough_chars, segment_chars).split(turns)
+    start = sum_before("n_chars", Window.partitionBy("conv_id").orderBy(*order))
+    segments = _segments(sized(of_short).withColumn("start", start), segment_chars)
+    if of_long is None:
+        return segments
+    placed = with_running_total(store(sized(of_long)), ["conv_id"], order, "n_chars", "start")
+    return segments.unionByName(_segments(placed, segment_chars))

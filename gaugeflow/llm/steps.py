@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeflow.execution import materialize_joined
@@ -57,6 +57,11 @@ def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+def sum_before(amount: str, window: WindowSpec) -> Column:
+    """The sum of `amount` over the earlier rows of an ordered window, whose groups must each fit a task."""
+    return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(amount)
+
+
 def with_running_total(rows: DataFrame, keys: list[str], order: list[str], amount: str, name: str) -> DataFrame:
     """Add the sum of `amount` over the rows before each row in its group, or in the table without `keys`.
 
@@ -65,11 +70,8 @@ def with_running_total(rows: DataFrame, keys: list[str], order: list[str], amoun
     """
     in_ranges = rows.repartitionByRange(*keys, *order)
     sliced = store(in_ranges.withColumns({"_slice": F.spark_partition_id(), "_group": F.struct(F.lit(0), *keys)}))
-
-    def sum_before(window: Window) -> Column:
-        return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(amount)
-
     totals = sliced.groupBy("_group", "_slice").agg(F.sum(amount).alias(amount))
-    offsets = totals.withColumn("_offset", sum_before(Window.partitionBy("_group").orderBy("_slice"))).drop(amount)
-    in_slice = sum_before(Window.partitionBy("_group", "_slice").orderBy(*order))
+    earlier_slices = sum_before(amount, Window.partitionBy("_group").orderBy("_slice"))
+    offsets = totals.select("_group", "_slice", earlier_slices.alias("_offset"))
+    in_slice = sum_before(amount, Window.partitionBy("_group", "_slice").orderBy(*order))
     return sliced.join(offsets, ["_group", "_slice"]).select(*rows.columns, (F.col("_offset") + in_slice).alias(name))

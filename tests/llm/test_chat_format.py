@@ -1,4 +1,6 @@
 import hashlib
+from contextlib import redirect_stdout
+from io import StringIO
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -82,5 +84,14 @@ def test_odd_and_long_conversations_are_read_back_exactly(strained, byte_vocabul
     assert digests == {conv_id: digest(turns) for conv_id, turns in conversations.items()}
 
 
+def test_short_conversations_are_formatted_and_digested_with_one_shuffle(spark):
+    # The conversations are made up for the test.
+    turns = spark.range(0, 40, numPartitions=4).selectExpr("id % 7 conv_id", "id turn", "'user' role", "'Hi' text")
+    with redirect_stdout(StringIO()) as plan:
+        formatted_chat_digests(turns).explain()
+    assert plan.getvalue().count("Exchange") == 1
+    assert "FileScan" not in plan.getvalue()
+
+
 def test_no_turns_give_no_conversations(spark):
     assert formatted_chat_digests(small_table(spark, [], PLAIN_TURNS)).isEmpty()
