@@ -112,12 +112,12 @@ def _attributes(spark: SparkSession, config: DatasetConfig, **further: str) -> D
 
 
 def _station_table(
-    kept: DataFrame, layer: RegionLayer, config: DatasetConfig, published: DataFrame | None
+    kept: DataFrame, layer: RegionLayer, config: DatasetConfig, published: DataFrame | None, at_most: int
 ) -> DataFrame:
     if published is not None:
         # Not by row_pos, which shifts when a basin is crawled again.
         kept = kept.join(published, ["basin_code", "station_id"], "left_anti")
-    located = assign_region(kept, layer)
+    located = assign_region(kept, layer, at_most)
     numbered = project_station(numbering.number_stations(materialize_joined(located), published), config)
     stations = numbered.select(*STATION_COLUMNS, *ENTRY_KEY, "region_code", "first_release")
     return stations if published is None else stations.unionByName(published)
@@ -146,7 +146,7 @@ def write_dataset(
         published = lookup_join(published.drop("last_update"), last_updates, ["station_id"], "left")
 
     def write_station_axis() -> None:
-        stations = release.write("stations", _station_table(kept, lookups.layer, config, published))
+        stations = release.write("stations", _station_table(kept, lookups.layer, config, published, at_most))
         matrix = series.hydrograph_matrix(stations, calendar_years(years, calendar), calendar, at_most=at_most)
         release.write_all(
             variables=template.conform_to_template(

@@ -149,9 +149,9 @@ def _positions(entries: DataFrame) -> DataFrame:
     return spread(distinct.withColumn("spot", F.hash(*_POSITION)), "spot")
 
 
-def _attach(entries: DataFrame, by_position: DataFrame, how: str = "inner") -> DataFrame:
+def _attach(entries: DataFrame, by_position: DataFrame, how: str = "inner", at_most: int | None = None) -> DataFrame:
     found = [name for name in by_position.columns if name not in _SPOT]
-    return lookup_join(entries, by_position, list(_POSITION), how).select(*entries.columns, *found)
+    return lookup_join(entries, by_position, list(_POSITION), how, at_most).select(*entries.columns, *found)
 
 
 def _containing(positions: DataFrame, layer: RegionLayer) -> DataFrame:
@@ -221,10 +221,11 @@ def join_nearest_polygon(entries: DataFrame, layer: RegionLayer) -> DataFrame:
     return _attach(entries, _nearest(_positions(entries), layer))
 
 
-def assign_region(entries: DataFrame, layer: RegionLayer) -> DataFrame:
+def assign_region(entries: DataFrame, layer: RegionLayer, at_most: int | None = None) -> DataFrame:
     """Add to every entry one region: that of the first polygon containing it, else of the nearest.
 
-    `match_kind` is inside, nearest, or none for an entry without a position.
+    `match_kind` is inside, nearest, or none for an entry without a position. `at_most` is a bound on the entries,
+    if one is known.
     """
     positions = _positions(entries)
     first = _containing(positions, layer).groupBy(*_SPOT).agg(F.min("poly_id").alias("poly_id"))
@@ -236,4 +237,4 @@ def assign_region(entries: DataFrame, layer: RegionLayer) -> DataFrame:
     regions = matches.join(codes, "poly_id").select(
         *_POSITION, "match_kind", "poly_id", "wmo_reg", "wmo_subreg", "distance_deg"
     )
-    return _attach(entries, regions, "left").fillna({"match_kind": "none"})
+    return _attach(entries, regions, "left", at_most).fillna({"match_kind": "none"})
