@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gaugeflow.llm.decontamination import decontaminate
 from gaugeflow.llm.fuzzy_lines import remove_repeated_lines
 from gaugeflow.llm.jaccard_join import drop_near_duplicates
-from gaugeflow.llm.queries import MIN_QUALITY_SCORE, packed_pieces, quality_classifier, read_input
+from gaugeflow.llm.queries import MIN_QUALITY_SCORE, packed_pieces, quality_classifier, read_documents, read_input
 from gaugeflow.llm.steps import store, unwrapped
 from gaugeflow.session import build_session
 
@@ -85,7 +85,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed pieces of the documents that pass all stages. No documents give no pieces."""
-    rows = read_input(spark, sf_dir, "documents")
+    rows = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         rows = store(stage(spark, rows, sf_dir))
     return rows

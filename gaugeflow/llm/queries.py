@@ -20,6 +20,7 @@ from gaugeflow.llm.secret_ledger import GENERIC_RULES, scan_versions
 from gaugeflow.llm.token_files import read_token_files, write_token_files
 from gaugeflow.llm.tokenization import Vocabulary
 from gaugeflow.llm.url_filter import judge_urls
+from gaugeflow.sources.tables import on_all_cores
 
 # The vocabulary files, and the ids that end a document in token files and in packed sequences.
 BYTE_VOCABULARY, FILE_END_ID = "byte_bpe_50k.json", 0
@@ -42,6 +43,12 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents for operators that work on texts where they lie, and so have no shuffle to spread them."""
+    path = f"{data_dir}/documents.parquet"
+    return on_all_cores(spark.read.parquet(path), path, "doc_id")
+
+
 def bit_packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and read back each document's position, length and checksum."""
     documents, folder = read_input(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
@@ -60,7 +67,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(spans, ",")
 
     generic = [rule.kind for rule in GENERIC_RULES]
-    return scan_versions(read_input(spark, data_dir, "documents"), scratch_folder(spark, "ledger")).select(
+    return scan_versions(read_documents(spark, data_dir), scratch_folder(spark, "ledger")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in generic),
         F.sha2(listed(of_kinds(*generic)), 256).alias("base_sha256"),
@@ -77,7 +84,7 @@ def packed_pieces(documents: DataFrame) -> DataFrame:
 
 def curve_packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies when the corpus is packed along the Hilbert curve."""
-    return packed_pieces(read_input(spark, data_dir, "documents")).drop("ids")
+    return packed_pieces(read_documents(spark, data_dir)).drop("ids")
 
 
 def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,13 +111,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def adaptive_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it passes the limits of its language and source."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = judge_quality(read_input(spark, data_dir, "documents"))
+    judged = judge_quality(read_documents(spark, data_dir))
     return judged.select("doc_id", *measures, "base_failed", "kept", F.array_join("outside", ",").alias("outside"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats the benchmark, and which items."""
-    documents = read_input(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
     return decontaminate(documents, read_input(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
@@ -133,7 +140,7 @@ def quality_classifier(documents: DataFrame, labels: DataFrame) -> CompressionCl
 
 def compression_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good text, and the label that this predicts."""
-    documents = read_input(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
     scored = quality_classifier(documents, read_input(spark, data_dir, "labels")).score(documents)
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
