@@ -1,14 +1,19 @@
 """Removing lines that repeat across a corpus, exactly or nearly, with DataFrame operations alone.
 
-A line is normalised to its lower-case words. Its SimHash is cut into blocks; by the pigeonhole principle two
-signatures that differ in fewer bits than there are blocks agree on a whole block. In a short line one word turns
-far more bits than that, so each block also leaves out another part of the line: whichever part has a word replaced,
-one block has not seen it.
+A line is normalised to its lower-case words. Any two lines are linked if their edit similarity, counted in words, is
+high enough, and each connected group keeps its first occurrence. Copies of a line are merged before any of this,
+within each task first.
 
-Lines that agree on any block are linked if their edit similarity, counted in words, is high enough, and each
-connected group keeps its first occurrence. Copies of a line are merged before any of this, within each task first.
+An edit breaks at most two pairs of neighbouring words, so similar lines must share one of their rarest pairs: the
+prefix filter of Xiao et al., "Ed-Join" (2008). Comparing the lines that share such a pair therefore misses no link.
+
+Lines that crowd around one pair also meet on the blocks of their SimHash, which joins close copies before the crowd
+is searched. By the pigeonhole principle two signatures that differ in fewer bits than there are blocks agree on a
+whole block. In a short line one word turns far more bits than that, so each block also leaves out another part of
+the line: whichever part has a word replaced, one block has not seen it.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +23,7 @@ from pyspark.sql import functions as F
 from gaugeflow.execution import evaluate_once
 from gaugeflow.llm.linking import linked_groups
 from gaugeflow.llm.steps import setting, store, unwrapped, whole_text, wrapped
-from gaugeflow.relational.skew import broadcast_if_small, lookup_join
+from gaugeflow.relational.skew import HotKeys, broadcast_if_small, lookup_join, rows_per_task
 
 _WORD = r"(?U)\w+"
 _LETTER_OR_DIGIT = r"[\p{L}\p{Nd}]"
@@ -32,14 +37,21 @@ _HEAVIEST_WORD = 8
 _WORDS_PER_BUNDLE = 6
 _BUNDLES_PER_STRETCH = ((1 << _MAJORITY_BIT) - 1) // (_HEAVIEST_WORD * _WORDS_PER_BUNDLE)
 
+# A word or pair is one long: how common it is, above so many bits of its hash. The ends of a line are most common.
+_HASH_BITS = 50
+_LINE_END = 63 << _HASH_BITS
+_SLOT_BITS = 20
+_LINES_PER_COUNTED = 16
+_CROWD = 64
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
-    """Lines link if they agree on one of `blocks` SimHash blocks and `min_percent` of their words need no edit.
+    """Lines link if `min_percent` of the words of the longer one need no edit.
 
-    More blocks find more distant pairs. `block_bits` should exceed the binary logarithm of the number of
-    distinct lines, or unrelated lines start to share blocks and cost comparisons. `fold_digits` makes all
-    numbers alike, which joins dated boilerplate but also the rows of numeric tables.
+    The SimHash of `blocks` times `block_bits` bits affects only the cost. `block_bits` should exceed the binary
+    logarithm of the number of distinct lines, or unrelated lines start to share blocks and cost comparisons.
+    `fold_digits` makes all numbers alike, which joins dated boilerplate but also the rows of numeric tables.
     """
 
     min_percent: int = 80
@@ -67,6 +79,71 @@ def _occurrences(documents: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(_LETTER_OR_DIGIT)).withColumn("node", F.xxhash64("line"))
 
 
+def _hashed(*content: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*content), 64 - _HASH_BITS)
+
+
+def _paired(one: Column, other: Column) -> Column:
+    return one.bitwiseXOR(F.shiftright(other, _SLOT_BITS))
+
+
+def _neighbours(words: str, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each pair of neighbouring words combined, with the ends of the line as words."""
+    end = F.array(F.lit(_LINE_END))
+    return F.zip_with(F.concat(end, words), F.concat(words, end), combine)
+
+
+def _slot(hashed: Column) -> Column:
+    return hashed.bitwiseAND((1 << _SLOT_BITS) - 1).cast("int")
+
+
+def _commonness(occurrences: DataFrame, similarity: LineSimilarity) -> bytes:
+    """Per hash slot, the logarithm of the count of its most common word or pair in a fixed share of the lines.
+
+    This only orders the pairs of each line. Every order gives the same links, and a good one few comparisons.
+    """
+    counted = occurrences.where(F.col("node") % _LINES_PER_COUNTED == 0).select("line").distinct()
+    lines = evaluate_once(counted, words=F.transform(similarity.words("line"), lambda word: _hashed(word)))
+    words_and_pairs = F.concat("words", _neighbours("words", _paired))
+    counts = lines.select(F.explode(words_and_pairs).alias("hashed")).groupBy("hashed").count()
+    slots = counts.where("count > 1").groupBy(_slot(F.col("hashed")).alias("slot")).agg(F.max("count").alias("count"))
+    levels = bytearray(1 << _SLOT_BITS)
+    # Most slots stay empty, so that few rare pairs pass for common ones.
+    most_common = slots.orderBy(F.desc("count")).limit(len(levels) // 4)
+    for count, with_count in most_common.groupBy("count").agg(F.collect_list("slot")).collect():
+        for slot in with_count:
+            levels[slot] = count.bit_length()
+    return bytes(levels)
+
+
+def _with_rare_pairs(lines: DataFrame, commonness: bytes, similarity: LineSimilarity) -> DataFrame:
+    """The rows with the `size` in words and the `rare` pairs in place of their `line`. Similar lines share one.
+
+    If a share s of the words may be edited, a line of n words has at most 2sn pairs that a similar line lacks. A
+    longer one allows more edits, but must spend them on added words, which break one pair each. So the rarest pair
+    that both have is among the first 2sn + 1 of each. Beyond s = 1/2 no pair need survive, and single words serve.
+    """
+    width = 2 if similarity.min_percent >= 50 else 1
+
+    def level(hashed: Column) -> Column:
+        return F.ascii(F.substring(F.lit(commonness), _slot(hashed) + 1, 1).cast("string")).cast("long")
+
+    def of_word(word: Column) -> Column:
+        return F.shiftleft(level(_hashed(word)), _HASH_BITS).bitwiseOR(_hashed(word))
+
+    def of_pair(one: Column, other: Column) -> Column:
+        """Of equally common pairs, the one with the rarer words comes first."""
+        of_words = F.shiftright(one, _HASH_BITS) + F.shiftright(other, _HASH_BITS)
+        levels = F.shiftleft(level(_paired(one, other)), 7).bitwiseOR(of_words)
+        return F.shiftleft(levels, _HASH_BITS).bitwiseOR(_hashed(one, other))
+
+    rows = evaluate_once(lines, codes=F.transform(similarity.words("line"), of_word))
+    pairs = _neighbours("codes", of_pair) if width == 2 else F.col("codes")
+    n_rare = F.expr(f"int(size(codes) * {width * (100 - similarity.min_percent)}L div 100) + 1")
+    rare = F.slice(F.sort_array(F.array_distinct(pairs)), 1, n_rare)
+    return rows.select(*lines.drop("line").columns, F.size("codes").alias("size"), rare.alias("rare"))
+
+
 def simhash_blocks(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Rows with a unique `node`, with the `size` in words and the SimHash `blocks` in place of their `line`.
 
@@ -140,16 +217,24 @@ def _first_occurrences(occurrences: DataFrame) -> DataFrame:
     return occurrences.groupBy("node").agg(first, F.first("line").alias("line")).select("node", "first.*", "line")
 
 
-def _line_groups(signatures: DataFrame, occurrences: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    in_buckets = signatures.select("node", "size", F.posexplode("blocks")).select(
-        F.xxhash64("pos", "col").alias("bucket"), "node", "size"
-    )
-    shared = store(in_buckets.groupBy("bucket").count().where("count > 1").select("bucket"))
-    entries = store(lookup_join(in_buckets, shared, ["bucket"], "left_semi", at_most=shared.count()))
+def _lines_of(entries: DataFrame, occurrences: DataFrame) -> DataFrame:
     wanted = store(entries.select("node").distinct())
     texts = lookup_join(occurrences, wanted, ["node"], "left_semi", wanted.count(), salt_by=["document", "line_no"])
+    return texts.select("node", "line").dropDuplicates(["node"])
+
+
+def _line_groups(signatures: DataFrame, occurrences: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    in_buckets = signatures.select(F.explode("rare").alias("bucket"), "node", "size")
+    shared = store(in_buckets.groupBy("bucket").count().where("count > 1"))
+    hot = HotKeys.by_weight(shared, ["bucket"], F.col("count"), rows_per_task(shared.sparkSession))
+    entries = store(hot.join(in_buckets, shared.select("bucket"), "left_semi"))
     spelling = _spelled(similarity.words("line")).alias("spelling")
-    spellings = store(texts.select("node", "line").dropDuplicates(["node"]).select("node", spelling))
+    spellings = store(_lines_of(entries, occurrences).select("node", spelling))
+    crowds = shared.where(F.col("count") > _CROWD).select("bucket")
+    if n_crowds := crowds.count():
+        crowded = _lines_of(lookup_join(entries, crowds, ["bucket"], "left_semi", n_crowds), occurrences)
+        blocks = simhash_blocks(crowded, similarity).select("node", "size", F.posexplode("blocks"))
+        entries = entries.unionByName(store(blocks.select(F.xxhash64("pos", "col").alias("bucket"), "node", "size")))
     limits = {"rank": F.col("node"), "reach": F.expr(f"size * 100L div {similarity.min_percent}")}
     return linked_groups(entries.withColumns(limits), partial(_similar, spellings, similarity.min_percent))
 
@@ -163,7 +248,8 @@ def remove_repeated_lines(documents: DataFrame, similarity: LineSimilarity = Lin
     Rows with the same id and text are one document and get the same result. No rows give no rows.
     """
     occurrences = _occurrences(documents)
-    signatures = store(simhash_blocks(_first_occurrences(occurrences), similarity))
+    commonness = _commonness(occurrences, similarity)
+    signatures = store(_with_rare_pairs(_first_occurrences(occurrences), commonness, similarity))
     groups, place = _line_groups(signatures, occurrences, similarity), ["doc_id", "content", "line_no"]
     grouped = store(signatures.select("node", *place).join(broadcast_if_small(groups, groups.count()), "node", "left"))
     leading = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min(F.struct(*place)).alias("first"))

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.fuzzy_lines import LineSimilarity, remove_repeated_lines, simhash_blocks
@@ -33,21 +34,18 @@ def test_a_block_is_the_weighted_majority_of_the_words_outside_its_part(spark):
     assert signature.blocks[1] == sum(1 << bit for bit in bits if votes[bit] > 0)
 
 
-def test_groups_are_those_of_comparing_all_lines_that_share_a_block(strained):
+def test_groups_are_those_of_comparing_all_lines_whatever_the_blocks(strained):
     draw, similarity = random.Random(2), LineSimilarity(blocks=3, block_bits=4)
     edited = (
         " ".join(word if draw.random() > 0.15 else draw.choice(["x", "y z"]) for word in words(number % 6, 10))
         for number in range(110)
     )
     lines = list(dict.fromkeys(edited))
-    signatures = simhash_blocks(small_table(strained, enumerate(lines), LINES), similarity)
-    blocks = {row.node: set(enumerate(row.blocks)) for row in signatures.collect()}
     split = [line.split() for line in lines]
     links = [
         (one, other)
         for one, other in combinations(range(len(lines)), 2)
-        if blocks[one] & blocks[other]
-        and 5 * edit_distance(split[one], split[other]) <= max(len(split[one]), len(split[other]))
+        if 5 * edit_distance(split[one], split[other]) <= max(len(split[one]), len(split[other]))
     ]
     firsts = set(smallest_reachable(len(lines), links))
     cleaned = remove_repeated_lines(documents(strained, enumerate(lines)), similarity)
@@ -55,6 +53,26 @@ def test_groups_are_those_of_comparing_all_lines_that_share_a_block(strained):
     assert 6 < len(firsts) < len(lines) - 20
 
 
+@pytest.mark.parametrize("similarity", [LineSimilarity(), LineSimilarity(min_percent=40)])
+def test_groups_are_those_of_comparing_all_pairs(spark, similarity):
+    draw, percent, lines = random.Random(5), 100 - similarity.min_percent, []
+    for number in range(90):
+        original = words(number, 1 + number % 30, "ab" if number < 60 else "a")
+        variant = list(original)
+        for _ in range(len(original) * percent // 100 + draw.randint(0, 1)):
+            place, (lost, added) = draw.randrange(len(variant)), draw.choice([(1, 1), (1, 0), (0, 1)])
+            variant[place : place + lost] = words(draw.random(), added)
+        lines += [original, variant or original]
+    lines += [[*words("shared", 7), *words(("own", number // 2), 2), str(number)] for number in range(70)]
+    links = [
+        (one, other)
+        for one, other in combinations(range(len(lines)), 2)
+        if 100 * edit_distance(lines[one], lines[other]) <= percent * max(len(lines[one]), len(lines[other]))
+    ]
+    cleaned = remove_repeated_lines(documents(spark, enumerate(map(" ".join, lines))), similarity)
+    assert {row.doc_id for row in cleaned.where("text != ''").collect()} == set(smallest_reachable(len(lines), links))
+
+
 def test_copies_and_variants_go_while_odd_rows_and_other_lines_stay(spark):
     long = prose("very long line", 5000)
     before_and_after = {
