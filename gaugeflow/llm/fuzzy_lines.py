@@ -29,13 +29,13 @@ _WORD = r"(?U)\w+"
 _LETTER_OR_DIGIT = r"[\p{L}\p{Nd}]"
 
 # One long holds four 16-bit counters, each of which sums the weight of the words that have one bit set.
-# A stretch has so few words that its counters stay below the majority bit. Updating a sum costs more than a
+# A stretch has so few words that its counters cannot overflow. Updating a sum costs more than a
 # word's vote, so words vote in bundles.
 _COUNTER_ONES = 0x0001_0001_0001_0001
-_MAJORITY_BIT = 14
+_COUNTER_MAX = (1 << 14) - 1
 _HEAVIEST_WORD = 8
 _WORDS_PER_BUNDLE = 6
-_BUNDLES_PER_STRETCH = ((1 << _MAJORITY_BIT) - 1) // (_HEAVIEST_WORD * _WORDS_PER_BUNDLE)
+_BUNDLES_PER_STRETCH = _COUNTER_MAX // (_HEAVIEST_WORD * _WORDS_PER_BUNDLE)
 
 # A word or pair is one long: how common it is, above so many bits of its hash. The ends of a line are most common.
 _HASH_BITS = 50
@@ -149,7 +149,7 @@ def simhash_blocks(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     Each distinct word votes with its length, so that short common words do not draw unrelated lines together.
     These voters are cut into as many even parts as there are blocks, and each part abstains from one block, unless
-    they are too few to allow an edit. A line of thousands is hashed in stretches, whose signatures are combined.
+    they are too few to allow an edit. A line of thousands is counted in stretches, whose votes are added up.
     """
     blocks, shifts, seats = range(similarity.blocks), range(similarity.block_bits // 4), range(_WORDS_PER_BUNDLE)
     key = [*lines.drop("line").columns, "size"]
@@ -179,23 +179,29 @@ def simhash_blocks(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         cast = (f"(shiftright(hash_{seat}_{block}, {shift}) & {_COUNTER_ONES}L) * weight_{seat}" for seat in seats)
         return F.expr(f"sum({' + '.join(cast)}) AS votes_{block}_{shift}")
 
-    def bias(block: int) -> Column:
-        """Added to a counter, this carries into its majority bit just if it holds more than half of the weight."""
-        weight = " + ".join(f"if(part_{seat} = {block}, 0, weight_{seat})" for seat in seats)
-        return F.expr(f"({(1 << _MAJORITY_BIT) - 1} - sum({weight}) div 2) * {_COUNTER_ONES}L AS bias_{block}")
+    def weight(block: int) -> Column:
+        cast = (f"if(part_{seat} = {block}, 0, weight_{seat})" for seat in seats)
+        return F.expr(f"sum({' + '.join(cast)}) AS total_{block}")
 
-    def majorities(block: int) -> Column:
-        biased = (f"votes_{block}_{shift} + bias_{block}" for shift in shifts)
-        carried = (f"shiftright({counters}, {_MAJORITY_BIT}) & {_COUNTER_ONES}L" for counters in biased)
-        return F.expr(" | ".join(f"shiftleft({bits}, {shift})" for shift, bits in enumerate(carried)))
+    def tally(block: int) -> Column:
+        counters = (F.col(f"votes_{block}_{shift}").alias(f"votes_{shift}") for shift in shifts)
+        return F.struct(F.lit(block).alias("block"), F.col(f"total_{block}").alias("total"), *counters)
 
+    def majority(shift: int, offset: int) -> str:
+        in_favour = f"sum(shiftright(votes_{shift}, {offset}) & {_COUNTER_MAX})"
+        return f"shiftleft(bigint(2 * {in_favour} > sum(total)), {offset + shift})"
+
+    majorities = " | ".join(majority(shift, offset) for shift in shifts for offset in range(0, 64, 16))
     # No counter can overflow, so the many additions need not be checked.
     with setting(lines.sparkSession, "spark.sql.ansi.enabled", "false"):
         return (
             votes.groupBy(*key, "stretch")
-            .agg(*map(bias, blocks), *(counter(block, shift) for block in blocks for shift in shifts))
+            .agg(*map(weight, blocks), *(counter(block, shift) for block in blocks for shift in shifts))
+            .select(*key, F.inline(F.array(*map(tally, blocks))))
+            .groupBy(*key, "block")
+            .agg(F.expr(majorities).alias("bits"))
             .groupBy(*key)
-            .agg(F.array(*(F.bit_xor(majorities(block)) for block in blocks)).alias("blocks"))
+            .agg(F.array(*(F.expr(f"max(if(block = {block}, bits, NULL))") for block in blocks)).alias("blocks"))
         )
 
 

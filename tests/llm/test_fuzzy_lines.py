@@ -34,6 +34,23 @@ def test_a_block_is_the_weighted_majority_of_the_words_outside_its_part(spark):
     assert signature.blocks[1] == sum(1 << bit for bit in bits if votes[bit] > 0)
 
 
+def test_a_line_of_thousands_of_words_has_one_majority_per_bit(spark):
+    distinct = list(dict.fromkeys(words("many voters", 5000)))
+    first_half = small_table(spark, [[word] for word in distinct[: (len(distinct) + 1) // 2]], record(word=TEXT))
+    hashes = first_half.select("word", F.xxhash64(F.xxhash64("word").bitwiseXOR(1))).collect()
+    bits = [16 * counter + shift for counter in range(4) for shift in range(8)]
+    votes = {bit: sum(min(len(word), 8) * (1 if hashed >> bit & 1 else -1) for word, hashed in hashes) for bit in bits}
+    signature = simhash_blocks(small_table(spark, [(0, " ".join(distinct))], LINES), LineSimilarity(blocks=2)).first()
+    assert signature.blocks[1] == sum(1 << bit for bit in bits if votes[bit] > 0)
+
+
+def test_scattered_edits_are_found_in_lines_of_thousands_of_words(spark):
+    originals = [words(size, size) for size in (2100, 4200, 6200)]
+    variants = [[word if place % 20 else f"edit{place}" for place, word in enumerate(line)] for line in originals]
+    cleaned = remove_repeated_lines(documents(spark, enumerate(map(" ".join, originals + variants))))
+    assert {row.doc_id for row in cleaned.where("n_removed = 1").collect()} == {3, 4, 5}
+
+
 def test_groups_are_those_of_comparing_all_lines_whatever_the_blocks(strained):
     draw, similarity = random.Random(2), LineSimilarity(blocks=3, block_bits=4)
     edited = (
