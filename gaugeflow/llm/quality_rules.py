@@ -4,6 +4,9 @@ Each signal is summarised per language and source in a quantile sketch: counts o
 Masson et al., "DDSketch" (2019). Sketches merge by adding counts, whether those of tasks, of sources or of crawls,
 and give the same quantiles however the rows were split. A document is kept if all its signals lie within fences
 around its group's median. Fences, unlike fixed percentiles, reject nothing from a group that has no outliers.
+
+The quartiles of a signal that is mostly zero show no spread, so a group's spread is also read from the tails of its
+sketch. Gross outliers are left out of these tails, or junk would widen the fences that should reject it.
 """
 
 import math
@@ -29,10 +32,17 @@ _WINDOW_WORDS = 5
 _BUCKET_RATIO = 1.02
 _ZERO_BUCKET = -(1 << 20)
 
+# The share in a tail, and how many quartile spreads from the median it begins in a normal distribution.
+_TAIL = 0.01
+_TAIL_SPREADS = 3.45
+
 
 @dataclass(frozen=True)
 class Signal:
-    """The ratio of two measures. Its spread counts as at least `min_spread`, as it is zero in many groups."""
+    """The ratio of two measures.
+
+    Gross outliers are told by a spread of at least `min_spread`, which also serves where the rest shows no spread.
+    """
 
     name: str
     amount: str
@@ -52,8 +62,9 @@ SIGNALS = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Two base rules that hold everywhere, and fences at `fence_spreads` times the way from median to quartile.
+    """Two base rules that hold everywhere, and fences at `fence_spreads` times a group's spread from its median.
 
+    The spread is the way from median to quartile, or what the tail on that side implies if that is more.
     A source with fewer than `min_documents` in a language takes the limits of that language, and a language with
     as few those of the corpus.
     """
@@ -135,6 +146,23 @@ def _scope(*values: Column) -> Column:
     return F.xxhash64(F.to_json(F.array(F.lit("scope"), *(value.cast("string") for value in values))))
 
 
+def _with_usual_counts(ranked: DataFrame, rules: QualityRules) -> DataFrame:
+    """Add `usual_up_to` and `usual_total`, the counts of each sketch without its gross outliers."""
+    sketch = Window.partitionBy("scope", "signal")
+
+    def quantile(share: float) -> Column:
+        is_reached = F.col("up_to") >= share * F.col("total")
+        return F.pow(_BUCKET_RATIO, F.min(F.when(is_reached, F.col("bucket"))).over(sketch))
+
+    floor = F.coalesce(*(F.when(F.col("signal") == signal.name, signal.min_spread) for signal in rules.signals))
+    distance = F.pow(_BUCKET_RATIO, "bucket") - quantile(0.5)
+    spread = F.abs(F.when(distance < 0, quantile(0.25)).otherwise(quantile(0.75)) - quantile(0.5))
+    usual = F.when(F.abs(distance) <= rules.fence_spreads * F.greatest(spread, floor), F.col("n"))
+    return ranked.withColumn("usual", usual).withColumns(
+        {"usual_up_to": F.sum("usual").over(sketch.orderBy("bucket")), "usual_total": F.sum("usual").over(sketch)}
+    )
+
+
 def adaptive_limits(sketches: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """For stored sketches, one row per `lang` and `source` with `limits`: the `low` and `high` of each signal."""
     lang, source = F.col("lang"), F.col("source")
@@ -142,17 +170,20 @@ def adaptive_limits(sketches: DataFrame, rules: QualityRules = QualityRules()) -
     merged = sketches.select("*", scopes).groupBy("scope", "signal", "bucket").agg(F.sum("n").alias("n"))
     sketch = Window.partitionBy("scope", "signal")
     ranked = merged.withColumns({"up_to": F.sum("n").over(sketch.orderBy("bucket")), "total": F.sum("n").over(sketch)})
+    ranked = _with_usual_counts(ranked, rules)
 
     def fences(signal: Signal) -> Column:
-        def quantile(share: float) -> Column:
-            is_reached = (F.col("signal") == signal.name) & (F.col("up_to") >= share * F.col("total"))
+        def quantile(share: float, up_to: str = "up_to", total: str = "total") -> Column:
+            is_reached = (F.col("signal") == signal.name) & (F.col(up_to) >= share * F.col(total))
             return F.pow(_BUCKET_RATIO, F.min(F.when(is_reached, F.col("bucket"))))
 
-        def margin(quartile: float) -> Column:
-            return rules.fence_spreads * F.greatest(F.abs(quantile(quartile) - quantile(0.5)), F.lit(signal.min_spread))
+        def margin(quartile: float, tail: float) -> Column:
+            by_tail = F.abs(quantile(tail, "usual_up_to", "usual_total") - quantile(0.5)) / _TAIL_SPREADS
+            spread = F.greatest(F.abs(quantile(quartile) - quantile(0.5)), by_tail)
+            return rules.fence_spreads * F.when(spread > 0, spread).otherwise(signal.min_spread)
 
-        low = quantile(0.5) - margin(0.25) if signal.may_be_too_low else F.lit(0.0)
-        return F.struct(low.alias("low"), (quantile(0.5) + margin(0.75)).alias("high")).alias(signal.name)
+        low = quantile(0.5) - margin(0.25, _TAIL) if signal.may_be_too_low else F.lit(0.0)
+        return F.struct(low.alias("low"), (quantile(0.5) + margin(0.75, 1 - _TAIL)).alias("high")).alias(signal.name)
 
     limits = F.struct(*map(fences, rules.signals)).alias("limits")
     of_scopes = store(ranked.groupBy("scope").agg(F.max("total").alias("total"), limits))

@@ -51,6 +51,15 @@ def test_sketches_merge_exactly_and_give_quartiles_within_one_percent(spark):
     assert list(fences) == pytest.approx(np.quantile(values, [0.25, 0.75]), rel=0.011)
 
 
+def test_the_fence_of_a_mostly_zero_signal_follows_the_tail_of_its_source_but_not_its_junk(spark):
+    rules = QualityRules(signals=[Signal("repeats", "amount", "n_words", 0.03)])
+    tails = {"none": 0, "light": 20, "heavy": 150}
+    rows = [(n, 1000, "en", source) for source, tail in tails.items() for n in [0] * 80 + [tail] * 10 + [900] * 10]
+    measured = small_table(spark, rows, record(amount=LONG, n_words=LONG, lang=TEXT, source=TEXT))
+    limits = adaptive_limits(sketch_signals(measured, rules), rules).select("source", "limits.repeats.high")
+    assert dict(limits.collect()) == pytest.approx({"none": 0.21, "light": 0.0406, "heavy": 0.304}, rel=0.02)
+
+
 def test_a_text_is_held_to_the_limits_of_its_own_source(strained):
     def text(seed: int, glue: str) -> str:
         return glue.join(words(seed, 40))
