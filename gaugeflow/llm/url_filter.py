@@ -19,9 +19,10 @@ from gaugeflow.relational.skew import lookup_join
 
 _VERDICTS = ("allow", "block")
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_UP_TO_PATH = r"(?s)\A.*?://[^/?#]*"
 
-# Neither can occur in a host or path, so they mark its beginning and its end.
-_BEGIN, _END = "?", "#"
+# These mark the beginning and the end of an address. Within one they are percent-encoded, as URLs require.
+_BEGIN, _END = "\x02", "\x03"
 
 # The probability of a character about which a model knows nothing.
 _UNINFORMED = 1 / 256
@@ -51,6 +52,13 @@ def split_url(url: Column) -> dict[str, Column]:
     return {"host": _lower_ascii(host), "path": path}
 
 
+def _whole_address(url: Column) -> Column:
+    """All of the URL, with A to Z in lower case in its scheme and host."""
+    known = F.coalesce(url.cast("string"), F.lit(""))
+    text = F.concat(_lower_ascii(F.regexp_extract(known, _UP_TO_PATH, 0)), F.regexp_replace(known, _UP_TO_PATH, ""))
+    return F.replace(F.replace(text, F.lit(_BEGIN), F.lit("%02")), F.lit(_END), F.lit("%03"))
+
+
 def _with_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """An address looks up its host and each parent domain, down to the depth of the deepest rule."""
     rules = rules.where(F.col("verdict").isin(*_VERDICTS) & (F.col("host") != "")).select(
@@ -132,20 +140,23 @@ def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel = UrlModel())
     wins, then the one with the longer host, then `block`. Without a rule, an address is blocked if `p_allow` is
     below the model's limit. Rules without a host or a known verdict are ignored, and a null path is empty.
 
-    A null url, or one without `://`, has an empty host and path and is judged as such. URLs of any length are
-    scored whole, and repeated rows are all returned. Unless both models have something to learn from, `p_allow` is
-    null and only rules block; unless both verdicts were held out, the ratio is used uncalibrated.
+    Rules see only host and path, which are empty for a null url or one without `://`. The models learn from and
+    score the whole URL, of any length, with its scheme, query and fragment. Repeated rows are all returned. Unless
+    both models have something to learn from, `p_allow` is null and only rules block; unless both verdicts were held
+    out, the ratio is used uncalibrated.
     """
-    rows = wrapped(pages, **split_url(F.col("url")))
-    addresses = store(rows.select("host", "path").distinct().withColumn("address_no", F.monotonically_increasing_id()))
+    rows = wrapped(pages, text=_whole_address(F.col("url")))
+    distinct = rows.select("text").distinct().withColumns(split_url(F.col("text")))
+    addresses = store(distinct.withColumn("address_no", F.monotonically_increasing_id()))
+    # All addresses of one host and path are held out together, or the calibration would see what the models learnt.
     trains = F.when(F.pmod(F.xxhash64("host", "path"), F.lit(model.held_out)) != 0, F.col("verdict"))
     ruled = store(_with_rules(addresses, rules).withColumn("trains", trains))
-    ratios = log_likelihood_ratios(ruled.withColumn("text", F.concat("host", "path")), model.order)
+    ratios = log_likelihood_ratios(ruled, model.order)
     scored = store(ruled.join(ratios, "address_no"))
     judged = scored.withColumn("p_allow", _allow_probability(scored))
     by_model = F.when(F.col("p_allow") < model.min_probability, "block").otherwise("allow")
     return unwrapped(
-        lookup_join(rows, judged, ["host", "path"], salt_by=["row.page_id", "row.url"]),
+        lookup_join(rows, judged, ["text"], salt_by=["row.page_id", "row.url"]),
         **{name: F.col(name) for name in ("host", "path", "rule")},
         verdict=F.coalesce("verdict", by_model),
         **{name: F.col(name) for name in ("log_ratio", "p_allow")},

@@ -87,6 +87,15 @@ def test_hosts_without_a_rule_are_judged_like_those_they_resemble(strained):
     assert bag(judged, "url", "verdict") == Counter(row for row in urls if "unknown" in row[0])
 
 
+def test_the_models_see_the_query_and_the_fragment(spark):
+    endings = {"?read=article": "allow", "#chapter": "allow", "?win=casino": "block", "#jackpot": "block"}
+    ruled = [f"https://{name}.{verdict}/page{end}" for end, verdict in endings.items() for name in words("hosts", 40)]
+    unruled = {f"https://some.org/page{end}": verdict for end, verdict in endings.items()}
+    rules = small_table(spark, [("allow", "/", "allow"), ("block", "/", "block")], RULES)
+    judged = judge_urls(small_table(spark, enumerate([*ruled, *unruled]), PAGES), rules).where("rule IS NULL")
+    assert bag(judged, "url", "verdict") == Counter(unruled.items())
+
+
 def test_a_list_that_only_blocks_lets_the_rest_pass(spark):
     pages = small_table(spark, [(1, "http://a.net/x"), (2, "http://a.org/x")], PAGES)
     judged = judge_urls(pages, small_table(spark, [("net", "/", "block")], RULES))
