@@ -1,4 +1,4 @@
-"""Intermediate results, partition counts and side-by-side actions.
+"""Intermediate results, measures taken while they are written, partition counts and side-by-side actions.
 
 Everything that a job keeps between its steps lies in the shared folder that the session names in
 `spark.checkpoint.dir`, so losing an executor never loses it. The tables of one Spark application lie
@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.sources import filesystem
@@ -52,11 +52,18 @@ def materialize_joined(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession, "steps/step"))
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize_joined` for tables that should not be left behind. They can be read only inside the block."""
+    with filesystem.new_subfolder(spark, scratch_folder(spark, "steps/temporary")) as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize_joined` for a table too large to leave behind. It can be read only inside the block."""
-    with filesystem.new_subfolder(rows.sparkSession, scratch_folder(rows.sparkSession, "steps/temporary")) as path:
-        yield _written(rows, path)
+    """One of `temporary_tables`."""
+    with temporary_tables(rows.sparkSession) as keep:
+        yield keep(rows)
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
@@ -64,6 +71,14 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def measuring(store: Callable[[DataFrame], DataFrame], rows: DataFrame, *aggregates: str) -> tuple:
+    """`store(rows)`, followed by the values of SQL aggregates that are taken during the write and cost no job."""
+    observation = Observation()
+    measures = {f"measure_{number}": F.expr(aggregate) for number, aggregate in enumerate(aggregates)}
+    stored = store(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    return stored, *map(observation.get.get, measures)
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns in a way that keeps later filters from recomputing them.
 

@@ -73,7 +73,7 @@ class RegionLayer:
 
     def edges_of(self, with_arcs: DataFrame) -> DataFrame:
         """Repeat points that were joined to arcs for each edge of the arc."""
-        edges = self.lookup(self.arcs.select(*_ARC, "edges"))
+        edges = broadcast_if_small(self.arcs.select(*_ARC, "edges"), self._n_arcs)
         return with_arcs.join(edges, _ARC).selectExpr(*_SPOT, "poly_id", "inline(edges)")
 
 

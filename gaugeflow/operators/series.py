@@ -93,7 +93,7 @@ def join_series(entries: DataFrame, years: DataFrame, at_most: int | None = None
     Only the entries' stations are assembled. Known to be few (`at_most`), they are picked before any shuffle.
     """
     wanted = entries.select("station_id")
-    is_few = at_most is not None and fits_broadcast(entries.sparkSession, at_most)
+    is_few = at_most is not None and fits_broadcast(wanted, at_most)
     own_years = years.join(F.broadcast(wanted) if is_few else wanted.distinct(), "station_id", "left_semi")
     # Spark takes an array for a few bytes, so without the hint it would broadcast far too many series.
     return HotKeys.of(entries, ["station_id"], at_most).join(entries, station_series(own_years).hint("merge"), "left")

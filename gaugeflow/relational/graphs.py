@@ -6,12 +6,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.execution import materialize_joined
+from gaugeflow.execution import materialize_joined, temporary_tables
 from gaugeflow.relational.skew import HotKeys, broadcast_if_small, rows_per_task
 
 
 def connected_components(edges: DataFrame, jvm_only: bool = False) -> DataFrame:
-    """For edges in two columns, each `node` with the smallest node of its `component`.
+    """For edges in two columns, a stored table of each `node` with the smallest node of its `component`.
 
     Alternates the two star operations of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014), until every component is a star. The number of edges never grows. Each task first
@@ -23,13 +23,14 @@ def connected_components(edges: DataFrame, jvm_only: bool = False) -> DataFrame:
         edges = ends.where("high != low").selectExpr("greatest(high, low) AS high", "least(high, low) AS low")
     else:
         edges = ends.mapInArrow(_stars_of_batches, ends.schema)
-    edges = materialize_joined(edges)
-    while True:
-        all_stars, max_degree, n_nodes = _shape(edges)
-        if all_stars:
-            leaves = edges.selectExpr("high AS node", "low AS component")
-            return leaves.union(edges.select("low", "low").distinct())
-        edges = materialize_joined(_pull_together(edges, n_nodes, max_degree > rows_per_task(edges.sparkSession)))
+    with temporary_tables(edges.sparkSession) as keep:
+        while True:
+            edges = keep(edges)
+            all_stars, max_degree, n_nodes = _shape(edges)
+            if all_stars:
+                leaves = edges.selectExpr("high AS node", "low AS component")
+                return materialize_joined(leaves.union(edges.select("low", "low").distinct()))
+            edges = _pull_together(edges, n_nodes, max_degree > rows_per_task(edges.sparkSession))
 
 
 def _stars_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,8 @@ so for the usual join to an aggregate, and it cannot see a join that is small go
 out. The joins here first count the keys, which combines before the shuffle, and salt the hot ones.
 Without a hot key they are plain joins.
 
-Two session settings hold the limits: `gaugeflow.rowsPerTask` and `gaugeflow.maxBroadcastRows`.
+Session settings hold the limits: `gaugeflow.rowsPerTask`, `gaugeflow.maxBroadcastRows` and
+`gaugeflow.maxBroadcastBytes`.
 """
 
 import math
@@ -13,32 +14,45 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from gaugeflow.execution import materialize, spread
+from gaugeflow.execution import materialize, measuring, spread
 
 SALT = "_salt"
 
+# What a broadcast hash table is taken to need for an entry, a value and a code or label, and the length of an array.
+_ENTRY_BYTES, _VALUE_BYTES, _TEXT_BYTES, _ARRAY_LENGTH = 48, 8, 40, 16
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one key that a single task is asked to handle."""
     return int(spark.conf.get("gaugeflow.rowsPerTask", "500000"))
 
 
-def fits_broadcast(spark: SparkSession, n_rows: int) -> bool:
-    """Whether this many narrow rows may be sent to every executor."""
-    return n_rows <= int(spark.conf.get("gaugeflow.maxBroadcastRows", "1000000"))
+def _width(data_type: DataType) -> int:
+    if isinstance(data_type, StructType):
+        return _VALUE_BYTES + sum(_width(field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return _VALUE_BYTES + _ARRAY_LENGTH * _width(data_type.elementType)
+    return _TEXT_BYTES if isinstance(data_type, StringType | BinaryType) else _VALUE_BYTES
+
+
+def fits_broadcast(rows: DataFrame, at_most: int) -> bool:
+    """Whether `at_most` such rows, which hold no long texts or arrays, may be sent to every executor."""
+    settings = rows.sparkSession.conf
+    n_bytes = at_most * (_ENTRY_BYTES + _width(rows.schema))
+    few_enough = at_most <= int(settings.get("gaugeflow.maxBroadcastRows", "1000000"))
+    return few_enough and n_bytes <= int(settings.get("gaugeflow.maxBroadcastBytes", str(32 << 20)))
 
 
 def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
-    """Broadcast narrow rows that are known to number `at_most`; if that is too many, join by shuffle."""
-    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, at_most) else rows.hint("merge")
+    """Broadcast rows that are known to number `at_most`; if they would not fit, join by shuffle."""
+    return F.broadcast(rows) if fits_broadcast(rows, at_most) else rows.hint("merge")
 
 
 def _unless_empty(hot: DataFrame) -> DataFrame | None:
-    if hot.isEmpty():
-        return None
-    hot = materialize(hot)
-    return broadcast_if_small(hot, hot.count())
+    hot, n_hot = measuring(materialize, hot, "count(*)")
+    return broadcast_if_small(hot, n_hot) if n_hot else None
 
 
 def _one_of(n_salts: str, columns: list[str]) -> Column:
@@ -114,9 +128,9 @@ def lookup_join(
 ) -> DataFrame:
     """`HotKeys.join` in one call. `rows` is read twice, so it should be stored or cheap.
 
-    A lookup known to have `at_most` so many narrow rows is broadcast if that fits, and nothing is counted.
+    A lookup known to have `at_most` so many rows is broadcast if that fits, and nothing is counted.
     """
-    if at_most is not None and fits_broadcast(rows.sparkSession, at_most):
+    if at_most is not None and fits_broadcast(lookup, at_most):
         return rows.join(F.broadcast(lookup), keys, how)
     return HotKeys.of(rows, keys).join(rows, lookup, how, salt_by)
 

@@ -108,7 +108,7 @@ class KeyedTable:
         settled, rivals = self._scan(parts, n_parts_with.keys() - contested), self._scan(parts, contested)
         if rivals:
             n_newer = sum(part["rows"] for part in parts[1:])
-            if parts[0]["rows"] > rows_per_task(self.spark) + 4 * n_newer and fits_broadcast(self.spark, n_newer):
+            if parts[0]["rows"] > rows_per_task(self.spark) + 4 * n_newer and fits_broadcast(rivals[0], n_newer):
                 # Of a far larger old part, only the leading keys that newer parts have too are shuffled.
                 oldest, key = rivals.pop(0), self.keys[0]
                 touched = F.broadcast(union_all(*rivals).select(key).distinct())
