@@ -1,71 +1,66 @@
 """Removing lines that repeat across a corpus, exactly or nearly, with DataFrame operations alone.
 
-A line is normalised to its lower-case words. Any two lines are linked if their edit similarity, counted in words, is
-high enough, and each connected group keeps its first occurrence. Copies of a line are merged before any of this,
-within each task first.
-
-An edit breaks at most two pairs of neighbouring words, so similar lines must share one of their rarest pairs: the
-prefix filter of Xiao et al., "Ed-Join" (2008). Comparing the lines that share such a pair therefore misses no link.
-
-Lines that crowd around one pair also meet on the blocks of their SimHash, which joins close copies before the crowd
-is searched. By the pigeonhole principle two signatures that differ in fewer bits than there are blocks agree on a
-whole block. In a short line one word turns far more bits than that, so each block also leaves out another part of
-the line: whichever part has a word replaced, one block has not seen it.
+1. Copies of a line are merged, within each task first.
+2. Every distinct line is normalised to its lower-case words, and signed by a SimHash of its neighbouring word pairs.
+3. Lines meet if their signatures agree on a whole pigeonhole block. Only ids and blocks are shuffled for this, and
+   the words are fetched again just for the lines that meet another.
+4. Two lines that meet are linked if their edit similarity, counted in words, is high enough. Most pairs that are
+   not fail already on the Hamming distance of two bitmaps, which no link can fail.
+5. Each connected group keeps its first occurrence.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.execution import evaluate_once
-from gaugeflow.llm.linking import linked_groups
-from gaugeflow.llm.steps import setting, store, unwrapped, whole_text, wrapped
-from gaugeflow.relational.skew import HotKeys, broadcast_if_small, lookup_join, rows_per_task
-
-_WORD = r"(?U)\w+"
+from gaugeflow.execution import evaluate_once, measuring
+from gaugeflow.llm.linking import Step, linked_groups
+from gaugeflow.llm.simhash import SimHash
+from gaugeflow.llm.steps import passing_steps, store, unwrapped, whole_text, wrapped
+from gaugeflow.llm.word_edits import is_within_edits
+from gaugeflow.relational.skew import HotKeys, lookup_join, rows_per_task
+
+# Thai, Lao, Burmese, Khmer, kana and Chinese characters are written without spaces, so each counts as a word.
+_UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
+# A character that is no part of a word, or one that is a word. Most are passed over by the first, quickest test.
+_WORD_BREAK = rf"(?U)[^a-z ](?:(?<!\w)|(?<=([{_UNSPACED}]))) ?"
 _LETTER_OR_DIGIT = r"[\p{L}\p{Nd}]"
 
-# One long holds four 16-bit counters, each of which sums the weight of the words that have one bit set.
-# A stretch has so few words that its counters cannot overflow. Updating a sum costs more than a
-# word's vote, so words vote in bundles.
-_COUNTER_ONES = 0x0001_0001_0001_0001
-_COUNTER_MAX = (1 << 14) - 1
-_HEAVIEST_WORD = 8
-_WORDS_PER_BUNDLE = 6
-_BUNDLES_PER_STRETCH = _COUNTER_MAX // (_HEAVIEST_WORD * _WORDS_PER_BUNDLE)
+_PLACE = ["doc_id", "content", "line_no"]
+
+# Two words of no more bytes than this, such as "of the", are too common to tell lines apart.
+_SHORT_PAIR_BYTES = 7
 
-# A word or pair is one long: how common it is, above so many bits of its hash. The ends of a line are most common.
-_HASH_BITS = 50
-_LINE_END = 63 << _HASH_BITS
-_SLOT_BITS = 20
-_LINES_PER_COUNTED = 16
-_CROWD = 64
+# The longs of the bitmaps of a line's words and word pairs.
+_WORD_BITMAP = [f"word_bits_{number}" for number in range(8)]
+_PAIR_BITMAP = [f"pair_bits_{number}" for number in range(4)]
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """Lines link if `min_percent` of the words of the longer one need no edit.
 
-    The SimHash of `blocks` times `block_bits` bits affects only the cost. `block_bits` should exceed the binary
-    logarithm of the number of distinct lines, or unrelated lines start to share blocks and cost comparisons.
+    The default `signature` finds nine in ten pairs that lie right at 80 percent, and nearly all closer ones. With
+    None, lines meet on every word pair, which misses no link but is quadratic: it serves to measure that recall.
     `fold_digits` makes all numbers alike, which joins dated boilerplate but also the rows of numeric tables.
     """
 
     min_percent: int = 80
-    blocks: int = 8
-    block_bits: int = 32
+    signature: SimHash | None = SimHash()
     fold_digits: bool = False
 
     def __post_init__(self) -> None:
-        if not 1 <= self.min_percent <= 100 or self.blocks < 1 or self.block_bits not in range(4, 65, 4):
-            raise ValueError(f"{self} needs a percentage, a block or more, and 4, 8, ... or 64 bits in each")
+        if not 1 <= self.min_percent <= 100:
+            raise ValueError(f"{self} needs a percentage")
 
     def words(self, line: str) -> Column:
         normalised = F.regexp_replace(F.lower(line), "[0-9]+", "0") if self.fold_digits else F.lower(line)
-        return F.regexp_extract_all(normalised, F.lit(_WORD), 0)
+        return F.array_remove(F.split(F.regexp_replace(normalised, _WORD_BREAK, " $1 "), " "), "")
+
+    def allowed_edits(self, size: str, other_size: str) -> Column:
+        return F.expr(f"int(greatest({size}, {other_size}) * {100 - self.min_percent}L div 100)")
 
 
 def _document_key() -> Column:
@@ -79,194 +74,114 @@ def _occurrences(documents: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(_LETTER_OR_DIGIT)).withColumn("node", F.xxhash64("line"))
 
 
-def _hashed(*content: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(*content), 64 - _HASH_BITS)
-
-
-def _paired(one: Column, other: Column) -> Column:
-    return one.bitwiseXOR(F.shiftright(other, _SLOT_BITS))
-
-
-def _neighbours(words: str, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each pair of neighbouring words combined, with the ends of the line as words."""
-    end = F.array(F.lit(_LINE_END))
-    return F.zip_with(F.concat(end, words), F.concat(words, end), combine)
-
-
-def _slot(hashed: Column) -> Column:
-    return hashed.bitwiseAND((1 << _SLOT_BITS) - 1).cast("int")
-
-
-def _commonness(occurrences: DataFrame, similarity: LineSimilarity) -> bytes:
-    """Per hash slot, the logarithm of the count of its most common word or pair in a fixed share of the lines.
-
-    This only orders the pairs of each line. Every order gives the same links, and a good one few comparisons.
-    """
-    counted = occurrences.where(F.col("node") % _LINES_PER_COUNTED == 0).select("line").distinct()
-    lines = evaluate_once(counted, words=F.transform(similarity.words("line"), lambda word: _hashed(word)))
-    words_and_pairs = F.concat("words", _neighbours("words", _paired))
-    counts = lines.select(F.explode(words_and_pairs).alias("hashed")).groupBy("hashed").count()
-    slots = counts.where("count > 1").groupBy(_slot(F.col("hashed")).alias("slot")).agg(F.max("count").alias("count"))
-    levels = bytearray(1 << _SLOT_BITS)
-    # Most slots stay empty, so that few rare pairs pass for common ones.
-    most_common = slots.orderBy(F.desc("count")).limit(len(levels) // 4)
-    for count, with_count in most_common.groupBy("count").agg(F.collect_list("slot")).collect():
-        for slot in with_count:
-            levels[slot] = count.bit_length()
-    return bytes(levels)
-
-
-def _with_rare_pairs(lines: DataFrame, commonness: bytes, similarity: LineSimilarity) -> DataFrame:
-    """The rows with the `size` in words and the `rare` pairs in place of their `line`. Similar lines share one.
-
-    If a share s of the words may be edited, a line of n words has at most 2sn pairs that a similar line lacks. A
-    longer one allows more edits, but must spend them on added words, which break one pair each. So the rarest pair
-    that both have is among the first 2sn + 1 of each. Beyond s = 1/2 no pair need survive, and single words serve.
-    """
-    width = 2 if similarity.min_percent >= 50 else 1
-
-    def level(hashed: Column) -> Column:
-        return F.ascii(F.substring(F.lit(commonness), _slot(hashed) + 1, 1).cast("string")).cast("long")
-
-    def of_word(word: Column) -> Column:
-        return F.shiftleft(level(_hashed(word)), _HASH_BITS).bitwiseOR(_hashed(word))
+def _word_pairs() -> Column:
+    """A hash of each two neighbouring `words`, with the ends of the line as words. A short pair takes in a third."""
 
-    def of_pair(one: Column, other: Column) -> Column:
-        """Of equally common pairs, the one with the rarer words comes first."""
-        of_words = F.shiftright(one, _HASH_BITS) + F.shiftright(other, _HASH_BITS)
-        levels = F.shiftleft(level(_paired(one, other)), 7).bitwiseOR(of_words)
-        return F.shiftleft(levels, _HASH_BITS).bitwiseOR(_hashed(one, other))
+    def hashed(word: Column, index: Column) -> Column:
+        following = F.get("words", index)
+        is_short = F.octet_length(word) + F.octet_length(following) <= _SHORT_PAIR_BYTES
+        return F.xxhash64(word, following, F.when(is_short, F.get("words", index + 1)))
 
-    rows = evaluate_once(lines, codes=F.transform(similarity.words("line"), of_word))
-    pairs = _neighbours("codes", of_pair) if width == 2 else F.col("codes")
-    n_rare = F.expr(f"int(size(codes) * {width * (100 - similarity.min_percent)}L div 100) + 1")
-    rare = F.slice(F.sort_array(F.array_distinct(pairs)), 1, n_rare)
-    return rows.select(*lines.drop("line").columns, F.size("codes").alias("size"), rare.alias("rare"))
+    return F.transform(F.array_prepend("words", ""), hashed)
 
 
-def simhash_blocks(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Rows with a unique `node`, with the `size` in words and the SimHash `blocks` in place of their `line`.
-
-    Each distinct word votes with its length, so that short common words do not draw unrelated lines together.
-    These voters are cut into as many even parts as there are blocks, and each part abstains from one block, unless
-    they are too few to allow an edit. A line of thousands is counted in stretches, whose votes are added up.
+def _signed_lines(occurrences: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The `node` of each distinct line in the `bucket` of each of its blocks. One row tells its `first` place."""
+    first = F.min(F.struct("document.*", "line_no")).alias("first")
+    distinct = occurrences.groupBy("node").agg(first, F.first("line").alias("line"))
+    lines = distinct.select("node", "first.*", similarity.words("line").alias("words"))
+    # An edit breaks up to three pairs, so where a third may be edited only single words are sure to be left.
+    features = _word_pairs() if similarity.min_percent > 66 else F.transform("words", lambda word: F.xxhash64(word))
+    described = lines.select("node", *_PLACE, F.array_distinct(features).alias("features"))
+    if similarity.signature is None:
+        blocks = described.select("*", F.posexplode_outer("features").alias("block", "bucket"))
+    else:
+        bucket = F.when(F.col("signs").isNotNull(), F.shiftrightunsigned(F.xxhash64("block", "signs"), 16))
+        blocks = similarity.signature.sign(described, "features").withColumn("bucket", bucket)
+    place = F.when(F.col("block") == 0, F.struct(*_PLACE))
+    return blocks.where("block = 0 OR bucket IS NOT NULL").select("node", "bucket", place.alias("first"))
+
+
+def _shared_buckets(lines: DataFrame, n_lines: int, similarity: LineSimilarity) -> DataFrame:
+    """(bucket, node) for each block that more than one line has. Blocks with the same lines are one bucket.
+
+    Crowded blocks show in a sample of the lines, and need no task that counts them.
     """
-    blocks, shifts, seats = range(similarity.blocks), range(similarity.block_bits // 4), range(_WORDS_PER_BUNDLE)
-    key = [*lines.drop("line").columns, "size"]
-    words = evaluate_once(lines, words=similarity.words("line"))
-    bundles = evaluate_once(words, size=F.size("words"), voters=F.array_distinct("words")).selectExpr(
-        *key, "voters", f"posexplode(sequence(0, size(voters) - 1, {_WORDS_PER_BUNDLE})) AS (bundle, place)"
+    entries, limit = lines.select("bucket", "node").dropna(), rows_per_task(lines.sparkSession)
+    hot = HotKeys(["bucket"])
+    if n_lines > limit:
+        stride = max(limit // 1000, 1)
+        hot = HotKeys.by_weight(entries.where(F.col("node") % stride == 0), ["bucket"], F.lit(stride), limit)
+    ordinary, crowded = hot.split(entries)
+    by_members = ordinary.withColumn("bucket", F.bit_xor("node").over(Window.partitionBy("bucket")))
+    shared = by_members.where("bucket != node").distinct()
+    return shared if crowded is None else shared.union(crowded)
+
+
+def _bitmaps(texts: DataFrame) -> DataFrame:
+    """Per `node` its `size` in words, and bitmaps in which each of its words and word pairs flips one bit."""
+
+    def bitmap(hashed: str, names: list[str]) -> list[Column]:
+        flip, home = f"shiftleft(1L, int({hashed} & 63))", f"shiftright({hashed}, 6) & {len(names) - 1}"
+        return [F.expr(f"bit_xor(if({home} = {number}, {flip}, 0)) AS {name}") for number, name in enumerate(names)]
+
+    words = texts.select("*", F.posexplode("words").alias("place", "word"))
+    return words.selectExpr("node", "word", "xxhash64(word, get(words, place + 1)) AS pair").groupBy("node").agg(
+        F.count("*").alias("size"), *bitmap("word", _WORD_BITMAP), *bitmap("pair", _PAIR_BITMAP)
     )
-    allows_edit = f"size(voters) * {100 - similarity.min_percent}L >= 100"
-
-    def part(seat: int) -> str:
-        return f"if({allows_edit}, (place + {seat}) * {similarity.blocks}L div size(voters), NULL)"
-
-    voters = bundles.selectExpr("*", *(f"get(voters, place + {seat}) AS word_{seat}" for seat in seats)).selectExpr(
-        *key,
-        f"bundle div {_BUNDLES_PER_STRETCH} AS stretch",
-        *(f"bigint(least(nvl(octet_length(word_{seat}), 0), {_HEAVIEST_WORD})) AS weight_{seat}" for seat in seats),
-        *(f"xxhash64(word_{seat}) AS hash_{seat}" for seat in seats),
-        *(f"coalesce({part(seat)}, -1) AS part_{seat}" for seat in seats),
-    )
-
-    def ballot(seat: int, block: int) -> str:
-        return f"if(part_{seat} = {block}, 0, xxhash64(hash_{seat} ^ {block})) AS hash_{seat}_{block}"
 
-    votes = voters.selectExpr("*", *(ballot(seat, block) for seat in seats for block in blocks))
 
-    def counter(block: int, shift: int) -> Column:
-        cast = (f"(shiftright(hash_{seat}_{block}, {shift}) & {_COUNTER_ONES}L) * weight_{seat}" for seat in seats)
-        return F.expr(f"sum({' + '.join(cast)}) AS votes_{block}_{shift}")
+def _may_link(similarity: LineSimilarity) -> Column:
+    """Replacing a word flips at most two word bits and four pair bits; adding or dropping one flips one fewer."""
 
-    def weight(block: int) -> Column:
-        cast = (f"if(part_{seat} = {block}, 0, weight_{seat})" for seat in seats)
-        return F.expr(f"sum({' + '.join(cast)}) AS total_{block}")
+    def distance(names: list[str]) -> Column:
+        return F.expr(" + ".join(f"bit_count({name} ^ visitor.{name})" for name in names))
 
-    def tally(block: int) -> Column:
-        counters = (F.col(f"votes_{block}_{shift}").alias(f"votes_{shift}") for shift in shifts)
-        return F.struct(F.lit(block).alias("block"), F.col(f"total_{block}").alias("total"), *counters)
+    edits, added = similarity.allowed_edits("size", "visitor.size"), F.expr("abs(size - visitor.size)")
+    return (distance(_WORD_BITMAP) <= 2 * edits - added) & (distance(_PAIR_BITMAP) <= 4 * edits - added)
 
-    def majority(shift: int, offset: int) -> str:
-        in_favour = f"sum(shiftright(votes_{shift}, {offset}) & {_COUNTER_MAX})"
-        return f"shiftleft(bigint(2 * {in_favour} > sum(total)), {offset + shift})"
 
-    majorities = " | ".join(majority(shift, offset) for shift in shifts for offset in range(0, 64, 16))
-    # No counter can overflow, so the many additions need not be checked.
-    with setting(lines.sparkSession, "spark.sql.ansi.enabled", "false"):
-        return (
-            votes.groupBy(*key, "stretch")
-            .agg(*map(weight, blocks), *(counter(block, shift) for block in blocks for shift in shifts))
-            .select(*key, F.inline(F.array(*map(tally, blocks))))
-            .groupBy(*key, "block")
-            .agg(F.expr(majorities).alias("bits"))
-            .groupBy(*key)
-            .agg(F.array(*(F.expr(f"max(if(block = {block}, bits, NULL))") for block in blocks)).alias("blocks"))
-        )
+def _similar(texts: DataFrame, similarity: LineSimilarity, candidates: DataFrame) -> DataFrame:
+    # Spark takes an array for a few bytes, so without the hint it could broadcast far too many words.
+    texts = texts.hint("merge")
+    pairs = lookup_join(candidates, texts.toDF("pivot", "others"), ["pivot"]).join(texts, "node")
+    limit = similarity.allowed_edits("size(words)", "size(others)")
+    return evaluate_once(pairs, is_link=is_within_edits(F.col("words"), F.col("others"), limit)).where("is_link")
 
 
-def _spelled(words: Column) -> Column:
-    """One character per word, out of a million, so that `levenshtein` counts edits of whole words."""
-    code_points = F.transform(words, lambda word: F.lpad(F.hex(0x10000 + F.pmod(F.xxhash64(word), 1 << 20)), 8, "0"))
-    return F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
-
-
-def _similar(spellings: DataFrame, min_percent: int, candidates: DataFrame) -> DataFrame:
-    pairs = lookup_join(candidates, spellings.toDF("pivot", "other"), ["pivot"]).join(spellings, "node")
-    allowed = F.expr(f"int(greatest(length(spelling), length(other)) * {100 - min_percent}L div 100)")
-    close = F.call_function("levenshtein", F.col("spelling"), F.col("other"), allowed) >= 0
-    return pairs.where((F.col("spelling") == F.col("other")) | close)
+def _line_groups(shared: DataFrame, occurrences: DataFrame, similarity: LineSimilarity, keep: Step) -> DataFrame:
+    wanted, n_wanted = measuring(keep, shared.select("node").distinct(), "count(*)")
+    found = lookup_join(occurrences, wanted, ["node"], "left_semi", n_wanted, salt_by=["document", "line_no"])
+    distinct = found.select("node", "line").dropDuplicates(["node"])
+    hashes = F.transform(similarity.words("line"), lambda word: F.xxhash64(word))
+    texts = keep(distinct.select("node", hashes.alias("words")))
+    limits = {"rank": F.col("node"), "reach": F.expr(f"size * 100L div {similarity.min_percent}")}
+    entries = keep(shared.join(_bitmaps(texts), "node")).withColumns(limits)
+    return linked_groups(entries, partial(_similar, texts, similarity), _may_link(similarity))
 
 
-def _first_occurrences(occurrences: DataFrame) -> DataFrame:
-    first = F.min(F.struct("document.*", "line_no")).alias("first")
-    return occurrences.groupBy("node").agg(first, F.first("line").alias("line")).select("node", "first.*", "line")
-
-
-def _lines_of(entries: DataFrame, occurrences: DataFrame) -> DataFrame:
-    wanted = store(entries.select("node").distinct())
-    texts = lookup_join(occurrences, wanted, ["node"], "left_semi", wanted.count(), salt_by=["document", "line_no"])
-    return texts.select("node", "line").dropDuplicates(["node"])
-
-
-def _line_groups(signatures: DataFrame, occurrences: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    in_buckets = signatures.select(F.explode("rare").alias("bucket"), "node", "size")
-    shared = store(in_buckets.groupBy("bucket").count().where("count > 1"))
-    hot = HotKeys.by_weight(shared, ["bucket"], F.col("count"), rows_per_task(shared.sparkSession))
-    entries = store(hot.join(in_buckets, shared.select("bucket"), "left_semi"))
-    spelling = _spelled(similarity.words("line")).alias("spelling")
-    spellings = store(_lines_of(entries, occurrences).select("node", spelling))
-    crowds = shared.where(F.col("count") > _CROWD).select("bucket")
-    if n_crowds := crowds.count():
-        crowded = _lines_of(lookup_join(entries, crowds, ["bucket"], "left_semi", n_crowds), occurrences)
-        blocks = simhash_blocks(crowded, similarity).select("node", "size", F.posexplode("blocks"))
-        entries = entries.unionByName(store(blocks.select(F.xxhash64("pos", "col").alias("bucket"), "node", "size")))
-    limits = {"rank": F.col("node"), "reach": F.expr(f"size * 100L div {similarity.min_percent}")}
-    return linked_groups(entries.withColumns(limits), partial(_similar, spellings, similarity.min_percent))
+def _first_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Per `document` that has any, the numbers of its lines that are the `firsts` of their group."""
+    occurrences = _occurrences(documents)
+    with passing_steps(documents.sparkSession) as keep:
+        lines, n_lines = measuring(keep, _signed_lines(occurrences, similarity), "count(first)")
+        groups = _line_groups(keep(_shared_buckets(lines, n_lines, similarity)), occurrences, similarity, keep)
+        grouped = lines.where("first IS NOT NULL").join(groups, "node", "left")
+        leading = grouped.groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first")).select("first.*")
+        by_document = leading.groupBy(F.struct("doc_id", "content").alias("document"))
+        return store(by_document.agg(F.collect_list("line_no").alias("firsts")))
 
 
 def remove_repeated_lines(documents: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Every row with its `text` reduced to the lines that are the first of their group, in the whole corpus.
 
-    Adds `n_lines`, the lines that had a word, and `n_removed`. Lines end at a line feed; those without a letter or
-    digit, such as blank lines and rules, always stay. A null or empty text stays as it is, and lines of any length
-    are compared whole. First means the smallest doc_id, nulls first, then a hash of the text, then the line number.
-    Rows with the same id and text are one document and get the same result. No rows give no rows.
+    Adds `n_lines`, the lines that had a word, and `n_removed`, in place of any columns of those names; all others
+    stay. Lines end at a line feed; those without a letter or digit, such as blank lines and rules, always stay. A
+    null or empty text stays as it is, and lines of any length are compared whole. First means the smallest doc_id,
+    nulls first, then a hash of the text, then the line number. Rows with the same id and text are one document and
+    get the same result. No rows give no rows.
     """
-    occurrences = _occurrences(documents)
-    commonness = _commonness(occurrences, similarity)
-    signatures = store(_with_rare_pairs(_first_occurrences(occurrences), commonness, similarity))
-    groups, place = _line_groups(signatures, occurrences, similarity), ["doc_id", "content", "line_no"]
-    grouped = store(signatures.select("node", *place).join(broadcast_if_small(groups, groups.count()), "node", "left"))
-    leading = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min(F.struct(*place)).alias("first"))
-    kept = (
-        grouped.where("component IS NULL")
-        .select(*place)
-        .union(leading.select("first.*"))
-        .groupBy(F.struct("doc_id", "content").alias("document"))
-        .agg(F.collect_list("line_no").alias("firsts"))
-    )
-    rows = wrapped(documents, document=_document_key()).join(kept, "document", "left")
+    rows = wrapped(documents, document=_document_key()).join(_first_lines(documents, similarity), "document", "left")
     text, firsts = F.col("row.text").cast("string"), F.coalesce("firsts", F.array())
     rows = evaluate_once(rows, lines=F.split(F.coalesce(text, F.lit("")), "\n"))
     wordless = F.transform("lines", lambda line, line_no: F.when(~line.rlike(_LETTER_OR_DIGIT), line_no))

@@ -9,88 +9,87 @@ all pairs would give. Everything here is a DataFrame operation.
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.steps import store
+from gaugeflow.execution import measuring
+from gaugeflow.llm.steps import passing_steps
 from gaugeflow.relational.graphs import connected_components
 from gaugeflow.relational.rows import empty_table
-from gaugeflow.relational.skew import HotKeys, rows_per_task
+from gaugeflow.relational.skew import HotKeys
 from gaugeflow.schemas import LONG, record
 
-_ENTRY = ["bucket", "node", "rank", "size", "reach"]
+Step = Callable[[DataFrame], DataFrame]
+
 _PIVOT_GROWTH = 64
 _MEMBERS_PER_TILE = 256
 
 
-def linked_groups(entries: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(entries: DataFrame, confirm: Step, may_link: Column | None = None) -> DataFrame:
     """Each `node` that has a link, with the smallest node of its `component`.
 
-    `entries` puts nodes into buckets, once each: (bucket, node, rank, size, reach). Two nodes are candidates if
-    in some bucket neither's size exceeds the other's reach. `confirm` gets stored candidates as (pivot, node)
-    and returns those that are links. The highest rank of a bucket is its first pivot; it affects only the cost.
+    `entries` puts nodes into buckets, once each: (bucket, node, rank, size, reach) and any further columns. Two
+    nodes are candidates if in some bucket neither's size exceeds the other's reach, and `may_link` holds for the
+    columns of one and the struct `visitor` of the other. `confirm` gets stored candidates as (pivot, node) and
+    returns those that are links. The highest rank of a bucket is its first pivot; it affects only the cost.
     """
-    groups = empty_table(entries.sparkSession, record(node=LONG, component=LONG))
-    members = entries.select(*_ENTRY, F.col("node").alias("component"))
-    for pass_no in count():
-        members = _with_pivots(members, pass_no)
-        candidates = store(_pivot_pairs(members))
-        if not candidates.isEmpty():
-            links = store(confirm(candidates).select("pivot", "node"))
-            if not links.isEmpty():
-                groups = store(connected_components(links.union(groups), jvm_only=True))
-        waiting = members.where("NOT is_settled").select(*_ENTRY)
-        if waiting.isEmpty():
-            return groups
-        members = store(waiting.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    spark = entries.sparkSession
+    groups = empty_table(spark, record(node=LONG, component=LONG))
+    members = entries.withColumn("component", F.col("node"))
+    with passing_steps(spark) as keep:
+        for pass_no in count():
+            with passing_steps(spark) as keep_for_pass:
+                drawn = _with_pivots(members, pass_no, keep_for_pass)
+                members, n_waiting = measuring(keep_for_pass, drawn, "count_if(NOT is_settled)")
+                candidates, n_candidates = measuring(keep_for_pass, _pivot_pairs(members, may_link), "count(*)")
+                if n_candidates:
+                    links, n_links = measuring(keep_for_pass, confirm(candidates).select("pivot", "node"), "count(*)")
+                    if n_links:
+                        groups = connected_components(links.union(groups), jvm_only=True)
+                if not n_waiting:
+                    return groups
+                waiting = members.where("NOT is_settled").select(*entries.columns).join(groups, "node", "left")
+                members = keep(waiting.withColumn("component", F.coalesce("component", "node")))
 
 
-def _with_pivots(members: DataFrame, pass_no: int) -> DataFrame:
+def _with_pivots(members: DataFrame, pass_no: int, keep: Step) -> DataFrame:
     """The members of buckets that span several groups; those that need no further pass are `is_settled`."""
     n_pivots = float(_PIVOT_GROWTH**pass_no)
     # The same in all buckets of a node, so that buckets with the same members propose the same pairs.
     draw = F.shiftrightunsigned(F.xxhash64("node", F.lit(pass_no)), 12) / 2.0**52
-    buckets = store(
-        members.groupBy("bucket")
-        .agg(
-            F.count("*").alias("n_members"),
-            F.min("size").alias("smallest"),
-            F.max_by("component", draw if pass_no else "rank").alias("leading"),
-            (F.min("component") < F.max("component")).alias("is_mixed"),
-        )
-        .where("is_mixed")
+    summaries = members.groupBy("bucket").agg(
+        F.count("*").alias("n_members"),
+        F.min("size").alias("smallest"),
+        F.max_by("component", draw if pass_no else "rank").alias("leading"),
+        (F.min("component") < F.max("component")).alias("is_mixed"),
     )
+    buckets, largest = measuring(keep, summaries.where("is_mixed"), "coalesce(max(n_members), 0)")
     is_leading, n_members = F.col("component") == F.col("leading"), F.col("n_members")
     # The group of a random member is likely the largest, and pairs within it need no pivot.
     is_pivot = ~is_leading & (draw * n_members < n_pivots) if pass_no else is_leading
-    has_crowds = not buckets.where(n_members > rows_per_task(members.sparkSession)).isEmpty()
-    crowded = HotKeys.of(members, ["bucket"]) if has_crowds else HotKeys(["bucket"])
-    return store(
-        crowded.join(members, buckets)
+    is_settled = is_pivot | (n_members <= max(n_pivots, 2))
+    return (
+        HotKeys.of(members, ["bucket"], largest)
+        .join(members, buckets, by=["node"])
         .where("reach >= smallest")
-        .select(
-            *_ENTRY,
-            "component",
-            "n_members",
-            is_pivot.alias("is_pivot"),
-            (is_pivot | (n_members <= max(n_pivots, 2))).alias("is_settled"),
-        )
+        .select(*members.columns, "n_members", is_pivot.alias("is_pivot"), is_settled.alias("is_settled"))
     )
 
 
-def _pivot_pairs(members: DataFrame) -> DataFrame:
+def _pivot_pairs(members: DataFrame, may_link: Column | None) -> DataFrame:
     """A bucket's members are dealt into tiles and its pivots visit each, so a large bucket is shared by many tasks."""
     n_tiles = F.ceil(F.col("n_members") / _MEMBERS_PER_TILE)
     tiled = members.withColumn("tile", F.pmod(F.xxhash64("node"), n_tiles))
     pivots = members.where("is_pivot").select(
         "bucket",
         F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("tile"),
-        F.struct("node", "component", "size", "reach").alias("visitor"),
+        F.struct(*members.drop("bucket", "rank", "n_members", "is_pivot", "is_settled").columns).alias("visitor"),
     )
     return (
         tiled.join(pivots.hint("merge"), ["bucket", "tile"])
         .where("component != visitor.component AND size <= visitor.reach AND visitor.size <= reach")
         .where("NOT is_pivot OR visitor.node < node")
+        .where(F.lit(True) if may_link is None else may_link)
         .select(F.col("visitor.node").alias("pivot"), "node")
         .distinct()
     )

@@ -1,12 +1,12 @@
 """Stored intermediate tables, document keys and running totals, all as plain DataFrame operations."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugeflow.execution import materialize_joined
+from gaugeflow.execution import materialize_joined, temporary_tables
 
 
 @contextmanager
@@ -30,6 +30,13 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize_joined(rows)
 
 
+@contextmanager
+def passing_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `store` for tables that are read only inside the block, and are freed when it ends."""
+    with releasing_shuffles(spark), temporary_tables(spark) as keep:
+        yield keep
+
+
 def whole_text() -> Column:
     """The `text` column with null as empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

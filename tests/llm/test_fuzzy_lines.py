@@ -3,14 +3,29 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+import regex
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from gaugeflow.llm.fuzzy_lines import LineSimilarity, remove_repeated_lines, simhash_blocks
+from gaugeflow.llm import fuzzy_lines
+from gaugeflow.llm.fuzzy_lines import LineSimilarity, remove_repeated_lines
+from gaugeflow.llm.queries import fuzzy_line_dedup, read_input
+from gaugeflow.llm.simhash import SimHash
+from gaugeflow.llm.word_edits import is_within_edits
 from gaugeflow.relational.rows import small_table
-from gaugeflow.schemas import LONG, TEXT, record
+from gaugeflow.schemas import INT, LONG, TEXT, record
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, prose, smallest_reachable, words
 
-LINES = record(node=LONG, line=TEXT)
+EXHAUSTIVE = LineSimilarity(signature=None)
+
+
+def edited(line: list[str], n_edits: int, draw: random.Random) -> list[str]:
+    """The line with so many words replaced, dropped or added."""
+    variant = list(line)
+    for place in sorted(draw.sample(range(len(line)), n_edits), reverse=True):
+        lost, added = draw.choice([(1, 1), (1, 0), (0, 1)])
+        variant[place : place + lost] = words(draw.random(), added)
+    return variant
 
 
 def edit_distance(one: list[str], other: list[str]) -> int:
@@ -22,26 +37,81 @@ def edit_distance(one: list[str], other: list[str]) -> int:
     return row[-1]
 
 
-def test_a_block_is_the_weighted_majority_of_the_words_outside_its_part(spark):
-    line = f"{prose('votes', 300)} a a a extraordinarily"
-    distinct = list(dict.fromkeys(line.split()))
-    first_half = small_table(spark, [[word] for word in distinct[: (len(distinct) + 1) // 2]], record(word=TEXT))
-    hashes = first_half.select("word", F.xxhash64(F.xxhash64("word").bitwiseXOR(1))).collect()
-    bits = [16 * counter + shift for counter in range(4) for shift in range(2)]
-    votes = {bit: sum(min(len(word), 8) * (1 if hashed >> bit & 1 else -1) for word, hashed in hashes) for bit in bits}
-    signature = simhash_blocks(small_table(spark, [(0, line)], LINES), LineSimilarity(blocks=2, block_bits=8)).first()
-    assert signature["size"] == 304
-    assert signature.blocks[1] == sum(1 << bit for bit in bits if votes[bit] > 0)
+def test_each_sign_is_the_majority_of_the_features_that_vote_in_its_block(spark):
+    draw, signature = random.Random(0), SimHash(blocks=6, voters=4)
+    rows = [(size, [draw.getrandbits(64) - 2**63 for _ in range(size)]) for size in (1, 2, 5, 9, 40, 300, 5000)]
+    table = small_table(spark, rows, record(size=INT, features=ArrayType(LONG)))
+    tickets = dict(table.select(F.explode("features")).select("col", F.xxhash64("col")).collect())
+
+    def signs(features: list[int], multiplier: int) -> list[int] | None:
+        voters = [f for f in features if (tickets[f] % 2**64 >> 33) * multiplier % 2**31 < 2**33 // len(features)]
+        bits = [*range(4, 60, 4), *range(1, 60, 4)]
+        margins = [sum(1 if voter >> bit & 1 else -1 for voter in voters) for bit in bits]
+        return [(margin > 0) + (margin >= 0) for margin in margins] if len(voters) >= min(2, len(features)) else None
+
+    def unpacked(packed: int | None) -> list[int] | None:
+        return packed and [(packed >> shift & 3).bit_count() for shift in (*range(6, 60, 4), *range(0, 60, 4))]
+
+    signed = {(row.size, row.block): unpacked(row.signs) for row in signature.sign(table, "features").collect()}
+    blocks = list(enumerate(signature.multipliers))
+    assert signed == {(size, block): signs(features, factor) for size, features in rows for block, factor in blocks}
+
+
+def test_the_edit_limit_is_exact_for_short_and_long_lines(spark):
+    draw, rows = random.Random(1), []
+    for size in [*range(1, 40), 255, 256, 400, 700]:
+        line = words(size, size, draw.choice(["a", "abcdef"]))
+        for variant in (edited(line, size // 5, draw), line[size // 3 :] + line[: size // 3]):
+            distance = edit_distance(line, variant)
+            rows += [(line, variant, limit, distance) for limit in (distance - 1, distance) if limit >= 0]
+    pairs = small_table(spark, rows, record(one=ArrayType(TEXT), other=ArrayType(TEXT), limit=INT, distance=INT))
+    assert pairs.where(is_within_edits(pairs.one, pairs.other, pairs["limit"]) != F.expr("distance <= limit")).isEmpty()
+
+
+def test_the_signature_finds_nine_in_ten_pairs_at_the_limit_and_nearly_all_closer_ones(spark):
+    draw, lines = random.Random(3), []
+    for percent in (20, 10):
+        for number in range(600):
+            original = words((percent, number), draw.choice([10, 20, 40, 80, 300]))
+            lines += [original, edited(original, len(original) * percent // 100, draw)]
+    removed = remove_repeated_lines(documents(spark, enumerate(map(" ".join, lines)))).where("n_removed = 1")
+    found = bag(removed.selectExpr("doc_id div 1200", "doc_id % 2"), "*")
+    assert found.keys() == {(0, 1), (1, 1)}
+    assert found[0, 1] >= 0.9 * 600 and found[1, 1] >= 0.99 * 600
+
+
+def test_the_query_removes_exact_repeats_and_nearly_all_that_the_exhaustive_search_removes(spark, data_dir):
+    given, seen, exact = read_input(spark, data_dir, "documents").select("doc_id", "text"), set(), Counter()
+    for doc_id, text in sorted(given.collect()):
+        for line in filter(None, (tuple(regex.findall(r"\w+", line.lower())) for line in text.split("\n"))):
+            exact[doc_id] += line in seen
+            seen.add(line)
+    found, every = (
+        Counter(dict(cleaned.select("doc_id", "n_removed").collect()))
+        for cleaned in (fuzzy_line_dedup(spark, data_dir), remove_repeated_lines(given, EXHAUSTIVE))
+    )
+    assert exact <= found <= every
+    assert (found - exact).total() >= 0.95 * (every - exact).total() > 100
+
 
+def test_lines_of_few_different_words_are_rarely_compared(spark, monkeypatch):
+    def counted(texts, similarity, candidates):
+        compared.append(candidates.count())
+        return similar(texts, similarity, candidates)
 
-def test_a_line_of_thousands_of_words_has_one_majority_per_bit(spark):
-    distinct = list(dict.fromkeys(words("many voters", 5000)))
-    first_half = small_table(spark, [[word] for word in distinct[: (len(distinct) + 1) // 2]], record(word=TEXT))
-    hashes = first_half.select("word", F.xxhash64(F.xxhash64("word").bitwiseXOR(1))).collect()
-    bits = [16 * counter + shift for counter in range(4) for shift in range(8)]
-    votes = {bit: sum(min(len(word), 8) * (1 if hashed >> bit & 1 else -1) for word, hashed in hashes) for bit in bits}
-    signature = simhash_blocks(small_table(spark, [(0, " ".join(distinct))], LINES), LineSimilarity(blocks=2)).first()
-    assert signature.blocks[1] == sum(1 << bit for bit in bits if votes[bit] > 0)
+    draw, compared, similar = random.Random(4), [], fuzzy_lines._similar
+    monkeypatch.setattr(fuzzy_lines, "_similar", counted)
+    lines = [" ".join(draw.choices("0123456789", k=20)) for _ in range(2000)]
+    cleaned = remove_repeated_lines(documents(spark, enumerate([*lines, f"{lines[0]} 7"])))
+    assert bag(cleaned.where("n_removed = 1"), "doc_id") == Counter([(2000,)])
+    assert sum(compared) < 2000
+
+
+def test_a_huge_near_copy_and_one_in_an_unspaced_script_are_found(spark):
+    huge, chinese = words("huge", 100_000), "".join(map(chr, range(0x4E00, 0x4E3C)))
+    lines = [" ".join(huge), chinese, " ".join(edited(huge, 1000, random.Random(6))), chinese.replace("\u4e10", "水")]
+    cleaned = remove_repeated_lines(documents(spark, enumerate(lines)))
+    assert bag(cleaned.where("n_removed = 1"), "doc_id") == Counter([(2,), (3,)])
 
 
 def test_scattered_edits_are_found_in_lines_of_thousands_of_words(spark):
@@ -51,13 +121,13 @@ def test_scattered_edits_are_found_in_lines_of_thousands_of_words(spark):
     assert {row.doc_id for row in cleaned.where("n_removed = 1").collect()} == {3, 4, 5}
 
 
-def test_groups_are_those_of_comparing_all_lines_whatever_the_blocks(strained):
-    draw, similarity = random.Random(2), LineSimilarity(blocks=3, block_bits=4)
-    edited = (
+def test_groups_are_those_of_comparing_all_lines_when_buckets_are_crowded(strained):
+    draw, similarity = random.Random(2), EXHAUSTIVE
+    variants = (
         " ".join(word if draw.random() > 0.15 else draw.choice(["x", "y z"]) for word in words(number % 6, 10))
         for number in range(110)
     )
-    lines = list(dict.fromkeys(edited))
+    lines = list(dict.fromkeys(variants))
     split = [line.split() for line in lines]
     links = [
         (one, other)
@@ -70,8 +140,8 @@ def test_groups_are_those_of_comparing_all_lines_whatever_the_blocks(strained):
     assert 6 < len(firsts) < len(lines) - 20
 
 
-@pytest.mark.parametrize("similarity", [LineSimilarity(), LineSimilarity(min_percent=40)])
-def test_groups_are_those_of_comparing_all_pairs(spark, similarity):
+@pytest.mark.parametrize("similarity", [EXHAUSTIVE, LineSimilarity(40, signature=None)])
+def test_the_exhaustive_groups_are_those_of_comparing_all_pairs(spark, similarity):
     draw, percent, lines = random.Random(5), 100 - similarity.min_percent, []
     for number in range(90):
         original = words(number, 1 + number % 30, "ab" if number < 60 else "a")
@@ -110,21 +180,23 @@ def test_copies_and_variants_go_while_odd_rows_and_other_lines_stay(spark):
     assert [counts[doc_id] for doc_id in (1, 4, 9001, 9003)] == [(3, 1), (1, 1), (0, 0), (0, 0)]
 
 
-def test_long_lines_with_a_changed_word_are_mostly_found(spark):
+def test_long_lines_with_a_changed_word_are_found(spark):
     originals = [(number, prose(number, 200)) for number in range(100)]
     variants = [(100 + number, f"changed {line.partition(' ')[2]}") for number, line in originals]
     removed = bag(remove_repeated_lines(documents(spark, originals + variants)).where("n_removed = 1"), "doc_id")
     assert min(removed) >= (100,)
-    assert len(removed) >= 90
+    assert len(removed) == 100
 
 
-def test_a_replaced_word_is_found_at_every_place_of_lines_that_allow_an_edit(spark):
+@pytest.mark.parametrize("similarity, recall", [(EXHAUSTIVE, 1), (LineSimilarity(), 0.98)])
+def test_a_replaced_word_is_found_at_any_place_of_lines_that_allow_an_edit(spark, similarity, recall):
     originals = [words(f"line of {size}", size) for size in (*range(1, 20), 33, 50)]
     variants = [[*line[:place], "changed", *line[place + 1 :]] for line in originals for place in range(len(line))]
     lines = originals + variants
-    cleaned = remove_repeated_lines(documents(spark, enumerate(map(" ".join, lines))))
+    cleaned = remove_repeated_lines(documents(spark, enumerate(map(" ".join, lines))), similarity)
     removed = {row.doc_id for row in cleaned.where("n_removed = 1").collect()}
-    assert removed == {number for number in range(len(originals), len(lines)) if len(lines[number]) >= 5}
+    similar = {number for number in range(len(originals), len(lines)) if len(lines[number]) >= 5}
+    assert removed <= similar and len(removed) >= recall * len(similar)
 
 
 def test_no_documents_give_no_rows(no_documents):
