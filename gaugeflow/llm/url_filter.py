@@ -21,7 +21,7 @@ _VERDICTS = ("allow", "block")
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _UP_TO_PATH = r"(?s)\A.*?://[^/?#]*"
 
-# These mark the beginning and the end of an address. Within one they are percent-encoded, as URLs require.
+# These mark the beginning and the end of an address. Within one the models see them percent-encoded.
 _BEGIN, _END = "\x02", "\x03"
 
 # The probability of a character about which a model knows nothing.
@@ -55,8 +55,7 @@ def split_url(url: Column) -> dict[str, Column]:
 def _whole_address(url: Column) -> Column:
     """All of the URL, with A to Z in lower case in its scheme and host."""
     known = F.coalesce(url.cast("string"), F.lit(""))
-    text = F.concat(_lower_ascii(F.regexp_extract(known, _UP_TO_PATH, 0)), F.regexp_replace(known, _UP_TO_PATH, ""))
-    return F.replace(F.replace(text, F.lit(_BEGIN), F.lit("%02")), F.lit(_END), F.lit("%03"))
+    return F.concat(_lower_ascii(F.regexp_extract(known, _UP_TO_PATH, 0)), F.regexp_replace(known, _UP_TO_PATH, ""))
 
 
 def _with_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
@@ -98,7 +97,8 @@ def log_likelihood_ratios(texts: DataFrame, order: int) -> DataFrame:
 
     `trains` names the model that learns from a text, if any.
     """
-    padded = F.concat(F.lit(_BEGIN * order), "text", F.lit(_END))
+    escaped = F.replace(F.replace("text", F.lit(_BEGIN), F.lit("%02")), F.lit(_END), F.lit("%03"))
+    padded = F.concat(F.lit(_BEGIN * order), escaped, F.lit(_END))
     window = F.explode(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))."), 1))
     characters = texts.select("address_no", "trains", window.alias("window"))
     counted = (F.count_if(F.col("trains") == verdict).alias(verdict) for verdict in _VERDICTS)
@@ -143,9 +143,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel = UrlModel())
     Rules see only host and path, which are empty for a null url or one without `://`. The models learn from and
     score the whole URL, of any length, with its scheme, query and fragment. Repeated rows are all returned. Unless
     both models have something to learn from, `p_allow` is null and only rules block; unless both verdicts were held
-    out, the ratio is used uncalibrated.
+    out, the ratio is used uncalibrated. The results replace columns of the same names, and no rows give no rows.
     """
-    rows = wrapped(pages, text=_whole_address(F.col("url")))
+    # Any columns can be written as JSON, which is computed only where the pages of a frequent URL must be spread.
+    rows = wrapped(pages, text=_whole_address(F.col("url"))).withColumn("described", F.to_json("row"))
     distinct = rows.select("text").distinct().withColumns(split_url(F.col("text")))
     addresses = store(distinct.withColumn("address_no", F.monotonically_increasing_id()))
     # All addresses of one host and path are held out together, or the calibration would see what the models learnt.
@@ -156,7 +157,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel = UrlModel())
     judged = scored.withColumn("p_allow", _allow_probability(scored))
     by_model = F.when(F.col("p_allow") < model.min_probability, "block").otherwise("allow")
     return unwrapped(
-        lookup_join(rows, judged, ["text"], salt_by=["row.page_id", "row.url"]),
+        lookup_join(rows, judged, ["text"], salt_by=["described"]),
         **{name: F.col(name) for name in ("host", "path", "rule")},
         verdict=F.coalesce("verdict", by_model),
         **{name: F.col(name) for name in ("log_ratio", "p_allow")},

@@ -1,10 +1,11 @@
 import math
+import re
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.queries import URL_RULES
+from gaugeflow.llm.queries import URL_RULES, read_input, url_verdicts
 from gaugeflow.llm.url_filter import judge_urls, log_likelihood_ratios
 from gaugeflow.relational.rows import small_table
 from gaugeflow.schemas import LONG, TEXT, record
@@ -104,3 +105,25 @@ def test_a_list_that_only_blocks_lets_the_rest_pass(spark):
 
 def test_no_pages_and_no_rules_give_no_rows(spark):
     assert judge_urls(small_table(spark, [], PAGES), small_table(spark, [], RULES)).isEmpty()
+
+
+def test_control_characters_stay_in_host_and_path(spark):
+    judged = judge_urls(small_table(spark, [(1, "http://a\x02b.com/x\x03y")], PAGES), spark.sql(URL_RULES))
+    assert bag(judged, "host", "path", "rule") == Counter([("a\x02b.com", "/x\x03y", "com/")])
+
+
+def test_a_frequent_url_needs_no_other_column(strained):
+    pages = small_table(strained, [["http://a.net/fr/"]] * 40, record(url=TEXT))
+    assert bag(judge_urls(pages, strained.sql(URL_RULES)), "verdict") == Counter({("block",): 40})
+
+
+def test_the_query_finds_the_rules_that_plain_matching_finds(spark, small_data_dir):
+    rules = spark.sql(URL_RULES).collect()
+    urls = dict(read_input(spark, small_data_dir, "pages").select("page_id", "url").collect())
+    for row in url_verdicts(spark, small_data_dir).collect():
+        host, path = re.search("://([^/?#]*)([^?#]*)", urls.pop(row.page_id)).groups()
+        fitting = [rule for rule in rules if f".{host.lower()}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        best = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+        assert (row.host, row.path, row.rule) == (host.lower(), path, best and best.host + best.path)
+        assert best is None or row.verdict == best.verdict
+    assert not urls
