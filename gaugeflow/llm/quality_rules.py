@@ -6,7 +6,8 @@ and give the same quantiles however the rows were split. A document is kept if a
 around its group's median. Fences, unlike fixed percentiles, reject nothing from a group that has no outliers.
 
 The quartiles of a signal that is mostly zero show no spread, so a group's spread is also read from the tails of its
-sketch. Gross outliers are left out of these tails, or junk would widen the fences that should reject it.
+sketch. Gross outliers are left out of these tails, or junk would widen the fences that should reject it. And as a
+few stray symbols or repeats say nothing, a fence also leaves room for them in a text of the group's median size.
 """
 
 import math
@@ -41,7 +42,8 @@ _TAIL_SPREADS = 3.45
 class Signal:
     """The ratio of two measures.
 
-    Gross outliers are told by a spread of at least `min_spread`, which also serves where the rest shows no spread.
+    Gross outliers are told by a spread of at least `min_spread`. A text of median size may exceed what the spread
+    of its group explains by an amount of `allowance`.
     """
 
     name: str
@@ -49,14 +51,15 @@ class Signal:
     per: str
     min_spread: float
     may_be_too_low: bool = False
+    allowance: int = 0
 
 
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", 0.4, may_be_too_low=True),
-    Signal("symbols", "n_symbols", "word_chars", 0.005),
-    Signal("capitals", "n_capitals", "word_chars", 0.025),
-    Signal("repeated_lines", "n_dup_lines", "n_lines", 0.06),
-    Signal("repeated_words", "n_repeat_words", "n_words", 0.03),
+    Signal("word_length", "word_chars", "n_words", 0.4, may_be_too_low=True, allowance=40),
+    Signal("symbols", "n_symbols", "word_chars", 0.005, allowance=20),
+    Signal("capitals", "n_capitals", "word_chars", 0.025, allowance=40),
+    Signal("repeated_lines", "n_dup_lines", "n_lines", 0.06, allowance=2),
+    Signal("repeated_words", "n_repeat_words", "n_words", 0.03, allowance=20),
 )
 
 
@@ -126,13 +129,19 @@ def measure_documents(documents: DataFrame) -> DataFrame:
 
 
 def sketch_signals(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The sketches of all documents with words: per (lang, source, signal, bucket) the count `n`."""
+    """The sketches of all documents with words: per (lang, source, signal, bucket) the count `n`.
 
-    def bucketed(signal: Signal) -> Column:
-        bucket = F.round(F.ln(F.col(signal.amount) / F.col(signal.per)) / math.log(_BUCKET_RATIO)).cast("int")
-        return F.struct(F.lit(signal.name).alias("signal"), F.coalesce(bucket, F.lit(_ZERO_BUCKET)).alias("bucket"))
+    The sizes that the signals are divided by are sketched too, under their own names.
+    """
+
+    def bucketed(name: str, value: Column) -> Column:
+        bucket = F.round(F.ln(value) / math.log(_BUCKET_RATIO)).cast("int")
+        return F.struct(F.lit(name).alias("signal"), F.coalesce(bucket, F.lit(_ZERO_BUCKET)).alias("bucket"))
 
-    buckets = measured.where("n_words > 0").select("lang", "source", F.inline(F.array(*map(bucketed, rules.signals))))
+    values = {signal.per: F.col(signal.per) for signal in rules.signals}
+    values |= {signal.name: F.col(signal.amount) / F.col(signal.per) for signal in rules.signals}
+    each_bucket = F.inline(F.array(*map(bucketed, values, values.values())))
+    buckets = measured.where("n_words > 0").select("lang", "source", each_bucket)
     return buckets.groupBy(*buckets.columns).agg(F.count("*").alias("n"))
 
 
@@ -173,14 +182,14 @@ def adaptive_limits(sketches: DataFrame, rules: QualityRules = QualityRules()) -
     ranked = _with_usual_counts(ranked, rules)
 
     def fences(signal: Signal) -> Column:
-        def quantile(share: float, up_to: str = "up_to", total: str = "total") -> Column:
-            is_reached = (F.col("signal") == signal.name) & (F.col(up_to) >= share * F.col(total))
+        def quantile(share: float, counts: str = "", name: str = signal.name) -> Column:
+            is_reached = (F.col("signal") == name) & (F.col(f"{counts}up_to") >= share * F.col(f"{counts}total"))
             return F.pow(_BUCKET_RATIO, F.min(F.when(is_reached, F.col("bucket"))))
 
         def margin(quartile: float, tail: float) -> Column:
-            by_tail = F.abs(quantile(tail, "usual_up_to", "usual_total") - quantile(0.5)) / _TAIL_SPREADS
+            by_tail = F.abs(quantile(tail, "usual_") - quantile(0.5)) / _TAIL_SPREADS
             spread = F.greatest(F.abs(quantile(quartile) - quantile(0.5)), by_tail)
-            return rules.fence_spreads * F.when(spread > 0, spread).otherwise(signal.min_spread)
+            return rules.fence_spreads * spread + signal.allowance / quantile(0.5, name=signal.per)
 
         low = quantile(0.5) - margin(0.25, _TAIL) if signal.may_be_too_low else F.lit(0.0)
         return F.struct(low.alias("low"), (quantile(0.5) + margin(0.75, 1 - _TAIL)).alias("high")).alias(signal.name)

@@ -52,12 +52,24 @@ def test_sketches_merge_exactly_and_give_quartiles_within_one_percent(spark):
 
 
 def test_the_fence_of_a_mostly_zero_signal_follows_the_tail_of_its_source_but_not_its_junk(spark):
-    rules = QualityRules(signals=[Signal("repeats", "amount", "n_words", 0.03)])
+    rules = QualityRules(signals=[Signal("repeats", "amount", "n_words", 0.03, allowance=20)])
     tails = {"none": 0, "light": 20, "heavy": 150}
     rows = [(n, 1000, "en", source) for source, tail in tails.items() for n in [0] * 80 + [tail] * 10 + [900] * 10]
     measured = small_table(spark, rows, record(amount=LONG, n_words=LONG, lang=TEXT, source=TEXT))
     limits = adaptive_limits(sketch_signals(measured, rules), rules).select("source", "limits.repeats.high")
-    assert dict(limits.collect()) == pytest.approx({"none": 0.21, "light": 0.0406, "heavy": 0.304}, rel=0.02)
+    assert dict(limits.collect()) == pytest.approx({"none": 0.02, "light": 0.0606, "heavy": 0.324}, rel=0.02)
+
+
+def test_a_few_stray_symbols_hardly_move_the_fence_and_longer_texts_narrow_it(spark):
+    def source(name: str, n_words: int, n_with_symbol: int) -> list[tuple]:
+        return [(n, " ".join(words(n, n_words)) + "#" * (n < n_with_symbol), "en", name) for n in range(201)]
+
+    rows = small_table(spark, source("clean", 100, 1) + source("stray", 100, 4) + source("long", 400, 0), LABELLED)
+    limits = adaptive_limits(sketch_signals(measure_documents(rows))).select("source", "limits.symbols.high")
+    fences = dict(limits.collect())
+    assert fences["clean"] <= fences["stray"] < 1.2 * fences["clean"]
+    assert fences["long"] == pytest.approx(fences["clean"] / 4, rel=0.05)
+    assert judge_quality(rows).where("NOT kept").isEmpty()
 
 
 def test_a_text_is_held_to_the_limits_of_its_own_source(strained):
