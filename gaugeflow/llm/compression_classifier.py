@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from gaugeflow.llm.batches import PerWorker, limit_arrow_batches
 from gaugeflow.llm.calibration import Calibration, fit_calibration
 from gaugeflow.llm.steps import ids_and_texts, store, unwrapped, whole_text, wrapped
+from gaugeflow.relational.rows import small_table
 from gaugeflow.relational.skew import broadcast_if_small
+from gaugeflow.schemas import LONG, record
 
 Dictionaries = tuple[bytes, bytes]
 
@@ -34,16 +36,20 @@ _PRIOR_BYTES = 100
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds of a fit. It uses up to `max_examples` labelled documents, chosen by a hash of their id.
+    """The bounds of a fit: it takes labelled documents in the order of a hash of their id, each with its whole text.
 
-    Each gives the dictionaries one excerpt of `excerpt_chars` from anywhere in its text, and is scored whole for
-    the calibration.
+    Up to `max_examples` serve the calibration. The dictionaries are built on the driver, from as many of these as
+    fit into `max_bytes` per label.
     """
 
     max_examples: int = 8000
-    excerpt_chars: int = 2048
+    max_bytes: int = 8 << 20
     dictionary_bytes: int = 256 << 10
 
+    def __post_init__(self) -> None:
+        if self.dictionary_bytes < 16 * _BLOCK_BYTES:
+            raise ValueError(f"{self} needs dictionaries of at least {16 * _BLOCK_BYTES} bytes")
+
 
 @dataclass(frozen=True)
 class CompressionClassifier:
@@ -56,7 +62,8 @@ class CompressionClassifier:
     def score(self, documents: DataFrame) -> DataFrame:
         """Every row with `score`, the probability of label 1. It depends on the whole `text` and nothing else.
 
-        A null or empty text gets the score of an average one. Repeated rows are all scored.
+        A null or empty text gets the score of an average one. Repeated rows are all scored, a column named `score` is
+        replaced, and no rows give no rows.
         """
         sizes = _compressed_sizes(documents.sparkSession, [self.dictionaries], F.lit(0), whole_text())
         saving = _normalised_saving(self.saving)
@@ -69,13 +76,13 @@ def _blocks(text: bytes) -> list[bytes]:
     return [text[start:stop] for start, stop in pairwise(len(text) * part // count for part in range(count + 1))]
 
 
-def _train_dictionary(excerpts: list[bytes], size: int) -> bytes:
-    samples = [block for excerpt in excerpts for block in _blocks(excerpt)]
-    try:
-        return zstandard.train_dictionary(size, samples, k=_SEGMENT_BYTES, d=_MATCH_BYTES, level=_LEVEL).as_bytes()
-    except zstandard.ZstdError:
-        # The trainer refuses a handful of samples. They can serve as a dictionary as they are.
-        return b"".join(samples)[:size]
+def _train_dictionary(texts: list[bytes], size: int) -> bytes:
+    """Texts that fit the dictionary leave nothing to choose, and serve as they are."""
+    if sum(map(len, texts)) <= size:
+        return b"".join(texts)
+    samples = [block for text in texts for block in _blocks(text)]
+    trained = zstandard.train_dictionary(size, samples, k=_SEGMENT_BYTES, d=_MATCH_BYTES, split_point=1, level=_LEVEL)
+    return trained.as_bytes()
 
 
 def _compressors(models: Sequence[Dictionaries]) -> list[list[zstandard.ZstdCompressor]]:
@@ -122,6 +129,18 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     return store(examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS))))
 
 
+def _within_bytes(examples: DataFrame, max_bytes: int) -> DataFrame:
+    """Per label, the examples that still fit when they are taken in hash order. Only their sizes are collected."""
+    room, fitting = dict.fromkeys((0, 1), max_bytes), []
+    sizes = examples.select(F.xxhash64("doc_id"), "doc_id", "label", F.octet_length("text"))
+    for _, doc_id, label, n_bytes in sorted(sizes.collect()):
+        if n_bytes <= room[label]:
+            room[label] -= n_bytes
+            fitting.append([doc_id])
+    chosen = small_table(examples.sparkSession, fitting, record(doc_id=LONG))
+    return examples.join(broadcast_if_small(chosen, len(fitting)), "doc_id")
+
+
 def train_classifier(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> CompressionClassifier:
     """Fit a classifier to the documents that have one of the `labels` (doc_id, label), with 1 for good text.
 
@@ -131,13 +150,12 @@ def train_classifier(documents: DataFrame, labels: DataFrame, training: Training
     texts stands for the greatest. Without examples of both labels every text gets the score 0.5.
     """
     examples = _examples(documents, labels, training.max_examples)
-    n_starts = F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(1))
-    excerpt = F.substring("text", 1 + F.pmod(F.hash("text"), n_starts), training.excerpt_chars).cast("binary")
-    excerpts = sorted(examples.select(F.hash("text"), "fold", "label", excerpt).collect())
+    fitting = _within_bytes(examples, training.max_bytes)
+    texts = sorted(fitting.select(F.hash("text"), "fold", "label", F.col("text").cast("binary")).collect())
 
     def dictionaries(without_fold: int | None) -> Dictionaries:
         def of_label(wanted: int) -> list[bytes]:
-            return [bytes(text) for _, fold, label, text in excerpts if label == wanted and fold != without_fold]
+            return [bytes(text) for _, fold, label, text in texts if label == wanted and fold != without_fold]
 
         return tuple(_train_dictionary(of_label(label), training.dictionary_bytes) for label in (0, 1))
 

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.calibration import fit_calibration
@@ -62,3 +63,24 @@ def test_without_examples_every_text_is_undecided(spark, no_documents):
     classifier = train_classifier(no_documents, small_table(spark, [], LABELS))
     assert classifier.score(no_documents).isEmpty()
     assert bag(classifier.score(documents(spark, [(1, "any text")])), "score") == Counter([(0.5,)])
+
+
+def test_scores_are_those_of_plain_zstandard_and_the_dictionaries_see_the_ends_of_texts(spark):
+    filler = " ".join(words("filler", 1000))
+    examples = [(number, f"{filler} {' '.join(words(number % 2, 30))} {number}") for number in range(16)]
+    labels = small_table(spark, [(number, number % 2) for number in range(16)], LABELS)
+    model = train_classifier(documents(spark, examples), labels)
+    assert all(text.encode() in model.dictionaries[number % 2] for number, text in examples)
+
+    def size(content: bytes, dictionary: bytes) -> int:
+        compressor = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
+        count = max(math.ceil(len(content) / 1024), 1)
+        cuts = [len(content) * part // count for part in range(count + 1)]
+        return sum(len(compressor.compress(content[start:stop])) for start, stop in zip(cuts, cuts[1:]))
+
+    for row in model.score(documents(spark, examples + ODD_DOCUMENTS)).collect():
+        content = (row.text or "").encode()
+        bad, good = (size(content, dictionary) for dictionary in model.dictionaries)
+        saving = (bad - good + 100 * model.saving) / (len(content) + 100)
+        logit = model.calibration.slope * saving + model.calibration.intercept
+        assert row.score == pytest.approx(1 / (1 + math.exp(-logit)), abs=1e-9)
