@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
-from gaugeflow.execution import evaluate_once
+from gaugeflow.execution import evaluate_once, measuring
 from gaugeflow.llm.batches import PerWorker, flat_values, limit_arrow_batches, portions, row_of_each, run_bounds
 from gaugeflow.llm.steps import store, unwrapped, whole_text, with_running_total, wrapped
 from gaugeflow.llm.suffix_automaton import SuffixAutomaton
 from gaugeflow.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
+from gaugeflow.relational.rows import union_all
 from gaugeflow.schemas import LONG, TEXT, record
 
 Span = tuple[int, int]
@@ -133,7 +134,8 @@ def decontaminate(
 
     Texts of any length are searched whole. A null or empty text has no words and stays as it is, and repeated rows
     get the same result. An item without words matches nothing, items with one id count as one, and a null id is
-    reported as the empty string. An empty benchmark leaves all rows clean.
+    reported as the empty string. An empty benchmark leaves all rows clean. The results replace columns of the same
+    names, and no rows give no rows.
     """
     limit_arrow_batches(documents.sparkSession)
     text = F.col("row.text").cast("string")
@@ -149,3 +151,35 @@ def decontaminate(
         contaminated=(n_hit > 0) & (100 * n_hit >= limits.document_percent * F.col("found.n_words")),
         clean_text=F.coalesce("found.rest", text),
     )
+
+
+def remove_benchmark_text(
+    documents: DataFrame, benchmark: DataFrame, limits: ContaminationLimits = ContaminationLimits()
+) -> DataFrame:
+    """The rows that are not contaminated, with a `clean_text` that holds no window and the `n_hit` words it lacks.
+
+    A cut joins its two sides, which can form a window of their own. Texts that were cut are therefore searched
+    again until nothing is found, and all their hits count towards the limit. Odd rows fare as in `decontaminate`.
+    """
+
+    def search(rows: DataFrame) -> DataFrame:
+        return decontaminate(rows, benchmark, limits).selectExpr(
+            "row",
+            "clean_text AS text",
+            "greatest(n_words, all_words) AS all_words",
+            "all_hit + n_hit AS all_hit",
+            "n_hit > 0 AS was_cut",
+        )
+
+    def without_copy(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("text", F.when(F.col("all_hit") > 0, F.col("text")))
+
+    rows, settled = wrapped(documents, text=F.col("text"), all_words=F.lit(0), all_hit=F.lit(0)), []
+    while True:
+        clean_enough = search(rows).where(f"all_hit = 0 OR 100 * all_hit < {limits.document_percent} * all_words")
+        rows, n_cut = measuring(store, without_copy(clean_enough), "count_if(was_cut)")
+        settled.append(rows.where("NOT was_cut"))
+        if not n_cut:
+            clean_text = F.coalesce("text", F.col("row.text").cast("string"))
+            return unwrapped(union_all(*settled), n_hit=F.col("all_hit"), clean_text=clean_text)
+        rows = rows.where("was_cut")
