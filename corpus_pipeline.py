@@ -3,6 +3,9 @@
 Each stage takes all the documents that the stage before it kept, and is stored as Parquet in the shared folder
 before the next one reads it. `sf_dir` holds the tables `documents`, `labels` and `benchmark`.
 
+Every stage takes texts of any length whole, and gives no rows for no rows. All but the last return the columns that
+they were given, with their values, even those that are named like a result of the stage's operator.
+
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <sf_dir> <output folder>
 """
 
@@ -11,7 +14,7 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.decontamination import decontaminate
+from gaugeflow.llm.decontamination import remove_benchmark_text
 from gaugeflow.llm.fuzzy_lines import remove_repeated_lines
 from gaugeflow.llm.jaccard_join import drop_near_duplicates
 from gaugeflow.llm.queries import MIN_QUALITY_SCORE, packed_pieces, quality_classifier, read_documents, read_input
@@ -63,10 +66,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the contaminated documents, and cut the benchmark passages from those that have only a little.
 
-    Null and empty texts stay as they are, and repeated rows are treated alike.
+    No window is left, not even one that a cut has formed. Null and empty texts stay as they are, and
+    repeated rows are treated alike.
     """
-    searched = decontaminate(_shielded(docs), read_input(spark, sf_dir, "benchmark"))
-    return _restored(searched.where("NOT contaminated"), F.col("clean_text"), F.col("n_hit") > 0)
+    cleaned = remove_benchmark_text(_shielded(docs), read_input(spark, sf_dir, "benchmark"))
+    return _restored(cleaned, F.col("clean_text"), F.col("n_hit") > 0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
