@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
+from gaugeflow.llm.decontamination import decontaminate
 from gaugeflow.llm.queries import read_input
 from gaugeflow.llm.steps import store
 from gaugeflow.schemas import INT, LONG, TEXT, record
@@ -67,7 +68,20 @@ def test_empty_tables_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(tmp_path, [], [], [])).isEmpty()
 
 
-@pytest.mark.parametrize("stage", [corpus_pipeline.drop_low_quality, corpus_pipeline.drop_benchmark_text])
+def test_a_window_that_a_cut_forms_is_cut_too(spark, tmp_path):
+    outer, inner, text = words("outer", 13), good("inner", 13), good(1, 1000)
+    nested = " ".join([*outer[:6], inner, *outer[6:]])
+    texts = [(1, f"{text} {nested}"), (2, f"{good(2, 300)} {nested}")]
+    data_dir = write_inputs(tmp_path, texts, [], [(1, " ".join(outer)), (2, inner)])
+    kept = corpus_pipeline.drop_benchmark_text(spark, read_input(spark, data_dir, "documents"), data_dir)
+    assert [(row.doc_id, row.text) for row in kept.collect()] == [(1, f"{text} ")]
+
+
+def drop_contaminated(spark, docs, data_dir):
+    return decontaminate(docs, read_input(spark, data_dir, "benchmark")).where("NOT contaminated")
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_low_quality, drop_contaminated])
 def test_filtering_on_a_verdict_does_not_compute_it_twice(spark, tmp_path, stage):
     data_dir = write_inputs(tmp_path, [(1, good(1)), (2, "$$$")], [(1, 1), (2, 0)], [(1, good("item", 14))])
     kept = stage(spark, read_input(spark, data_dir, "documents"), data_dir)
