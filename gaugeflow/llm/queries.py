@@ -1,13 +1,14 @@
 """The operators with their production settings, as functions of (spark, data_dir).
 
-The folder holds `documents`, `labels`, `benchmark`, `pages` and `conversations`, each as `<name>.parquet`.
-Tokenizer files come from the folder that TOKENIZER_DIR names.
+The folder holds `documents`, `labels`, `benchmark`, `pages`, `conversations` and `embeddings`, each as
+`<name>.parquet`. Tokenizer files come from the folder that TOKENIZER_DIR names.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.execution import scratch_folder
+from gaugeflow.llm.byte_bpe import MergeRanks, encode_texts
 from gaugeflow.llm.chat_digests import digest_conversations
 from gaugeflow.llm.chat_format import format_conversations, text_parts
 from gaugeflow.llm.compression_classifier import CompressionClassifier, train_classifier
@@ -15,16 +16,20 @@ from gaugeflow.llm.curve_packing import pack_documents
 from gaugeflow.llm.decontamination import decontaminate
 from gaugeflow.llm.fuzzy_lines import remove_repeated_lines
 from gaugeflow.llm.jaccard_join import similarity_groups
+from gaugeflow.llm.lookup_kmeans import KMeans, cluster_vectors, sum_unless_unknown
+from gaugeflow.llm.merkle_manifest import LEAF_FIELDS, folded_root, leaf_digest, publish_manifest
 from gaugeflow.llm.quality_rules import judge_quality
 from gaugeflow.llm.secret_ledger import GENERIC_RULES, scan_versions
 from gaugeflow.llm.token_files import read_token_files, write_token_files
 from gaugeflow.llm.tokenization import Vocabulary
 from gaugeflow.llm.url_filter import judge_urls
+from gaugeflow.relational.skew import broadcast_if_small
 from gaugeflow.sources.tables import on_all_cores
 
 # The vocabulary files, and the ids that end a document in token files and in packed sequences.
 BYTE_VOCABULARY, FILE_END_ID = "byte_bpe_50k.json", 0
 WORD_VOCABULARY, SEQUENCE_END_ID = "word_bpe_49k.json", 2
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # Losing a good document is worse than keeping a doubtful one, so the limit lies below one half.
 MIN_QUALITY_SCORE = 0.3
@@ -144,3 +149,49 @@ def compression_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = quality_classifier(documents, read_input(spark, data_dir, "labels")).score(documents)
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def _digest_of_numbers(numbers: str) -> Column:
+    return F.sha2(F.array_join(F.col(numbers).cast("array<string>"), ","), 256)
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's count and digest of byte-level BPE ids, and the digest of the bytes that they decode to."""
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
+    return encode_texts(documents, MergeRanks.from_file(MULTILINGUAL_RANKS), round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        _digest_of_numbers("ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def verified_copies(documents: DataFrame) -> DataFrame:
+    """Publish the manifest of the documents, and check by its proof each row as it is with its `copied_text`."""
+    copy = leaf_digest(["copied_text" if field == "text" else field for field in LEAF_FIELDS])
+    manifest = publish_manifest(documents, scratch_folder(documents.sparkSession, "manifest"), note=copy)
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    folded = manifest.prove().select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        folded_root(F.col("note"), F.col("proof")).alias("folded_root"),
+    )
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster and squared distance, the inertia of that cluster and of all, and its centroid's digest."""
+    settings = KMeans()
+    found = cluster_vectors(read_input(spark, data_dir, "embeddings"), settings)
+    inertia = found.clusters.agg(sum_unless_unknown("inertia")).first()[0]
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(inertia).cast("long").alias("inertia"),
+        _digest_of_numbers("centroid").alias("centroid_sha256"),
+    )
+    joined = found.members.join(broadcast_if_small(clusters, settings.clusters), "cluster")
+    return joined.select(*found.members.columns, *clusters.columns[1:])
