@@ -18,6 +18,15 @@ from pyspark.sql import functions as F
 
 from gaugeflow.sources import filesystem
 
+# What `measuring` hands to a function that stores rows, to be applied to them as the very last step.
+Observer = Callable[[DataFrame], DataFrame]
+
+_MOST_FILES_PER_CORE = 4
+
+
+def unobserved(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a one-machine session may leave it unset."""
@@ -37,26 +46,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, observed: Observer = unobserved) -> DataFrame:
     """Compute `rows` once, into a reliable checkpoint, for the steps that share them."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return observed(rows).checkpoint()
 
 
-def materialize_joined(rows: DataFrame) -> DataFrame:
+def materialize_joined(rows: DataFrame, observed: Observer = unobserved) -> DataFrame:
     """`materialize` for the result of a join: as a Parquet table, from which Spark learns its true size.
 
     A checkpoint keeps the estimate of its plan, which for a join is the product of both sides. Further
     joins would be planned for that absurd size, and in a loop it squares on every pass.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, "steps/step"))
+    return _written(rows, scratch_folder(rows.sparkSession, "steps/step"), observed)
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """A `materialize_joined` for tables that should not be left behind. They can be read only inside the block."""
     with filesystem.new_subfolder(spark, scratch_folder(spark, "steps/temporary")) as folder:
-        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows, observed=unobserved: _written(rows, f"{folder}/{uuid.uuid4().hex}", observed)
 
 
 @contextmanager
@@ -66,17 +75,22 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         yield keep(rows)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _written(rows: DataFrame, path: str, observed: Observer) -> DataFrame:
+    """A session that does not merge small partitions would write a file for each, so there they are gathered."""
+    spark, cores = rows.sparkSession, rows.sparkSession.sparkContext.defaultParallelism
+    merging = (spark.conf.get(f"spark.sql.adaptive.{name}") for name in ("enabled", "coalescePartitions.enabled"))
+    if "false" in merging and int(spark.conf.get("spark.sql.shuffle.partitions")) > _MOST_FILES_PER_CORE * cores:
+        rows = rows.repartition(cores)
+    observed(rows).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def measuring(store: Callable[[DataFrame], DataFrame], rows: DataFrame, *aggregates: str) -> tuple:
+def measuring(store: Callable[..., DataFrame], rows: DataFrame, *aggregates: str) -> tuple:
     """`store(rows)`, followed by the values of SQL aggregates that are taken during the write and cost no job."""
-    observation = Observation()
-    measures = {f"measure_{number}": F.expr(aggregate) for number, aggregate in enumerate(aggregates)}
-    stored = store(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
-    return stored, *map(observation.get.get, measures)
+    observation, names = Observation(), [f"measure_{number}" for number in range(len(aggregates))]
+    measures = [F.expr(aggregate).alias(name) for aggregate, name in zip(aggregates, names)]
+    stored = store(rows, observed=lambda final: final.observe(observation, *measures))
+    return stored, *map(observation.get.get, names)
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
