@@ -6,7 +6,7 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugeflow.execution import materialize_joined, temporary_tables
+from gaugeflow.execution import Observer, materialize_joined, temporary_tables, unobserved
 
 
 @contextmanager
@@ -24,14 +24,14 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, observed: Observer = unobserved) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, where it outlives any executor."""
     with releasing_shuffles(rows.sparkSession):
-        return materialize_joined(rows)
+        return materialize_joined(rows, observed)
 
 
 @contextmanager
-def passing_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def passing_steps(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """A `store` for tables that are read only inside the block, and are freed when it ends."""
     with releasing_shuffles(spark), temporary_tables(spark) as keep:
         yield keep

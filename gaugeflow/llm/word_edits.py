@@ -67,7 +67,7 @@ def _piecewise_distance(one: Column, other: Column) -> Column:
 
 def is_within_edits(one: Column, other: Column, limit: Column) -> Column:
     """Whether `limit` edits suffice. The answer is exact; for long arrays bounds spare most of the quadratic work."""
-    is_long = F.size(one) > _LATIN_1_WORDS
+    is_long = F.size(one) > 2 * _PIECE_WORDS
     return (
         F.when(_distance_in_step(one, other) <= limit, True)
         .when(is_long & (F.size(F.array_except(one, other)) > limit), False)

@@ -122,7 +122,7 @@ def test_the_query_finds_the_rules_that_plain_matching_finds(spark, small_data_d
     urls = dict(read_input(spark, small_data_dir, "pages").select("page_id", "url").collect())
     for row in url_verdicts(spark, small_data_dir).collect():
         host, path = re.search("://([^/?#]*)([^?#]*)", urls.pop(row.page_id)).groups()
-        fitting = [rule for rule in rules if f".{host.lower()}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        fitting = [one for one in rules if f".{host.lower()}".endswith(f".{one.host}") and path.startswith(one.path)]
         best = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
         assert (row.host, row.path, row.rule) == (host.lower(), path, best and best.host + best.path)
         assert best is None or row.verdict == best.verdict
