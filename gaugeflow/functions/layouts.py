@@ -1,12 +1,24 @@
-"""What each kind of portal page shows. Every function gives null for a page without its layout."""
+"""What each kind of portal page shows. Every function gives null for a page without its layout.
 
+The texts are picked out of whole Arrow batches of pages by `Tags`, and are decoded and typed by Spark.
+"""
+
+from collections.abc import Callable
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
-from gaugeflow.functions import markup
-from gaugeflow.functions.arrays import bind, skip
+from gaugeflow.functions.arrays import bind
+from gaugeflow.functions.markup import decode_entities
 from gaugeflow.functions.numbers import clean_measure, parse_numeral
+from gaugeflow.functions.tags import Items, Spans, Tags
 from gaugeflow.functions.text import null_if_empty, strip_label
+from gaugeflow.schemas import INT, TEXT, record
 
 # Landmarks and positions, counted from 0, on the portal's pages.
 _CONTENT_ID = "content"
@@ -17,86 +29,134 @@ _LISTING_TABLE, _LISTING_HEADER_ROWS, _CODE_CELL, _NAME_CELL, _AVAILABILITY_CELL
 _DESCRIPTION_DIV, _RIVER_TEXT = 0, 2
 _GRID_HEADER_ROWS, _YEAR_CELL, _JANUARY_CELL, _SUMMARY_CELLS, _VALUE_INPUT = 2, 1, 2, 2, 5
 
+_TAG_OR_COMMENT = r'</?[a-z](?:[^>"]|"[^"]*")*>|<!--[^>]*>'
+
+# So much markup is scanned at a time, which keeps the working arrays within the processor's caches.
+_SCAN_BYTES = 1 << 20
+
+
+def _scanned(html: Column, pick: Callable[[Tags], pa.Array], result_type: DataType) -> Column:
+    @F.arrow_udf(result_type)
+    def scan_tags(pages: pa.Array) -> pa.Array:
+        portion = np.cumsum(pc.binary_length(pages).fill_null(0).to_numpy()) // _SCAN_BYTES
+        cuts = [0, *np.flatnonzero(np.diff(portion)) + 1, len(pages)]
+        return pa.concat_arrays([pick(Tags(pages[start:stop])) for start, stop in pairwise(cuts)])
+
+    return scan_tags(html)
+
+
+def _records(fields: dict[str, pa.Array], is_valid: np.ndarray | None = None) -> pa.Array:
+    return pa.StructArray.from_arrays(fields.values(), list(fields), mask=_mask(is_valid))
+
+
+def _lists(values: pa.Array, counts: np.ndarray, is_valid: np.ndarray | None = None) -> pa.Array:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), values, mask=_mask(is_valid))
 
-def _data_rows(table: Column, header_rows: int) -> Column:
-    """The cells of each row below the header."""
-    return F.transform(skip(markup.items(table, "tr"), header_rows), lambda row: markup.items(row, "td"))
 
+def _mask(is_valid: np.ndarray | None) -> pa.Array | None:
+    return None if is_valid is None else pa.array(~is_valid)
 
-def _unless_broken(rows: Column) -> Column:
-    """The rows of a table, or null if one of them could not be read."""
-    return bind(rows, lambda read: F.when(F.forall(read, lambda row: row.isNotNull()), read))
+
+def _at(values: pa.Array, counts: np.ndarray, index: int) -> pa.Array:
+    """From groups of these sizes the value at an index, which may count from the end; null in too small a group."""
+    within = np.where(index < 0, counts + index, index)
+    return values.take(pa.array(np.cumsum(counts) - counts + within, mask=(within < 0) | (within >= counts)))
+
+
+def _column(cells: Items, index: int, read: Callable[[Spans], pa.Array]) -> pa.Array:
+    return _at(read(cells.spans.take(cells.index == index)), (cells.counts > index).astype(int), 0)
+
+
+def _unless_broken(table: Spans, rows: Items, values: pa.Array, is_broken: np.ndarray) -> pa.Array:
+    """The rows of each table, or null if one of them could not be read."""
+    is_readable = table.found & (np.bincount(rows.parent[is_broken], minlength=len(rows.counts)) == 0)
+    return _lists(values.filter(is_readable[rows.parent]), rows.counts * is_readable, is_readable)
+
+
+def _options(tags: Tags) -> pa.Array:
+    select = tags.select_by_name(_BASIN_SELECT)
+    options = tags.items(select, "option")
+    fields = {"basin_code": tags.attribute(options.spans, "value"), "basin_name": tags.inner_markup(options.spans)}
+    return _lists(_records(fields), options.counts, select.found)
 
 
 def search_options(html: Column) -> Column:
     """The basins that a search page offers: an array of (basin_code, basin_name)."""
+    options = _scanned(html, _options, ArrayType(record(basin_code=TEXT, basin_name=TEXT)))
+    return F.filter(options, lambda option: option["basin_code"] != "")
 
-    def basin(option: Column) -> Column:
-        code, name = markup.item_attribute(option, "value"), markup.item_markup(option)
-        return F.struct(code.alias("basin_code"), name.alias("basin_name"))
 
-    options = markup.items(markup.select_by_name(html, _BASIN_SELECT), "option")
-    return F.filter(F.transform(options, basin), lambda option: option["basin_code"] != "")
+def _stations(tags: Tags) -> pa.Array:
+    table = tags.element(tags.element(tags.div_by_id(_CONTENT_ID), "form"), "table", _LISTING_TABLE)
+    rows = tags.items(table, "tr", _LISTING_HEADER_ROWS)
+    cells = tags.items(rows.spans, "td")
+    fields = {
+        "station_id": _column(cells, _CODE_CELL, lambda cell: tags.attribute(cell, "id")),
+        "name": _column(cells, _NAME_CELL, tags.inner_markup),
+        "dispo": _column(cells, _AVAILABILITY_CELL, tags.inner_markup),
+    }
+    has_no_code = pc.binary_length(fields["station_id"]).fill_null(0).to_numpy() == 0
+    return _unless_broken(table, rows, _records(fields), has_no_code | (cells.counts <= _AVAILABILITY_CELL))
 
 
 def listing_rows(html: Column) -> Column:
     """The stations on a listing page, in page order: an array of (station_id, name, dispo)."""
+    return _scanned(html, _stations, ArrayType(record(station_id=TEXT, name=TEXT, dispo=TEXT)))
 
-    def station(cells: Column) -> Column:
-        code = markup.item_attribute(F.get(cells, _CODE_CELL), "id")
-        fields = F.struct(
-            code.alias("station_id"),
-            markup.item_markup(F.get(cells, _NAME_CELL)).alias("name"),
-            markup.item_markup(F.get(cells, _AVAILABILITY_CELL)).alias("dispo"),
-        )
-        return F.when((F.size(cells) > _AVAILABILITY_CELL) & (code != ""), fields)
 
-    form = markup.inside_of(markup.div_by_id(html, _CONTENT_ID), "form")
-    table = markup.inside_of(form, "table", _LISTING_TABLE)
-    return _unless_broken(F.transform(_data_rows(table, _LISTING_HEADER_ROWS), station))
+def _sheet_texts(tags: Tags) -> pa.Array:
+    cells = tags.items(tags.after(_POSITION_HEADING), "td")
+    position = pc.replace_substring_regex(tags.inner_markup(cells.spans), _TAG_OR_COMMENT, "")
+    is_filled = pc.binary_length(position).to_numpy() > 0
+    description, page = tags.paragraph_texts(tags.div_by_id(_CONTENT_ID, _RESULT_DIV, _DESCRIPTION_DIV))
+    n_cells, n_texts = (np.bincount(pages, minlength=len(cells.counts)) for pages in (cells.parent[is_filled], page))
+    fields = {
+        "x": _at(position.filter(is_filled), n_cells, 0),
+        "y": _at(position.filter(is_filled), n_cells, 1),
+        "river": _at(description, n_texts, _RIVER_TEXT),
+        "altitude": _at(description, n_texts, -2),
+        "area": _at(description, n_texts, -1),
+    }
+    return _records(fields, (n_cells >= 2) & (n_texts > _RIVER_TEXT))
 
 
 def sheet_fields(html: Column) -> Column:
     """What a station sheet tells: a struct of (x, y, river, altitude, area)."""
-
-    def fields(page: Column) -> Column:
-        position, description = page["position"], page["description"]
-        values = F.struct(
-            parse_numeral(position[0]).alias("x"),
-            parse_numeral(position[1]).alias("y"),
-            null_if_empty(strip_label(description[_RIVER_TEXT])).alias("river"),
-            clean_measure(F.element_at(description, -2)).alias("altitude"),
-            clean_measure(F.element_at(description, -1)).alias("area"),
-        )
-        return F.when((F.size(position) >= 2) & (F.size(description) > _RIVER_TEXT), values)
-
-    cells = markup.items(markup.after(html, _POSITION_HEADING), "td")
-    cell_texts = F.transform(cells, lambda cell: markup.strip_tags(markup.item_markup(cell)))
-    texts = markup.paragraph_texts(markup.div_by_id(html, _CONTENT_ID, _RESULT_DIV, _DESCRIPTION_DIV))
-    decoded = F.struct(
-        F.transform(F.array_remove(cell_texts, ""), markup.decode_entities).alias("position"),
-        F.transform(texts, markup.decode_entities).alias("description"),
-    )
-    return bind(decoded, fields)
+    parsers = {
+        "x": parse_numeral,
+        "y": parse_numeral,
+        "river": lambda text: null_if_empty(strip_label(text)),
+        "altitude": clean_measure,
+        "area": clean_measure,
+    }
+
+    def typed(texts: Column) -> Column:
+        fields = (bind(decode_entities(texts[name]), parse).alias(name) for name, parse in parsers.items())
+        return F.when(texts.isNotNull(), F.struct(*fields))
+
+    return bind(_scanned(html, _sheet_texts, record(**dict.fromkeys(parsers, TEXT))), typed)
+
+
+def _grid_texts(tags: Tags) -> pa.Array:
+    table = tags.element(tags.div_by_id(_CONTENT_ID, _RESULT_DIV), "table")
+    rows = tags.items(table, "tr", _GRID_HEADER_ROWS)
+    cells = tags.items(rows.spans, "td")
+    labels = pc.extract_regex(_column(cells, _YEAR_CELL, tags.inner_markup), r"\A\s*(?P<year>[1-9][0-9]{3})\s*\z")
+    years = pc.struct_field(labels, 0).cast(pa.int32())
+    before_summary = cells.index < cells.counts[cells.parent] - _SUMMARY_CELLS
+    is_month = (cells.index >= _JANUARY_CELL) & (cells.index % 2 == 0) & before_summary
+    inputs, row = tags.element(cells.spans.take(is_month), "input", _VALUE_INPUT), cells.parent[is_month]
+    n_months, n_inputs = (np.bincount(of_rows, minlength=len(years)) for of_rows in (row, row[inputs.found]))
+    is_broken = (years.fill_null(0).to_numpy() == 0) | (n_months > 12) | (n_inputs < n_months)
+    fields = {"obs_year": years, "values": _lists(tags.attribute(inputs, "value"), n_months)}
+    return _unless_broken(table, rows, _records(fields), is_broken)
 
 
 def grid_rows(html: Column) -> Column:
     """The years on a discharge grid, in page order: an array of (obs_year, discharges from January)."""
 
-    def year(cells: Column) -> Column:
-        def is_month(_: Column, index: Column) -> Column:
-            before_summary = index < F.size(cells) - _SUMMARY_CELLS
-            return (index >= _JANUARY_CELL) & (index % 2 == 0) & before_summary
-
-        label = markup.item_markup(F.get(cells, _YEAR_CELL))
-        obs_year = F.regexp_extract(label, r"\A\s*([1-9][0-9]{3})\s*\z", 1).try_cast("int")
-        inputs = F.transform(F.filter(cells, is_month), lambda cell: markup.nth_input(cell, _VALUE_INPUT))
-        values = F.transform(_unless_broken(inputs), lambda field: markup.item_attribute(field, "value"))
-        row = F.struct(obs_year.alias("obs_year"), F.transform(values, parse_numeral).alias("discharges"))
-        return bind(row, checked)
-
-    def checked(row: Column) -> Column:
-        return F.when(row["obs_year"].isNotNull() & (F.array_size(row["discharges"]) <= 12), row)
+    def typed(row: Column) -> Column:
+        discharges = F.transform(row["values"], parse_numeral)
+        return F.struct(row["obs_year"].alias("obs_year"), discharges.alias("discharges"))
 
-    table = markup.first_table(markup.div_by_id(html, _CONTENT_ID, _RESULT_DIV))
-    return _unless_broken(F.transform(_data_rows(table, _GRID_HEADER_ROWS), year))
+    return F.transform(_scanned(html, _grid_texts, ArrayType(record(obs_year=INT, values=ArrayType(TEXT)))), typed)

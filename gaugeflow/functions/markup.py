@@ -1,42 +1,8 @@
-"""Picking elements out of portal pages.
-
-The portal writes lower-case tags with double-quoted attributes, leaves `br` and `input` unclosed and
-never nests tables. That is not XML, so Spark's `xpath` cannot read it. These patterns never backtrack
-into a repetition, and nesting is followed by a running depth, so a page may be of any length and depth.
-"""
-
-from functools import reduce
+"""Comments and entities in the markup of portal pages."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.arrays import bind, skip
-
-_NAME_END = r"(?=[\s/>])"
-_REST_OF_TAG = r'(?:[^>"]++|"[^"]*+")*+>'
-
-# The elements of HTML that have no closing tag.
-_VOID_ELEMENTS = ("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr")
-
-
-def _start(tag: str) -> str:
-    return f"<{tag}{_NAME_END}"
-
-
-def _up_to(tags: str) -> str:
-    """Markup up to the next opening or closing of any of the `|`-separated tags."""
-    return rf"(?:[^<]++|<(?!/?(?:{tags}){_NAME_END}))*+"
-
-
-def _attribute(name: str, value: str) -> str:
-    """From the end of a tag's name, past other attributes, to the end of the named one."""
-    return rf'(?:\s++(?!{name}=)[^\s=>]++(?:="[^"]*+")?+)*+\s++{name}="{value}"'
-
-
-def _first(markup: Column, pattern: str) -> Column:
-    """Group 1 of the first match; null, not empty, if there is none."""
-    return F.get(F.regexp_extract_all(markup, F.lit(pattern), 1), 0)
-
 
 def mute_comments(markup: Column) -> Column:
     """Empty the comments that hold markup, so that none of it is taken for part of the page."""
@@ -44,119 +10,6 @@ def mute_comments(markup: Column) -> Column:
     return F.when(markup.contains("<!--"), muted).otherwise(markup)
 
 
-def _pieces_before(pieces: Column, child: int | None) -> Column:
-    """How many pieces lie before a `child` of the `div` that the first one opens, or else before its end.
-
-    Each piece runs from the name of an opening or closing `div` tag to the next such tag.
-    """
-
-    def advance(walk: Column, opens: Column) -> Column:
-        is_outermost = walk["depth"] == 0
-        has_arrived = walk["has_arrived"] | (is_outermost & (~opens | walk["children"].eqNullSafe(child)))
-        return F.struct(
-            (walk["passed"] + (~has_arrived).cast("int")).alias("passed"),
-            (walk["depth"] + F.when(opens, 1).otherwise(-1)).alias("depth"),
-            (walk["children"] + is_outermost.cast("int")).alias("children"),
-            has_arrived.alias("has_arrived"),
-        )
-
-    start = F.expr("struct(1 AS passed, 0 AS depth, 0 AS children, false AS has_arrived)")
-    return F.aggregate(F.transform(skip(pieces, 1), lambda piece: piece.startswith("div")), start, advance)["passed"]
-
-
-def _from_child(pieces: Column, child: int) -> Column:
-    rest = bind(pieces, lambda known: skip(known, _pieces_before(known, child)))
-    return bind(rest, lambda known: F.when(F.get(known, 0).startswith("div"), known))
-
-
-def div_by_id(markup: Column, div_id: str, *path: int) -> Column:
-    """The inside of the `div` with this id, or of the one that a `path` of child numbers leads to."""
-
-    def from_opening(pieces: Column) -> Column:
-        has_id = F.transform(pieces, lambda piece: piece.rlike(rf"\Adiv{_attribute('id', div_id)}"))
-        return skip(pieces, F.nullifzero(F.array_position(has_id, True)).cast("int") - 1)
-
-    def inside(pieces: Column) -> Column:
-        opening_text = F.regexp_replace(pieces[0], rf"\A{_REST_OF_TAG}", "")
-        others = F.slice(pieces, 2, _pieces_before(pieces, None) - 1)
-        return F.array_join(F.array_prepend(others, opening_text), "<")
-
-    pieces = bind(skip(F.split(markup, f"<(?=/?div{_NAME_END})"), 1), from_opening)
-    return bind(reduce(_from_child, path, pieces), inside)
-
-
-def first_table(markup: Column) -> Column:
-    """The first table in the markup, from its attributes up to its end."""
-    return F.substring_index(F.get(F.split(markup, _start("table"), 2), 1), "</table>", 1)
-
-
-def select_by_name(markup: Column, name: str) -> Column:
-    """The inside of the first `select` with this name."""
-    return _first(markup, f"<select{_attribute('name', name)}{_REST_OF_TAG}({_up_to('select')})")
-
-
-def inside_of(markup: Column, tag: str, index: int = 0) -> Column:
-    """The inside of the element at `index` among those with this tag, which must not nest."""
-    pattern = f"{_start(tag)}{_REST_OF_TAG}({_up_to(tag)})"
-    return F.get(F.regexp_extract_all(markup, F.lit(pattern), 1), index)
-
-
-def after(markup: Column, landmark: str) -> Column:
-    """What follows the first occurrence of a literal text."""
-    return _first(markup, rf"(?s)\Q{landmark}\E(.*+)")
-
-
-def items(markup: Column, tag: str) -> Column:
-    """The rows, cells or options in the markup, each from its attributes up to the next one."""
-    return skip(F.split(markup, _start(tag)), 1)
-
-
-def item_attribute(item: Column, name: str) -> Column:
-    """An attribute of one of `items`, null if it is absent."""
-    return _first(item, r"\A" + _attribute(name, '([^"]*+)'))
-
-
-def item_markup(item: Column) -> Column:
-    """The inner markup of a cell or option, as it stands."""
-    return F.regexp_extract(item, rf"\A{_REST_OF_TAG}({_up_to('td|th|tr|table|option')})", 1)
-
-
-def nth_input(item: Column, index: int) -> Column:
-    """The attributes of the `input` at `index` in a cell, null if the cell has too few."""
-    return _first(item, rf"\A(?:{_up_to('input')}<input){{{index + 1}}}+({_REST_OF_TAG})")
-
-
-def strip_tags(markup: Column) -> Column:
-    return F.regexp_replace(markup, f"</?[a-z]{_REST_OF_TAG}|<!--[^>]*+>", "")
-
-
-def paragraph_texts(markup: Column) -> Column:
-    """The text nodes that lie directly inside the top-level `p` elements of the markup."""
-
-    def classified(token: Column) -> Column:
-        name = F.regexp_extract(token, r"\A</?([a-z][\w:-]*+)", 1)
-        is_paired = (name != "") & ~name.isin(*_VOID_ELEMENTS) & ~token.endswith("/>")
-        step = F.when(~is_paired, 0).when(token.startswith("</"), -1).otherwise(1)
-        return F.struct(name.alias("name"), step.alias("step"), F.when(~token.startswith("<"), token).alias("text"))
-
-    def advance(walk: Column, token: Column) -> Column:
-        """Any other element is passed over by counting its own tags, so an unclosed one within it does no harm."""
-        is_passing, step = walk["depth"] > 0, token["step"]
-        bounds_paragraph = (token["name"] == "p") & (walk["in_paragraph"] | ~is_passing)
-        is_wanted = walk["in_paragraph"] & ~is_passing & token["text"].isNotNull()
-        return (
-            F.when(bounds_paragraph, walk.withField("in_paragraph", step > 0).withField("depth", F.lit(0)))
-            .when(is_passing & (token["name"] == walk["passed"]), walk.withField("depth", walk["depth"] + step))
-            .when(~is_passing & (step > 0), walk.withField("passed", token["name"]).withField("depth", F.lit(1)))
-            .when(is_wanted, walk.withField("texts", F.concat(walk["texts"], F.array(token["text"]))))
-            .otherwise(walk)
-        )
-
-    tokens = F.regexp_extract_all(markup, F.lit(f"</?[a-z]{_REST_OF_TAG}|<[^<>]*+>|[^<]++"), 0)
-    start = F.expr("struct(false AS in_paragraph, '' AS passed, 0 AS depth, cast(array() AS array<string>) AS texts)")
-    return F.aggregate(F.transform(tokens, classified), start, advance)["texts"]
-
-
 def decode_entities(text: Column) -> Column:
     """Replace named and numeric entities, with the decoder that ships with Spark."""
     numeric_apostrophes = F.replace(text, F.lit("&apos;"), F.lit("&#39;"))

@@ -55,7 +55,7 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
 
 
 def test_a_page_is_parsed_once_however_its_content_is_filtered(plan_of):
-    assert plan_of("reproject_stations").count("Localisation") == 1
+    assert plan_of("reproject_stations").count("scan_tags(") == 1
 
 
 def test_files_are_parsed_without_a_shuffle(spark, small_data_dir, plan_of):
