@@ -1,14 +1,14 @@
 """Jobs that validate the reading log and keep stored tables of current readings."""
 
 import hashlib
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeflow.config import DEFAULTS, Calendar
-from gaugeflow.execution import materialize, side_by_side
+from gaugeflow.execution import materialize, measuring, scratch_folder, side_by_side
+from gaugeflow.functions.dates import SECONDS_PER_DAY
 from gaugeflow.jobs.crawl import quarantine_pages
 from gaugeflow.operators import log_checks, pages, readings
 from gaugeflow.operators.readings import READING_KEY
@@ -20,6 +20,9 @@ from gaugeflow.sources.tables import read_pages, read_table, require_path
 
 _CURRENT_READINGS = StructType([*DISCHARGE, *record(reading_id=LONG, fetched_at=TIMESTAMP)])
 
+# With more periods to merge, sorting them into partitions once is cheaper than scanning the log for each.
+_MOST_SCANS = 3
+
 
 def validate_readings(
     spark: SparkSession, readings_path: str, folder: str, calendar: Calendar = DEFAULTS.calendar
@@ -47,20 +50,13 @@ def current_readings_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, _CURRENT_READINGS, READING_KEY, order="reading_id", bucketed=True)
 
 
-def download_batches(log: DataFrame, length: timedelta) -> dict[str, DataFrame]:
-    """The log cut into periods of fetch time, oldest first, each under a name made from its content.
+def download_batches(log: DataFrame) -> dict[str, int]:
+    """Each `period` of a log, oldest first, under a name made from its content.
 
     A period that receives late rows gets a new name, so it is not mistaken for one already applied.
     """
-    seconds, fetched_at = int(length.total_seconds()), F.col("fetched_at")
-    periods = log.groupBy(F.floor(F.unix_seconds(fetched_at) / seconds)).agg(
-        F.count("*"), F.bit_xor(F.hash("reading_id"))
-    )
-    batches = {}
-    for period, n_rows, digest in sorted(periods.collect()):
-        begin, end = (F.timestamp_seconds(F.lit(seconds * limit)) for limit in (period, period + 1))
-        batches[f"{period}:{n_rows}:{digest}"] = log.where((fetched_at >= begin) & (fetched_at < end))
-    return batches
+    periods = log.groupBy("period").agg(F.count("*"), F.bit_xor(F.hash("reading_id")))
+    return {f"{period}:{n_rows}:{digest}": period for period, n_rows, digest in sorted(periods.collect())}
 
 
 def upsert_readings(spark: SparkSession, readings_path: str, folder: str, batch_days: int = 21) -> int:
@@ -75,11 +71,16 @@ def upsert_readings(spark: SparkSession, readings_path: str, folder: str, batch_
     if filesystem.exists(spark, marker):
         return 0
     table = current_readings_table(spark, folder)
-    batches = download_batches(read_table(spark, readings_path, GAUGE_READINGS), timedelta(days=batch_days))
+    period = F.floor(F.unix_seconds("fetched_at") / (batch_days * SECONDS_PER_DAY))
+    log = read_table(spark, readings_path, GAUGE_READINGS).withColumn("period", period)
     applied = table.applied_batches()
-    pending = [name for name in batches if name not in applied]
-    for name in pending:
-        table.merge(readings.current_readings(batches[name]), batch=name)
+    pending = {name: period for name, period in download_batches(log).items() if name not in applied}
+    with filesystem.new_subfolder(spark, scratch_folder(spark, "steps/periods")) as staged:
+        if len(pending) > _MOST_SCANS:
+            log.where(F.col("period").isin(*pending.values())).write.parquet(staged, partitionBy="period")
+            log = read_table(spark, staged, log.schema)
+        for name, period in pending.items():
+            table.merge(readings.current_readings(log.where(F.col("period") == period)), batch=name)
     filesystem.create_small_file(spark, marker, state_of_log)
     return len(pending)
 
@@ -111,8 +112,8 @@ def merge_crawled_series(
 
     _, grids = side_by_side(spark, start_table, read_grids)
     affected = table.read_only(grids.select("page_key"))
-    compared = materialize(readings.compare_readings(affected, pages.unpivot_months(grids)))
-    changes = compared.where("change != 'same'")
-    if not changes.isEmpty():
-        table.merge(changes)
+    compared = readings.compare_readings(affected, pages.unpivot_months(grids))
+    compared, n_changes = measuring(materialize, compared, "count_if(change != 'same')")
+    if n_changes:
+        table.merge(compared.where("change != 'same'"))
     return publish(spark, f"{folder}/changes", report=readings.count_changes(table.read(), compared))

@@ -1,29 +1,28 @@
 """A stored table with one row per key, into which batches are merged.
 
-Plain Parquet cannot be updated in place, and rewriting a large table for every batch would make small
-batches as costly as large ones. A merge therefore publishes only its own rows, as one more part, and
-reading takes the winning row of each key. Once a few newer parts have outgrown an older one, the
-merge also folds them together, which keeps the number of parts logarithmic.
-
-A bucketed table partitions each part by a hash of its leading key. Reading a few keys then opens only their
-buckets, and a bucket that just one part has needs no shuffle. The session setting `gaugeflow.tableBuckets`
-gives the number of buckets when such a table is first written.
+Plain Parquet cannot be updated in place, so a merge only adds its own rows and reading takes the winning row of each
+key. All rows lie in one Parquet table that is partitioned by batch and by a hash bucket of the leading key. The
+manifest lists the batches that were committed, and filters on the two columns leave the pruning to Spark.
+
+The session setting `gaugeflow.tableBuckets` gives the buckets of a new bucketed table. One that has reached
+`gaugeflow.maxTableBatches` is rewritten as a single batch by its next merge.
 """
 
-from collections import Counter
+import secrets
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeflow.execution import materialize
-from gaugeflow.relational.rows import empty_table, keep_last, union_all
-from gaugeflow.relational.skew import broadcast_if_small, fits_broadcast, rows_per_task
-from gaugeflow.sources.releases import Release, find_release, publishing
+from gaugeflow.execution import materialize, measuring
+from gaugeflow.relational.rows import empty_table, keep_last
+from gaugeflow.schemas import INT, LONG, record
+from gaugeflow.sources.releases import find_release, publishing
 
-_FOLD_AT_LEAST = 4
-_BUCKET = "key_bucket"
+_PARTITIONS = record(merge_batch=LONG, key_bucket=INT)
+_BATCH, _BUCKET = _PARTITIONS.names
 
 
 @dataclass(frozen=True)
@@ -39,80 +38,67 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later merges do not change the returned rows."""
-        return self._read_parts(self._notes()["parts"])
+        notes = self._notes()
+        return self._winners(self._committed(notes), notes)
 
     def read_only(self, wanted: DataFrame) -> DataFrame:
         """The rows whose leading key is in the one column of `wanted`, which should be stored or cheap."""
-        notes, key = self._notes(), self.keys[0]
-        wanted = wanted.toDF(key).distinct()
-        by_bucket = dict(wanted.groupBy(self._bucket(notes["n_buckets"])).count().collect())
-        parts = [part | {"buckets": sorted(by_bucket.keys() & part["buckets"])} for part in notes["parts"]]
-        return self._read_parts(parts).join(broadcast_if_small(wanted, sum(by_bucket.values())), key, "left_semi")
+        notes, wanted = self._notes(), wanted.toDF(self.keys[0])
+        buckets = wanted.agg(F.collect_set(self._bucket(notes))).first()[0]
+        rows = self._committed(notes).where(F.col(_BUCKET).isin(buckets))
+        return self._winners(rows.join(wanted.distinct(), self.keys[0], "left_semi"), notes)
 
     def exists(self) -> bool:
-        return bool(self._notes()["parts"])
+        return bool(self._notes()["committed"])
 
     def applied_batches(self) -> set[str]:
-        return set(self._notes()["batches"])
+        return set(self._notes()["names"])
 
     def merge(self, rows: DataFrame, batch: str | None = None) -> None:
         """Merge rows, one per key, in one atomic step. The name of their `batch` is recorded with them."""
         notes = self._notes()
+        if len(notes["committed"]) >= int(self.spark.conf.get("gaugeflow.maxTableBatches", "32")):
+            notes = self._with_batch(notes | _new_table(), self.read())
         with publishing(self.spark, self.folder) as release:
-            release.notes.update(n_buckets=notes["n_buckets"])
-            parts = [*notes["parts"], self._write_part(release, "batch", rows)]
-            sizes = [part["rows"] for part in parts]
-            outgrown = (i for i in range(len(parts) - _FOLD_AT_LEAST + 1) if sizes[i] <= sum(sizes[i + 1 :]))
-            first = next(outgrown, None)
-            if first is not None:
-                parts[first:] = [self._write_part(release, "folded", self._read_parts(parts[first:]))]
-            release.notes.update(parts=parts, batches=notes["batches"] + ([batch] if batch else []))
+            release.notes.update(self._with_batch(notes, rows), names=notes["names"] + ([batch] if batch else []))
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows, one per key, whose key is not stored yet. Without any, write nothing."""
         if self.exists():
-            rows = materialize(rows.join(self.read().select(*self.keys), self.keys, "left_anti"))
-            if rows.isEmpty():
+            unknown = rows.join(self._committed(self._notes()).select(*self.keys), self.keys, "left_anti")
+            rows, n_new = measuring(materialize, unknown, "count(*)")
+            if not n_new:
                 return
         self.merge(rows)
 
     def _notes(self) -> dict:
         release = find_release(self.spark, self.folder)
         n_buckets = int(self.spark.conf.get("gaugeflow.tableBuckets", "16")) if self.bucketed else 1
-        return release.notes if release else {"parts": [], "batches": [], "n_buckets": n_buckets}
-
-    def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.hash(self.keys[0]), F.lit(n_buckets))
-
-    def _write_part(self, release: Release, name: str, rows: DataFrame) -> dict:
-        n_buckets = release.notes["n_buckets"]
-        rows = rows.to(self.schema).withColumn(_BUCKET, self._bucket(n_buckets))
-        stored = release.write(name, rows.hint("rebalance", _BUCKET) if n_buckets > 1 else rows, _BUCKET)
-        sizes = dict(stored.groupBy(_BUCKET).count().collect())
-        path = release.path(name).removeprefix(f"{self.folder}/")
-        return {"path": path, "rows": sum(sizes.values()), "buckets": sorted(sizes)}
-
-    def _scan(self, parts: list[dict], buckets: set[int]) -> list[DataFrame]:
-        """Of each part that has some of the buckets their rows, with the number of the `_part`."""
-        reader, scans = self.spark.read.schema(self.schema), []
-        for number, part in enumerate(parts):
-            paths = [f"{self.folder}/{part['path']}/{_BUCKET}={bucket}" for bucket in buckets & set(part["buckets"])]
-            if paths:
-                scans.append(reader.parquet(*paths).withColumn("_part", F.lit(number)))
-        return scans
-
-    def _read_parts(self, parts: list[dict]) -> DataFrame:
-        parts = [part for part in parts if part["buckets"]]
-        n_parts_with = Counter(bucket for part in parts for bucket in part["buckets"])
-        contested = {bucket for bucket, count in n_parts_with.items() if count > 1}
-        settled, rivals = self._scan(parts, n_parts_with.keys() - contested), self._scan(parts, contested)
-        if rivals:
-            n_newer = sum(part["rows"] for part in parts[1:])
-            if parts[0]["rows"] > rows_per_task(self.spark) + 4 * n_newer and fits_broadcast(rivals[0], n_newer):
-                # Of a far larger old part, only the leading keys that newer parts have too are shuffled.
-                oldest, key = rivals.pop(0), self.keys[0]
-                touched = F.broadcast(union_all(*rivals).select(key).distinct())
-                settled.append(oldest.join(touched, key, "left_anti"))
-                rivals.append(oldest.join(touched, key, "left_semi"))
-            settled.append(keep_last(union_all(*rivals), self.keys, self.order or "_part"))
-        return union_all(*settled).select(*self.schema.names) if settled else empty_table(self.spark, self.schema)
+        return release.notes if release else _new_table() | {"names": [], "n_buckets": n_buckets}
+
+    def _bucket(self, notes: dict) -> Column:
+        return F.pmod(F.hash(self.keys[0]), F.lit(notes["n_buckets"]))
+
+    def _with_batch(self, notes: dict, rows: DataFrame) -> dict:
+        """Batch numbers ascend, and their random low bits keep a merge apart from what a stopped one has left."""
+        number = len(notes["committed"]) << 32 | secrets.randbits(32)
+        rows = rows.to(self.schema).withColumn(_BUCKET, self._bucket(notes))
+        writer = (rows.hint("rebalance", _BUCKET) if self.bucketed else rows).write
+        writer.parquet(f"{self.folder}/{notes['table']}/{_BATCH}={number}", partitionBy=_BUCKET, compression="zstd")
+        return notes | {"committed": [*notes["committed"], number]}
+
+    def _committed(self, notes: dict) -> DataFrame:
+        schema = StructType([*self.schema, *_PARTITIONS])
+        if not notes["committed"]:
+            return empty_table(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{notes['table']}")
+        return rows.where(F.col(_BATCH).isin(notes["committed"]))
+
+    def _winners(self, rows: DataFrame, notes: dict) -> DataFrame:
+        if len(notes["committed"]) > 1:
+            rows = keep_last(rows, self.keys, self.order or _BATCH)
+        return rows.select(*self.schema.names)
+
+
+def _new_table() -> dict:
+    return {"table": f"rows-{uuid.uuid4().hex}", "committed": []}

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeflow.execution import side_by_side
+from gaugeflow.execution import Observer, side_by_side, unobserved
 from gaugeflow.relational.rows import union_all
 from gaugeflow.sources import filesystem
 from gaugeflow.sources.tables import InputError
@@ -45,9 +45,9 @@ class Release:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(StructType.fromJson(self.schemas[table])).parquet(self.path(table))
 
-    def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def write(self, table: str, rows: DataFrame, observed: Observer = unobserved) -> DataFrame:
         """Store a table in an unpublished release and return it as stored."""
-        rows.write.parquet(self.path(table), partitionBy=partition_by, compression="zstd")
+        observed(rows).write.parquet(self.path(table), compression="zstd")
         self.schemas[table] = rows.schema.jsonValue()
         return self.read(table)
 

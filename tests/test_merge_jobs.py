@@ -93,3 +93,10 @@ def test_losing_duplicates_join_the_deny_list_once(spark, tmp_path):
         release = catalog.deny_duplicates(spark, stations, log, denied, str(tmp_path / "out"))
         assert tuples(release.read("denied")) == [(" x", None), ("A", "duplicate of B"), ("C", "weir removed")]
         denied = release.path("denied")
+
+
+def test_many_periods_are_merged_from_one_pass_over_the_log(spark, tmp_path):
+    log = store(tmp_path / "log", GAUGE_READINGS, [reading(f"S{day % 2}", JANUARY, day, day) for day in range(5)])
+    assert readings.upsert_readings(spark, log, str(tmp_path / "out"), batch_days=1) == 5
+    stored = readings.current_readings_table(spark, str(tmp_path / "out")).read()
+    assert tuples(stored, "station_id", "discharge") == [("S0", 4), ("S1", 3)]

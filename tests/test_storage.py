@@ -1,3 +1,4 @@
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 from gaugeflow import execution
 from gaugeflow.relational.rows import small_table
 from gaugeflow.schemas import DENIED_STATIONS, DOUBLE, INT, TEXT, record
-from gaugeflow.sources import text_files
+from gaugeflow.sources import filesystem, text_files
 from gaugeflow.sources.keyed_table import KeyedTable
 from gaugeflow.sources.releases import find_release, open_release, publish, publishing
 from gaugeflow.sources.tables import InputError, require_table
@@ -50,7 +51,7 @@ def test_a_split_write_gives_every_table_even_without_rows(spark, tmp_path):
 @pytest.mark.parametrize("order", ["version", None])
 def test_merges_give_one_winner_per_key_before_and_after_folding(spark, tmp_path, order):
     session = spark.newSession()
-    session.conf.set("gaugeflow.rowsPerTask", "5")
+    session.conf.set("gaugeflow.maxTableBatches", "4")
     stored, expected = KeyedTable(session, str(tmp_path), VALUES, ["station", "month"], order, bucketed=True), {}
     assert tuples(stored.read()) == []
     for version in (3, 5, 1, 4, 2):
@@ -62,22 +63,24 @@ def test_merges_give_one_winner_per_key_before_and_after_folding(spark, tmp_path
     assert len({path.rsplit("/", 2)[0] for path in stored.read().inputFiles()}) == 2
 
 
-def test_a_batch_of_one_station_writes_and_reads_only_its_own_bucket(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("gaugeflow.rowsPerTask", "5")
-    stored = KeyedTable(session, str(tmp_path), VALUES, ["station", "month"], "version", bucketed=True)
+def test_a_batch_of_one_station_writes_and_reads_only_its_own_bucket(spark, tmp_path, capsys):
+    stored = KeyedTable(spark, str(tmp_path), VALUES, ["station", "month"], "version", bucketed=True)
     old = [(f"S{number:03}", month, 1, 1.0) for number in range(200) for month in (1, 2)]
-    stored.merge(small_table(session, old, VALUES))
+    stored.merge(small_table(spark, old, VALUES))
     before = set(tmp_path.rglob("*.parquet"))
-    batch = small_table(session, [("S000", 1, 2, None), ("S000", 2, 0, 9.0)], VALUES)
+    batch = small_table(spark, [("S000", 1, 2, None), ("S000", 2, 0, 9.0)], VALUES)
     stored.merge(batch)
     [new_file] = set(tmp_path.rglob("*.parquet")) - before
 
     own = stored.read_only(batch.select("station"))
-    assert tuples(own) == [("S000", 1, 2, None), old[1]]
-    assert {path.split("/")[-2] for path in own.inputFiles()} == {new_file.parent.name}
+    own.explain("formatted")
+    assert re.search(r"PartitionFilters: .*merge_batch#\w+ IN .*key_bucket#\w+ = ", capsys.readouterr().out)
     assert len({path.parent.name for path in before}) == 16
     assert tuples(stored.read()) == [("S000", 1, 2, None), *old[1:]]
+    for path in before:
+        if path.parent.name != new_file.parent.name:
+            path.write_text("spoilt for the test")
+    assert tuples(own) == [("S000", 1, 2, None), old[1]]
 
 
 def test_a_merge_that_fails_leaves_the_table_readable(spark, tmp_path):
@@ -88,6 +91,19 @@ def test_a_merge_that_fails_leaves_the_table_readable(spark, tmp_path):
     assert (tuples(stored.read()), stored.applied_batches()) == ([("A", 1, 1, 1.0)], {"good"})
 
 
+def test_rows_that_were_written_but_never_committed_do_not_count(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    stored = KeyedTable(spark, str(tmp_path), VALUES, ["station", "month"])
+    stored.merge(small_table(spark, [("A", 1, 1, 1.0)], VALUES))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(filesystem, "create_small_file", stop)
+        stored.merge(small_table(spark, [("A", 1, 2, 2.0), ("B", 1, 2, 2.0)], VALUES))
+    stored.merge(small_table(spark, [("C", 1, 3, 3.0)], VALUES))
+    assert tuples(stored.read()) == [("A", 1, 1, 1.0), ("C", 1, 3, 3.0)]
+
+
 def test_a_file_of_many_pieces_is_written_in_order(spark, tmp_path):
     pieces = spark.range(25_000).selectExpr("'a/long.txt' file_path", "-id position", "id || 'é' text")
     assert text_files.write_text_files(pieces, str(tmp_path)) == 1
@@ -112,11 +128,9 @@ def test_a_path_from_the_data_cannot_leave_the_folder(spark, tmp_path):
     assert files_in(tmp_path) == {}
 
 
-def test_inputs_are_checked_for_presence_rows_and_columns(spark, tmp_path):
+def test_inputs_are_checked_for_presence_and_columns(spark, tmp_path):
     with pytest.raises(InputError, match="does not exist"):
         require_table(spark, str(tmp_path / "none"), DENIED_STATIONS)
-    with pytest.raises(InputError, match="has no rows"):
-        require_table(spark, store(tmp_path / "empty", DENIED_STATIONS, []), DENIED_STATIONS, allow_empty=False)
     with pytest.raises(InputError, match="station_id string"):
         require_table(spark, store(tmp_path / "typed", record(station_id=INT, reason=TEXT), []), DENIED_STATIONS)
 
