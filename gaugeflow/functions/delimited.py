@@ -4,17 +4,13 @@ Spark's CSV source neither tells a record's position in its file, which decides
 notices a quote that a cut file left open. These expressions do both.
 """
 
-import re
-from collections.abc import Iterator
-from typing import BinaryIO
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _BARE_TEXT = r"(?:[^;\r\n]++|\r(?!\n))*+"
-_CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")){_BARE_TEXT}'
-_ANY_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+{_BARE_TEXT}'
+_CLOSED_FIELD = rf'(?:"{QUOTED_TEXT}"|(?!")){_BARE_TEXT}'
+_ANY_FIELD = rf'(?:"{QUOTED_TEXT}"?+)?+{_BARE_TEXT}'
 
 
 def split_lines(text: Column | str) -> Column:
@@ -28,21 +24,6 @@ def split_records(text: Column | str) -> Column:
     return F.array_remove(F.regexp_extract_all(text, F.lit(record), 1), "")
 
 
-def cut_at_records(file: BinaryIO, part_bytes: int) -> Iterator[tuple[int, bytes]]:
-    """Stream a file in parts that end with a record, each with the number of `split_records` before it."""
-    quoted_field = re.compile(rf'"(?<![^;\n]"){_QUOTED_TEXT}"?'.encode())
-    n_records, pending = 0, b""
-    while block := file.read(max(part_bytes, len(pending))):
-        pending += block
-        masked = quoted_field.sub(lambda quoted: b"_" * len(quoted[0]), pending)
-        if end := masked.rfind(b"\n") + 1:
-            yield n_records, pending[:end]
-            n_records += masked.count(b"\n") - len(re.findall(rb"\n(?=\r?\n)", b"\n" + masked))
-            pending = pending[end:]
-    if pending:
-        yield n_records, pending
-
-
 def has_closed_quotes(record: Column) -> Column:
     return record.rlike(rf"\A{_CLOSED_FIELD}(?:;{_CLOSED_FIELD})*+\z")
 
@@ -51,7 +32,7 @@ def split_fields(record: Column) -> Column:
     """The fields of a record with closed quotes, without their quoting."""
 
     def unquote(field: Column) -> Column:
-        quoted, rest = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"(.*+)', part) for part in (1, 2))
+        quoted, rest = (F.regexp_extract(field, rf'(?s)\A"({QUOTED_TEXT})"(.*+)', part) for part in (1, 2))
         text = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)
         return F.when(field.startswith('"'), text).otherwise(field)
 

@@ -4,11 +4,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.execution import materialize, side_by_side
-from gaugeflow.functions.paths import CATALOG_FILES, SERIES_FILES
+from gaugeflow.functions.paths import SERIES_FILES
 from gaugeflow.operators import audit, crawl
 from gaugeflow.operators.readings import current_years, logged_blocks
 from gaugeflow.schemas import ARCHIVE_FILES, ENTRY_KEY, GAUGE_READINGS, GAUGE_STATIONS
-from gaugeflow.sources import archive, filesystem, text_files
+from gaugeflow.sources import archive
+from gaugeflow.sources.inventory import Inventory
 from gaugeflow.sources.releases import Release, publish
 from gaugeflow.sources.tables import read_table, require_path
 
@@ -18,9 +19,14 @@ def unpack_archive(spark: SparkSession, packed_path: str, folder: str) -> int:
 
     Returns the number of files written.
     """
-    for family in (CATALOG_FILES, SERIES_FILES):
-        filesystem.make_folder(spark, f"{folder}/{family.directory}")
-    return text_files.unpack_files(read_table(spark, packed_path, ARCHIVE_FILES), folder)
+    return archive.unpack_files(read_table(spark, packed_path, ARCHIVE_FILES), folder)
+
+
+def take_stock(spark: SparkSession, archive_folder: str) -> None:
+    """Write the inventory of an archive that others have made or changed, so that later jobs need not walk it."""
+    require_path(spark, archive_folder)
+    for directory in archive.DIRECTORIES:
+        Inventory(spark, archive_folder, directory).take_stock()
 
 
 def load_catalog_files(spark: SparkSession, archive_folder: str, folder: str) -> Release:
@@ -40,7 +46,8 @@ def load_series_files(spark: SparkSession, archive_folder: str, folder: str) ->
     Publishes the `readings` and, as `quarantine`, the rejected lines with file and line number.
     """
     require_path(spark, archive_folder)
-    lines = materialize(archive.series_lines(archive.read_files(spark, archive_folder, SERIES_FILES)))
+    listing = archive.list_family(spark, archive_folder, SERIES_FILES)
+    lines = materialize(archive.read_series_lines(listing, archive_folder))
     accepted, rejected = archive.accepted_readings(lines), archive.rejected_lines(lines)
     return publish(spark, folder, readings=accepted, quarantine=rejected)
 

@@ -51,8 +51,8 @@ def build_catalog(spark: SparkSession, pages_path: str, folder: str, epsg: int =
     if epsg not in GRIDS_BY_EPSG:
         raise InputError(f"EPSG:{epsg} is not one of the known grids {sorted(GRIDS_BY_EPSG)}")
     parsed = parse_catalog_pages(spark, pages_path)
-    finished = archive.finished_codes(spark, folder, CATALOG_FILES).toDF("page_key")
     labels = pages.extract_basins(parsed).selectExpr("basin_code", "nullif(basin_name, '') AS basin_name")
+    finished = archive.finished_codes(labels, folder, CATALOG_FILES).toDF("page_key")
     listings, _, _ = side_by_side(
         spark,
         lambda: materialize(pages.offered_listings(parsed).join(finished, "page_key", "left_anti")),
@@ -84,9 +84,12 @@ def build_discharge(spark: SparkSession, catalog_path: str, pages_path: str, fol
     Every unreadable grid is quarantined, also that of a finished station. A grid without rows gives a file
     without readings. Returns the number of files written.
     """
-    parsed = materialize(pages.parse_pages(read_pages(spark, pages_path), "grid"))
-    catalogued = read_catalog(spark, catalog_path).select("station_id").distinct()
-    wanted = catalogued.join(archive.finished_codes(spark, folder, SERIES_FILES), "station_id", "left_anti")
+    parsed, catalogued = side_by_side(
+        spark,
+        lambda: materialize(pages.parse_pages(read_pages(spark, pages_path), "grid")),
+        lambda: materialize(read_catalog(spark, catalog_path).select("station_id").distinct()),
+    )
+    wanted = catalogued.join(archive.finished_codes(catalogued, folder, SERIES_FILES), "station_id", "left_anti")
     n_written, _ = side_by_side(
         spark, lambda: write_series_of(wanted, parsed, folder), lambda: quarantine_pages(parsed, folder)
     )

@@ -10,14 +10,15 @@ A release of the dataset has these tables:
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow import schemas
 from gaugeflow.config import DEFAULTS, NUMBER_FILL, SERIES_FILL, TEXT_FILL, DatasetConfig
-from gaugeflow.execution import materialize, materialize_joined, side_by_side
-from gaugeflow.functions.arrays import array_sum
+from gaugeflow.execution import materialize, materialize_joined, measuring, side_by_side
+from gaugeflow.functions.arrays import array_sum, bind
 from gaugeflow.functions.numbers import is_finite, widen
 from gaugeflow.functions.paths import SERIES_FILES
 from gaugeflow.operators import numbering, screening, series, template
@@ -29,7 +30,7 @@ from gaugeflow.relational.skew import lookup_join
 from gaugeflow.schemas import ENTRY_KEY, GAUGE_READINGS, GAUGE_STATIONS
 from gaugeflow.sources import archive
 from gaugeflow.sources.releases import Release, find_release, open_release, publish, publishing
-from gaugeflow.sources.tables import read_table, require_path, require_table
+from gaugeflow.sources.tables import InputError, read_table, require_path, require_table
 
 STATION_COLUMNS = [
     "station_index",
@@ -48,6 +49,8 @@ STATION_COLUMNS = [
     "lon",
 ]
 
+_COUNT_UNNUMBERED = "count(region_code) - count(number)"
+
 
 def prepare_region_layer(spark: SparkSession, vertices_path: str, folder: str) -> Release:
     """Turn a vertex table into a stored region layer, which other jobs accept in its place.
@@ -62,8 +65,12 @@ def read_region_layer(spark: SparkSession, path: str) -> RegionLayer:
     """The layer from a folder of `prepare_region_layer` or from a vertex table, which must have rows."""
     prepared = find_release(spark, path)
     if prepared is not None:
-        return RegionLayer(prepared.read("arcs"))
-    return prepare_regions(require_table(spark, path, schemas.REGION_VERTICES, allow_empty=False))
+        layer = RegionLayer(prepared.read("arcs"), prepared.read("arcs").count())
+    else:
+        layer = prepare_regions(require_table(spark, path, schemas.REGION_VERTICES))
+    if not layer.n_arcs:
+        raise InputError(f"{path} has no rows")
+    return layer
 
 
 @dataclass(frozen=True)
@@ -86,7 +93,7 @@ def load_lookups(
     def read_variables() -> list[template.Variable]:
         rows = None
         if template_path is not None:
-            rows = require_table(spark, template_path, schemas.TEMPLATE_VARIABLES, allow_empty=False)
+            rows = require_table(spark, template_path, schemas.TEMPLATE_VARIABLES)
         return template.dataset_variables(rows, config.calendar)
 
     loaded = side_by_side(
@@ -118,7 +125,7 @@ def _station_table(
         # Not by row_pos, which shifts when a basin is crawled again.
         kept = kept.join(published, ["basin_code", "station_id"], "left_anti")
     located = assign_region(kept, layer, at_most)
-    numbered = project_station(numbering.number_stations(materialize_joined(located), published), config)
+    numbered = project_station(numbering.number_stations(located, published, at_most), config)
     stations = numbered.select(*STATION_COLUMNS, *ENTRY_KEY, "region_code", "first_release")
     return stations if published is None else stations.unionByName(published)
 
@@ -137,8 +144,9 @@ def write_dataset(
     """
     spark, calendar = release.spark, config.calendar
     records = station_record_summary(years)
-    # One count, which bounds every later table of entries, spares the joins their own.
-    at_most = entries.count() + (0 if published is None else published.count())
+    # One count, taken in passing, bounds every later table of entries and spares the joins their own.
+    entries, n_entries = measuring(materialize, entries, "count(*)")
+    at_most = n_entries + (0 if published is None else published.count())
     classified = materialize_joined(screening.classify_stations(entries, records, lookups.denied, config, at_most))
     kept = screening.kept_entries(classified).withColumn("first_release", F.lit(release.number))
     if published is not None:
@@ -146,13 +154,14 @@ def write_dataset(
         published = lookup_join(published.drop("last_update"), last_updates, ["station_id"], "left")
 
     def write_station_axis() -> None:
-        stations = release.write("stations", _station_table(kept, lookups.layer, config, published, at_most))
+        stations = _station_table(kept, lookups.layer, config, published, at_most)
+        stations, n_unnumbered = measuring(partial(release.write, "stations"), stations, _COUNT_UNNUMBERED)
         matrix = series.hydrograph_matrix(stations, calendar_years(years, calendar), calendar, at_most=at_most)
         release.write_all(
             variables=template.conform_to_template(
                 matrix, ["station_index"], lookups.along(template.STATIONS), template.STATION_VARIABLES
             ),
-            exhausted_regions=numbering.exhausted_regions(stations),
+            exhausted_regions=numbering.exhausted_regions(stations if n_unnumbered else stations.limit(0)),
         )
 
     def write_the_rest() -> None:
@@ -235,12 +244,13 @@ def extend_dataset(
 def publish_from_archive(
     spark: SparkSession, archive_folder: str, lookups: Lookups, folder: str, config: DatasetConfig
 ) -> Release:
-    """Publish the dataset of an archive, with its `rejected_records` and `rejected_lines` beside it."""
-    records, lines = side_by_side(
-        spark,
-        lambda: materialize(archive.read_catalog_records(spark, archive_folder)),
-        lambda: materialize(archive.series_lines(archive.read_files(spark, archive_folder, SERIES_FILES))),
-    )
+    """Publish the dataset of an archive, with its `rejected_records` and `rejected_lines` beside it.
+
+    The series files are found by the codes of the catalog. Their directory is not walked, and others are not opened.
+    """
+    records = materialize(archive.read_catalog_records(spark, archive_folder))
+    listing = archive.locate_files(archive.accepted_entries(records), archive_folder, SERIES_FILES)
+    lines = materialize(archive.read_series_lines(listing, archive_folder))
     years = materialize(current_years(lines.where("reason IS NULL"), order="line_no"))
     with publishing(spark, folder) as release:
         side_by_side(
@@ -270,11 +280,17 @@ def build_dataset_from_files(
     return publish_from_archive(spark, archive_folder, lookups, folder, config)
 
 
+def series_totals(variable: str) -> tuple[Column, Column]:
+    """The count and the sum of the finite values in a stored series; without any the sum is null."""
+    values = F.filter(variable, is_finite)
+    total = bind(values, lambda known: F.when(F.size(known) > 0, array_sum(F.transform(known, widen))))
+    return F.size(values), total
+
+
 def read_station_overview(release: Release) -> DataFrame:
-    """The published stations with the count and sum of the finite values in their stored hydrograph."""
-    measured = release.read("variables").select("station_index", F.filter("hydrographs", is_finite).alias("values"))
-    total = F.when(F.size("values") > 0, array_sum(F.transform("values", widen)))
-    totals = measured.select("station_index", F.size("values").alias("n_months"), total.alias("discharge_sum"))
+    """The published stations with the `series_totals` of their stored hydrograph."""
+    totals = release.read("variables").select("station_index", *series_totals("hydrographs"))
+    totals = totals.toDF("station_index", "n_months", "discharge_sum")
     return release.read("stations").join(totals, "station_index")
 
 
@@ -298,15 +314,15 @@ def number_stations(
     Publishes the `numbers` and the `exhausted_regions`, whose numbers ran out.
     """
 
-    def screen() -> DataFrame:
+    def screen() -> tuple[DataFrame, int]:
         entries = read_table(spark, stations_path, GAUGE_STATIONS)
         records = station_record_summary(current_years(read_table(spark, readings_path, GAUGE_READINGS)))
         denied = read_table(spark, denied_path, schemas.DENIED_STATIONS)
         kept = screening.kept_entries(screening.classify_stations(entries, records, denied, config))
-        return materialize_joined(kept.select(*ENTRY_KEY, "station_id", "lon", "lat"))
+        return measuring(materialize_joined, kept.select(*ENTRY_KEY, "station_id", "lon", "lat"), "count(*)")
 
-    points, layer = side_by_side(spark, screen, lambda: read_region_layer(spark, regions_path))
-    numbered = numbering.number_stations(materialize_joined(assign_region(points, layer)))
+    (points, n_points), layer = side_by_side(spark, screen, lambda: read_region_layer(spark, regions_path))
+    numbered = numbering.number_stations(assign_region(points, layer, n_points), at_most=n_points)
     columns = [*ENTRY_KEY, "station_id", "station_index", "region_code", "wmo_reg", "wmo_subreg", "number"]
     with publishing(spark, folder) as release:
         numbers = release.write("numbers", numbered.select(*columns))

@@ -52,7 +52,7 @@ def repair_catalog(
 def _loaded_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per file the rows that loading it gives, and the sum of their areas or discharges."""
     records = archive.read_catalog_records(spark, folder).select("file_path", "reason", F.col("area").alias("number"))
-    lines = archive.series_lines(archive.read_files(spark, folder, SERIES_FILES))
+    lines = archive.read_series_lines(archive.list_family(spark, folder, SERIES_FILES), folder)
     accepted = records.union(lines.select("file_path", "reason", "discharge")).where("reason IS NULL")
     return accepted.groupBy("file_path").agg(F.count("*").alias("n_rows"), F.sum("number").alias("number_sum"))
 
@@ -88,9 +88,9 @@ def redo_damaged_files(spark: SparkSession, archive_folder: str, pages_path: str
     )
     listings = pages.latest_pages(parsed, "listing").join(basins.toDF("page_key"), "page_key", "left_semi")
     entries = pages.join_station_sheet(pages.listed_stations(listings), pages.extract_station_sheets(parsed))
+    text_files.copy_files(plan.where("outcome = 'copied'"), archive_folder, folder, archive.DIRECTORIES)
     side_by_side(
         spark,
-        lambda: text_files.copy_files(plan.where("outcome = 'copied'"), archive_folder, folder),
         lambda: archive.write_station_catalog(basins, entries, folder),
         lambda: write_series_of(stations, parsed, folder),
         lambda: quarantine_pages(parsed, folder),

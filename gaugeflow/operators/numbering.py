@@ -1,33 +1,49 @@
 """Positions on the station axis and region-based station numbers, both in (basin_code, row_pos) order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeflow.execution import materialize_joined
 from gaugeflow.functions.codes import region_code, split_region_code, station_number
 from gaugeflow.relational.ordering import SLICE, cut_into_slices, with_group_position, with_overall_position
-from gaugeflow.relational.skew import lookup_join
+from gaugeflow.relational.skew import lookup_join, rows_per_task
 from gaugeflow.schemas import ENTRY_KEY
 
+_SCOPES = [SLICE], [SLICE, "region_code"]
+
 
 def index_stations(entries: DataFrame) -> DataFrame:
     """Add `station_index`, which counts the entries from 0 without gaps."""
     return with_overall_position(cut_into_slices(entries, ENTRY_KEY), ENTRY_KEY, "station_index").drop(SLICE)
 
 
-def number_stations(located: DataFrame, published: DataFrame | None = None) -> DataFrame:
+def _with_positions(coded: DataFrame, order: list[str], first_index: int, at_most: int | None) -> DataFrame:
+    """Add `station_index` and the `position` within the region code, in range slices unless one task would do."""
+    if at_most is not None and at_most <= rows_per_task(coded.sparkSession):
+        overall, in_region = (F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) for keys in _SCOPES)
+        positions = {"station_index": overall.cast("long") + (first_index - 1), "position": in_region.cast("long") - 1}
+        return coded.withColumn(SLICE, F.pmod(F.hash(*order), F.lit(1))).withColumns(positions)
+    sliced = cut_into_slices(materialize_joined(coded), order)
+    indexed = with_overall_position(sliced, order, "station_index", first_index)
+    return with_group_position(indexed, ["region_code"], order)
+
+
+def number_stations(
+    located: DataFrame, published: DataFrame | None = None, at_most: int | None = None, order: list[str] = ENTRY_KEY
+) -> DataFrame:
     """Add `station_index`, `region_code` and `number` to entries that `assign_region` has located.
 
     An entry without a region gets an index but no number. With `published`, the station table of an
     earlier release, the index and each region's countdown go on from where that release stopped.
+    `at_most` is a bound on the entries, if one is known.
     """
     coded = located.withColumn("region_code", region_code(F.col("wmo_reg"), F.col("wmo_subreg")))
     first_index, position = 0, F.col("position")
     if published is not None:
         used = published.groupBy("region_code").agg(F.count("*").alias("used"))
-        coded = lookup_join(coded, used, ["region_code"], "left")
+        coded = lookup_join(coded, used, ["region_code"], "left", at_most)
         first_index, position = published.count(), position + F.coalesce("used", F.lit(0))
-    indexed = with_overall_position(cut_into_slices(coded, ENTRY_KEY), ENTRY_KEY, "station_index", first_index)
-    ranked = with_group_position(indexed, ["region_code"], ENTRY_KEY)
+    ranked = _with_positions(coded, order, first_index, at_most)
     region, subregion = split_region_code(F.col("region_code"))
     numbered = ranked.withColumns(
         {"wmo_reg": region, "wmo_subreg": subregion, "number": station_number(F.col("region_code"), position)}

@@ -9,18 +9,17 @@ a search does not shuffle them again; a larger layer is joined by shuffles.
 
 import math
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.execution import materialize, materialize_joined, spread
+from gaugeflow.execution import materialize, materialize_joined, measuring, spread
 from gaugeflow.functions import geometry
 from gaugeflow.functions.codes import region_code
 from gaugeflow.functions.geometry import Point
 from gaugeflow.functions.numbers import is_finite
-from gaugeflow.relational.skew import broadcast_if_small, lookup_join
+from gaugeflow.relational.skew import broadcast_if_small, lookup_join, rows_per_task
 
 # Polygons whose distances differ by no more than this many degrees are equally near.
 _TIE = 1e-9
@@ -47,6 +46,7 @@ class RegionLayer:
     """The layer as stored `arcs`, each with its polygon's codes, its bounding box and its `edges`."""
 
     arcs: DataFrame
+    n_arcs: int
 
     @property
     def polygons(self) -> DataFrame:
@@ -63,17 +63,13 @@ class RegionLayer:
             *(F.max(name).alias(name) for name in _NORTH_EAST),
         )
 
-    @cached_property
-    def _n_arcs(self) -> int:
-        return self.arcs.count()
-
     def lookup(self, derived: DataFrame) -> DataFrame:
         """A table of at most a few rows per arc, broadcast if the layer is small enough."""
-        return broadcast_if_small(derived, self._n_arcs * _MOST_CELLS_PER_ARC)
+        return broadcast_if_small(derived, self.n_arcs * _MOST_CELLS_PER_ARC)
 
     def edges_of(self, with_arcs: DataFrame) -> DataFrame:
         """Repeat points that were joined to arcs for each edge of the arc."""
-        edges = broadcast_if_small(self.arcs.select(*_ARC, "edges"), self._n_arcs)
+        edges = broadcast_if_small(self.arcs.select(*_ARC, "edges"), self.n_arcs)
         return with_arcs.join(edges, _ARC).selectExpr(*_SPOT, "poly_id", "inline(edges)")
 
 
@@ -112,7 +108,7 @@ def prepare_regions(vertices: DataFrame) -> RegionLayer:
         *_NORTH_EAST,
         "edges",
     )
-    return RegionLayer(materialize(described.hint("rebalance")))
+    return RegionLayer(*measuring(materialize, described.hint("rebalance"), "count(*)"))
 
 
 def _in_cells(rows: DataFrame, low: Point, high: Point) -> DataFrame:
@@ -144,9 +140,13 @@ def _boxes_within(points: DataFrame, index: DataFrame, reach: str) -> DataFrame:
     return matches.where(gap <= F.expr(reach))
 
 
-def _positions(entries: DataFrame) -> DataFrame:
-    distinct = entries.where(is_finite("lon") & is_finite("lat")).select(*_POSITION).distinct()
-    return spread(distinct.withColumn("spot", F.hash(*_POSITION)), "spot")
+def _positions(entries: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Equal positions are merged before they are dealt out, unless even all entries would not crowd a task."""
+    points = entries.where(is_finite("lon") & is_finite("lat")).selectExpr("lon + 0D AS lon", "lat + 0D AS lat")
+    spots = points.withColumn("spot", F.hash(*_POSITION))
+    if at_most is not None and at_most <= rows_per_task(entries.sparkSession):
+        return spread(spots, "spot").distinct()
+    return spread(spots.distinct(), "spot")
 
 
 def _attach(entries: DataFrame, by_position: DataFrame, how: str = "inner", at_most: int | None = None) -> DataFrame:
@@ -227,7 +227,7 @@ def assign_region(entries: DataFrame, layer: RegionLayer, at_most: int | None =
     `match_kind` is inside, nearest, or none for an entry without a position. `at_most` is a bound on the entries,
     if one is known.
     """
-    positions = _positions(entries)
+    positions = _positions(entries, at_most)
     first = _containing(positions, layer).groupBy(*_SPOT).agg(F.min("poly_id").alias("poly_id"))
     placed = materialize_joined(positions.join(first, _SPOT, "left"))
     inside = placed.where("poly_id IS NOT NULL").selectExpr("*", "0D AS distance_deg", "'inside' AS match_kind")

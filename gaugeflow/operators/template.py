@@ -73,6 +73,8 @@ def _variable(row: Row, calendar: Calendar) -> Variable:
 def dataset_variables(template: DataFrame | None, calendar: Calendar) -> list[Variable]:
     """The variables to store, in template order. The two series are stored even if it lacks them."""
     rows = [] if template is None else template.take(_MAX_VARIABLES + 1)
+    if template is not None and not rows:
+        raise InputError("The template has no rows")
     if len(rows) > _MAX_VARIABLES:
         raise InputError(f"The template has more than {_MAX_VARIABLES} variables")
     rows.sort(key=lambda row: (row.var_pos, row.var_name))
@@ -102,6 +104,12 @@ def conform_to_template(
     return rows.select(*columns)
 
 
+def stored_variables(table: DataFrame) -> list[Variable]:
+    """The variables that a table of `conform_to_template` describes in its metadata."""
+    described = (field.metadata for field in table.schema if "var_name" in field.metadata)
+    return [Variable(**{"var_pos": None, "fill_value": None} | about) for about in described]
+
+
 def describe_variables(*tables: DataFrame) -> DataFrame:
     """One row per template variable of stored tables, from their metadata, with its non-null values."""
 

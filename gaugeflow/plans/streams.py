@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeflow.execution import scratch_folder
 from gaugeflow.plans.inputs import Inputs
-from gaugeflow.sources.text_files import unpack_files
+from gaugeflow.sources.archive import unpack_files
 from gaugeflow.streaming import pages, readings
 from gaugeflow.streaming.runner import backfill, deliver_rows
 

@@ -4,52 +4,65 @@
     <folder>/OUTPUT/<station_id>.csv
 
 The parsers take a table of (file_path, file_text), so they serve a folder, a stream of files and a
-packed archive alike. They work file by file and shuffle nothing.
+packed archive alike. They work file by file and shuffle nothing. The scans of a folder take its files from the
+inventory, and read large ones in byte ranges.
 
 A name holds its code exactly. A code that no file can be named after, such as one with a `/`, gets no
 file and is listed in the table `<folder>/unnamed`.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.execution import evaluate_once, side_by_side, spread
+from gaugeflow.execution import evaluate_once, side_by_side
 from gaugeflow.functions import delimited
 from gaugeflow.functions.arrays import bind, last_per_key, skip
 from gaugeflow.functions.dates import format_day, parse_day
 from gaugeflow.functions.numbers import finite, parse_numeral
 from gaugeflow.functions.paths import CATALOG_FILES, SERIES_FILES, FileFamily
 from gaugeflow.functions.text import null_if_empty
+from gaugeflow.relational.rows import keep_last, union_all
 from gaugeflow.schemas import CATALOG_RECORD, DOUBLE, GAUGE_STATIONS, UNNAMED_CODES
-from gaugeflow.sources import filesystem, text_files
+from gaugeflow.sources import text_files
+from gaugeflow.sources.byte_ranges import read_in_ranges
+from gaugeflow.sources.inventory import Inventory, Listing
 from gaugeflow.sources.keyed_table import KeyedTable
 
+DIRECTORIES = (CATALOG_FILES.directory, SERIES_FILES.directory)
+
+# A file of more bytes is read in ranges of this size. Typing one takes a task about a second.
+_PART_BYTES = 2 << 20
+
 
 def files_of(files: DataFrame, family: FileFamily) -> DataFrame:
     """The files that belong to a family, with the code from their name."""
-    keyed = evaluate_once(files, **{family.key: family.key_from_path(F.col("file_path"))})
+    keyed = files.withColumn(family.key, family.key_from_path(F.col("file_path")))
     return keyed.where(F.col("file_path").startswith(family.directory) & F.col(family.key).isNotNull())
 
 
-def list_family(spark: SparkSession, folder: str, family: FileFamily) -> DataFrame:
-    """Path, size and code of the files of one family."""
-    return files_of(text_files.list_files(spark, folder, family.directory), family)
+def list_family(spark: SparkSession, folder: str, family: FileFamily) -> Listing:
+    """The files in the directory of one family."""
+    return Inventory(spark, folder, family.directory).listing()
 
 
-def read_files(spark: SparkSession, folder: str, family: FileFamily) -> DataFrame:
-    return text_files.read_text_files(list_family(spark, folder, family), folder)
+def locate_files(codes: DataFrame, folder: str, family: FileFamily) -> Listing:
+    """The files of some basins or stations, as far as they have one. No directory is walked."""
+    paths = codes.select(family.path_of(F.col(family.key)).alias("file_path")).dropna()
+    return Inventory(codes.sparkSession, folder, family.directory).locate(paths)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Every catalog and series file of a folder, the empty ones included."""
-    return read_files(spark, folder, CATALOG_FILES).union(read_files(spark, folder, SERIES_FILES))
+    """Every catalog and series file of a folder, whole, the empty ones included."""
+    listed = (files_of(list_family(spark, folder, family).files, family) for family in (CATALOG_FILES, SERIES_FILES))
+    return text_files.read_text_files(union_all(*(files.select("file_path") for files in listed)), folder)
 
 
-def finished_codes(spark: SparkSession, folder: str, family: FileFamily) -> DataFrame:
-    """The basins or stations that have a file, whatever it holds."""
-    return list_family(spark, folder, family).select(family.key)
+def finished_codes(codes: DataFrame, folder: str, family: FileFamily) -> DataFrame:
+    """Those of some basins or stations that have a file, whatever it holds."""
+    return files_of(locate_files(codes, folder, family).files, family).select(family.key)
 
 
 def _catalog_texts(file_text: Column | str) -> Column:
@@ -69,11 +82,12 @@ def catalog_records(files: DataFrame) -> DataFrame:
     return _typed_records(files.withColumn("position", F.lit(0)))
 
 
-def read_catalog_records(spark: SparkSession, folder: str, part_bytes: int = 2 << 20) -> DataFrame:
-    """The `catalog_records` of a folder. A large basin's file is only skimmed by one task, and typed by many."""
-    cut = partial(delimited.cut_at_records, part_bytes=part_bytes)
-    parts = text_files.read_text_files(list_family(spark, folder, CATALOG_FILES), folder, cut)
-    return _typed_records(spread(parts, "file_path", "position"))
+def read_catalog_records(spark: SparkSession, folder: str, part_bytes: int = _PART_BYTES) -> DataFrame:
+    """The `catalog_records` of a folder. A large basin's file is read and typed by many tasks."""
+    listing = list_family(spark, folder, CATALOG_FILES)
+    if listing.largest <= part_bytes:
+        return catalog_records(text_files.read_text_files(listing.files, folder))
+    return _typed_records(read_in_ranges(listing.files, folder, part_bytes, has_quoting=True))
 
 
 def _typed_records(parts: DataFrame) -> DataFrame:
@@ -119,14 +133,14 @@ def _has_two_fields(line: Column) -> Column:
     return line.rlike(r"\A[^;]*+;[^;]*+\z")
 
 
-def series_lines(files: DataFrame) -> DataFrame:
+def series_lines(files: DataFrame, *carried: str) -> DataFrame:
     """The lines of the series files that count, and those that are rejected, with their `reason`.
 
-    Of several lines for one date only the last is returned, even if its value is missing.
+    Of several lines for one date only the last is returned, even if its value is missing. `carried` names further
+    columns of the files to keep.
     """
-    lines = files_of(files, SERIES_FILES).select(
-        "file_path", "station_id", F.inline(last_per_key(_dated_lines("file_text"), "obs_date"))
-    )
+    dated = F.inline(last_per_key(_dated_lines("file_text"), "obs_date"))
+    lines = files_of(files, SERIES_FILES).select("file_path", "station_id", *carried, dated)
     line, rejected = F.col("line"), F.col("obs_date").isNull()
     return lines.withColumns(
         {
@@ -137,6 +151,21 @@ def series_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def read_series_lines(listing: Listing, folder: str, part_bytes: int = _PART_BYTES) -> DataFrame:
+    """The `series_lines` of listed files. Only the lines of a file that is read in ranges need a shuffle."""
+    is_large = F.col("n_bytes") > part_bytes
+    whole = series_lines(text_files.read_text_files(listing.files.where(~is_large), folder))
+    if listing.largest <= part_bytes:
+        return whole
+    parts = read_in_ranges(listing.files.where(is_large), folder, part_bytes, has_quoting=False)
+    # A later part gets an empty line where a file has its header.
+    headed = parts.withColumn("file_text", F.concat(F.when(F.col("position") > 0, "\n").otherwise(""), "file_text"))
+    lines = series_lines(headed, "position").withColumn("line_no", F.expr("int(greatest(position - 1, 0) + line_no)"))
+    apart = lines.withColumn("if_rejected", F.when(F.col("obs_date").isNull(), F.col("line_no")))
+    last = keep_last(apart, ["file_path", "station_id", "obs_date", "if_rejected", "line", "reason"], "line_no")
+    return whole.unionByName(last.select(*whole.columns))
+
+
 def accepted_readings(lines: DataFrame) -> DataFrame:
     return lines.where("reason IS NULL").select("station_id", "obs_date", "discharge")
 
@@ -183,8 +212,11 @@ def scan_station_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_discharge(spark: SparkSession, folder: str) -> DataFrame:
-    """The readings in the series files of a folder, one per station and date."""
-    return accepted_readings(series_lines(read_files(spark, folder, SERIES_FILES)))
+    """The readings in the series files of a folder, one per station and date.
+
+    A filter on `station_id` opens only those stations' files. For a table of stations, see `locate_files`.
+    """
+    return accepted_readings(read_series_lines(list_family(spark, folder, SERIES_FILES), folder))
 
 
 def unnamed_codes(spark: SparkSession, folder: str) -> KeyedTable:
@@ -192,7 +224,7 @@ def unnamed_codes(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/unnamed", UNNAMED_CODES, UNNAMED_CODES.names)
 
 
-def _write_family(family: FileFamily, codes: DataFrame, pieces: DataFrame, folder: str) -> int:
+def _write_family(family: FileFamily, codes: DataFrame, pieces: DataFrame, folder: str, write: Callable) -> int:
     spark, path = codes.sparkSession, family.path_of(F.col(family.key))
 
     def set_aside_unnamed() -> None:
@@ -200,10 +232,9 @@ def _write_family(family: FileFamily, codes: DataFrame, pieces: DataFrame, folde
         if not unnamed.isEmpty():
             unnamed_codes(spark, folder).insert_new(unnamed)
 
-    filesystem.make_folder(spark, f"{folder}/{family.directory}")
     headers = codes.select(family.key, F.lit(None).alias("position"), F.lit(f"{family.header}\n").alias("text"))
     named = evaluate_once(pieces.unionByName(headers), file_path=path).where("file_path IS NOT NULL").drop(family.key)
-    n_written, _ = side_by_side(spark, partial(text_files.write_text_files, named, folder), set_aside_unnamed)
+    n_written, _ = side_by_side(spark, partial(write, named, folder, [family.directory]), set_aside_unnamed)
     return n_written
 
 
@@ -216,7 +247,7 @@ def write_station_catalog(basins: DataFrame, entries: DataFrame, folder: str) ->
     records = entries.select(
         "basin_code", F.col("row_pos").alias("position"), delimited.format_record(*fields).alias("text")
     )
-    return _write_family(CATALOG_FILES, basins, records, folder)
+    return _write_family(CATALOG_FILES, basins, records, folder, text_files.write_uneven_files)
 
 
 def write_discharge(stations: DataFrame, blocks: DataFrame, folder: str) -> int:
@@ -234,4 +265,10 @@ def write_discharge(stations: DataFrame, blocks: DataFrame, folder: str) -> int:
         F.get("readings", 0)["obs_date"].alias("position"),
         F.array_join(F.transform("readings", line), "").alias("text"),
     )
-    return _write_family(SERIES_FILES, stations, pieces, folder)
+    return _write_family(SERIES_FILES, stations, pieces, folder, text_files.write_text_files)
+
+
+def unpack_files(files: DataFrame, folder: str) -> int:
+    """Restore a folder from its packed form, a table of (file_path, file_text)."""
+    pieces = files.selectExpr("file_path", "0 AS position", "file_text AS text")
+    return text_files.write_text_files(pieces, folder, DIRECTORIES)

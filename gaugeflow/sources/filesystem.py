@@ -1,13 +1,18 @@
 """The few file operations that jobs need, on any file system that the session can reach."""
 
+import posixpath
 import re
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from pyarrow import fs
+from pyarrow import Buffer, fs
 from pyspark.sql import SparkSession
 
+# The file systems whose directories tell when a name was last added or removed.
+_WITH_DIRECTORY_TIMES = ("file:", "hdfs:", "viewfs:")
+
 
 def _resolve(spark: SparkSession, path: str):
     # By its full name, since going package by package costs a failed class lookup for each.
@@ -28,6 +33,46 @@ def open_in_task(qualified: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", qualified))
 
 
+def inside(root: str, file_path: str) -> str:
+    if {"", ".", ".."} & set(file_path.split("/")):
+        raise ValueError(f"{file_path!r} is not a plain path inside the folder")
+    return f"{root}/{file_path}"
+
+
+def exists_in_task(qualified: str) -> bool:
+    system, path = open_in_task(qualified)
+    return system.get_file_info(path).is_file
+
+
+def create_in_task(system: fs.FileSystem, path: str, blocks: Iterable[bytes | Buffer]) -> int:
+    """Write under a hidden name of this attempt's own, give the final name to the whole file, and return its size."""
+    draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.tmp"
+    with system.open_output_stream(draft, compression=None) as stream:
+        n_bytes = sum(map(stream.write, blocks))
+    system.move(draft, path)
+    return n_bytes
+
+
+def is_draft(name: str) -> bool:
+    return name.endswith(".tmp")
+
+
+def directory_stamp(spark: SparkSession, path: str) -> int | None:
+    """A number that changes whenever the directory's names do: None if it is missing, always 0 in an object store.
+
+    The call waits until the file system's clock has moved on, so no later change can have the same stamp.
+    """
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return None
+    if not qualify(spark, path).startswith(_WITH_DIRECTORY_TIMES):
+        return 0
+    milliseconds = system.getFileStatus(location).getModificationTime()
+    tick = 0.02 if milliseconds % 1000 else 2.0
+    time.sleep(min(max(milliseconds / 1000 + tick - time.time(), 0), tick))
+    return milliseconds
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)

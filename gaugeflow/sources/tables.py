@@ -36,12 +36,10 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise InputError(f"{path} does not exist")
 
 
-def require_table(spark: SparkSession, path: str, schema: StructType, allow_empty: bool = True) -> DataFrame:
+def require_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table after checking it. Spark alone would read a column that is absent as all null."""
     require_path(spark, path)
     table = read_table(spark, path, schema)
-    if not allow_empty and table.isEmpty():
-        raise InputError(f"{path} has no rows")
     stored = dict(spark.read.parquet(path).dtypes)
     lacking = [f"{name} {data_type}" for name, data_type in table.dtypes if stored.get(name) != data_type]
     if lacking:

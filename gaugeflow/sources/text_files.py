@@ -1,188 +1,185 @@
 """Folders of text files with exact names, as tables of (file_path, file_text).
 
 Spark's own sinks choose their file names. Its sources list on the driver, and pass over files that are empty
-or whose names start with `_` or `.`. So tasks list, read and write these files through Arrow's file systems.
-Paths in tables are relative to the folder.
+or whose names start with `_` or `.`. So tasks read and write these files through Arrow's file systems, and an
+`Inventory` tells which there are. Paths in tables are relative to the folder.
+
+A file's content is a column that is computed from its path. Spark therefore moves any later filter on the path, or
+on a code that follows from it, ahead of the reading, and the other files are never opened.
 """
 
-import os
+import hashlib
+import io
 import posixpath
-import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, groupby, islice
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from gaugeflow.execution import spread
-from gaugeflow.relational.rows import empty_table
-from gaugeflow.schemas import LONG, TEXT, record
+from gaugeflow.execution import materialize, measuring, scratch_folder, spread
+from gaugeflow.relational.skew import HotKeys, rows_per_task
 from gaugeflow.sources import filesystem
+from gaugeflow.sources.inventory import Inventory
 
-# Cuts an open file into parts, each with a number that tells where in the file it begins.
-Cutter = Callable[[pa.NativeFile], Iterator[tuple[int, bytes]]]
-FileContents = Iterator[tuple[str, Iterable[bytes | pa.Buffer]]]
-
-FILE_SIZES = record(file_path=TEXT, n_bytes=LONG)
+Blocks = Iterable[bytes | pa.Buffer]
+Contents = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[str, Blocks]]]
 
 _BLOCK_BYTES = 1 << 20
 _BATCH_BYTES = 16 << 20
-_BATCH_ROWS = 10_000
-
-
-def _inside(root: str, file_path: str) -> str:
-    if {"", ".", ".."} & set(file_path.split("/")):
-        raise ValueError(f"{file_path!r} is not a plain path inside the folder")
-    return f"{root}/{file_path}"
 
 
-def _paths_in(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
-    return chain.from_iterable(batch["file_path"].to_pylist() for batch in batches)
+def per_file(
+    spark: SparkSession, folder: str, read: Callable[..., Sequence], result_type: pa.DataType, *arguments: str | Column
+) -> Column:
+    """`read(file, *arguments)` with the open file of each row's `file_path`. A task holds a few results at a time."""
+    qualified = filesystem.qualify(spark, folder)
 
+    @F.arrow_udf(from_arrow_type(result_type))
+    def read_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        system, root = filesystem.open_in_task(qualified)
+        for batch in batches:
+            results, size = [], 0
+            for number, (file_path, *given) in enumerate(zip(*(field.to_pylist() for field in batch.flatten())), 1):
+                with io.BufferedReader(system.open_input_file(filesystem.inside(root, file_path))) as file:
+                    results.append(read(file, *given))
+                size += len(results[-1])
+                if size >= _BATCH_BYTES or number == len(batch):
+                    yield pa.array(results, result_type)
+                    results, size = [], 0
 
-def _names_and_sizes(system: fs.FileSystem, directory: str) -> Iterator[tuple[str, int]]:
-    """A mounted directory is walked entry by entry. Arrow's other file systems answer only as a whole."""
-    if isinstance(system, fs.LocalFileSystem):
-        with os.scandir(directory) as entries:
-            yield from ((entry.name, entry.stat().st_size) for entry in entries if entry.is_file())
-    else:
-        infos = system.get_file_info(fs.FileSelector(directory))
-        yield from ((info.base_name, info.size) for info in infos if info.is_file)
+    return read_file(F.struct("file_path", *arguments))
 
 
-def list_files(spark: SparkSession, folder: str, directory: str) -> DataFrame:
-    """Path and size of every file in one directory of the folder, which need not exist. None is opened."""
-    if not filesystem.exists(spark, f"{folder}/{directory}"):
-        return empty_table(spark, FILE_SIZES)
-    qualified = filesystem.qualify(spark, folder)
+def as_text(content: Column) -> Column:
+    return F.make_valid_utf8(content.cast("string"))
 
-    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = filesystem.open_in_task(qualified)
-        files = _names_and_sizes(system, f"{root}/{directory}")
-        while batch := list(islice(files, _BATCH_ROWS)):
-            names, sizes = zip(*batch)
-            yield pa.record_batch([[f"{directory}/{name}" for name in names], sizes], FILE_SIZES.names)
 
-    return spark.range(0, 1, numPartitions=1).mapInArrow(listing, FILE_SIZES)
+def read_text_files(paths: DataFrame, folder: str) -> DataFrame:
+    """The whole `file_text` of each `file_path` of a table or stream, read by the task that has the path."""
+    content = per_file(paths.sparkSession, folder, lambda file: file.read(), pa.binary())
+    return paths.select("file_path", as_text(content).alias("file_text"))
 
 
-def _whole(file: pa.NativeFile) -> Iterator[tuple[int, bytes]]:
-    yield 0, file.read()
+def _paths_in(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+    return chain.from_iterable(batch["file_path"].to_pylist() for batch in batches)
 
 
-def read_text_files(paths: DataFrame, folder: str, cut: Cutter = _whole) -> DataFrame:
-    """The `file_text` of each `file_path` of a table or stream, or of its parts with their `position`.
+def _blocks_of(system: fs.FileSystem, paths: Iterable[str]) -> Iterator[bytes]:
+    for path in paths:
+        with system.open_input_file(path) as file:
+            yield from iter(lambda: file.read(_BLOCK_BYTES), b"")
 
-    The paths are dealt out to all tasks first.
-    """
-    qualified = filesystem.qualify(paths.sparkSession, folder)
 
-    def as_batch(parts: list[tuple[str, int, bytes]]) -> pa.RecordBatch:
-        return pa.record_batch(list(zip(*parts)), ["file_path", "position", "content"])
+def _joined_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Blocks]]:
+    """The text of each file from its consecutive pieces, without a Python object per piece."""
 
-    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = filesystem.open_in_task(qualified)
-        parts, n_bytes = [], 0
-        for file_path in _paths_in(batches):
-            with system.open_input_file(_inside(root, file_path)) as file:
-                for position, content in cut(file):
-                    parts.append((file_path, position, content))
-                    n_bytes += len(content)
-                    if n_bytes >= _BATCH_BYTES or len(parts) >= _BATCH_ROWS:
-                        yield as_batch(parts)
-                        parts, n_bytes = [], 0
-        if parts:
-            yield as_batch(parts)
-
-    dealt = spread(paths.select("file_path"), "file_path")
-    parts = dealt.mapInArrow(read_partition, "file_path string, position long, content binary")
-    return parts.select("file_path", "position", F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"))
-
-
-def _runs_of_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
-    """Join the consecutive pieces of each file within a batch, without a Python object per piece."""
-    for batch in batches:
+    def runs_in(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
         runs = pc.run_end_encode(batch["file_path"])
         starts = pa.concat_arrays([pa.array([0], pa.int32()), runs.run_ends])
         texts = pc.binary_join(pa.ListArray.from_arrays(starts, batch["text"].cast(pa.string())), "")
-        yield from zip(runs.values.to_pylist(), (text.as_buffer() for text in texts))
-
+        return zip(runs.values.to_pylist(), (text.as_buffer() for text in texts))
 
-def _same_content(system: fs.FileSystem, path: str, other_path: str) -> bool:
-    with system.open_input_file(path) as one, system.open_input_file(other_path) as other:
-        blocks = range(0, max(one.size(), other.size()), _BLOCK_BYTES)
-        return all(one.read(_BLOCK_BYTES) == other.read(_BLOCK_BYTES) for _ in blocks)
+    for file_path, runs in groupby(chain.from_iterable(map(runs_in, batches)), key=itemgetter(0)):
+        yield file_path, map(itemgetter(1), runs)
 
 
-def _write_file(system: fs.FileSystem, path: str, blocks: Iterable[bytes | pa.Buffer]) -> str:
-    """Write under a hidden name of this attempt's own and give the final name only to a whole file."""
-    draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.tmp"
-    with system.open_output_stream(draft, compression=None) as stream:
-        for block in blocks:
-            stream.write(block)
-    if system.get_file_info(path).type == fs.FileType.NotFound:
-        system.move(draft, path)
-        return "written"
-    outcome = "unchanged" if _same_content(system, draft, path) else "conflicting"
-    system.delete_file(draft)
-    return outcome
+def _has_content(system: fs.FileSystem, path: str, blocks: Blocks) -> bool:
+    with system.open_input_file(path) as file:
+        return all(file.read(len(block)) == bytes(block) for block in blocks) and not file.read(1)
 
 
-def _write_all(rows: DataFrame, contents: Callable[[Iterator[pa.RecordBatch]], FileContents], folder: str) -> int:
-    qualified = filesystem.qualify(rows.sparkSession, folder)
+def _write_all(rows: DataFrame, contents: Contents, folder: str, inventoried: Sequence[str] = ()) -> int:
+    spark = rows.sparkSession
+    qualified = filesystem.qualify(spark, folder)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = filesystem.open_in_task(qualified)
-        outcomes, directories = Counter(), set()
+        totals, directories = Counter(), set()
         for file_path, blocks in contents(batches):
-            path = _inside(root, file_path)
+            path, recorder = filesystem.inside(root, file_path), recorders.get(posixpath.dirname(file_path))
             if posixpath.dirname(path) not in directories:
                 directories.add(posixpath.dirname(path))
                 system.create_dir(posixpath.dirname(path))
-            outcomes[_write_file(system, path, blocks)] += 1
-        yield pa.record_batch({name: [outcomes[name]] for name in ("written", "conflicting")})
-
-    counts = rows.mapInArrow(write_partition, "written long, conflicting long")
-    written, conflicting = counts.agg(F.sum("written"), F.sum("conflicting")).first()
-    if conflicting:
+            n_bytes = system.get_file_info(path).size
+            if n_bytes is None:
+                if recorder:
+                    recorder.unseal()
+                n_bytes = filesystem.create_in_task(system, path, blocks)
+                totals["written"] += 1
+            elif not _has_content(system, path, blocks):
+                totals["conflicting"] += 1
+            if recorder:
+                recorder.add(file_path, n_bytes)
+                totals["largest"] = max(totals["largest"], n_bytes)
+        for recorder in recorders.values():
+            recorder.flush()
+        yield pa.record_batch({name: [totals[name]] for name in ("written", "conflicting", "largest")})
+
+    with ExitStack() as stack:
+        opened = ((name, stack.enter_context(Inventory(spark, folder, name).recording())) for name in inventoried)
+        recorders = {name: recorder for name, recorder in opened if recorder}
+        of_tasks = rows.mapInArrow(write_partition, "written long, conflicting long, largest long").collect()
+        for recorder in recorders.values():
+            recorder.largest = max((task.largest for task in of_tasks), default=0)
+    if conflicting := sum(task.conflicting for task in of_tasks):
         raise FileExistsError(f"{conflicting} files in {folder} exist with other content and were left alone")
-    return written or 0
+    return sum(task.written for task in of_tasks)
 
 
-def write_text_files(pieces: DataFrame, folder: str) -> int:
+def write_text_files(pieces: DataFrame, folder: str, inventoried: Sequence[str] = ()) -> int:
     """Write rows of (file_path, position, text) as UTF-8 files and return how many are new.
 
-    A file is the text of its pieces in order of position. The pieces are made all over the cluster,
-    sorted with spilling and streamed out, so no file is ever held in memory. An existing file is never
-    replaced: a rerun or a retried task finds it unchanged, and other content is an error.
+    A file is the text of its pieces in order of position. The pieces are made all over the cluster, sorted with
+    spilling and streamed out, so no file is ever held in memory, and a file gets its name only when it is whole.
+    An existing file is never replaced: a rerun or a retried task finds it unchanged, and other content is an error.
+    The inventories of the `inventoried` directories are kept up to date.
     """
+    in_order = spread(pieces, "file_path").sortWithinPartitions("file_path", "position")
+    return _write_all(in_order.select("file_path", "text"), _joined_pieces, folder, inventoried)
 
-    def contents(batches: Iterator[pa.RecordBatch]) -> FileContents:
-        for file_path, runs in groupby(_runs_of_text(batches), key=itemgetter(0)):
-            yield file_path, map(itemgetter(1), runs)
 
-    in_order = spread(pieces, "file_path").sortWithinPartitions("file_path", "position")
-    return _write_all(in_order.select("file_path", "text"), contents, folder)
+def write_uneven_files(pieces: DataFrame, folder: str, inventoried: Sequence[str] = ()) -> int:
+    """`write_text_files` where a file may have more pieces than one task should sort.
+
+    Such a file is range-sorted into fragments by many tasks. One task then only copies their bytes, in order.
+    """
+    spark = pieces.sparkSession
+    pieces, n_pieces = measuring(materialize, pieces, "count(*)")
+    ordinary, crowded = HotKeys.of(pieces, ["file_path"], n_pieces).split(pieces)
+    n_written = write_text_files(ordinary, folder, inventoried)
+    if crowded is None:
+        return n_written
+
+    def joined_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Blocks]]:
+        system, root = filesystem.open_in_task(qualified)
+        for file_path in _paths_in(batches):
+            own = fs.FileSelector(f"{root}/{hashlib.sha256(file_path.encode()).hexdigest()}")
+            finished = (info.path for info in system.get_file_info(own) if not filesystem.is_draft(info.base_name))
+            yield file_path, _blocks_of(system, sorted(finished))
+
+    with filesystem.new_subfolder(spark, scratch_folder(spark, "steps/fragments")) as fragments:
+        qualified, order = filesystem.qualify(spark, fragments), ["file_path", "position"]
+        ranges = crowded.repartitionByRange(n_pieces // rows_per_task(spark) + 1, *order).sortWithinPartitions(*order)
+        fragment = F.format_string("%s/%09d", F.sha2("file_path", 256), F.spark_partition_id())
+        _write_all(ranges.select(fragment.alias("file_path"), "text"), _joined_pieces, fragments)
+        paths = spread(crowded.select("file_path").distinct(), "file_path")
+        return n_written + _write_all(paths, joined_fragments, folder, inventoried)
 
 
-def copy_files(paths: DataFrame, source_folder: str, folder: str) -> int:
+def copy_files(paths: DataFrame, source_folder: str, folder: str, inventoried: Sequence[str] = ()) -> int:
     """Copy each distinct `file_path` byte for byte, with the guarantees of `write_text_files`."""
     source = filesystem.qualify(paths.sparkSession, source_folder)
 
-    def contents(batches: Iterator[pa.RecordBatch]) -> FileContents:
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Blocks]]:
         system, root = filesystem.open_in_task(source)
-        for file_path in _paths_in(batches):
-            with system.open_input_file(_inside(root, file_path)) as file:
-                yield file_path, (file.read(_BLOCK_BYTES) for _ in range(0, file.size(), _BLOCK_BYTES))
-
-    return _write_all(spread(paths.select("file_path"), "file_path"), contents, folder)
-
+        return ((path, _blocks_of(system, [filesystem.inside(root, path)])) for path in _paths_in(batches))
 
-def unpack_files(files: DataFrame, folder: str) -> int:
-    """Restore a folder from its packed form, a table of (file_path, file_text)."""
-    return write_text_files(files.selectExpr("file_path", "0 AS position", "file_text AS text"), folder)
+    return _write_all(spread(paths.select("file_path"), "file_path"), contents, folder, inventoried)

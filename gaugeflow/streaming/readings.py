@@ -1,5 +1,7 @@
 """Streams over arriving readings and series files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,11 +11,11 @@ from gaugeflow.execution import materialize
 from gaugeflow.functions.paths import SERIES_FILES
 from gaugeflow.operators.readings import current_years, with_year_summary
 from gaugeflow.schemas import DATE, DISCHARGE, DOUBLE, GAUGE_READINGS, INT, LONG, TEXT, TIMESTAMP, record
-from gaugeflow.sources import archive, filesystem
+from gaugeflow.sources import archive
+from gaugeflow.sources.inventory import Inventory
 from gaugeflow.sources.keyed_table import KeyedTable
-from gaugeflow.sources.tables import read_table
-from gaugeflow.sources.text_files import FILE_SIZES, read_text_files
-from gaugeflow.streaming.runner import Pace, deliver_rows, for_each_batch, read_landing, repeat, start
+from gaugeflow.sources.text_files import read_text_files
+from gaugeflow.streaming.runner import Pace, for_each_batch, read_landing, start, while_running
 
 _STATUS = record(
     station_id=TEXT, n_valid=LONG, last_valid=DATE, last_discharge=DOUBLE, last_fetched_at=TIMESTAMP
@@ -59,31 +61,20 @@ def stream_series_files(
 ) -> StreamingQuery:
     """Ingest each series file of an archive folder exactly once, as it appears.
 
-    New files are first noted in the table `arrivals`, which the stream reads; the files themselves are opened
-    in tasks. Accepted and rejected lines are two partitions of one file sink, so one commit covers both.
+    The stream follows the parts of the archive's inventory, so a trigger costs only its new files. Files that others
+    put there, which must appear whole, are noted as strays when the directory has changed without the inventory.
+    Accepted and rejected lines are two partitions of one file sink, so one commit covers both.
     """
-    arrivals = f"{folder}/arrivals"
+    inventory, strays = Inventory(spark, archive_folder, SERIES_FILES.directory), f"{folder}/strays"
+    note_strays = partial(inventory.note_strays, strays, pace.batch_bytes)
+    note_strays()
+    files = read_text_files(inventory.arrivals(strays, pace.batch_bytes), archive_folder)
     outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
-
-    def run_once() -> StreamingQuery:
-        _note_arrivals(spark, archive_folder, arrivals, pace.batch_bytes)
-        paths = spark.readStream.schema(FILE_SIZES).option("maxFilesPerTrigger", 1).parquet(arrivals)
-        lines = archive.series_lines(read_text_files(paths, archive_folder)).withColumn("outcome", outcome)
-        writer = lines.writeStream.format("parquet").partitionBy("outcome").option("path", f"{folder}/lines")
-        return start(writer, folder, Pace())
-
-    for directory in (arrivals, f"{archive_folder}/{SERIES_FILES.directory}"):
-        filesystem.make_folder(spark, directory)
-    return repeat(spark, run_once, folder, pace)
-
-
-def _note_arrivals(spark: SparkSession, archive_folder: str, arrivals: str, batch_bytes: int) -> None:
-    """Add the series files that are not in `arrivals` yet, as one Parquet file for about every `batch_bytes`."""
-    present = archive.list_family(spark, archive_folder, SERIES_FILES).where("n_bytes > 0").select(*FILE_SIZES.names)
-    new = materialize(present.join(read_table(spark, arrivals, FILE_SIZES), "file_path", "left_anti"))
-    n_files, n_bytes = new.agg(F.count("*"), F.sum("n_bytes")).first()
-    if n_files:
-        deliver_rows(new.repartitionByRange(min(n_files, -(-n_bytes // batch_bytes)), "file_path"), arrivals)
+    writer = archive.series_lines(files).withColumn("outcome", outcome).writeStream
+    query = start(writer.format("parquet").partitionBy("outcome").option("path", f"{folder}/lines"), folder, pace)
+    if pace.every is not None:
+        while_running(spark, query, pace.every, note_strays)
+    return query
 
 
 def _read_lines(spark: SparkSession, folder: str, outcome: str) -> DataFrame:

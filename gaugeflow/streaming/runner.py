@@ -1,9 +1,15 @@
 """Starting streams, and feeding them history."""
 
+import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
+from threading import Thread
 
+from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from gaugeflow.sources import filesystem
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -49,12 +57,19 @@ def for_each_batch(
     return start(writer, folder, pace)
 
 
-def repeat(spark: SparkSession, run_once: Callable[[], StreamingQuery], folder: str, pace: Pace) -> StreamingQuery:
-    """Start a stream that handles what has arrived and stops: once, or again at `every` interval of the pace."""
-    if pace.every is None:
-        return run_once()
-    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return for_each_batch(ticks, lambda *_: run_once().awaitTermination(), f"{folder}/ticks", pace)
+def while_running(spark: SparkSession, query: StreamingQuery, every: str, action: Callable[[], None]) -> None:
+    """Repeat an action at an interval until the query ends. One that fails is logged and tried again next time."""
+    seconds = spark.sql("SELECT unix_micros(timestamp_micros(0) + cast(? AS INTERVAL)) / 1e6", [every]).first()[0]
+
+    def repeat() -> None:
+        while query.isActive:
+            try:
+                action()
+            except (PySparkException, Py4JJavaError):
+                _log.exception("A step beside the stream %s failed", query.id)
+            time.sleep(seconds)
+
+    Thread(target=inheritable_thread_target(spark)(repeat), daemon=True).start()
 
 
 def deliver_rows(rows: DataFrame, landing: str) -> None:
@@ -74,9 +89,9 @@ def backfill(
     Each span is delivered and worked off by a run of its own, oldest first. The live stream can then
     continue from the same checkpoint.
     """
-    time = F.col(time_column)
-    first, last = history.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).fillna(0).first()
+    moment = F.col(time_column)
+    first, last = history.agg(F.unix_micros(F.min(moment)), F.unix_micros(F.max(moment))).fillna(0).first()
     limits = [first + (last + 1 - first) * period // n_periods for period in range(n_periods + 1)]
     for begin, end in pairwise(F.timestamp_micros(F.lit(limit)) for limit in limits):
-        deliver(history.where((time >= begin) & (time < end)))
+        deliver(history.where((moment >= begin) & (moment < end)))
         start_stream().awaitTermination()

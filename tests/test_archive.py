@@ -1,6 +1,5 @@
 """The CSV archive. The files, damaged ones included, are made up for these tests."""
 
-import io
 import math
 import random
 from datetime import date
@@ -9,14 +8,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.delimited import cut_at_records, split_records
+from gaugeflow.functions.delimited import split_records
+from gaugeflow.functions.paths import SERIES_FILES
 from gaugeflow.jobs import archive as jobs
 from gaugeflow.jobs.crawl import build_discharge
 from gaugeflow.operators.crawl import pending_work
 from gaugeflow.operators.pages import parse_pages
 from gaugeflow.relational.rows import small_table
-from gaugeflow.schemas import GAUGE_READINGS, GAUGE_STATIONS, INT, PORTAL_PAGES, TEXT, record
+from gaugeflow.schemas import GAUGE_READINGS, GAUGE_STATIONS, PORTAL_PAGES, TEXT, record
 from gaugeflow.sources import archive
+from gaugeflow.sources.byte_ranges import read_in_ranges
+from gaugeflow.sources.inventory import Inventory
 from gaugeflow.sources.tables import InputError
 from gaugeflow.streaming.readings import read_ingested_readings, stream_series_files
 from tests.builders import entry, files_in, grid_html, page, reading, store, table, tuples
@@ -161,13 +163,45 @@ def test_a_large_basin_is_typed_in_several_partitions_with_the_same_positions(st
     assert len({row[3] for row in rows}) == 4
 
 
-def test_any_text_has_the_same_records_whole_and_in_parts(spark):
+@pytest.mark.parametrize("part_bytes", [1, 7])
+def test_any_text_has_the_same_records_whole_and_in_byte_ranges(spark, tmp_path, part_bytes):
     draw = random.Random(0)
-    texts = ["".join(draw.choices('a;""\n\n\r', k=draw.randrange(40))) for _ in range(1500)]
-
-    def records(parts_of) -> list[tuple]:
-        rows = [(text_no, *part) for text_no, text in enumerate(texts) for part in parts_of(text)]
-        parts = small_table(spark, rows, record(text_no=INT, before=INT, part=TEXT))
-        return tuples(parts.select("*", F.posexplode(split_records("part"))), "text_no", F.expr("before + pos"), "col")
-
-    assert records(lambda text: cut_at_records(io.BytesIO(text.encode()), 3)) == records(lambda text: [(0, text)])
+    texts = {f"all/{n}": "".join(draw.choices('a_;""\n\n\r', k=draw.randrange(40))) for n in range(1500)}
+    (tmp_path / "all").mkdir()
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+
+    def records(parts) -> list[tuple]:
+        split = parts.select("*", F.posexplode(split_records("file_text")))
+        return tuples(split, "file_path", F.expr("position + pos"), "col")
+
+    whole = small_table(spark, texts.items(), record(file_path=TEXT, file_text=TEXT)).withColumn("position", F.lit(0))
+    files = Inventory(spark, str(tmp_path), "all").listing().files
+    assert records(read_in_ranges(files, str(tmp_path), part_bytes, has_quoting=True)) == records(whole)
+
+
+def test_a_large_series_file_gives_the_same_lines_when_it_is_read_in_ranges(spark, folder):
+    listing = archive.list_family(spark, str(folder), SERIES_FILES)
+    whole, in_ranges = (archive.read_series_lines(listing, str(folder), size) for size in (1000, 18))
+    assert in_ranges.dtypes == whole.dtypes and tuples(in_ranges) == tuples(whole)
+
+
+@pytest.mark.parametrize("part_bytes", [1000, 10])
+def test_a_filter_on_one_station_opens_only_its_file(spark, folder, part_bytes):
+    lines = archive.read_series_lines(archive.list_family(spark, str(folder), SERIES_FILES), str(folder), part_bytes)
+    readings = archive.accepted_readings(lines)
+    for code in ("S1", "S2", "S4"):
+        (folder / f"OUTPUT/{code}.csv").unlink()
+    assert tuples(readings.where("station_id = 'S3'")) == [("S3", date(1990, 1, 15), None)]
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        readings.collect()
+
+
+def test_a_large_basin_is_sorted_in_ranges_and_has_the_same_bytes(spark, strained, tmp_path):
+    entries = [entry(f"S{n}", "AAAB"[n % 4], -n * n, name=f'é;"{n}"\n') for n in range(120)] + [entry("S", "C")]
+    for session, name in ((spark, "whole"), (strained, "ranged")):
+        rows = table(session, GAUGE_STATIONS, entries).repartition(3)
+        assert archive.write_station_catalog(rows.select("basin_code").distinct(), rows, str(tmp_path / name)) == 3
+    whole, ranged = (files_in(tmp_path / name / "META") for name in ("whole", "ranged"))
+    assert {name: file[0] for name, file in ranged.items()} == {name: file[0] for name, file in whole.items()}
+    assert Inventory(spark, str(tmp_path / "ranged"), "META").listing().files.count() == 3

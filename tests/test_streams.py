@@ -6,11 +6,13 @@ from datetime import date, timedelta
 import pytest
 
 from gaugeflow.jobs.crawl import page_quarantine
-from gaugeflow.schemas import GAUGE_READINGS, PORTAL_PAGES
+from gaugeflow.schemas import ARCHIVE_FILES, GAUGE_READINGS, PORTAL_PAGES
+from gaugeflow.sources.archive import unpack_files
+from gaugeflow.sources.inventory import Inventory
 from gaugeflow.sources.keyed_table import KeyedTable
 from gaugeflow.streaming import pages, readings
 from gaugeflow.streaming.runner import Pace
-from tests.builders import NOON, files_in, grid_html, listing_html, page, series, sheet_html, store, tuples
+from tests.builders import NOON, files_in, grid_html, listing_html, page, series, sheet_html, store, table, tuples
 
 
 @pytest.fixture
@@ -85,6 +87,7 @@ def test_each_series_file_is_ingested_once_over_several_runs(spark, tmp_path, ou
 
     def run(**files: str) -> int:
         for code, text in files.items():
+            (folder / "OUTPUT").mkdir(parents=True, exist_ok=True)
             (folder / f"OUTPUT/{code}.csv").write_text(text)
         stream = readings.stream_series_files(spark, str(folder), out, Pace(batch_bytes=1))
         stream.awaitTermination()
@@ -104,19 +107,31 @@ def test_each_series_file_is_ingested_once_over_several_runs(spark, tmp_path, ou
     assert tuples(readings.read_quarantined_lines(spark, out)) == [("OUTPUT/S1.csv", 3, "field_count", "bad")]
 
 
-def test_a_running_stream_picks_up_files_that_appear_later(spark, tmp_path, out):
-    stream = readings.stream_series_files(spark, str(tmp_path), out, Pace(every="100 milliseconds"))
+def test_a_running_stream_picks_up_files_that_appear_later_and_walks_only_for_strays(spark, tmp_path, out, monkeypatch):
+    def counted_walk(inventory):
+        walks.append(inventory)
+        return walk(inventory)
 
-    def wait_for_batch(number: int) -> None:
+    def wait_for(n_readings: int) -> None:
         deadline = time.monotonic() + 120
-        while not (tmp_path / f"out/checkpoint/commits/{number}").exists():
+        while not stream.recentProgress or readings.read_ingested_readings(spark, out).count() < n_readings:
             assert not stream.awaitTermination(0.1) and time.monotonic() < deadline
 
+    walks, walk, folder = [], Inventory._walk, tmp_path / "archive"
+    monkeypatch.setattr(Inventory, "_walk", counted_walk)
+    first = {"file_path": "OUTPUT/S0.csv", "file_text": ";0\n15/01/1990;0\n"}
+    unpack_files(table(spark, ARCHIVE_FILES, [first]), str(folder))
+    stream = readings.stream_series_files(spark, str(folder), out, Pace(every="100 milliseconds"))
     try:
-        for number in range(2):
+        wait_for(1)
+        assert walks == []
+        for number in (1, 2):
             (tmp_path / "draft").write_text(f";0\n15/01/1990;{number}\n")
-            (tmp_path / "draft").rename(tmp_path / f"OUTPUT/S{number}.csv")
-            wait_for_batch(number)
+            (tmp_path / "draft").rename(folder / f"OUTPUT/S{number}.csv")
+            wait_for(number + 1)
+        assert len(walks) == 2 and [query.id for query in spark.streams.active] == [stream.id]
+        Inventory(spark, str(folder), "OUTPUT").take_stock()
+        stream.processAllAvailable()
     finally:
         stream.stop()
-    assert tuples(readings.read_ingested_readings(spark, out), "station_id", "discharge") == [("S0", 0), ("S1", 1)]
+    assert tuples(readings.read_ingested_readings(spark, out), "discharge") == [(0,), (1,), (2,)]
