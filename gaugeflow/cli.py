@@ -11,7 +11,19 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeflow.jobs import archive, catalog, crawl, dataset, full_run, models, readings, release_changes, repairs
+from gaugeflow.jobs import (
+    archive,
+    catalog,
+    crawl,
+    dataset,
+    deliveries,
+    full_run,
+    merging,
+    models,
+    readings,
+    release_changes,
+    repairs,
+)
 from gaugeflow.plans.registry import named_queries
 from gaugeflow.session import build_session, local_session
 from gaugeflow.sources.releases import Release, open_release
@@ -52,6 +64,7 @@ _COMMANDS = (
     dataset.build_dataset_from_files,
     dataset.extend_dataset,
     release_changes.compare_releases,
+    merging.merge_datasets,
     dataset.number_stations,
     dataset.prepare_region_layer,
     dataset.export_with_sentinels,
@@ -61,6 +74,9 @@ _COMMANDS = (
     archive.find_damaged_files,
     archive.export_archive,
     archive.unpack_archive,
+    archive.take_stock,
+    deliveries.extract_wanted_series,
+    deliveries.publish_quality_flags,
     repairs.redo_damaged_files,
     repairs.repair_catalog,
     catalog.refresh_catalog,
@@ -100,6 +116,8 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
             _add_options(parser, kind)
         elif kind is bool:
             parser.add_argument(option, action="store_true")
+        elif typing.get_origin(parameter.annotation) is Sequence:
+            parser.add_argument(option, type=kind, nargs="+", default=(), required=parameter.default is parameter.empty)
         elif parameter.default is parameter.empty:
             parser.add_argument(option, type=convert.get(kind, kind), required=True)
         else:

@@ -7,7 +7,7 @@ from gaugeflow.execution import materialize, scratch_folder
 from gaugeflow.functions.paths import CATALOG_FILES, SERIES_FILES, FileFamily
 from gaugeflow.jobs import archive as archive_jobs
 from gaugeflow.jobs import crawl as crawl_jobs
-from gaugeflow.jobs import repairs
+from gaugeflow.jobs import deliveries, repairs
 from gaugeflow.operators import crawl
 from gaugeflow.plans.inputs import Inputs
 from gaugeflow.sources import archive
@@ -71,7 +71,8 @@ def resume_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     folder = unpacked_archive(spark, inputs)
     crawl_jobs.build_discharge(spark, folder, inputs.pages_path, folder)
-    there_now = archive.finished_codes(spark, folder, SERIES_FILES).withColumn("is_there", F.lit(True))
+    stations = materialize(archive.scan_station_catalog(spark, folder).select("station_id").distinct())
+    there_now = archive.finished_codes(stations, folder, SERIES_FILES).withColumn("is_there", F.lit(True))
     readings = archive.scan_discharge(spark, folder)
     totals = readings.groupBy("station_id").agg(
         F.count("*").cast("int").alias("n_dates"),
@@ -81,10 +82,7 @@ def resume_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     outcome = F.when(F.col("was_there"), "skipped").when(F.col("is_there"), "built").otherwise("pending")
     return (
-        archive.scan_station_catalog(spark, folder)
-        .select("station_id")
-        .distinct()
-        .join(_there_before(inputs, SERIES_FILES), "station_id", "left")
+        stations.join(_there_before(inputs, SERIES_FILES), "station_id", "left")
         .join(there_now, "station_id", "left")
         .select("station_id", outcome.alias("outcome"))
         .join(totals, "station_id", "left")
@@ -103,3 +101,13 @@ def redo_damaged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each file when the archive was repaired into a new folder: copied, rebuilt or pending."""
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "repaired")
     return repairs.redo_damaged_files(spark, unpacked_archive(spark, inputs), inputs.pages_path, folder).read("report")
+
+
+def extract_wanted_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations of the catalog files that drain over 100 km², each with the values that were delivered for it."""
+    folder = unpacked_archive(spark, Inputs(spark, data_dir))
+    release = deliveries.extract_wanted_series(spark, folder, scratch_folder(spark, "extract"))
+    in_order = F.sort_array(F.collect_list(F.struct("obs_date", "discharge"))).alias("readings")
+    series = release.read("series").where("discharge IS NOT NULL").groupBy("station_id").agg(in_order)
+    lists = {f"{name}s": F.coalesce(F.col("readings")[name], F.array()) for name in ("obs_date", "discharge")}
+    return release.read("stations").join(series.hint("merge"), "station_id", "left").withColumns(lists).drop("readings")

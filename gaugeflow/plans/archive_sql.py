@@ -74,3 +74,19 @@ SELECT 'OUTPUT/' || station_id || '.csv', count(obs_date),
        strftime(min(obs_date), '%d/%m/%Y'), strftime(max(obs_date), '%d/%m/%Y'), count(discharge), sum(discharge)
 FROM stations LEFT JOIN readings USING (station_id) GROUP BY station_id
 """
+
+EXTRACT_WANTED_SERIES = f"""
+WITH {FILES},
+wanted AS (
+    FROM file_entries WHERE area > 100
+    QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY basin_code, row_pos) = 1
+),
+delivered AS (
+    SELECT station_id, list(obs_date ORDER BY obs_date) AS dates, list(discharge ORDER BY obs_date) AS numbers
+    FROM file_readings WHERE discharge IS NOT NULL GROUP BY ALL
+)
+SELECT station_id, basin_code, area,
+       CASE WHEN file_path IS NULL THEN 'no_file' WHEN dates IS NULL THEN 'no_data' ELSE 'delivered' END AS outcome,
+       coalesce(dates, []) AS obs_dates, coalesce(numbers, []) AS discharges
+FROM wanted LEFT JOIN series_files USING (station_id) LEFT JOIN delivered USING (station_id)
+"""

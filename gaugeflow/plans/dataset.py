@@ -1,11 +1,12 @@
 """Queries on the time-by-station dataset and its parts."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow.execution import materialize, materialize_joined, scratch_folder
-from gaugeflow.jobs import dataset, full_run
+from gaugeflow.execution import materialize, materialize_joined, scratch_folder, side_by_side
+from gaugeflow.jobs import dataset, full_run, merging
 from gaugeflow.jobs.release_changes import compare_releases
 from gaugeflow.operators import screening, series
 from gaugeflow.operators.numbering import index_stations
@@ -48,18 +49,33 @@ def build_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return _overview(_publish(spark, data_dir))
 
 
+def _publish_from_files(spark: SparkSession, data_dir: str) -> Release:
+    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "dataset")
+    return dataset.build_dataset_from_files(spark, unpacked_archive(spark, inputs), *_lookup_paths(inputs), folder)
+
+
+def _publish_from_pages(spark: SparkSession, data_dir: str) -> Release:
+    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "full-run")
+    return full_run.build_dataset_from_pages(spark, inputs.pages_path, *_lookup_paths(inputs), folder)
+
+
 def build_dataset_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations of the dataset that is published straight from the CSV archive."""
-    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "dataset")
-    archive_folder = unpacked_archive(spark, inputs)
-    return _overview(dataset.build_dataset_from_files(spark, archive_folder, *_lookup_paths(inputs), folder))
+    return _overview(_publish_from_files(spark, data_dir))
 
 
 def build_dataset_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations of the dataset that is published from the raw pages, through all three stages."""
-    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "full-run")
-    release = full_run.build_dataset_from_pages(spark, inputs.pages_path, *_lookup_paths(inputs), folder)
-    return _overview(release)
+    return _overview(_publish_from_pages(spark, data_dir))
+
+
+def merge_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations after merging the datasets of the tables, the pages and the files, in that order of priority."""
+    runs = (partial(publish, spark, data_dir) for publish in (_publish, _publish_from_pages, _publish_from_files))
+    folders = [release.folder for release in side_by_side(spark, *runs)]
+    merged = merging.read_merge_overview(merging.merge_datasets(spark, folders, scratch_folder(spark, "merged")))
+    described = ["station_index", "station_id", "source_no", "number", "name", "area", "last_update"]
+    return merged.select(*described, "n_own", "n_merged", "n_conflicts", "merged_sum")
 
 
 def conform_to_template(spark: SparkSession, data_dir: str) -> DataFrame:

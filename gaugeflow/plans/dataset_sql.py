@@ -139,3 +139,38 @@ FROM (
 UNION ALL
 SELECT station_index, -1, station_id, number, 'station_added', NULL, NULL, NULL FROM published WHERE first_release = 2
 """
+
+
+def _merge_source(number: int, stations: str, tables: str, readings: str) -> str:
+    return f"""
+SELECT *, {number} AS source_no FROM ({stations}) LEFT JOIN (
+    WITH {tables} SELECT station_id, list(struct_pack(obs_date, discharge)) AS series
+    FROM {readings} WHERE discharge IS NOT NULL AND {ON_CALENDAR} GROUP BY ALL
+) USING (station_id)"""
+
+
+MERGE_DATASETS = f"""
+WITH sources AS MATERIALIZED (
+    {_merge_source(1, BUILD_DATASET, READINGS, "readings")}
+    UNION ALL {_merge_source(2, BUILD_DATASET_FROM_PAGES, PAGES, "crawled_readings")}
+    UNION ALL {_merge_source(3, BUILD_DATASET_FROM_FILES, FILES, "file_readings")}
+),
+merged_months AS (
+    SELECT station_id, arg_min(discharge, source_no) AS discharge, count(DISTINCT discharge::FLOAT) > 1 AS conflicts
+    FROM (SELECT station_id, source_no, unnest(series, recursive := true) FROM sources) GROUP BY station_id, obs_date
+),
+merged AS (
+    SELECT station_id, count(*) AS n, count(*) FILTER (conflicts) AS n_differing, sum(discharge) AS merged_sum
+    FROM merged_months GROUP BY ALL
+),
+own AS (
+    SELECT *, max(strptime(last_update, '%d-%m-%Y')) OVER station AS updated FROM sources
+    WINDOW station AS (PARTITION BY station_id) QUALIFY source_no = min(source_no) OVER station
+),
+counted AS (SELECT *, row_number() OVER (PARTITION BY wmo_reg, wmo_subreg ORDER BY source_no, station_index) k FROM own)
+SELECT row_number() OVER (ORDER BY source_no, counted.station_index) - 1 AS station_index, station_id, source_no,
+       CASE WHEN k <= 9999 THEN (wmo_reg * 100 + wmo_subreg)::BIGINT * 10000 + 9999 - k END AS number, name, area,
+       strftime(updated, '%d-%m-%Y') AS last_update, n_months AS n_own, coalesce(n, 0)::INT AS n_merged,
+       coalesce(n_differing, 0)::INT AS n_conflicts, merged_sum
+FROM counted LEFT JOIN merged USING (station_id)
+"""

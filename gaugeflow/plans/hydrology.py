@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow.operators import extremes, hydrology, runoff
+from gaugeflow.operators import extremes, hydrology, reservoirs, runoff
 from gaugeflow.operators.regions import prepare_regions
 from gaugeflow.plans.inputs import Inputs
 
@@ -64,3 +64,8 @@ def track_regional_droughts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The droughts on the half-degree grid, each with its start, end, extent and peak."""
     inputs = Inputs(spark, data_dir)
     return extremes.track_regional_droughts(inputs.eligible, inputs.years)
+
+
+def reservoir_storage_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The storage that each river needs to supply 30 to 90 percent of its mean flow, and the dry period behind it."""
+    return reservoirs.reservoir_storage_yield(Inputs(spark, data_dir).years)

@@ -83,3 +83,32 @@ WITH {ENTRIES}, {READINGS}
 SELECT basin_code, list(1000 * discharge / area) AS numbers
 FROM stations JOIN monthly USING (station_id) WHERE area > 100 GROUP BY ALL
 """
+
+# A deficit is the running sum of shortfalls in an unbroken stretch of months, less the lowest that this sum has been.
+RESERVOIR_STORAGE_YIELD = f"""
+WITH {READINGS},
+flows AS (
+    SELECT *, (count(*) OVER station)::INT AS n_values, avg(discharge) OVER station AS mean,
+           time_index - row_number() OVER (PARTITION BY station_id ORDER BY obs_date) AS stretch
+    FROM monthly WHERE discharge >= 0 WINDOW station AS (PARTITION BY station_id) QUALIFY n_values >= 120
+),
+balances AS (
+    SELECT *, mean * draft_pct / 100 AS draft, sum((draft - discharge) * day(last_day(obs_date)) * 86400) OVER (
+        PARTITION BY station_id, draft_pct, stretch ORDER BY obs_date) AS balance
+    FROM flows, (VALUES (30), (50), (70), (90)) drafts(draft_pct)
+),
+deficits AS (
+    SELECT *, balance - least(0, min(balance) OVER (
+        PARTITION BY station_id, draft_pct, stretch ORDER BY obs_date)) AS deficit
+    FROM balances
+),
+runs AS (
+    SELECT *, max(deficit) OVER (PARTITION BY station_id, draft_pct) AS storage_m3,
+           time_index - row_number() OVER (PARTITION BY station_id, draft_pct, deficit > 0 ORDER BY obs_date) AS run
+    FROM deficits
+),
+periods AS (SELECT *, min(obs_date) OVER (PARTITION BY station_id, draft_pct, deficit > 0, run) AS began FROM runs)
+SELECT station_id, draft_pct, n_values, draft, storage_m3,
+       min(began) FILTER (deficit > 0) AS critical_start, min(obs_date) FILTER (deficit > 0) AS critical_end
+FROM periods WHERE deficit >= storage_m3 * (1 - 1e-9) GROUP BY ALL
+"""

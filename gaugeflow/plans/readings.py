@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.execution import scratch_folder
+from gaugeflow.jobs import deliveries
 from gaugeflow.jobs import readings as reading_jobs
 from gaugeflow.operators import audit, log_checks, pages, readings, series_checks
 from gaugeflow.plans.inputs import Inputs
@@ -72,3 +73,10 @@ def discharge_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest abrupt change in each station's yearly flow, with its significance."""
     return series_checks.detect_level_shifts(Inputs(spark, data_dir).years)
+
+
+def publish_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every monthly value of the kept stations with its quality flag, sparing floods that neighbours share."""
+    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "flags")
+    paths = inputs.stations_path, inputs.readings_path, inputs.denied_path
+    return deliveries.publish_quality_flags(spark, *paths, folder).read("flags")

@@ -1,6 +1,7 @@
 """The queries on the reading log in DuckDB's SQL."""
 
-from gaugeflow.plans.shared_sql import FILES, PAGES, READINGS, finite
+from gaugeflow.plans.duplicates_sql import IDENTICAL_SERIES
+from gaugeflow.plans.shared_sql import FILES, PAGES, READINGS, SCREENED, finite
 
 STATION_RECORD_SUMMARY = f"""
 WITH {READINGS}
@@ -122,3 +123,31 @@ FROM (
     UNION ALL SELECT 'all', 0, station_id FROM reported
 ) GROUP BY ALL
 """
+
+PUBLISH_QUALITY_FLAGS = f"""
+WITH {SCREENED},
+seasons AS (
+    SELECT station_id, month(obs_date) AS season, list_sort(list(discharge))[(count(*) + 1) // 2] AS usual
+    FROM monthly GROUP BY ALL HAVING count(*) >= 5
+),
+ratios AS (
+    SELECT station_id, obs_date, discharge, if(usual > 0, discharge / usual, NULL) AS ratio,
+           floor(2 * lon) AS cell_x, floor(2 * lat) AS cell_y
+    FROM (SELECT *, month(obs_date) AS season FROM monthly) JOIN kept_stations USING (station_id)
+    LEFT JOIN seasons USING (station_id, season)
+),
+regions AS (
+    SELECT cell_x, cell_y, obs_date, list_sort(list(ratio))[(count(*) + 1) // 2] AS regional_ratio
+    FROM ratios WHERE ratio IS NOT NULL GROUP BY ALL HAVING count(*) >= 5
+),
+copied AS ({IDENTICAL_SERIES}),
+stuck AS ({STUCK_GAUGE_RUNS})
+SELECT station_id, obs_date, discharge, ratio, regional_ratio,
+       CASE WHEN discharge < 0 THEN 'negative'
+            WHEN station_id IN (SELECT station_id FROM copied) THEN 'copied'
+            WHEN EXISTS (
+                FROM stuck WHERE stuck.station_id = ratios.station_id AND obs_date BETWEEN run_start AND run_end
+            ) THEN 'stuck'
+            WHEN ratio > 8 * greatest(1, coalesce(regional_ratio, 1)) THEN 'spike' ELSE 'passed' END AS flag
+FROM ratios LEFT JOIN regions USING (cell_x, cell_y, obs_date)
+"""

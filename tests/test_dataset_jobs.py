@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gaugeflow import Bounds, Calendar, DatasetConfig, schemas
-from gaugeflow.jobs import dataset, full_run
+from gaugeflow.jobs import dataset, full_run, merging
 from gaugeflow.jobs.release_changes import compare_releases
 from gaugeflow.sources.releases import find_release
 from gaugeflow.sources.tables import InputError
@@ -125,6 +125,14 @@ def test_a_missing_lookup_stops_the_job_before_it_writes(spark, tables, lookups,
     assert list(tmp_path.iterdir()) == []
 
 
+@pytest.mark.parametrize(
+    "empty, schema", [("regions_path", schemas.REGION_VERTICES), ("template_path", schemas.TEMPLATE_VARIABLES)]
+)
+def test_an_empty_lookup_is_an_error(spark, lookups, tmp_path, empty, schema):
+    with pytest.raises(InputError, match="has no rows"):
+        dataset.load_lookups(spark, **lookups | {empty: store(tmp_path / "empty", schema, [])}, config=CONFIG)
+
+
 def test_a_second_release_renumbers_and_withdraws_nothing(spark, lookups, tmp_path):
     log = [*series("OLD", [1.0]), *series("OLD", [None], day=9), *series("NEW", [1.0, 2.0], day=9)]
     layer = dataset.prepare_region_layer(spark, lookups["regions_path"], str(tmp_path / "layer"))
@@ -228,3 +236,30 @@ def test_the_changes_between_two_releases_are_read_from_what_they_stored(spark,
     assert files_in(tmp_path / "dataset") == before
     with pytest.raises(InputError, match="does not extend"):
         compare_releases(spark, paths[-1], 2, 1, str(tmp_path / "out"))
+
+
+def test_a_merge_appends_stations_fills_gaps_and_tells_where_each_value_came_from(spark, release, lookups, tmp_path):
+    log = [*series("KEPT", [1.5, 2.0, 7.0, -1.0]), *series("NEW", [3.0])]
+    other = dataset.build_dataset(
+        spark,
+        store(tmp_path / "stations", schemas.GAUGE_STATIONS, [entry("NEW"), entry("KEPT", name="Other")]),
+        store(tmp_path / "log", schemas.GAUGE_READINGS, log),
+        **lookups,
+        folder=str(tmp_path / "other"),
+        config=CONFIG,
+    )
+    before = files_in(Path(release.folder))
+    merged = merging.merge_datasets(spark, [release.folder, other.folder, other.folder], str(tmp_path / "out"))
+    assert tuples(merged.read("stations"), "station_index", "source_no", "number", "last_update", "n_conflicts") == [
+        (0, 1, 6199998, "15-04-1990", 1),
+        (1, 1, None, "15-01-2005", 0),
+        (2, 1, 6199997, "15-04-1990", 1),
+        (3, 2, 6199996, "15-01-1990", 0),
+    ]
+    first = merged.read("variables").where("station_index = 0").first()
+    assert (first.hydrographs[:4], first.mergedhydro[:4]) == ([1.5, None, 0, None], [1.5, 2, 0, -1])
+    assert tuples(merged.read("fills")) == [(0, 1, 2), (0, 3, 2), (2, 1, 2), (2, 3, 2)]
+    assert merged.read("variables").schema == release.read("variables").schema
+    attributes = merged.read("attributes").first().asDict()
+    assert other.folder in attributes["MergeSource2"] and "MergeSource3" not in attributes
+    assert files_in(Path(release.folder)) == before

@@ -17,6 +17,7 @@ STRAINED_QUERIES = [
     "identical_series",
     "number_stations",
     "overlapping_basin_files",
+    "publish_quality_flags",
     "reading_revisions",
     "station_sheet_history",
     "validate_readings",
