@@ -29,6 +29,7 @@ _FOLDS = 4
 
 # Further into a text the compressor draws on the text itself, so it starts afresh after so many bytes.
 _BLOCK_BYTES = 1024
+_LEAST_TRAINING_BYTES = 16 * _BLOCK_BYTES
 
 # Every text is scored as if it had this much average text more, so that a few words cannot give an extreme score.
 _PRIOR_BYTES = 100
@@ -46,10 +47,6 @@ class Training:
     max_bytes: int = 8 << 20
     dictionary_bytes: int = 256 << 10
 
-    def __post_init__(self) -> None:
-        if self.dictionary_bytes < 16 * _BLOCK_BYTES:
-            raise ValueError(f"{self} needs dictionaries of at least {16 * _BLOCK_BYTES} bytes")
-
 
 @dataclass(frozen=True)
 class CompressionClassifier:
@@ -77,12 +74,11 @@ def _blocks(text: bytes) -> list[bytes]:
 
 
 def _train_dictionary(texts: list[bytes], size: int) -> bytes:
-    """Texts that fit the dictionary leave nothing to choose, and serve as they are."""
-    if sum(map(len, texts)) <= size:
+    """Too little text to train on serves as a dictionary as it is, whole."""
+    if sum(map(len, texts)) < _LEAST_TRAINING_BYTES:
         return b"".join(texts)
-    samples = [block for text in texts for block in _blocks(text)]
-    trained = zstandard.train_dictionary(size, samples, k=_SEGMENT_BYTES, d=_MATCH_BYTES, split_point=1, level=_LEVEL)
-    return trained.as_bytes()
+    samples = [block for text in texts if text for block in _blocks(text)]
+    return zstandard.train_dictionary(size, samples, k=_SEGMENT_BYTES, d=_MATCH_BYTES, level=_LEVEL).as_bytes()
 
 
 def _compressors(models: Sequence[Dictionaries]) -> list[list[zstandard.ZstdCompressor]]:

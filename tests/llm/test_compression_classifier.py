@@ -70,7 +70,8 @@ def test_scores_are_those_of_plain_zstandard_and_the_dictionaries_see_the_ends_o
     examples = [(number, f"{filler} {' '.join(words(number % 2, 30))} {number}") for number in range(16)]
     labels = small_table(spark, [(number, number % 2) for number in range(16)], LABELS)
     model = train_classifier(documents(spark, examples), labels)
-    assert all(text.encode() in model.dictionaries[number % 2] for number, text in examples)
+    for label, dictionary in enumerate(model.dictionaries):
+        assert sum(f" {word} ".encode() in dictionary for word in words(label, 30)) > 25
 
     def size(content: bytes, dictionary: bytes) -> int:
         compressor = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
