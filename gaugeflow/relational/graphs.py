@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.execution import materialize_joined, temporary_tables
-from gaugeflow.relational.skew import HotKeys, broadcast_if_small, rows_per_task
+from gaugeflow.relational.skew import HotKeys, broadcast_if_small, fits_broadcast, rows_per_task
+
+_STEPS_WITHOUT_SHUFFLE = 6
 
 
 def connected_components(edges: DataFrame, jvm_only: bool = False) -> DataFrame:
@@ -60,13 +62,16 @@ def _shape(edges: DataFrame) -> tuple[bool, int, int]:
 
 
 def _pull_together(edges: DataFrame, n_nodes: int, has_hubs: bool) -> DataFrame:
-    def with_smallest_neighbour(of_edges: DataFrame, end: str) -> DataFrame:
+    def with_smallest_neighbour(rows: DataFrame, end: str, of_edges: DataFrame) -> DataFrame:
         smallest = of_edges.groupBy("high").agg(F.min("low")).toDF(end, "smallest")
-        hubs = HotKeys.of(of_edges, [end]) if has_hubs else HotKeys([end])
-        return hubs.join(of_edges, broadcast_if_small(smallest, n_nodes), "left")
-
-    lowered = with_smallest_neighbour(edges, "low").select("high", F.coalesce("smallest", "low").alias("low"))
-    hooked = with_smallest_neighbour(lowered.distinct(), "high")
+        hubs = HotKeys.of(rows, [end]) if has_hubs and not is_small else HotKeys([end])
+        return hubs.join(rows, broadcast_if_small(smallest, n_nodes), "left")
+
+    # Where the neighbours can be broadcast, further steps down cost no shuffle and spare whole passes.
+    lowered, is_small = edges, fits_broadcast(edges, n_nodes)
+    for _ in range(_STEPS_WITHOUT_SHUFFLE if is_small else 1):
+        lowered = with_smallest_neighbour(lowered, "low", edges).selectExpr("high", "nvl(smallest, low) AS low")
+    hooked = with_smallest_neighbour(lowered, "high", lowered)
     return hooked.selectExpr("if(low = smallest, high, low)", "smallest").toDF("high", "low").distinct()
 
 

@@ -51,8 +51,7 @@ def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
 
 
 def _unless_empty(hot: DataFrame) -> DataFrame | None:
-    hot, n_hot = measuring(materialize, hot, "count(*)")
-    return broadcast_if_small(hot, n_hot) if n_hot else None
+    return None if hot.isEmpty() else broadcast_if_small(*measuring(materialize, hot, "count(*)"))
 
 
 def _one_of(n_salts: str, columns: list[str]) -> Column:
