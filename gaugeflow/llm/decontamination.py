@@ -2,6 +2,7 @@
 
 The test items become a suffix automaton on every worker, and the documents stream past it without a shuffle. A
 benchmark too large for one automaton is cut into shards of a checked size, with one pass over the corpus each.
+Only the spans and item ids of the texts that were hit are kept between those passes, never a text.
 """
 
 from collections.abc import Iterator
@@ -17,10 +18,11 @@ from pyspark.sql.types import ArrayType
 
 from gaugeflow.execution import evaluate_once, measuring
 from gaugeflow.llm.batches import PerWorker, flat_values, limit_arrow_batches, portions, row_of_each, run_bounds
-from gaugeflow.llm.steps import store, unwrapped, whole_text, with_running_total, wrapped
+from gaugeflow.llm.steps import content_address, store, unwrapped, whole_text, with_running_total, wrapped
 from gaugeflow.llm.suffix_automaton import SuffixAutomaton
 from gaugeflow.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
 from gaugeflow.relational.rows import union_all
+from gaugeflow.relational.skew import lookup_join
 from gaugeflow.schemas import LONG, TEXT, record
 
 Span = tuple[int, int]
@@ -123,6 +125,26 @@ def _found_with(automaton: PerWorker[SuffixAutomaton], text: Column, earlier: Co
     return search(F.coalesce(text, F.lit("")), earlier)
 
 
+def _stored_hits(documents: DataFrame, automaton: PerWorker[SuffixAutomaton]) -> DataFrame:
+    """The `spans` and `item_ids` that one shard finds, under the `address` of each distinct text that has any."""
+    text = F.col("text")
+    found = _found_with(automaton, text, F.lit(None).cast(_FOUND))
+    hit = evaluate_once(documents.select(whole_text().alias("text")), found=found).where("found.n_hit > 0")
+    hits = hit.select(content_address(text).alias("address"), "found.spans", "found.item_ids")
+    return store(hits.dropDuplicates(["address"]))
+
+
+def _with_earlier_hits(documents: DataFrame, hits: list[DataFrame]) -> DataFrame:
+    """The `wrapped` documents with the `earlier` hits of their text, of which each shard has one row at most."""
+    if not hits:
+        return wrapped(documents, earlier=F.lit(None).cast(_FOUND))
+    gathered = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids"))
+    earlier = store(union_all(*hits).groupBy("address").agg(F.struct(*gathered).alias("earlier")))
+    # Spark hashes no maps, but it does hash their text.
+    rows = wrapped(documents, address=content_address(whole_text()), draw=F.xxhash64(F.struct("*").cast("string")))
+    return lookup_join(rows, earlier, ["address"], "left", salt_by=["draw"])
+
+
 def decontaminate(
     documents: DataFrame, benchmark: DataFrame, limits: ContaminationLimits = ContaminationLimits()
 ) -> DataFrame:
@@ -139,11 +161,12 @@ def decontaminate(
     """
     limit_arrow_batches(documents.sparkSession)
     text = F.col("row.text").cast("string")
-    rows = wrapped(documents, found=F.lit(None).cast(_FOUND))
-    for number, items in enumerate(_shards(benchmark, limits.shard_bytes)):
+    automaton, hits = None, []
+    for items in _shards(benchmark, limits.shard_bytes):
+        if automaton is not None:
+            hits.append(_stored_hits(documents, automaton))
         automaton = PerWorker(documents.sparkSession, SuffixAutomaton, items, limits.window_words, limits.item_coverage)
-        earlier = (store(rows) if number else rows).withColumnRenamed("found", "earlier")
-        rows = evaluate_once(earlier, found=_found_with(automaton, text, F.col("earlier"))).drop("earlier")
+    rows = evaluate_once(_with_earlier_hits(documents, hits), found=_found_with(automaton, text, F.col("earlier")))
     n_hit = F.col("found.n_hit")
     return unwrapped(
         rows,

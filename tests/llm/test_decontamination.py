@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gaugeflow.llm import decontamination
 from gaugeflow.llm.decontamination import ContaminationLimits, decontaminate
 from gaugeflow.llm.suffix_automaton import SuffixAutomaton
 from gaugeflow.relational.rows import small_table
@@ -54,6 +55,23 @@ def test_passages_are_found_and_cut_by_one_automaton_or_several(spark, shard_byt
     assert {row.doc_id: row.n_words for row in results}.items() >= {9001: 0, 9003: 0, 9004: 200_000}.items()
 
 
+def test_only_the_hits_of_distinct_texts_are_stored_between_shards(strained, monkeypatch):
+    def recorded(rows):
+        stored.append(store(rows))
+        return stored[-1]
+
+    stored, store = [], decontamination.store
+    monkeypatch.setattr(decontamination, "store", recorded)
+    benchmark = small_table(strained, [(1, "red fox"), (2, "fox den"), (3, "old oak")], ITEMS)
+    texts = ["a red fox den by an old oak."] * 30 + [prose(number, 20) for number in range(10)]
+    corpus = documents(strained, enumerate(texts), "address", "earlier").selectExpr("*", "map(1, 2) AS draw")
+    searched = decontaminate(corpus, benchmark, ContaminationLimits(shard_bytes=9))
+    expected = [(5, "a  by an .")] * 30 + [(0, text) for text in texts[30:]]
+    assert bag(searched, "n_hit", "clean_text") == Counter(expected)
+    of_corpus = [(table.columns, table.count()) for table in stored if "item_id" not in table.columns]
+    assert of_corpus == [(["address", "spans", "item_ids"], 1)] * 2 + [(["address", "earlier"], 1)]
+
+
 def test_an_empty_benchmark_or_corpus_gives_no_hits(spark, no_documents):
     searched = decontaminate(documents(spark, [(1, "some text")]), small_table(spark, [], ITEMS))
     assert bag(searched, "n_words", "n_hit", "clean_text") == Counter([(2, 0, "some text")])
