@@ -8,7 +8,7 @@ Only pairs that can still reach the threshold at their first common shingle are
 Exact copies are merged beforehand. Shingles are compared by 57 bits of a hash.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -26,16 +26,18 @@ class ShingleSimilarity:
     """Texts link if `min_percent` of their distinct `n_words`-word shingles, taken together, are in both.
 
     Words lie between ASCII white space, with A to Z in lower case. A text of fewer words is one shingle, and one
-    without words links with nothing. A task holds the shingles of about `block_bytes` of text at a time.
+    without words links with nothing. A task holds the shingles of about `block_bytes` of text at a time, and
+    sends their counts to at most `fan_out` others. Neither affects a result.
     """
 
     n_words: int = 5
     min_percent: int = 75
     block_bytes: int = 4 << 20
+    fan_out: int = 1024
 
     def __post_init__(self) -> None:
-        if min(self.n_words, self.block_bytes) < 1 or not 1 <= self.min_percent <= 100:
-            raise ValueError(f"{self} needs positive sizes and a percentage")
+        if min(self.n_words, self.block_bytes, self.fan_out - 1) < 1 or not 1 <= self.min_percent <= 100:
+            raise ValueError(f"{self} needs positive sizes, a fan-out of 2 or more and a percentage")
 
 
 def _distinct_texts(documents: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
@@ -47,7 +49,7 @@ def _distinct_texts(documents: DataFrame, similarity: ShingleSimilarity) -> Data
         .withColumn("node", F.monotonically_increasing_id())
     )
     with releasing_shuffles(documents.sparkSession), temporary_table(texts) as stored:
-        return store(ordered_shingles(stored, similarity.n_words, similarity.min_percent, similarity.block_bytes))
+        return store(ordered_shingles(stored, **asdict(similarity)))
 
 
 def _prefix_entries(texts: DataFrame, percent: int) -> DataFrame:

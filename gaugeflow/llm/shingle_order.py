@@ -4,11 +4,16 @@ The order needs every shingle's document frequency. Texts are dealt into blocks
 sends each of its distinct shingles, once and with a count, to the task that sums that range of hashes, and
 hears back about those that occur more than once. A shingle that is in most texts thus costs one entry per block.
 
+Blocks and ranges both grow with the corpus, so a message from each block to each range would be quadratic. No task
+therefore writes to more than `fan_out` others. Where there are more ranges, the counts take further hops, as in a
+butterfly network: a relay adds up what some senders have in one wide range, and splits the sums into narrower
+ones. The replies return the same way, and every hop has at most `fan_out` messages for each block.
+
 Frequencies are summed on shortened hashes. A collision can only make a rare shingle look less rare, and in all
 texts alike, so it changes the order and never a result.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -22,7 +27,7 @@ from gaugeflow.llm.batches import binary_column, bounds_of, flat_values, row_of_
 from gaugeflow.llm.words import WHITESPACE, split_words
 from gaugeflow.schemas import DOUBLE, LONG, record
 
-_MESSAGES = "block long, hash_range long, tails binary, values binary"
+_MESSAGES = "sender long, receiver long, shingles binary, values binary"
 _ORDERED = record(size=LONG, rank=DOUBLE, segments=ArrayType(record(fragment=LONG, shingles=ArrayType(LONG))))
 
 # A shingle's place in the order is a long: its frequency class, the binary logarithm, above 57 bits of its
@@ -32,6 +37,9 @@ _FRAGMENT_SHIFT = 55
 _TAIL_BITS = 32
 _BLOCKS_PER_HASH_RANGE = 2
 
+# Where a relay's count stops growing. Like a collision, this can change only the order.
+_MOST_TEXTS = (1 << 32) - 1
+
 
 def shingle_hashes(texts: pa.Array | pa.ChunkedArray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct 64-bit shingle hashes of each text, with their bounds."""
@@ -48,55 +56,112 @@ def shingle_hashes(texts: pa.Array | pa.ChunkedArray, n_words: int) -> tuple[np.
 
 
 @dataclass(frozen=True)
-class _Exchange:
-    """The three steps of learning the frequencies. A message holds the low bits, or `tails`, of short hashes."""
+class _Hop:
+    """Hop `number` of `n_hops` that the counts take from the blocks to the 2**`range_bits` ranges of hashes.
+
+    A relay's number is that of its senders, with the leading bits of its hashes in place of the lowest. On the last
+    hop it is those bits alone, so the messages leave them out. A reply keeps the sender and receiver of its message.
+    """
 
-    n_words: int
-    min_percent: int
     range_bits: int
+    n_hops: int
+    number: int = 1
 
-    def _shortened(self, hashes: np.ndarray) -> np.ndarray:
+    @property
+    def is_last(self) -> bool:
+        return self.number == self.n_hops
+
+    @property
+    def following(self) -> "_Hop":
+        return replace(self, number=self.number + 1)
+
+    def shortened(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> np.uint64(64 - _TAIL_BITS - self.range_bits)).astype(np.int64)
 
-    def count_block(self, texts: pa.Table) -> pa.Table:
-        hashes, _ = shingle_hashes(texts["text"], self.n_words)
-        short, counts = np.unique(self._shortened(hashes), return_counts=True)
-        bounds = run_bounds(short >> _TAIL_BITS)
+    def _packed(self, short: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        return binary_column(short.astype("<u4" if self.is_last else "<i8"), bounds)
+
+    def _unpacked(self, messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        if not self.is_last:
+            return flat_values(messages["shingles"], "<i8")
+        tails, bounds = flat_values(messages["shingles"], "<u4")
+        return messages["receiver"].to_numpy()[row_of_each(bounds)] << _TAIL_BITS | tails, bounds
+
+    def send(self, sender: int, short: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """The counts of sorted, distinct short hashes, in one message for each receiver."""
+        n_leading = self.range_bits * self.number // self.n_hops
+        leading = short >> (_TAIL_BITS + self.range_bits - n_leading)
+        bounds, group = run_bounds(leading), 0 if self.is_last else sender >> n_leading
         return pa.table(
             {
-                "block": np.full(len(bounds) - 1, texts["block"][0].as_py()),
-                "hash_range": short[bounds[:-1]] >> _TAIL_BITS,
-                "tails": binary_column(short.astype("<u4"), bounds),
-                "values": binary_column(counts.astype("<u4"), bounds),
+                "sender": np.full(len(bounds) - 1, sender),
+                "receiver": group << n_leading | leading[bounds[:-1]],
+                "shingles": self._packed(short, bounds),
+                "values": binary_column(np.minimum(counts, _MOST_TEXTS).astype("<u4"), bounds),
             }
         )
 
-    def sum_range(self, messages: pa.Table) -> pa.Table:
-        tails, bounds = flat_values(messages["tails"], "<u4")
-        shingle = np.unique(tails, return_inverse=True)[1]
-        frequencies = np.bincount(shingle, flat_values(messages["values"], "<u4")[0])[shingle]
-        shared = np.flatnonzero(frequencies > 1)
+    def _reply(self, messages: pa.Table, classes: np.ndarray) -> pa.Table:
+        (short, bounds), shared = self._unpacked(messages), np.flatnonzero(classes)
         bounds = np.searchsorted(shared, bounds)
         replies = {
-            "block": messages["block"],
-            "hash_range": messages["hash_range"],
-            "tails": binary_column(tails[shared], bounds),
-            "values": binary_column(np.log2(frequencies[shared]).astype(np.uint8), bounds),
+            "sender": messages["sender"],
+            "receiver": messages["receiver"],
+            "shingles": self._packed(short[shared], bounds),
+            "values": binary_column(classes[shared].astype(np.uint8), bounds),
         }
         return pa.table(replies).filter(np.diff(bounds) > 0)
 
-    def _frequency_classes(self, hashes: np.ndarray, replies: pa.Table) -> np.ndarray:
-        replies = replies.sort_by("hash_range")
-        tails, bounds = flat_values(replies["tails"], "<u4")
-        shared = replies["hash_range"].to_numpy()[row_of_each(bounds)] << _TAIL_BITS | tails
-        short = self._shortened(hashes)
+    def _sums(self, messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct short hashes, their summed counts, and the place of each entry of the messages among them."""
+        short, places = np.unique(self._unpacked(messages)[0], return_inverse=True)
+        return short, np.bincount(places, flat_values(messages["values"], "<u4")[0]), places
+
+    def classes(self, short: np.ndarray, replies: pa.Table) -> np.ndarray:
+        """The frequency class of each short hash by the replies to its sender; 0 if they do not mention it."""
+        replies = replies.sort_by("receiver")
+        shared = self._unpacked(replies)[0]
         found = np.searchsorted(shared, short)
         classes = np.append(flat_values(replies["values"])[0].astype(np.int64), 0)
         return np.where(np.append(shared, -1)[found] == short, classes[found], 0)
 
+    def _answer(self, messages: pa.Table) -> pa.Table:
+        _, frequencies, places = self._sums(messages)
+        return self._reply(messages, np.log2(frequencies).astype(np.uint8)[places])
+
+    def _pass_on(self, messages: pa.Table) -> pa.Table:
+        short, counts, _ = self._sums(messages)
+        return self.following.send(messages["receiver"][0].as_py(), short, counts)
+
+    def _pass_back(self, messages: pa.Table, replies: pa.Table) -> pa.Table:
+        return self._reply(messages, self.following.classes(self._unpacked(messages)[0], replies))
+
+    def replies_to(self, messages: DataFrame) -> DataFrame:
+        """For each message of this hop, its shingles that more than one text of the corpus has, with their class."""
+        received = messages.groupBy("receiver")
+        if self.is_last:
+            return received.applyInArrow(lambda own: self._answer(own), _MESSAGES)
+        replies = self.following.replies_to(received.applyInArrow(lambda own: self._pass_on(own), _MESSAGES))
+        both_ways = received.cogroup(replies.groupBy("sender"))
+        return both_ways.applyInArrow(lambda own, answers: self._pass_back(own, answers), _MESSAGES)
+
+
+@dataclass(frozen=True)
+class _Exchange:
+    """What a block does before and after it learns the frequencies."""
+
+    n_words: int
+    min_percent: int
+    hop: _Hop
+
+    def count_block(self, texts: pa.Table) -> pa.Table:
+        hashes, _ = shingle_hashes(texts["text"], self.n_words)
+        return self.hop.send(texts["block"][0].as_py(), *np.unique(self.hop.shortened(hashes), return_counts=True))
+
     def order_block(self, texts: pa.Table, replies: pa.Table) -> pa.Table:
         hashes, bounds = shingle_hashes(texts["text"], self.n_words)
-        classes, row, sizes = self._frequency_classes(hashes, replies), row_of_each(bounds), np.diff(bounds)
+        classes = self.hop.classes(self.hop.shortened(hashes), replies)
+        row, sizes = row_of_each(bounds), np.diff(bounds)
         may_link = 100 * np.bincount(row[classes > 0], minlength=len(sizes)) >= self.min_percent * sizes
         rank = np.bincount(row, 1 - 0.5**classes, len(sizes)) / np.maximum(sizes, 1)
 
@@ -114,7 +179,7 @@ class _Exchange:
         return pa.table([*carried.columns, sizes, rank, of_text], [*carried.column_names, *_ORDERED.names])
 
 
-def ordered_shingles(texts: DataFrame, n_words: int, min_percent: int, block_bytes: int) -> DataFrame:
+def ordered_shingles(texts: DataFrame, n_words: int, min_percent: int, block_bytes: int, fan_out: int) -> DataFrame:
     """Stored, distinct texts with a unique `node`, with their shingles in place of the `text`.
 
     `size` counts them all, and `rank` is higher the more common they are. `segments` holds, fragment by fragment,
@@ -122,11 +187,11 @@ def ordered_shingles(texts: DataFrame, n_words: int, min_percent: int, block_byt
     """
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(-(-n_bytes // block_bytes), int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    exchange = _Exchange(n_words, min_percent, min((n_blocks // _BLOCKS_PER_HASH_RANGE).bit_length(), 31))
+    range_bits = min((n_blocks // _BLOCKS_PER_HASH_RANGE).bit_length(), 31)
+    exchange = _Exchange(n_words, min_percent, _Hop(range_bits, max(-(-range_bits // (fan_out.bit_length() - 1)), 1)))
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(n_blocks))).groupBy("block")
     counts = blocks.applyInArrow(lambda block: exchange.count_block(block), _MESSAGES)
-    replies = counts.groupBy("hash_range").applyInArrow(lambda messages: exchange.sum_range(messages), _MESSAGES)
-    return blocks.cogroup(replies.groupBy("block")).applyInArrow(
+    return blocks.cogroup(exchange.hop.replies_to(counts).groupBy("sender")).applyInArrow(
         lambda block, messages: exchange.order_block(block, messages),
         StructType([*texts.drop("text").schema, *_ORDERED]),
     )
