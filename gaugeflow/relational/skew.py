@@ -90,6 +90,12 @@ class HotKeys:
             return rows, None
         return self._matched(rows, "left_anti"), self._matched(rows, "left_semi")
 
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add whether each row's key is hot. Unlike `split`, this computes the rows once."""
+        if self.table is None:
+            return rows.withColumn(name, F.lit(False))
+        return self._matched(rows, "left").select(*rows.columns, F.col("_hot").isNotNull().alias(name))
+
     def scatter(self, rows: DataFrame, by: list[str] | None = None) -> DataFrame:
         """Give each row one of its key's salts, chosen `by` some of its columns or by all."""
         return self._salted(rows, _one_of("_n_salts", by or rows.columns))

@@ -38,6 +38,12 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(strained, skewed, how):
     assert tuples(lookup_join(skewed, lookup, ["key"], how)) == tuples(skewed.join(lookup, "key", how))
 
 
+def test_the_rows_of_hot_keys_are_marked(skewed):
+    marked = HotKeys.of(skewed, ["key"]).mark(skewed, "is_hot")
+    assert tuples(marked, "id", "is_hot") == [(number, key == 0) for key, number, _ in ROWS]
+    assert HotKeys(["key"]).mark(skewed, "is_hot").where("is_hot").isEmpty()
+
+
 @pytest.mark.parametrize("hot_key", [0, None])
 def test_salting_breaks_up_the_hot_key(skewed, hot_key):
     skewed = skewed.replace(0, hot_key, ["key"])
