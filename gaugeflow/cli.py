@@ -72,6 +72,7 @@ _COMMANDS = (
     archive.load_series_files,
     archive.audit_catalog_files,
     archive.find_damaged_files,
+    archive.find_pending_work,
     archive.export_archive,
     archive.unpack_archive,
     archive.take_stock,

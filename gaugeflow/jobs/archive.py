@@ -4,14 +4,15 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.execution import materialize, side_by_side
-from gaugeflow.functions.paths import SERIES_FILES
+from gaugeflow.functions.paths import CATALOG_FILES, SERIES_FILES
 from gaugeflow.operators import audit, crawl
+from gaugeflow.operators.pages import parse_pages
 from gaugeflow.operators.readings import current_years, logged_blocks
 from gaugeflow.schemas import ARCHIVE_FILES, ENTRY_KEY, GAUGE_READINGS, GAUGE_STATIONS
 from gaugeflow.sources import archive
 from gaugeflow.sources.inventory import Inventory
 from gaugeflow.sources.releases import Release, publish
-from gaugeflow.sources.tables import read_table, require_path
+from gaugeflow.sources.tables import read_pages, read_table, require_path
 
 
 def unpack_archive(spark: SparkSession, packed_path: str, folder: str) -> int:
@@ -78,10 +79,23 @@ def find_damaged_files(spark: SparkSession, archive_path: str, folder: str, pack
     """
     require_path(spark, archive_path)
     if packed:
-        files = read_table(spark, archive_path, ARCHIVE_FILES)
+        parts = archive.as_parts(read_table(spark, archive_path, ARCHIVE_FILES))
     else:
-        files = archive.read_archive(spark, archive_path)
-    return publish(spark, folder, redo=crawl.damaged_files(files))
+        parts = archive.read_archive(spark, archive_path)
+    return publish(spark, folder, redo=crawl.damaged_files(parts))
+
+
+def find_pending_work(spark: SparkSession, archive_folder: str, pages_path: str, folder: str) -> Release:
+    """List what a relaunch has left to build in an archive folder, and whether its page is at hand.
+
+    Series files are found by name, and none is opened. Publishes the basins and stations as `pending`.
+    """
+    require_path(spark, archive_folder)
+    parsed = materialize(crawl.without_content(parse_pages(read_pages(spark, pages_path)), "listing", "sheet", "grid"))
+    stations = materialize(archive.scan_station_catalog(spark, archive_folder).select("station_id").distinct())
+    of_basins = archive.list_family(spark, archive_folder, CATALOG_FILES).files
+    of_stations = archive.locate_files(stations, archive_folder, SERIES_FILES).files
+    return publish(spark, folder, pending=crawl.unfinished_work(parsed, stations, of_basins.union(of_stations)))
 
 
 def export_archive(spark: SparkSession, stations_path: str, readings_path: str, folder: str) -> int:

@@ -57,7 +57,7 @@ def _loaded_totals(spark: SparkSession, folder: str) -> DataFrame:
     return accepted.groupBy("file_path").agg(F.count("*").alias("n_rows"), F.sum("number").alias("number_sum"))
 
 
-def _plan_repair(files: DataFrame, parsed: DataFrame) -> DataFrame:
+def _plan_repair(parts: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per file its `damage`, its `outcome`, and the page from which it is to be rebuilt."""
 
     def sources(latest: DataFrame, family: FileFamily) -> DataFrame:
@@ -65,9 +65,9 @@ def _plan_repair(files: DataFrame, parsed: DataFrame) -> DataFrame:
 
     listings = sources(pages.offered_listings(parsed), CATALOG_FILES)
     grids = sources(pages.latest_pages(parsed, "grid"), SERIES_FILES)
-    redo = damaged_files(files).join(listings.union(grids), "file_path", "left")
+    redo = damaged_files(parts).join(listings.union(grids), "file_path", "left")
     outcome = F.when(F.isnull("damage"), "copied").when(F.isnull("page_id"), "pending").otherwise("rebuilt")
-    planned = files.select("file_path").join(redo, "file_path", "left")
+    planned = parts.where("start = 0").select("file_path").join(redo, "file_path", "left")
     return planned.select("file_path", "damage", outcome.alias("outcome"), "page_id")
 
 

@@ -83,7 +83,12 @@ def station_sheet_history(parsed: DataFrame) -> DataFrame:
 
 
 def pending_work(parsed: DataFrame, files: DataFrame) -> DataFrame:
-    """The offered basins and catalogued stations without a file, and whether their page is at hand."""
+    """The `unfinished_work` of an archive whose files, with their texts, are a table."""
+    return unfinished_work(parsed, archive.accepted_entries(archive.catalog_records(files)), files)
+
+
+def unfinished_work(parsed: DataFrame, catalog: DataFrame, files: DataFrame) -> DataFrame:
+    """The offered basins and catalogued stations without a `file_path`, and whether their page is at hand."""
 
     def unfinished(work_kind: str, wanted: DataFrame, family: FileFamily, page_kind: str) -> DataFrame:
         key = family.key
@@ -94,39 +99,50 @@ def pending_work(parsed: DataFrame, files: DataFrame) -> DataFrame:
             F.col("ready").isNotNull().alias("page_ready"),
         )
 
-    catalog = archive.accepted_entries(archive.catalog_records(files))
     basins = unfinished("basin", extract_basins(parsed), CATALOG_FILES, "listing")
     return basins.union(unfinished("station", catalog, SERIES_FILES, "grid"))
 
 
-def damaged_files(files: DataFrame) -> DataFrame:
-    """The files that a restart would count as finished although they are empty, cut or malformed."""
-    checked = evaluate_once(files, accepted=archive.record_verdicts("file_path", "file_text"))
-    n_accepted = F.size(F.array_remove("accepted", False)).cast("long")
-    n_rejected = F.size("accepted") - n_accepted
-    damage = (
-        F.when(F.col("file_text") == "", "empty")
-        .when(~F.col("file_text").endswith("\n"), "cut")
-        .when(n_rejected > 0, "bad_records")
-        .when(n_accepted == 0, "header_only")
+def damaged_files(parts: DataFrame) -> DataFrame:
+    """The files that a restart would count as finished although they are empty, cut or malformed.
+
+    The `parts` are those of `archive.read_archive`. Each is judged where it lies, and only its counts are shuffled.
+    """
+    checked = evaluate_once(parts, accepted=archive.record_verdicts("file_path", "file_text"))
+    files = checked.where("accepted IS NOT NULL").groupBy("file_path").agg(
+        F.sum(F.size(F.array_remove("accepted", False))).alias("n_accepted"),
+        F.sum(F.size(F.array_remove("accepted", True))).alias("n_rejected"),
+        F.max_by(F.col("file_text").endswith("\n"), F.expr("if(file_text = '', NULL, start)")).alias("ends_line"),
     )
-    return checked.where(F.col("accepted").isNotNull() & damage.isNotNull()).select(
-        "file_path", damage.alias("damage"), n_accepted.alias("n_accepted"), n_rejected.alias("n_rejected")
+    damage = (
+        F.when(F.isnull("ends_line"), "empty")
+        .when(~F.col("ends_line"), "cut")
+        .when(F.col("n_rejected") > 0, "bad_records")
+        .when(F.col("n_accepted") == 0, "header_only")
     )
+    return files.select("file_path", damage.alias("damage"), "n_accepted", "n_rejected").where("damage IS NOT NULL")
 
 
-def file_inventory(files: DataFrame) -> DataFrame:
-    """Per catalog or series file: its records, first and last key, and a control total.
+def file_inventory(parts: DataFrame) -> DataFrame:
+    """Per file that `archive.read_archive` gave in `parts`: its records, first and last key, and a control total.
 
     The total adds the areas of a catalog file and the discharges of a series file.
     """
-    listed = evaluate_once(files, records=archive.keyed_numbers("file_path", "file_text"))
-    numbers = F.array_compact("records.number")
-    return listed.where("records IS NOT NULL").select(
+    listed = evaluate_once(parts, records=archive.keyed_numbers("file_path", "file_text"))
+    numbers, order = F.array_compact("records.number"), F.when(F.size("records") > 0, F.col("start"))
+    of_parts = listed.where("records IS NOT NULL").select(
         "file_path",
-        F.size("records").cast("long").alias("n_records"),
+        order.alias("order"),
+        F.size("records").alias("n_records"),
         F.get("records", 0)["key"].alias("first_key"),
         F.try_element_at("records", F.lit(-1))["key"].alias("last_key"),
-        F.size(numbers).cast("long").alias("n_numbers"),
+        F.size(numbers).alias("n_numbers"),
         F.when(F.size(numbers) > 0, array_sum(numbers)).alias("number_sum"),
     )
+    return of_parts.groupBy("file_path").agg(
+        F.sum("n_records").alias("n_records"),
+        F.min_by("first_key", "order").alias("first_key"),
+        F.max_by("last_key", "order").alias("last_key"),
+        F.sum("n_numbers").alias("n_numbers"),
+        F.sum("number_sum").alias("number_sum"),
+    )

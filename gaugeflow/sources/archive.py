@@ -54,10 +54,32 @@ def locate_files(codes: DataFrame, folder: str, family: FileFamily) -> Listing:
     return Inventory(codes.sparkSession, folder, family.directory).locate(paths)
 
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Every catalog and series file of a folder, whole, the empty ones included."""
-    listed = (files_of(list_family(spark, folder, family).files, family) for family in (CATALOG_FILES, SERIES_FILES))
-    return text_files.read_text_files(union_all(*(files.select("file_path") for files in listed)), folder)
+def as_parts(files: DataFrame) -> DataFrame:
+    """Whole files, such as those of a packed archive, as one part each."""
+    return files.select("file_path", F.lit(0).cast("long").alias("start"), "file_text")
+
+
+def _headed_parts(files: DataFrame, folder: str, family: FileFamily, part_bytes: int) -> DataFrame:
+    """`read_in_ranges`, with a header line above the text of each later part, so that it parses like a file."""
+    parts = read_in_ranges(files, folder, part_bytes, has_quoting=family == CATALOG_FILES)
+    header = F.when(F.expr("position > 0 AND file_text != ''"), f"{family.header}\n").otherwise("")
+    return parts.withColumn("file_text", F.concat(header, "file_text"))
+
+
+def read_archive(spark: SparkSession, folder: str, part_bytes: int = _PART_BYTES) -> DataFrame:
+    """Every catalog and series file of a folder, the empty ones included, in parts (file_path, start, file_text).
+
+    A small file is one part. A large one is shared by many tasks: each part is empty or holds whole records under
+    a header line, and the last that is not empty ends as the file does.
+    """
+    parts = []
+    for family in (CATALOG_FILES, SERIES_FILES):
+        listing = list_family(spark, folder, family)
+        files, is_large = files_of(listing.files, family).drop(family.key), F.col("n_bytes") > part_bytes
+        parts.append(as_parts(text_files.read_text_files(files.where(~is_large), folder)))
+        if listing.largest > part_bytes:
+            parts.append(_headed_parts(files.where(is_large), folder, family, part_bytes).drop("position"))
+    return union_all(*parts)
 
 
 def finished_codes(codes: DataFrame, folder: str, family: FileFamily) -> DataFrame:
@@ -157,10 +179,8 @@ def read_series_lines(listing: Listing, folder: str, part_bytes: int = _PART_BYT
     whole = series_lines(text_files.read_text_files(listing.files.where(~is_large), folder))
     if listing.largest <= part_bytes:
         return whole
-    parts = read_in_ranges(listing.files.where(is_large), folder, part_bytes, has_quoting=False)
-    # A later part gets an empty line where a file has its header.
-    headed = parts.withColumn("file_text", F.concat(F.when(F.col("position") > 0, "\n").otherwise(""), "file_text"))
-    lines = series_lines(headed, "position").withColumn("line_no", F.expr("int(greatest(position - 1, 0) + line_no)"))
+    parts = _headed_parts(listing.files.where(is_large), folder, SERIES_FILES, part_bytes)
+    lines = series_lines(parts, "position").withColumn("line_no", F.expr("int(greatest(position - 1, 0) + line_no)"))
     apart = lines.withColumn("if_rejected", F.when(F.col("obs_date").isNull(), F.col("line_no")))
     last = keep_last(apart, ["file_path", "station_id", "obs_date", "if_rejected", "line", "reason"], "line_no")
     return whole.unionByName(last.select(*whole.columns))

@@ -86,7 +86,10 @@ def with_range_states(surveyed: DataFrame) -> DataFrame:
 
 
 def read_in_ranges(files: DataFrame, folder: str, part_bytes: int, has_quoting: bool) -> DataFrame:
-    """Files (file_path, n_bytes) in parts (file_path, position, file_text); a position counts the records before."""
+    """Files (file_path, n_bytes) in parts (file_path, start, position, file_text).
+
+    `start` is the first byte of a part's range, and `position` counts the records before it.
+    """
     starts = F.explode(F.sequence(F.lit(0), F.greatest(F.col("n_bytes") - 1, F.lit(0)), F.lit(part_bytes)))
     stop = F.when(F.col("start") + part_bytes < F.col("n_bytes"), F.col("start") + part_bytes)
     ranges = spread(files.withColumn("start", starts).withColumn("stop", stop), "file_path", "start")
@@ -94,4 +97,4 @@ def read_in_ranges(files: DataFrame, folder: str, part_bytes: int, has_quoting:
     survey = per_file(spark, folder, lambda *given: list(survey_range(*given)), _SURVEY, "start", "stop", quoting)
     placed = spread(with_range_states(evaluate_once(ranges, survey=survey)), "file_path", "start")
     content = per_file(spark, folder, read_range, pa.binary(), "start", "stop", "starts_quoted", quoting)
-    return placed.select("file_path", "position", as_text(content).alias("file_text"))
+    return placed.select("file_path", "start", "position", as_text(content).alias("file_text"))

@@ -12,7 +12,7 @@ from gaugeflow.functions.delimited import split_records
 from gaugeflow.functions.paths import SERIES_FILES
 from gaugeflow.jobs import archive as jobs
 from gaugeflow.jobs.crawl import build_discharge
-from gaugeflow.operators.crawl import pending_work
+from gaugeflow.operators.crawl import damaged_files, file_inventory, pending_work
 from gaugeflow.operators.pages import parse_pages
 from gaugeflow.relational.rows import small_table
 from gaugeflow.schemas import GAUGE_READINGS, GAUGE_STATIONS, PORTAL_PAGES, TEXT, record
@@ -95,6 +95,32 @@ def test_damage_is_found_in_a_folder_that_stays_as_it_was(spark, folder, tmp_pat
     assert files_in(folder) == before
 
 
+@pytest.mark.parametrize("audit", [damaged_files, file_inventory])
+def test_a_file_read_in_parts_is_audited_as_if_whole_wherever_it_was_cut(spark, folder, audit):
+    for name in ("META/BASSIN_A.csv", "OUTPUT/S1.csv"):
+        content = FILES[name].encode()
+        for length in range(len(content)):
+            (folder / name.replace(".csv", f"-{length}.csv")).write_bytes(content[:length])
+    whole, parts = archive.read_archive(spark, str(folder)), archive.read_archive(spark, str(folder), part_bytes=11)
+    assert parts.where("file_path = 'META/BASSIN_A.csv' AND file_text != ''").count() > 4
+    assert tuples(audit(parts)) == tuples(audit(whole))
+
+
+def test_pending_work_is_found_in_a_folder_without_walking_the_series(spark, folder, tmp_path, monkeypatch):
+    def walk_of_basins(inventory):
+        assert inventory.directory == "META"
+        return walk(inventory)
+
+    walk = Inventory._walk
+    monkeypatch.setattr(Inventory, "_walk", walk_of_basins)
+    (folder / "META/BASSIN_E.csv").write_text(f"{HEADER}\nS5;x;{REST}\nS6;x;{REST}\nS5;again;{REST}\n")
+    search = '<html><select name="bassin_hydrographique"><option value="C">c</option><option value="D">d</option>'
+    fetched = [page("search", None, f"{search}</select></html>"), page("grid", "S5", grid_html())]
+    pages = store(tmp_path / "pages", PORTAL_PAGES, fetched)
+    release = jobs.find_pending_work(spark, str(folder), pages, str(tmp_path / "out"))
+    assert tuples(release.read("pending")) == [("basin", "D", False), ("station", "S5", True), ("station", "S6", False)]
+
+
 def test_the_audit_reports_duplicates_counts_and_the_places_of_one_code(spark, folder, tmp_path):
     release = jobs.audit_catalog_files(spark, str(folder), str(tmp_path / "out"), locate="S2")
     assert tuples(release.read("duplicates")) == [("S1", 3, 0, ["A", "B"])]
