@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.execution import evaluate_once, measuring
+from gaugeflow.functions.arrays import bind
 from gaugeflow.llm.linking import Step, linked_groups
 from gaugeflow.llm.simhash import SimHash
 from gaugeflow.llm.steps import passing_steps, store, unwrapped, whole_text, wrapped
@@ -24,15 +25,18 @@ from gaugeflow.relational.skew import HotKeys, lookup_join, rows_per_task
 
 # Thai, Lao, Burmese, Khmer, kana and Chinese characters are written without spaces, so each counts as a word.
 _UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
+# Listed one by one, these become a look-up table in a Java pattern, which is quicker than ranges.
+_LATIN_1_IN_WORDS = "".join(char for char in map(chr, range(256)) if char.islower() or char.isdecimal())
 # A character that is no part of a word, or one that is a word. Most are passed over by the first, quickest test.
-_WORD_BREAK = rf"(?U)[^a-z ](?:(?<!\w)|(?<=([{_UNSPACED}]))) ?"
+_WORD_BREAK = rf"(?U)[^{_LATIN_1_IN_WORDS} ](?:(?<!\w)|(?<=([{_UNSPACED}]))) ?"
 _LETTER_OR_DIGIT = r"[\p{L}\p{Nd}]"
 
-_PLACE = ["doc_id", "content", "line_no"]
-
 # Two words of no more bytes than this, such as "of the", are too common to tell lines apart.
 _SHORT_PAIR_BYTES = 7
 
+# The sample of the lines is so dense that a block with too many for one task shows about so many in it.
+_SAMPLED_OF_HOT_BLOCK = 1000
+
 # The longs of the bitmaps of a line's words and word pairs.
 _WORD_BITMAP = [f"word_bits_{number}" for number in range(8)]
 _PAIR_BITMAP = [f"pair_bits_{number}" for number in range(4)]
@@ -74,48 +78,49 @@ def _occurrences(documents: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(_LETTER_OR_DIGIT)).withColumn("node", F.xxhash64("line"))
 
 
-def _word_pairs() -> Column:
-    """A hash of each two neighbouring `words`, with the ends of the line as words. A short pair takes in a third."""
+def _word_hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _word_pairs(words: Column) -> Column:
+    """A hash of each two neighbouring words, with the ends of the line as words. A short pair takes in a third."""
 
     def hashed(word: Column, index: Column) -> Column:
-        following = F.get("words", index)
+        following = F.get(words, index)
         is_short = F.octet_length(word) + F.octet_length(following) <= _SHORT_PAIR_BYTES
-        return F.xxhash64(word, following, F.when(is_short, F.get("words", index + 1)))
+        return F.xxhash64(word, following, F.when(is_short, F.get(words, index + 1)))
 
-    return F.transform(F.array_prepend("words", ""), hashed)
+    return F.transform(F.array_prepend(words, ""), hashed)
 
 
-def _signed_lines(occurrences: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The `node` of each distinct line in the `bucket` of each of its blocks. One row tells its `first` place."""
-    first = F.min(F.struct("document.*", "line_no")).alias("first")
-    distinct = occurrences.groupBy("node").agg(first, F.first("line").alias("line"))
-    lines = distinct.select("node", "first.*", similarity.words("line").alias("words"))
+def _blocks(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The `node` of each of some distinct lines in the `bucket` of each of its blocks."""
     # An edit breaks up to three pairs, so where a third may be edited only single words are sure to be left.
-    features = _word_pairs() if similarity.min_percent > 66 else F.transform("words", lambda word: F.xxhash64(word))
-    described = lines.select("node", *_PLACE, F.array_distinct(features).alias("features"))
+    features = bind(similarity.words("line"), _word_pairs if similarity.min_percent > 66 else _word_hashes)
+    described = lines.select("node", F.array_distinct(features).alias("features"))
     if similarity.signature is None:
-        blocks = described.select("*", F.posexplode_outer("features").alias("block", "bucket"))
-    else:
-        bucket = F.when(F.col("signs").isNotNull(), F.shiftrightunsigned(F.xxhash64("block", "signs"), 16))
-        blocks = similarity.signature.sign(described, "features").withColumn("bucket", bucket)
-    place = F.when(F.col("block") == 0, F.struct(*_PLACE))
-    return blocks.where("block = 0 OR bucket IS NOT NULL").select("node", "bucket", place.alias("first"))
+        return described.select(F.explode_outer("features").alias("bucket"), "node").dropna()
+    signed = similarity.signature.sign(described, "features")
+    return signed.select(F.shiftrightunsigned(F.xxhash64("block", "signs"), 16).alias("bucket"), "node")
+
+
+def _first_places(occurrences: DataFrame, stride: int) -> DataFrame:
+    """The `first` place of each distinct line. One in `stride` keeps its `line`, as a sample."""
+    places = occurrences.withColumn("line", F.when(F.col("node") % stride == 0, F.col("line")))
+    first = F.min(F.struct("document.*", "line_no"))
+    return places.groupBy("node").agg(first.alias("first"), F.first("line").alias("line"))
 
 
-def _shared_buckets(lines: DataFrame, n_lines: int, similarity: LineSimilarity) -> DataFrame:
+def _shared_buckets(blocks: DataFrame, hot: HotKeys) -> DataFrame:
     """(bucket, node) for each block that more than one line has. Blocks with the same lines are one bucket.
 
-    Crowded blocks show in a sample of the lines, and need no task that counts them.
+    The `hot` ones are known to be shared, so they keep their names and their lines need not meet in one task.
     """
-    entries, limit = lines.select("bucket", "node").dropna(), rows_per_task(lines.sparkSession)
-    hot = HotKeys(["bucket"])
-    if n_lines > limit:
-        stride = max(limit // 1000, 1)
-        hot = HotKeys.by_weight(entries.where(F.col("node") % stride == 0), ["bucket"], F.lit(stride), limit)
-    ordinary, crowded = hot.split(entries)
-    by_members = ordinary.withColumn("bucket", F.bit_xor("node").over(Window.partitionBy("bucket")))
-    shared = by_members.where("bucket != node").distinct()
-    return shared if crowded is None else shared.union(crowded)
+    bucket = F.bit_xor("node").over(Window.partitionBy("bucket"))
+    if hot.table is not None:
+        blocks, apart = hot.mark(blocks, "is_hot"), Window.partitionBy(F.expr("if(is_hot, bucket ^ node, bucket)"))
+        bucket = F.when(F.col("is_hot"), F.col("bucket")).otherwise(F.bit_xor("node").over(apart))
+    return blocks.select(bucket.alias("bucket"), "node").where("bucket != node").distinct()
 
 
 def _bitmaps(texts: DataFrame) -> DataFrame:
@@ -153,8 +158,7 @@ def _line_groups(shared: DataFrame, occurrences: DataFrame, similarity: LineSimi
     wanted, n_wanted = measuring(keep, shared.select("node").distinct(), "count(*)")
     found = lookup_join(occurrences, wanted, ["node"], "left_semi", n_wanted, salt_by=["document", "line_no"])
     distinct = found.select("node", "line").dropDuplicates(["node"])
-    hashes = F.transform(similarity.words("line"), lambda word: F.xxhash64(word))
-    texts = keep(distinct.select("node", hashes.alias("words")))
+    texts = keep(distinct.select("node", _word_hashes(similarity.words("line")).alias("words")))
     limits = {"rank": F.col("node"), "reach": F.expr(f"size * 100L div {similarity.min_percent}")}
     entries = keep(shared.join(_bitmaps(texts), "node")).withColumns(limits)
     return linked_groups(entries, partial(_similar, texts, similarity), _may_link(similarity))
@@ -162,12 +166,17 @@ def _line_groups(shared: DataFrame, occurrences: DataFrame, similarity: LineSimi
 
 def _first_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per `document` that has any, the numbers of its lines that are the `firsts` of their group."""
-    occurrences = _occurrences(documents)
+    occurrences, limit = _occurrences(documents), rows_per_task(documents.sparkSession)
+    stride, hot = max(limit // _SAMPLED_OF_HOT_BLOCK, 1), HotKeys(["bucket"])
     with passing_steps(documents.sparkSession) as keep:
-        lines, n_lines = measuring(keep, _signed_lines(occurrences, similarity), "count(first)")
-        groups = _line_groups(keep(_shared_buckets(lines, n_lines, similarity)), occurrences, similarity, keep)
-        grouped = lines.where("first IS NOT NULL").join(groups, "node", "left")
-        leading = grouped.groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first")).select("first.*")
+        places, n_lines = measuring(keep, _first_places(occurrences, stride), "count(*)")
+        if n_lines > limit:
+            sample = _blocks(places.where("line IS NOT NULL"), similarity)
+            hot = HotKeys.by_weight(keep(sample), ["bucket"], F.lit(stride), limit)
+        blocks = _blocks(occurrences.select("node", "line").dropDuplicates(["node"]), similarity)
+        groups = _line_groups(keep(_shared_buckets(blocks, hot)), occurrences, similarity, keep)
+        of_groups = places.join(groups, "node").groupBy("component").agg(F.min("first").alias("first"))
+        leading = places.join(groups, "node", "left_anti").select("first.*").union(of_groups.select("first.*"))
         by_document = leading.groupBy(F.struct("doc_id", "content").alias("document"))
         return store(by_document.agg(F.collect_list("line_no").alias("firsts")))
 

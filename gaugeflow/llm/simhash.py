@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 _COUNTER_ONES = 0x111_1111_1111_1111
 _VOTERS_MASK = 0xF
 
-# A feature's ticket is multiplied by a block's odd number, and the product modulo _TICKETS decides whether it votes.
-_TICKET_BITS = 31
-_TICKETS = 1 << _TICKET_BITS
+# A feature votes in a block if its draw there is low: one hash of it, XOR another that is shifted by the block's
+# number. Such draws are pairwise independent, and need no arithmetic, which Spark would check for overflow.
+_BLOCKS_PER_HASH = 32
+_DRAW_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -38,35 +39,35 @@ class SimHash:
         if self.blocks < 1 or not 1 <= self.quorum <= self.voters <= 6:
             raise ValueError(f"{self} needs a block or more, and 1 <= quorum <= voters <= 6")
 
-    @property
-    def multipliers(self) -> list[int]:
-        return [pow(48_271, 3 + block, _TICKETS - 1) | 1 for block in range(self.blocks)]
-
     def sign(self, rows: DataFrame, features: str) -> DataFrame:
         """Distinct rows, once per `block`, with its `signs` in place of `features`: distinct 64-bit hashes.
 
-        The signs take two bits each, as a vote can be tied, and are null without a quorum. Rows that are
+        The signs take two bits each, as a vote can be tied. Blocks without a quorum are left out. Rows that are
         partitioned by one of their columns are not shuffled.
         """
         keys = rows.drop(features).columns
+        shifts = [divmod(block, _BLOCKS_PER_HASH) for block in range(self.blocks)]
+        mixed = (f"ticket ^ shiftleft(mask_{number}, {shift})" for number, shift in shifts)
+        draws = [f"shiftrightunsigned({bits}, {64 - _DRAW_BITS})" for bits in mixed]
         counted = rows.withColumn("n_features", F.size(features))
         votes = counted.select(*keys, "n_features", F.explode_outer(features).alias("feature")).selectExpr(
             *keys,
             f"least(n_features, {self.quorum}) AS quorum",
-            f"bigint({self.voters * _TICKETS}D / greatest(n_features, 1)) AS admitted",
-            f"shiftrightunsigned(xxhash64(feature), {64 - _TICKET_BITS}) AS ticket",
+            f"bigint({self.voters * 2**_DRAW_BITS}D) div greatest(n_features, 1) AS admitted",
+            "xxhash64(feature) AS ticket",
+            *(f"xxhash64(feature, {number}) AS mask_{number}" for number, shift in shifts if not shift),
             f"nvl(feature, 0) & {_COUNTER_ONES}L | 1 AS low",
             f"shiftright(nvl(feature, 0), 1) & {_COUNTER_ONES}L AS high",
         )
 
         def tallies(half: str) -> Column:
-            admissions = (f"ticket * {multiplier}L & {_TICKETS - 1} < admitted" for multiplier in self.multipliers)
-            sums = ", ".join(f"sum({half}) FILTER (WHERE {admission})" for admission in admissions)
+            sums = ", ".join(f"sum({half}) FILTER (WHERE {draw} < admitted)" for draw in draws)
             return F.expr(f"array({sums}) AS {half}")
 
         tallied = votes.groupBy(*keys, "quorum").agg(tallies("low"), tallies("high"))
         blocks = tallied.select(*keys, "quorum", "high", F.posexplode_outer("low").alias("block", "low"))
-        return blocks.select(*keys, "block", _signs(F.col("low"), F.get("high", "block")).alias("signs"))
+        quorate = blocks.where(f"low & {_VOTERS_MASK} >= quorum")
+        return quorate.select(*keys, "block", _signs(F.col("low"), F.get("high", "block")).alias("signs"))
 
 
 def _signs(low: Column, high: Column) -> Column:
@@ -83,4 +84,4 @@ def _signs(low: Column, high: Column) -> Column:
         won, not_lost = above(tally, F.shiftright(n_voters, 1)), above(tally, F.shiftright(n_voters - 1, 1))
         return won.bitwiseOR(F.shiftright(not_lost, 1))
 
-    return F.when(n_voters >= F.col("quorum"), two_bits(low).bitwiseOR(F.shiftright(two_bits(high), 2)))
+    return two_bits(low).bitwiseOR(F.shiftright(two_bits(high), 2))

@@ -38,23 +38,28 @@ def edit_distance(one: list[str], other: list[str]) -> int:
 
 
 def test_each_sign_is_the_majority_of_the_features_that_vote_in_its_block(spark):
-    draw, signature = random.Random(0), SimHash(blocks=6, voters=4)
+    draw, signature = random.Random(0), SimHash(blocks=35, voters=4)
     rows = [(size, [draw.getrandbits(64) - 2**63 for _ in range(size)]) for size in (1, 2, 5, 9, 40, 300, 5000)]
     table = small_table(spark, rows, record(size=INT, features=ArrayType(LONG)))
-    tickets = dict(table.select(F.explode("features")).select("col", F.xxhash64("col")).collect())
+    hashed = "array(xxhash64(col), xxhash64(col, 0), xxhash64(col, 1))"
+    hashes = dict(table.select(F.explode("features")).selectExpr("col", hashed).collect())
 
-    def signs(features: list[int], multiplier: int) -> list[int] | None:
-        voters = [f for f in features if (tickets[f] % 2**64 >> 33) * multiplier % 2**31 < 2**33 // len(features)]
+    def drawn(feature: int, block: int) -> int:
+        ticket, *masks = hashes[feature]
+        return (ticket ^ masks[block // 32] << block % 32) % 2**64 >> 32
+
+    def signs(features: list[int], block: int) -> list[int] | None:
+        voters = [feature for feature in features if drawn(feature, block) < 2**34 // len(features)]
         bits = [*range(4, 60, 4), *range(1, 60, 4)]
         margins = [sum(1 if voter >> bit & 1 else -1 for voter in voters) for bit in bits]
         return [(margin > 0) + (margin >= 0) for margin in margins] if len(voters) >= min(2, len(features)) else None
 
-    def unpacked(packed: int | None) -> list[int] | None:
-        return packed and [(packed >> shift & 3).bit_count() for shift in (*range(6, 60, 4), *range(0, 60, 4))]
+    def unpacked(packed: int) -> list[int]:
+        return [(packed >> shift & 3).bit_count() for shift in (*range(6, 60, 4), *range(0, 60, 4))]
 
     signed = {(row.size, row.block): unpacked(row.signs) for row in signature.sign(table, "features").collect()}
-    blocks = list(enumerate(signature.multipliers))
-    assert signed == {(size, block): signs(features, factor) for size, features in rows for block, factor in blocks}
+    expected = {(size, block): signs(features, block) for size, features in rows for block in range(signature.blocks)}
+    assert signed == {place: majorities for place, majorities in expected.items() if majorities}
 
 
 def test_the_edit_limit_is_exact_for_short_and_long_lines(spark):
