@@ -3,7 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.arrays import bind
+from gaugeflow.functions.arrays import bind, skip
+
+# The words among which a greedy walk looks for a match: more, the longer it has found none.
+_SHORTEST_REACH, _LONGEST_REACH = 2, 16
 
 _PIECE_WORDS = 48
 _ANCHOR_WORDS = 4
@@ -30,9 +33,36 @@ def edit_distance(one: Column, other: Column, limit: Column | None = None) -> Co
     return F.call_function("levenshtein", spelled(one), spelled(other), *([] if limit is None else [limit]))
 
 
-def _distance_in_step(one: Column, other: Column) -> Column:
-    """An upper bound that is exact if words were only replaced: the places at which the two differ."""
-    return F.size(F.array_remove(F.zip_with(one, other, lambda word, rival: word == rival), True))
+def _greedy_distance(one: Column, other: Column) -> Column:
+    """An upper bound that is nearly exact for scattered edits: each word takes its nearest match a little ahead.
+
+    The walk counts the words of `other` that are used up, the edits so far and the words since the last match.
+    """
+
+    def step(walk: Column, word: Column) -> Column:
+        used, edits, unmatched = walk[0], walk[1], walk[2]
+
+        def matched(ahead: Column) -> Column:
+            moved = F.array(used + ahead, edits + F.greatest(unmatched, ahead - 1), F.lit(0))
+            return F.when(ahead > 0, moved).otherwise(F.array(used, edits, unmatched + 1))
+
+        in_reach = F.slice(other, used + 1, F.least(unmatched + _SHORTEST_REACH, F.lit(_LONGEST_REACH)))
+        searched = bind(F.array_position(in_reach, word).cast("int"), matched)
+        return F.when(F.get(other, used) == word, F.array(used + 1, edits + unmatched, F.lit(0))).otherwise(searched)
+
+    def total(walk: Column) -> Column:
+        return walk[1] + F.greatest(walk[2], F.size(other) - walk[0])
+
+    return F.aggregate(one, F.array_repeat(F.lit(0), 3), step, total)
+
+
+def _missing_pairs(one: Column, other: Column) -> Column:
+    """The distinct pairs of neighbours that only `one` has. An edit breaks at most two, which gives a lower bound."""
+
+    def pairs(words: Column) -> Column:
+        return F.transform(skip(words, 1), lambda word, index: F.xxhash64(F.get(words, index), word))
+
+    return F.size(F.array_except(pairs(one), pairs(other)))
 
 
 def _piecewise_distance(one: Column, other: Column) -> Column:
@@ -66,11 +96,10 @@ def _piecewise_distance(one: Column, other: Column) -> Column:
 
 
 def is_within_edits(one: Column, other: Column, limit: Column) -> Column:
-    """Whether `limit` edits suffice. The answer is exact; for long arrays bounds spare most of the quadratic work."""
-    is_long = F.size(one) > 2 * _PIECE_WORDS
+    """Whether `limit` edits suffice. The answer is exact, but bounds spare most pairs the quadratic work."""
     return (
-        F.when(_distance_in_step(one, other) <= limit, True)
-        .when(is_long & (F.size(F.array_except(one, other)) > limit), False)
-        .when(is_long & (_piecewise_distance(one, other) <= limit), True)
+        F.when(_greedy_distance(one, other) <= limit, True)
+        .when(_missing_pairs(one, other) > 2 * limit, False)
+        .when((F.size(one) > 2 * _PIECE_WORDS) & (_piecewise_distance(one, other) <= limit), True)
         .otherwise(edit_distance(one, other, limit) >= 0)
     )
