@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.execution import materialize, materialize_joined, spread
+from gaugeflow.execution import evaluate_once, materialize, materialize_joined, spread
 from gaugeflow.functions.arrays import array_median, array_sum, bind
 from gaugeflow.models.anomalies import bounded
 from gaugeflow.operators.catalog import station_positions
-from gaugeflow.operators.neighbours import nearest_stations
-from gaugeflow.operators.series import monthly_values, values_by_station
+from gaugeflow.operators.neighbours import nearest_in_any_period
+from gaugeflow.operators.series import monthly_values
 from gaugeflow.relational.skew import lookup_join
 
 
@@ -40,19 +40,16 @@ def _yearly_anomalies(years: DataFrame, rule: BreakRule) -> DataFrame:
 
     A spike is cut back towards the median of its own year, so the level of a year is never limited.
     """
-    log, n_months = F.ln("discharge"), F.size("departures")
-    departure = log - F.avg(log).over(Window.partitionBy("station_id", "month_of_year"))
+    logs, n_months = [F.ln(F.get("discharges", index)) for index in range(12)], F.size("departures")
+    departures = F.array(*(log - F.avg(log).over(Window.partitionBy("station_id")) for log in logs))
+    compared = years.repartition("station_id").withColumn("by_month", departures)
     in_order = F.sort_array(F.collect_list(F.struct("obs_year", "anomaly")))
     level = bind(
         array_median("departures"),
         lambda median: median + array_sum(F.transform("departures", lambda one: bounded(one - median))) / n_months,
     )
     return (
-        values_by_station(years)
-        .where("discharge > 0")
-        .withColumn("departure", departure)
-        .groupBy("station_id", "obs_year")
-        .agg(F.collect_list("departure").alias("departures"))
+        evaluate_once(compared, departures=F.array_compact("by_month"))
         .where(n_months >= rule.min_months_per_year)
         .withColumn("anomaly", level)
         .groupBy("station_id")
@@ -101,8 +98,7 @@ def _neighbours_in_time(entries: DataFrame, yearly: DataFrame, rule: BreakRule)
     shortest = rule.min_segment_years
     inner_years = F.slice(F.map_keys("yearly"), shortest + 1, F.size("yearly") - 2 * shortest + 1)
     candidates = yearly.select("station_id", inner_years.alias("years")).join(station_positions(entries), "station_id")
-    nearest = nearest_stations(candidates.withColumn("year", F.explode("years")), rule.n_neighbours, ("year",))
-    return nearest.select("station_id", "neighbour_id").distinct()
+    return nearest_in_any_period(candidates.withColumn("year", F.explode("years")), rule.n_neighbours, "year")
 
 
 def compare_with_neighbours(entries: DataFrame, years: DataFrame, rule: BreakRule = BreakRule()) -> DataFrame:

@@ -1,11 +1,16 @@
 """Searches among stations in the x, y plane. All take one row per station with finite `x` and `y`."""
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.execution import materialize
+from gaugeflow.execution import materialize, measuring
 from gaugeflow.functions.geometry import box_around, cell_of, cells_of_box, distance, z_order
 from gaugeflow.relational.skew import lookup_join, pair_join
 
@@ -15,6 +20,9 @@ CELL = ["cell_x", "cell_y"]
 # Widens a search box so that no point at the very limit is lost to floating-point error.
 _SLACK = 1 + 1e-9
 
+# The periods of one era are the bits of a long.
+_ERA_PERIODS = 64
+
 
 def in_own_cell(points: DataFrame, size: str | float) -> DataFrame:
     return points.withColumns({"cell_x": cell_of("x", size), "cell_y": cell_of("y", size)})
@@ -94,6 +102,22 @@ def _sites_with_reach(points: DataFrame, k: int, within: tuple[str, ...]) -> Dat
     )
 
 
+def _sites_on_grids(points: DataFrame, k: int, within: tuple[str, ...]) -> tuple[DataFrame, list[float]]:
+    """The stored `_sites_with_reach`, each with the cell size of the `grid` that it searches, and all those sizes."""
+    grid = "if(reach < 1e300, pow(4, ceil(log(4, greatest(reach, 1e-9)))), double('inf')) AS grid"
+    sites = materialize(_sites_with_reach(points, k, within).selectExpr("*", grid))
+    # There are only some five hundred such powers of four.
+    return sites, [row.grid for row in sites.select("grid").distinct().collect()] or [math.inf]
+
+
+def _in_searched_cells(sites: DataFrame) -> DataFrame:
+    return in_cells_within(sites, "if(reach < 1e300, reach, 0)", "grid")
+
+
+def _in_every_grid(points: DataFrame, grids: list[float]) -> DataFrame:
+    return in_own_cell(points.withColumn("grid", F.explode(F.lit(grids))), "grid")
+
+
 def nearest_stations(points: DataFrame, k: int = 3, within: tuple[str, ...] = ()) -> DataFrame:
     """The exact k nearest other stations of each station, however far away; ties go to the smaller id.
 
@@ -102,12 +126,8 @@ def nearest_stations(points: DataFrame, k: int = 3, within: tuple[str, ...] = ()
     With `within`, a station has a row for each group of those columns, and neighbours in each.
     """
     points = materialize(points.select("station_id", *within, *XY))
-    grid = "if(reach < 1e300, pow(4, ceil(log(4, greatest(reach, 1e-9)))), double('inf')) AS grid"
-    sites = materialize(_sites_with_reach(points, k, within).selectExpr("*", grid))
-    # There are only some five hundred such powers of four.
-    grids = [row.grid for row in sites.select("grid").distinct().collect()] or [math.inf]
-    searches = in_cells_within(sites.drop("ids"), "if(reach < 1e300, reach, 0)", "grid")
-    targets = in_own_cell(sites.withColumn("grid", F.explode(F.lit(grids))), "grid")
+    sites, grids = _sites_on_grids(points, k, within)
+    searches, targets = _in_searched_cells(sites.drop("ids")), _in_every_grid(sites, grids)
     others = targets.selectExpr(*within, "grid", *CELL, "x AS other_x", "y AS other_y", "ids")
     nearness = Window.partitionBy(*within, *XY).orderBy("distance_m", "neighbour_id")
     nearest = (
@@ -126,3 +146,56 @@ def nearest_stations(points: DataFrame, k: int = 3, within: tuple[str, ...] = ()
         .selectExpr("station_id", *within, f"posexplode({not_itself}) AS (index, other)")
         .selectExpr("station_id", *within, "index + 1 AS neighbour_rank", "other.neighbour_id", "other.distance_m")
     )
+
+
+def _nearest_of_batches(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each batch, the candidates that are among the k nearest to their `site` in one of their `periods`."""
+    for batch in batches:
+        batch = batch.sort_by([(name, "ascending") for name in ("site", "distance_m", "neighbour_id")])
+        present = np.unpackbits(batch["periods"].to_numpy().view(np.uint8)).reshape(-1, _ERA_PERIODS)
+        n_before = np.cumsum(present, axis=0, dtype=np.int32) - present
+        bounds = np.append(0, pc.run_end_encode(batch["site"]).run_ends)
+        n_nearer = n_before - np.repeat(n_before[bounds[:-1]], np.diff(bounds), axis=0)
+        yield batch.filter((present & (n_nearer < k)).any(axis=1))
+
+
+def nearest_in_any_period(points: DataFrame, k: int, period: str) -> DataFrame:
+    """The distinct (station_id, neighbour_id) of `nearest_stations` within an integer `period`, such as the year.
+
+    Neighbours mostly stay the same from one period to the next. So a station searches and is found with a bit mask
+    of its periods, and a pair is shuffled once for all that it shares.
+    """
+    points, latest = measuring(materialize, points.select("station_id", period, *XY), f"max({period})")
+    sites, grids = _sites_on_grids(points, k, (period,))
+    age = f"({latest or 0} - {period})"
+    era = F.expr(f"{age} div {_ERA_PERIODS} AS era")
+    periods = F.expr(f"bit_or(shiftleft(1L, int({age} % {_ERA_PERIODS}))) AS periods")
+    # Spark shuffles anew for every step that is keyed by doubles. Adding zero turns -0.0 into 0.0.
+    site = F.concat_ws(" ", "era", F.col("x") + 0.0, F.col("y") + 0.0).alias("site")
+
+    widest = F.max(F.coalesce("reach", F.lit(math.inf))).alias("reach")
+    searches = materialize(sites.groupBy(era, *XY, "grid").agg(periods, widest))
+    targets = materialize(sites.withColumn("id", F.explode("ids")).groupBy(era, *XY, "id").agg(periods))
+    others = _in_every_grid(targets, grids).selectExpr(
+        "era", "grid", *CELL, "x AS other_x", "y AS other_y", "id AS neighbour_id", "periods AS other_periods"
+    )
+    candidates = (
+        pair_join(_in_searched_cells(searches), others.hint("merge"), ["era", "grid", *CELL])
+        .withColumn("distance_m", distance(XY, ("other_x", "other_y")))
+        .withColumn("periods", F.expr("periods & other_periods"))
+        .where("periods != 0 AND distance_m <= reach")
+        .select(site, "distance_m", "neighbour_id", "periods")
+    )
+    nearest = (
+        candidates.mapInArrow(partial(_nearest_of_batches, k + 1), candidates.schema)
+        .groupBy("site")
+        .agg(F.expr("sort_array(collect_list((distance_m, neighbour_id, periods))) AS nearest"))
+    )
+    stations = materialize(points.groupBy(era, *XY, "station_id").agg(periods).select("station_id", site, "periods"))
+    own_bits = f"filter(sequence(0, {_ERA_PERIODS - 1}), bit -> getbit(periods, bit) = 1)"
+    present = "filter(nearest, other -> getbit(other.periods, bit) = 1 AND other.neighbour_id != station_id)"
+    chosen = f"flatten(transform({own_bits}, bit -> slice({present}, 1, {k}).neighbour_id))"
+    found = lookup_join(stations, nearest.hint("merge"), ["site"]).selectExpr(
+        "station_id", f"explode(array_distinct({chosen})) AS neighbour_id"
+    )
+    return found.distinct()

@@ -50,6 +50,21 @@ def test_nearest_stations_match_ranking_all_others(strained, points):
     assert tuples(neighbours.nearest_stations(small_table(strained, points, POINTS))) == expected
 
 
+def test_neighbours_in_any_period_match_ranking_all_others_in_each(strained):
+    draw, shares = random.Random(5), {1850: 0.02, 1956: 0.1, 1957: 0.5, 2019: 0.3, 2020: 0.9}
+    by_year = {year: [point for point in awkward_points() if draw.random() < share] for year, share in shares.items()}
+    by_year |= {1900: awkward_points()[:1], 2000: awkward_points()[:3]}
+    expected = set()
+    for points in by_year.values():
+        for point in points:
+            ranked = sorted((gap(point, other), other[0]) for other in points if other is not point)
+            expected |= {(point[0], other) for _, other in ranked[:3]}
+    rows = [(*point[:3], year) for year, points in by_year.items() for point in points]
+    dated = small_table(strained, rows, record(station_id=TEXT, x=DOUBLE, y=DOUBLE, year=INT))
+    assert tuples(neighbours.nearest_in_any_period(dated, 3, "year")) == sorted(expected)
+    assert neighbours.nearest_in_any_period(dated.where("year < 0"), 3, "year").isEmpty()
+
+
 def test_close_pairs_include_those_exactly_at_the_radius(strained):
     points = awkward_points()
     pairs = neighbours.close_pairs(neighbours.drop_isolated(small_table(strained, points, POINTS), 500.0), 500.0)
