@@ -16,9 +16,10 @@ from gaugeflow.functions.geometry import cell_of
 from gaugeflow.operators import neighbours
 from gaugeflow.operators.catalog import station_positions
 from gaugeflow.operators.neighbours import CELL
+from gaugeflow.operators.readings import years_of_stations
 from gaugeflow.operators.series import record_rank, shared_months, station_series
 from gaugeflow.relational.graphs import connected_components
-from gaugeflow.relational.skew import broadcast_if_small, lookup_join, rows_per_task
+from gaugeflow.relational.skew import lookup_join, rows_per_task
 
 # Links are chained district by district first, and few chains cross the border of a square this wide.
 _DISTRICT_METRES = 50_000
@@ -35,8 +36,7 @@ class DuplicateRule:
 
 def _close_series(entries: DataFrame, years: DataFrame, radius: float) -> DataFrame:
     points = materialize(neighbours.drop_isolated(station_positions(entries), radius))
-    wanted = broadcast_if_small(points.select("station_id"), points.count())
-    series = station_series(years.join(wanted, "station_id", "left_semi"))
+    series = station_series(years_of_stations(years, points, points.count()))
     return points.join(series.hint("merge"), "station_id", "left").fillna({"n_values": 0})
 
 

@@ -13,6 +13,7 @@ from gaugeflow.config import DEFAULTS, MID_MONTH, Calendar
 from gaugeflow.functions.dates import format_day
 from gaugeflow.functions.numbers import finite
 from gaugeflow.relational.rows import keep_last
+from gaugeflow.relational.skew import fits_broadcast
 
 READING_KEY = ["station_id", "obs_date"]
 
@@ -60,6 +61,18 @@ def calendar_years(years: DataFrame, calendar: Calendar = DEFAULTS.calendar) ->
     return years.where(_is_on(calendar)).selectExpr("station_id", "obs_year", unless_empty)
 
 
+def years_of_stations(years: DataFrame, stations: DataFrame, at_most: int | None = None) -> DataFrame:
+    """The year rows of some stations, which may repeat. Known to be few (`at_most`), they are picked at the scan.
+
+    Otherwise the join is an inner one. Spark may move a semi join ahead of the folding and then run it by shuffle,
+    which sends every logged row of a station to one task.
+    """
+    wanted = stations.select("station_id")
+    if at_most is not None and fits_broadcast(wanted, at_most):
+        return years.join(F.broadcast(wanted), "station_id", "left_semi")
+    return years.join(wanted.distinct().hint("merge"), "station_id")
+
+
 def _date_at(index: Column) -> Column:
     return F.make_date("obs_year", index + 1, "obs_day")
 
