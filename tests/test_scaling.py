@@ -44,3 +44,7 @@ def joins_the_raw_log(plans: str) -> bool:
 
 def test_losing_duplicates_are_found_from_the_folded_log(plans_of):
     assert not joins_the_raw_log(plans_of("keep_longest_record"))
+
+
+def test_close_stations_are_compared_from_the_folded_log(plans_of):
+    assert not joins_the_raw_log(plans_of("near_duplicate_stations"))
