@@ -48,3 +48,7 @@ def test_losing_duplicates_are_found_from_the_folded_log(plans_of):
 
 def test_close_stations_are_compared_from_the_folded_log(plans_of):
     assert not joins_the_raw_log(plans_of("near_duplicate_stations"))
+
+
+def test_duplicates_are_spliced_from_the_folded_log(plans_of):
+    assert not joins_the_raw_log(plans_of("splice_duplicate_series"))
