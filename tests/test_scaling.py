@@ -52,3 +52,7 @@ def test_close_stations_are_compared_from_the_folded_log(plans_of):
 
 def test_duplicates_are_spliced_from_the_folded_log(plans_of):
     assert not joins_the_raw_log(plans_of("splice_duplicate_series"))
+
+
+def test_duplicates_are_grouped_from_the_folded_log(plans_of):
+    assert not joins_the_raw_log(plans_of("duplicate_station_groups"))
