@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.config import DEFAULTS, Calendar
+from gaugeflow.execution import evaluate_once
 from gaugeflow.functions.dates import month_date, time_offset
 from gaugeflow.relational.rows import set_fingerprint
 from gaugeflow.relational.skew import HotKeys, fits_broadcast
@@ -58,6 +59,12 @@ def station_series(years: DataFrame) -> DataFrame:
     return gathered.select("station_id", "first_month", series.alias("series"), "n_values", "content")
 
 
+def series_months(stations: DataFrame) -> DataFrame:
+    """The rows of `station_series` once per element, as its `month_no` and `discharge`, which may be null."""
+    months = stations.select("*", F.posexplode("series").alias("_index", "discharge"))
+    return months.withColumn("month_no", F.col("first_month") + F.col("_index")).drop("_index")
+
+
 def record_rank() -> Column:
     """Sorts the station with the most `n_values` first, and among equals the smallest id."""
     return F.struct((-F.col("n_values")).alias("shortness"), "station_id")
@@ -138,11 +145,12 @@ def with_next_month(values: DataFrame) -> DataFrame:
 
 def time_axis_coverage(years: DataFrame, calendar: Calendar = DEFAULTS.calendar) -> DataFrame:
     """The time axis with the stations that report in each month, and those whose record spans it."""
-    months_open = F.sequence("month_no", F.coalesce(F.col("next_month") - 1, "month_no"))
+    filled = F.transform("series", lambda discharge, index: F.when(discharge.isNotNull(), F.col("first_month") + index))
+    spans = evaluate_once(station_series(years), opened=F.array_min(filled), closed=F.array_max(filled))
     counts = (
-        with_next_month(values_by_station(years))
-        .select(F.posexplode(months_open).alias("months_silent", "month_no"))
+        series_months(spans)
+        .where("month_no BETWEEN opened AND closed")
         .groupBy((F.col("month_no") - calendar.first_month).alias("time_index"))
-        .agg(F.count_if(F.col("months_silent") == 0).alias("n_reporting"), F.count("*").alias("n_open"))
+        .agg(F.count("discharge").alias("n_reporting"), F.count("*").alias("n_open"))
     )
     return month_spine(years.sparkSession, calendar).join(counts, "time_index", "left").fillna(0)

@@ -10,7 +10,7 @@ from gaugeflow.jobs import dataset, full_run, merging
 from gaugeflow.jobs.release_changes import compare_releases
 from gaugeflow.operators import screening, series
 from gaugeflow.operators.numbering import index_stations
-from gaugeflow.operators.readings import calendar_years, current_years, station_record_summary
+from gaugeflow.operators.readings import calendar_years, current_years, station_record_summary, years_of_stations
 from gaugeflow.plans.archive import unpacked_archive
 from gaugeflow.plans.inputs import Inputs
 from gaugeflow.schemas import ENTRY_KEY
@@ -131,5 +131,4 @@ def align_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_axis_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time axis with the number of kept stations that report in each month."""
     inputs = Inputs(spark, data_dir)
-    stations = inputs.eligible.select("station_id").distinct()
-    return series.time_axis_coverage(inputs.years.join(stations, "station_id", "left_semi"))
+    return series.time_axis_coverage(years_of_stations(inputs.years, inputs.eligible))

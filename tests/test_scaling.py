@@ -56,3 +56,7 @@ def test_duplicates_are_spliced_from_the_folded_log(plans_of):
 
 def test_duplicates_are_grouped_from_the_folded_log(plans_of):
     assert not joins_the_raw_log(plans_of("duplicate_station_groups"))
+
+
+def test_the_time_axis_is_covered_from_the_folded_log(plans_of):
+    assert not joins_the_raw_log(plans_of("time_axis_coverage"))
