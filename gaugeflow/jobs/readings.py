@@ -11,7 +11,7 @@ from gaugeflow.execution import materialize, measuring, scratch_folder, side_by_
 from gaugeflow.functions.dates import SECONDS_PER_DAY
 from gaugeflow.jobs.crawl import quarantine_pages
 from gaugeflow.operators import log_checks, pages, readings
-from gaugeflow.operators.readings import READING_KEY
+from gaugeflow.operators.readings import READING_KEY, last_readings
 from gaugeflow.schemas import DISCHARGE, GAUGE_READINGS, LONG, TIMESTAMP, record
 from gaugeflow.sources import filesystem
 from gaugeflow.sources.keyed_table import KeyedTable
@@ -47,7 +47,9 @@ def validate_readings(
 
 def current_readings_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table of `upsert_readings`. The highest reading_id wins, whichever batch brings it."""
-    return KeyedTable(spark, folder, _CURRENT_READINGS, READING_KEY, order="reading_id", bucketed=True)
+    return KeyedTable(
+        spark, folder, _CURRENT_READINGS, READING_KEY, order="reading_id", bucketed=True, pick_last=last_readings
+    )
 
 
 def download_batches(log: DataFrame) -> dict[str, int]:
@@ -80,7 +82,7 @@ def upsert_readings(spark: SparkSession, readings_path: str, folder: str, batch_
             log.where(F.col("period").isin(*pending.values())).write.parquet(staged, partitionBy="period")
             log = read_table(spark, staged, log.schema)
         for name, period in pending.items():
-            table.merge(readings.current_readings(log.where(F.col("period") == period)), batch=name)
+            table.merge(readings.current_readings(log.where(F.col("period") == period)), batch=name, balanced=True)
     filesystem.create_small_file(spark, marker, state_of_log)
     return len(pending)
 

@@ -6,21 +6,47 @@ shuffle. As a download's months lie together, that moves a twelfth of the rows,
 downloaded over and over is both reduced on the spot and spread over its years.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gaugeflow.config import DEFAULTS, MID_MONTH, Calendar
 from gaugeflow.functions.dates import format_day
 from gaugeflow.functions.numbers import finite
-from gaugeflow.relational.rows import keep_last
 from gaugeflow.relational.skew import fits_broadcast
 
 READING_KEY = ["station_id", "obs_date"]
 
 
+def by_year(rows: DataFrame) -> GroupedData:
+    """Group dated rows into year rows, with `obs_month` at hand. Rows without a date are the January of no year."""
+    parts = {
+        "obs_year": F.year("obs_date"),
+        "obs_month": F.coalesce(F.month("obs_date"), F.lit(1)),
+        "obs_day": F.dayofmonth("obs_date"),
+    }
+    return rows.withColumns(parts).groupBy("station_id", "obs_year", "obs_day")
+
+
+def per_month(aggregate: str) -> Column:
+    """An array of an SQL aggregate over each of the twelve months of a year row."""
+    return F.expr(f"array({', '.join(f'{aggregate} FILTER (WHERE obs_month = {month})' for month in range(1, 13))})")
+
+
+def last_readings(rows: DataFrame, order: str) -> DataFrame:
+    """`keep_last` per station and date, with the rows folded into year rows while they are grouped and shuffled."""
+    values = [name for name in rows.columns if name not in (*READING_KEY, order)]
+    years = by_year(rows).agg(
+        F.expr("bit_or(shiftleft(1, obs_month - 1))").alias("logged"),
+        per_month(f"max({order})").alias(order),
+        *(per_month(f"max_by({name}, {order})").alias(name) for name in values),
+    )
+    picked = {name: F.get(name, "_index") for name in (order, *values)}
+    return _logged_dates(years).withColumns(picked).select(*rows.columns)
+
+
 def current_readings(log: DataFrame) -> DataFrame:
     """The current row of each station and date, with a missing discharge as null."""
-    return keep_last(log.withColumn("discharge", finite("discharge")), READING_KEY, "reading_id")
+    return last_readings(log.withColumn("discharge", finite("discharge")), "reading_id")
 
 
 def current_years(log: DataFrame, *extras: Column, order: str = "reading_id") -> DataFrame:
@@ -77,6 +103,12 @@ def _date_at(index: Column) -> Column:
     return F.make_date("obs_year", index + 1, "obs_day")
 
 
+def _logged_dates(years: DataFrame) -> DataFrame:
+    """Year rows once for each logged `obs_date`, with its `_index` in their arrays."""
+    months = years.withColumn("_index", F.explode(F.lit(list(range(12))))).where("getbit(logged, _index) = 1")
+    return months.withColumn("obs_date", _date_at(F.col("_index")))
+
+
 def _logged_months() -> Column:
     def reading(discharge: Column, index: Column) -> Column:
         fields = F.struct(_date_at(index).alias("obs_date"), discharge.alias("discharge"))

@@ -10,6 +10,7 @@ The session setting `gaugeflow.tableBuckets` gives the buckets of a new bucketed
 
 import secrets
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +28,10 @@ _BATCH, _BUCKET = _PARTITIONS.names
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Per key the row with the highest `order` wins; without an `order`, that of the latest merge."""
+    """Per key the row with the highest `order` wins; without an `order`, that of the latest merge.
+
+    `pick_last(rows, order)` stands in for `keep_last` where the keys allow a cheaper way to the same rows.
+    """
 
     spark: SparkSession
     folder: str
@@ -35,6 +39,7 @@ class KeyedTable:
     keys: list[str]
     order: str | None = None
     bucketed: bool = False
+    pick_last: Callable[[DataFrame, str], DataFrame] | None = None
 
     def read(self) -> DataFrame:
         """The table as it is now. Later merges do not change the returned rows."""
@@ -54,13 +59,17 @@ class KeyedTable:
     def applied_batches(self) -> set[str]:
         return set(self._notes()["names"])
 
-    def merge(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Merge rows, one per key, in one atomic step. The name of their `batch` is recorded with them."""
+    def merge(self, rows: DataFrame, batch: str | None = None, balanced: bool = False) -> None:
+        """Merge rows, one per key, in one atomic step. The name of their `batch` is recorded with them.
+
+        Rows that a shuffle has just `balanced` are not shuffled again: each task writes its part of every bucket.
+        """
         notes = self._notes()
         if len(notes["committed"]) >= int(self.spark.conf.get("gaugeflow.maxTableBatches", "32")):
             notes = self._with_batch(notes | _new_table(), self.read())
         with publishing(self.spark, self.folder) as release:
-            release.notes.update(self._with_batch(notes, rows), names=notes["names"] + ([batch] if batch else []))
+            names = notes["names"] + ([batch] if batch else [])
+            release.notes.update(self._with_batch(notes, rows, balanced), names=names)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows, one per key, whose key is not stored yet. Without any, write nothing."""
@@ -79,11 +88,11 @@ class KeyedTable:
     def _bucket(self, notes: dict) -> Column:
         return F.pmod(F.hash(self.keys[0]), F.lit(notes["n_buckets"]))
 
-    def _with_batch(self, notes: dict, rows: DataFrame) -> dict:
+    def _with_batch(self, notes: dict, rows: DataFrame, balanced: bool = False) -> dict:
         """Batch numbers ascend, and their random low bits keep a merge apart from what a stopped one has left."""
         number = len(notes["committed"]) << 32 | secrets.randbits(32)
         rows = rows.to(self.schema).withColumn(_BUCKET, self._bucket(notes))
-        writer = (rows.hint("rebalance", _BUCKET) if self.bucketed else rows).write
+        writer = (rows.hint("rebalance", _BUCKET) if self.bucketed and not balanced else rows).write
         writer.parquet(f"{self.folder}/{notes['table']}/{_BATCH}={number}", partitionBy=_BUCKET, compression="zstd")
         return notes | {"committed": [*notes["committed"], number]}
 
@@ -96,7 +105,8 @@ class KeyedTable:
 
     def _winners(self, rows: DataFrame, notes: dict) -> DataFrame:
         if len(notes["committed"]) > 1:
-            rows = keep_last(rows, self.keys, self.order or _BATCH)
+            order = self.order or _BATCH
+            rows = self.pick_last(rows, order) if self.pick_last else keep_last(rows, self.keys, order)
         return rows.select(*self.schema.names)
 
 

@@ -12,8 +12,7 @@ from pyspark.sql.types import ArrayType, BooleanType, StructType
 from gaugeflow.execution import materialize, side_by_side
 from gaugeflow.jobs.crawl import page_quarantine
 from gaugeflow.operators import pages
-from gaugeflow.operators.readings import READING_KEY
-from gaugeflow.relational.rows import keep_last
+from gaugeflow.operators.readings import READING_KEY, last_readings
 from gaugeflow.schemas import DISCHARGE, DOUBLE, GAUGE_STATIONS, LONG, PORTAL_PAGES, TEXT, TIMESTAMP, record
 from gaugeflow.sources.keyed_table import KeyedTable
 from gaugeflow.streaming.runner import Pace, for_each_batch, read_landing
@@ -69,7 +68,9 @@ def stream_catalog(spark: SparkSession, landing: str, folder: str, pace: Pace =
 
 def series_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The readings that `stream_discharge_pages` keeps, each from the latest page that shows its month."""
-    return KeyedTable(spark, f"{folder}/series", _SERIES, READING_KEY, order="page_id", bucketed=True)
+    return KeyedTable(
+        spark, f"{folder}/series", _SERIES, READING_KEY, order="page_id", bucketed=True, pick_last=last_readings
+    )
 
 
 def apply_grid_pages(batch: DataFrame, folder: str) -> None:
@@ -79,7 +80,7 @@ def apply_grid_pages(batch: DataFrame, folder: str) -> None:
     months = pages.unpivot_months(pages.readable_pages(parsed, "grid"))
     side_by_side(
         spark,
-        lambda: series_table(spark, folder).merge(keep_last(months, READING_KEY, "page_id")),
+        lambda: series_table(spark, folder).merge(last_readings(months, "page_id"), balanced=True),
         lambda: page_quarantine(spark, folder).merge(pages.unreadable_pages(parsed)),
     )
 

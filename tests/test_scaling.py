@@ -1,13 +1,16 @@
 """What the jobs shuffle and sort: year rows and whole series, not the raw log or single months."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from gaugeflow.operators.readings import READING_KEY, last_readings
 from gaugeflow.plans.registry import named_queries
+from gaugeflow.relational.rows import keep_last
 from gaugeflow.schemas import ARCHIVE_FILES, DENIED_STATIONS, GAUGE_READINGS, GAUGE_STATIONS, PORTAL_PAGES
-from tests.builders import entry, grid_html, page, series, store
+from tests.builders import entry, grid_html, page, reading, series, store, table, tuples
 
 
 @pytest.fixture
@@ -60,3 +63,16 @@ def test_duplicates_are_grouped_from_the_folded_log(plans_of):
 
 def test_the_time_axis_is_covered_from_the_folded_log(plans_of):
     assert not joins_the_raw_log(plans_of("time_axis_coverage"))
+
+
+def test_upserts_shuffle_nothing_but_year_rows(plans_of):
+    shuffles = re.findall(r"Exchange .*", plans_of("upsert_readings"))
+    assert shuffles and all("obs_year" in shuffle for shuffle in shuffles)
+
+
+def test_folding_by_year_keeps_the_last_row_of_any_date(strained):
+    days = [date(1, 1, 1), date(2000, 1, 15), date(2000, 2, 29), date(2000, 12, 15), date(9999, 12, 31), None]
+    log = [reading(code, day, flow) for flow in (1.0, None) for code in ("A", None) for day in days]
+    log += [reading("A", days[1], 3.0, day=2), reading("B", days[1], 4.0, reading_id=None)]
+    rows = table(strained, GAUGE_READINGS, log * 2)
+    assert tuples(last_readings(rows, "reading_id")) == tuples(keep_last(rows, READING_KEY, "reading_id"))
