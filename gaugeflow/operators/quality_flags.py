@@ -1,17 +1,17 @@
 """One quality flag for every monthly value, from the station's own record and from its neighbours in the same month.
 
-The operator takes the rows of `calendar_years`, so a station's windows never exceed the calendar.
+The operator takes the rows of `calendar_years`, so a station's series never exceeds the calendar.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.execution import materialize, materialize_joined, measuring
 from gaugeflow.operators.catalog import first_entries
 from gaugeflow.operators.copies import identical_series
-from gaugeflow.operators.series import values_by_station
+from gaugeflow.operators.series import seasonal_values, station_series, usual_of_season, value_after
 from gaugeflow.relational.ordering import rank_in_groups
 from gaugeflow.relational.skew import HotKeys
 
@@ -32,23 +32,18 @@ class FlagRules:
     cells_per_degree: int = 2
 
 
-def _against_own_record(values: DataFrame, rules: FlagRules) -> DataFrame:
-    """Add the `ratio` to the lower median of the station's season, if that is positive, and `is_stuck`."""
-    season = Window.partitionBy("station_id", "month_of_year").orderBy("discharge")
-    whole_season = season.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    same_value = Window.partitionBy("station_id", "discharge").orderBy("month_no")
-    ranked = values.withColumns(
-        {
-            "place": F.row_number().over(season),
-            "n": F.count("*").over(whole_season),
-            "run": F.col("month_no") - F.row_number().over(same_value),
-        }
-    )
-    is_usual = F.expr(f"place = ceil(n / 2) AND n >= {rules.min_values} AND discharge > 0")
-    usual = F.max(F.when(is_usual, F.col("discharge"))).over(whole_season)
-    run_length = F.count("*").over(Window.partitionBy("station_id", "discharge", "run"))
+def _n_repeats(direction: int, at_most: int) -> Column:
+    """For how many months in a row, back (-1) or ahead (+1), the series stays at the row's discharge."""
+    ends = (F.when(~value_after(direction * (n + 1)).eqNullSafe(F.col("discharge")), n) for n in range(at_most))
+    return F.coalesce(*ends, F.lit(at_most))
+
+
+def _against_own_record(stations: DataFrame, rules: FlagRules) -> DataFrame:
+    """The values of `station_series` with the `ratio` to their season's lower median, if positive, and `is_stuck`."""
+    values = seasonal_values(stations, usual=usual_of_season(rules.min_values))
+    run_length = _n_repeats(-1, rules.stuck_months) + 1 + _n_repeats(1, rules.stuck_months)
     is_stuck = (run_length >= rules.stuck_months) & (F.col("discharge") != 0)
-    return ranked.withColumns({"ratio": F.col("discharge") / usual, "is_stuck": is_stuck})
+    return values.withColumns({"ratio": F.col("discharge") / F.col("usual"), "is_stuck": is_stuck})
 
 
 def flag_values(eligible: DataFrame, years: DataFrame, rules: FlagRules = FlagRules()) -> DataFrame:
@@ -62,7 +57,7 @@ def flag_values(eligible: DataFrame, years: DataFrame, rules: FlagRules = FlagRu
     placed = first_entries(eligible, "lon", "lat").select("station_id", *cells).toDF("station_id", *_CELL)
     copied = identical_series(years).select("station_id", F.lit(True).alias("is_copied"))
     stations, n_stations = measuring(materialize_joined, placed.join(copied, "station_id", "left"), "count(*)")
-    judged = _against_own_record(values_by_station(years.join(stations, "station_id")), rules)
+    judged = _against_own_record(station_series(years).hint("merge").join(stations, "station_id"), rules)
     values = materialize(judged.select("station_id", *_CELL_MONTH, "discharge", "ratio", "is_stuck", "is_copied"))
 
     crowded = HotKeys.of(values, _CELL_MONTH, n_stations)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.config import DEFAULTS, Calendar
 from gaugeflow.execution import evaluate_once
+from gaugeflow.functions.arrays import sorted_values
 from gaugeflow.functions.dates import month_date, time_offset
 from gaugeflow.relational.rows import set_fingerprint
 from gaugeflow.relational.skew import HotKeys, fits_broadcast
@@ -65,6 +66,33 @@ def series_months(stations: DataFrame) -> DataFrame:
     return months.withColumn("month_no", F.col("first_month") + F.col("_index")).drop("_index")
 
 
+def value_after(n_months: int) -> Column:
+    """The element of a row's `series` so many months after its `month_no`, or before it; null outside the series."""
+    return F.get("series", F.col("month_no") - F.col("first_month") + n_months)
+
+
+def seasonal_values(stations: DataFrame, **of_season: Column) -> DataFrame:
+    """The rows of `station_series` once per value, with `month_no`, `obs_date`, `discharge` and its `season`.
+
+    A season holds the station's values for one month of the year, ascending. The columns `of_season` are computed
+    once for each. A window would sort all values of a task; this holds one station at a time.
+    """
+    places = F.sequence("_month", F.size("series") - 1, F.lit(12))
+    months = stations.withColumn("_month", F.explode(F.lit(list(range(12)))))
+    seasons = evaluate_once(months, _by_year=F.transform(places, lambda place: F.get("series", place)))
+    seasons = evaluate_once(seasons, season=sorted_values("_by_year")).where(F.size("season") > 0)
+    values = evaluate_once(seasons, **of_season).select("*", F.posexplode("_by_year").alias("_year", "discharge"))
+    month_no = F.col("first_month") + 12 * F.col("_year") + F.col("_month")
+    dated = values.where("discharge IS NOT NULL").withColumns({"month_no": month_no, "obs_date": month_date(month_no)})
+    return dated.drop("_month", "_by_year", "_year")
+
+
+def usual_of_season(min_values: int) -> Column:
+    """The lower median of a `season`, if it is positive and the season has `min_values`."""
+    median = F.get("season", F.shiftright(F.size("season") - 1, 1))
+    return F.when((F.size("season") >= min_values) & (median > 0), median)
+
+
 def record_rank() -> Column:
     """Sorts the station with the most `n_values` first, and among equals the smallest id."""
     return F.struct((-F.col("n_values")).alias("shortness"), "station_id")

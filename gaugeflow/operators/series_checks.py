@@ -10,7 +10,7 @@ from gaugeflow.execution import evaluate_once
 from gaugeflow.functions.arrays import array_sum, skip
 from gaugeflow.functions.dates import month_date
 from gaugeflow.operators.hydrology import change_between, run_id, yearly_means
-from gaugeflow.operators.series import values_by_station, with_next_month
+from gaugeflow.operators.series import seasonal_values, station_series, usual_of_season, values_by_station, with_next_month
 
 
 def series_gaps(years: DataFrame) -> DataFrame:
@@ -44,17 +44,10 @@ def stuck_gauge_runs(years: DataFrame, min_months: int = 4) -> DataFrame:
 
 def discharge_spikes(years: DataFrame, factor: float = 8.0, min_values: int = 5) -> DataFrame:
     """Values above `factor` times the lower median of their station and month of the year."""
-    season = Window.partitionBy("station_id", "month_of_year").orderBy("discharge")
-    whole_season = season.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = values_by_station(years).withColumns(
-        {"place": F.row_number().over(season), "n": F.count("*").over(whole_season)}
-    )
-    middle = F.when(F.col("place") == F.ceil(F.col("n") / 2), F.col("discharge"))
     discharge, usual = F.col("discharge"), F.col("usual")
     return (
-        ranked.where((F.col("n") >= min_values) & (2 * F.col("place") >= F.col("n")))
-        .withColumn("usual", F.max(middle).over(whole_season))
-        .where((usual > 0) & (discharge > factor * usual))
+        seasonal_values(station_series(years), usual=usual_of_season(min_values))
+        .where(discharge > factor * usual)
         .select("station_id", "obs_date", "discharge", "usual", (discharge / usual).alias("ratio"))
     )
 

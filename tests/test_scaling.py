@@ -76,3 +76,12 @@ def test_folding_by_year_keeps_the_last_row_of_any_date(strained):
     log += [reading("A", days[1], 3.0, day=2), reading("B", days[1], 4.0, reading_id=None)]
     rows = table(strained, GAUGE_READINGS, log * 2)
     assert tuples(last_readings(rows, "reading_id")) == tuples(keep_last(rows, READING_KEY, "reading_id"))
+
+
+def sorts_single_months(plans: str) -> bool:
+    return bool(re.search(r"Sort \[station_id.*(month_no|month_of_year|discharge)#", plans))
+
+
+@pytest.mark.parametrize("name", ["publish_quality_flags", "discharge_spikes"])
+def test_values_are_judged_within_the_row_of_their_station(plans_of, name):
+    assert not sorts_single_months(plans_of(name))
