@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gaugeflow.execution import evaluate_once, spread
 from gaugeflow.functions.arrays import array_median, array_sum, skip, sorted_values
 from gaugeflow.functions.dates import month_date, seconds_in_month
-from gaugeflow.operators.series import station_series, values_by_station
+from gaugeflow.operators.series import seasonal_values, station_series, value_after, values_by_station
 
 # Differences and normals smaller than this are noise from adding doubles.
 _NEGLIGIBLE = 1e-9
@@ -73,15 +73,10 @@ def flow_duration_curves(
 
 def monthly_anomalies(years: DataFrame) -> DataFrame:
     """Every value against the normal of its station and season, with a trailing twelve-month mean."""
-    season = Window.partitionBy("station_id", "month_of_year").orderBy("discharge")
-    normal = F.avg("discharge").over(season.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    in_time = Window.partitionBy("station_id").orderBy("month_no")
-    unbroken_year = F.lag("month_no", 11).over(in_time) == F.col("month_no") - 11
-    compared = values_by_station(years).withColumns(
+    compared = seasonal_values(station_series(years), normal=array_sum("season") / F.size("season")).withColumns(
         {
-            "normal": normal,
-            "dry_rank": F.rank().over(season),
-            "mean_12": F.when(unbroken_year, F.sum("discharge").over(in_time.rowsBetween(-11, 0)) / 12),
+            "dry_rank": F.expr("int(array_position(season, discharge))"),
+            "mean_12": sum(value_after(n_months) for n_months in range(-11, 1)) / 12,
         }
     )
     percent = F.when(F.col("normal") > _NEGLIGIBLE, 100 * F.col("discharge") / F.col("normal"))

@@ -85,3 +85,7 @@ def sorts_single_months(plans: str) -> bool:
 @pytest.mark.parametrize("name", ["publish_quality_flags", "discharge_spikes"])
 def test_values_are_judged_within_the_row_of_their_station(plans_of, name):
     assert not sorts_single_months(plans_of(name))
+
+
+def test_anomalies_are_found_within_the_row_of_their_station(plans_of):
+    assert not sorts_single_months(plans_of("monthly_anomalies"))
