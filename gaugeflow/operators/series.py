@@ -11,8 +11,9 @@ from gaugeflow.config import DEFAULTS, Calendar
 from gaugeflow.execution import evaluate_once
 from gaugeflow.functions.arrays import sorted_values
 from gaugeflow.functions.dates import month_date, time_offset
+from gaugeflow.operators.readings import years_of_stations
 from gaugeflow.relational.rows import set_fingerprint
-from gaugeflow.relational.skew import HotKeys, fits_broadcast
+from gaugeflow.relational.skew import HotKeys
 
 
 def monthly_values(years: DataFrame) -> DataFrame:
@@ -127,9 +128,7 @@ def join_series(entries: DataFrame, years: DataFrame, at_most: int | None = None
 
     Only the entries' stations are assembled. Known to be few (`at_most`), they are picked before any shuffle.
     """
-    wanted = entries.select("station_id")
-    is_few = at_most is not None and fits_broadcast(wanted, at_most)
-    own_years = years.join(F.broadcast(wanted) if is_few else wanted.distinct(), "station_id", "left_semi")
+    own_years = years_of_stations(years, entries, at_most)
     # Spark takes an array for a few bytes, so without the hint it would broadcast far too many series.
     return HotKeys.of(entries, ["station_id"], at_most).join(entries, station_series(own_years).hint("merge"), "left")
 

@@ -89,3 +89,7 @@ def test_values_are_judged_within_the_row_of_their_station(plans_of, name):
 
 def test_anomalies_are_found_within_the_row_of_their_station(plans_of):
     assert not sorts_single_months(plans_of("monthly_anomalies"))
+
+
+def test_dense_series_are_exported_from_the_folded_log(plans_of):
+    assert not joins_the_raw_log(plans_of("export_with_sentinels"))
