@@ -7,7 +7,7 @@ from gaugeflow.execution import materialize, side_by_side
 from gaugeflow.functions.paths import CATALOG_FILES, SERIES_FILES
 from gaugeflow.operators import audit, crawl
 from gaugeflow.operators.pages import parse_pages
-from gaugeflow.operators.readings import current_years, logged_blocks
+from gaugeflow.operators.readings import current_years, logged_blocks, years_of_stations
 from gaugeflow.schemas import ARCHIVE_FILES, ENTRY_KEY, GAUGE_READINGS, GAUGE_STATIONS
 from gaugeflow.sources import archive
 from gaugeflow.sources.inventory import Inventory
@@ -107,7 +107,7 @@ def export_archive(spark: SparkSession, stations_path: str, readings_path: str,
     entries = read_table(spark, stations_path, GAUGE_STATIONS)
     basins, stations = (entries.select(key).distinct() for key in ("basin_code", "station_id"))
     years = current_years(read_table(spark, readings_path, GAUGE_READINGS))
-    blocks = logged_blocks(years.join(stations, "station_id", "left_semi"))
+    blocks = logged_blocks(years_of_stations(years, stations))
     written = side_by_side(
         spark,
         lambda: archive.write_station_catalog(basins, entries, folder),

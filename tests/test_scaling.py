@@ -93,3 +93,7 @@ def test_anomalies_are_found_within_the_row_of_their_station(plans_of):
 
 def test_dense_series_are_exported_from_the_folded_log(plans_of):
     assert not joins_the_raw_log(plans_of("export_with_sentinels"))
+
+
+def test_series_files_are_exported_from_the_folded_log(plans_of):
+    assert not joins_the_raw_log(plans_of("export_archive"))
