@@ -89,7 +89,7 @@ def upsert_readings(spark: SparkSession, readings_path: str, folder: str, batch_
 
 def merged_series_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table of `merge_crawled_series`. The latest merge wins."""
-    return KeyedTable(spark, f"{folder}/series", DISCHARGE, READING_KEY, bucketed=True)
+    return KeyedTable(spark, f"{folder}/series", DISCHARGE, READING_KEY, bucketed=True, pick_last=last_readings)
 
 
 def merge_crawled_series(
@@ -105,7 +105,7 @@ def merge_crawled_series(
     def start_table() -> None:
         if readings_path is not None and not table.exists():
             years = readings.current_years(read_table(spark, readings_path, GAUGE_READINGS))
-            table.merge(readings.logged_readings(years))
+            table.merge(readings.logged_readings(years), balanced=True)
 
     def read_grids() -> DataFrame:
         parsed = materialize(pages.parse_pages(read_pages(spark, pages_path), "grid"))

@@ -119,7 +119,7 @@ def _logged_months() -> Column:
 
 def logged_readings(years: DataFrame) -> DataFrame:
     """Year rows as one row per logged date, missing values included: (station_id, obs_date, discharge)."""
-    return years.select("station_id", F.inline(_logged_months()))
+    return _logged_dates(years).select(*READING_KEY, F.get("discharges", "_index").alias("discharge"))
 
 
 def logged_blocks(years: DataFrame) -> DataFrame:

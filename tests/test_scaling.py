@@ -97,3 +97,9 @@ def test_dense_series_are_exported_from_the_folded_log(plans_of):
 
 def test_series_files_are_exported_from_the_folded_log(plans_of):
     assert not joins_the_raw_log(plans_of("export_archive"))
+
+
+def test_merged_series_are_read_back_by_year_and_only_their_changes_are_rebalanced(plans_of):
+    plans = plans_of("merge_crawled_series")
+    assert not re.search(r"Aggregate\(keys=\[station_id#\d+, obs_date", plans)
+    assert len(re.findall(r"hashpartitioning\(key_bucket", plans)) == 1
