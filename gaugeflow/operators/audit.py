@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.execution import materialize, materialize_joined
 from gaugeflow.operators.catalog import with_finite_numbers
+from gaugeflow.operators.readings import by_year, per_month
 from gaugeflow.relational.ordering import cut_into_slices, with_overall_position
 from gaugeflow.relational.rows import set_fingerprint, union_all
 from gaugeflow.relational.skew import lookup_join, pair_join
@@ -120,14 +121,18 @@ def reconcile_series_sources(**sources: DataFrame) -> DataFrame:
     """
     rows = union_all(*(table.select(*DISCHARGE.names, F.lit(name).alias("source")) for name, table in sources.items()))
     counts = [f"n_in_{name}" for name in sources]
-    dates = rows.groupBy("station_id", "obs_date").agg(
+    years = by_year(rows).agg(
         *(F.count_if(F.col("source") == name).alias(count) for name, count in zip(sources, counts)),
-        F.expr("count(*) > 1 AS is_compared"),
-        F.expr("min(discharge) < max(discharge) OR count(discharge) BETWEEN 1 AND count(*) - 1 AS is_conflict"),
+        per_month("count(*)").alias("n_rows"),
+        per_month("min(discharge)").alias("lowest"),
+        per_month("max(discharge)").alias("highest"),
+        F.expr("bit_or(shiftleft(int(discharge IS NULL), obs_month - 1)) AS blanks"),
     )
-    return dates.groupBy("station_id").agg(
+    disagree = "lowest[{0}] < highest[{0}] OR lowest[{0}] IS NOT NULL AND getbit(blanks, {0}) = 1"
+    conflicts = [F.when(F.expr(disagree.format(index)), index + 1) for index in range(12)]
+    return years.groupBy("station_id").agg(
         *(F.sum(count).alias(count) for count in counts),
-        F.count_if("is_compared").alias("n_compared"),
-        F.count_if("is_conflict").alias("n_conflicts"),
-        F.min(F.when(F.col("is_conflict"), F.col("obs_date"))).alias("first_conflict"),
+        F.sum(sum((F.get("n_rows", index) > 1).cast("int") for index in range(12))).alias("n_compared"),
+        F.sum(sum(month.isNotNull().cast("int") for month in conflicts)).alias("n_conflicts"),
+        F.min(F.make_date("obs_year", F.coalesce(*conflicts), "obs_day")).alias("first_conflict"),
     )

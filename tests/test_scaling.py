@@ -103,3 +103,7 @@ def test_merged_series_are_read_back_by_year_and_only_their_changes_are_rebalanc
     plans = plans_of("merge_crawled_series")
     assert not re.search(r"Aggregate\(keys=\[station_id#\d+, obs_date", plans)
     assert len(re.findall(r"hashpartitioning\(key_bucket", plans)) == 1
+
+
+def test_sources_are_reconciled_as_year_rows(plans_of):
+    assert not re.search(r"Exchange .*obs_date", plans_of("reconcile_series_sources"))
