@@ -3,13 +3,13 @@
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.execution import materialize_joined
 from gaugeflow.functions.dates import month_date
 from gaugeflow.operators.catalog import first_entries
-from gaugeflow.operators.series import values_by_station
+from gaugeflow.operators.series import seasonal_values, station_series
 from gaugeflow.relational.graphs import connected_components
 from gaugeflow.relational.skew import lookup_join
 
@@ -66,15 +66,15 @@ def _judged_values(
     cell_x, cell_y = (F.floor(cells_per_degree * F.col(degrees)) + _CELL_ZERO for degrees in ("lon", "lat"))
     cell = (cell_x * _STEP_X + cell_y * _STEP_Y).alias("cell")
     stations = first_entries(eligible, "lon", "lat").dropna().select("station_id", cell)
-    season = Window.partitionBy("station_id", "month_of_year").orderBy("discharge")
-    n_values = F.count("*").over(season.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    judged = values_by_station(years.join(stations, "station_id")).select(
+    n_values = F.size("season")
+    lowest_not_dry = F.get("season", F.floor(dry_percent * n_values / 100).cast("int"))
+    placed = station_series(years).hint("merge").join(stations, "station_id")
+    values = seasonal_values(placed, dry_below=F.coalesce(lowest_not_dry, F.lit(math.inf)))
+    return values.where(n_values >= min_values).select(
         "station_id",
         (F.col("month_no") * _STEP_MONTH + F.col("cell")).alias("node"),
-        (100 * F.count("*").over(season) <= dry_percent * n_values).alias("is_dry"),
-        n_values.alias("n_values"),
+        (F.col("discharge") < F.col("dry_below")).alias("is_dry"),
     )
-    return judged.where(F.col("n_values") >= min_values).drop("n_values")
 
 
 def track_regional_droughts(

@@ -107,3 +107,7 @@ def test_merged_series_are_read_back_by_year_and_only_their_changes_are_rebalanc
 
 def test_sources_are_reconciled_as_year_rows(plans_of):
     assert not re.search(r"Exchange .*obs_date", plans_of("reconcile_series_sources"))
+
+
+def test_dry_months_are_found_within_the_row_of_their_station(plans_of):
+    assert not sorts_single_months(plans_of("track_regional_droughts"))
