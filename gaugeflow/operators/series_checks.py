@@ -3,43 +3,44 @@
 All operators take the rows of `calendar_years`, so a station's group never exceeds the calendar.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.execution import evaluate_once
 from gaugeflow.functions.arrays import array_sum, skip
 from gaugeflow.functions.dates import month_date
-from gaugeflow.operators.hydrology import change_between, run_id, yearly_means
-from gaugeflow.operators.series import seasonal_values, station_series, usual_of_season, values_by_station, with_next_month
+from gaugeflow.operators.hydrology import change_between, yearly_means
+from gaugeflow.operators.series import seasonal_values, series_months, station_series, usual_of_season, value_after
+
+
+def _runs(months: DataFrame) -> DataFrame:
+    """Those of some `series_months` that start a run of equal elements, with its length as `n_months`."""
+    discharge, rest = F.col("discharge"), skip(F.col("series"), F.col("month_no") - F.col("first_month"))
+    is_same = F.array_append(F.transform(rest, lambda later: later.eqNullSafe(discharge)), False)
+    starts = months.where(~value_after(-1).eqNullSafe(discharge))
+    return evaluate_once(starts, n_months=F.array_position(is_same, False).cast("int") - 1)
 
 
 def series_gaps(years: DataFrame) -> DataFrame:
     """Every run of months without a value that lies between two values of a station."""
-    before, after = F.col("month_no"), F.col("next_month")
-    return with_next_month(values_by_station(years)).where(after > before + 1).select(
-        "station_id",
-        month_date(before + 1).alias("gap_start"),
-        month_date(after - 1).alias("gap_end"),
-        (after - before - 1).alias("n_months"),
+    first, n_months = F.col("month_no"), F.col("n_months")
+    gaps = _runs(series_months(station_series(years)).where("discharge IS NULL"))
+    return gaps.where(first + n_months < F.col("first_month") + F.size("series")).select(
+        "station_id", month_date(first).alias("gap_start"), month_date(first + n_months - 1).alias("gap_end"), n_months
     )
 
 
 def stuck_gauge_runs(years: DataFrame, min_months: int = 4) -> DataFrame:
     """Runs of `min_months` or more months with the very same discharge. A dry river is no fault."""
-    reading = F.struct("month_no", "discharge")
-    previous = F.lag(reading).over(Window.partitionBy("station_id").orderBy("month_no"))
-    repeats = (
-        values_by_station(years)
-        .withColumn("previous", previous)
-        .where("previous.month_no = month_no - 1 AND previous.discharge = discharge AND discharge != 0")
-    )
-    runs = repeats.withColumn("run", run_id()).groupBy("station_id", "run").agg(
-        month_date(F.min("month_no") - 1).alias("run_start"),
-        month_date(F.max("month_no")).alias("run_end"),
-        (F.count("*") + 1).cast("int").alias("n_months"),
-        F.min("discharge").alias("discharge"),
+    first, n_months, discharge = F.col("month_no"), F.col("n_months"), F.col("discharge")
+    runs = _runs(series_months(station_series(years)).where((discharge == value_after(1)) & (discharge != 0)))
+    return runs.where(n_months >= min_months).select(
+        "station_id",
+        month_date(first).alias("run_start"),
+        month_date(first + n_months - 1).alias("run_end"),
+        n_months,
+        discharge,
     )
-    return runs.where(F.col("n_months") >= min_months).drop("run")
 
 
 def discharge_spikes(years: DataFrame, factor: float = 8.0, min_values: int = 5) -> DataFrame:

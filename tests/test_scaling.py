@@ -111,3 +111,8 @@ def test_sources_are_reconciled_as_year_rows(plans_of):
 
 def test_dry_months_are_found_within_the_row_of_their_station(plans_of):
     assert not sorts_single_months(plans_of("track_regional_droughts"))
+
+
+@pytest.mark.parametrize("name", ["stuck_gauge_runs", "series_gaps"])
+def test_runs_are_found_within_the_row_of_their_station(plans_of, name):
+    assert not sorts_single_months(plans_of(name))
