@@ -43,7 +43,9 @@ def _fault() -> Column:
 @cache
 def _content(kind: str) -> Column:
     """Kept because the expression is large, and a stream would build it again for every batch."""
-    return F.when((F.col("kind") == kind) & _fault().isNull(), _LAYOUTS[kind](mute_comments(F.col("html"))))
+    is_of_kind = F.col("kind") == kind
+    # Spark runs a Python function on all rows, whatever condition surrounds it, so other kinds reach it as nulls.
+    return F.when(is_of_kind & _fault().isNull(), _LAYOUTS[kind](F.when(is_of_kind, mute_comments(F.col("html")))))
 
 
 def parse_pages(pages: DataFrame, *kinds: str) -> DataFrame:

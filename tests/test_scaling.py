@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from gaugeflow.operators.pages import parse_pages
 from gaugeflow.operators.readings import READING_KEY, last_readings
 from gaugeflow.plans.registry import named_queries
 from gaugeflow.relational.rows import keep_last
@@ -116,3 +117,12 @@ def test_dry_months_are_found_within_the_row_of_their_station(plans_of):
 @pytest.mark.parametrize("name", ["stuck_gauge_runs", "series_gaps"])
 def test_runs_are_found_within_the_row_of_their_station(plans_of, name):
     assert not sorts_single_months(plans_of(name))
+
+
+def test_a_page_is_scanned_only_for_the_layout_of_its_own_kind(spark, tmp_path, capsys):
+    path = store(tmp_path / "pages", PORTAL_PAGES, [page("grid", "A", grid_html((1990, [9])))])
+    parsed = parse_pages(spark.read.parquet(path))
+    parsed.explain()
+    guards = re.findall(r"scan_tags\(CASE WHEN \(kind#\d+ = (\w+)\)", capsys.readouterr().out)
+    assert sorted(guards) == ["grid", "listing", "search", "sheet"]
+    assert tuples(parsed, "reason", "search", "listing", "sheet", "grid") == [(None, None, None, None, [(1990, [9])])]
