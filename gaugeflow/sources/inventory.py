@@ -168,8 +168,11 @@ class Inventory:
 
     def note_strays(self, strays: str, batch_bytes: int) -> None:
         """Add to `strays` the files that no part tells of. This starts no job unless others changed the directory."""
+        if self.is_sealed():
+            return
+        # Taken after the seal is checked, the stamp covers the change that broke it, which is then walked only once.
         stamp, last = self._stamp(), find_release(self.spark, strays)
-        if stamp is None or self.is_sealed() or (stamp and last and last.notes["stamp"] == stamp):
+        if stamp is None or (stamp and last and last.notes["stamp"] == stamp):
             return
         noted = self.spark.read.schema(FILE_SIZES).parquet(*map(self._parts_in, (self._home, strays)))
         new = self._walk().join(noted.where("n_bytes > 0"), "file_path", "left_anti").where("n_bytes > 0")
