@@ -19,6 +19,24 @@ def skip(items: Column, count: Column | int) -> Column:
     return F.slice(items, count + 1, _TO_THE_END)
 
 
+def n_leading_nulls(items: Column) -> Column:
+    """How many elements come before the first that is not null; all of them if there is none."""
+    first = F.get(F.array_except(items, F.array(F.lit(None))), 0)
+    return F.coalesce(F.array_position(items, first).cast("int") - 1, F.array_size(items))
+
+
+def trimmed(items: Column) -> Column:
+    """The array without the nulls at its two ends."""
+    start, stop = n_leading_nulls(items), F.array_size(items) - n_leading_nulls(F.reverse(items))
+    return F.slice(items, start + 1, F.greatest(stop - start, F.lit(0)))
+
+
+def padded(items: Column, n_before: Column, size: Column) -> Column:
+    """The array behind `n_before` nulls, and followed by as many as bring it to `size`."""
+    null = F.get(items, -1)
+    return F.concat(F.array_repeat(null, n_before), items, F.array_repeat(null, size - n_before - F.size(items)))
+
+
 def array_sum(numbers: Column | str) -> Column:
     """The sum of the elements: 0 if there are none, null if one of them is null."""
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

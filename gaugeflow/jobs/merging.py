@@ -7,7 +7,8 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.execution import materialize_joined, measuring
+from gaugeflow.execution import evaluate_once, materialize_joined, measuring
+from gaugeflow.functions.arrays import n_leading_nulls, padded, trimmed
 from gaugeflow.functions.dates import format_day, parse_day
 from gaugeflow.jobs.dataset import STATION_COLUMNS, series_totals
 from gaugeflow.operators import numbering, template
@@ -39,11 +40,13 @@ def _merged_series(sources: Sequence[Release], entries: DataFrame) -> DataFrame:
     """Per station its first source and own `hydrograph`, the `merged` one, its `fills` and its `n_conflicts`.
 
     A station has the same series in all its entries of one source, so a group has one series per source.
+    The series span only the station's record, which begins at the index `start` of a time axis of `n_months`.
     """
 
     def tagged(source: Column) -> Column:
         def tag(flow: Column, index: Column) -> Column:
-            return F.when(flow.isNotNull(), F.struct(index.alias("time_index"), source["source_no"].alias("source_no")))
+            time_index = (F.col("start") + index).alias("time_index")
+            return F.when(flow.isNotNull(), F.struct(time_index, source["source_no"].alias("source_no")))
 
         return F.transform(source["series"], tag)
 
@@ -52,21 +55,31 @@ def _merged_series(sources: Sequence[Release], entries: DataFrame) -> DataFrame:
         own = [of_source(F.coalesce(F.get("sources", n), F.get("sources", 0))) for n in range(len(sources))]
         return reduce(lambda one, other: F.zip_with(one, other, lambda left, right: combine(left, right)), own)
 
+    def aligned(source: Column) -> Column:
+        return source.withField("series", padded(source["series"], source["start"] - F.col("start"), F.col("span")))
+
     stored_type = sources[0].read("variables").schema["hydrographs"].dataType
-    series = _stacked(sources, "variables", "station_index", F.col("hydrographs").cast(stored_type).alias("series"))
+    dense = F.col("hydrographs")
+    extent = n_leading_nulls(dense).alias("start"), F.array_size(dense).alias("n_months")
+    series = _stacked(sources, "variables", "station_index", trimmed(dense).cast(stored_type).alias("series"), *extent)
     last_day = F.max(parse_day(F.translate("last_update", "-", "/"))).alias("last_day")
     firsts = entries.groupBy("station_id", "source_no").agg(F.min("station_index").alias("station_index"), last_day)
     # Spark takes an array for a few bytes, so without the hint it would broadcast far too many series.
     gathered = firsts.join(series.hint("merge"), ["source_no", "station_index"]).groupBy("station_id").agg(
-        F.sort_array(F.collect_list(F.struct("source_no", "series"))).alias("sources"),
+        F.sort_array(F.collect_list(F.struct("source_no", "start", "series"))).alias("records"),
+        F.min("start").alias("start"),
+        F.expr("max(start + size(series)) - min(start)").alias("span"),
+        F.max("n_months").alias("n_months"),
         format_day(F.max("last_day"), "-").alias("last_update"),
     )
     own, is_shared = F.get("sources", 0), F.size("sources") > 1
     disagreements = F.zip_with(across(F.least), across(F.greatest), lambda low, high: F.when(low < high, True))
     fills = F.filter(across(F.coalesce, tagged), lambda month: month["source_no"] > own["source_no"])
-    return gathered.select(
+    return evaluate_once(gathered, sources=F.transform("records", aligned)).select(
         "station_id",
         "last_update",
+        "start",
+        "n_months",
         own["source_no"].alias("source_no"),
         own["series"].alias("hydrograph"),
         F.when(is_shared, across(F.coalesce)).otherwise(own["series"]).alias("merged"),
@@ -96,7 +109,8 @@ def merge_datasets(spark: SparkSession, dataset_folders: Sequence[str], folder:
     with publishing(spark, folder) as release:
         about = [*ENTRY_KEY, "region_code", "source_no", "source_index", "n_conflicts"]
         stations = release.write("stations", renumbered.select(*STATION_COLUMNS, *about))
-        matrix = by_station.join(stations, series.drop("last_update", "n_conflicts"))
+        dense = {name: padded(F.col(name), F.col("start"), F.col("n_months")) for name in ("hydrograph", "merged")}
+        matrix = by_station.join(stations, series.drop("last_update", "n_conflicts")).withColumns(dense)
         variables = template.stored_variables(sources[0].read("variables"))
         columns = template.STATION_VARIABLES | {"mergedhydro": "merged"}
         release.write_all(

@@ -5,7 +5,9 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from gaugeflow.functions.arrays import n_leading_nulls, padded, trimmed
 from gaugeflow.operators.pages import parse_pages
 from gaugeflow.operators.readings import READING_KEY, last_readings
 from gaugeflow.plans.registry import named_queries
@@ -126,3 +128,10 @@ def test_a_page_is_scanned_only_for_the_layout_of_its_own_kind(spark, tmp_path,
     guards = re.findall(r"scan_tags\(CASE WHEN \(kind#\d+ = (\w+)\)", capsys.readouterr().out)
     assert sorted(guards) == ["grid", "listing", "search", "sheet"]
     assert tuples(parsed, "reason", "search", "listing", "sheet", "grid") == [(None, None, None, None, [(1990, [9])])]
+
+
+def test_a_dense_series_is_trimmed_to_its_record_and_padded_back(spark):
+    cases = [([None, 1.0, None, 0.0, 1.0, None], [1, None, 0, 1]), ([None] * 3, []), ([2.0], [2]), (None, None)]
+    rows, dense = spark.createDataFrame([case[:1] for case in cases], "dense array<float>"), F.col("dense")
+    restored = padded(trimmed(dense), n_leading_nulls(dense), F.size(dense))
+    assert [*map(tuple, rows.select(restored, trimmed(dense)).collect())] == cases
