@@ -33,6 +33,16 @@ def edit_distance(one: Column, other: Column, limit: Column | None = None) -> Co
     return F.call_function("levenshtein", spelled(one), spelled(other), *([] if limit is None else [limit]))
 
 
+def _distance_in_place(one: Column, other: Column) -> Column:
+    """An upper bound that is nearly exact if words were only replaced: the places at which the two differ."""
+    return F.size(F.array_remove(F.zip_with(one, other, lambda word, rival: word.eqNullSafe(rival)), True))
+
+
+def _missing_words(one: Column, other: Column) -> Column:
+    """A lower bound: each distinct word that only `one` has needs an edit, as does each by which it is shorter."""
+    return F.size(F.array_except(one, other)) + F.greatest(F.size(other) - F.size(one), F.lit(0))
+
+
 def _greedy_distance(one: Column, other: Column) -> Column:
     """An upper bound that is nearly exact for scattered edits: each word takes its nearest match a little ahead.
 
@@ -98,7 +108,9 @@ def _piecewise_distance(one: Column, other: Column) -> Column:
 def is_within_edits(one: Column, other: Column, limit: Column) -> Column:
     """Whether `limit` edits suffice. The answer is exact, but bounds spare most pairs the quadratic work."""
     return (
-        F.when(_greedy_distance(one, other) <= limit, True)
+        F.when(_distance_in_place(one, other) <= limit, True)
+        .when(_missing_words(one, other) > limit, False)
+        .when(_greedy_distance(one, other) <= limit, True)
         .when(_missing_pairs(one, other) > 2 * limit, False)
         .when((F.size(one) > 2 * _PIECE_WORDS) & (_piecewise_distance(one, other) <= limit), True)
         .otherwise(edit_distance(one, other, limit) >= 0)

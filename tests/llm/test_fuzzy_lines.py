@@ -7,7 +7,7 @@ import regex
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from gaugeflow.llm import fuzzy_lines
+from gaugeflow.llm import fuzzy_lines, word_edits
 from gaugeflow.llm.fuzzy_lines import LineSimilarity, remove_repeated_lines
 from gaugeflow.llm.queries import fuzzy_line_dedup, read_input
 from gaugeflow.llm.simhash import SimHash
@@ -73,6 +73,17 @@ def test_the_edit_limit_is_exact_for_short_and_long_lines(spark):
     assert pairs.where(is_within_edits(pairs.one, pairs.other, pairs["limit"]) != F.expr("distance <= limit")).isEmpty()
 
 
+def test_replaced_words_and_unrelated_lines_are_judged_without_aligning_them(spark, monkeypatch):
+    monkeypatch.setattr(word_edits, "_greedy_distance", lambda one, other: F.raise_error("aligned").cast("int"))
+    line = list(range(100))
+    replaced = [word if word % 5 else -1 - word for word in line]
+    rows = [(replaced, 20, True), (replaced, 19, False), (line + line[:7], 7, True), (line + line[:7], 6, False)]
+    rows += [(line[:90], 10, True), (line[:90], 9, False), (list(range(100, 200)), 20, False)]
+    schema = record(one=ArrayType(LONG), other=ArrayType(LONG), limit=INT, is_link=INT)
+    pairs = small_table(spark, [(line, other, limit, int(is_link)) for other, limit, is_link in rows], schema)
+    assert pairs.where(is_within_edits(pairs.one, pairs.other, pairs["limit"]) != F.expr("is_link = 1")).isEmpty()
+
+
 def test_the_signature_finds_nine_in_ten_pairs_at_the_limit_and_nearly_all_closer_ones(spark):
     draw, lines = random.Random(3), []
     for percent in (20, 10):
