@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from gaugeflow.execution import materialize
+from gaugeflow.execution import materialize, with_settings
 from gaugeflow.functions.paths import SERIES_FILES
 from gaugeflow.operators.readings import current_years, with_year_summary
 from gaugeflow.schemas import DATE, DISCHARGE, DOUBLE, GAUGE_READINGS, INT, LONG, TEXT, TIMESTAMP, record
@@ -15,7 +15,7 @@ from gaugeflow.sources import archive
 from gaugeflow.sources.inventory import Inventory
 from gaugeflow.sources.keyed_table import KeyedTable
 from gaugeflow.sources.text_files import read_text_files
-from gaugeflow.streaming.runner import Pace, for_each_batch, read_landing, start, while_running
+from gaugeflow.streaming.runner import Pace, for_each_batch, read_landing, start, state_on_disk, while_running
 
 _STATUS = record(
     station_id=TEXT, n_valid=LONG, last_valid=DATE, last_discharge=DOUBLE, last_fetched_at=TIMESTAMP
@@ -33,14 +33,16 @@ def _update_status(changed_years: DataFrame, folder: str) -> None:
     spark = changed_years.sparkSession
     years = KeyedTable(spark, f"{folder}/years", _YEAR_STATUS, ["station_id", "obs_year", "obs_day"], bucketed=True)
     changed = materialize(with_year_summary(changed_years).to(_YEAR_STATUS))
-    years.merge(changed)
-    status = years.read_only(changed.select("station_id")).groupBy("station_id").agg(
-        F.sum("n_valid").alias("n_valid"),
-        F.max("last_valid").alias("last_valid"),
-        F.max_by("last_discharge", "last_valid").alias("last_discharge"),
-        F.max("last_fetched_at").alias("last_fetched_at"),
-    )
-    status_table(spark, folder).merge(status)
+    # Spark turns adaptive execution off for a stream with state, but these steps no longer touch the state.
+    with with_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
+        years.merge(changed)
+        status = years.read_only(changed.select("station_id")).groupBy("station_id").agg(
+            F.sum("n_valid").alias("n_valid"),
+            F.max("last_valid").alias("last_valid"),
+            F.max_by("last_discharge", "last_valid").alias("last_discharge"),
+            F.max("last_fetched_at").alias("last_fetched_at"),
+        )
+        status_table(spark, folder).merge(status)
 
 
 def stream_station_status(
@@ -53,7 +55,8 @@ def stream_station_status(
     """
     log = read_landing(spark, landing, GAUGE_READINGS, pace)
     years = current_years(log, F.max("fetched_at").alias("last_fetched_at"))
-    return for_each_batch(years, _update_status, folder, pace)
+    with state_on_disk(spark):
+        return for_each_batch(years, _update_status, folder, pace)
 
 
 def stream_series_files(

@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import pairwise
 from threading import Thread
@@ -15,10 +16,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from gaugeflow.execution import with_settings
 from gaugeflow.sources import filesystem
 
 _log = logging.getLogger(__name__)
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # The count is only a metric, and costs a look-up for every row that is written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# Landing files are read whole, so nothing would use their statistics.
+_WITHOUT_STATISTICS = {"parquet.column.statistics.enabled": "false", "parquet.size.statistics.enabled": "false"}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -49,6 +62,14 @@ def start(writer: DataStreamWriter, folder: str, pace: Pace) -> StreamingQuery:
     return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
+def state_on_disk(spark: SparkSession) -> AbstractContextManager:
+    """New streams that start in the block keep their state in RocksDB, unless the session names another store.
+
+    Spark's default store holds all state on the heap, copies it for every batch and loads it whole after a restart.
+    """
+    return with_settings(spark, {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()})
+
+
 def for_each_batch(
     rows: DataFrame, apply: Callable[[DataFrame, str], None], folder: str, pace: Pace
 ) -> StreamingQuery:
@@ -74,7 +95,9 @@ def while_running(spark: SparkSession, query: StreamingQuery, every: str, action
 
 def deliver_rows(rows: DataFrame, landing: str) -> None:
     """Add rows to a Parquet landing folder."""
-    rows.write.mode("append").parquet(landing)
+    # Spark's default, a timestamp of twelve bytes, is slower to write and to read.
+    with with_settings(rows.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
+        rows.write.mode("append").options(**_WITHOUT_STATISTICS).parquet(landing)
 
 
 def backfill(

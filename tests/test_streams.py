@@ -82,6 +82,23 @@ def test_status_moves_back_when_a_month_is_blanked_even_if_the_batch_fails_halfw
     assert status() == ("S", 2, date(1990, 2, 15), 2, NOON + timedelta(days=9))
 
 
+@pytest.mark.parametrize("chosen, used", [(None, "RocksDB"), ("HDFSBacked", "HDFSBacked")])
+def test_status_keeps_its_state_on_disk_unless_the_session_names_a_store(spark, tmp_path, out, chosen, used):
+    session, setting = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    session.conf.unset(setting)
+    if chosen:
+        session.conf.set(setting, f"org.apache.spark.sql.execution.streaming.state.{chosen}StateStoreProvider")
+    before = session.conf.get(setting, None)
+    log = [row for number in range(200) for row in series(f"S{number}", [1.0, 2.0])]
+    store(tmp_path / "landing/0.parquet", GAUGE_READINGS, log)
+    readings.stream_station_status(session, str(tmp_path / "landing"), out).awaitTermination()
+    assert f"{used}StateStoreProvider" in (tmp_path / "out/checkpoint/offsets/0").read_text()
+    assert session.conf.get(setting, None) == before
+    assert tuples(readings.status_table(spark, out).read(), "n_valid", "last_discharge") == [(2, 2)] * 200
+    buckets = [file.parent for file in (tmp_path / "out/years").rglob("*.parquet")]
+    assert len(buckets) == len(set(buckets)) == 16
+
+
 def test_each_series_file_is_ingested_once_over_several_runs(spark, tmp_path, out):
     folder = tmp_path / "archive"
 
