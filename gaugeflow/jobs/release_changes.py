@@ -1,30 +1,37 @@
 """What a new release of the dataset means for those who use the one before it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import widen
 from gaugeflow.sources.releases import Release, open_release, publish
 from gaugeflow.sources.tables import InputError
 
+_BLOCK_MONTHS = 120
+_BLOCK_KEY = ["station_index", "block_start"]
 
-def _hydrographs(release: Release, name: str) -> DataFrame:
-    stored = release.read("variables").select("station_index", "hydrographs")
-    is_single = dict(stored.dtypes)["hydrographs"] == "array<float>"
-    values = F.transform("hydrographs", widen) if is_single else F.col("hydrographs").cast("array<double>")
-    return stored.select("station_index", values.alias(name))
 
+def _filled_blocks(release: Release, name: str, n_months: int) -> DataFrame:
+    """The hydrographs in blocks of months from `block_start`, without the many blocks that hold no value."""
+    stored = release.read("variables")
+    starts = stored.withColumn("block_start", F.explode(F.lit(list(range(0, n_months, _BLOCK_MONTHS)))))
+    blocks = starts.select(*_BLOCK_KEY, F.slice("hydrographs", F.col("block_start") + 1, _BLOCK_MONTHS).alias(name))
+    is_single = dict(stored.dtypes)["hydrographs"] == "array<float>"
+    values = F.transform(name, widen) if is_single else F.col(name).cast("array<double>")
+    return blocks.where(F.array_max(name).isNotNull()).withColumn(name, values)
 
-def _changed_months() -> Column:
-    """The differences between the arrays `old`, which may be null, and `new`, found within the row."""
 
-    def change(new: Column, time_index: Column) -> Column:
-        old = F.get("old", time_index)
-        kind = F.when(old.isNull(), "month_added").when(new.isNull(), "month_blanked").otherwise("month_revised")
-        return F.when(~old.eqNullSafe(new), F.struct(time_index.alias("time_index"), kind.alias("change_kind")))
+def _changed_months(blocks: DataFrame) -> DataFrame:
+    """The rows once for each month in which their blocks `old` and `new`, of which one may be null, differ.
 
-    station_added = F.when(F.isnull("old"), F.expr("struct(-1 AS time_index, 'station_added' AS change_kind)"))
-    return F.array_compact(F.concat(F.array(station_added), F.transform("new", change)))
+    Spark compiles a generator and a filter into one loop, whereas it interprets a function over an array.
+    """
+    old, new = F.get("old", "offset"), F.get("new", "offset")
+    kind = F.when(old.isNull(), "month_added").when(new.isNull(), "month_blanked").otherwise("month_revised")
+    months = blocks.withColumn("offset", F.explode(F.lit(list(range(_BLOCK_MONTHS))))).where(~old.eqNullSafe(new))
+    return months.withColumns(
+        {"time_index": F.expr("block_start + offset"), "change_kind": kind, "old_discharge": old, "new_discharge": new}
+    )
 
 
 def compare_releases(
@@ -42,22 +49,21 @@ def compare_releases(
     )
     if len(calendars) > 1 or not old_stations.subtract(stations).isEmpty():
         raise InputError(f"Release {new_release} does not extend release {old_release}")
-    [(first_month, _)] = calendars
-    time_index = F.col("time_index")
-    changes = (
-        # Spark takes an array for a few bytes, so without the hint it would broadcast far too many series.
-        stations.join(_hydrographs(new, "new").hint("merge"), "station_index")
-        .join(_hydrographs(old, "old").hint("merge"), "station_index", "left")
-        .select("*", F.inline(_changed_months()))
-        .select(
-            "station_index",
-            time_index,
-            "station_id",
-            "number",
-            "change_kind",
-            F.when(time_index >= 0, F.add_months(F.lit(first_month), time_index)).alias("obs_date"),
-            F.get("old", time_index).alias("old_discharge"),
-            F.get("new", time_index).alias("new_discharge"),
-        )
+    [(first_month, n_months)] = calendars
+    # Spark takes an array for a few bytes, so without the hints it would broadcast far too many blocks.
+    blocks = _filled_blocks(old, "old", n_months).hint("merge")
+    differing = _filled_blocks(new, "new", n_months).join(blocks, _BLOCK_KEY, "full").where("NOT old <=> new")
+    changed = _changed_months(stations.join(differing.hint("merge"), "station_index")).select(
+        "station_index",
+        "time_index",
+        "station_id",
+        "number",
+        "change_kind",
+        F.add_months(F.lit(first_month), F.col("time_index")).alias("obs_date"),
+        "old_discharge",
+        "new_discharge",
+    )
+    added = stations.join(old_stations, "station_index", "left_anti").selectExpr(
+        "*", "-1 AS time_index", "'station_added' AS change_kind"
     )
-    return publish(spark, folder, changes=changes)
+    return publish(spark, folder, changes=changed.unionByName(added, allowMissingColumns=True))

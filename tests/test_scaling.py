@@ -8,12 +8,14 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.arrays import n_leading_nulls, padded, trimmed
+from gaugeflow.jobs import release_changes
 from gaugeflow.operators.pages import parse_pages
 from gaugeflow.operators.readings import READING_KEY, last_readings
 from gaugeflow.plans.registry import named_queries
 from gaugeflow.relational.rows import keep_last
 from gaugeflow.schemas import ARCHIVE_FILES, DENIED_STATIONS, GAUGE_READINGS, GAUGE_STATIONS, PORTAL_PAGES
-from tests.builders import entry, grid_html, page, reading, series, store, table, tuples
+from gaugeflow.sources.releases import publish
+from tests.builders import entry, grid_html, month, page, reading, series, store, table, tuples
 
 
 @pytest.fixture
@@ -135,3 +137,26 @@ def test_a_dense_series_is_trimmed_to_its_record_and_padded_back(spark):
     rows, dense = spark.createDataFrame([case[:1] for case in cases], "dense array<float>"), F.col("dense")
     restored = padded(trimmed(dense), n_leading_nulls(dense), F.size(dense))
     assert [*map(tuple, rows.select(restored, trimmed(dense)).collect())] == cases
+
+
+def test_releases_are_compared_in_the_blocks_of_months_that_hold_a_value(spark, tmp_path, monkeypatch, capsys):
+    old = [{0: 1.0, 119: 2.0, 120: 3.0}, {130: 4.0}, {5: 5.0}]
+    new = [{0: 1.0, 119: 2.5, 120: 3.5, 249: 6.0}, {}, {5: 5.0}, {}]
+    time_axis = spark.createDataFrame([(month(1990, index),) for index in range(250)], "obs_date date")
+    for records in (old, new):
+        rows = [(place, [values.get(index) for index in range(250)]) for place, values in enumerate(records)]
+        variables = spark.createDataFrame(rows, "station_index long, hydrographs array<double>")
+        stations = variables.selectExpr("station_index", "'S' AS station_id", "station_index AS number")
+        publish(spark, str(tmp_path), stations=stations, variables=variables, time_axis=time_axis)
+    monkeypatch.setattr(release_changes, "publish", lambda spark, folder, changes: changes)
+    changes = release_changes.compare_releases(spark, str(tmp_path), 1, 2, str(tmp_path / "out"))
+    changes.explain()
+    plan = capsys.readouterr().out
+    assert "lambdafunction" not in plan and len(re.findall(r"Filter .*array_max\(slice\(hydrographs", plan)) == 2
+    assert tuples(changes.drop("station_id", "number")) == [
+        (0, 119, "month_revised", date(1999, 12, 15), 2, 2.5),
+        (0, 120, "month_revised", date(2000, 1, 15), 3, 3.5),
+        (0, 249, "month_added", date(2010, 10, 15), None, 6),
+        (1, 130, "month_blanked", date(2000, 11, 15), 4, None),
+        (3, -1, "station_added", None, None, None),
+    ]
