@@ -9,26 +9,31 @@
 5. Each connected group keeps its first occurrence.
 """
 
+import re
+import string
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.execution import evaluate_once, measuring
+from gaugeflow.execution import evaluate_once, measuring, with_settings
 from gaugeflow.functions.arrays import bind
 from gaugeflow.llm.linking import Step, linked_groups
 from gaugeflow.llm.simhash import SimHash
 from gaugeflow.llm.steps import passing_steps, store, unwrapped, whole_text, wrapped
 from gaugeflow.llm.word_edits import is_within_edits
-from gaugeflow.relational.skew import HotKeys, lookup_join, rows_per_task
+from gaugeflow.relational.rows import union_all
+from gaugeflow.relational.skew import HotKeys, fits_broadcast, lookup_join, rows_per_task
 
 # Thai, Lao, Burmese, Khmer, kana and Chinese characters are written without spaces, so each counts as a word.
 _UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 # Listed one by one, these become a look-up table in a Java pattern, which is quicker than ranges.
 _LATIN_1_IN_WORDS = "".join(char for char in map(chr, range(256)) if char.islower() or char.isdecimal())
-# A character that is no part of a word, or one that is a word. Most are passed over by the first, quickest test.
-_WORD_BREAK = rf"(?U)[^{_LATIN_1_IN_WORDS} ](?:(?<!\w)|(?<=([{_UNSPACED}]))) ?"
+_ASCII_BETWEEN_WORDS = re.escape(string.punctuation.replace("_", " "))
+# A character that is no part of a word, or one that is a word, with the punctuation and spaces that follow it.
+# Most characters are passed over by the first, quickest test.
+_WORD_BREAK = rf"(?U)[^{_LATIN_1_IN_WORDS} ](?:(?<!\w)|(?<=([{_UNSPACED}])))[{_ASCII_BETWEEN_WORDS}]*"
 _LETTER_OR_DIGIT = r"[\p{L}\p{Nd}]"
 
 # Two words of no more bytes than this, such as "of the", are too common to tell lines apart.
@@ -41,6 +46,9 @@ _SAMPLED_OF_HOT_BLOCK = 1000
 _WORD_BITMAP = [f"word_bits_{number}" for number in range(8)]
 _PAIR_BITMAP = [f"pair_bits_{number}" for number in range(4)]
 
+# The tables between the steps hold hashes, for which Parquet would build dictionaries only to give them up.
+_WITHOUT_DICTIONARIES = {"parquet.enable.dictionary": "false"}
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -71,11 +79,16 @@ def _document_key() -> Column:
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("content"))
 
 
+def _has_word(line: Column) -> Column:
+    """Most lines begin with a letter, which spares decoding all of them for the pattern."""
+    return line.between("A", "Z") | line.between("a", "z") | line.rlike(_LETTER_OR_DIGIT)
+
+
 def _occurrences(documents: DataFrame) -> DataFrame:
     # In a step of its own: beside the generator, the whole text would be hashed again for every line.
     keyed = documents.select(_document_key().alias("document"), whole_text().alias("text"))
     lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(_LETTER_OR_DIGIT)).withColumn("node", F.xxhash64("line"))
+    return lines.where(_has_word(F.col("line"))).withColumn("node", F.xxhash64("line"))
 
 
 def _word_hashes(words: Column) -> Column:
@@ -147,38 +160,56 @@ def _may_link(similarity: LineSimilarity) -> Column:
 
 
 def _similar(texts: DataFrame, similarity: LineSimilarity, candidates: DataFrame) -> DataFrame:
+    ends = candidates.select(F.explode(F.array("pivot", "node")).alias("node"))
+    if fits_broadcast(ends, 2 * candidates.count()):
+        texts = texts.join(F.broadcast(ends), "node", "left_semi")
     # Spark takes an array for a few bytes, so without the hint it could broadcast far too many words.
     texts = texts.hint("merge")
-    pairs = lookup_join(candidates, texts.toDF("pivot", "others"), ["pivot"]).join(texts, "node")
-    limit = similarity.allowed_edits("size(words)", "size(others)")
-    return evaluate_once(pairs, is_link=is_within_edits(F.col("words"), F.col("others"), limit)).where("is_link")
+    # With every column renamed on both sides their plans are equal, so one shuffle of the words serves both joins.
+    of_pivots, of_members = texts.toDF("pivot", "others"), texts.toDF("member", "own")
+    pairs = lookup_join(candidates, of_pivots, ["pivot"]).join(of_members, F.expr("node = member"))
+    limit = similarity.allowed_edits("size(own)", "size(others)")
+    return evaluate_once(pairs, is_link=is_within_edits(F.col("own"), F.col("others"), limit)).where("is_link")
 
 
 def _line_groups(shared: DataFrame, occurrences: DataFrame, similarity: LineSimilarity, keep: Step) -> DataFrame:
+    """The `first` place and the `component` of each distinct line that has a link."""
     wanted, n_wanted = measuring(keep, shared.select("node").distinct(), "count(*)")
     found = lookup_join(occurrences, wanted, ["node"], "left_semi", n_wanted, salt_by=["document", "line_no"])
-    distinct = found.select("node", "line").dropDuplicates(["node"])
-    texts = keep(distinct.select("node", _word_hashes(similarity.words("line")).alias("words")))
+    words = _word_hashes(similarity.words("line")).alias("words")
+    lines = keep(_first_places(found, stride=1).select("node", "first", words))
+    texts = lines.drop("first")
     limits = {"rank": F.col("node"), "reach": F.expr(f"size * 100L div {similarity.min_percent}")}
     entries = keep(shared.join(_bitmaps(texts), "node")).withColumns(limits)
-    return linked_groups(entries, partial(_similar, texts, similarity), _may_link(similarity))
+    groups = linked_groups(entries, partial(_similar, texts, similarity), _may_link(similarity))
+    return lines.join(groups, "node").select("first", "component")
+
+
+def _leading_lines(places: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per `document` its `firsts`: the numbers of its first `places` that are in none of the `groups`, or lead one."""
+    leaders = groups.groupBy("component").agg(F.min("first").alias("first"))
+    roles = dict(enumerate([places, groups, leaders]))
+    lines = union_all(*(table.select("first.*", F.lit(role).alias("role")) for role, table in roles.items()))
+    distinct, linked, leading = (F.collect_list(F.when(F.col("role") == role, F.col("line_no"))) for role in roles)
+    # A document's lines are scattered over the tasks, so lists that were begun ahead of the shuffle would save nothing.
+    by_document = lines.repartition("doc_id", "content").groupBy("doc_id", "content")
+    firsts = by_document.agg(F.concat(F.array_except(distinct, linked), leading).alias("firsts"))
+    return firsts.select(F.struct("doc_id", "content").alias("document"), "firsts")
 
 
 def _first_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per `document` that has any, the numbers of its lines that are the `firsts` of their group."""
-    occurrences, limit = _occurrences(documents), rows_per_task(documents.sparkSession)
+    """Per `document` that has a new line, the numbers of its lines that are the `firsts` of their group."""
+    spark = documents.sparkSession
+    occurrences, limit = _occurrences(documents), rows_per_task(spark)
     stride, hot = max(limit // _SAMPLED_OF_HOT_BLOCK, 1), HotKeys(["bucket"])
-    with passing_steps(documents.sparkSession) as keep:
+    with with_settings(spark, _WITHOUT_DICTIONARIES), passing_steps(spark) as keep:
         places, n_lines = measuring(keep, _first_places(occurrences, stride), "count(*)")
         if n_lines > limit:
             sample = _blocks(places.where("line IS NOT NULL"), similarity)
             hot = HotKeys.by_weight(keep(sample), ["bucket"], F.lit(stride), limit)
         blocks = _blocks(occurrences.select("node", "line").dropDuplicates(["node"]), similarity)
         groups = _line_groups(keep(_shared_buckets(blocks, hot)), occurrences, similarity, keep)
-        of_groups = places.join(groups, "node").groupBy("component").agg(F.min("first").alias("first"))
-        leading = places.join(groups, "node", "left_anti").select("first.*").union(of_groups.select("first.*"))
-        by_document = leading.groupBy(F.struct("doc_id", "content").alias("document"))
-        return store(by_document.agg(F.collect_list("line_no").alias("firsts")))
+        return store(_leading_lines(places, groups))
 
 
 def remove_repeated_lines(documents: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -193,7 +224,7 @@ def remove_repeated_lines(documents: DataFrame, similarity: LineSimilarity = Lin
     rows = wrapped(documents, document=_document_key()).join(_first_lines(documents, similarity), "document", "left")
     text, firsts = F.col("row.text").cast("string"), F.coalesce("firsts", F.array())
     rows = evaluate_once(rows, lines=F.split(F.coalesce(text, F.lit("")), "\n"))
-    wordless = F.transform("lines", lambda line, line_no: F.when(~line.rlike(_LETTER_OR_DIGIT), line_no))
+    wordless = F.transform("lines", lambda line, line_no: F.when(~_has_word(line), line_no))
     rows = evaluate_once(rows, staying=F.sort_array(F.concat(firsts, F.array_compact(wordless))))
     reduced = F.array_join(F.transform("staying", lambda line_no: F.get("lines", line_no)), "\n")
     n_removed = (F.size("lines") - F.size("staying")).cast("long")

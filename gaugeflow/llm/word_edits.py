@@ -8,6 +8,9 @@ from gaugeflow.functions.arrays import bind, skip
 # The words among which a greedy walk looks for a match: more, the longer it has found none.
 _SHORTEST_REACH, _LONGEST_REACH = 2, 16
 
+# Up to so many words, `levenshtein` is quicker than the bounds that could spare it.
+_QUICKLY_ALIGNED_WORDS = 512
+
 _PIECE_WORDS = 48
 _ANCHOR_WORDS = 4
 
@@ -105,13 +108,24 @@ def _piecewise_distance(one: Column, other: Column) -> Column:
     return bind(bind(runs(other), cuts), total)
 
 
+def _hashed_distance(one: Column, other: Column, limit: Column) -> Column:
+    """A nearly exact lower bound, or -1 above `limit`: a byte of its hash spells each word, so none is searched for."""
+
+    def spelled(words: Column) -> Column:
+        return F.array_join(F.transform(words, lambda word: F.char(F.xxhash64(word).bitwiseAND(0xFF))), "")
+
+    return F.call_function("levenshtein", spelled(one), spelled(other), limit)
+
+
 def is_within_edits(one: Column, other: Column, limit: Column) -> Column:
     """Whether `limit` edits suffice. The answer is exact, but bounds spare most pairs the quadratic work."""
+    is_long = F.size(one) > _QUICKLY_ALIGNED_WORDS
     return (
         F.when(_distance_in_place(one, other) <= limit, True)
         .when(_missing_words(one, other) > limit, False)
         .when(_greedy_distance(one, other) <= limit, True)
-        .when(_missing_pairs(one, other) > 2 * limit, False)
-        .when((F.size(one) > 2 * _PIECE_WORDS) & (_piecewise_distance(one, other) <= limit), True)
+        .when(is_long & (_missing_pairs(one, other) > 2 * limit), False)
+        .when(is_long & (_piecewise_distance(one, other) <= limit), True)
+        .when(_hashed_distance(one, other, limit) < 0, False)
         .otherwise(edit_distance(one, other, limit) >= 0)
     )

@@ -1,4 +1,5 @@
 import random
+import string
 from collections import Counter
 from itertools import combinations
 
@@ -84,6 +85,37 @@ def test_replaced_words_and_unrelated_lines_are_judged_without_aligning_them(spa
     assert pairs.where(is_within_edits(pairs.one, pairs.other, pairs["limit"]) != F.expr("is_link = 1")).isEmpty()
 
 
+def test_a_moved_passage_is_rejected_without_searching_for_each_word(spark, monkeypatch):
+    monkeypatch.setattr(word_edits, "edit_distance", lambda *_: F.raise_error("searched").cast("int"))
+    lines = [list(range(size)) for size in (40, 100, 400)]
+    rows = [(line, line[len(line) // 7 :] + line[: len(line) // 7], len(line) // 5) for line in lines]
+    assert all(edit_distance(one, other) > limit for one, other, limit in rows)
+    pairs = small_table(spark, rows, record(one=ArrayType(LONG), other=ArrayType(LONG), limit=INT))
+    assert pairs.where(is_within_edits(pairs.one, pairs.other, pairs["limit"])).isEmpty()
+
+
+@pytest.mark.parametrize("session, is_filtered", [("spark", True), ("strained", False)])
+def test_one_shuffle_brings_the_words_to_both_ends_of_the_candidates(request, tmp_path, session, is_filtered):
+    spark, path = request.getfixturevalue(session), str(tmp_path / "texts")
+    spark.range(40).selectExpr("id AS node", "sequence(id, id + 9) AS words").write.parquet(path)
+    candidates = small_table(spark, [(0, 1), (0, 2), (7, 6), (20, 30)], record(pivot=LONG, node=LONG))
+    links = fuzzy_lines._similar(spark.read.parquet(path), LineSimilarity(), candidates).select("pivot", "node")
+    assert sorted(links.collect()) == [(0, 1), (7, 6)]
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert regex.search(r"ReusedExchange \[(pivot|member)#\w+, (others|own)#", plan)
+    assert ("LeftSemi" in plan) == is_filtered
+
+
+def test_words_are_found_behind_and_between_runs_of_any_punctuation(spark):
+    lines = [f"{mark}{mark} Ab,{mark}é{mark} {mark}水{mark}.7{mark}" for mark in string.punctuation + "\t«—"]
+    lines += [f"{first}{rest}" for first in map(chr, range(32, 127)) for rest in ("", "--", "-ß")]
+    table = small_table(spark, [(line,) for line in lines], record(line=TEXT))
+    split = table.select("line", LineSimilarity().words("line"), fuzzy_lines._has_word(table.line))
+    for line, found, has_word in split.collect():
+        assert found == regex.findall(r"水|[^\W水]+", line.lower())
+        assert has_word == any(map(str.isalnum, line))
+
+
 def test_the_signature_finds_nine_in_ten_pairs_at_the_limit_and_nearly_all_closer_ones(spark):
     draw, lines = random.Random(3), []
     for percent in (20, 10):
