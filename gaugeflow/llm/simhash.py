@@ -22,6 +22,10 @@ _VOTERS_MASK = 0xF
 _BLOCKS_PER_HASH = 32
 _DRAW_BITS = 32
 
+# Neighbouring blocks are tallied together, as a lane. A feature votes in few blocks, so it passes most lanes by.
+# A lane is named by its first block, and its width divides `_BLOCKS_PER_HASH`.
+_BLOCKS_PER_LANE = 8
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -46,28 +50,39 @@ class SimHash:
         partitioned by one of their columns are not shuffled.
         """
         keys = rows.drop(features).columns
-        shifts = [divmod(block, _BLOCKS_PER_HASH) for block in range(self.blocks)]
-        mixed = (f"ticket ^ shiftleft(mask_{number}, {shift})" for number, shift in shifts)
-        draws = [f"shiftrightunsigned({bits}, {64 - _DRAW_BITS})" for bits in mixed]
         counted = rows.withColumn("n_features", F.size(features))
-        votes = counted.select(*keys, "n_features", F.explode_outer(features).alias("feature")).selectExpr(
+        masks = [f"mask_{number}" for number in range(0, self.blocks, _BLOCKS_PER_HASH)]
+        ballots = counted.select(*keys, "n_features", F.explode_outer(features).alias("feature")).selectExpr(
             *keys,
             f"least(n_features, {self.quorum}) AS quorum",
             f"bigint({self.voters * 2**_DRAW_BITS}D) div greatest(n_features, 1) AS admitted",
+            "feature",
             "xxhash64(feature) AS ticket",
-            *(f"xxhash64(feature, {number}) AS mask_{number}" for number, shift in shifts if not shift),
-            f"nvl(feature, 0) & {_COUNTER_ONES}L | 1 AS low",
-            f"shiftright(nvl(feature, 0), 1) & {_COUNTER_ONES}L AS high",
+            *(f"xxhash64(feature, {number}) AS {mask}" for number, mask in enumerate(masks)),
+        )
+        mask = masks[0]
+        for number, later in enumerate(masks[1:], 1):
+            mask = f"if(lane < {number * _BLOCKS_PER_HASH}, {mask}, {later})"
+        shifted = f"shiftleft({mask}, lane & {_BLOCKS_PER_HASH - 1})"
+        mixed = (f"ticket ^ shiftleft({shifted}, {shift})" for shift in range(_BLOCKS_PER_LANE))
+        draws = [f"shiftrightunsigned({bits}, {64 - _DRAW_BITS})" for bits in mixed]
+        in_lanes = ballots.withColumn("lane", F.explode(F.lit(list(range(0, self.blocks, _BLOCKS_PER_LANE)))))
+        votes = in_lanes.where(" OR ".join(f"{draw} < admitted" for draw in draws)).withColumns(
+            {
+                "low": F.expr(f"nvl(feature, 0) & {_COUNTER_ONES}L | 1"),
+                "high": F.expr(f"shiftright(nvl(feature, 0), 1) & {_COUNTER_ONES}L"),
+            }
         )
 
         def tallies(half: str) -> Column:
             sums = ", ".join(f"sum({half}) FILTER (WHERE {draw} < admitted)" for draw in draws)
             return F.expr(f"array({sums}) AS {half}")
 
-        tallied = votes.groupBy(*keys, "quorum").agg(tallies("low"), tallies("high"))
-        blocks = tallied.select(*keys, "quorum", "high", F.posexplode_outer("low").alias("block", "low"))
-        quorate = blocks.where(f"low & {_VOTERS_MASK} >= quorum")
-        return quorate.select(*keys, "block", _signs(F.col("low"), F.get("high", "block")).alias("signs"))
+        tallied = votes.groupBy(*keys, "quorum", "lane").agg(tallies("low"), tallies("high"))
+        blocks = tallied.select(*keys, "quorum", "lane", "high", F.posexplode_outer("low").alias("place", "low"))
+        quorate = blocks.where(f"low & {_VOTERS_MASK} >= quorum AND lane + place < {self.blocks}")
+        signs = _signs(F.col("low"), F.get("high", "place"))
+        return quorate.select(*keys, F.expr("lane + place AS block"), signs.alias("signs"))
 
 
 def _signs(low: Column, high: Column) -> Column:

@@ -63,6 +63,15 @@ def test_each_sign_is_the_majority_of_the_features_that_vote_in_its_block(spark)
     assert signed == {place: majorities for place, majorities in expected.items() if majorities}
 
 
+@pytest.mark.parametrize("n_blocks", [3, 28, 70])
+def test_a_vote_is_offered_to_few_sums_however_many_blocks_there_are(spark, n_blocks):
+    table = small_table(spark, [(0, []), (1, [7]), (2, [7, -9])], record(size=INT, features=ArrayType(LONG)))
+    signed = SimHash(blocks=n_blocks).sign(table, "features")
+    assert 0 < signed._jdf.queryExecution().executedPlan().toString().count("partial_sum(") <= 16
+    places = sorted((row.size, row.block) for row in signed.collect())
+    assert places == [(size, block) for size in range(3) for block in range(n_blocks)]
+
+
 def test_the_edit_limit_is_exact_for_short_and_long_lines(spark):
     draw, rows = random.Random(1), []
     for size in [*range(1, 40), 255, 256, 400, 700]:
